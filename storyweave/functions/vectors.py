@@ -11,6 +11,13 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
+def decimal(value: float) -> str:
+    """A threshold as a SQL decimal with one digit before the point, fit to be a key of a report."""
+    digits = f"{value:.9f}".rstrip("0")
+    scale = max(len(digits) - 2, 1)
+    return f"CAST('{digits}' AS decimal({scale + 1}, {scale}))"
+
+
 def ranked(value: str) -> str:
     """`value` as rankings compare it."""
     return f"round({value}, {RANKING_DECIMALS})"
@@ -33,3 +40,16 @@ def dot(left: str, right: str) -> str:
 def is_finite(values: str) -> str:
     """Whether the array is present and holds no null, NaN or infinite element."""
     return f"coalesce(forall({values}, x -> abs(x) < double('inf')), false)"
+
+
+def shared_entries(left_terms: str, left_values: str, right_terms: str, right_values: str) -> str:
+    """An array of (term, x, y): the terms of two sparse vectors that both have, with both values."""
+    return f"""transform(array_intersect({left_terms}, {right_terms}), term -> named_struct(
+        'term', term,
+        'x', {left_values}[array_position({left_terms}, term) - 1],
+        'y', {right_values}[array_position({right_terms}, term) - 1]))"""
+
+
+def overlap(xy: str, xx: str, yy: str) -> str:
+    """The overlap score of two unit vectors, from the sums of products over their shared terms."""
+    return f"2 * {xy} / sqrt((1 + {xx}) * (1 + {yy}))"

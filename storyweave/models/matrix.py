@@ -1,0 +1,60 @@
+"""The document-term matrix of unit vectors, multiplied with thin dense tables by joins."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storyweave.functions.vectors import norm
+from storyweave.operators.corpus import Vectors, entries
+from storyweave.operators.skew import Lookup
+from storyweave.sources.scratch import materialize
+
+
+class TermMatrix:
+    """Products with tables that have `width` numbers per term or per document, in `values`.
+
+    Both kinds of table grow with the corpus, so they stay distributed.
+    """
+
+    def __init__(self, cells: DataFrame, n_rows: int, width: int):
+        self._cells, self._n_rows, self._width = cells, n_rows, width
+
+    @classmethod
+    def full(cls, vectors: Vectors, width: int) -> TermMatrix:
+        return cls(entries(vectors.frame, "id", "copies"), vectors.count, width)
+
+    @classmethod
+    def compact(cls, vectors: Vectors, width: int) -> TermMatrix:
+        """The matrix with each vector's private terms merged into one column.
+
+        That keeps all lengths and dot products, but leaves out most of the vocabulary.
+        """
+        private = norm("slice(units, 1, n_private)")
+        merged = vectors.frame.selectExpr(
+            "id",
+            "copies",
+            "array_append(slice(terms, n_private + 1, size(terms)), string(id)) AS terms",
+            f"array_append(slice(units, n_private + 1, size(units)), {private}) AS units",
+        )
+        cells = materialize(entries(merged, "id", "copies").where("unit > 0"), "matrix")
+        return cls(cells, vectors.count, width)
+
+    def times(self, by_term: DataFrame) -> DataFrame:
+        """(id, copies, values): each vector's dot products with the columns of `by_term`."""
+        return self._by_term.join(by_term).groupBy("id", "copies").agg(self._sums("unit"))
+
+    def transposed_times(self, by_id: DataFrame) -> DataFrame:
+        """(term, values): the sums of all documents' vectors, weighted by the columns of `by_id`."""
+        weighted = self._cells.join(by_id.select("id", "values"), "id")
+        return weighted.groupBy("term").agg(self._sums("copies * unit"))
+
+    @cached_property
+    def _by_term(self) -> Lookup:
+        return Lookup(self._cells, ["term"], spread_by="id", heaviest=self._n_rows)
+
+    def _sums(self, factor: str) -> Column:
+        sums = ", ".join(f"sum({factor} * values[{column}])" for column in range(self._width))
+        return F.expr(f"array({sums}) AS values")

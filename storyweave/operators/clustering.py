@@ -84,10 +84,10 @@ class Clustering:
         return documents.where("cluster_id IS NULL").selectExpr("*", f"{reason} AS reason")
 
     def _per_document(self, assignments: DataFrame, how: str) -> DataFrame:
-        documents = self.corpus.per_document(assignments.drop("copies"), how)
+        documents = self.corpus.copies.per_document(assignments.drop("copies"), how)
         if "role" in assignments.columns:
-            return documents.fillna("noise", "role")
-        role = "if(cluster_id IS NULL, 'noise', if(cluster_id = doc_id, 'seed', 'member'))"
+            return documents.fillna("noise", "role").withColumn("is_core", F.expr("role = 'core'"))
+        role = density.one_hop_role("doc_id")
         return documents.fillna({"n_neighbors": 0, "is_core": False}).withColumn("role", F.expr(role))
 
 

@@ -1,9 +1,4 @@
-"""A corpus prepared for similarity search: one stored vector per group of copies.
-
-Documents with the same tokens have the same vector, the same neighbours and the same cluster. They
-are folded into one group, which is known by its smallest `doc_id` (`id`) and counts as `copies`
-documents in N, df and density. So a text that was posted a billion times costs one vector.
-"""
+"""A corpus prepared for similarity search: one stored TF-IDF vector per group of copies."""
 
 from __future__ import annotations
 
@@ -13,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions import text
+from storyweave.operators.copies import Copies
 from storyweave.operators.skew import lookup
 from storyweave.operators.weighting import Vocabulary, idf
 from storyweave.session import task_count
@@ -63,85 +59,55 @@ def entries(vectors: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents, their `groups` of copies (bag, id, copies) and the groups' `vectors`."""
+    """Documents folded into `copies` by their tokens, with a `vocabulary` and the groups' `vectors`."""
 
-    docs: DataFrame
-    groups: DataFrame
+    copies: Copies
     vocabulary: Vocabulary
     vectors: Vectors
-    n_docs: int
-    most_copies: int
-
-    def members(self) -> DataFrame:
-        """The documents, each with the `id` of its group and the group's size, `group_size`."""
-        if self.most_copies <= 1:
-            return self.docs.selectExpr("* EXCEPT (bag)", "doc_id AS id", "1L AS group_size")
-        keys = [column for column in self.groups.columns if column not in ("id", "copies")]
-        repeated = self.groups.where("copies > 1").withColumnRenamed("copies", "group_size")
-        return self._lookup(self.docs, repeated, keys, "left").selectExpr(
-            "* EXCEPT (bag, id, group_size)",
-            "coalesce(id, doc_id) AS id",
-            "coalesce(group_size, 1) AS group_size",
-        )
-
-    def per_document(self, results: DataFrame, how: str = "left") -> DataFrame:
-        """Give every document the row of `results` that belongs to its group's `id`."""
-        return self._lookup(self.members(), results, ["id"], how)
-
-    def _lookup(self, docs: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
-        hot = {"heaviest": self.most_copies, "counted": self.groups, "load": "copies"}
-        return lookup(docs, table, on, how, spread_by="doc_id", **hot)
+
+    @property
+    def n_docs(self) -> int:
+        return self.copies.n_docs
 
 
 def index_corpus(
-    docs: DataFrame, vocabulary: Vocabulary | None = None, by: str | None = None, copies: str = "1"
+    docs: DataFrame, vocabulary: Vocabulary | None = None, by: str | None = None, weight: str = "1"
 ) -> Corpus:
     """Fold the copies in `docs` (doc_id, text and any other columns) and weigh what remains.
 
     With a `vocabulary`, its frozen weights apply instead of the documents' own. With `by`, a column
     that is never null, each of its values is a corpus of its own: terms are then written as
-    `<value>:<term>`, so that parts share none. `copies` says how many documents a row stands for.
-    `docs` is read again when results are handed back, so it must not change in between.
+    `<value>:<term>`, so that the parts share none. A row stands for `weight` documents.
     """
     if vocabulary and by:
         raise ValueError("a frozen vocabulary cannot be split into parts")
-    keys = ["bag", by] if by else ["bag"]
-    docs = docs.selectExpr("*", f"{text.token_bag('text')} AS bag")
-    groups, seen = measure(
-        docs.groupBy(*keys).agg(F.expr("min(doc_id) AS id"), F.expr(f"sum({copies}) AS copies")),
-        "groups",
-        n_docs="coalesce(sum(copies), 0)",
-        most_copies="coalesce(max(copies), 0)",
-        n_characters="coalesce(sum(octet_length(bag)), 0)",
-    )
-    worded = groups.where("bag != ''")
-    words = "split(bag, ' ')"
+    copies = Copies.fold(docs, text.token_bag("text"), [by] if by else [], weight)
+    groups, words = copies.groups.where("content != ''"), "split(content, ' ')"
     if by:
         words = f"transform({words}, word -> concat({by}, ':', word))"
     # The counts, and the vectors too while the vocabulary is small, reuse this partitioning.
-    counts = (
-        worded.repartition(task_count(docs.sparkSession, seen.pop("n_characters")), "id")
-        .selectExpr("* EXCEPT (bag)", f"size({words}) AS length", f"{words} AS words")
+    tokens = (
+        groups.repartition(task_count(docs.sparkSession, 32 * copies.n_groups), "id")
+        .selectExpr("* EXCEPT (content)", f"size({words}) AS length", f"{words} AS words")
         .selectExpr("* EXCEPT (words)", "explode_outer(words) AS term")
     )
-    tf = counts.groupBy(*counts.columns).agg(F.expr("count(*) / length AS tf"))
+    tf = tokens.groupBy(*tokens.columns).agg(F.expr("count(*) / length AS tf"))
     if vocabulary:
-        weights = vocabulary.weigh(tf, "id", n_weighed=seen["n_docs"])
-        is_private = "false"
+        weights, is_private = vocabulary.weigh(tf, "id", n_weighed=copies.n_groups), "false"
     else:
-        holders = worded.selectExpr(f"explode(array_distinct({words})) AS term", "copies")
+        holders = groups.selectExpr(f"explode(array_distinct({words})) AS term", "copies")
         terms = materialize(holders.groupBy("term").agg(F.expr("sum(copies) AS df")), "vocabulary")
-        vocabulary = Vocabulary(terms, seen["n_docs"])
-        weights = vocabulary.weigh(tf, "id")
-        is_private = "df = copies"
+        vocabulary = Vocabulary(terms, copies.n_docs)
+        weights, is_private = vocabulary.weigh(tf, "id"), "df = copies"
     if by:
-        sizes = materialize(groups.groupBy(by).agg(F.expr("sum(copies) AS n_docs")), "part-sizes")
-        sized = lookup(weights, sizes, [by], spread_by="id", heaviest=seen["n_docs"], counted=groups)
+        sizes = materialize(copies.groups.groupBy(by).agg(F.expr("sum(copies) AS n_docs")), "parts")
+        sized = lookup(weights, sizes, [by], spread_by="id", heaviest=copies.n_groups, counted=groups)
         weights = sized.withColumn("weight", F.expr(f"tf * {idf('n_docs')}"))
-    return Corpus(docs, groups, vocabulary, Vectors.store(_gather(weights, is_private)), **seen)
+    return Corpus(copies, vocabulary, Vectors.store(gather_vectors(weights, is_private)))
 
 
-def _gather(weights: DataFrame, is_private: str) -> DataFrame:
+def gather_vectors(weights: DataFrame, is_private: str = "false") -> DataFrame:
+    """Rows for `Vectors` from `weights` (id, copies, term, df, weight) of bounded length per id."""
     gathered = weights.groupBy("id", "copies").agg(
         F.expr("sqrt(sum(weight * weight)) AS norm"),
         F.expr("sort_array(collect_list(struct(df, term, weight))) AS entries"),

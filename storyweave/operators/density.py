@@ -61,12 +61,15 @@ def neighbor_density(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
 def one_hop_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str = "0") -> DataFrame:
     """(id, copies, n_neighbors, is_core, cluster_id, seed_score).
 
-    Nodes are visited by ascending `priority`, an expression over the columns of `neighbor_density`,
-    then by id. A core node that is still unclaimed becomes a seed, gives the cluster its id, and
+    Nodes are visited by ascending `priority`, an expression over `n_neighbors` and the nodes'
+    own columns, then by id. A core node that is still unclaimed becomes a seed, gives the cluster its id, and
     claims its unclaimed direct neighbours. Claimed nodes never start, extend or change a cluster.
     """
     density = materialize(neighbor_density(graph, min_pts), "density")
-    seeds = choose_seeds(graph, density.where("is_core").selectExpr("id", f"{priority} AS priority"))
+    cores = density.where("is_core")
+    if len(graph.nodes.columns) > 2:
+        cores = cores.join(graph.nodes.drop("copies"), "id")
+    seeds = choose_seeds(graph, cores.selectExpr("id", f"{priority} AS priority"))
     score = "score" if graph.scores else "double(NULL)"
     reached = lookup(graph.arcs(), seeds, ["id"], spread_by="other", heaviest=graph.n_edges)
     claims = reached.selectExpr("other AS id", f"struct(priority, id, {score} AS score) AS claim")
@@ -79,6 +82,11 @@ def one_hop_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str
     return decided.selectExpr(*density.columns, "claim.id AS cluster_id", "claim.score AS seed_score")
 
 
+def one_hop_role(key: str) -> str:
+    """SQL for the role in a one-hop cluster of the document or node whose id is in `key`."""
+    return f"if(cluster_id IS NULL, 'noise', if(cluster_id = {key}, 'seed', 'member'))"
+
+
 def dbscan_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
     """(id, copies, cluster_id, role), where `role` is "core", "border" or "noise".
 

@@ -13,6 +13,9 @@ from storyweave.sources.scratch import materialize_counted, measure
 
 ENDS = ("src", "dst", "src_copies", "dst_copies")
 
+# How many pairs of documents an edge or a loop stands for.
+N_PAIRS = "if(src = dst, src_copies * (src_copies - 1) DIV 2, src_copies * dst_copies)"
+
 
 class ConvergenceError(RuntimeError):
     """An iteration reached its limit of passes. A partial result is never returned."""
@@ -57,20 +60,22 @@ def similarity_graph(
     corpus: Corpus, eps: float = DEFAULT_EPS, metric: str = "overlap", sure_above: float = 0.0
 ) -> Graph:
     """The graph of the groups of copies that score above `eps`, without those of length 0."""
-    edges = similar_within(corpus.vectors, eps, metric, sure_above)
+    edges = similar_within(corpus.vectors, eps, metric, sure_above).drop("bound")
     return Graph(corpus.vectors.frame.select("id", "copies"), *materialize_counted(edges, "edges"))
 
 
+def undirected(links: DataFrame) -> DataFrame:
+    """The distinct `links` with `src <= dst`. One with a null end becomes a self link of the other."""
+    ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    return ordered.where("src IS NOT NULL").distinct()
+
+
 def link_graph(links: DataFrame) -> Graph:
     """The graph of undirected `links` (src, dst).
 
     Repeated and reversed links count once. Self links and null ends add nodes but no edges.
     """
-    # `least` and `greatest` skip nulls, which turns a link with one null end into a self link.
-    ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    pairs, seen = measure(
-        ordered.where("src IS NOT NULL").distinct(), "links", n_edges="count(nullif(src, dst))"
-    )
+    pairs, seen = measure(undirected(links), "links", n_edges="count(nullif(src, dst))")
     nodes = pairs.selectExpr("explode(array(src, dst)) AS id", "1L AS copies").distinct()
     edges = pairs.where("src != dst").selectExpr("*", "1L AS src_copies", "1L AS dst_copies")
     return Graph(nodes, edges, seen["n_edges"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions.text import without_control_chars
@@ -21,9 +21,13 @@ MAX_INLINE_KEYWORDS = 2000
 KEYWORD_HEAD_LENGTH = 4
 
 
+def is_original(lang: str = DEFAULT_LANGUAGE) -> Column:
+    """Whether a post's language is exactly `lang` and it does not repeat another post."""
+    return (F.col("lang") == lang) & F.expr("is_repost IS NULL OR NOT is_repost")
+
+
 def filter_original_posts(posts: DataFrame, lang: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """Keep the posts whose language is exactly `lang` and that do not repeat another post."""
-    return posts.where(F.col("lang") == lang).where("is_repost IS NULL OR NOT is_repost")
+    return posts.where(is_original(lang))
 
 
 def resolve_post_text(posts: DataFrame, flag: str = "is_reposted") -> DataFrame:

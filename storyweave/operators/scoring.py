@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 from storyweave.operators.batches import expand, steps
 
 METRICS = ("overlap", "cosine")
-PAIR_SCHEMA = "src long, dst long, src_copies long, dst_copies long, score double, cosine double"
+PAIR_SCHEMA = (
+    "src long, dst long, src_copies long, dst_copies long, score double, cosine double, bound double"
+)
 
 # Added to a share so that rounding errors never push a bound below the score it bounds.
 MARGIN = 1e-8
@@ -52,16 +54,15 @@ def share_for_reach(value: float, metric: str) -> float:
 
 
 def _pairs_above(
-    eps: float, metric: str, rows: pa.Table, a: np.ndarray, b: np.ndarray, sums: list[np.ndarray]
+    eps: float, metric: str, rows: pa.Table, a: np.ndarray, b: np.ndarray, *values: np.ndarray
 ) -> pa.RecordBatch:
-    xy, xx, yy = sums
+    xy, xx, yy, bound = values
     score = xy if metric == "cosine" else 2 * xy / np.sqrt((1 + xx) * (1 + yy))
     keep = score > eps
     a, b, ids, copies = a[keep], b[keep], rows["id"].to_numpy(), rows["copies"].to_numpy()
-    return pa.record_batch(
-        [ids[a], ids[b], copies[a], copies[b], score[keep].astype(float), xy[keep].astype(float)],
-        names=["src", "dst", "src_copies", "dst_copies", "score", "cosine"],
-    )
+    ends = {"src": ids[a], "dst": ids[b], "src_copies": copies[a], "dst_copies": copies[b]}
+    scores = {"score": score, "cosine": xy, "bound": bound}
+    return pa.record_batch(ends | {name: each[keep].astype(float) for name, each in scores.items()})
 
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +113,8 @@ def score_postings(
         x, y = units[entry], units[by_cell[found[shared]]]
         is_rarest = np.bincount(pair[entry < here[a[pair]]], minlength=len(a)) == 0
         sums = [np.bincount(pair, values, len(a))[is_rarest] for values in (x * y, x * x, y * y)]
-        yield _pairs_above(eps, metric, postings, a[is_rarest], b[is_rarest], sums)
+        a, b = a[is_rarest], b[is_rarest]
+        yield _pairs_above(eps, metric, postings, a, b, *sums, reaches[a] * reaches[b])
 
 
 def score_blocks(tile: pa.Table, eps: float, metric: str) -> Iterator[pa.RecordBatch]:
@@ -161,4 +163,5 @@ def score_blocks(tile: pa.Table, eps: float, metric: str) -> Iterator[pa.RecordB
         # Neither score is more than twice the cosine.
         near = (sums[0] > eps / 2) & (~is_left[right] | (left[rows, None] < right))
         i, j = np.nonzero(near)
-        yield _pairs_above(eps, metric, tile, left[rows][i], right[j], [total[i, j] for total in sums])
+        found = [total[i, j] for total in sums]
+        yield _pairs_above(eps, metric, tile, left[rows][i], right[j], *found, np.ones(len(i)))

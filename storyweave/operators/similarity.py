@@ -46,10 +46,10 @@ MAX_BROADCAST_TERMS = 500_000
 def similar_within(
     vectors: Vectors, eps: float = DEFAULT_EPS, metric: str = "overlap", sure_above: float = 0.0
 ) -> DataFrame:
-    """(src, dst, src_copies, dst_copies, score, cosine), once per pair that scores above `eps`.
+    """(src, dst, src_copies, dst_copies, score, cosine, bound), once per pair above `eps`.
 
-    A `sure_above` higher than `eps` makes the join cheaper: every pair above it is still found and
-    every score is still true, but some pairs between the two thresholds are missed.
+    `bound` is the upper bound of the score under which the pair was looked at. A `sure_above` higher
+    than `eps` makes the join cheaper by skipping the pairs whose bound is no higher than that.
     """
     scoring.check_threshold(eps, metric)
     shared = vectors.frame.where("size(terms) > n_private").selectExpr(

@@ -16,41 +16,55 @@ from storyweave.sources.scratch import materialize, materialize_counted
 MAX_HOT_KEYS = 100_000
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    heaviest: int,
-    counted: DataFrame | None = None,
-    load: str = "1",
-) -> DataFrame:
-    """Join `rows` to a `table` with few rows per key, salting the keys that overfill a task.
+class Lookup:
+    """Many `rows`, ready to be joined `on` keys to tables that have few rows per key.
 
-    `heaviest` is an upper bound of the rows with one key, and `spread_by` a column that varies among
-    them. Hot keys are found by summing `load` over `counted`, which defaults to `rows` but may be any
-    cheaper frame with the same keys.
+    The keys that would overfill a task are salted by the column `spread_by`, which must vary among
+    their rows. They are found by summing `load` over `counted`, which defaults to `rows` but may be
+    any cheaper frame with the same keys. `heaviest` is an upper bound of the rows with one key; if
+    that many fit a task, nothing is counted and the join is a plain one.
     """
-    on, budget = list(on), rows_per_task(rows.sparkSession)
-    if heaviest <= budget:
-        return rows.join(table, on, how)
-    loads = (rows if counted is None else counted).groupBy(*on).agg(F.expr(f"sum({load}) AS load"))
-    overfull = loads.where(f"load > {budget}").orderBy(F.desc("load")).limit(MAX_HOT_KEYS)
-    hot, n_hot = materialize_counted(
-        overfull.selectExpr(*on, f"ceil(load / {budget}) AS _salts"), "hot-keys"
-    )
-    if not n_hot:
-        return rows.join(table, on, how)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), on, "left")
-        return marked.selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
-
-    split = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return split.join(repeated, [*on, "_salt"], how).drop("_salt")
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        *,
+        spread_by: str,
+        heaviest: int,
+        counted: DataFrame | None = None,
+        load: str = "1",
+    ):
+        self._rows, self._on, self._spread_by, self._hot = rows, list(on), spread_by, None
+        budget = rows_per_task(rows.sparkSession)
+        if heaviest > budget:
+            keys = (rows if counted is None else counted).groupBy(*on)
+            self._hot = _hottest(keys.agg(F.expr(f"ceil(sum({load}) / {budget}) AS _salts")), "_salts")
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        if self._hot is None:
+            return self._rows.join(table, self._on, how)
+        split = self._salted(self._rows, f"pmod(xxhash64({self._spread_by}), coalesce(_salts, 1))")
+        repeated = self._salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        return split.join(repeated, [*self._on, "_salt"], how).drop("_salt")
+
+    def _salted(self, side: DataFrame, salt: str) -> DataFrame:
+        # A null key finds no partner, but its rows must be spread out like those of any other.
+        hot = self._hot.toDF(*(f"_hot_{key}" for key in self._on), "_salts")
+        same = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self._on))
+        return side.join(F.broadcast(hot), same, "left").selectExpr(*side.columns, f"{salt} AS _salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", **skew) -> DataFrame:
+    """Join `rows` to one `table` as a `Lookup` does, which also explains the `skew` arguments."""
+    return Lookup(rows, on, **skew).join(table, how)
+
+
+def _hottest(keys: DataFrame, n_pieces: str) -> DataFrame | None:
+    """The stored list of the `keys` that must be cut into several pieces, if there are any."""
+    hot = keys.where(f"{n_pieces} > 1").orderBy(F.expr(n_pieces).desc()).limit(MAX_HOT_KEYS)
+    hot, n_hot = materialize_counted(hot, "hot-keys")
+    return hot if n_hot else None
 
 
 def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFrame:
@@ -68,11 +82,8 @@ def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFram
         F.expr(f"greatest(ceil(count_if(is_left) / {side}), 1) AS _rows"),
         F.expr(f"greatest(ceil(count_if(is_right) / {side}), 1) AS _columns"),
     )
-    n_tiles = F.expr("_rows * _columns")
-    hot, n_hot = materialize_counted(
-        grids.where(n_tiles > 1).orderBy(n_tiles.desc()).limit(MAX_HOT_KEYS), "hot-keys"
-    )
-    if not n_hot:
+    hot = _hottest(grids, "_rows * _columns")
+    if hot is None:
         return rows.selectExpr("*", "0L AS tile")
     placed = rows.join(F.broadcast(hot), on, "left").fillna(1, ["_rows", "_columns"])
     # Steps from 0 up walk along a row's own grid row, steps below 0 along the rest of its column.

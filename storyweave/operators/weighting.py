@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storyweave.functions import text, vectors
 from storyweave.operators.skew import lookup, top_per_group
 from storyweave.sources.scratch import materialize, measure
-from storyweave.sources.tables import replacing
+from storyweave.sources.tables import publish_together
 
 
 def idf(n_docs: int | str, df: str = "df") -> str:
@@ -42,10 +42,8 @@ class Vocabulary:
 
     def save(self, path: str) -> None:
         """Replace the vocabulary at `path`: the table `terms`, with idf, and N in `size`."""
-        spark = self.terms.sparkSession
-        with replacing(spark, path) as staged:
-            self.with_idf().write.parquet(f"{staged}/terms")
-            spark.sql(f"SELECT {self.n_docs}L AS n_docs").write.parquet(f"{staged}/size")
+        size = self.terms.sparkSession.sql(f"SELECT {self.n_docs}L AS n_docs")
+        publish_together({"terms": self.with_idf(), "size": size}, path)
 
     def with_idf(self) -> DataFrame:
         return self.terms.selectExpr("*", f"{idf(self.n_docs)} AS idf")

@@ -27,11 +27,14 @@ class FileSystem:
     def matches_any(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist yet."""
         if self.exists(target):
             raise FileExistsError(target)
-        self._hadoop.mkdirs(self._path(posixpath.dirname(target) or "."))
+        self.make_folder(posixpath.dirname(target) or ".")
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 

@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:16]}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """`output`, or a new scratch path for a caller who wants only the returned rows."""
+    return output or scratch_path(spark, "output")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the intermediate tables that were written inside it."""

@@ -71,6 +71,15 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def publish_together(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace `folder` with one that holds all `tables` under their names, and return them stored."""
+    spark = next(iter(tables.values())).sparkSession
+    with replacing(spark, folder) as staged:
+        for name, frame in tables.items():
+            frame.write.parquet(f"{staged}/{name}")
+    return {name: spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in tables.items()}
+
+
 def publish_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
     """Replace those partitions of the table that `frame` has rows for; return the whole table."""
     spark = frame.sparkSession

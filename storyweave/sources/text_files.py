@@ -10,13 +10,13 @@ LINE_END = "\n"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read (text) from all files and folders that match the glob `pattern`.
+    """Read (text, file) from all files and folders that match the glob `pattern`.
 
     Blank and repeated lines are documents like any other. Marker files such as `_SUCCESS` are
     ignored, and the carriage return of a Windows line end is not part of the text.
     """
     lines = spark.read.text(pattern, lineSep=LINE_END, recursiveFileLookup=True)
-    return lines.selectExpr("trim(TRAILING chr(13) FROM value) AS text")
+    return lines.selectExpr("trim(TRAILING chr(13) FROM value) AS text", "_metadata.file_path AS file")
 
 
 def write_lines(lines: DataFrame, folder: str, partition_by: str | None = None) -> None:
