@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, n_links: int, max_passes: int = MAX_P
         merges.append(materialize(_choose_leaders(forest, seed=len(merges)), "leaders"))
         forest = _to_stars(_contract(forest, n_left, merges[-1]))
     stars = _to_stars(forest.repartition("layer"))
-    labels = materialize(stars.toDF("layer", "id", "component"), "components")
+    labels = stars.toDF("layer", "id", "component")
     return _undo_merges(labels, merges, 2 * n_links) if merges else labels
 
 
@@ -69,7 +69,7 @@ def _undo_merges(labels: DataFrame, merges: list[DataFrame], n_nodes: int) -> Da
         labels = materialize(handed, "components")
     least = materialize(labels.groupBy("layer", "component").agg(F.expr("min(id) AS least")), "names")
     named = lookup(labels, least, ["layer", "component"], spread_by="id", heaviest=n_nodes)
-    return materialize(named.where("id != least").selectExpr("layer", "id", "least AS component"), "components")
+    return named.where("id != least").selectExpr("layer", "id", "least AS component")
 
 
 def _to_stars(links: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def index_corpus(
         weights, is_private = vocabulary.weigh(tf, "id", n_weighed=copies.n_groups), "false"
     else:
         holders = groups.selectExpr(f"explode(array_distinct({words})) AS term", "copies")
-        terms = materialize(holders.groupBy("term").agg(F.expr("sum(copies) AS df")), "vocabulary")
-        vocabulary = Vocabulary(terms, copies.n_docs)
+        terms = holders.groupBy("term").agg(F.expr("sum(copies) AS df"))
+        vocabulary = Vocabulary(terms, copies.n_docs).for_weighing()
         weights, is_private = vocabulary.weigh(tf, "id"), "df = copies"
     if by:
         sizes = materialize(copies.groups.groupBy(by).agg(F.expr("sum(copies) AS n_docs")), "parts")

@@ -70,12 +70,12 @@ def one_hop_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str
     if len(graph.nodes.columns) > 2:
         cores = cores.join(graph.nodes.drop("copies"), "id")
     seeds = choose_seeds(graph, cores.selectExpr("id", f"{priority} AS priority"))
-    score = "score" if graph.scores else "double(NULL)"
-    reached = lookup(graph.arcs(), seeds, ["id"], spread_by="other", heaviest=graph.n_edges)
-    claims = reached.selectExpr("other AS id", f"struct(priority, id, {score} AS score) AS claim")
-    own = seeds.selectExpr("id", "struct(priority, id, 1D AS score)")
+    arcs = graph.arcs().selectExpr("id", "other", "score" if graph.scores else "1D AS score")
+    arcs = arcs.union(density.where("is_core").selectExpr("id", "id", "1D"))
+    reached = lookup(arcs, seeds, ["id"], spread_by="other", heaviest=graph.n_edges)
+    claims = reached.selectExpr("other AS id", "struct(priority, id, score) AS claim")
     decided = (
-        density.unionByName(claims.union(own), allowMissingColumns=True)
+        density.unionByName(claims, allowMissingColumns=True)
         .groupBy("id")
         .agg(*(F.expr(f"min({name}) AS {name}") for name in (*density.columns[1:], "claim")))
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,16 +37,18 @@ def choose_seeds(graph: Graph, candidates: DataFrame, max_passes: int = MAX_PASS
     )
     links, n_links = materialize_counted(links, "open-links")
     claimed = _mark_waiting(links, n_links).where("NOT waits").selectExpr("dst AS id")
+    eliminated: list[DataFrame] = []
     for _ in range(max_passes):
-        candidates = materialize(candidates.join(claimed.distinct(), "id", "left_anti"), "candidates")
-        remaining = with_ends(links, n_links, candidates.select("id"), "left_semi")
+        claimed = claimed.distinct()
+        eliminated.append(materialize(claimed, "claimed") if n_links > budget else claimed)
+        links = with_ends(links, n_links, eliminated[-1], "left_anti")
         if n_links > budget:
-            remaining, n_links = materialize_counted(remaining, "open-links")
+            links, n_links = materialize_counted(links, "open-links")
         if n_links <= budget:
-            last_range = remaining.selectExpr("*", "false AS waits").repartition(1)
-            return materialize(candidates.join(_sweep(last_range), "id", "left_anti"), "seeds")
-        links, n_ranges = remaining, math.ceil(n_links / budget)
-        claimed = _sweep(_mark_waiting(links, n_links).repartitionByRange(n_ranges, "turn", "dst", "src"))
+            last_range = _sweep(links.selectExpr("*", "false AS waits").repartition(1))
+            return candidates.join(reduce(DataFrame.union, eliminated, last_range), "id", "left_anti")
+        ranges = _mark_waiting(links, n_links).repartitionByRange(math.ceil(n_links / budget), "turn", "dst", "src")
+        claimed = _sweep(ranges)
     raise ConvergenceError(f"seeds are still undecided after {max_passes} passes")
 
 

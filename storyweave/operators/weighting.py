@@ -26,14 +26,14 @@ def idf(n_docs: int | str, df: str = "df") -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The stored `terms` (term, df) of a corpus of `n_docs` documents."""
+    """The `terms` (term, df) of a corpus of `n_docs` documents."""
 
     terms: DataFrame
     n_docs: int
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Vocabulary:
-        return cls(materialize(document_frequency(docs), "vocabulary"), docs.count())
+        return cls(document_frequency(docs), docs.count())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
@@ -45,20 +45,21 @@ class Vocabulary:
         size = self.terms.sparkSession.sql(f"SELECT {self.n_docs}L AS n_docs")
         publish_together({"terms": self.with_idf(), "size": size}, path)
 
+    def for_weighing(self) -> Vocabulary:
+        """A stored copy that gives the same weights without the many terms of df 1."""
+        return Vocabulary(materialize(self.terms.where("df > 1"), "vocabulary"), self.n_docs)
+
     def with_idf(self) -> DataFrame:
         return self.terms.selectExpr("*", f"{idf(self.n_docs)} AS idf")
 
-    def weigh(
-        self, tf: DataFrame, key: str = "doc_id", n_weighed: int = 0, mark_known: bool = False
-    ) -> DataFrame:
-        """Add df, idf and weight to `tf` (`key`, term, tf); an unknown term counts as having df 1.
+    def weigh(self, tf: DataFrame, key: str = "doc_id", n_weighed: int = 0) -> DataFrame:
+        """Add known, df, idf and weight to `tf` (`key`, term, tf). An unknown term has df 1.
 
         `n_weighed` is the number of documents in `tf` if they are not the vocabulary's own.
-        `mark_known` adds `known`. Without it, the many terms of df 1 need not be looked up at all.
         """
         found = lookup(
             tf,
-            self.terms if mark_known else self.terms.where("df > 1"),
+            self.terms,
             ["term"],
             "left",
             spread_by=key,
@@ -69,7 +70,7 @@ class Vocabulary:
         rarity = idf(self.n_docs, "coalesce(df, 1)")
         return found.selectExpr(
             "* EXCEPT (df)",
-            *(["df IS NOT NULL AS known"] if mark_known else []),
+            "df IS NOT NULL AS known",
             "coalesce(df, 1) AS df",
             f"{rarity} AS idf",
             f"tf * {rarity} AS weight",
@@ -137,7 +138,7 @@ def inverse_document_frequency(docs: DataFrame) -> DataFrame:
 
 def tfidf_weights(docs: DataFrame) -> DataFrame:
     """(doc_id, term, n, tf, df, idf, weight) of `docs` by their own vocabulary."""
-    return Vocabulary.fit(docs).weigh(term_frequency(docs))
+    return Vocabulary.fit(docs).for_weighing().weigh(term_frequency(docs)).drop("known")
 
 
 def pooled_weights(pools: DataFrame, key: str) -> DataFrame:
@@ -154,10 +155,10 @@ def pooled_weights(pools: DataFrame, key: str) -> DataFrame:
         largest="coalesce(max(n_terms), 0)",
     )
     counts = counts.where("term IS NOT NULL")
-    shared = counts.groupBy("term").agg(F.expr("count(*) AS df")).where("df > 1")
+    terms = counts.groupBy("term").agg(F.expr("count(*) AS df"))
     sized = lookup(counts, lengths, [key], spread_by="term", heaviest=seen["largest"])
-    vocabulary = Vocabulary(materialize(shared, "vocabulary"), seen["n_pools"])
-    return vocabulary.weigh(sized.selectExpr(key, "term", "n", "n / length AS tf"), key)
+    vocabulary = Vocabulary(terms, seen["n_pools"]).for_weighing()
+    return vocabulary.weigh(sized.selectExpr(key, "term", "n", "n / length AS tf"), key).drop("known")
 
 
 def document_vectors(docs: DataFrame, weights: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from storyweave.operators.feed import feed_posts, parse_feed
 from storyweave.operators.lines import distinct_lines, each_copy
 from storyweave.operators.skew import lookup
 from storyweave.operators.weighting import Vocabulary, document_vectors, term_frequency
-from storyweave.sources.scratch import materialize
-from storyweave.sources.tables import publish_together, replacing
+from storyweave.sources.tables import publish_together, replacing, write_table
 from storyweave.sources.text_files import read_lines
 from storyweave.streaming.collector import Collector
 
@@ -43,14 +42,22 @@ def vectorize_text_files(spark: SparkSession, pattern: str, output: str) -> Data
     They are replaced together. Returns, from what was stored, (term, df, idf, mean_tf, max_weight).
     """
     texts, n_lines = distinct_lines(read_lines(spark, pattern))
-    docs = materialize(each_copy(texts, n_lines).select("doc_id", "text"), "lines")
-    vocabulary, tf = Vocabulary.fit(docs), term_frequency(docs)
-    tables = {"tf": tf, "idf": vocabulary.with_idf(), "vectors": document_vectors(docs, vocabulary.weigh(tf))}
-    stored = publish_together(tables | {"summary": _summary(spark, n_lines)}, f"{output}/weights")
+    docs = each_copy(texts, n_lines).select("doc_id", "text")
+    folder = f"{output}/weights"
+    with replacing(spark, folder) as staged:
+        tf = write_table(term_frequency(docs), f"{staged}/tf")
+        terms = Vocabulary(tf.groupBy("term").agg(F.expr("count(*) AS df")), n_lines).with_idf()
+        vocabulary = Vocabulary(write_table(terms, f"{staged}/idf").drop("idf"), n_lines)
+        vectors = write_table(document_vectors(docs, vocabulary.weigh(tf)), f"{staged}/vectors")
+        write_table(_summary(spark, n_lines), f"{staged}/summary")
     log.info("Vectorized %d documents", n_lines)
-    weights = stored["vectors"].selectExpr("explode(vector) AS (term, weight)")
-    by_term = stored["tf"].unionByName(weights, allowMissingColumns=True).groupBy("term")
-    return stored["idf"].join(by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight")), "term")
+    tf, terms, vectors = (
+        spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        for name, table in (("tf", tf), ("idf", terms), ("vectors", vectors))
+    )
+    weights = vectors.selectExpr("explode(vector) AS (term, weight)")
+    by_term = tf.unionByName(weights, allowMissingColumns=True).groupBy("term")
+    return terms.join(by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight")), "term")
 
 
 def cluster_text_files(

@@ -90,9 +90,9 @@ def line_top_terms(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 def weigh_fresh_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the corpus's vocabulary in `<output>/vocabulary`, and weigh the fresh lines with it."""
     path = f"{output_folder(spark, output)}/vocabulary"
-    docs, fresh = corpus_lines(spark, data_dir), fresh_lines(spark, data_dir)
-    Vocabulary(weighting.document_frequency(docs), docs.count()).save(path)
-    weights = Vocabulary.load(spark, path).weigh(weighting.term_frequency(fresh), n_weighed=fresh.count(), mark_known=True)
+    Vocabulary.fit(corpus_lines(spark, data_dir)).save(path)
+    fresh = fresh_lines(spark, data_dir)
+    weights = Vocabulary.load(spark, path).weigh(weighting.term_frequency(fresh), n_weighed=fresh.count())
     return weights.select("doc_id", "term", "known", "weight")
 
 

@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.storyweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 4_000_000
 
+# Below this part of a full task, starting one more task costs more than it saves.
+SMALLEST_TASK = 0.015
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,6 +37,8 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks `n_rows` rows need: enough to bound each task and to use every core."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task(spark)))
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks `n_rows` rows need: enough to bound each task, and every core if that pays."""
+    filled = n_rows / rows_per_task(spark)
+    worthwhile = min(spark.sparkContext.defaultParallelism, filled / SMALLEST_TASK)
+    return max(2, math.ceil(filled), math.ceil(worthwhile))

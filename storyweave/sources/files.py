@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,10 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file, given as the URI that `DataFrame.inputFiles` reports."""
+        return self._hadoop.getFileStatus(self._path(unquote(uri))).getLen()
+
     def matches_any(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))
 

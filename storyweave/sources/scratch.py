@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.sources.files import OwnedFolders
+from storyweave.sources.tables import write_table
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,10 +60,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once and return it as a scan of the written table."""
-    spark = frame.sparkSession
-    path = scratch_path(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession, label))
 
 
 def measure(frame: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -31,6 +31,11 @@ SCHEMAS = {
     "search_texts": "search_id bigint, text string",
 }
 
+# A scan is dealt out over the cores only between these sizes: a smaller one is not worth a shuffle,
+# and a larger one has enough row groups to be split by Spark itself.
+MIN_BYTES_PER_CORE = 1 << 20
+MAX_BYTES_PER_CORE = 64 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<data_dir>/<name>.parquet`."""
@@ -38,9 +43,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Deal out a scan of a few middle-sized files, which would keep most cores idle as it is."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    n_bytes = sum(FileSystem(spark, file).size(file) for file in files)
+    n_tasks = min(cores, n_bytes // MIN_BYTES_PER_CORE)
+    return scan.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * MAX_BYTES_PER_CORE else scan
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write `frame` as Parquet to the new folder `path`, and return the stored table."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _swap_in(files: FileSystem, staged: str, path: str) -> None:
