@@ -28,8 +28,8 @@ def squared_norm(values: str) -> str:
 
 
 def norm(values: str) -> str:
-    """The Euclidean length of an array of doubles."""
-    return f"sqrt({squared_norm(values)})"
+    """The Euclidean length of an array of doubles, however large or small they are."""
+    return f"aggregate({values}, 0D, (length, x) -> hypot(length, x))"
 
 
 def dot(left: str, right: str) -> str:
