@@ -164,7 +164,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("storyweave").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):
         args.run(spark, args)
     log.info("Done: see %s", args.output)

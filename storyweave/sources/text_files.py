@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A line feed alone ends a line. Naming it also stops the reader from dropping a byte order mark
-# that begins the first line of a file, which would make the result depend on the order of lines.
 LINE_END = "\n"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """Read (text, file) from all files and folders that match the glob `pattern`.
 
     Blank and repeated lines are documents like any other. Marker files such as `_SUCCESS` are
-    ignored, and the carriage return of a Windows line end is not part of the text.
+    ignored. A byte order mark that opens a file and carriage returns around a line are not text.
     """
     lines = spark.read.text(pattern, lineSep=LINE_END, recursiveFileLookup=True)
-    return lines.selectExpr("trim(TRAILING chr(13) FROM value) AS text", "_metadata.file_path AS file")
+    return lines.selectExpr("trim(BOTH chr(13) FROM value) AS text", "_metadata.file_path AS file")
 
 
 def write_lines(lines: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write the `text` column as UTF-8 lines, without quoting or trimming, to a new folder."""
+    # A text that begins with U+FEFF would lose it as a file's first line; a carriage return guards it.
+    guarded = f"if(startswith(text, '{BYTE_ORDER_MARK}'), concat(chr(13), text), text)"
     partitions = [partition_by] if partition_by else []
-    lines.select("text", *partitions).write.partitionBy(*partitions).text(folder, lineSep=LINE_END)
+    lines.selectExpr(guarded, *partitions).write.partitionBy(*partitions).text(folder, lineSep=LINE_END)
