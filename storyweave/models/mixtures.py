@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storyweave.operators.weighting import document_frequency, tokenize
 from storyweave.sources.scratch import materialize
+from storyweave.sources.tables import empty_table
 
 # The model is a dense matrix that every task holds, so its number of terms is a parameter.
 MAX_TERMS = 50_000
@@ -38,10 +39,9 @@ def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: in
     spark, n_docs = docs.sparkSession, docs.count()
     telling = document_frequency(docs).where(f"df BETWEEN {MIN_DF} AND {max(MAX_DF_SHARE * n_docs, 10 * MIN_DF)}")
     terms = [row.term for row in telling.orderBy(F.desc("df"), "term").take(max_terms)]
-    topic_schema = "topic int, term string, probability double"
     if not terms:
         even = docs.selectExpr("doc_id", f"posexplode(array_repeat(1D / {k}, {k})) AS (topic, share)")
-        return Mixtures(even, spark.createDataFrame([], topic_schema))
+        return Mixtures(even, empty_table(spark, "topic int, term string, probability double"))
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
     counts = materialize(counter.transform(tokenize(docs)).select("doc_id", "features"), "term-counts")
     model = LDA(

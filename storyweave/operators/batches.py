@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+# A task works in steps of about this many array cells, which bounds its memory.
+STEP_CELLS = 250_000
+
 GroupFunction = Callable[[pa.Table, np.ndarray], Iterator[pa.RecordBatch]]
 
 
@@ -39,10 +42,21 @@ def map_groups(
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def sparse_entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length of each vector (terms, units), and all entries' numbered terms and values."""
+    terms = pc.list_flatten(vectors["terms"]).combine_chunks().dictionary_encode().indices
+    lengths, units = pc.list_value_length(vectors["terms"]), pc.list_flatten(vectors["units"])
+    return lengths.to_numpy(), terms.to_numpy(), units.to_numpy()
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ranges of `counts` numbers from `starts`, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
 def expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Enumerate ranges: for each of their elements, which range it is in and its value."""
-    owner = np.repeat(np.arange(len(counts)), counts)
-    return owner, np.arange(len(owner)) + (starts - np.cumsum(counts) + counts)[owner]
+    """For each element of the `ranges`, which range it is in and its value."""
+    return np.repeat(np.arange(len(counts)), counts), ranges(starts, counts)
 
 
 def steps(costs: np.ndarray, budget: int) -> Iterator[slice]:

@@ -63,7 +63,8 @@ class Copies:
     def first_members(self, results: DataFrame, group: str, k: int) -> DataFrame:
         """Repeat each row of `results` for the `k` smallest `doc_id`s of the group in `group`."""
         first = top_per_group(self._find_repeated("inner"), "id", "doc_id", k)
-        found = results.join(first.selectExpr(f"id AS {group}", "doc_id"), group, "left")
+        members = first.selectExpr(f"id AS {group}", "doc_id")
+        found = lookup(results, members, [group], "left", spread_by=results.columns[0], heaviest=self.n_groups)
         return found.withColumn("doc_id", F.expr(f"coalesce(doc_id, {group})"))
 
     @cached_property

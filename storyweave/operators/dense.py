@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions import vectors as arithmetic
-from storyweave.operators.batches import map_groups, steps
+from storyweave.operators.batches import STEP_CELLS, map_groups, steps
 from storyweave.operators.copies import Copies
 from storyweave.operators.graph import ENDS, Graph, with_ends
-from storyweave.operators.scoring import MARGIN, STEP_CELLS, check_threshold
+from storyweave.operators.scoring import MARGIN, check_threshold
 from storyweave.operators.skew import tile_hot_keys
 from storyweave.session import rows_per_task, task_count
 from storyweave.sources.scratch import materialize, materialize_counted

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions.text import is_hashtag
-from storyweave.functions.vectors import double
 from storyweave.operators.profiles import similar_profiles
 from storyweave.operators.similarity import DEFAULT_EPS
+from storyweave.operators.skew import lookup
 from storyweave.operators.weighting import pooled_weights, tokenize
-from storyweave.sources.scratch import materialize
+from storyweave.sources.scratch import materialize, materialize_counted
 
 
 def related_hashtags(docs: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
@@ -23,16 +23,16 @@ def related_hashtags(docs: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
         f"sort_array(array_distinct(filter(tokens, token -> {is_hashtag('token')}))) AS tags",
         f"filter(tokens, token -> NOT {is_hashtag('token')}) AS tokens",
     )
-    tagged = materialize(tagged, "tagged")
+    tagged, n_tagged = materialize_counted(tagged, "tagged")
     pools = pooled_weights(tagged.selectExpr("explode(tags) AS id", "tokens"), "id")
-    pairs = materialize(similar_profiles(pools.selectExpr("*", f"{double(eps)} AS eps")), "tag-pairs")
+    pairs = materialize(similar_profiles(pools, None, eps), "tag-pairs")
 
     # Distinct sets of tags are searched under `src`, the tag with the smaller pool.
     tag_sets = tagged.where("size(tags) > 1").groupBy("tags").agg(F.expr("count(*) AS n"))
-    holding = tag_sets.selectExpr("*", "explode(tags) AS tag")
-    together = pairs.join(holding, F.expr("tag = src AND array_contains(tags, dst)"), "left")
-    return (
-        together.groupBy("src", "dst", "score")
-        .agg(F.expr("coalesce(sum(n), 0) AS n_together"))
-        .selectExpr("least(src, dst) AS tag_a", "greatest(src, dst) AS tag_b", "score", "n_together")
+    holding = tag_sets.selectExpr("*", "explode(tags) AS src")
+    together = lookup(holding, pairs, ["src"], spread_by="tags", heaviest=n_tagged)
+    counts = together.where("array_contains(tags, dst)").select(*pairs.columns, "n")
+    totals = pairs.selectExpr("*", "0L AS n").union(counts).groupBy(pairs.columns)
+    return totals.agg(F.expr("sum(n) AS n_together")).selectExpr(
+        "least(src, dst) AS tag_a", "greatest(src, dst) AS tag_b", "score", "n_together"
     )

@@ -1,4 +1,4 @@
-"""The two similarity scores, and the scoring of the vectors that Spark has brought to one task.
+"""The two similarity scores, and the scoring of the vectors that meet on a term.
 
 For unit vectors, let `xy` be the dot product, and `xx` and `yy` the parts of the two squared lengths
 that lie on terms both contain. Then
@@ -16,9 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from storyweave.operators.batches import expand, steps
+from storyweave.operators.batches import STEP_CELLS, expand, sparse_entries, steps
 
 METRICS = ("overlap", "cosine")
 PAIR_SCHEMA = (
@@ -28,14 +27,6 @@ PAIR_SCHEMA = (
 # Added to a share so that rounding errors never push a bound below the score it bounds.
 MARGIN = 1e-8
 
-# A task works in steps of about this many array cells.
-STEP_CELLS = 250_000
-
-# In a pair of blocks, a term is multiplied densely if more than this share of the pairs have it in
-# common, as long as the dense matrix stays within MAX_DENSE_CELLS.
-DENSE_SHARE = 1 / 200
-MAX_DENSE_CELLS = 4_000_000
-
 
 def check_threshold(eps: float, metric: str = "cosine") -> None:
     if not 0 <= eps < 1:
@@ -53,25 +44,30 @@ def share_for_reach(value: float, metric: str) -> float:
     return value**2 if metric == "cosine" else value**2 / (2 - value**2)
 
 
-def _pairs_above(
-    eps: float, metric: str, rows: pa.Table, a: np.ndarray, b: np.ndarray, *values: np.ndarray
+def lowest_cosine(eps: float, metric: str) -> float:
+    """A cosine that every pair scoring above `eps` exceeds; overlap is at most 2 cos / (1 + cos)."""
+    return eps if metric == "cosine" else eps / (2 - eps) * (1 - MARGIN)
+
+
+def pairs_above(
+    eps: float,
+    metric: str,
+    vectors: pa.Table,
+    a: np.ndarray,
+    b: np.ndarray,
+    sums: list[np.ndarray],
+    bound: np.ndarray,
 ) -> pa.RecordBatch:
-    xy, xx, yy, bound = values
-    score = xy if metric == "cosine" else 2 * xy / np.sqrt((1 + xx) * (1 + yy))
+    """Those pairs of the rows `a` and `b` whose `sums` (xy, xx, yy) give a score above `eps`."""
+    xy, *shares = sums
+    score = xy if metric == "cosine" else 2 * xy / np.sqrt((1 + shares[0]) * (1 + shares[1]))
     keep = score > eps
-    a, b, ids, copies = a[keep], b[keep], rows["id"].to_numpy(), rows["copies"].to_numpy()
+    a, b, ids, copies = a[keep], b[keep], vectors["id"].to_numpy(), vectors["copies"].to_numpy()
     ends = {"src": ids[a], "dst": ids[b], "src_copies": copies[a], "dst_copies": copies[b]}
     scores = {"score": score, "cosine": xy, "bound": bound}
     return pa.record_batch(ends | {name: each[keep].astype(float) for name, each in scores.items()})
 
 
-def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each vector's length, and for all entries in turn a number for the term and the unit weight."""
-    terms = pc.list_flatten(rows["terms"]).combine_chunks().dictionary_encode().indices
-    lengths = pc.list_value_length(rows["terms"])
-    return lengths.to_numpy(), terms.to_numpy(), pc.list_flatten(rows["units"]).to_numpy()
-
-
 def score_postings(
     postings: pa.Table, group: np.ndarray, eps: float, metric: str, floor: float
 ) -> Iterator[pa.RecordBatch]:
@@ -80,7 +76,7 @@ def score_postings(
     Only pairs whose reaches from that term on multiply to more than `floor` are looked at. Two
     vectors that are both `two_way`, filed as left and as right, count in the order of their ids.
     """
-    lengths, terms, units = _entries(postings)
+    lengths, terms, units = sparse_entries(postings)
     ids, place, two_way = (postings[name].to_numpy() for name in ("id", "place", "two_way"))
     start = np.cumsum(lengths) - lengths
     here = start + place
@@ -114,54 +110,4 @@ def score_postings(
         is_rarest = np.bincount(pair[entry < here[a[pair]]], minlength=len(a)) == 0
         sums = [np.bincount(pair, values, len(a))[is_rarest] for values in (x * y, x * x, y * y)]
         a, b = a[is_rarest], b[is_rarest]
-        yield _pairs_above(eps, metric, postings, a, b, *sums, reaches[a] * reaches[b])
-
-
-def score_blocks(tile: pa.Table, eps: float, metric: str) -> Iterator[pa.RecordBatch]:
-    """Multiply the left vectors of `tile` with its right ones, which may be the very same rows.
-
-    Common terms go through a dense matrix product and rare ones through an inverted index.
-    """
-    is_left, is_right = tile["is_left"].to_numpy(), tile["is_right"].to_numpy()
-    left, right = np.flatnonzero(is_left), np.flatnonzero(is_right)
-    if not len(left) or not len(right):
-        return
-    lengths, terms, units = _entries(tile)
-
-    def side(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        within = np.repeat(chosen, lengths)
-        return np.repeat(np.arange(chosen.sum()), lengths[chosen]), terms[within], units[within]
-
-    (x_row, x_term, x), (y_row, y_term, y) = side(is_left), side(is_right)
-    width, n_terms = len(right), terms.max() + 1
-    y_count = np.bincount(y_term, minlength=n_terms)
-    meetings = np.bincount(x_term, minlength=n_terms) * y_count
-    n_dense = min(np.sum(meetings > DENSE_SHARE * len(left) * width), MAX_DENSE_CELLS // width)
-    column = np.full(n_terms, n_dense)
-    column[np.argsort(-meetings)[:n_dense]] = np.arange(n_dense)
-
-    def dense(n_rows: int, row: np.ndarray, term: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((n_rows, n_dense + 1))
-        matrix[row, column[term]] = unit
-        return matrix[:, :n_dense]
-
-    b = dense(width, y_row, y_term, y).T
-    b_squared, b_present = b * b, np.sign(b)
-    by_term = np.argsort(y_term, kind="stable")
-    y_row, y, y_start = y_row[by_term], y[by_term], np.cumsum(y_count) - y_count
-    n_partners = np.where(column == n_dense, y_count, 0)[x_term]
-
-    for rows in steps(np.bincount(x_row, n_partners, len(left)) + width + n_dense, 4 * STEP_CELLS):
-        part = slice(*np.searchsorted(x_row, (rows.start, rows.stop)))
-        row = x_row[part] - rows.start
-        a = dense(rows.stop - rows.start, row, x_term[part], x[part])
-        sums = a @ b, (a * a) @ b_present, np.sign(a) @ b_squared
-        own, met = expand(y_start[x_term[part]], n_partners[part])
-        cells, xs, ys = (row * width)[own] + y_row[met], x[part][own], y[met]
-        for total, values in zip(sums, (xs * ys, xs * xs, ys * ys)):
-            np.add.at(total.reshape(-1), cells, values)
-        # Neither score is more than twice the cosine.
-        near = (sums[0] > eps / 2) & (~is_left[right] | (left[rows, None] < right))
-        i, j = np.nonzero(near)
-        found = [total[i, j] for total in sums]
-        yield _pairs_above(eps, metric, tile, left[rows][i], right[j], *found, np.ones(len(i)))
+        yield pairs_above(eps, metric, postings, a, b, sums, reaches[a] * reaches[b])

@@ -9,25 +9,23 @@ words come last and leave little reach. They bring almost no pairs together, yet
 every score. This is the length-bounded prefix filter of Anastasiu and Karypis (ICDE 2014).
 
 Among long documents nearly every pair shares terms of high reach, and meeting on terms would move
-more rows than there are pairs. They are multiplied as a sparse matrix in bounded blocks instead.
+more rows than there are pairs. They are multiplied in `blocks` instead.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions.vectors import double
-from storyweave.operators import scoring
+from storyweave.operators import blocks, scoring
 from storyweave.operators.batches import map_groups
 from storyweave.operators.corpus import Vectors
-from storyweave.operators.scoring import PAIR_SCHEMA, score_blocks, score_postings
+from storyweave.operators.scoring import PAIR_SCHEMA, score_postings
 from storyweave.operators.skew import tile_hot_keys
 from storyweave.session import rows_per_task, task_count
 
@@ -67,9 +65,9 @@ def similar_within(
         )
         parts.append(_meet_on_terms(postings, ["term"], [short], eps, metric, floor))
     if long:
-        parts.append(_multiply_within(long, eps, metric))
+        parts.append(blocks.pairs_within(long, eps, metric))
     if short and long:
-        parts.append(_multiply_between(long, short, eps, metric))
+        parts.append(blocks.pairs_between(long, short, eps, metric))
     return reduce(DataFrame.union, parts)
 
 
@@ -86,9 +84,9 @@ def similar_between(
     if short_left and short_right:
         parts.append(_meet_between(short_left, short_right, eps, metric))
     if short_left and long_right:
-        parts.append(_multiply_between(short_left, long_right, eps, metric))
+        parts.append(blocks.pairs_between(short_left, long_right, eps, metric))
     if long_left:
-        parts.append(_multiply_between(long_left, right, eps, metric))
+        parts.append(blocks.pairs_between(long_left, right, eps, metric))
     return reduce(DataFrame.union, parts)
 
 
@@ -147,49 +145,3 @@ def _meet_on_terms(
     score = partial(score_postings, eps=eps, metric=metric, floor=floor)
     n_tasks = task_count(postings.sparkSession, n_moved / 8)
     return map_groups(tiled, [*keys, "tile"], score, PAIR_SCHEMA, n_tasks)
-
-
-def _block_count(vectors: Vectors) -> int:
-    spark = vectors.frame.sparkSession
-    to_fit = math.ceil(2 * vectors.n_entries / rows_per_task(spark))
-    to_use_cores = math.isqrt(2 * spark.sparkContext.defaultParallelism)
-    return max(1, min(vectors.count, max(to_fit, to_use_cores)))
-
-
-def _deal(vectors: Vectors, n_others: int, tile: str, is_left: str, is_right: str) -> DataFrame:
-    """Hash `vectors` into blocks and repeat each `block` for every `other` one that it meets."""
-    return vectors.frame.selectExpr(
-        "*",
-        f"pmod(xxhash64(id), {_block_count(vectors)}) AS block",
-        f"explode(sequence(0L, {n_others - 1})) AS other",
-    ).selectExpr(
-        "id",
-        "copies",
-        "terms",
-        "units",
-        f"int({tile}) AS tile",
-        f"{is_left} AS is_left",
-        f"{is_right} AS is_right",
-    )
-
-
-def _multiply_within(vectors: Vectors, eps: float, metric: str) -> DataFrame:
-    n = _block_count(vectors)
-    tile = "greatest(block, other) * (greatest(block, other) + 1) DIV 2 + least(block, other)"
-    blocks = _deal(vectors, n, tile, "block <= other", "block >= other")
-    return _multiply(blocks, n * (n + 1) // 2, eps, metric)
-
-
-def _multiply_between(left: Vectors, right: Vectors, eps: float, metric: str) -> DataFrame:
-    n_rows, n_columns = _block_count(left), _block_count(right)
-    rows = _deal(left, n_columns, f"block * {n_columns} + other", "true", "false")
-    columns = _deal(right, n_rows, f"other * {n_columns} + block", "false", "true")
-    return _multiply(rows.union(columns), n_rows * n_columns, eps, metric)
-
-
-def _multiply(blocks: DataFrame, n_tiles: int, eps: float, metric: str) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return score_blocks(pa.Table.from_batches(batches), eps, metric)
-
-    tiles = blocks.repartitionById(n_tiles, "tile").groupBy("tile")
-    return tiles.applyInArrow(score, PAIR_SCHEMA)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.sources.files import OwnedFolders
+from storyweave.sources.tables import empty_table
 
 FOLD_EVERY = 8
 
@@ -106,7 +107,10 @@ class Journal:
         return [f"{self.step_folder(step)}/{name}{'.folded' * (_span(step) > 1)}" for step in steps]
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.tables[name].schema).parquet(*paths)
+        schema = self.tables[name].schema
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, step: Step, name: str, changes: DataFrame) -> DataFrame:
         merge, path = self.tables[name].merge, f"{step.folder}/{name}"

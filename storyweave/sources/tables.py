@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of a few middle-sized files, which would keep most cores idle as it is."""
     spark, files = scan.sparkSession, scan.inputFiles()
@@ -63,7 +68,8 @@ def _swap_in(files: FileSystem, staged: str, path: str) -> None:
     parent, name = posixpath.split(path)
     if files.exists(path):
         files.move(path, posixpath.join(parent, "_replaced", str(time.time_ns()), name))
-    files.move(staged, path)
+    if files.exists(staged):
+        files.move(staged, path)
 
 
 @contextmanager
@@ -96,12 +102,17 @@ def publish_together(tables: dict[str, DataFrame], folder: str) -> dict[str, Dat
     return {name: spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in tables.items()}
 
 
-def publish_partitions(frame: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace those partitions of the table that `frame` has rows for; return the whole table."""
+def publish_partitions(
+    frame: DataFrame, path: str, column: str, also: Iterable[str] = ()
+) -> DataFrame:
+    """Replace the partitions that `frame` has rows for, and return the whole table.
+
+    The partitions of the values in `also` are replaced even if `frame` has no rows for them.
+    """
     spark = frame.sparkSession
     staged = f"{path}/_staging/{uuid.uuid4().hex}"
     frame.hint("rebalance", column).write.partitionBy(column).parquet(staged)
     files = FileSystem(spark, path)
-    for partition in files.names(staged):
+    for partition in {*files.names(staged), *(f"{column}={value}" for value in also)}:
         _swap_in(files, f"{staged}/{partition}", f"{path}/{partition}")
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,7 +9,7 @@ from storyweave.operators.components import connected_components
 from storyweave.operators.graph import undirected, with_ends
 from storyweave.operators.skew import lookup
 from storyweave.sources.journal import Step, Table, append, upsert
-from storyweave.sources.scratch import materialize, materialize_counted
+from storyweave.sources.scratch import materialize
 from storyweave.streaming.job import StreamJob
 
 
@@ -49,20 +49,22 @@ class GraphClusters(StreamJob):
         merges = connected_components(ends.selectExpr("0 AS layer", "src", "dst"), n_links)
 
         gained = ends.selectExpr("stack(2, a, src, b, dst) AS (id, component)", "bigint(a != b) AS degree")
-        touched = known.join(gained.select("component").distinct(), "component").select(gained.columns)
-        nodes, n_nodes = materialize_counted(
-            gained.union(touched)
-            .groupBy("id", "component")
-            .agg(F.expr("sum(degree) AS degree"))
-            .join(merges.selectExpr("id AS component", "component AS merged"), "component", "left")
-            .selectExpr("id", "degree", "coalesce(merged, component) AS merged"),
-            "touched",
+        skew = {"spread_by": "id", "heaviest": 2 * (n_links + self.journal.changes("links").count())}
+        touched = lookup(known, gained.select("component").distinct(), ["component"], **skew)
+        degrees = gained.union(touched.select(gained.columns)).groupBy("id", "component")
+        merged = lookup(
+            degrees.agg(F.expr("sum(degree) AS degree")),
+            merges.selectExpr("id AS component", "component AS merged"),
+            ["component"],
+            "left",
+            **skew,
         )
+        nodes = materialize(merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged"), "touched")
         names = nodes.groupBy("merged").agg(
             F.expr("coalesce(min(if(degree > 1, id, NULL)), min(id)) AS component"),
             F.expr("max(degree) > 1 AS is_clustered"),
         )
-        named = lookup(nodes, names, ["merged"], spread_by="id", heaviest=n_nodes)
+        named = lookup(nodes, names, ["merged"], **skew)
         step.write("nodes", named.selectExpr("*", f"{step.number} AS step"))
 
     def assignments(self) -> DataFrame:

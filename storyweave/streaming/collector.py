@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storyweave.operators.posts import DEFAULT_LANGUAGE, clean_posts, filter_keywords
 from storyweave.sources.journal import Step, Table, upsert
+from storyweave.sources.tables import empty_table
 from storyweave.sources.text_files import read_lines, write_lines
 from storyweave.streaming.job import StreamJob
 from storyweave.streaming.ledger import BATCH, BATCH_SECONDS, BATCH_START, DEFAULT_QUOTA, PREVIEWS, running_total
@@ -77,7 +78,7 @@ class Collector(StreamJob):
     def result(self) -> DataFrame:
         """(text, file): the stored lines, as read back from the folders."""
         if not self.journal.files.matches_any(self.pattern):
-            return self.spark.createDataFrame([], "text string, file string")
+            return empty_table(self.spark, "text string, file string")
         return read_lines(self.spark, self.pattern)
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from storyweave.operators.clustering import Clustering
 from storyweave.operators.corpus import Vectors, index_corpus
+from storyweave.operators.graph import ENDS
 from storyweave.operators.posts import clean_posts
 from storyweave.operators.similarity import DEFAULT_EPS, similar_between, similar_within
-from storyweave.operators.skew import running_totals
+from storyweave.operators.skew import lookup, running_totals
 from storyweave.operators.weighting import Vocabulary
 from storyweave.sources.journal import Step, Table, append, upsert
-from storyweave.sources.scratch import materialize
+from storyweave.sources.scratch import materialize, measure
 from storyweave.sources.tables import replacing
 from storyweave.streaming.job import StreamJob
 
@@ -109,8 +110,9 @@ class FirstMentions(StreamJob):
         if step.number:
             old_vectors = Vectors.of_stored(self.journal.read("vectors"))
             edges = edges.union(similar_between(new.vectors, old_vectors, self.eps))
+        loops = new.vectors.frame.where("copies > 1").select("id", "id", "copies", "copies")
         lines = new_lines.selectExpr("*", "true AS is_new").union(old_lines.selectExpr("*", "false"))
-        earlier = _count_earlier(lines, materialize(edges, "edges"), new.vectors.frame.where("copies > 1"))
+        earlier = _count_earlier(lines, edges.select(*ENDS).union(loops))
         step.write("verdicts", opened.union(earlier.selectExpr("doc_id", "0", "n_earlier", "false")))
 
     def result(self) -> DataFrame:
@@ -120,17 +122,20 @@ class FirstMentions(StreamJob):
         )
 
 
-def _count_earlier(lines: DataFrame, edges: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Rows (doc_id, n_earlier) that add up to the earlier lines each line meets by `edges` or as copies.
+def _count_earlier(lines: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rows (doc_id, n_earlier) that add up to the earlier lines each line meets by `edges`.
 
     No pair of lines is listed. For each edge, the lines of the smaller group visit the timeline of
     the larger one, where running counts tell visitors and residents how many came before them.
     """
-    visits = edges.selectExpr(
-        "if(src_copies < dst_copies, src, dst) AS id", "if(src_copies < dst_copies, dst, src) AS host"
+    oriented = edges.selectExpr(
+        "if(src_copies < dst_copies, src, dst) AS visitor",
+        "if(src_copies < dst_copies, dst, src) AS host",
+        "greatest(src_copies, dst_copies) AS copies",
     )
-    hosts = visits.select("host").union(repeated.select("id")).distinct()
-    events = lines.join(visits.union(hosts.selectExpr("host", "host")), "id")
+    present = oriented.selectExpr("explode(array(visitor, host)) AS id", "host", "copies").distinct()
+    present, seen = measure(present, "visits", most_copies="coalesce(max(copies), 0)")
+    events = lookup(lines, present, ["id"], spread_by="doc_id", heaviest=seen["most_copies"])
     counts = {"n_residents": "int(id = host)", "n_visitors": "int(id != host)"}
     counted = running_totals(events, ["stored_at", "doc_id"], counts, group=["host"])
     n_earlier = "if(id = host, n_visitors + if(is_new, n_residents - 1, 0), n_residents)"

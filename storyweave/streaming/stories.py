@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storyweave.functions import text
 from storyweave.functions.vectors import double, ranked
-from storyweave.operators.corpus import Vectors, entries, gather_vectors, index_corpus
+from storyweave.operators.corpus import Vectors, gather_vectors
 from storyweave.operators.density import one_hop_clusters
 from storyweave.operators.graph import Graph
 from storyweave.operators.posts import clean_posts, first_deliveries
@@ -22,17 +22,17 @@ from storyweave.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class Fading:
-    """A post's weight starts at 1 and halves every `half_life` seconds of `received_at`.
+    """A post's mass starts at 1 and halves every `half_life` seconds of `received_at`.
 
-    Whatever weighs less than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest terms
-    of its centre, absorbs what overlaps it by more than `eps`, and is a story from `min_weight` on.
+    Whatever has less mass than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest terms
+    of its centre, absorbs what overlaps it by more than `eps`, and is a story from `min_mass` on.
     """
 
     half_life: int = 1800
     floor: float = 0.125
     centre_terms: int = 24
     eps: float = DEFAULT_EPS
-    min_weight: float = 1.5
+    min_mass: float = 1.5
 
     def factor(self, since: str, now: int) -> str:
         """SQL for what is left at `now`, in epoch microseconds, of a weight at the instant `since`."""
@@ -43,16 +43,16 @@ class LiveStories(StreamJob):
     """Lets stories appear, grow, merge and fade as posts arrive.
 
     In every micro-batch, the live clusters and the new posts are grouped around the heaviest among
-    them, which keeps its id. All weights together stay below 1.5 half-lives' worth of posts, and
-    each kept cluster or term weighs at least `floor`. So the state is bounded by the rate of the
+    them, which keeps its id. All masses together stay below 1.5 half-lives' worth of posts, and
+    each kept cluster or term has at least `floor`. So the state is bounded by the rate of the
     stream, however long it runs. A post that is delivered again in a later micro-batch counts again.
     """
 
     tables = {
-        "terms": Table("term string, weight double, as_of timestamp"),
+        "terms": Table("term string, mass double, as_of timestamp"),
         "clusters": Table(
-            "id bigint, weight double, n_posts bigint, first_seen timestamp, last_seen timestamp,"
-            " terms array<string>, units array<double>, as_of timestamp"
+            "id bigint, mass double, n_posts bigint, first_seen timestamp, last_seen timestamp,"
+            " centre array<struct<term: string, tf: double>>, as_of timestamp"
         ),
     }
 
@@ -67,64 +67,59 @@ class LiveStories(StreamJob):
         clusters, terms = self.journal.read("clusters"), self.journal.read("terms")
         instants = terms.select("as_of").union(batch.select("received_at"))
         now = instants.selectExpr("coalesce(max(unix_micros(as_of)), 0)").first()[0]
-        is_alive, as_of = f"weight >= {double(self.fading.floor)}", f"timestamp_micros({now}) AS as_of"
-        faded = F.expr(f"weight * {self.fading.factor('as_of', now)}")
-        clusters, terms = (each.withColumn("weight", faded) for each in (clusters, terms))
-
-        arrivals = batch.selectExpr("*", f"{self.fading.factor('received_at', now)} AS weight").where(is_alive)
-        posts = first_deliveries(arrivals).join(clusters.selectExpr("id AS post_id"), "post_id", "left_anti")
-        posts = materialize(posts.withColumnRenamed("post_id", "doc_id"), "batch")
-
-        # The empty term is in every post, so its weight stands for N.
-        mentions = posts.selectExpr(f"explode(array_append({text.terms('text')}, ''))", "weight")
-        counts = terms.select("term", "weight").union(mentions).groupBy("term")
-        terms = step.write("terms", counts.agg(F.expr("sum(weight) AS weight")).where(is_alive).selectExpr("*", as_of))
-        n_docs = terms.selectExpr("coalesce(ceil(max(weight)), 0)").first()[0]
-        vocabulary = Vocabulary(terms.selectExpr("term", f"bigint(ceil({ranked('weight')})) AS df"), n_docs + 1)
-
-        points = clusters.where(is_alive).drop("as_of").unionByName(_as_points(posts, vocabulary))
-        step.write("clusters", self._absorb(*materialize_counted(points, "points"), vocabulary).selectExpr("*", as_of))
-
-    def _absorb(self, points: DataFrame, n_points: int, vocabulary: Vocabulary) -> DataFrame:
-        cells = entries(points, "id", "1L AS copies").withColumnRenamed("unit", "tf")
-        ordered = vocabulary.weigh(cells, "id", n_weighed=n_points).withColumn("weight", F.col("tf"))
-        edges = similar_within(Vectors.store(gather_vectors(ordered)), self.fading.eps)
-        nodes = points.selectExpr("id", "1L AS copies", f"{ranked('weight')} AS weight")
-        homes = one_hop_clusters(Graph(nodes, *materialize_counted(edges, "edges")), min_pts=1, priority="-weight")
-        members = materialize(points.join(homes.select("id", "cluster_id"), "id"), "members")
-
-        sums = entries(members, "cluster_id", "weight").groupBy("cluster_id", "term")
-        heaviest = top_terms(sums.agg(F.expr("sum(weight * unit) AS weight")), "cluster_id", self.fading.centre_terms)
-        centres = heaviest.groupBy("cluster_id").agg(F.expr("sort_array(collect_list(struct(rank, term, weight))) AS centre"))
-        totals = members.groupBy("cluster_id").agg(
-            F.expr("sum(weight) AS weight"),
+        faded = F.expr(f"mass * {self.fading.factor('as_of', now)}")
+        clusters, terms = (each.withColumn("mass", faded).drop("as_of") for each in (clusters, terms))
+        arrivals = materialize(self._arrivals(batch, clusters, now), "arrivals")
+
+        # The empty term is in every post, so its mass stands for N.
+        is_alive, as_of = f"mass >= {double(self.fading.floor)}", f"timestamp_micros({now}) AS as_of"
+        mentions = arrivals.selectExpr("explode(array_append(centre.term, ''))", "mass")
+        sums = terms.union(mentions).groupBy("term").agg(F.expr("sum(mass) AS mass"))
+        terms = step.write("terms", sums.where(is_alive).selectExpr("*", as_of))
+        frequencies = terms.selectExpr("term", f"bigint(ceil({ranked('mass')})) AS df")
+        vocabulary = Vocabulary(frequencies, frequencies.selectExpr("coalesce(max(df), 0) + 1").first()[0])
+
+        points = clusters.where(is_alive).unionByName(arrivals)
+        step.write("clusters", self._absorb(points, vocabulary).selectExpr("*", as_of))
+
+    def _arrivals(self, batch: DataFrame, clusters: DataFrame, now: int) -> DataFrame:
+        """Each group of copies among the posts that have not faded yet, as a cluster of its own."""
+        weighted = batch.selectExpr("*", f"{self.fading.factor('received_at', now)} AS mass")
+        posts = first_deliveries(weighted.where(f"mass >= {double(self.fading.floor)}"))
+        unseen = posts.join(clusters.selectExpr("id AS post_id"), "post_id", "left_anti")
+        groups = unseen.groupBy(F.expr(f"sort_array({text.tokens('text')}) AS words")).agg(
+            F.expr("min(post_id) AS id"),
+            F.expr("sum(mass) AS mass"),
+            F.expr("count(*) AS n_posts"),
+            F.expr("min(received_at) AS first_seen"),
+            F.expr("max(received_at) AS last_seen"),
+        )
+        centre = f"transform({text.term_counts('words')}, each -> struct(each.term, each.tf))"
+        return groups.selectExpr("* EXCEPT (words)", f"{centre} AS centre")
+
+    def _absorb(self, points: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        cells = vocabulary.weigh(points.selectExpr("id", "1L AS copies", "inline(centre)"), "id")
+        edges = similar_within(Vectors.store(gather_vectors(cells)), self.fading.eps)
+        nodes = points.selectExpr("id", "1L AS copies", f"{ranked('mass')} AS mass")
+        graph = Graph(nodes, *materialize_counted(edges, "edges"))
+        homes = one_hop_clusters(graph, min_pts=1, priority="-mass").select("id", "cluster_id")
+        members = materialize(points.join(homes, "id").withColumn("id", F.col("cluster_id")), "members")
+
+        cells = members.selectExpr("id", "mass", "inline(centre)")
+        sums = cells.groupBy("id", "term").agg(F.expr("sum(mass * tf) AS tf"))
+        heaviest = top_terms(vocabulary.weigh(sums, "id"), "id", self.fading.centre_terms)
+        centres = heaviest.groupBy("id").agg(F.expr("sort_array(collect_list(struct(rank, term, tf))) AS sums"))
+        totals = members.groupBy("id").agg(
+            F.expr("sum(mass) AS mass"),
             F.expr("sum(n_posts) AS n_posts"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
         )
-        return totals.join(centres, "cluster_id").selectExpr(
-            "*", "cluster_id AS id", "centre.term AS terms", "transform(centre.weight, total -> total / weight) AS units"
-        )
+        centre = "transform(sums, each -> struct(each.term, each.tf / mass AS tf)) AS centre"
+        return totals.join(centres, "id").selectExpr("*", centre)
 
     def result(self) -> DataFrame:
-        """(cluster_id, weight, n_posts, first_seen, last_seen, top_terms) for the live stories."""
-        return self.journal.read("clusters").where(f"weight >= {double(self.fading.min_weight)}").selectExpr(
-            "id AS cluster_id",
-            "weight",
-            "n_posts",
-            "first_seen",
-            "last_seen",
-            "array_join(slice(terms, 1, 5), ' ') AS top_terms",
-        )
-
-
-def _as_points(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each group of copies among `posts` as a cluster of its own."""
-    corpus = index_corpus(posts, vocabulary)
-    groups = corpus.copies.members().groupBy("id").agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr("count(*) AS n_posts"),
-        F.expr("min(received_at) AS first_seen"),
-        F.expr("max(received_at) AS last_seen"),
-    )
-    return groups.join(corpus.vectors.frame.select("id", "terms", "units"), "id")
+        """(cluster_id, mass, n_posts, first_seen, last_seen, top_terms) for the live stories."""
+        stories = self.journal.read("clusters").where(f"mass >= {double(self.fading.min_mass)}")
+        name = "array_join(slice(centre.term, 1, 5), ' ') AS top_terms"
+        return stories.selectExpr("id AS cluster_id", "mass", "n_posts", "first_seen", "last_seen", name)

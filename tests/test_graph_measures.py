@@ -1,4 +1,4 @@
-"""Stable clusters, centrality and label spreading on small graphs."""
+"""Stable clusters, silhouettes, centrality and label spreading on small corpora."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from storyweave.operators.centres import cluster_silhouettes
+from storyweave.operators.clustering import Parameters, cluster_texts
 from storyweave.operators.corpus import index_corpus
 from storyweave.operators.graph import similarity_graph
 from storyweave.operators.levels import stable_clusters
 from storyweave.operators.propagation import centrality, spread_labels
 from tests import brute_force
-from tests.samples import WORDS, story_corpus
+from tests.samples import SMALL_CORPUS, WORDS, story_corpus
 from tests.support import as_if_large, assert_same_rows, documents, frame, rows
 
 THRESHOLDS = (0.2, 0.35, 0.5, 0.65, 0.8)
@@ -54,6 +56,27 @@ def test_stable_clusters_have_the_greatest_excess_of_mass(spark):
     assert_same_rows(found.select("doc_id", "cluster_id", "eps", "stability"), expected)
 
 
+def test_silhouettes_with_centres_too_long_for_a_row(spark):
+    texts = story_corpus()
+    clusters = brute_force.dbscan(brute_force.text_graph(texts, 0.5))
+    units, labels = brute_force.unit_matrix(texts)[0], np.array([clusters.get(key) for key in texts])
+    distances, expected = 1 - units @ units.T, []
+    for name in set(clusters.values()):
+        own = distances[labels == name]
+        a = own[:, labels == name].sum(axis=1) / (len(own) - 1)
+        b = np.min([own[:, labels == other].mean(axis=1) for other in {*clusters.values()} - {name}], axis=0)
+        silhouettes = (b - a) / np.maximum(a, b)
+        expected.append((name, len(own), silhouettes.mean(), silhouettes.min()))
+    clustering = cluster_texts(documents(spark, texts), Parameters(0.5, expansion="transitive"))
+    with as_if_large(spark, 2500):
+        assert_same_rows(cluster_silhouettes(clustering), expected)
+
+
+def test_a_single_cluster_has_no_silhouette(spark):
+    clustering = cluster_texts(documents(spark, SMALL_CORPUS), Parameters(expansion="transitive"))
+    assert rows(cluster_silhouettes(clustering)) == [(1, 5, None, None)]
+
+
 @pytest.mark.parametrize("rows_per_task", [1_000_000, 30])
 def test_centrality_solves_its_equation(spark, rows_per_task):
     texts = story_corpus(80)

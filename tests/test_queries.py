@@ -10,9 +10,6 @@ import pytest
 from storyweave.cli import named_queries
 from tests.support import assert_same_rows, data_dir, duckdb_rows, plan_of
 
-# Centrality is the limit of an iteration; all other numbers differ by rounding errors only.
-TOLERANCES = {"central_lines": 1e-7}
-
 
 def stated_queries():
     for name, query in named_queries().items():
@@ -27,4 +24,4 @@ def test_query_returns_what_its_sql_states(spark, query, sql):
     result = query(spark, folder)
     plan = plan_of(result)
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
-    assert_same_rows(result, duckdb_rows(sql, folder), TOLERANCES.get(query.__name__, 1e-9))
+    assert_same_rows(result, duckdb_rows(sql, folder))

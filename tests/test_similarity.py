@@ -97,12 +97,12 @@ def test_profiles_within_and_between(spark):
     )
 
     def table(profiles):
-        entries = [(key, *entry, 0.3) for key, vector in profiles.items() for entry in vector.items()]
-        return frame(spark, "id long, term string, weight double, eps double", entries)
+        entries = [(key, *entry) for key, vector in profiles.items() for entry in vector.items()]
+        return frame(spark, "id long, term string, weight double", entries)
 
-    within = similar_profiles(table(left)).selectExpr("least(src, dst)", "greatest(src, dst)", "score")
+    within = similar_profiles(table(left), None, 0.3).selectExpr("least(src, dst)", "greatest(src, dst)", "score")
     assert_same_rows(within, brute_force.edges(left, 0.3))
-    assert_same_rows(similar_profiles(table(left), table(right)), brute_force.matches(left, right, 0.3))
+    assert_same_rows(similar_profiles(table(left), table(right), 0.3), brute_force.matches(left, right, 0.3))
 
 
 def test_nearest_neighbors_among_many_copies(spark):

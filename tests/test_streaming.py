@@ -156,7 +156,7 @@ def test_stories_appear_merge_and_fade(spark, tmp_path):
     def stories(*posts):
         job = LiveStories(spark, f"{tmp_path}/job", Fading(half_life=100, floor=0.3))
         live = job.run(source.land(*posts))
-        return rows(live.select("cluster_id", "weight", "n_posts")), job.journal.read("clusters").count()
+        return rows(live.select("cluster_id", "mass", "n_posts")), job.journal.read("clusters").count()
 
     source = Source(spark, tmp_path, "posts")
     storm, ferry = ["storm coast wind"] * 4 + ["coast storm rain"] * 4, ["ferry port closed"] * 4
