@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few functions that run inside tasks travel with the job: executors need not install the package.
+# The few functions that run inside tasks travel with the job: executors need not install the
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

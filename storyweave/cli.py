@@ -99,7 +99,9 @@ def _ingest_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _collect_and_cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the posts among the raw messages that have arrived, then cluster all stored lines."""
-    text_files.collect_then_cluster(_stream(spark, args, "post_feed"), args.output, _parameters(args))
+    text_files.collect_then_cluster(
+        _stream(spark, args, "post_feed"), args.output, _parameters(args)
+    )
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +117,21 @@ def _utc_hour(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files, tables, stream, live, clustering = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    files, tables, stream, live, clustering = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     files.add_argument("--input", required=True, help="glob of text files and folders")
     tables.add_argument("--data", required=True, help="folder of the input tables")
     stream.add_argument("--source", required=True, help="folder in which the stream's files land")
     stream.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     live.add_argument("--every", help='keep running, with a micro-batch every e.g. "2 seconds"')
-    clustering.add_argument("--eps", type=float, default=ONE_HOP.eps, help="neighbours score above this")
-    clustering.add_argument("--min-pts", type=int, default=ONE_HOP.min_pts, help="smallest core neighbourhood")
+    clustering.add_argument(
+        "--eps", type=float, default=ONE_HOP.eps, help="neighbours score above this"
+    )
+    clustering.add_argument(
+        "--min-pts", type=int, default=ONE_HOP.min_pts, help="smallest core neighbourhood"
+    )
     clustering.add_argument("--metric", default=ONE_HOP.metric, choices=METRICS)
     clustering.add_argument("--expansion", default=ONE_HOP.expansion, choices=EXPANSIONS)
 
@@ -141,16 +149,22 @@ def _parser() -> argparse.ArgumentParser:
     job("import-files", _import_files, files)
     job("cluster-table", _cluster_table, tables, clustering)
     hours = job("cluster-hours", _cluster_hours, tables)
-    hours.add_argument("--hour", type=_utc_hour, action="append", default=[], help="as 2024-03-09T21, in UTC")
+    hours.add_argument(
+        "--hour", type=_utc_hour, action="append", default=[], help="as 2024-03-09T21, in UTC"
+    )
     collect = job("collect", _collect, stream, live)
     collect.add_argument("--prefix", required=True, help="the text folders are <prefix>-<number>")
     collect.add_argument("--lang", default=DEFAULT_LANGUAGE)
     collect.add_argument("--keyword", action="append", default=[], help="may be repeated")
-    collect.add_argument("--quota", type=int, default=DEFAULT_QUOTA, help="stop above this many posts")
+    collect.add_argument(
+        "--quota", type=int, default=DEFAULT_QUOTA, help="stop above this many posts"
+    )
     collect.add_argument("--no-quota", action="store_true", help="store the whole stream")
     job("ingest-feed", _ingest_feed, stream, live)
     job("collect-and-cluster", _collect_and_cluster, stream, clustering)
-    job("query", _query, tables).add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    job("query", _query, tables).add_argument(
+        "name", choices=named_queries(), metavar="name", help="%(choices)s"
+    )
     return parser
 
 

@@ -43,7 +43,7 @@ def token_bag(text: str) -> str:
 
 
 def term_counts(sorted_tokens: str) -> str:
-    """An array of (term, n, tf) from an array of sorted tokens, in one pass and without a shuffle."""
+    """An array of (term, n, tf) from an array of sorted tokens, in one pass, without a shuffle."""
     # A lambda over a one-element array names a value, so that it is evaluated once.
     return f"""transform(array({sorted_tokens}), words -> transform(
         array(filter(sequence(0, size(words)), i -> i = 0 OR NOT get(words, i) <=> words[i - 1])),

@@ -43,7 +43,7 @@ def is_finite(values: str) -> str:
 
 
 def shared_entries(left_terms: str, left_values: str, right_terms: str, right_values: str) -> str:
-    """An array of (term, x, y): the terms of two sparse vectors that both have, with both values."""
+    """An array of (term, x, y): the terms that two sparse vectors share, with both values."""
     return f"""transform(array_intersect({left_terms}, {right_terms}), term -> named_struct(
         'term', term,
         'x', {left_values}[array_position({left_terms}, term) - 1],

@@ -28,8 +28,12 @@ class CentroidClassifier:
     def fit(cls, corpus: Corpus, labels: DataFrame) -> CentroidClassifier:
         """Learn from `labels` (doc_id, category). Null categories and unknown ids are ignored."""
         labelled = corpus.copies.members().join(labels.where("category IS NOT NULL"), "doc_id")
-        votes = materialize(labelled.groupBy("id", "category").agg(F.expr("count(*) AS n")), "votes")
-        sums = entries(corpus.vectors.frame.join(votes, "id"), "category", "n").groupBy("category", "term")
+        votes = materialize(
+            labelled.groupBy("id", "category").agg(F.expr("count(*) AS n")), "votes"
+        )
+        sums = entries(corpus.vectors.frame.join(votes, "id"), "category", "n").groupBy(
+            "category", "term"
+        )
         centroids = materialize(sums.agg(F.expr("sum(n * unit) AS weight")), "centroids")
         categories = (
             votes.unionByName(centroids, allowMissingColumns=True)
@@ -41,8 +45,12 @@ class CentroidClassifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CentroidClassifier:
         return cls(
-            spark.read.schema("category string, term string, weight double").parquet(f"{path}/centroids"),
-            spark.read.schema("category string, n_docs bigint, norm double").parquet(f"{path}/categories"),
+            spark.read.schema("category string, term string, weight double").parquet(
+                f"{path}/centroids"
+            ),
+            spark.read.schema("category string, n_docs bigint, norm double").parquet(
+                f"{path}/categories"
+            ),
         )
 
     def save(self, path: str) -> None:
@@ -56,8 +64,12 @@ class CentroidClassifier:
         cells = entries(corpus.vectors.frame, "id").where("unit > 0")
         skew = {"spread_by": "id", "heaviest": corpus.vectors.count}
         dots = lookup(cells, self.centroids, ["term"], **skew).groupBy("id", "category")
-        cosines = lookup(dots.agg(F.expr("sum(unit * weight) AS dot")), self.categories, ["category"], **skew)
-        best = cosines.groupBy("id").agg(F.expr(f"min(struct(-{ranked('dot / norm')}, category)).category AS category"))
+        cosines = lookup(
+            dots.agg(F.expr("sum(unit * weight) AS dot")), self.categories, ["category"], **skew
+        )
+        best = cosines.groupBy("id").agg(
+            F.expr(f"min(struct(-{ranked('dot / norm')}, category)).category AS category")
+        )
         predicted = corpus.copies.per_document(best).select("doc_id", "category")
         commonest = self.categories.orderBy(F.desc("n_docs"), "category").first()
         return predicted.fillna(commonest.category, "category") if commonest else predicted

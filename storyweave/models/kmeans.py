@@ -1,4 +1,4 @@
-"""Spherical k-means: broad topics that cover every document, also the noise of density clustering."""
+"""Spherical k-means: broad topics that cover every document, noise included."""
 
 from __future__ import annotations
 
@@ -25,9 +25,10 @@ def kmeans_topics(
 ) -> Topics:
     """Divide the corpus into `k` topics; `fit` is a document's cosine with its topic's centre.
 
-    A short text is a noticeable part of its own centre, which holds it wherever it starts. The first
-    `n_exploring` passes therefore judge a move by what it adds to the total fit (Hartigan's rule);
-    later ones take the nearest centre, until at most `tolerance` of the documents have a nearer one.
+    A short text is a noticeable part of its own centre, which holds it wherever it starts. The
+    first `n_exploring` passes therefore judge a move by what it adds to the total fit (Hartigan's
+    rule); later ones take the nearest centre, until at most `tolerance` of the documents have a
+    nearer one.
     """
     matrix = TermMatrix.compact(corpus.vectors, k)
     indicator = f"transform(sequence(0, {k - 1}), each -> double(each = topic)) AS values"
@@ -39,7 +40,9 @@ def kmeans_topics(
             **{f"topic_{t}": f"coalesce(sum(values[{t}] * values[{t}]), 0)" for t in range(k)},
         )
         lengths = f"array({', '.join(double(squares[f'topic_{t}'] ** 0.5) for t in range(k))})"
-        cosines = f"zip_with(values, {lengths}, (dot, length) -> coalesce(try_divide(dot, length), 0))"
+        cosines = (
+            f"zip_with(values, {lengths}, (dot, length) -> coalesce(try_divide(dot, length), 0))"
+        )
         merits = _gains(lengths) if n_done < n_exploring else "cosines"
         scored, seen = measure(
             matrix.times(sums)
@@ -67,7 +70,9 @@ def kmeans_topics(
                 .where("total > 0")
                 .selectExpr("topic", "term", f"total / {sizes}[topic] AS weight")
             )
-            return Topics(corpus.copies.per_document(scored).select("doc_id", "topic", "fit"), centres)
+            return Topics(
+                corpus.copies.per_document(scored).select("doc_id", "topic", "fit"), centres
+            )
         assigned = scored.selectExpr("id", "next_topic AS topic")
     raise ConvergenceError(f"topics are still moving after {max_passes} passes")
 

@@ -31,7 +31,9 @@ class LatentSpace(NamedTuple):
     directions: DataFrame
 
 
-def latent_vectors(corpus: Corpus, k: int = 16, tolerance: float = 0.04, max_passes: int = 30) -> LatentSpace:
+def latent_vectors(
+    corpus: Corpus, k: int = 16, tolerance: float = 0.04, max_passes: int = 30
+) -> LatentSpace:
     """Project the unit vectors on the `k` directions that keep most of their squared length.
 
     The subspace is refined until a pass improves the kept length by less than `tolerance`.
@@ -39,12 +41,16 @@ def latent_vectors(corpus: Corpus, k: int = 16, tolerance: float = 0.04, max_pas
     """
     width = 2 * k
     matrix = TermMatrix.compact(corpus.vectors, width)
-    noise = f"transform(sequence(1, {width}), column -> xxhash64(id, column) / pow(2, 63)) AS values"
+    noise = (
+        f"transform(sequence(1, {width}), column -> xxhash64(id, column) / pow(2, 63)) AS values"
+    )
     by_id, kept = corpus.vectors.frame.selectExpr("id", noise), 0.0
     for _ in range(max_passes):
         by_term = materialize(matrix.transposed_times(by_id), "latent-terms")
         projected = materialize(matrix.times(by_term), "latent-documents")
-        term_gram, document_gram = _grams(width, by_term.selectExpr("values", "1L AS copies"), projected)
+        term_gram, document_gram = _grams(
+            width, by_term.selectExpr("values", "1L AS copies"), projected
+        )
         lengths, axes = np.linalg.eigh(term_gram)
         real = lengths > RANK_TOLERANCE * lengths.max()
         orthonormal = axes * np.divide(1, np.sqrt(np.abs(lengths)), out=np.zeros(width), where=real)
@@ -87,12 +93,19 @@ def _grams(width: int, *tables: DataFrame) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            values, copies, source = _values(batch), batch["copies"].to_numpy(), batch["source"].to_numpy()
+            values, copies, source = (
+                _values(batch),
+                batch["copies"].to_numpy(),
+                batch["source"].to_numpy(),
+            )
             for index in np.unique(source):
                 total[index] += (values.T * (copies * (source == index))) @ values
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    parts = (table.selectExpr(f"{index} AS source", "copies", "values") for index, table in enumerate(tables))
+    parts = (
+        table.selectExpr(f"{index} AS source", "copies", "values")
+        for index, table in enumerate(tables)
+    )
     cells = reduce(DataFrame.union, parts).mapInArrow(partial_sums, "cell long, value double")
     sums = cells.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
     grams = np.zeros(shape)

@@ -47,7 +47,7 @@ class TermMatrix:
         return self._by_term.join(by_term).groupBy("id", "copies").agg(self._sums("unit"))
 
     def transposed_times(self, by_id: DataFrame) -> DataFrame:
-        """(term, values): the sums of all documents' vectors, weighted by the columns of `by_id`."""
+        """(term, values): all documents' vectors summed, weighted by the columns of `by_id`."""
         weighted = self._cells.join(by_id.select("id", "values"), "id")
         return weighted.groupBy("term").agg(self._sums("copies * unit"))
 

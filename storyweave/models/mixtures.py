@@ -34,16 +34,24 @@ class Mixtures(NamedTuple):
     topics: DataFrame
 
 
-def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: int = MAX_TERMS, seed: int = 0) -> Mixtures:
+def topic_mixtures(
+    docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: int = MAX_TERMS, seed: int = 0
+) -> Mixtures:
     """Learn `k` topics from `docs`. A document without a modelled term mixes them evenly."""
     spark, n_docs = docs.sparkSession, docs.count()
-    telling = document_frequency(docs).where(f"df BETWEEN {MIN_DF} AND {max(MAX_DF_SHARE * n_docs, 10 * MIN_DF)}")
+    telling = document_frequency(docs).where(
+        f"df BETWEEN {MIN_DF} AND {max(MAX_DF_SHARE * n_docs, 10 * MIN_DF)}"
+    )
     terms = [row.term for row in telling.orderBy(F.desc("df"), "term").take(max_terms)]
     if not terms:
-        even = docs.selectExpr("doc_id", f"posexplode(array_repeat(1D / {k}, {k})) AS (topic, share)")
+        even = docs.selectExpr(
+            "doc_id", f"posexplode(array_repeat(1D / {k}, {k})) AS (topic, share)"
+        )
         return Mixtures(even, empty_table(spark, "topic int, term string, probability double"))
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    counts = materialize(counter.transform(tokenize(docs)).select("doc_id", "features"), "term-counts")
+    counts = materialize(
+        counter.transform(tokenize(docs)).select("doc_id", "features"), "term-counts"
+    )
     model = LDA(
         k=k,
         maxIter=n_steps,
@@ -52,7 +60,9 @@ def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: in
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counts)
-    mixed = model.transform(counts).select("doc_id", vector_to_array("topicDistribution").alias("shares"))
+    mixed = model.transform(counts).select(
+        "doc_id", vector_to_array("topicDistribution").alias("shares")
+    )
     shares = f"if(array_max(shares) > 0, shares, array_repeat(1D / {k}, {k}))"
     weights = model.topicsMatrix().toArray()
     topics = pa.table(
@@ -63,5 +73,6 @@ def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: in
         }
     )
     return Mixtures(
-        mixed.selectExpr("doc_id", f"posexplode({shares}) AS (topic, share)"), spark.createDataFrame(topics)
+        mixed.selectExpr("doc_id", f"posexplode({shares}) AS (topic, share)"),
+        spark.createDataFrame(topics),
     )

@@ -65,16 +65,20 @@ class Clustering:
     def members(self) -> DataFrame:
         """The clustered documents with their `cluster_id`, `role` and the cluster's `size`."""
         clustered = self.assignments.where("cluster_id IS NOT NULL")
-        return self._per_document(density.with_cluster_sizes(clustered, self.corpus.n_docs), "inner")
+        return self._per_document(
+            density.with_cluster_sizes(clustered, self.corpus.n_docs), "inner"
+        )
 
     def noise(self) -> DataFrame:
         """The documents that one-hop clustering leaves out, each with the `reason`.
 
-        That is "no_weight" (a vector of length 0), "isolated" (no neighbour), "beside_core" (next to
-        a core document that is not a seed) or "sparse" (too few neighbours, none of them core).
+        That is "no_weight" (a vector of length 0), "isolated" (no neighbour), "beside_core" (next
+        to a core document that is not a seed) or "sparse" (too few neighbours, none of them core).
         """
         cores = self.assignments.where("is_core").select("id")
-        reached = lookup(self.graph.arcs(), cores, ["id"], spread_by="other", heaviest=self.graph.n_edges)
+        reached = lookup(
+            self.graph.arcs(), cores, ["id"], spread_by="other", heaviest=self.graph.n_edges
+        )
         beside = reached.selectExpr("other AS id", "true AS beside_core").distinct()
         reason = """CASE WHEN n_neighbors = 0 THEN 'no_weight'
                          WHEN n_neighbors = 1 THEN 'isolated'
@@ -88,7 +92,9 @@ class Clustering:
         if "role" in assignments.columns:
             return documents.fillna("noise", "role").withColumn("is_core", F.expr("role = 'core'"))
         role = density.one_hop_role("doc_id")
-        return documents.fillna({"n_neighbors": 0, "is_core": False}).withColumn("role", F.expr(role))
+        return documents.fillna({"n_neighbors": 0, "is_core": False}).withColumn(
+            "role", F.expr(role)
+        )
 
 
 def cluster_graph(corpus: Corpus, graph: Graph, parameters: Parameters) -> Clustering:
@@ -103,4 +109,6 @@ def cluster_graph(corpus: Corpus, graph: Graph, parameters: Parameters) -> Clust
 def cluster_texts(docs: DataFrame | Corpus, parameters: Parameters = ONE_HOP) -> Clustering:
     """Weigh, join and cluster `docs` (doc_id, text). Their other columns are passed through."""
     corpus = docs if isinstance(docs, Corpus) else index_corpus(docs)
-    return cluster_graph(corpus, similarity_graph(corpus, parameters.eps, parameters.metric), parameters)
+    return cluster_graph(
+        corpus, similarity_graph(corpus, parameters.eps, parameters.metric), parameters
+    )

@@ -1,9 +1,9 @@
 """Connected components by contraction (Lacki, Mirrokni and Wlodarczyk, 2018).
 
 Every task first replaces its share of the links by a forest of stars, which connects the same nodes
-with at most one link each. While the forests together are more than one task should hold, every node
-merges into the neighbour that draws the smallest hash. That about halves the nodes in each pass,
-however long the chains are, and takes only aggregations and joins that cope with hubs.
+with at most one link each. While the forests together are more than one task should hold, every
+node merges into the neighbour that draws the smallest hash. That about halves the nodes in each
+pass, however long the chains are, and takes only aggregations and joins that cope with hubs.
 """
 
 from __future__ import annotations
@@ -47,27 +47,37 @@ def connected_components(links: DataFrame, n_links: int, max_passes: int = MAX_P
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    offers = links.selectExpr("layer", "stack(4, src, src, src, dst, dst, src, dst, dst) AS (id, other)")
-    return offers.groupBy("layer", "id").agg(F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader"))
+    offers = links.selectExpr(
+        "layer", "stack(4, src, src, src, dst, dst, src, dst, dst) AS (id, other)"
+    )
+    return offers.groupBy("layer", "id").agg(
+        F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")
+    )
 
 
 def _contract(links: DataFrame, n_links: int, leaders: DataFrame) -> DataFrame:
     merged = links
     for end, other in (("src", "dst"), ("dst", "src")):
         named = leaders.toDF("layer", end, f"{end}_leader")
-        merged = lookup(merged, named, ["layer", end], spread_by=other, heaviest=n_links, counted=links)
+        merged = lookup(
+            merged, named, ["layer", end], spread_by=other, heaviest=n_links, counted=links
+        )
     ends = "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
     return merged.selectExpr("layer", *ends).where("src != dst").distinct()
 
 
 def _undo_merges(labels: DataFrame, merges: list[DataFrame], n_nodes: int) -> DataFrame:
-    """Hand the labels down from leaders to the nodes merged into them, then name them by least id."""
+    """Hand labels down from leaders to the nodes merged into them; name them by least id."""
     for leaders in reversed(merges):
         named = labels.withColumnRenamed("id", "leader")
-        found = lookup(leaders, named, ["layer", "leader"], "left", spread_by="id", heaviest=n_nodes)
+        found = lookup(
+            leaders, named, ["layer", "leader"], "left", spread_by="id", heaviest=n_nodes
+        )
         handed = found.selectExpr("layer", "id", "coalesce(component, leader) AS component")
         labels = materialize(handed, "components")
-    least = materialize(labels.groupBy("layer", "component").agg(F.expr("min(id) AS least")), "names")
+    least = materialize(
+        labels.groupBy("layer", "component").agg(F.expr("min(id) AS least")), "names"
+    )
     named = lookup(labels, least, ["layer", "component"], spread_by="id", heaviest=n_nodes)
     return named.where("id != least").selectExpr("layer", "id", "least AS component")
 

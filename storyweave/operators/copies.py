@@ -33,7 +33,9 @@ class Copies:
     most_copies: int
 
     @classmethod
-    def fold(cls, docs: DataFrame, content: str, by: Sequence[str] = (), weight: str = "1") -> Copies:
+    def fold(
+        cls, docs: DataFrame, content: str, by: Sequence[str] = (), weight: str = "1"
+    ) -> Copies:
         """Group `docs` by the expression `content` and the columns `by`, none of them ever null.
 
         A row stands for `weight` documents. `docs` is read again when results are handed back, so
@@ -64,7 +66,9 @@ class Copies:
         """Repeat each row of `results` for the `k` smallest `doc_id`s of the group in `group`."""
         first = top_per_group(self._find_repeated("inner"), "id", "doc_id", k)
         members = first.selectExpr(f"id AS {group}", "doc_id")
-        found = lookup(results, members, [group], "left", spread_by=results.columns[0], heaviest=self.n_groups)
+        found = lookup(
+            results, members, [group], "left", spread_by=results.columns[0], heaviest=self.n_groups
+        )
         return found.withColumn("doc_id", F.expr(f"coalesce(doc_id, {group})"))
 
     @cached_property
@@ -95,13 +99,20 @@ def document_pairs(edges: DataFrame, left: Copies, right: Copies | None = None)
         "src",
         "dst",
         "score",
-        *(f"explode(sequence(0L, ({end}_copies - 1) DIV {PART_SIZE})) AS {end}_part" for end in sides),
+        *(
+            f"explode(sequence(0L, ({end}_copies - 1) DIV {PART_SIZE})) AS {end}_part"
+            for end in sides
+        ),
     )
     if max(side.most_copies for side in sides.values()) > PART_SIZE:
         n_pairs = sides["src"].most_copies * sides["dst"].most_copies + left.n_docs
-        pairs = pairs.repartition(task_count(edges.sparkSession, n_pairs), "src", "dst", "src_part", "dst_part")
+        pairs = pairs.repartition(
+            task_count(edges.sparkSession, n_pairs), "src", "dst", "src_part", "dst_part"
+        )
     for end, side in sides.items():
-        pairs = pairs.join(side.parts.toDF(end, f"{end}_part", f"{end}_doc"), [end, f"{end}_part"], "left")
+        pairs = pairs.join(
+            side.parts.toDF(end, f"{end}_part", f"{end}_doc"), [end, f"{end}_part"], "left"
+        )
     src, dst = "coalesce(src_doc, src)", "coalesce(dst_doc, dst)"
     if right:
         return pairs.selectExpr(f"{src} AS src", f"{dst} AS dst", "score")

@@ -59,7 +59,7 @@ def entries(vectors: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents folded into `copies` by their tokens, with a `vocabulary` and the groups' `vectors`."""
+    """Documents folded into `copies` by their tokens, and the `vectors` of those groups."""
 
     copies: Copies
     vocabulary: Vocabulary
@@ -101,7 +101,9 @@ def index_corpus(
         weights, is_private = vocabulary.weigh(tf, "id"), "df = copies"
     if by:
         sizes = materialize(copies.groups.groupBy(by).agg(F.expr("sum(copies) AS n_docs")), "parts")
-        sized = lookup(weights, sizes, [by], spread_by="id", heaviest=copies.n_groups, counted=groups)
+        sized = lookup(
+            weights, sizes, [by], spread_by="id", heaviest=copies.n_groups, counted=groups
+        )
         weights = sized.withColumn("weight", F.expr(f"tf * {idf('n_docs')}"))
     return Corpus(copies, vocabulary, Vectors.store(gather_vectors(weights, is_private)))
 

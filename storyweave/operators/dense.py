@@ -42,15 +42,18 @@ def vector_norms(vectors: DataFrame) -> DataFrame:
 
 
 def pair_cosines(vectors: DataFrame, pairs: DataFrame, strict: bool = False) -> DataFrame:
-    """(src, dst, copies, status, dot, cosine) for the distinct `pairs` of `vectors` (vec_id, vector).
+    """(src, dst, copies, status, dot, cosine) for the distinct `pairs` of `vectors`.
 
     `status` is "missing", "invalid", "length_mismatch", "zero" or "ok". Vectors are never padded or
     cut; with `strict`, a pair of unequal lengths fails the job.
     """
     distinct, n_pairs = materialize_counted(
-        pairs.dropna(subset=["src", "dst"]).groupBy("src", "dst").agg(F.expr("count(*) AS copies")), "pairs"
+        pairs.dropna(subset=["src", "dst"]).groupBy("src", "dst").agg(F.expr("count(*) AS copies")),
+        "pairs",
+    )
+    known = materialize(
+        vector_norms(vectors.selectExpr("vec_id AS id", "CAST(vector AS array<double>)")), "norms"
     )
-    known = materialize(vector_norms(vectors.selectExpr("vec_id AS id", "CAST(vector AS array<double>)")), "norms")
     mismatch = "raise_error(concat('vectors ', src, ' and ', dst, ' differ in length'))"
     status = f"""CASE
         WHEN src_valid IS NULL OR dst_valid IS NULL THEN 'missing'
@@ -59,13 +62,18 @@ def pair_cosines(vectors: DataFrame, pairs: DataFrame, strict: bool = False) ->
         WHEN src_norm = 0 OR dst_norm = 0 THEN 'zero'
         ELSE 'ok' END"""
     units = (f"transform({end}_vector, value -> value / {end}_norm)" for end in ("src", "dst"))
-    return with_ends(distinct, n_pairs, known, "left").selectExpr("*", f"{status} AS status").selectExpr(
-        "src",
-        "dst",
-        "copies",
-        "status",
-        f"if(status IN ('ok', 'zero'), {arithmetic.dot('src_vector', 'dst_vector')}, NULL) AS dot",
-        f"if(status = 'ok', {arithmetic.dot(*units)}, NULL) AS cosine",
+    dot = arithmetic.dot("src_vector", "dst_vector")
+    return (
+        with_ends(distinct, n_pairs, known, "left")
+        .selectExpr("*", f"{status} AS status")
+        .selectExpr(
+            "src",
+            "dst",
+            "copies",
+            "status",
+            f"if(status IN ('ok', 'zero'), {dot}, NULL) AS dot",
+            f"if(status = 'ok', {arithmetic.dot(*units)}, NULL) AS cosine",
+        )
     )
 
 
@@ -89,7 +97,10 @@ def cosine_graph(copies: Copies, eps: float) -> Graph:
     n_pivots = min(MAX_PIVOTS, max(to_fit, 2 * spark.sparkContext.defaultParallelism))
     sample = _directed(copies).orderBy(F.expr("xxhash64(id)")).limit(n_pivots).toArrow()
     pivots = {units.shape[1]: units for _, units in _by_length(sample)}
-    return _graph(copies, _compare_in_cells(copies, partial(_near_cells, pivots=pivots, eps=eps), n_pivots, eps))
+    return _graph(
+        copies,
+        _compare_in_cells(copies, partial(_near_cells, pivots=pivots, eps=eps), n_pivots, eps),
+    )
 
 
 def approximate_cosine_graph(copies: Copies, eps: float) -> Graph:
@@ -101,7 +112,9 @@ def approximate_cosine_graph(copies: Copies, eps: float) -> Graph:
     n_bits = max(1, math.ceil(math.log2(max(copies.n_groups, 1) / BUCKET_SIZE)))
     same_bucket = (1 - math.acos(eps) / math.pi) ** n_bits
     n_tables = math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
-    found = _compare_in_cells(copies, partial(_hashed_cells, n_bits=n_bits, n_tables=n_tables), n_tables, eps)
+    found = _compare_in_cells(
+        copies, partial(_hashed_cells, n_bits=n_bits, n_tables=n_tables), n_tables, eps
+    )
     return _graph(copies, found.groupBy(*ENDS).agg(F.expr("max(score) AS score")))
 
 
@@ -119,7 +132,9 @@ def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: floa
             for part in steps(np.full(len(batch), n_visits), STEP_CELLS):
                 for rows, units in _by_length(batch[part]):
                     row, cell, at_home = place(units)
-                    yield rows.take(row).append_column("cell", cell).append_column("is_left", at_home)
+                    yield rows.take(row).append_column("cell", cell).append_column(
+                        "is_left", at_home
+                    )
 
     schema = "content array<double>, id long, copies long, cell long, is_left boolean"
     routed = _directed(copies).mapInArrow(route, schema).selectExpr(
@@ -128,7 +143,13 @@ def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: floa
     keys = ["length", "cell", "tile"]
     n_tasks = task_count(routed.sparkSession, 8 * n_visits * copies.n_groups)
     edges = "src long, dst long, src_copies long, dst_copies long, score double"
-    return map_groups(tile_hot_keys(routed, keys[:2], copies.n_groups), keys, partial(_compare, eps=eps), edges, n_tasks)
+    return map_groups(
+        tile_hot_keys(routed, keys[:2], copies.n_groups),
+        keys,
+        partial(_compare, eps=eps),
+        edges,
+        n_tasks,
+    )
 
 
 def _units(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -150,7 +171,9 @@ def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) ->
     closeness = units @ centres.T
     home, cells = closeness.argmax(axis=1), np.arange(len(centres))
     apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + MARGIN)
-    near = closeness.max(axis=1, keepdims=True) - closeness <= math.sqrt(1 - eps**2) * apart + MARGIN
+    near = closeness.max(axis=1, keepdims=True) - closeness <= math.sqrt(
+        1 - eps**2
+    ) * apart + MARGIN
     # Of two cells only one visits the other; the parity of their numbers balances which.
     visits = (home[:, None] < cells) == ((home[:, None] + cells) % 2 == 0)
     row, cell = np.nonzero(near & visits | (home[:, None] == cells))
@@ -160,7 +183,9 @@ def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) ->
 def _hashed_cells(units: np.ndarray, n_bits: int, n_tables: int) -> tuple:
     length = units.shape[1]
     planes = np.random.default_rng(length).standard_normal((length, n_tables * n_bits))
-    signatures = (units @ planes > 0).reshape(len(units), n_tables, n_bits) @ (1 << np.arange(n_bits))
+    signatures = (units @ planes > 0).reshape(len(units), n_tables, n_bits) @ (
+        1 << np.arange(n_bits)
+    )
     cells = (signatures * n_tables + np.arange(n_tables)).ravel()
     return np.repeat(np.arange(len(units)), n_tables), cells, np.ones(len(cells), bool)
 

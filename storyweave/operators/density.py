@@ -58,12 +58,15 @@ def neighbor_density(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
     )
 
 
-def one_hop_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str = "0") -> DataFrame:
+def one_hop_clusters(
+    graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str = "0"
+) -> DataFrame:
     """(id, copies, n_neighbors, is_core, cluster_id, seed_score).
 
-    Nodes are visited by ascending `priority`, an expression over `n_neighbors` and the nodes'
-    own columns, then by id. A core node that is still unclaimed becomes a seed, gives the cluster its id, and
-    claims its unclaimed direct neighbours. Claimed nodes never start, extend or change a cluster.
+    Nodes are visited by ascending `priority`, an expression over `n_neighbors` and the nodes' own
+    columns, then by id. A core node that is still unclaimed becomes a seed, gives the cluster its
+    id, and claims its unclaimed direct neighbours. Claimed nodes never start, extend or change a
+    cluster.
     """
     density = materialize(neighbor_density(graph, min_pts), "density")
     cores = density.where("is_core")
@@ -79,7 +82,9 @@ def one_hop_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str
         .groupBy("id")
         .agg(*(F.expr(f"min({name}) AS {name}") for name in (*density.columns[1:], "claim")))
     )
-    return decided.selectExpr(*density.columns, "claim.id AS cluster_id", "claim.score AS seed_score")
+    return decided.selectExpr(
+        *density.columns, "claim.id AS cluster_id", "claim.score AS seed_score"
+    )
 
 
 def one_hop_role(key: str) -> str:
@@ -117,7 +122,9 @@ def dbscan_layers(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
             "bit_get(dst_cores, layer) = 1 AS dst_core",
         )
     )
-    components = connected_components(links.where("src_core AND dst_core"), graph.n_edges * len(settings))
+    components = connected_components(
+        links.where("src_core AND dst_core"), graph.n_edges * len(settings)
+    )
 
     # A node's anchors are the core nodes whose cluster it may take: itself, or its core neighbours.
     own = nodes.selectExpr("*", "posexplode(sizes) AS (layer, n_neighbors)").selectExpr(
@@ -132,7 +139,12 @@ def dbscan_layers(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
         "layer", "if(src_core, dst, src)", "if(src_core, src, dst)", "true", "NULL", "NULL"
     )
     anchored = lookup(
-        own.union(borders), components, ["layer", "id"], "left", spread_by="node", heaviest=graph.n_edges
+        own.union(borders),
+        components,
+        ["layer", "id"],
+        "left",
+        spread_by="node",
+        heaviest=graph.n_edges,
     )
     decided = anchored.groupBy("layer", "node").agg(
         F.expr("max(copies) AS copies"),
@@ -158,4 +170,6 @@ def with_cluster_sizes(assignments: DataFrame, n_docs: int) -> DataFrame:
     # Noise is looked up under its own id, which names no cluster, instead of under one null key.
     keyed = assignments.selectExpr("*", "coalesce(cluster_id, id) AS _cluster")
     sizes = cluster_sizes(assignments).withColumnRenamed("cluster_id", "_cluster")
-    return lookup(keyed, sizes, ["_cluster"], "left", spread_by="id", heaviest=n_docs).drop("_cluster")
+    return lookup(keyed, sizes, ["_cluster"], "left", spread_by="id", heaviest=n_docs).drop(
+        "_cluster"
+    )

@@ -42,7 +42,11 @@ def _first_rate(vectors: Vectors) -> float:
 def _sampled_edges(vectors: Vectors, rate: float, eps: float) -> DataFrame:
     """The edges within a sample, each with `n`, the pairs of documents that it stands for."""
     draw = "pmod(xxhash64(id, 'sample'), 1000000007) / 1000000007"
-    sample = Vectors.store(vectors.frame.where(f"{draw} < {_inclusion('copies', rate)}")) if rate < 1 else vectors
+    sample = (
+        Vectors.store(vectors.frame.where(f"{draw} < {_inclusion('copies', rate)}"))
+        if rate < 1
+        else vectors
+    )
     weights = (f"{end}_copies / {_inclusion(f'{end}_copies', rate)}" for end in ("src", "dst"))
     return similar_within(sample, eps).selectExpr("*", f"{' * '.join(weights)} AS n")
 
@@ -50,7 +54,7 @@ def _sampled_edges(vectors: Vectors, rate: float, eps: float) -> DataFrame:
 def approximate_graph(
     corpus: Corpus, eps: float = DEFAULT_EPS, miss_rate: float = 0.04, always_above: float = 0.5
 ) -> Graph:
-    """The neighbour graph without about `miss_rate` of its edges, none of them above `always_above`.
+    """The neighbour graph without about `miss_rate` of its edges, none above `always_above`.
 
     Most of the exact join's work goes into pairs whose upper bound barely passes the threshold, and
     few of those are edges. An exact join of a small sample shows how far the bound can be raised.
@@ -61,14 +65,18 @@ def approximate_graph(
     sample = _sampled_edges(corpus.vectors, rate, eps)
     # Bounds are cut to two decimals, which limits the quantile's state to a hundred values.
     bound, n_sampled = sample.selectExpr(
-        f"percentile(floor(bound * 100) / 100, {miss_rate}, ceil(n * {double(100 * rate**2)}))", "count(*)"
+        f"percentile(floor(bound * 100) / 100, {miss_rate}, ceil(n * {double(100 * rate**2)}))",
+        "count(*)",
     ).first()
     is_telling = n_sampled >= SAMPLE_EDGES / 4
     return similarity_graph(corpus, eps, sure_above=min(bound, always_above) if is_telling else eps)
 
 
 def estimate_edge_counts(
-    corpus: Corpus, thresholds: Sequence[float], relative_error: float = 0.2, absolute_error: int = 20
+    corpus: Corpus,
+    thresholds: Sequence[float],
+    relative_error: float = 0.2,
+    absolute_error: int = 20,
 ) -> dict[float, int]:
     """About how many pairs of documents score above each threshold.
 
@@ -95,7 +103,9 @@ def estimate_edge_counts(
     return {eps: round(max(n for other, n in counts.items() if other >= eps)) for eps in thresholds}
 
 
-def _sample_totals(vectors: Vectors, rate: float, thresholds: Sequence[float]) -> dict[float, tuple]:
+def _sample_totals(
+    vectors: Vectors, rate: float, thresholds: Sequence[float]
+) -> dict[float, tuple]:
     """For each threshold, the estimated number of edges and a cautious estimate of its variance."""
     ends = _sampled_edges(vectors, rate, min(thresholds)).selectExpr(
         "n",
@@ -103,9 +113,12 @@ def _sample_totals(vectors: Vectors, rate: float, thresholds: Sequence[float]) -
         "stack(2, src, src_copies, dst, dst_copies) AS (id, copies)",
         f"explode(array({', '.join(map(double, thresholds))})) AS eps",
     )
-    degrees = ends.where("score > eps").groupBy("eps", "id", "copies").agg(F.expr("sum(n) AS degree"))
+    degrees = (
+        ends.where("score > eps").groupBy("eps", "id", "copies").agg(F.expr("sum(n) AS degree"))
+    )
     totals = degrees.groupBy("eps").agg(
-        F.expr("sum(degree) / 2"), F.expr(f"sum((1 - {_inclusion('copies', rate)}) * degree * degree)")
+        F.expr("sum(degree) / 2"),
+        F.expr(f"sum((1 - {_inclusion('copies', rate)}) * degree * degree)"),
     )
     return {eps: (total, variance) for eps, total, variance in totals.take(len(thresholds))}
 
@@ -129,7 +142,10 @@ def vocabulary_growth(docs: DataFrame, instant: str, seconds: int) -> DataFrame:
     sections = (
         windows.groupBy("section")
         .agg(F.expr("hll_union_agg(sketch) AS sketch"))
-        .selectExpr("section", f"if(count(*) {earlier} > 0, hll_union_agg(sketch) {earlier}, NULL) AS before")
+        .selectExpr(
+            "section",
+            f"if(count(*) {earlier} > 0, hll_union_agg(sketch) {earlier}, NULL) AS before",
+        )
     )
     within = "hll_union_agg(sketch) OVER (PARTITION BY section ORDER BY number)"
     return windows.join(sections, "section").selectExpr(

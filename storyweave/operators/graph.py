@@ -65,7 +65,7 @@ def similarity_graph(
 
 
 def undirected(links: DataFrame) -> DataFrame:
-    """The distinct `links` with `src <= dst`. One with a null end becomes a self link of the other."""
+    """The distinct `links` with `src <= dst`. One with a null end becomes a self link."""
     ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     return ordered.where("src IS NOT NULL").distinct()
 

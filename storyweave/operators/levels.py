@@ -30,8 +30,11 @@ def parameter_sweep(
         .groupBy("layer", "cluster_id")
         .agg(F.expr("sum(copies) AS size"), F.expr("sum(if(role = 'core', copies, 0)) AS n_core"))
     )
+    n_edges = {
+        eps: f"coalesce(sum(if(score > {double(eps)}, {N_PAIRS}, 0)), 0)" for eps in thresholds
+    }
     settings = ", ".join(
-        f"{layer}, {decimal(eps)}, {min_pts}, coalesce(sum(if(score > {double(eps)}, {N_PAIRS}, 0)), 0)"
+        f"{layer}, {decimal(eps)}, {min_pts}, {n_edges[eps]}"
         for layer, (eps, min_pts) in enumerate(grid)
     )
     edges = graph.edges_and_loops().selectExpr(
@@ -64,11 +67,16 @@ def _tree(layers: DataFrame) -> DataFrame:
         layers.selectExpr("*", looser)
         .where("cluster_id IS NOT NULL")
         .groupBy("layer", "cluster_id")
-        .agg(F.expr("sum(copies) AS size"), F.expr("max(if(role = 'core', looser, NULL)) AS parent_id"))
+        .agg(
+            F.expr("sum(copies) AS size"),
+            F.expr("max(if(role = 'core', looser, NULL)) AS parent_id"),
+        )
     )
 
 
-def density_hierarchy(graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
+def density_hierarchy(
+    graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
+) -> DataFrame:
     """(level, cluster_id, size, parent_id, n_children), with level 1 at the loosest threshold."""
     tree = materialize(_tree(_nested_layers(graph, thresholds, min_pts)), "tree")
     children = (
@@ -77,17 +85,23 @@ def density_hierarchy(graph: Graph, thresholds: Sequence[float], min_pts: int =
         .agg(F.expr("count(*) AS n_children"))
     )
     return tree.join(children, ["layer", "cluster_id"], "left").selectExpr(
-        "layer + 1 AS level", "cluster_id", "size", "parent_id", "coalesce(n_children, 0) AS n_children"
+        "layer + 1 AS level",
+        "cluster_id",
+        "size",
+        "parent_id",
+        "coalesce(n_children, 0) AS n_children",
     )
 
 
-def stable_clusters(graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
+def stable_clusters(
+    graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
+) -> DataFrame:
     """(id, cluster_id, eps, stability) for the nodes in the clusters that persist longest.
 
     This is the excess-of-mass rule of Campello, Moulavi and Sander (2013) on a ladder of evenly
     spaced `thresholds`. A cluster lives from the level where it appears until it splits or
-    vanishes, and its stability is the sum of its sizes over those levels. It is kept unless the best
-    choice among its descendants is more stable. `eps` is the threshold at which it appears.
+    vanishes, and its stability is the sum of its sizes over those levels. It is kept unless the
+    best choice among its descendants is more stable. `eps` is the threshold at which it appears.
     """
     layers, n_rows = materialize_counted(
         _nested_layers(graph, thresholds, min_pts).where("cluster_id IS NOT NULL"), "layers"
@@ -99,16 +113,19 @@ def stable_clusters(graph: Graph, thresholds: Sequence[float], min_pts: int = DE
             "cluster_id", "parent_id", "size", "bigint(NULL) AS stability", "bigint(NULL) AS below"
         )
         if judged:
-            rows = rows.union(judged[-1].selectExpr("parent_id", "NULL", "NULL", "stability", "below"))
+            rows = rows.union(
+                judged[-1].selectExpr("parent_id", "NULL", "NULL", "stability", "below")
+            )
         # An only child is the same cluster living on; several children are its descendants.
         lives_on = "count(stability) = 1"
+        below = f"if({lives_on}, max(below), sum(greatest(stability, below)))"
         judged.append(
             rows.groupBy("cluster_id").agg(
                 F.expr(f"{layer} AS layer"),
                 F.expr(f"{double(thresholds[layer])} AS eps"),
                 F.expr("max(parent_id) AS parent_id"),
                 F.expr(f"max(size) + if({lives_on}, max(stability), 0) AS stability"),
-                F.expr(f"coalesce(if({lives_on}, max(below), sum(greatest(stability, below))), 0) AS below"),
+                F.expr(f"coalesce({below}, 0) AS below"),
             )
         )
     worthy = materialize(reduce(DataFrame.union, judged).where("stability >= below"), "stable")

@@ -36,4 +36,6 @@ def each_copy(texts: DataFrame, n_lines: int) -> DataFrame:
         # A much repeated text is written out by many tasks, one run of copies at a time.
         runs = runs.repartition(task_count(spark, n_lines), "doc_id", "_first")
     numbers = f"explode(sequence(_first, least(_first + {size - 1}, copies))) AS copy_no"
-    return runs.selectExpr(*texts.columns, numbers).withColumn("doc_id", F.expr("doc_id + copy_no - 1"))
+    return runs.selectExpr(*texts.columns, numbers).withColumn(
+        "doc_id", F.expr("doc_id + copy_no - 1")
+    )

@@ -22,7 +22,9 @@ def nearest_neighbors(corpus: Corpus, graph: Graph, k: int) -> DataFrame:
     groups = top_per_group(graph.arcs_and_loops(), "id", f"{by_score}, other", k + 1).drop("rank")
     best = f"sort_array(collect_list(struct(-{ranked('score')}, doc_id AS neighbor_id, score)))"
     lists = corpus.copies.first_members(groups, "other", k + 1).groupBy("id")
-    documents = corpus.copies.per_document(lists.agg(F.expr(f"slice({best}, 1, {k + 1}) AS best")), "inner")
+    documents = corpus.copies.per_document(
+        lists.agg(F.expr(f"slice({best}, 1, {k + 1}) AS best")), "inner"
+    )
     others = f"slice(filter(best, hit -> hit.neighbor_id != doc_id), 1, {k})"
     return documents.selectExpr("doc_id", f"posexplode({others}) AS (place, hit)").selectExpr(
         "doc_id", "place + 1 AS rank", "hit.neighbor_id", "hit.score"
@@ -32,7 +34,8 @@ def nearest_neighbors(corpus: Corpus, graph: Graph, k: int) -> DataFrame:
 def search(corpus: Corpus, searches: DataFrame, k: int) -> DataFrame:
     """(search_id, rank, doc_id, score): the `k` best documents for `searches` (search_id, text).
 
-    Searches are weighed by the corpus's vocabulary and scored by overlap; any score above 0 is a hit.
+    Searches are weighed by the corpus's vocabulary and scored by overlap; any score above 0 is a
+    hit.
     """
     asked = index_corpus(searches.selectExpr("search_id AS doc_id", "text"), corpus.vocabulary)
     wanted = entries(asked.vectors.frame, "id").toDF("search", "term", "x").where("x > 0")
@@ -42,7 +45,9 @@ def search(corpus: Corpus, searches: DataFrame, k: int) -> DataFrame:
     scored = met.groupBy("search", "hit").agg(F.expr(f"{score} AS score"))
     by_score = f"{ranked('score')} DESC"
     groups = top_per_group(scored, "search", f"{by_score}, hit", k).drop("rank")
-    hits = top_per_group(corpus.copies.first_members(groups, "hit", k), "search", f"{by_score}, doc_id", k)
+    hits = top_per_group(
+        corpus.copies.first_members(groups, "hit", k), "search", f"{by_score}, doc_id", k
+    )
     answers = hits.selectExpr("search AS id", "rank", "doc_id AS hit", "score")
     return asked.copies.per_document(answers, "inner").selectExpr(
         "doc_id AS search_id", "rank", "hit AS doc_id", "score"
@@ -78,7 +83,9 @@ def core_threshold_curve(corpus: Corpus, graph: Graph, min_pts: int = DEFAULT_MI
     if min_pts < 2:
         raise ValueError("below a minimum size of 2, every document is core at every threshold")
     k = min_pts - 1
-    others = graph.arcs_and_loops().selectExpr("id", "score", f"explode(sequence(1L, least(other_copies, {k})))")
+    others = graph.arcs_and_loops().selectExpr(
+        "id", "score", f"explode(sequence(1L, least(other_copies, {k})))"
+    )
     scores = top_per_group(others, "id", "score DESC", k).where(f"rank = {k}").select("id", "score")
     documents = corpus.copies.per_document(materialize(scores, "core-scores"), "inner").selectExpr(
         "doc_id", "score AS core_score", f"-{ranked('score')} AS descending"

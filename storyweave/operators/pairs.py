@@ -66,14 +66,17 @@ def learn_threshold(scored: DataFrame, default: float = DEFAULT_EPS) -> DataFram
         *(F.expr(f"count_if(fold = '{fold}' AND same_topic) AS {fold}_true") for fold in folds),
     )
     passing, whole = "OVER (PARTITION BY metric ORDER BY step DESC)", "OVER (PARTITION BY metric)"
-    curves = histogram.selectExpr(
-        "metric",
-        "step",
-        *(
-            f"""coalesce(try_divide(2 * sum({fold}_true) {passing},
-                    sum({fold}_pairs) {passing} + sum({fold}_true) {whole}), 0) AS {fold}_f1"""
-            for fold in folds
-        ),
-    ).selectExpr("*", f"max(if(step = {round(default * steps)}, test_f1, NULL)) {whole} AS default_test_f1")
-    best = top_per_group(curves.where(f"step BETWEEN 1 AND {steps - 1}"), "metric", "train_f1 DESC, step DESC", 1)
-    return best.selectExpr("metric", f"step / {steps} AS threshold", "train_f1", "test_f1", "default_test_f1")
+
+    def f1(fold: str) -> str:
+        predicted_or_true = f"sum({fold}_pairs) {passing} + sum({fold}_true) {whole}"
+        return f"coalesce(try_divide(2 * sum({fold}_true) {passing}, {predicted_or_true}), 0)"
+
+    curves = histogram.selectExpr("metric", "step", *(f"{f1(fold)} AS {fold}_f1" for fold in folds))
+    at_default = f"if(step = {round(default * steps)}, test_f1, NULL)"
+    curves = curves.selectExpr("*", f"max({at_default}) {whole} AS default_test_f1")
+    best = top_per_group(
+        curves.where(f"step BETWEEN 1 AND {steps - 1}"), "metric", "train_f1 DESC, step DESC", 1
+    )
+    return best.selectExpr(
+        "metric", f"step / {steps} AS threshold", "train_f1", "test_f1", "default_test_f1"
+    )

@@ -31,7 +31,7 @@ def filter_original_posts(posts: DataFrame, lang: str = DEFAULT_LANGUAGE) -> Dat
 
 
 def resolve_post_text(posts: DataFrame, flag: str = "is_reposted") -> DataFrame:
-    """Take the embedded original's text where `flag` is set and there is one, else the post's own."""
+    """Take the embedded original's text, if any, where `flag` is set; else the post's own."""
     return posts.withColumn("text", F.expr(f"coalesce(if({flag}, reposted.text, NULL), text, '')"))
 
 
@@ -52,11 +52,13 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
 
 
 def filter_keywords(posts: DataFrame, keywords: Iterable[str] = ()) -> DataFrame:
-    """Keep the posts that contain any of `keywords`, ignoring case; all of them if there is none."""
+    """Keep the posts that contain any of `keywords`, ignoring case; all if there is none."""
     wanted = [keyword for keyword in keywords if keyword]
     if not wanted:
         return posts
-    return posts.where(F.exists(F.lit(wanted), lambda word: F.lower("text").contains(F.lower(word))))
+    return posts.where(
+        F.exists(F.lit(wanted), lambda word: F.lower("text").contains(F.lower(word)))
+    )
 
 
 def match_keyword_lists(
@@ -83,7 +85,8 @@ def _match_inline(posts: DataFrame, tracked: list[tuple[str, str | None]]) -> Da
         lists.setdefault(name, []).extend([keyword] if keyword else [])
     constant = F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>")
     hits = """transform_values(_lists, (name, words) ->
-        if(size(words) = 0, 0L, nullif(size(filter(words, word -> contains(_lowered, word))), 0)))"""
+        if(size(words) = 0, 0L,
+           nullif(size(filter(words, word -> contains(_lowered, word))), 0)))"""
     return (
         posts.withColumns({"_lists": constant, "_lowered": F.expr("lower(text)")})
         .selectExpr(*posts.columns, f"explode({hits}) AS (list_name, n_keywords)")

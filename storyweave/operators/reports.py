@@ -25,7 +25,9 @@ def size_distribution(clustering: Clustering) -> DataFrame:
 def cluster_links(clustering: Clustering) -> DataFrame:
     """(cluster_a, cluster_b, n_edges, max_score, density) for the clusters that edges connect."""
     clustered = clustering.assignments.where("cluster_id IS NOT NULL")
-    nodes = with_cluster_sizes(clustered, clustering.corpus.n_docs).select("id", "cluster_id", "size")
+    nodes = with_cluster_sizes(clustered, clustering.corpus.n_docs).select(
+        "id", "cluster_id", "size"
+    )
     edges = with_ends(clustering.graph.edges, clustering.graph.n_edges, nodes)
     crossing = edges.where("src_cluster_id != dst_cluster_id").selectExpr(
         "least(src_cluster_id, dst_cluster_id) AS cluster_a",
@@ -48,10 +50,11 @@ def cluster_timeline(documents: DataFrame, instant: str, seconds: int) -> DataFr
         .groupBy("cluster_id", F.expr(f"{window_start(instant, seconds)} AS window_start"))
         .agg(F.expr("count(*) AS n_lines"))
     )
+    cluster = "PARTITION BY cluster_id"
     return counts.selectExpr(
         "*",
-        "sum(n_lines) OVER (PARTITION BY cluster_id ORDER BY window_start) AS total",
-        "row_number() OVER (PARTITION BY cluster_id ORDER BY n_lines DESC, window_start) = 1 AS is_peak",
+        f"sum(n_lines) OVER ({cluster} ORDER BY window_start) AS total",
+        f"row_number() OVER ({cluster} ORDER BY n_lines DESC, window_start) = 1 AS is_peak",
     )
 
 
@@ -71,7 +74,7 @@ def story_reach(posts: DataFrame, reposts: DataFrame) -> DataFrame:
 
 
 def label_agreement(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(cluster_id, size, n_labelled, n_categories, category, purity) by `labels` (doc_id, category)."""
+    """(cluster_id, size, n_labelled, n_categories, category, purity) by readers' `labels`."""
     counts = (
         documents.where("cluster_id IS NOT NULL")
         .join(labels.select("doc_id", "category"), "doc_id", "left")
@@ -106,7 +109,9 @@ def compare_clusterings(assignments: dict[str, DataFrame], n_docs: int) -> DataF
         for kind, first, second in (("a", a, a), ("b", b, b), ("both", a, b))
     ]
     sizes = (
-        nodes.selectExpr(f"stack({len(groupings)}, {', '.join(groupings)}) AS (a, b, kind, x, y)", "copies")
+        nodes.selectExpr(
+            f"stack({len(groupings)}, {', '.join(groupings)}) AS (a, b, kind, x, y)", "copies"
+        )
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("a", "b", "kind", "x", "y")
         .agg(F.expr("sum(copies) * (sum(copies) - 1) DIV 2 AS n_pairs"))
@@ -117,10 +122,20 @@ def compare_clusterings(assignments: dict[str, DataFrame], n_docs: int) -> DataF
     pairs = (
         sizes.unionByName(every, allowMissingColumns=True)
         .groupBy("a", "b")
-        .agg(*(F.expr(f"sum(if(kind = '{kind}', n_pairs, 0)) AS pairs_{kind}") for kind in ("a", "b", "both")))
+        .agg(
+            *(
+                F.expr(f"sum(if(kind = '{kind}', n_pairs, 0)) AS pairs_{kind}")
+                for kind in ("a", "b", "both")
+            )
+        )
     )
     chance = f"try_divide(double(pairs_a) * pairs_b, {n_docs * (n_docs - 1) // 2}D)"
     rand = f"try_divide(pairs_both - {chance}, (pairs_a + pairs_b) / 2 - {chance})"
     return pairs.withColumn("names", F.lit(names)).selectExpr(
-        "names[a] AS method_a", "names[b] AS method_b", "pairs_a", "pairs_b", "pairs_both", f"{rand} AS adjusted_rand"
+        "names[a] AS method_a",
+        "names[b] AS method_b",
+        "pairs_a",
+        "pairs_b",
+        "pairs_both",
+        f"{rand} AS adjusted_rand",
     )

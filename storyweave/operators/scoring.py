@@ -1,7 +1,7 @@
 """The two similarity scores, and the scoring of the vectors that meet on a term.
 
-For unit vectors, let `xy` be the dot product, and `xx` and `yy` the parts of the two squared lengths
-that lie on terms both contain. Then
+For unit vectors, let `xy` be the dot product, and `xx` and `yy` the parts of the two squared
+lengths that lie on terms both contain. Then
 
     cosine  = xy
     overlap = 2 xy / sqrt((1 + xx) (1 + yy))      the cosine with every shared term counted twice
@@ -21,7 +21,8 @@ from storyweave.operators.batches import STEP_CELLS, expand, sparse_entries, ste
 
 METRICS = ("overlap", "cosine")
 PAIR_SCHEMA = (
-    "src long, dst long, src_copies long, dst_copies long, score double, cosine double, bound double"
+    "src long, dst long, src_copies long, dst_copies long,"
+    " score double, cosine double, bound double"
 )
 
 # Added to a share so that rounding errors never push a bound below the score it bounds.
@@ -45,7 +46,7 @@ def share_for_reach(value: float, metric: str) -> float:
 
 
 def lowest_cosine(eps: float, metric: str) -> float:
-    """A cosine that every pair scoring above `eps` exceeds; overlap is at most 2 cos / (1 + cos)."""
+    """A cosine that every pair above `eps` exceeds; overlap is at most 2 cos / (1 + cos)."""
     return eps if metric == "cosine" else eps / (2 - eps) * (1 - MARGIN)
 
 

@@ -2,8 +2,8 @@
 
 That is the outcome of visiting the candidates one by one (the greedy maximal independent set), but
 it is found by eliminating claimed candidates in parallel passes. In the first, every candidate with
-no earlier neighbour claims its neighbours. Later passes cut the links that remain into ranges of the
-visiting order, and each task follows the chains within its range as far as they are decided, so
+no earlier neighbour claims its neighbours. Later passes cut the links that remain into ranges of
+the visiting order, and each task follows the chains within its range as far as they are decided, so
 that a long chain numbered in order costs one pass per range instead of one per node.
 """
 
@@ -46,8 +46,12 @@ def choose_seeds(graph: Graph, candidates: DataFrame, max_passes: int = MAX_PASS
             links, n_links = materialize_counted(links, "open-links")
         if n_links <= budget:
             last_range = _sweep(links.selectExpr("*", "false AS waits").repartition(1))
-            return candidates.join(reduce(DataFrame.union, eliminated, last_range), "id", "left_anti")
-        ranges = _mark_waiting(links, n_links).repartitionByRange(math.ceil(n_links / budget), "turn", "dst", "src")
+            return candidates.join(
+                reduce(DataFrame.union, eliminated, last_range), "id", "left_anti"
+            )
+        ranges = _mark_waiting(links, n_links).repartitionByRange(
+            math.ceil(n_links / budget), "turn", "dst", "src"
+        )
         claimed = _sweep(ranges)
     raise ConvergenceError(f"seeds are still undecided after {max_passes} passes")
 

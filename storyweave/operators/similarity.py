@@ -27,7 +27,7 @@ from storyweave.operators.batches import map_groups
 from storyweave.operators.corpus import Vectors
 from storyweave.operators.scoring import PAIR_SCHEMA, score_postings
 from storyweave.operators.skew import tile_hot_keys
-from storyweave.session import rows_per_task, task_count
+from storyweave.session import task_count
 
 # Neighbours score strictly above this by default.
 DEFAULT_EPS = 0.2
@@ -46,8 +46,9 @@ def similar_within(
 ) -> DataFrame:
     """(src, dst, src_copies, dst_copies, score, cosine, bound), once per pair above `eps`.
 
-    `bound` is the upper bound of the score under which the pair was looked at. A `sure_above` higher
-    than `eps` makes the join cheaper by skipping the pairs whose bound is no higher than that.
+    `bound` is the upper bound of the score under which the pair was looked at. A `sure_above`
+    higher than `eps` makes the join cheaper by skipping the pairs whose bound is no higher than
+    that.
     """
     scoring.check_threshold(eps, metric)
     shared = vectors.frame.where("size(terms) > n_private").selectExpr(
@@ -107,7 +108,8 @@ def _terms_reaching(value: float, metric: str) -> str:
         reverse(units),
         named_struct('rest', 0D, 'n', 0),
         (seen, unit) -> named_struct(
-            'rest', seen.rest + unit * unit, 'n', seen.n + int(seen.rest + unit * unit > {share}))).n"""
+            'rest', seen.rest + unit * unit,
+            'n', seen.n + int(seen.rest + unit * unit > {share}))).n"""
 
 
 def _postings(vectors: Vectors, floor: float, metric: str) -> DataFrame:
@@ -129,7 +131,9 @@ def _meet_between(left: Vectors, right: Vectors, eps: float, metric: str) -> Dat
     if left.n_entries <= MAX_BROADCAST_TERMS:
         index = index.join(F.broadcast(probes.select("term")), "term", "left_semi")
     # A strong probe is offered to the strong and to the weak postings, a weak one to the strong.
-    offered = probes.withColumn("strong", F.expr("explode(if(strong, array(true, false), array(true)))"))
+    offered = probes.withColumn(
+        "strong", F.expr("explode(if(strong, array(true, false), array(true)))")
+    )
     sides = offered.selectExpr("*", "true AS is_left").unionByName(
         index.selectExpr("*", "false AS is_left")
     )
@@ -138,7 +142,12 @@ def _meet_between(left: Vectors, right: Vectors, eps: float, metric: str) -> Dat
 
 
 def _meet_on_terms(
-    postings: DataFrame, keys: list[str], sides: list[Vectors], eps: float, metric: str, floor: float
+    postings: DataFrame,
+    keys: list[str],
+    sides: list[Vectors],
+    eps: float,
+    metric: str,
+    floor: float,
 ) -> DataFrame:
     tiled = tile_hot_keys(postings, keys, sum(side.count for side in sides))
     n_moved = sum(side.n_entries * side.typical_length for side in sides)

@@ -39,7 +39,9 @@ class Lookup:
         budget = rows_per_task(rows.sparkSession)
         if heaviest > budget:
             keys = (rows if counted is None else counted).groupBy(*on)
-            self._hot = _hottest(keys.agg(F.expr(f"ceil(sum({load}) / {budget}) AS _salts")), "_salts")
+            self._hot = _hottest(
+                keys.agg(F.expr(f"ceil(sum({load}) / {budget}) AS _salts")), "_salts"
+            )
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
@@ -52,10 +54,14 @@ class Lookup:
         # A null key finds no partner, but its rows must be spread out like those of any other.
         hot = self._hot.toDF(*(f"_hot_{key}" for key in self._on), "_salts")
         same = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self._on))
-        return side.join(F.broadcast(hot), same, "left").selectExpr(*side.columns, f"{salt} AS _salt")
+        return side.join(F.broadcast(hot), same, "left").selectExpr(
+            *side.columns, f"{salt} AS _salt"
+        )
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", **skew) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", **skew
+) -> DataFrame:
     """Join `rows` to one `table` as a `Lookup` does, which also explains the `skew` arguments."""
     return Lookup(rows, on, **skew).join(table, how)
 
@@ -105,7 +111,8 @@ def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFram
 def top_per_group(rows: DataFrame, group: str, order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each `group` by `order` (both SQL lists), numbered from 1 in `rank`.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends `k` rows per task.
+    Spark applies the limit in every task before the shuffle, so a hot group sends `k` rows per
+    task.
     """
     position = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS {rank}"
     return rows.selectExpr("*", position).where(f"{rank} <= {k}")

@@ -158,11 +158,13 @@ def pooled_weights(pools: DataFrame, key: str) -> DataFrame:
     terms = counts.groupBy("term").agg(F.expr("count(*) AS df"))
     sized = lookup(counts, lengths, [key], spread_by="term", heaviest=seen["largest"])
     vocabulary = Vocabulary(terms, seen["n_pools"]).for_weighing()
-    return vocabulary.weigh(sized.selectExpr(key, "term", "n", "n / length AS tf"), key).drop("known")
+    return vocabulary.weigh(sized.selectExpr(key, "term", "n", "n / length AS tf"), key).drop(
+        "known"
+    )
 
 
 def document_vectors(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add `vector`, a map from term to weight in term order, empty for a document without tokens."""
+    """Add `vector`, a map from term to weight in term order; it is empty without tokens."""
     entries = "map_from_entries(sort_array(collect_list(struct(term, weight)))) AS vector"
     gathered = docs.join(weights.groupBy("doc_id").agg(F.expr(entries)), "doc_id", "left")
     return gathered.selectExpr(*docs.columns, "coalesce(vector, map()) AS vector")

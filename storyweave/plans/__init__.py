@@ -1,5 +1,5 @@
 """Ready-made jobs and queries.
 
-A query takes a session and the folder that holds the input tables, and returns a DataFrame. One that
-stores tables also takes an `output` folder; without it, they go to the shared scratch folder.
+A query takes a session and the folder that holds the input tables, and returns a DataFrame. One
+that stores tables also takes an `output` folder; without it, they go to the shared scratch folder.
 """

@@ -1,8 +1,8 @@
 """Building blocks of the DuckDB SQL that states what the queries return.
 
 The SQL is the plain definition of each result, with no pruning and no folding of copies. It is far
-too slow for real corpora; the tests compare the Spark queries with it. Each block is a list of common
-table expressions whose names end in `tag`, so that one statement can use a block twice.
+too slow for real corpora; the tests compare the Spark queries with it. Each block is a list of
+common table expressions whose names end in `tag`, so that one statement can use a block twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ CLEAN_TEXT = r"""regexp_replace(
 SURVIVES = "lang = 'en' AND is_repost IS NOT TRUE"
 
 FIRST_DELIVERIES = """(
-    SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1)"""
+    SELECT * FROM posts
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1)"""
 
 FRESH_LINES = "(SELECT DISTINCT * FROM fresh_lines)"
 
@@ -90,12 +91,15 @@ def scores(left: str = "units", right: str = "units", where: str = "true") -> st
         FROM {left} a JOIN {right} b USING (term) WHERE {where} GROUP BY a.doc_id, b.doc_id)"""
 
 
-def edges(tag: str = "", metric: str = "overlap", eps: float = 0.2, corpus: str | None = None) -> str:
+def edges(
+    tag: str = "", metric: str = "overlap", eps: float = 0.2, corpus: str | None = None
+) -> str:
     """`edges`, `arcs` in both directions and `density`, over the weights tagged `corpus`."""
     corpus = tag if corpus is None else corpus
     pairs = scores(f"units{corpus}", f"units{corpus}", "a.doc_id < b.doc_id")
     return f"""
-    edges{tag} AS MATERIALIZED (SELECT src, dst, {metric} AS score FROM {pairs} WHERE score > {eps}),
+    edges{tag} AS MATERIALIZED (
+        SELECT src, dst, {metric} AS score FROM {pairs} WHERE score > {eps}),
     arcs{tag} AS MATERIALIZED (FROM edges{tag} UNION ALL SELECT dst, src, score FROM edges{tag}),
     density{tag} AS MATERIALIZED (
         SELECT doc_id,
@@ -133,8 +137,8 @@ def one_hop(tag: str = "", order: str = "doc_id") -> str:
         WHERE doc_id IN (SELECT unnest(arg_max(seeds, turn)) FROM visits{tag})),
     claims{tag} AS (
         SELECT dst AS doc_id, arg_min(src, turn) AS cluster_id, arg_min(score, turn) AS seed_score
-        FROM (FROM arcs{tag} UNION ALL SELECT src, src, 1 FROM seeds{tag}) JOIN seeds{tag} USING (src)
-        GROUP BY dst),
+        FROM (FROM arcs{tag} UNION ALL SELECT src, src, 1 FROM seeds{tag})
+        JOIN seeds{tag} USING (src) GROUP BY dst),
     one_hop{tag} AS MATERIALIZED (
         SELECT *, {_SIZE},
                if(cluster_id IS NULL, 'noise', if(cluster_id = doc_id, 'seed', 'member')) AS role

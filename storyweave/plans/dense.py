@@ -20,7 +20,10 @@ def dense_vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_cosine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Dot product and cosine of the listed pairs. With `strict`, unequal lengths fail the job."""
-    vectors, pairs = read_table(spark, data_dir, "dense_vectors"), read_table(spark, data_dir, "vector_pairs")
+    vectors, pairs = (
+        read_table(spark, data_dir, "dense_vectors"),
+        read_table(spark, data_dir, "vector_pairs"),
+    )
     return dense.pair_cosines(vectors, pairs, strict)
 
 

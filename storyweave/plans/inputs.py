@@ -25,4 +25,6 @@ def indexed_corpus(spark: SparkSession, data_dir: str) -> Corpus:
 def labels(spark: SparkSession, data_dir: str, fold: str) -> DataFrame:
     """The subjects (doc_id, category) that readers gave to the lines of one fold."""
     table = read_table(spark, data_dir, "line_labels")
-    return table.where(table.fold == fold).where("category IS NOT NULL").select("doc_id", "category")
+    return (
+        table.where(table.fold == fold).where("category IS NOT NULL").select("doc_id", "category")
+    )

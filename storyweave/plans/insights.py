@@ -23,7 +23,9 @@ def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = indexed_corpus(spark, data_dir)
     graph = similarity_graph(corpus)
     one_hop, transitive = (
-        reports.size_distribution(cluster_graph(corpus, graph, each)).selectExpr(f"'{each.expansion}' AS expansion", "*")
+        reports.size_distribution(cluster_graph(corpus, graph, each)).selectExpr(
+            f"'{each.expansion}' AS expansion", "*"
+        )
         for each in (ONE_HOP, TRANSITIVE)
     )
     return one_hop.union(transitive)
@@ -38,7 +40,9 @@ def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most typical line of each transitive cluster, and how tight the cluster is."""
     best = centres.cluster_representatives(cluster_texts(corpus_lines(spark, data_dir), TRANSITIVE))
     lines = read_table(spark, data_dir, "corpus_lines")
-    return best.join(lines, "doc_id").select("cluster_id", "size", "doc_id", "text", "best_fit", "mean_fit")
+    return best.join(lines, "doc_id").select(
+        "cluster_id", "size", "doc_id", "text", "best_fit", "mean_fit"
+    )
 
 
 def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,18 +90,24 @@ def parameter_sweep(
 ) -> DataFrame:
     """Transitive clusterings over a grid of thresholds and minimum sizes, to choose both."""
     corpus = indexed_corpus(spark, data_dir)
-    return levels.parameter_sweep(similarity_graph(corpus, min(thresholds)), corpus.n_docs, thresholds, min_sizes)
+    return levels.parameter_sweep(
+        similarity_graph(corpus, min(thresholds)), corpus.n_docs, thresholds, min_sizes
+    )
 
 
 def density_hierarchy(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.6, 0.8)
 ) -> DataFrame:
     """The nested sub-stories that appear as the threshold tightens."""
-    return levels.density_hierarchy(similarity_graph(indexed_corpus(spark, data_dir), thresholds[0]), thresholds)
+    return levels.density_hierarchy(
+        similarity_graph(indexed_corpus(spark, data_dir), thresholds[0]), thresholds
+    )
 
 
 def stable_density_clusters(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
 ) -> DataFrame:
     """Every line's most persistent cluster, with the threshold at which that cluster appears."""
     corpus = indexed_corpus(spark, data_dir)
@@ -109,10 +119,14 @@ def topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each story among the raw posts spread, in posts, authors and reposts."""
     posts = materialize(first_deliveries(read_table(spark, data_dir, "posts")), "posts")
     originals = clean_posts(posts).withColumnRenamed("post_id", "doc_id")
-    return reports.story_reach(cluster_texts(originals, TRANSITIVE).documents(), posts.where("is_repost"))
+    return reports.story_reach(
+        cluster_texts(originals, TRANSITIVE).documents(), posts.where("is_repost")
+    )
 
 
-def approx_vocabulary_growth(spark: SparkSession, data_dir: str, seconds: int = 10 * MINUTE) -> DataFrame:
+def approx_vocabulary_growth(
+    spark: SparkSession, data_dir: str, seconds: int = 10 * MINUTE
+) -> DataFrame:
     """About how the vocabulary grows as collection goes on."""
     posts = clean_posts(use_all_cores(read_table(spark, data_dir, "posts")))
     return estimates.vocabulary_growth(posts, "received_at", seconds)

@@ -52,7 +52,8 @@ LEARN_SIMILARITY_THRESHOLD = statement(
         FROM f1 GROUP BY ALL)""",
     """SELECT *, max(test_f1) FILTER (threshold = 0.2) OVER (PARTITION BY metric) AS default_test_f1
        FROM curves
-       QUALIFY row_number() OVER (PARTITION BY metric ORDER BY train_f1 DESC, threshold DESC) = 1""",
+       QUALIFY row_number() OVER (
+           PARTITION BY metric ORDER BY train_f1 DESC, threshold DESC) = 1""",
 )
 
 NEAREST_NEIGHBORS = statement(
@@ -114,7 +115,8 @@ RELATED_HASHTAGS = statement(
 
 CENTRAL_LINES = statement(
     GRAPH,
-    """strengths AS MATERIALIZED (SELECT src AS doc_id, sum(score) AS strength FROM arcs GROUP BY src),
+    """strengths AS MATERIALIZED (
+        SELECT src AS doc_id, sum(score) AS strength FROM arcs GROUP BY src),
     iterated(step, doc_id, centrality) AS (
         SELECT 0, doc_id, 1::DOUBLE FROM strengths
         UNION ALL

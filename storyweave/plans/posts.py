@@ -10,8 +10,13 @@ from storyweave.sources.tables import read_table, use_all_cores
 
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that each tracked keyword list asks for."""
-    stream, keywords = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "track_keywords")
-    matches = posts.match_keyword_lists(use_all_cores(stream).select("post_id", "received_at", "text"), keywords)
+    stream, keywords = (
+        read_table(spark, data_dir, "posts"),
+        read_table(spark, data_dir, "track_keywords"),
+    )
+    matches = posts.match_keyword_lists(
+        use_all_cores(stream).select("post_id", "received_at", "text"), keywords
+    )
     return matches.select("list_name", "post_id", "received_at", "n_keywords")
 
 
@@ -23,14 +28,20 @@ def original_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post with the text to store: the embedded original's if it is marked as reposted."""
-    return posts.resolve_post_text(read_table(spark, data_dir, "posts")).select("post_id", "received_at", "text")
+    return posts.resolve_post_text(read_table(spark, data_dir, "posts")).select(
+        "post_id", "received_at", "text"
+    )
 
 
 def single_line_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's own text without control characters."""
-    return posts.strip_control_chars(read_table(spark, data_dir, "posts")).select("post_id", "received_at", "text")
+    return posts.strip_control_chars(read_table(spark, data_dir, "posts")).select(
+        "post_id", "received_at", "text"
+    )
 
 
-def clean_posts(spark: SparkSession, data_dir: str, lang: str = posts.DEFAULT_LANGUAGE) -> DataFrame:
+def clean_posts(
+    spark: SparkSession, data_dir: str, lang: str = posts.DEFAULT_LANGUAGE
+) -> DataFrame:
     """The original posts in `lang`, each with the right text, made to fit on one line."""
     return posts.clean_posts(read_table(spark, data_dir, "posts"), lang)

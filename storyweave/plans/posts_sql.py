@@ -7,7 +7,8 @@ FILTER_KEYWORDS = """
         SELECT list_name, list(DISTINCT lower(keyword)) FILTER (keyword <> '') AS words
         FROM track_keywords GROUP BY list_name)
     SELECT list_name, post_id, received_at,
-           coalesce(len(list_filter(words, lambda word: contains(lower(text), word))), 0) AS n_keywords
+           coalesce(len(list_filter(words, lambda word: contains(lower(text), word))), 0)
+               AS n_keywords
     FROM posts, lists WHERE words IS NULL OR n_keywords > 0"""
 
 ORIGINAL_POSTS = f"SELECT post_id, user_id, received_at, text FROM posts WHERE {SURVIVES}"

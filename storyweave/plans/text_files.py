@@ -37,7 +37,7 @@ def import_text_files(spark: SparkSession, pattern: str, output: str) -> DataFra
 
 
 def vectorize_text_files(spark: SparkSession, pattern: str, output: str) -> DataFrame:
-    """Publish the tables `tf`, `idf` and `vectors` of the lines in `pattern`, in `<output>/weights`.
+    """Publish the tables `tf`, `idf` and `vectors` of text files in `<output>/weights`.
 
     They are replaced together. Returns, from what was stored, (term, df, idf, mean_tf, max_weight).
     """
@@ -57,7 +57,9 @@ def vectorize_text_files(spark: SparkSession, pattern: str, output: str) -> Data
     )
     weights = vectors.selectExpr("explode(vector) AS (term, weight)")
     by_term = tf.unionByName(weights, allowMissingColumns=True).groupBy("term")
-    return terms.join(by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight")), "term")
+    return terms.join(
+        by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight")), "term"
+    )
 
 
 def cluster_text_files(
@@ -82,16 +84,25 @@ def cluster_lines(lines: DataFrame, output: str, parameters: Parameters = ONE_HO
     report = each_copy(members, n_lines).drop("copies", "copy_no")
     publish_together({"clusters": report, "summary": _summary(spark, n_lines)}, f"{output}/report")
 
-    seeds = clustering.sizes().join(texts.selectExpr("doc_id AS cluster_id", "text AS seed_text"), "cluster_id")
+    seeds = clustering.sizes().join(
+        texts.selectExpr("doc_id AS cluster_id", "text AS seed_text"), "cluster_id"
+    )
     # Noise is looked up under its own id, which names no cluster, instead of under one null key.
     keyed = clustering.documents().withColumn("cluster_id", F.expr("coalesce(cluster_id, doc_id)"))
-    skew = {"spread_by": "doc_id", "heaviest": n_lines, "counted": clustering.assignments, "load": "copies"}
+    skew = {
+        "spread_by": "doc_id",
+        "heaviest": n_lines,
+        "counted": clustering.assignments,
+        "load": "copies",
+    }
     described = lookup(keyed, seeds, ["cluster_id"], "left", **skew)
     return described.selectExpr("text", "copies", "is_core", "seed_text", "size AS cluster_size")
 
 
-def collect_then_cluster(feed: DataFrame, output: str, parameters: Parameters = ONE_HOP) -> DataFrame:
-    """Store the posts of the raw message stream `feed` in `<output>/lines`, then cluster all of them.
+def collect_then_cluster(
+    feed: DataFrame, output: str, parameters: Parameters = ONE_HOP
+) -> DataFrame:
+    """Store the posts of the raw message stream `feed` in `<output>/lines`, then cluster them.
 
     A rerun collects only what is new in the feed. Returns what `cluster_lines` does.
     """

@@ -17,7 +17,9 @@ from storyweave.sources.tables import publish
 log = logging.getLogger(__name__)
 
 
-def kmeans_topics(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8) -> DataFrame:
+def kmeans_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8
+) -> DataFrame:
     """Divide all lines into `k` broad topics, whose centres are stored in `<output>/centres`."""
     topics = kmeans.kmeans_topics(indexed_corpus(spark, data_dir), k)
     publish(topics.centres, f"{output_folder(spark, output)}/centres")
@@ -31,13 +33,19 @@ def classify_lines(spark: SparkSession, data_dir: str, output: str | None = None
     """
     output, corpus = output_folder(spark, output), indexed_corpus(spark, data_dir)
     CentroidClassifier.fit(corpus, labels(spark, data_dir, "train")).save(f"{output}/model")
-    predictions = publish(CentroidClassifier.load(spark, f"{output}/model").predict(corpus), f"{output}/predictions")
-    report = publish(classifier.accuracy(predictions, labels(spark, data_dir, "test")), f"{output}/accuracy")
+    predictions = publish(
+        CentroidClassifier.load(spark, f"{output}/model").predict(corpus), f"{output}/predictions"
+    )
+    report = publish(
+        classifier.accuracy(predictions, labels(spark, data_dir, "test")), f"{output}/accuracy"
+    )
     log.info("On %s test lines the accuracy is %s", *report.first())
     return predictions
 
 
-def latent_line_vectors(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 16) -> DataFrame:
+def latent_line_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 16
+) -> DataFrame:
     """Compress every line into `k` numbers; the directions are stored in `<output>/directions`."""
     space = latent.latent_vectors(indexed_corpus(spark, data_dir), k)
     publish(space.directions, f"{output_folder(spark, output)}/directions")
@@ -45,7 +53,9 @@ def latent_line_vectors(spark: SparkSession, data_dir: str, output: str | None =
     return values.selectExpr("doc_id", "place + 1 AS component", "value")
 
 
-def topic_mixtures(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8) -> DataFrame:
+def topic_mixtures(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 8
+) -> DataFrame:
     """Every line's share of each of `k` topics, with the topic's most probable terms.
 
     The topics' whole distributions are stored in `<output>/topics`.
@@ -55,4 +65,6 @@ def topic_mixtures(spark: SparkSession, data_dir: str, output: str | None = None
     names = top_terms(topics, "topic", 5, "probability").groupBy("topic").agg(
         F.expr("array_join(sort_array(collect_list(struct(rank, term))).term, ' ') AS top_terms")
     )
-    return model.documents.join(F.broadcast(names), "topic", "left").select("doc_id", "topic", "share", "top_terms")
+    return model.documents.join(F.broadcast(names), "topic", "left").select(
+        "doc_id", "topic", "share", "top_terms"
+    )

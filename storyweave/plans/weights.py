@@ -15,7 +15,9 @@ from storyweave.sources.tables import publish, read_table
 
 def link_free_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line without its links."""
-    return weighting.drop_url_chunks(read_table(spark, data_dir, "corpus_lines")).select("doc_id", "kept_text")
+    return weighting.drop_url_chunks(read_table(spark, data_dir, "corpus_lines")).select(
+        "doc_id", "kept_text"
+    )
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,10 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line without its links, and its tokens."""
     lines = weighting.tokenize(weighting.drop_url_chunks(corpus_lines(spark, data_dir)))
     return lines.selectExpr(
-        "doc_id", "kept_text", "array_join(tokens, ' ') AS tokens", "bigint(size(tokens)) AS n_tokens"
+        "doc_id",
+        "kept_text",
+        "array_join(tokens, ' ') AS tokens",
+        "bigint(size(tokens)) AS n_tokens",
     )
 
 
@@ -59,7 +64,9 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every term in every line."""
-    return weighting.tfidf_weights(corpus_lines(spark, data_dir)).select("doc_id", "term", "tf", "idf", "weight")
+    return weighting.tfidf_weights(corpus_lines(spark, data_dir)).select(
+        "doc_id", "term", "tf", "idf", "weight"
+    )
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,9 @@ def weigh_fresh_lines(spark: SparkSession, data_dir: str, output: str | None = N
     path = f"{output_folder(spark, output)}/vocabulary"
     Vocabulary.fit(corpus_lines(spark, data_dir)).save(path)
     fresh = fresh_lines(spark, data_dir)
-    weights = Vocabulary.load(spark, path).weigh(weighting.term_frequency(fresh), n_weighed=fresh.count())
+    weights = Vocabulary.load(spark, path).weigh(
+        weighting.term_frequency(fresh), n_weighed=fresh.count()
+    )
     return weights.select("doc_id", "term", "known", "weight")
 
 

@@ -19,7 +19,7 @@ class FileSystem:
         return self._hadoop.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """The sorted entries of `folder`, without markers and hidden files; none if it is absent."""
+        """The sorted entries of `folder`, if it exists, without markers and hidden files."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))

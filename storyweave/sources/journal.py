@@ -44,7 +44,9 @@ def upsert(*keys: str, **aggregates: str) -> Merge:
     """The merge that keeps one row per `keys`, with SQL `aggregates` for the other columns."""
 
     def merge(changes: DataFrame) -> DataFrame:
-        return changes.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+        return changes.groupBy(*keys).agg(
+            *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+        )
 
     return merge
 
@@ -89,7 +91,7 @@ class Journal:
 
     @contextmanager
     def step(self) -> Iterator[Step]:
-        """Stage the next step, which must write every table, and commit it if the block succeeds."""
+        """Stage the next step, which must write every table, and commit it after the block."""
         step = Step(self, self.n_steps, f"{self.folder}/steps/_staging-{uuid.uuid4().hex}")
         yield step
         if missing := self.tables.keys() - step.written:

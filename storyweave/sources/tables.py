@@ -55,7 +55,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
         return scan
     n_bytes = sum(FileSystem(spark, file).size(file) for file in files)
     n_tasks = min(cores, n_bytes // MIN_BYTES_PER_CORE)
-    return scan.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * MAX_BYTES_PER_CORE else scan
+    return (
+        scan.repartition(n_tasks) if n_tasks > 1 and n_bytes < cores * MAX_BYTES_PER_CORE else scan
+    )
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -94,12 +96,15 @@ def publish(frame: DataFrame, path: str) -> DataFrame:
 
 
 def publish_together(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace `folder` with one that holds all `tables` under their names, and return them stored."""
+    """Replace `folder` with one that holds all `tables` by name, and return them stored."""
     spark = next(iter(tables.values())).sparkSession
     with replacing(spark, folder) as staged:
         for name, frame in tables.items():
             frame.write.parquet(f"{staged}/{name}")
-    return {name: spark.read.schema(frame.schema).parquet(f"{folder}/{name}") for name, frame in tables.items()}
+    return {
+        name: spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+        for name, frame in tables.items()
+    }
 
 
 def publish_partitions(

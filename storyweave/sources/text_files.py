@@ -20,7 +20,10 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write the `text` column as UTF-8 lines, without quoting or trimming, to a new folder."""
-    # A text that begins with U+FEFF would lose it as a file's first line; a carriage return guards it.
+    # A text that begins with U+FEFF would lose it as a file's first line; a carriage return guards
+    # it.
     guarded = f"if(startswith(text, '{BYTE_ORDER_MARK}'), concat(chr(13), text), text)"
     partitions = [partition_by] if partition_by else []
-    lines.selectExpr(guarded, *partitions).write.partitionBy(*partitions).text(folder, lineSep=LINE_END)
+    lines.selectExpr(guarded, *partitions).write.partitionBy(*partitions).text(
+        folder, lineSep=LINE_END
+    )

@@ -28,7 +28,9 @@ class FeedIngest:
         self.spark, self.folder = spark, folder
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        messages = parse_feed(stream).withColumn("payload", F.expr("if(kind = 'bad', payload, NULL)"))
+        messages = parse_feed(stream).withColumn(
+            "payload", F.expr("if(kind = 'bad', payload, NULL)")
+        )
         writer = messages.writeStream.format("parquet").partitionBy("kind")
         return triggered(writer, self.folder, every).start(f"{self.folder}/messages")
 
@@ -52,16 +54,23 @@ def _earliest_delivery(deliveries: DataFrame) -> DataFrame:
         F.expr("min(struct(received_at, user_id, created_at, text)) AS first"),
         F.expr("sum(n_deliveries) AS n_deliveries"),
     )
-    return merged.select("post_id", "first.user_id", "first.created_at", "first.received_at", "first.text", "n_deliveries")
+    return merged.select(
+        "post_id",
+        "first.user_id",
+        "first.created_at",
+        "first.received_at",
+        "first.text",
+        "n_deliveries",
+    )
 
 
 class PostArchive(StreamJob):
-    """One row per cleaned post: its earliest delivery, however late that is read, and their count."""
+    """One row per cleaned post: its earliest delivery, however late it is read, and a count."""
 
     tables = {
         "posts": Table(
-            "post_id bigint, user_id bigint, created_at timestamp, received_at timestamp, text string,"
-            " n_deliveries bigint",
+            "post_id bigint, user_id bigint, created_at timestamp, received_at timestamp,"
+            " text string, n_deliveries bigint",
             _earliest_delivery,
         )
     }
@@ -88,7 +97,8 @@ class CurrentPosts(StreamJob):
 
     tables = {
         "posts": Table(
-            "post_id bigint, feed_offset bigint, text string, lang string, is_deleted boolean", _deciding_message
+            "post_id bigint, feed_offset bigint, text string, lang string, is_deleted boolean",
+            _deciding_message,
         )
     }
 

@@ -48,8 +48,12 @@ class GraphClusters(StreamJob):
         ends = materialize(ends, "contracted")
         merges = connected_components(ends.selectExpr("0 AS layer", "src", "dst"), n_links)
 
-        gained = ends.selectExpr("stack(2, a, src, b, dst) AS (id, component)", "bigint(a != b) AS degree")
-        skew = {"spread_by": "id", "heaviest": 2 * (n_links + self.journal.changes("links").count())}
+        gained = ends.selectExpr(
+            "stack(2, a, src, b, dst) AS (id, component)", "bigint(a != b) AS degree"
+        )
+        skew = {
+            "spread_by": "id", "heaviest": 2 * (n_links + self.journal.changes("links").count())
+        }
         touched = lookup(known, gained.select("component").distinct(), ["component"], **skew)
         degrees = gained.union(touched.select(gained.columns)).groupBy("id", "component")
         merged = lookup(
@@ -59,7 +63,9 @@ class GraphClusters(StreamJob):
             "left",
             **skew,
         )
-        nodes = materialize(merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged"), "touched")
+        nodes = materialize(
+            merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged"), "touched"
+        )
         names = nodes.groupBy("merged").agg(
             F.expr("coalesce(min(if(degree > 1, id, NULL)), min(id)) AS component"),
             F.expr("max(degree) > 1 AS is_clustered"),

@@ -13,7 +13,14 @@ from storyweave.sources.journal import Step, Table, upsert
 from storyweave.sources.tables import empty_table
 from storyweave.sources.text_files import read_lines, write_lines
 from storyweave.streaming.job import StreamJob
-from storyweave.streaming.ledger import BATCH, BATCH_SECONDS, BATCH_START, DEFAULT_QUOTA, PREVIEWS, running_total
+from storyweave.streaming.ledger import (
+    BATCH,
+    BATCH_SECONDS,
+    BATCH_START,
+    DEFAULT_QUOTA,
+    PREVIEWS,
+    running_total,
+)
 
 
 class Collector(StreamJob):
@@ -45,12 +52,20 @@ class Collector(StreamJob):
         return f"{self.prefix}-*[0-9]"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_posts(filter_keywords(stream, self.keywords), self.lang).select("received_at", "post_id", "text")
+        return clean_posts(filter_keywords(stream, self.keywords), self.lang).select(
+            "received_at", "post_id", "text"
+        )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         counted = Observation()
-        write_lines(batch.observe(counted, F.expr("count(*) AS n")), f"{step.folder}/lines/folder={step.number}")
-        step.write("ledger", self.spark.sql(f"SELECT {step.number}L AS batch, {counted.get['n']}L AS n_posts"))
+        write_lines(
+            batch.observe(counted, F.expr("count(*) AS n")),
+            f"{step.folder}/lines/folder={step.number}",
+        )
+        step.write(
+            "ledger",
+            self.spark.sql(f"SELECT {step.number}L AS batch, {counted.get['n']}L AS n_posts"),
+        )
         step.write("previews", batch.selectExpr("*", f"{step.number}L AS batch"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,13 +105,17 @@ class QuotaCollector(Collector):
     stored whole: the collection is closed only when a post of a later batch shows up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str, quota: int = DEFAULT_QUOTA, **choice):
+    def __init__(
+        self, spark: SparkSession, folder: str, prefix: str, quota: int = DEFAULT_QUOTA, **choice
+    ):
         super().__init__(spark, folder, prefix, **choice)
         self.quota, self._finished = quota, Event()
 
     @property
     def is_closed(self) -> bool:
-        return self.journal.files.exists(f"{self.journal.step_folder(self.journal.n_steps - 1)}/closed")
+        return self.journal.files.exists(
+            f"{self.journal.step_folder(self.journal.n_steps - 1)}/closed"
+        )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         posts = batch.selectExpr("*", BATCH, "1L AS n_posts")
@@ -107,7 +126,9 @@ class QuotaCollector(Collector):
             posts = posts.where(f"batch <= {last}")
             self.journal.files.make_folder(f"{step.folder}/closed")
         named = posts.selectExpr("text", f"batch * {BATCH_SECONDS * 1000} AS folder")
-        write_lines(named.hint("rebalance", "folder"), f"{step.folder}/lines", partition_by="folder")
+        write_lines(
+            named.hint("rebalance", "folder"), f"{step.folder}/lines", partition_by="folder"
+        )
         step.write("ledger", posts)
         step.write("previews", posts)
 
@@ -133,4 +154,6 @@ class QuotaCollector(Collector):
         """(batch_start, text, batch_posts, total) for every line read back from the folders."""
         millis = "bigint(regexp_extract(file, '[^-]-(-?[0-9]+)/[^/]*$'))"
         lines = super().result().selectExpr("text", f"{millis} DIV {BATCH_SECONDS * 1000} AS batch")
-        return lines.join(self.ledger(), "batch").selectExpr(BATCH_START, "text", "n_posts AS batch_posts", "total")
+        return lines.join(self.ledger(), "batch").selectExpr(
+            BATCH_START, "text", "n_posts AS batch_posts", "total"
+        )

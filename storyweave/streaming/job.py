@@ -13,7 +13,7 @@ from storyweave.sources.scratch import scratch_scope
 
 
 def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
-    """Checkpoint in `folder`, and run `every` interval or, without one, until the input is used up."""
+    """Checkpoint in `folder`, and run `every` interval or else until the input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
 

@@ -22,10 +22,14 @@ BATCH_START = f"{numbered_window_start('batch', BATCH_SECONDS)} AS batch_start"
 
 def first_posts(posts: DataFrame) -> DataFrame:
     """The posts of each `batch` that arrived first, numbered in `position`."""
-    return top_per_group(posts.drop("position"), "batch", "received_at, post_id", PREVIEW_SIZE, "position")
+    return top_per_group(
+        posts.drop("position"), "batch", "received_at, post_id", PREVIEW_SIZE, "position"
+    )
 
 
-PREVIEWS = Table("batch bigint, position int, received_at timestamp, post_id bigint, text string", first_posts)
+PREVIEWS = Table(
+    "batch bigint, position int, received_at timestamp, post_id bigint, text string", first_posts
+)
 
 
 def running_total(ledger: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
@@ -52,9 +56,11 @@ class BatchLedger(StreamJob):
         step.write("ledger", batch)
 
     def result(self, quota: int = DEFAULT_QUOTA) -> DataFrame:
-        """(batch_start, n_received, n_posts, total, quota_passed), batches without rows included."""
+        """(batch_start, n_received, n_posts, total, quota_passed), empty batches included."""
         counts = self.journal.changes("ledger")
-        first, stop = counts.selectExpr("coalesce(min(batch), 0)", "coalesce(max(batch) + 1, 0)").first()
+        first, stop = counts.selectExpr(
+            "coalesce(min(batch), 0)", "coalesce(max(batch) + 1, 0)"
+        ).first()
         every = self.spark.range(first, stop).selectExpr("id", "0", "0")
         ledger = running_total(self.tables["ledger"].merge(counts.union(every)), quota)
         return ledger.selectExpr(BATCH_START, "n_received", "n_posts", "total", "quota_passed")

@@ -1,7 +1,7 @@
 """Queries that run a streaming job over a whole input table and return its final result.
 
-The job's tables and checkpoint go to `output`; calling a query again with the same folder resumes it
-with the files that have arrived since.
+The job's tables and checkpoint go to `output`; calling a query again with the same folder resumes
+it with the files that have arrived since.
 """
 
 from __future__ import annotations
@@ -18,71 +18,119 @@ from storyweave.streaming.archive import CurrentPosts, FeedIngest, PostArchive
 from storyweave.streaming.job import triggered
 from storyweave.streaming.ledger import BatchLedger, BatchPreview
 from storyweave.streaming.routing import ClusterRouter, FirstMentions, FrozenIndex
-from storyweave.streaming.terms import DocumentFrequencies, FrequentTerms, PopularHashtags, TermBursts
+from storyweave.streaming.terms import (
+    DocumentFrequencies,
+    FrequentTerms,
+    PopularHashtags,
+    TermBursts,
+)
 
 
 def read_post_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the post stream against its schema and land every delivery in `<output>/posts`."""
     output, posts = output_folder(spark, output), stream_table(spark, data_dir, "posts")
-    triggered(posts.writeStream.format("parquet"), output, None).start(f"{output}/posts").awaitTermination()
+    triggered(posts.writeStream.format("parquet"), output, None).start(
+        f"{output}/posts"
+    ).awaitTermination()
     landed = spark.read.schema(posts.schema).parquet(f"{output}/posts")
     return landed.selectExpr("* EXCEPT (reposted)", "reposted.text AS reposted_text")
 
 
 def ingest_post_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the raw messages, store the typed posts and set broken messages aside."""
-    messages = FeedIngest(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "post_feed"))
-    return messages.select("feed_offset", "kind", "post_id", "text", "lang", "is_repost", "is_reposted", "reposted_text")
-
-
-def collect_then_cluster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    messages = FeedIngest(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "post_feed")
+    )
+    return messages.select(
+        "feed_offset",
+        "kind",
+        "post_id",
+        "text",
+        "lang",
+        "is_repost",
+        "is_reposted",
+        "reposted_text",
+    )
+
+
+def collect_then_cluster(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The whole application: from raw messages to text folders to a cluster report."""
     feed = stream_table(spark, data_dir, "post_feed")
     return text_files.collect_then_cluster(feed, output_folder(spark, output)).drop("is_core")
 
 
-def stream_apply_deletions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_apply_deletions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The posts of the feed after all its edits and deletion notices."""
-    return CurrentPosts(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "post_feed"))
+    return CurrentPosts(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "post_feed")
+    )
 
 
 def stream_post_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per post, although posts are delivered more than once."""
-    return PostArchive(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return PostArchive(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Posts per two-second batch, the running total and whether the quota is passed."""
-    return BatchLedger(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return BatchLedger(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
-def stream_batch_preview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_batch_preview(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The first ten cleaned posts of every two-second batch."""
-    return BatchPreview(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return BatchPreview(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
-def stream_document_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_document_frequency(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The df and idf of every term in the stream."""
-    return DocumentFrequencies(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return DocumentFrequencies(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
-def approx_frequent_terms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_frequent_terms(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The most common terms of the stream, tracked in bounded memory."""
-    return FrequentTerms(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return FrequentTerms(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
-def stream_popular_hashtags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_popular_hashtags(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The ten most used hashtags in sliding windows."""
-    return PopularHashtags(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return PopularHashtags(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
 def stream_term_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The terms whose use jumps from one window to the next."""
-    return TermBursts(spark, output_folder(spark, output)).run(stream_table(spark, data_dir, "posts"))
+    return TermBursts(spark, output_folder(spark, output)).run(
+        stream_table(spark, data_dir, "posts")
+    )
 
 
-def stream_assign_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Route each post to a cluster of the corpus, whose seeds are stored once in `<output>/seeds`."""
+def stream_assign_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Route each post to a cluster of the corpus, whose seeds are kept in `<output>/seeds`."""
     output = output_folder(spark, output)
     if not FileSystem(spark, output).exists(f"{output}/seeds"):
         FrozenIndex.of_seeds(cluster_texts(corpus_lines(spark, data_dir))).save(f"{output}/seeds")
@@ -90,8 +138,12 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str, output: str | Non
     return router.run(stream_table(spark, data_dir, "posts"))
 
 
-def stream_first_mentions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_first_mentions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Whether each fresh line resembles anything seen before."""
     corpus = indexed_corpus(spark, data_dir)
-    job = FirstMentions(spark, output_folder(spark, output), FrozenIndex(corpus.vocabulary, corpus.vectors))
+    job = FirstMentions(
+        spark, output_folder(spark, output), FrozenIndex(corpus.vocabulary, corpus.vectors)
+    )
     return job.run(stream_table(spark, data_dir, "fresh_lines"))

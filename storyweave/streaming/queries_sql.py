@@ -56,7 +56,8 @@ STREAM_APPLY_DELETIONS = statement(
 STREAM_POST_ARCHIVE = f"""
     SELECT post_id, user_id, created_at, received_at, text,
            count(*) OVER (PARTITION BY post_id) AS n_deliveries
-    FROM {sql.cleaned()} QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1"""
+    FROM {sql.cleaned()}
+    QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1"""
 
 STREAM_BATCH_LEDGER = statement(
     f"""counts AS (

@@ -45,15 +45,19 @@ class FrozenIndex:
 
 
 class ClusterRouter(StreamJob):
-    """Assigns each cleaned post to the earliest seed that it neighbours, as a corpus line would be."""
+    """Assigns each cleaned post to the earliest seed that it neighbours, like a corpus line."""
 
     tables = {
         "assignments": Table(
-            "post_id bigint, received_at timestamp, n_seeds bigint, cluster_id bigint, score double", append
+            "post_id bigint, received_at timestamp, n_seeds bigint, cluster_id bigint,"
+            " score double",
+            append,
         )
     }
 
-    def __init__(self, spark: SparkSession, folder: str, seeds: FrozenIndex, eps: float = DEFAULT_EPS):
+    def __init__(
+        self, spark: SparkSession, folder: str, seeds: FrozenIndex, eps: float = DEFAULT_EPS
+    ):
         super().__init__(spark, folder)
         self.seeds, self.eps = seeds, eps
 
@@ -61,11 +65,17 @@ class ClusterRouter(StreamJob):
         return clean_posts(stream).select("post_id", "received_at", "text")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        rows = materialize(batch.selectExpr("*", "monotonically_increasing_id() AS doc_id"), "batch")
+        rows = materialize(
+            batch.selectExpr("*", "monotonically_increasing_id() AS doc_id"), "batch"
+        )
         posts = index_corpus(rows, self.seeds.vocabulary)
-        matches = similar_between(posts.vectors, self.seeds.vectors, self.eps).groupBy(F.expr("src AS id"))
+        matches = similar_between(posts.vectors, self.seeds.vectors, self.eps).groupBy(
+            F.expr("src AS id")
+        )
         best = matches.agg(
-            F.expr("count(*) AS n_seeds"), F.expr("min(dst) AS cluster_id"), F.expr("min_by(score, dst) AS score")
+            F.expr("count(*) AS n_seeds"),
+            F.expr("min(dst) AS cluster_id"),
+            F.expr("min_by(score, dst) AS score"),
         )
         step.write("assignments", posts.copies.per_document(best).fillna(0, "n_seeds"))
 
@@ -85,11 +95,18 @@ class FirstMentions(StreamJob):
         "vectors": Table(Vectors.SCHEMA, append),
         "verdicts": Table(
             "doc_id bigint, n_corpus bigint, n_earlier bigint, has_weight boolean",
-            upsert("doc_id", n_corpus="sum(n_corpus)", n_earlier="sum(n_earlier)", has_weight="any(has_weight)"),
+            upsert(
+                "doc_id",
+                n_corpus="sum(n_corpus)",
+                n_earlier="sum(n_earlier)",
+                has_weight="any(has_weight)",
+            ),
         ),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, corpus: FrozenIndex, eps: float = DEFAULT_EPS):
+    def __init__(
+        self, spark: SparkSession, folder: str, corpus: FrozenIndex, eps: float = DEFAULT_EPS
+    ):
         super().__init__(spark, folder)
         self.corpus, self.eps = corpus, eps
 
@@ -100,7 +117,9 @@ class FirstMentions(StreamJob):
         new_lines = step.write("lines", new.copies.members())
         step.write("vectors", new.vectors.frame)
 
-        matches = similar_between(new.vectors, self.corpus.vectors, self.eps).select("src", "dst_copies")
+        matches = similar_between(new.vectors, self.corpus.vectors, self.eps).select(
+            "src", "dst_copies"
+        )
         in_corpus = new.vectors.frame.selectExpr("id", "0L AS n").union(matches).groupBy("id")
         opened = new.copies.per_document(in_corpus.agg(F.expr("sum(n) AS n"))).selectExpr(
             "doc_id", "coalesce(n, 0) AS n_corpus", "0L AS n_earlier", "n IS NOT NULL AS has_weight"
@@ -111,9 +130,13 @@ class FirstMentions(StreamJob):
             old_vectors = Vectors.of_stored(self.journal.read("vectors"))
             edges = edges.union(similar_between(new.vectors, old_vectors, self.eps))
         loops = new.vectors.frame.where("copies > 1").select("id", "id", "copies", "copies")
-        lines = new_lines.selectExpr("*", "true AS is_new").union(old_lines.selectExpr("*", "false"))
+        lines = new_lines.selectExpr("*", "true AS is_new").union(
+            old_lines.selectExpr("*", "false")
+        )
         earlier = _count_earlier(lines, edges.select(*ENDS).union(loops))
-        step.write("verdicts", opened.union(earlier.selectExpr("doc_id", "0", "n_earlier", "false")))
+        step.write(
+            "verdicts", opened.union(earlier.selectExpr("doc_id", "0", "n_earlier", "false"))
+        )
 
     def result(self) -> DataFrame:
         """(doc_id, n_corpus, n_earlier, is_first)."""
@@ -133,7 +156,9 @@ def _count_earlier(lines: DataFrame, edges: DataFrame) -> DataFrame:
         "if(src_copies < dst_copies, dst, src) AS host",
         "greatest(src_copies, dst_copies) AS copies",
     )
-    present = oriented.selectExpr("explode(array(visitor, host)) AS id", "host", "copies").distinct()
+    present = oriented.selectExpr(
+        "explode(array(visitor, host)) AS id", "host", "copies"
+    ).distinct()
     present, seen = measure(present, "visits", most_copies="coalesce(max(copies), 0)")
     events = lookup(lines, present, ["id"], spread_by="doc_id", heaviest=seen["most_copies"])
     counts = {"n_residents": "int(id = host)", "n_visitors": "int(id != host)"}

@@ -24,8 +24,9 @@ from storyweave.streaming.job import StreamJob
 class Fading:
     """A post's mass starts at 1 and halves every `half_life` seconds of `received_at`.
 
-    Whatever has less mass than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest terms
-    of its centre, absorbs what overlaps it by more than `eps`, and is a story from `min_mass` on.
+    Whatever has less mass than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest
+    terms of its centre, absorbs what overlaps it by more than `eps`, and is a story from `min_mass`
+    on.
     """
 
     half_life: int = 1800
@@ -35,7 +36,7 @@ class Fading:
     min_mass: float = 1.5
 
     def factor(self, since: str, now: int) -> str:
-        """SQL for what is left at `now`, in epoch microseconds, of a weight at the instant `since`."""
+        """SQL for the part of a mass at `since` that is left at `now`, in epoch microseconds."""
         return f"pow(0.5D, ({now} - unix_micros({since})) / {double(self.half_life * 1e6)})"
 
 
@@ -45,7 +46,8 @@ class LiveStories(StreamJob):
     In every micro-batch, the live clusters and the new posts are grouped around the heaviest among
     them, which keeps its id. All masses together stay below 1.5 half-lives' worth of posts, and
     each kept cluster or term has at least `floor`. So the state is bounded by the rate of the
-    stream, however long it runs. A post that is delivered again in a later micro-batch counts again.
+    stream, however long it runs. A post that is delivered again in a later micro-batch counts
+    again.
     """
 
     tables = {
@@ -68,16 +70,23 @@ class LiveStories(StreamJob):
         instants = terms.select("as_of").union(batch.select("received_at"))
         now = instants.selectExpr("coalesce(max(unix_micros(as_of)), 0)").first()[0]
         faded = F.expr(f"mass * {self.fading.factor('as_of', now)}")
-        clusters, terms = (each.withColumn("mass", faded).drop("as_of") for each in (clusters, terms))
+        clusters, terms = (
+            each.withColumn("mass", faded).drop("as_of") for each in (clusters, terms)
+        )
         arrivals = materialize(self._arrivals(batch, clusters, now), "arrivals")
 
         # The empty term is in every post, so its mass stands for N.
-        is_alive, as_of = f"mass >= {double(self.fading.floor)}", f"timestamp_micros({now}) AS as_of"
+        is_alive, as_of = (
+            f"mass >= {double(self.fading.floor)}",
+            f"timestamp_micros({now}) AS as_of",
+        )
         mentions = arrivals.selectExpr("explode(array_append(centre.term, ''))", "mass")
         sums = terms.union(mentions).groupBy("term").agg(F.expr("sum(mass) AS mass"))
         terms = step.write("terms", sums.where(is_alive).selectExpr("*", as_of))
         frequencies = terms.selectExpr("term", f"bigint(ceil({ranked('mass')})) AS df")
-        vocabulary = Vocabulary(frequencies, frequencies.selectExpr("coalesce(max(df), 0) + 1").first()[0])
+        vocabulary = Vocabulary(
+            frequencies, frequencies.selectExpr("coalesce(max(df), 0) + 1").first()[0]
+        )
 
         points = clusters.where(is_alive).unionByName(arrivals)
         step.write("clusters", self._absorb(points, vocabulary).selectExpr("*", as_of))
@@ -103,12 +112,16 @@ class LiveStories(StreamJob):
         nodes = points.selectExpr("id", "1L AS copies", f"{ranked('mass')} AS mass")
         graph = Graph(nodes, *materialize_counted(edges, "edges"))
         homes = one_hop_clusters(graph, min_pts=1, priority="-mass").select("id", "cluster_id")
-        members = materialize(points.join(homes, "id").withColumn("id", F.col("cluster_id")), "members")
+        members = materialize(
+            points.join(homes, "id").withColumn("id", F.col("cluster_id")), "members"
+        )
 
         cells = members.selectExpr("id", "mass", "inline(centre)")
         sums = cells.groupBy("id", "term").agg(F.expr("sum(mass * tf) AS tf"))
         heaviest = top_terms(vocabulary.weigh(sums, "id"), "id", self.fading.centre_terms)
-        centres = heaviest.groupBy("id").agg(F.expr("sort_array(collect_list(struct(rank, term, tf))) AS sums"))
+        centres = heaviest.groupBy("id").agg(
+            F.expr("sort_array(collect_list(struct(rank, term, tf))) AS sums")
+        )
         totals = members.groupBy("id").agg(
             F.expr("sum(mass) AS mass"),
             F.expr("sum(n_posts) AS n_posts"),
@@ -122,4 +135,6 @@ class LiveStories(StreamJob):
         """(cluster_id, mass, n_posts, first_seen, last_seen, top_terms) for the live stories."""
         stories = self.journal.read("clusters").where(f"mass >= {double(self.fading.min_mass)}")
         name = "array_join(slice(centre.term, 1, 5), ' ') AS top_terms"
-        return stories.selectExpr("id AS cluster_id", "mass", "n_posts", "first_seen", "last_seen", name)
+        return stories.selectExpr(
+            "id AS cluster_id", "mass", "n_posts", "first_seen", "last_seen", name
+        )

@@ -29,12 +29,15 @@ class DocumentFrequencies(StreamJob):
 
     tables = {
         "terms": Table(
-            "term string, df bigint, first_seen timestamp", upsert("term", df="sum(df)", first_seen="min(first_seen)")
+            "term string, df bigint, first_seen timestamp",
+            upsert("term", df="sum(df)", first_seen="min(first_seen)"),
         )
     }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_posts(stream).selectExpr(_TERMS_AND_DOCUMENT, "1L AS df", "received_at AS first_seen")
+        return clean_posts(stream).selectExpr(
+            _TERMS_AND_DOCUMENT, "1L AS df", "received_at AS first_seen"
+        )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         step.write("terms", batch)
@@ -55,7 +58,9 @@ class FrequentTerms(StreamJob):
 
     tables = {"counters": Table("term string, df bigint")}
 
-    def __init__(self, spark: SparkSession, folder: str, min_share: float = 0.01, error: float = 0.001):
+    def __init__(
+        self, spark: SparkSession, folder: str, min_share: float = 0.01, error: float = 0.001
+    ):
         super().__init__(spark, folder)
         self.min_share, self.error = min_share, error
 
@@ -66,7 +71,11 @@ class FrequentTerms(StreamJob):
         return math.floor(self.error * n_docs)
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        both = self.journal.read("counters").selectExpr("*", "df AS before").union(batch.selectExpr("*", "0"))
+        both = (
+            self.journal.read("counters")
+            .selectExpr("*", "df AS before")
+            .union(batch.selectExpr("*", "0"))
+        )
         counters, seen = measure(
             both.groupBy("term").agg(F.expr("sum(df) AS df"), F.expr("sum(before) AS before")),
             "counters",
@@ -74,13 +83,18 @@ class FrequentTerms(StreamJob):
             after="coalesce(max(if(term = '', df, 0)), 0)",
         )
         drop = self._decrements(seen["after"]) - self._decrements(seen["before"])
-        step.write("counters", counters.selectExpr("term", f"df - if(term = '', 0, {drop}) AS df").where("df > 0"))
+        step.write(
+            "counters",
+            counters.selectExpr("term", f"df - if(term = '', 0, {drop}) AS df").where("df > 0"),
+        )
 
     def result(self) -> DataFrame:
         """(term, df, n_docs). The decrements are added back: `df` is exact for a steady term."""
         counters = self.journal.read("counters")
         n_docs = _n_docs(counters)
-        estimates = counters.selectExpr("term", f"df + {self._decrements(n_docs)} AS df", f"{n_docs}L AS n_docs")
+        estimates = counters.selectExpr(
+            "term", f"df + {self._decrements(n_docs)} AS df", f"{n_docs}L AS n_docs"
+        )
         return estimates.where(f"term != '' AND df >= {self.min_share} * n_docs")
 
 
@@ -93,7 +107,8 @@ class WindowCounts(StreamJob):
 
     tables = {
         "counts": Table(
-            "window_start timestamp, term string, n_posts bigint", upsert("window_start", "term", n_posts="max(n_posts)")
+            "window_start timestamp, term string, n_posts bigint",
+            upsert("window_start", "term", n_posts="max(n_posts)"),
         )
     }
     output_mode = "update"
@@ -112,9 +127,13 @@ class WindowCounts(StreamJob):
         if self.lateness:
             posts = posts.withWatermark("created_at", self.lateness)
         mentions = posts.select(
-            "post_id", F.window("created_at", self.window, self.slide), F.expr(f"explode({self.terms()}) AS term")
+            "post_id",
+            F.window("created_at", self.window, self.slide),
+            F.expr(f"explode({self.terms()}) AS term"),
+        )
+        return (
+            mentions.dropDuplicates().groupBy("window", "term").agg(F.expr("count(*) AS n_posts"))
         )
-        return mentions.dropDuplicates().groupBy("window", "term").agg(F.expr("count(*) AS n_posts"))
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         step.write("counts", batch.selectExpr("window.start AS window_start", "term", "n_posts"))
@@ -126,7 +145,8 @@ class PopularHashtags(WindowCounts):
     slide = "5 minutes"
 
     def terms(self) -> str:
-        return f"if(contains(text, '#'), filter({text.terms('text')}, term -> {text.is_hashtag('term')}), NULL)"
+        hashtags = f"filter({text.terms('text')}, term -> {text.is_hashtag('term')})"
+        return f"if(contains(text, '#'), {hashtags}, NULL)"
 
     def result(self, k: int = 10) -> DataFrame:
         """(window_start, rank, hashtag, n_posts)."""
@@ -143,6 +163,10 @@ class TermBursts(WindowCounts):
     def result(self, min_posts: int = 5, growth: int = 3) -> DataFrame:
         """(window_start, term, n_posts, n_before) where `n_posts` is above `growth * n_before`."""
         counts = self.journal.read("counts")
-        before = counts.selectExpr(f"window_start + INTERVAL {self.window} AS window_start", "term", "n_posts AS n_before")
-        compared = counts.where(f"n_posts >= {min_posts}").join(before, ["window_start", "term"], "left")
+        before = counts.selectExpr(
+            f"window_start + INTERVAL {self.window} AS window_start", "term", "n_posts AS n_before"
+        )
+        compared = counts.where(f"n_posts >= {min_posts}").join(
+            before, ["window_start", "term"], "left"
+        )
         return compared.fillna(0, "n_before").where(f"n_posts > {growth} * n_before")

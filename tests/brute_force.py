@@ -19,7 +19,9 @@ def tokens(text: str | None) -> list[str]:
     return [run.lower() for run in re.findall("[A-Za-z|^#]{2,}", kept)]
 
 
-def vectors(texts: dict[int, str | None], corpus: dict[int, str] | None = None) -> dict[int, Vector]:
+def vectors(
+    texts: dict[int, str | None], corpus: dict[int, str] | None = None
+) -> dict[int, Vector]:
     """The TF-IDF vectors of `texts`, under the vocabulary of `corpus` if one is given."""
     corpus = texts if corpus is None else corpus
     df = Counter(term for text in corpus.values() for term in set(tokens(text)))
@@ -42,7 +44,9 @@ def score(a: Vector, b: Vector, metric: str = "overlap") -> float:
 
 
 def edges(weights: dict[int, Vector], eps: float = 0.2, metric: str = "overlap") -> list[tuple]:
-    pairs = ((a, b, score(weights[a], weights[b], metric)) for a, b in combinations(sorted(weights), 2))
+    pairs = (
+        (a, b, score(weights[a], weights[b], metric)) for a, b in combinations(sorted(weights), 2)
+    )
     return [pair for pair in pairs if pair[2] > eps]
 
 
@@ -60,12 +64,18 @@ def adjacency(links: Iterable[tuple], nodes: Iterable[int] = ()) -> Adjacency:
     return neighbors
 
 
-def text_graph(texts: dict[int, str | None], eps: float = 0.2, metric: str = "overlap") -> Adjacency:
+def text_graph(
+    texts: dict[int, str | None], eps: float = 0.2, metric: str = "overlap"
+) -> Adjacency:
     weights = vectors(texts)
-    return adjacency(edges(weights, eps, metric), (key for key in weights if any(weights[key].values())))
+    return adjacency(
+        edges(weights, eps, metric), (key for key in weights if any(weights[key].values()))
+    )
 
 
-def one_hop(neighbors: Adjacency, min_pts: int = 3, order: Callable | None = None) -> dict[int, int]:
+def one_hop(
+    neighbors: Adjacency, min_pts: int = 3, order: Callable | None = None
+) -> dict[int, int]:
     clusters: dict[int, int] = {}
     for node in sorted(neighbors, key=order):
         if node not in clusters and len(neighbors[node]) + 1 >= min_pts:

@@ -60,16 +60,21 @@ def random_links(seed: int = 0) -> list[tuple]:
 def post(post_id: int, second: float, text: str | None = "hello", **fields) -> dict:
     """A row of the table posts: by default an English original."""
     instants = {"created_at": at(second), "received_at": at(second)}
-    return {"post_id": post_id, "user_id": post_id % 7, "text": text, "lang": "en"} | instants | fields
+    return (
+        {"post_id": post_id, "user_id": post_id % 7, "text": text, "lang": "en"} | instants | fields
+    )
 
 
 def post_stream(n_posts: int = 120, seed: int = 0) -> list[dict]:
-    """Posts in order of arrival, with reposts, other languages, repeats and changed redeliveries."""
+    """Posts in order of arrival, with reposts, other languages, repeats and redeliveries."""
     rng, texts = random.Random(seed), list(story_corpus(seed=seed).values())
     posts = []
     for number in range(n_posts):
         row = post(number, number * 17.3, rng.choice([*texts, None, "two\nlines"]))
-        row |= {"lang": rng.choice(["en"] * 6 + ["fr", "EN", None]), "is_repost": rng.choice([False] * 5 + [True, None])}
+        row |= {
+            "lang": rng.choice(["en"] * 6 + ["fr", "EN", None]),
+            "is_repost": rng.choice([False] * 5 + [True, None]),
+        }
         posts.append(row)
         if rng.random() < 0.1:
             posts.append(row)

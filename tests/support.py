@@ -70,7 +70,9 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def as_if_large(spark: SparkSession, rows_per_task: int):
     """Settings under which small inputs take the paths that large ones do."""
-    return settings(spark, {ROWS_PER_TASK: rows_per_task, "spark.sql.autoBroadcastJoinThreshold": -1})
+    return settings(
+        spark, {ROWS_PER_TASK: rows_per_task, "spark.sql.autoBroadcastJoinThreshold": -1}
+    )
 
 
 def plan_of(result: DataFrame) -> str:

@@ -73,9 +73,20 @@ def test_a_stream_without_survivors_stores_nothing(spark, tmp_path, source):
 
 
 def test_collecting_json_by_language_and_keyword(spark, tmp_path, source):
-    posts = [post(1, 0, "le Chat", lang="fr"), post(2, 0, "le chien", lang="fr"), post(3, 0, "chat")]
-    (source.folder / "posts.json").write_text("\n".join(json.dumps(each, default=str) for each in posts))
-    folders = ["--source", str(source.folder), "--output", f"{tmp_path}/state", "--prefix", f"{tmp_path}/posts"]
+    posts = [
+        post(1, 0, "le Chat", lang="fr"), post(2, 0, "le chien", lang="fr"), post(3, 0, "chat")
+    ]
+    (source.folder / "posts.json").write_text(
+        "\n".join(json.dumps(each, default=str) for each in posts)
+    )
+    folders = [
+        "--source",
+        str(source.folder),
+        "--output",
+        f"{tmp_path}/state",
+        "--prefix",
+        f"{tmp_path}/posts",
+    ]
     main(["collect", *folders, "--format", "json", "--lang", "fr", "--keyword", "chat"])
     assert [path.read_text() for path in tmp_path.glob("posts-*/part*")] == ["le Chat\n"]
 
@@ -83,7 +94,8 @@ def test_collecting_json_by_language_and_keyword(spark, tmp_path, source):
 def test_a_second_run_collects_what_is_new_and_clusters_everything(spark, tmp_path):
     feed = Source(spark, tmp_path, "post_feed")
     messages = [
-        (key, at(key), json.dumps({"post_id": key, "text": text, "lang": "en"})) for key, text in SMALL_CORPUS.items()
+        (key, at(key), json.dumps({"post_id": key, "text": text, "lang": "en"}))
+        for key, text in SMALL_CORPUS.items()
     ]
     for part in (messages[:3], messages[3:]):
         feed.land([*part, (99, at(0), '{"delete":{"post_id":1}}')])

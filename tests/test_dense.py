@@ -17,14 +17,24 @@ ODD_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.
 def sample_vectors(n_groups: int) -> dict[int, list]:
     rng = np.random.default_rng(0)
     centres = [rng.normal(size=length) for length in [12] * n_groups + [3] * 4 + [1] * 2]
-    near = [(centre + rng.normal(0, 0.3, len(centre))) * rng.uniform(1, 9) for centre in centres for _ in range(8)]
+    near = [
+        (centre + rng.normal(0, 0.3, len(centre))) * rng.uniform(1, 9)
+        for centre in centres
+        for _ in range(8)
+    ]
     return dict(enumerate([vector.tolist() for vector in near + near[:3] * 4] + ODD_VECTORS * 2))
 
 
 def true_pairs(vectors: dict[int, list], eps: float) -> list[tuple]:
     usable = {key: np.array(each, float) for key, each in vectors.items() if each and any(each)}
-    units = {key: each / np.linalg.norm(each) for key, each in usable.items() if np.isfinite(each).all()}
-    pairs = ((a, b, float(x @ y)) for (a, x), (b, y) in combinations(units.items(), 2) if len(x) == len(y))
+    units = {
+        key: each / np.linalg.norm(each) for key, each in usable.items() if np.isfinite(each).all()
+    }
+    pairs = (
+        (a, b, float(x @ y))
+        for (a, x), (b, y) in combinations(units.items(), 2)
+        if len(x) == len(y)
+    )
     return [pair for pair in pairs if pair[2] > eps]
 
 
@@ -45,7 +55,9 @@ def test_norms(spark):
 
 
 def test_cosines_of_pairs(spark):
-    vectors = [[3.0, 4.0], [4.0, 3.0], [-3.0, -4.0], [0.0, 0.0], [1.0], [math.nan], [4e-200, 3e-200]]
+    vectors = [
+        [3.0, 4.0], [4.0, 3.0], [-3.0, -4.0], [0.0, 0.0], [1.0], [math.nan], [4e-200, 3e-200]
+    ]
     table = frame(spark, "dense_vectors", enumerate(vectors))
     pairs = frame(spark, "vector_pairs", [(0, 1), (0, None), *((0, key) for key in range(1, 8))])
     assert_same_rows(
@@ -68,7 +80,9 @@ def test_cosines_of_pairs(spark):
 def test_the_exact_join_finds_every_pair(spark, eps, rows_per_task):
     vectors = sample_vectors(40)
     with as_if_large(spark, rows_per_task):
-        assert_same_rows(found_pairs(spark, vectors, dense.cosine_graph, eps), true_pairs(vectors, eps))
+        assert_same_rows(
+            found_pairs(spark, vectors, dense.cosine_graph, eps), true_pairs(vectors, eps)
+        )
 
 
 def test_the_approximate_join_finds_nearly_every_pair(spark, monkeypatch):

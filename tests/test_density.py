@@ -40,7 +40,9 @@ def clusters(assignments, key="id"):
 )
 def test_small_graphs(spark, links, min_pts, one_hop, transitive):
     graph = graph_of(spark, links)
-    for method, expected in ((density.one_hop_clusters, one_hop), (density.dbscan_clusters, transitive)):
+    for method, expected in (
+        (density.one_hop_clusters, one_hop), (density.dbscan_clusters, transitive)
+    ):
         found = rows(method(graph, min_pts).select("id", "cluster_id"))
         assert "".join(str(cluster or "-") for _, cluster in found) == expected
 
@@ -63,8 +65,12 @@ def test_one_hop_with_the_densest_nodes_first(spark):
 
 def test_a_hub_whose_links_span_several_ranges(spark):
     # Every spoke is claimed by its own earlier neighbours, except the last, which claims the hub.
-    spokes = [[(n, 100 + n), (100 + n, 200 + n), (200 + n, 300 + n), (300 + n, 999)] for n in range(30)]
-    links = [link for spoke in spokes for link in spoke] + [(50, 150), (150, 350), (350, 999), (999, 1000)]
+    spokes = [
+        [(n, 100 + n), (100 + n, 200 + n), (200 + n, 300 + n), (300 + n, 999)] for n in range(30)
+    ]
+    links = [link for spoke in spokes for link in spoke] + [
+        (50, 150), (150, 350), (350, 999), (999, 1000)
+    ]
     with as_if_large(spark, 12):
         found = clusters(density.one_hop_clusters(graph_of(spark, links), min_pts=1))
     assert found == brute_force.one_hop(brute_force.adjacency(links), min_pts=1)
@@ -74,11 +80,15 @@ def test_a_hub_whose_links_span_several_ranges(spark):
 def test_layers_equal_separate_sequential_runs(spark, rows_per_task):
     links, sizes = random_links(seed=2), (1, 3, 4)
     with as_if_large(spark, rows_per_task):
-        layers = density.dbscan_layers(graph_of(spark, links), [density.Setting(min_pts=n) for n in sizes])
+        layers = density.dbscan_layers(
+            graph_of(spark, links), [density.Setting(min_pts=n) for n in sizes]
+        )
         found = rows(layers.where("role != 'noise'").select("layer", "id", "cluster_id"))
     neighbors = brute_force.adjacency(links)
     assert found == rows(
-        (layer, *pair) for layer, n in enumerate(sizes) for pair in brute_force.dbscan(neighbors, n).items()
+        (layer, *pair)
+        for layer, n in enumerate(sizes)
+        for pair in brute_force.dbscan(neighbors, n).items()
     )
 
 
@@ -86,20 +96,25 @@ def test_an_unfinished_iteration_fails(spark):
     graph = graph_of(spark, [(node, node + 1) for node in range(100)])
     with as_if_large(spark, 10):
         with pytest.raises(ConvergenceError):
-            connected_components(graph.edges.selectExpr("0 AS layer", "src", "dst"), 100, max_passes=1)
+            connected_components(
+                graph.edges.selectExpr("0 AS layer", "src", "dst"), 100, max_passes=1
+            )
         with pytest.raises(ConvergenceError):
             choose_seeds(graph, graph.nodes.selectExpr("id", "0 AS priority"), max_passes=1)
 
 
 def test_a_small_corpus(spark):
     clustering = cluster_texts(documents(spark, SMALL_CORPUS))
-    assert rows(clustering.members().select("doc_id", "cluster_id", "role", "size", "n_neighbors")) == [
-        (1, 1, "seed", 3, 3),
-        (2, 1, "member", 3, 4),
-        (3, 1, "member", 3, 3),
-        (4, 5, "member", 2, 2),
-        (5, 5, "seed", 2, 3),
-    ]
+    assert (
+        rows(clustering.members().select("doc_id", "cluster_id", "role", "size", "n_neighbors"))
+        == [
+            (1, 1, "seed", 3, 3),
+            (2, 1, "member", 3, 4),
+            (3, 1, "member", 3, 3),
+            (4, 5, "member", 2, 2),
+            (5, 5, "seed", 2, 3),
+        ]
+    )
     reasons = clustering.noise().select("doc_id", "reason")
     assert rows(reasons) == [(6, "isolated"), (7, "no_weight"), (8, "no_weight")]
 
@@ -107,10 +122,14 @@ def test_a_small_corpus(spark):
 @pytest.mark.parametrize("texts", [dict.fromkeys(range(3), "same words"), {1: None}, {}])
 def test_a_corpus_without_weights_is_all_noise(spark, texts):
     found = cluster_texts(documents(spark, texts), Parameters(min_pts=1)).documents()
-    assert rows(found.select("doc_id", "n_neighbors", "role")) == [(key, 0, "noise") for key in texts]
+    assert rows(found.select("doc_id", "n_neighbors", "role")) == [
+        (key, 0, "noise") for key in texts
+    ]
 
 
-@pytest.mark.parametrize("parameters, model", [(ONE_HOP, brute_force.one_hop), (TRANSITIVE, brute_force.dbscan)])
+@pytest.mark.parametrize(
+    "parameters, model", [(ONE_HOP, brute_force.one_hop), (TRANSITIVE, brute_force.dbscan)]
+)
 def test_a_third_of_the_corpus_is_one_text(spark, parameters, model):
     texts = story_corpus(200, seed=5)
     texts |= dict.fromkeys(range(2000, 2100), list(texts.values())[20])
@@ -121,7 +140,9 @@ def test_a_third_of_the_corpus_is_one_text(spark, parameters, model):
     assert clustering.graph.n_edges < 1000
 
 
-@pytest.mark.parametrize("wrong", [{"eps": 1}, {"eps": -0.1}, {"min_pts": 0}, {"metric": "x"}, {"expansion": "x"}])
+@pytest.mark.parametrize(
+    "wrong", [{"eps": 1}, {"eps": -0.1}, {"min_pts": 0}, {"metric": "x"}, {"expansion": "x"}]
+)
 def test_wrong_parameters_are_rejected(wrong):
     with pytest.raises(ValueError):
         Parameters(**wrong)

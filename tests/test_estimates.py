@@ -32,7 +32,9 @@ def test_approximate_clusters_lie_between_two_exact_ones(spark, true_edges):
     result = rows(clusters.approx_dbscan_clusters(spark, data_dir("sf0.01")))
     found = {key: cluster for key, cluster, _ in result if cluster is not None}
     loose, tight = (
-        brute_force.dbscan(brute_force.adjacency(pair for pair in true_edges if true_edges[pair] > eps))
+        brute_force.dbscan(
+            brute_force.adjacency(pair for pair in true_edges if true_edges[pair] > eps)
+        )
         for eps in (0.2, 0.3)
     )
     for finer, coarser in ((tight, found), (found, loose)):
@@ -43,25 +45,39 @@ def test_edge_counts_of_the_stored_corpus(spark, true_edges):
     counts = rows(neighbors.approx_edge_counts(spark, data_dir("sf0.01")))
     assert [str(eps) for eps, _, _ in counts] == ["0.2", "0.3", "0.4", "0.6", "0.8"]
     for eps, _, n_edges in counts:
-        assert n_edges == pytest.approx(sum(score > eps for score in true_edges.values()), rel=0.2, abs=20)
+        assert n_edges == pytest.approx(
+            sum(score > eps for score in true_edges.values()), rel=0.2, abs=20
+        )
 
 
 def test_a_sample_is_enough_where_edges_are_many(spark, monkeypatch):
     monkeypatch.setattr(estimates, "SAMPLE_EDGES", 300)
     texts = story_corpus(900)
     scores = [score for _, _, score in brute_force.edges(brute_force.vectors(texts))]
-    counts = estimates.estimate_edge_counts(index_corpus(documents(spark, texts)), [0.2, 0.8], relative_error=0.4)
+    counts = estimates.estimate_edge_counts(
+        index_corpus(documents(spark, texts)), [0.2, 0.8], relative_error=0.4
+    )
     assert counts[0.2] != len(scores)
-    assert counts == pytest.approx({eps: sum(score > eps for score in scores) for eps in counts}, rel=0.2)
+    assert counts == pytest.approx(
+        {eps: sum(score > eps for score in scores) for eps in counts}, rel=0.2
+    )
 
 
 def test_vocabulary_growth(spark):
     # The windows span several sections of the running union, and the first has no token.
     seconds = [0, 600, 200_000, 200_001, 900_000]
     terms = [[], WORDS[:700], WORDS[500:900], WORDS[:3], WORDS[800:]]
-    docs = frame(spark, "instant timestamp, text string", [(at(s), " ".join(t)) for s, t in zip(seconds, terms)])
+    docs = frame(
+        spark,
+        "instant timestamp, text string",
+        [(at(s), " ".join(t)) for s, t in zip(seconds, terms)],
+    )
     found = rows(estimates.vocabulary_growth(docs, "instant", 600))
     windows = [set(), set(terms[1]), {*terms[2], *terms[3]}, set(terms[4])]
-    assert [row[:2] for row in found] == [(at(0), 1), (at(600), 1), (at(199_800), 2), (at(900_000), 1)]
+    assert [row[:2] for row in found] == [
+        (at(0), 1), (at(600), 1), (at(199_800), 2), (at(900_000), 1)
+    ]
     assert [row[2] for row in found] == pytest.approx([len(each) for each in windows], rel=0.05)
-    assert [row[3] for row in found] == pytest.approx([len(each) for each in accumulate(windows, set.union)], rel=0.05)
+    assert [row[3] for row in found] == pytest.approx(
+        [len(each) for each in accumulate(windows, set.union)], rel=0.05
+    )

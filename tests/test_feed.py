@@ -43,7 +43,9 @@ KINDS = {
 
 
 def parsed(spark, payloads):
-    return parse_feed(frame(spark, "post_feed", [(n, at(0), each) for n, each in enumerate(payloads)]))
+    return parse_feed(
+        frame(spark, "post_feed", [(n, at(0), each) for n, each in enumerate(payloads)])
+    )
 
 
 def test_kinds(spark):
@@ -53,7 +55,9 @@ def test_kinds(spark):
 
 def test_only_posts_have_fields(spark):
     fields = r'"text":"a\n\u00e9\ud83d\ude00","lang":"en ","is_repost":true,"reposted":{"text":""}'
-    payloads = [f'{{"post_id":7,{fields}}}', f'{{"delete":{{"post_id":8}},{fields}}}', f"{{{fields}}}"]
+    payloads = [
+        f'{{"post_id":7,{fields}}}', f'{{"delete":{{"post_id":8}},{fields}}}', f"{{{fields}}}"
+    ]
     assert rows(parsed(spark, payloads).drop("received_at", "payload")) == [
         (0, "post", 7, "a\né😀", "en ", True, None, ""),
         (1, "delete", 8, None, None, None, None, None),

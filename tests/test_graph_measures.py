@@ -25,7 +25,9 @@ def most_stable(edges):
     levels = []
     for eps in THRESHOLDS:
         members = defaultdict(set)
-        for key, cluster in brute_force.dbscan(brute_force.adjacency(e for e in edges if e[2] > eps)).items():
+        for key, cluster in brute_force.dbscan(
+            brute_force.adjacency(e for e in edges if e[2] > eps)
+        ).items():
             members[cluster].add(key)
         levels.append(members)
     levels.append({})
@@ -39,7 +41,10 @@ def most_stable(edges):
         choices = [choose(level, child) for child in children]
         below = sum(value for value, _ in choices)
         if stability >= below:
-            return stability, [(key, name, THRESHOLDS[first], stability) for key in levels[first][name]]
+            return (
+                stability,
+                [(key, name, THRESHOLDS[first], stability) for key in levels[first][name]],
+            )
         return below, [row for _, chosen in choices for row in chosen]
 
     return [row for name in levels[0] for row in choose(0, name)[1]]
@@ -50,7 +55,9 @@ def test_stable_clusters_have_the_greatest_excess_of_mass(spark):
     bridged = ["north pole ice"] * 6 + ["south sea sun"] * 6 + ["ice sun apart"]
     texts = story_corpus(200) | dict(enumerate(bridged, start=2000))
     corpus = index_corpus(documents(spark, texts))
-    found = corpus.copies.per_document(stable_clusters(similarity_graph(corpus), THRESHOLDS), "inner")
+    found = corpus.copies.per_document(
+        stable_clusters(similarity_graph(corpus), THRESHOLDS), "inner"
+    )
     expected = most_stable(brute_force.edges(brute_force.vectors(texts)))
     assert len({eps for _, _, eps, _ in expected}) > 1
     assert_same_rows(found.select("doc_id", "cluster_id", "eps", "stability"), expected)
@@ -59,12 +66,18 @@ def test_stable_clusters_have_the_greatest_excess_of_mass(spark):
 def test_silhouettes_with_centres_too_long_for_a_row(spark):
     texts = story_corpus()
     clusters = brute_force.dbscan(brute_force.text_graph(texts, 0.5))
-    units, labels = brute_force.unit_matrix(texts)[0], np.array([clusters.get(key) for key in texts])
+    units, labels = (
+        brute_force.unit_matrix(texts)[0],
+        np.array([clusters.get(key) for key in texts]),
+    )
     distances, expected = 1 - units @ units.T, []
     for name in set(clusters.values()):
         own = distances[labels == name]
         a = own[:, labels == name].sum(axis=1) / (len(own) - 1)
-        b = np.min([own[:, labels == other].mean(axis=1) for other in {*clusters.values()} - {name}], axis=0)
+        b = np.min(
+            [own[:, labels == other].mean(axis=1) for other in {*clusters.values()} - {name}],
+            axis=0,
+        )
         silhouettes = (b - a) / np.maximum(a, b)
         expected.append((name, len(own), silhouettes.mean(), silhouettes.min()))
     clustering = cluster_texts(documents(spark, texts), Parameters(0.5, expansion="transitive"))
@@ -85,11 +98,15 @@ def test_centrality_solves_its_equation(spark, rows_per_task):
     for a, b, score in brute_force.edges(brute_force.vectors(texts)):
         scores[keys.index(a), keys.index(b)] = scores[keys.index(b), keys.index(a)] = score
     strengths = scores.sum(axis=0)
-    solution = np.linalg.solve(np.eye(len(keys)) - 0.85 * scores / np.maximum(strengths, 0.1), np.full(len(keys), 0.15))
+    solution = np.linalg.solve(
+        np.eye(len(keys)) - 0.85 * scores / np.maximum(strengths, 0.1), np.full(len(keys), 0.15)
+    )
     corpus = index_corpus(documents(spark, texts))
     graph = similarity_graph(corpus)
     with as_if_large(spark, rows_per_task):
-        found = corpus.copies.per_document(centrality(graph), "inner").select("doc_id", "strength", "centrality")
+        found = corpus.copies.per_document(centrality(graph), "inner").select(
+            "doc_id", "strength", "centrality"
+        )
         assert_same_rows(found, zip(keys, strengths.tolist(), solution.tolist()), tolerance=1e-7)
 
 
@@ -97,7 +114,11 @@ def test_centrality_solves_its_equation(spark, rows_per_task):
 def test_labels_spread_along_a_chain_and_to_copies(spark, rows_per_task):
     texts = {n: f"{WORDS[n]} {WORDS[n + 1]}" for n in range(11)}
     texts |= {20: texts[0], 21: texts[3], 30: "", 31: "", 40: "far away"}
-    sources = frame(spark, "doc_id long, category string", [(20, "left"), (10, "right"), (30, "blank"), (99, "x")])
+    sources = frame(
+        spark,
+        "doc_id long, category string",
+        [(20, "left"), (10, "right"), (30, "blank"), (99, "x")],
+    )
     corpus = index_corpus(documents(spark, texts))
     graph = similarity_graph(corpus)
     with as_if_large(spark, rows_per_task):

@@ -35,7 +35,10 @@ def cosines_with_centres(units, groups, chosen=slice(None)):
 
 
 def test_kmeans_settles_on_topics_that_beat_dealing_in_turn(spark, tmp_path, texts, matrix):
-    found = {key: rest for key, *rest in rows(topics.kmeans_topics(spark, data_dir("sf0.01"), str(tmp_path)))}
+    found = {
+        key: rest
+        for key, *rest in rows(topics.kmeans_topics(spark, data_dir("sf0.01"), str(tmp_path)))
+    }
     has_weight = matrix[0].any(axis=1)
     assert [found[key][0] is not None for key in texts] == has_weight.tolist()
     units = matrix[0][has_weight]
@@ -57,7 +60,10 @@ def test_kmeans_with_fewer_lines_than_topics(spark):
 
 def test_latent_directions_are_orthonormal_and_nearly_the_best(spark, tmp_path, texts, matrix):
     units, terms = matrix
-    found = {row[:2]: row[2] for row in rows(topics.latent_line_vectors(spark, data_dir("sf0.01"), str(tmp_path)))}
+    found = {
+        row[:2]: row[2]
+        for row in rows(topics.latent_line_vectors(spark, data_dir("sf0.01"), str(tmp_path)))
+    }
     stored = {row[:2]: row[2] for row in rows(spark.read.parquet(f"{tmp_path}/directions"))}
     values = np.array([[found[key, n] for n in range(1, 17)] for key in texts])
     directions = np.array([[stored[term, n] for n in range(1, 17)] for term in terms])
@@ -70,7 +76,10 @@ def test_latent_directions_are_orthonormal_and_nearly_the_best(spark, tmp_path,
 
 def test_latent_vectors_beyond_the_rank_are_zero(spark):
     found = latent_vectors(index_corpus(documents(spark, SMALL_CORPUS))).documents
-    values, units = np.array([vector for _, vector in rows(found)]), brute_force.unit_matrix(SMALL_CORPUS)[0]
+    values, units = (
+        np.array([vector for _, vector in rows(found)]),
+        brute_force.unit_matrix(SMALL_CORPUS)[0],
+    )
     assert np.allclose(values @ values.T, units @ units.T)
     assert np.allclose(values[:, 5:], 0)
 
@@ -78,7 +87,10 @@ def test_latent_vectors_beyond_the_rank_are_zero(spark):
 def test_the_classifier_is_accurate_on_held_out_labels(spark, tmp_path, texts, matrix):
     folder, units = data_dir("sf0.01"), matrix[0]
     predicted = dict(rows(topics.classify_lines(spark, folder, str(tmp_path))))
-    labels = {key: rest for key, *rest in rows(duckdb_rows("FROM line_labels WHERE category NOTNULL", folder))}
+    labels = {
+        key: rest
+        for key, *rest in rows(duckdb_rows("FROM line_labels WHERE category NOTNULL", folder))
+    }
     truth, fold = np.array([labels.get(key, ("", "")) for key in texts]).T
     cosines, names = cosines_with_centres(units, truth[fold == "train"], fold == "train")
     guesses, has_evidence = np.array([predicted[key] for key in texts]), cosines.any(axis=1)
@@ -92,7 +104,9 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark, tmp_path, texts, m
 def test_without_training_labels_nothing_is_predicted(spark):
     corpus = index_corpus(documents(spark, SMALL_CORPUS))
     labels = frame(spark, "doc_id long, category string", [(1, None), (99, "unknown line")])
-    assert rows(CentroidClassifier.fit(corpus, labels).predict(corpus)) == [(key, None) for key in SMALL_CORPUS]
+    assert rows(CentroidClassifier.fit(corpus, labels).predict(corpus)) == [
+        (key, None) for key in SMALL_CORPUS
+    ]
 
 
 def test_topic_mixtures_recover_planted_topics(spark):

@@ -20,16 +20,22 @@ from tests.support import as_if_large, assert_same_rows, documents, frame, plan_
 
 def joined(spark, texts, eps=0.2, metric="overlap", sure_above=0.0):
     corpus = index_corpus(documents(spark, texts))
-    return document_pairs(similarity_graph(corpus, eps, metric, sure_above).edges_and_loops(), corpus.copies)
+    return document_pairs(
+        similarity_graph(corpus, eps, metric, sure_above).edges_and_loops(), corpus.copies
+    )
 
 
 def test_edges_of_a_small_corpus(spark):
     expected = [(1, 2, 0.436720), (1, 3, 1.0), (2, 3, 0.436720), (2, 5, 0.380910), (4, 5, 0.545279)]
     assert_same_rows(joined(spark, SMALL_CORPUS), expected, tolerance=1e-6)
-    assert_same_rows(joined(spark, SMALL_CORPUS, 0.3, "cosine"), [(1, 3, 1.0), (4, 5, 0.388057)], 1e-6)
+    assert_same_rows(
+        joined(spark, SMALL_CORPUS, 0.3, "cosine"), [(1, 3, 1.0), (4, 5, 0.388057)], 1e-6
+    )
 
 
-@pytest.mark.parametrize("eps, metric", [(0.0, "overlap"), (0.2, "overlap"), (0.2, "cosine"), (0.7, "overlap")])
+@pytest.mark.parametrize(
+    "eps, metric", [(0.0, "overlap"), (0.2, "overlap"), (0.2, "cosine"), (0.7, "overlap")]
+)
 def test_meeting_on_terms_finds_every_pair(spark, eps, metric):
     texts = story_corpus(seed=1)
     expected = brute_force.edges(brute_force.vectors(texts), eps, metric)
@@ -37,12 +43,20 @@ def test_meeting_on_terms_finds_every_pair(spark, eps, metric):
 
 
 def test_hot_terms_in_tiles_and_groups_across_batches(spark):
-    texts = story_corpus() | {1000 + n: f"breaking update {word}" for n, word in enumerate(WORDS[:90])}
-    with as_if_large(spark, 50), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert_same_rows(joined(spark, texts, 0.1), brute_force.edges(brute_force.vectors(texts), 0.1))
-
-
-@pytest.mark.parametrize("limit, metric", [("MAX_TYPICAL_LENGTH", "overlap"), ("MAX_LENGTH", "cosine")])
+    texts = story_corpus() | {
+        1000 + n: f"breaking update {word}" for n, word in enumerate(WORDS[:90])
+    }
+    with as_if_large(spark, 50), settings(
+        spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    ):
+        assert_same_rows(
+            joined(spark, texts, 0.1), brute_force.edges(brute_force.vectors(texts), 0.1)
+        )
+
+
+@pytest.mark.parametrize(
+    "limit, metric", [("MAX_TYPICAL_LENGTH", "overlap"), ("MAX_LENGTH", "cosine")]
+)
 def test_blocks_of_long_vectors_find_every_pair(spark, monkeypatch, limit, metric):
     monkeypatch.setattr(similarity, limit, 6)
     texts = story_corpus(400, seed=2)
@@ -51,11 +65,17 @@ def test_blocks_of_long_vectors_find_every_pair(spark, monkeypatch, limit, metri
 
 
 def test_a_large_group_of_copies_is_listed_in_parts(spark):
-    texts = SMALL_CORPUS | {100 + n: "pizza tonight" for n in range(300)} | dict.fromkeys(range(500, 800), "")
+    texts = (
+        SMALL_CORPUS
+        | {100 + n: "pizza tonight" for n in range(300)}
+        | dict.fromkeys(range(500, 800), "")
+    )
     assert_same_rows(joined(spark, texts), brute_force.edges(brute_force.vectors(texts)))
 
 
-@pytest.mark.parametrize("limit, value", [("MAX_LENGTH", 1024), ("MAX_LENGTH", 9), ("MAX_BROADCAST_TERMS", 0)])
+@pytest.mark.parametrize(
+    "limit, value", [("MAX_LENGTH", 1024), ("MAX_LENGTH", 9), ("MAX_BROADCAST_TERMS", 0)]
+)
 def test_fresh_lines_against_a_corpus(spark, monkeypatch, limit, value):
     monkeypatch.setattr(similarity, limit, value)
     old, new = story_corpus(seed=3), story_corpus(60, seed=4)
@@ -90,7 +110,9 @@ def test_profiles_within_and_between(spark):
     rng = random.Random(0)
     left, right = (
         {
-            key: {term: rng.random() ** 4 for term in rng.sample(WORDS[:40], rng.choice([1, 5, 30]))}
+            key: {
+                term: rng.random() ** 4 for term in rng.sample(WORDS[:40], rng.choice([1, 5, 30]))
+            }
             for key in range(120)
         }
         for _ in range(2)
@@ -100,20 +122,31 @@ def test_profiles_within_and_between(spark):
         entries = [(key, *entry) for key, vector in profiles.items() for entry in vector.items()]
         return frame(spark, "id long, term string, weight double", entries)
 
-    within = similar_profiles(table(left), None, 0.3).selectExpr("least(src, dst)", "greatest(src, dst)", "score")
+    within = similar_profiles(table(left), None, 0.3).selectExpr(
+        "least(src, dst)", "greatest(src, dst)", "score"
+    )
     assert_same_rows(within, brute_force.edges(left, 0.3))
-    assert_same_rows(similar_profiles(table(left), table(right), 0.3), brute_force.matches(left, right, 0.3))
+    assert_same_rows(
+        similar_profiles(table(left), table(right), 0.3), brute_force.matches(left, right, 0.3)
+    )
 
 
 def test_nearest_neighbors_among_many_copies(spark):
-    texts = story_corpus(60) | {1000 + n: ["lone pair", "pair lone", "lone pair too"][n % 3] for n in range(30)}
+    texts = story_corpus(60) | {
+        1000 + n: ["lone pair", "pair lone", "lone pair too"][n % 3] for n in range(30)
+    }
     corpus = index_corpus(documents(spark, texts))
     edges = brute_force.edges(brute_force.vectors(texts))
-    arcs = sorted(edges + [(b, a, score) for a, b, score in edges], key=lambda arc: (-round(arc[2], 9), arc[1]))
+    arcs = sorted(
+        edges + [(b, a, score) for a, b, score in edges],
+        key=lambda arc: (-round(arc[2], 9), arc[1]),
+    )
     expected = [
         (key, rank, other, score)
         for key in texts
-        for rank, (_, other, score) in enumerate([arc for arc in arcs if arc[0] == key][:5], start=1)
+        for rank, (_, other, score) in enumerate(
+            [arc for arc in arcs if arc[0] == key][:5], start=1
+        )
     ]
     assert_same_rows(nearest_neighbors(corpus, similarity_graph(corpus), 5), expected)
 

@@ -39,16 +39,22 @@ def test_left_and_right_rows_meet_in_exactly_one_bounded_tile(spark):
             tiles[row[0], tile].append(row)
 
     def meetings(group):
-        return [(a[0], a[1], b[1]) for a, b in product(group, group) if a[0] == b[0] and a[2] and b[3]]
+        return [
+            (a[0], a[1], b[1]) for a, b in product(group, group) if a[0] == b[0] and a[2] and b[3]
+        ]
 
-    assert sorted(pair for tile in tiles.values() for pair in meetings(tile)) == sorted(meetings(given))
+    assert sorted(pair for tile in tiles.values() for pair in meetings(tile)) == sorted(
+        meetings(given)
+    )
     assert max(map(len, tiles.values())) < 70
 
 
 @pytest.mark.parametrize("section", [None, "n DIV 7"])
 def test_running_totals(spark, section):
     groups = {"hot": list(range(-20, 80)), "cold": [3, 4]}
-    table = frame(spark, "name string, n long", [(name, n) for name in groups for n in groups[name]])
+    table = frame(
+        spark, "name string, n long", [(name, n) for name in groups for n in groups[name]]
+    )
     totals = running_totals(table.repartition(5), ["n"], {"total": "n"}, ["name"], section)
     expected = [(name, *pair) for name, ns in groups.items() for pair in zip(ns, accumulate(ns))]
     assert rows(totals) == rows(expected)

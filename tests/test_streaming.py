@@ -19,7 +19,12 @@ from storyweave.streaming.job import triggered
 from storyweave.streaming.ledger import BatchLedger, BatchPreview
 from storyweave.streaming.routing import ClusterRouter, FirstMentions, FrozenIndex
 from storyweave.streaming.stories import Fading, LiveStories
-from storyweave.streaming.terms import DocumentFrequencies, FrequentTerms, PopularHashtags, TermBursts
+from storyweave.streaming.terms import (
+    DocumentFrequencies,
+    FrequentTerms,
+    PopularHashtags,
+    TermBursts,
+)
 from tests import brute_force
 from tests.samples import WORDS, corpus_rows, post, post_stream, random_links, story_corpus
 from tests.streams import Source, run_and_fail_after, run_with_a_replay
@@ -71,14 +76,23 @@ def test_order_cuts_and_a_replay_do_not_matter(spark, tmp_path, job, statement):
 def test_a_lateness_closes_old_windows(spark, tmp_path):
     batches = [[post(number, second, "#tag")] for number, second in enumerate((0, 7200, 7201, 1))]
     job = PopularHashtags(spark, f"{tmp_path}/job", lateness="10 minutes")
-    counts = job.run(Source(spark, tmp_path, "posts").land(*batches)).select("window_start", "n_posts")
+    counts = job.run(Source(spark, tmp_path, "posts").land(*batches)).select(
+        "window_start", "n_posts"
+    )
     assert dict(rows(counts)) == {at(-300): 1, at(0): 1, at(6900): 2, at(7200): 2}
 
 
 def test_keyword_lists_work_alike_on_a_stream(spark, tmp_path):
-    posts, keywords = post_stream(30), frame(spark, "track_keywords", [("news", "#NEWS"), ("all", None)])
-    stream = post_operators.match_keyword_lists(Source(spark, tmp_path, "posts").land(posts), keywords)
-    triggered(stream.writeStream, str(tmp_path), None).start(f"{tmp_path}/matches").awaitTermination()
+    posts, keywords = (
+        post_stream(30),
+        frame(spark, "track_keywords", [("news", "#NEWS"), ("all", None)]),
+    )
+    stream = post_operators.match_keyword_lists(
+        Source(spark, tmp_path, "posts").land(posts), keywords
+    )
+    triggered(stream.writeStream, str(tmp_path), None).start(
+        f"{tmp_path}/matches"
+    ).awaitTermination()
     expected = post_operators.match_keyword_lists(frame(spark, "posts", posts), keywords)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/matches"), expected)
 
@@ -94,39 +108,61 @@ def test_the_feed_is_ingested_once_across_a_restart(spark, tmp_path):
 @pytest.mark.parametrize("feed", [FEED, FEED[::-1]], ids=["in order", "reversed"])
 def test_deletions_are_final(spark, tmp_path, feed):
     stream = Source(spark, tmp_path, "post_feed").land(feed[:3], feed[3:7], feed[7:])
-    assert rows(run_with_a_replay(partial(CurrentPosts, spark, f"{tmp_path}/job"), stream)) == [(1, 5, None, "de")]
+    assert rows(run_with_a_replay(partial(CurrentPosts, spark, f"{tmp_path}/job"), stream)) == [
+        (1, 5, None, "de")
+    ]
 
 
 def test_frequent_terms_stay_within_their_error_in_little_state(spark, tmp_path):
     rng = random.Random(0)
-    texts = [f"{WORDS[int(rng.paretovariate(0.7)) % 500]} {rng.choice(WORDS)}{rng.choice(WORDS)}" for _ in range(6000)]
+    texts = [
+        f"{WORDS[int(rng.paretovariate(0.7)) % 500]} {rng.choice(WORDS)}{rng.choice(WORDS)}"
+        for _ in range(6000)
+    ]
     texts += ["latecomer"] * 70 + [""] * 30
     posts = [post(number, number, text) for number, text in enumerate(texts)]
     make = partial(FrequentTerms, spark, f"{tmp_path}/job")
-    found = rows(run_with_a_replay(make, Source(spark, tmp_path, "posts").land(posts[:700], posts[700:4500], posts[4500:])))
+    found = rows(
+        run_with_a_replay(
+            make, Source(spark, tmp_path, "posts").land(posts[:700], posts[700:4500], posts[4500:])
+        )
+    )
     true = Counter(term for text in texts for term in set(text.split()))
     assert {term for term, df in true.items() if df >= 61} <= {term for term, _, _ in found}
-    assert all(n_docs == 6100 and abs(df - true[term]) <= 6 and true[term] >= 49 for term, df, n_docs in found)
+    assert all(
+        n_docs == 6100 and abs(df - true[term]) <= 6 and true[term] >= 49
+        for term, df, n_docs in found
+    )
     assert make().journal.read("counters").count() < len(true) / 20
 
 
 def test_posts_are_routed_to_stored_seeds(spark, tmp_path):
     texts, posts = story_corpus(), post_stream()
     FrozenIndex.of_seeds(cluster_texts(documents(spark, texts))).save(f"{tmp_path}/seeds")
-    make = partial(ClusterRouter, spark, f"{tmp_path}/job", FrozenIndex.load(spark, f"{tmp_path}/seeds"))
-    found = run_with_a_replay(make, Source(spark, tmp_path, "posts").land(*shuffled_batches(posts, 2), []))
+    make = partial(
+        ClusterRouter, spark, f"{tmp_path}/job", FrozenIndex.load(spark, f"{tmp_path}/seeds")
+    )
+    found = run_with_a_replay(
+        make, Source(spark, tmp_path, "posts").land(*shuffled_batches(posts, 2), [])
+    )
     tables = write_tables(tmp_path / "tables", posts=posts, corpus_lines=corpus_rows(texts))
     assert_same_rows(found, duckdb_rows(sql.STREAM_ASSIGN_CLUSTERS, tables))
 
 
 def test_late_lines_correct_earlier_verdicts(spark, tmp_path):
     texts = story_corpus(40)
-    repeated = {1000 + n: ["brand new story", "brand new story told"][n % 4 == 0] for n in range(40)}
+    repeated = {
+        1000 + n: ["brand new story", "brand new story told"][n % 4 == 0] for n in range(40)
+    }
     fresh = corpus_rows(story_corpus(70, seed=1) | repeated)
     fresh += fresh[::9]
     corpus = index_corpus(documents(spark, texts))
-    make = partial(FirstMentions, spark, f"{tmp_path}/job", FrozenIndex(corpus.vocabulary, corpus.vectors))
-    found = run_with_a_replay(make, Source(spark, tmp_path, "fresh_lines").land(*shuffled_batches(fresh)))
+    make = partial(
+        FirstMentions, spark, f"{tmp_path}/job", FrozenIndex(corpus.vocabulary, corpus.vectors)
+    )
+    found = run_with_a_replay(
+        make, Source(spark, tmp_path, "fresh_lines").land(*shuffled_batches(fresh))
+    )
     tables = write_tables(tmp_path / "tables", fresh_lines=fresh, corpus_lines=corpus_rows(texts))
     assert_same_rows(found, duckdb_rows(sql.STREAM_FIRST_MENTIONS, tables))
 
@@ -156,7 +192,10 @@ def test_stories_appear_merge_and_fade(spark, tmp_path):
     def stories(*posts):
         job = LiveStories(spark, f"{tmp_path}/job", Fading(half_life=100, floor=0.3))
         live = job.run(source.land(*posts))
-        return rows(live.select("cluster_id", "mass", "n_posts")), job.journal.read("clusters").count()
+        return (
+            rows(live.select("cluster_id", "mass", "n_posts")),
+            job.journal.read("clusters").count(),
+        )
 
     source = Source(spark, tmp_path, "posts")
     storm, ferry = ["storm coast wind"] * 4 + ["coast storm rain"] * 4, ["ferry port closed"] * 4

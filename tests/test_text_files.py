@@ -13,14 +13,18 @@ from tests import brute_force
 from tests.samples import SMALL_CORPUS, story_corpus
 from tests.support import as_if_large, assert_same_rows, frame, rows
 
-ODD_LINES = ["\ufeffmarked", "", " ", "", '"quoted", \\n', "a\tb\x85c\u2028d\x7f", "\xe9", "e\u0301"]
+ODD_LINES = [
+    "\ufeffmarked", "", " ", "", '"quoted", \\n', "a\tb\x85c\u2028d\x7f", "\xe9", "e\u0301"
+]
 
 
 def lay_out(folder, lines, n_folders=3) -> str:
     for number in range(n_folders):
         batch = folder / f"posts-{number}"
         batch.mkdir(parents=True)
-        (batch / "part-0").write_bytes("".join(f"{line}\n" for line in lines[number::n_folders]).encode("utf-8-sig"))
+        (batch / "part-0").write_bytes(
+            "".join(f"{line}\n" for line in lines[number::n_folders]).encode("utf-8-sig")
+        )
         (batch / "part-1").touch()
         (batch / "_SUCCESS").write_text("marker\n")
     (folder / "other").write_text("not a post\n")
@@ -35,15 +39,21 @@ def test_lines_come_back_unchanged(spark, tmp_path):
 
 
 def test_written_lines_survive_as_the_first_of_their_file(spark, tmp_path):
-    write_lines(frame(spark, "part int, text string", enumerate(ODD_LINES)), f"{tmp_path}/lines", "part")
+    write_lines(
+        frame(spark, "part int, text string", enumerate(ODD_LINES)), f"{tmp_path}/lines", "part"
+    )
     assert rows(read_lines(spark, f"{tmp_path}/lines").select("text")) == rows(zip(ODD_LINES))
 
 
 def test_ids_do_not_depend_on_the_layout(spark, tmp_path):
     lines = ODD_LINES + ["again"] * 50
-    first = rows(text_files.import_text_files(spark, lay_out(tmp_path / "a", lines), f"{tmp_path}/out"))
+    first = rows(
+        text_files.import_text_files(spark, lay_out(tmp_path / "a", lines), f"{tmp_path}/out")
+    )
     with as_if_large(spark, 100):
-        second = text_files.import_text_files(spark, lay_out(tmp_path / "b", lines[::-1], 5), f"{tmp_path}/out")
+        second = text_files.import_text_files(
+            spark, lay_out(tmp_path / "b", lines[::-1], 5), f"{tmp_path}/out"
+        )
     assert rows(second) == first
     assert len({doc_id for *_, doc_id in first}) == len(lines)
     expected = [(text, number + 1, n) for text, n in Counter(lines).items() for number in range(n)]
@@ -54,7 +64,9 @@ def test_vectorize_publishes_three_tables(spark, tmp_path):
     pattern = lay_out(tmp_path, list(SMALL_CORPUS.values()))
     terms = text_files.vectorize_text_files(spark, pattern, f"{tmp_path}/out")
     assert_same_rows(terms.where("term = 'pizza'"), [("pizza", 2, 0.602060, 0.5, 0.401373)], 1e-6)
-    tf, idf, vectors = (spark.read.parquet(f"{tmp_path}/out/weights/{name}") for name in ("tf", "idf", "vectors"))
+    tf, idf, vectors = (
+        spark.read.parquet(f"{tmp_path}/out/weights/{name}") for name in ("tf", "idf", "vectors")
+    )
     assert (tf.count(), idf.count(), vectors.count()) == (20, 12, 8)
     assert rows(vectors.where("text = ''").select("vector")) == [([],)]
 
@@ -66,20 +78,41 @@ def test_lines_are_clustered_in_byte_order(spark, tmp_path):
     clusters = brute_force.one_hop(neighbors)
     sizes = Counter(clusters.values())
     expected = {
-        (text, lines.count(text), len(neighbors.get(key, ())) >= 2, texts.get(seed), sizes.get(seed))
+        (
+            text,
+            lines.count(text),
+            len(neighbors.get(key, ())) >= 2,
+            texts.get(seed),
+            sizes.get(seed),
+        )
         for key, text in texts.items()
         for seed in [clusters.get(key)]
     }
-    assert_same_rows(text_files.cluster_text_files(spark, lay_out(tmp_path, lines), f"{tmp_path}/out"), expected)
+    assert_same_rows(
+        text_files.cluster_text_files(spark, lay_out(tmp_path, lines), f"{tmp_path}/out"), expected
+    )
     report = spark.read.parquet(f"{tmp_path}/out/report/clusters").select("size", "text")
     assert_same_rows(report, [(sizes[seed], texts[key]) for key, seed in clusters.items()])
 
 
 def test_a_rerun_from_the_command_line_replaces_the_report(spark, tmp_path):
-    command = ["cluster-files", "--input", lay_out(tmp_path, list(SMALL_CORPUS.values())), "--output", f"{tmp_path}/out"]
-    for options, sizes in ((["--expansion", "transitive"], [5] * 5), (["--eps", "0.9", "--min-pts", "2"], [2, 2])):
+    command = [
+        "cluster-files",
+        "--input",
+        lay_out(tmp_path, list(SMALL_CORPUS.values())),
+        "--output",
+        f"{tmp_path}/out",
+    ]
+    for options, sizes in (
+        (["--expansion", "transitive"], [5] * 5), (["--eps", "0.9", "--min-pts", "2"], [2, 2])
+    ):
         main(command + options)
-        assert [size for (size,) in rows(spark.read.parquet(f"{tmp_path}/out/report/clusters").select("size"))] == sizes
+        assert [
+            size
+            for (size,) in rows(
+                spark.read.parquet(f"{tmp_path}/out/report/clusters").select("size")
+            )
+        ] == sizes
     assert rows(spark.read.parquet(f"{tmp_path}/out/report/summary")) == [(8,)]
 
 

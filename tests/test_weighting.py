@@ -26,7 +26,11 @@ def test_weights_of_a_small_corpus(spark):
 
 def test_salting_hot_terms_changes_no_weight(spark):
     texts = story_corpus()
-    expected = [(key, *entry) for key, vector in brute_force.vectors(texts).items() for entry in vector.items()]
+    expected = [
+        (key, *entry)
+        for key, vector in brute_force.vectors(texts).items()
+        for entry in vector.items()
+    ]
     with as_if_large(spark, 10):
         weights = weighting.tfidf_weights(documents(spark, texts))
         assert_same_rows(weights.select("doc_id", "term", "weight"), expected)
@@ -47,10 +51,16 @@ def test_a_stored_vocabulary_weighs_unknown_terms_as_rare(spark, tmp_path):
     weights = Vocabulary.load(spark, f"{tmp_path}/vocabulary").weigh(tf, n_weighed=1)
     assert_same_rows(
         weights.select("term", "known", "idf"),
-        [("pizza", True, math.log10(4)), ("fast", True, math.log10(8)), ("unheard", False, math.log10(8))],
+        [
+            ("pizza", True, math.log10(4)),
+            ("fast", True, math.log10(8)),
+            ("unheard", False, math.log10(8)),
+        ],
     )
 
 
 def test_corpus_summary(spark):
-    assert rows(weighting.corpus_summary(documents(spark, SMALL_CORPUS))) == [(8, 1, 2, 21, 12, 6, 4)]
+    assert rows(weighting.corpus_summary(documents(spark, SMALL_CORPUS))) == [
+        (8, 1, 2, 21, 12, 6, 4)
+    ]
     assert rows(weighting.corpus_summary(documents(spark, {}))) == [(0,) * 7]
