@@ -33,7 +33,7 @@ SCHEMAS = {
 
 # A scan is dealt out over the cores only between these sizes: a smaller one is not worth a shuffle,
 # and a larger one has enough row groups to be split by Spark itself.
-MIN_BYTES_PER_CORE = 1 << 20
+MIN_BYTES_PER_CORE = 128 << 10
 MAX_BYTES_PER_CORE = 64 << 20
 
 
