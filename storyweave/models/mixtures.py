@@ -26,6 +26,9 @@ MAX_DF_SHARE = 0.025
 # Each step of the training learns from about this many documents.
 DOCS_PER_STEP = 50_000
 
+# Both priors are uniform. Sparser ones lock short texts into the topic that they start in.
+PRIOR = 1.0
+
 
 class Mixtures(NamedTuple):
     """`documents` (doc_id, topic, share) and `topics` (topic, term, probability)."""
@@ -58,6 +61,8 @@ def topic_mixtures(
         seed=seed,
         subsamplingRate=min(1.0, DOCS_PER_STEP / n_docs),
         learningOffset=1.0,
+        docConcentration=[PRIOR],
+        topicConcentration=PRIOR,
         optimizeDocConcentration=False,
     ).fit(counts)
     mixed = model.transform(counts).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storyweave.operators import density
 from storyweave.operators.corpus import Corpus, index_corpus
 from storyweave.operators.density import DEFAULT_MIN_PTS
-from storyweave.operators.graph import Graph, similarity_graph
+from storyweave.operators.graph import Graph, density_graph
 from storyweave.operators.scoring import check_threshold
 from storyweave.operators.similarity import DEFAULT_EPS
 from storyweave.operators.skew import lookup
@@ -48,7 +48,7 @@ TRANSITIVE = Parameters(expansion="transitive")
 
 @dataclass(frozen=True)
 class Clustering:
-    """A clustered corpus. `assignments` is stored, with one row per node of `graph`."""
+    """A clustered corpus. `assignments` is stored, with one row per group of copies."""
 
     corpus: Corpus
     graph: Graph
@@ -58,16 +58,18 @@ class Clustering:
         """(cluster_id, size)."""
         return density.cluster_sizes(self.assignments)
 
+    def clustered_groups(self) -> DataFrame:
+        """The assignments that are not noise, with their cluster's `size`."""
+        clustered = self.assignments.where("cluster_id IS NOT NULL")
+        return density.with_cluster_sizes(clustered, self.corpus.n_docs)
+
     def documents(self) -> DataFrame:
         """Every document with its `cluster_id`, null for noise, and its `role`."""
         return self._per_document(self.assignments, "left")
 
     def members(self) -> DataFrame:
         """The clustered documents with their `cluster_id`, `role` and the cluster's `size`."""
-        clustered = self.assignments.where("cluster_id IS NOT NULL")
-        return self._per_document(
-            density.with_cluster_sizes(clustered, self.corpus.n_docs), "inner"
-        )
+        return self._per_document(self.clustered_groups(), "inner")
 
     def noise(self) -> DataFrame:
         """The documents that one-hop clustering leaves out, each with the `reason`.
@@ -79,10 +81,10 @@ class Clustering:
         reached = lookup(
             self.graph.arcs(), cores, ["id"], spread_by="other", heaviest=self.graph.n_edges
         )
-        beside = reached.selectExpr("other AS id", "true AS beside_core").distinct()
+        beside = self.graph.unfold(reached.selectExpr("other AS id", "true AS beside").distinct())
         reason = """CASE WHEN n_neighbors = 0 THEN 'no_weight'
                          WHEN n_neighbors = 1 THEN 'isolated'
-                         WHEN beside_core THEN 'beside_core'
+                         WHEN beside THEN 'beside_core'
                          ELSE 'sparse' END"""
         documents = self._per_document(self.assignments.join(beside, "id", "left"), "left")
         return documents.where("cluster_id IS NULL").selectExpr("*", f"{reason} AS reason")
@@ -91,10 +93,8 @@ class Clustering:
         documents = self.corpus.copies.per_document(assignments.drop("copies"), how)
         if "role" in assignments.columns:
             return documents.fillna("noise", "role").withColumn("is_core", F.expr("role = 'core'"))
-        role = density.one_hop_role("doc_id")
-        return documents.fillna({"n_neighbors": 0, "is_core": False}).withColumn(
-            "role", F.expr(role)
-        )
+        filled = documents.fillna({"n_neighbors": 0, "is_core": False})
+        return filled.withColumn("role", F.expr(density.one_hop_role("doc_id")))
 
 
 def cluster_graph(corpus: Corpus, graph: Graph, parameters: Parameters) -> Clustering:
@@ -109,6 +109,5 @@ def cluster_graph(corpus: Corpus, graph: Graph, parameters: Parameters) -> Clust
 def cluster_texts(docs: DataFrame | Corpus, parameters: Parameters = ONE_HOP) -> Clustering:
     """Weigh, join and cluster `docs` (doc_id, text). Their other columns are passed through."""
     corpus = docs if isinstance(docs, Corpus) else index_corpus(docs)
-    return cluster_graph(
-        corpus, similarity_graph(corpus, parameters.eps, parameters.metric), parameters
-    )
+    graph = density_graph(corpus, parameters.eps, parameters.metric)
+    return cluster_graph(corpus, graph, parameters)

@@ -51,6 +51,15 @@ class Vectors:
     def of_stored(cls, frame: DataFrame) -> Vectors:
         return cls(frame, *frame.selectExpr(*_VECTOR_SIZES.values()).first())
 
+    def shared_parts(self) -> DataFrame:
+        """(id, copies, terms, units) without the private terms."""
+        return self.frame.where("size(terms) > n_private").selectExpr(
+            "id",
+            "copies",
+            "slice(terms, n_private + 1, size(terms)) AS terms",
+            "slice(units, n_private + 1, size(units)) AS units",
+        )
+
 
 def entries(vectors: DataFrame, *columns: str) -> DataFrame:
     """One row (`columns`, term, unit) per entry of `vectors`."""

@@ -1,6 +1,6 @@
 """Density clustering of a neighbour graph: one hop around seeds, or transitively (DBSCAN).
 
-Results have one row per node of the graph, with its `copies`; a null `cluster_id` marks noise.
+Results have one row per group of copies, with its `copies`; a null `cluster_id` marks noise.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from storyweave.operators.components import connected_components
 from storyweave.operators.graph import Graph, with_ends
 from storyweave.operators.seeds import choose_seeds
 from storyweave.operators.skew import lookup
+from storyweave.session import rows_per_task
 from storyweave.sources.scratch import materialize
 
 # By default a document is core if its neighbourhood, itself included, has this many documents.
 DEFAULT_MIN_PTS = 3
 
+# The settings of one job are the bits of a long integer.
+MAX_SETTINGS = 63
+
 
 class Setting(NamedTuple):
     """One way to cluster a graph: the edges that count, as a SQL condition, and the core size."""
@@ -51,13 +55,17 @@ def _neighborhoods(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
     return own.union(others).groupBy("id", "copies").agg(F.expr(f"array({sizes}) AS sizes"))
 
 
-def neighbor_density(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
-    """(id, copies, n_neighbors, is_core). A neighbourhood includes the document and its copies."""
+def _density(graph: Graph, min_pts: int) -> DataFrame:
     return _neighborhoods(graph, [Setting(min_pts=min_pts)]).selectExpr(
         "id", "copies", "sizes[0] AS n_neighbors", f"sizes[0] >= {min_pts} AS is_core"
     )
 
 
+def neighbor_density(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
+    """(id, copies, n_neighbors, is_core). A neighbourhood includes the document and its copies."""
+    return graph.unfold(_density(graph, min_pts))
+
+
 def one_hop_clusters(
     graph: Graph, min_pts: int = DEFAULT_MIN_PTS, priority: str = "0"
 ) -> DataFrame:
@@ -65,26 +73,26 @@ def one_hop_clusters(
 
     Nodes are visited by ascending `priority`, an expression over `n_neighbors` and the nodes' own
     columns, then by id. A core node that is still unclaimed becomes a seed, gives the cluster its
-    id, and claims its unclaimed direct neighbours. Claimed nodes never start, extend or change a
-    cluster.
+    id, and claims its unclaimed direct neighbours. Claimed nodes never start or extend a cluster.
     """
-    density = materialize(neighbor_density(graph, min_pts), "density")
+    density = materialize(_density(graph, min_pts), "density")
     cores = density.where("is_core")
-    if len(graph.nodes.columns) > 2:
+    arcs = graph.arcs().selectExpr("id", "other", "score" if graph.scores else "1D AS score")
+    arcs = arcs.union(cores.selectExpr("id", "id", "1D"))
+    if graph.nodes.columns != ["id", "copies"]:
         cores = cores.join(graph.nodes.drop("copies"), "id")
     seeds = choose_seeds(graph, cores.selectExpr("id", f"{priority} AS priority"))
-    arcs = graph.arcs().selectExpr("id", "other", "score" if graph.scores else "1D AS score")
-    arcs = arcs.union(density.where("is_core").selectExpr("id", "id", "1D"))
+
+    # Claims are settled only now: an earlier seed may have been found in a later pass.
     reached = lookup(arcs, seeds, ["id"], spread_by="other", heaviest=graph.n_edges)
     claims = reached.selectExpr("other AS id", "struct(priority, id, score) AS claim")
     decided = (
         density.unionByName(claims, allowMissingColumns=True)
         .groupBy("id")
         .agg(*(F.expr(f"min({name}) AS {name}") for name in (*density.columns[1:], "claim")))
+        .selectExpr(*density.columns, "claim.id AS cluster_id", "claim.score AS seed_score")
     )
-    return decided.selectExpr(
-        *density.columns, "claim.id AS cluster_id", "claim.score AS seed_score"
-    )
+    return graph.unfold(decided)
 
 
 def one_hop_role(key: str) -> str:
@@ -98,78 +106,71 @@ def dbscan_clusters(graph: Graph, min_pts: int = DEFAULT_MIN_PTS) -> DataFrame:
     Core nodes that a path of core nodes joins form a cluster, named by its smallest core id. Any
     other node beside a core node takes the smallest cluster among its core neighbours.
     """
-    return dbscan_layers(graph, [Setting(min_pts=min_pts)]).drop("layer", "n_neighbors")
+    return dbscan_layers(graph, [Setting(min_pts=min_pts)]).drop("layer")
 
 
 def dbscan_layers(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
     """`dbscan_clusters` for several settings in one job; `layer` is the setting's index."""
-    nodes = materialize(_neighborhoods(graph, settings), "density")
-
-    def bits(conditions: Sequence[str]) -> str:
-        return " + ".join(f"if({test}, {1 << layer}L, 0)" for layer, test in enumerate(conditions))
-
-    core_in = bits([f"sizes[{layer}] >= {each.min_pts}" for layer, each in enumerate(settings)])
-    layers = f"explode(sequence(0, {len(settings) - 1})) AS layer"
-    links = (
-        with_ends(graph.edges, graph.n_edges, nodes.selectExpr("id", f"{core_in} AS cores"))
-        .selectExpr("*", f"{bits([each.counts for each in settings])} AS counts", layers)
-        .where("bit_get(counts, layer) = 1")
-        .selectExpr(
-            "layer",
-            "src",
-            "dst",
-            "bit_get(src_cores, layer) = 1 AS src_core",
-            "bit_get(dst_cores, layer) = 1 AS dst_core",
-        )
-    )
+    if not 0 < len(settings) <= MAX_SETTINGS:
+        raise ValueError(f"one job takes 1 to {MAX_SETTINGS} settings, not {len(settings)}")
+    is_core = [f"sizes[{layer}] >= {each.min_pts}" for layer, each in enumerate(settings)]
+    nodes = _neighborhoods(graph, settings).selectExpr("*", f"{_bits(is_core)} AS cores")
+    nodes = materialize(nodes, "density")
+    links = _layered_links(graph, nodes, settings)
     components = connected_components(
         links.where("src_core AND dst_core"), graph.n_edges * len(settings)
     )
 
     # A node's anchors are the core nodes whose cluster it may take: itself, or its core neighbours.
-    own = nodes.selectExpr("*", "posexplode(sizes) AS (layer, n_neighbors)").selectExpr(
-        "layer",
-        "id AS node",
-        "id",
-        f"bit_get({core_in}, layer) = 1 AS anchors",
-        "copies",
-        "n_neighbors",
+    own = nodes.selectExpr("*", "posexplode(sizes) AS (layer, size)").selectExpr(
+        "layer", "id AS node", "id", "bit_get(cores, layer) = 1 AS anchors", "copies"
     )
     borders = links.where("src_core != dst_core").selectExpr(
-        "layer", "if(src_core, dst, src)", "if(src_core, src, dst)", "true", "NULL", "NULL"
-    )
-    anchored = lookup(
-        own.union(borders),
-        components,
-        ["layer", "id"],
-        "left",
-        spread_by="node",
-        heaviest=graph.n_edges,
+        "layer", "if(src_core, dst, src) AS node", "if(src_core, src, dst) AS id", "true", "NULL"
     )
+    skew = {"spread_by": "node", "heaviest": graph.n_edges, "counted": borders}
+    anchored = lookup(own.union(borders), components, ["layer", "id"], "left", **skew)
+    role = "if(any(anchors AND id = node), 'core', if(any(anchors), 'border', 'noise'))"
     decided = anchored.groupBy("layer", "node").agg(
         F.expr("max(copies) AS copies"),
-        F.expr("max(n_neighbors) AS n_neighbors"),
         F.expr("min(coalesce(component, id)) FILTER (WHERE anchors) AS cluster_id"),
-        F.expr(
-            """CASE WHEN any(anchors AND id = node) THEN 'core'
-                    WHEN any(anchors) THEN 'border'
-                    ELSE 'noise' END AS role"""
-        ),
+        F.expr(f"{role} AS role"),
+    )
+    return graph.unfold(decided.withColumnRenamed("node", "id"))
+
+
+def _bits(conditions: Sequence[str]) -> str:
+    return " + ".join(f"if({test}, {1 << layer}L, 0)" for layer, test in enumerate(conditions))
+
+
+def _layered_links(graph: Graph, nodes: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """(layer, src, dst, src_core, dst_core). Edges are joined once, and only then repeated."""
+    edges = graph.edges.selectExpr(
+        "src", "dst", f"{_bits([each.counts for each in settings])} AS counts"
     )
-    return decided.withColumnRenamed("node", "id")
+    marked = with_ends(edges, graph.n_edges, nodes.select("id", "cores"))
+    if graph.n_edges > rows_per_task(nodes.sparkSession):
+        marked = materialize(marked, "marked-edges")
+    layered = marked.selectExpr("*", f"explode(sequence(0, {len(settings) - 1})) AS layer")
+    ends = (f"bit_get({end}_cores, layer) = 1 AS {end}_core" for end in ("src", "dst"))
+    return layered.where("bit_get(counts, layer) = 1").selectExpr("layer", "src", "dst", *ends)
 
 
-def cluster_sizes(assignments: DataFrame, *keys: str) -> DataFrame:
-    """(`keys`, cluster_id, size): the documents in each cluster. Noise is left out."""
+def cluster_sizes(assignments: DataFrame) -> DataFrame:
+    """(cluster_id, size): the documents in each cluster. Noise is left out."""
     clustered = assignments.where("cluster_id IS NOT NULL")
-    return clustered.groupBy(*keys, "cluster_id").agg(F.expr("sum(copies) AS size"))
+    return clustered.groupBy("cluster_id").agg(F.expr("sum(copies) AS size"))
 
 
-def with_cluster_sizes(assignments: DataFrame, n_docs: int) -> DataFrame:
-    """Add `size` to stored `assignments` of at most `n_docs` rows; it is null for noise."""
+def with_cluster_columns(rows: DataFrame, clusters: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Add the columns of `clusters` (cluster_id, ...) to up to `n_rows` rows, unique in `key`."""
     # Noise is looked up under its own id, which names no cluster, instead of under one null key.
-    keyed = assignments.selectExpr("*", "coalesce(cluster_id, id) AS _cluster")
-    sizes = cluster_sizes(assignments).withColumnRenamed("cluster_id", "_cluster")
-    return lookup(keyed, sizes, ["_cluster"], "left", spread_by="id", heaviest=n_docs).drop(
-        "_cluster"
-    )
+    keyed = rows.selectExpr("*", f"coalesce(cluster_id, {key}) AS _cluster")
+    named = clusters.withColumnRenamed("cluster_id", "_cluster")
+    found = lookup(keyed, named, ["_cluster"], "left", spread_by=key, heaviest=n_rows)
+    return found.drop("_cluster")
+
+
+def with_cluster_sizes(assignments: DataFrame, n_rows: int) -> DataFrame:
+    """Add `size` to stored `assignments` of at most `n_rows` rows; it is null for noise."""
+    return with_cluster_columns(assignments, cluster_sizes(assignments), "id", n_rows)

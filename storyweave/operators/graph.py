@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from storyweave.operators.corpus import Corpus
 from storyweave.operators.similarity import DEFAULT_EPS, similar_within
 from storyweave.operators.skew import lookup
+from storyweave.operators.variants import find_variants, fold_variants, unfold_variants
 from storyweave.sources.scratch import materialize_counted, measure
 
 ENDS = ("src", "dst", "src_copies", "dst_copies")
@@ -27,11 +28,13 @@ class Graph:
 
     A node stands for `copies` documents that are all neighbours of each other, with a score of 1.
     An edge is stored once, in either direction, and joins all documents of its two nodes.
+    In a `density_graph`, a node may also stand for a family of `variants`.
     """
 
     nodes: DataFrame
     edges: DataFrame
     n_edges: int
+    variants: DataFrame | None = None
 
     @property
     def scores(self) -> list[str]:
@@ -52,6 +55,10 @@ class Graph:
         """The arcs, and one from each node of several documents to a document's own copies."""
         return self.arcs().union(self._loops("id", "id", "copies", "copies - 1"))
 
+    def unfold(self, results: DataFrame) -> DataFrame:
+        """Turn `results` per node (id, ...) into results per group of copies."""
+        return results if self.variants is None else unfold_variants(results, self.variants)
+
     def _loops(self, *ends: str) -> DataFrame:
         return self.nodes.where("copies > 1").selectExpr(*ends, *("1D" for _ in self.scores))
 
@@ -64,6 +71,23 @@ def similarity_graph(
     return Graph(corpus.vectors.frame.select("id", "copies"), *materialize_counted(edges, "edges"))
 
 
+def density_graph(
+    corpus: Corpus,
+    eps: float = DEFAULT_EPS,
+    metric: str = "overlap",
+    sure_above: float = 0.0,
+    tightest: float = 0.0,
+) -> Graph:
+    """A `similarity_graph` for density clustering only, in which variants are folded too.
+
+    It serves for all thresholds from `eps` up to `tightest`.
+    """
+    variants = find_variants(corpus.vectors, max(eps, tightest), metric)
+    if variants is not None:
+        corpus = replace(corpus, vectors=fold_variants(corpus.vectors, variants))
+    return replace(similarity_graph(corpus, eps, metric, sure_above), variants=variants)
+
+
 def undirected(links: DataFrame) -> DataFrame:
     """The distinct `links` with `src <= dst`. One with a null end becomes a self link."""
     ordered = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")

@@ -1,6 +1,6 @@
 """Transitive clustering at several thresholds at once: sweeps, hierarchies and stable clusters.
 
-The graph must hold the edges above the loosest threshold. All levels run as layers of one job.
+One join at the loosest threshold serves all levels, which then run as layers of one job.
 """
 
 from __future__ import annotations
@@ -13,17 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions.vectors import decimal, double
+from storyweave.operators.corpus import Corpus
 from storyweave.operators.density import DEFAULT_MIN_PTS, Setting, dbscan_layers
-from storyweave.operators.graph import N_PAIRS, Graph
+from storyweave.operators.graph import N_PAIRS, Graph, density_graph
 from storyweave.operators.skew import lookup, top_per_group
 from storyweave.sources.scratch import materialize, materialize_counted
 
 
+def _graph(corpus: Corpus, thresholds: Sequence[float]) -> Graph:
+    return density_graph(corpus, min(thresholds), tightest=max(thresholds))
+
+
 def parameter_sweep(
-    graph: Graph, n_docs: int, thresholds: Sequence[float], min_sizes: Sequence[int]
+    corpus: Corpus, thresholds: Sequence[float], min_sizes: Sequence[int]
 ) -> DataFrame:
     """(eps, min_pts, n_edges, n_core, n_clusters, n_noise, largest_size) for every combination."""
-    grid = list(product(thresholds, min_sizes))
+    graph, grid = _graph(corpus, thresholds), list(product(thresholds, min_sizes))
     clusters = (
         dbscan_layers(graph, [Setting.above(eps, min_pts) for eps, min_pts in grid])
         .where("cluster_id IS NOT NULL")
@@ -47,17 +52,18 @@ def parameter_sweep(
             *(F.expr(f"max({name}) AS {name}") for name in ("eps", "min_pts", "n_edges")),
             F.expr("coalesce(sum(n_core), 0) AS n_core"),
             F.expr("count(cluster_id) AS n_clusters"),
-            F.expr(f"{n_docs} - coalesce(sum(size), 0) AS n_noise"),
+            F.expr(f"{corpus.n_docs} - coalesce(sum(size), 0) AS n_noise"),
             F.expr("coalesce(max(size), 0) AS largest_size"),
         )
         .drop("layer")
     )
 
 
-def _nested_layers(graph: Graph, thresholds: Sequence[float], min_pts: int) -> DataFrame:
+def _nested_layers(corpus: Corpus, thresholds: Sequence[float], min_pts: int) -> DataFrame:
     if list(thresholds) != sorted(set(thresholds)):
         raise ValueError("the thresholds must rise from level to level")
-    return dbscan_layers(graph, [Setting.above(eps, min_pts) for eps in thresholds])
+    settings = [Setting.above(eps, min_pts) for eps in thresholds]
+    return dbscan_layers(_graph(corpus, thresholds), settings)
 
 
 def _tree(layers: DataFrame) -> DataFrame:
@@ -75,10 +81,10 @@ def _tree(layers: DataFrame) -> DataFrame:
 
 
 def density_hierarchy(
-    graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
+    corpus: Corpus, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
 ) -> DataFrame:
     """(level, cluster_id, size, parent_id, n_children), with level 1 at the loosest threshold."""
-    tree = materialize(_tree(_nested_layers(graph, thresholds, min_pts)), "tree")
+    tree = materialize(_tree(_nested_layers(corpus, thresholds, min_pts)), "tree")
     children = (
         tree.selectExpr("layer - 1 AS layer", "parent_id AS cluster_id")
         .groupBy("layer", "cluster_id")
@@ -94,7 +100,7 @@ def density_hierarchy(
 
 
 def stable_clusters(
-    graph: Graph, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
+    corpus: Corpus, thresholds: Sequence[float], min_pts: int = DEFAULT_MIN_PTS
 ) -> DataFrame:
     """(id, cluster_id, eps, stability) for the nodes in the clusters that persist longest.
 
@@ -104,7 +110,7 @@ def stable_clusters(
     best choice among its descendants is more stable. `eps` is the threshold at which it appears.
     """
     layers, n_rows = materialize_counted(
-        _nested_layers(graph, thresholds, min_pts).where("cluster_id IS NOT NULL"), "layers"
+        _nested_layers(corpus, thresholds, min_pts).where("cluster_id IS NOT NULL"), "layers"
     )
     tree = materialize(_tree(layers), "tree")
     judged: list[DataFrame] = []

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from storyweave.functions.windows import window_start
 from storyweave.operators.clustering import Clustering
-from storyweave.operators.density import with_cluster_sizes
 from storyweave.operators.graph import with_ends
 
 
@@ -24,10 +23,7 @@ def size_distribution(clustering: Clustering) -> DataFrame:
 
 def cluster_links(clustering: Clustering) -> DataFrame:
     """(cluster_a, cluster_b, n_edges, max_score, density) for the clusters that edges connect."""
-    clustered = clustering.assignments.where("cluster_id IS NOT NULL")
-    nodes = with_cluster_sizes(clustered, clustering.corpus.n_docs).select(
-        "id", "cluster_id", "size"
-    )
+    nodes = clustering.clustered_groups().select("id", "cluster_id", "size")
     edges = with_ends(clustering.graph.edges, clustering.graph.n_edges, nodes)
     crossing = edges.where("src_cluster_id != dst_cluster_id").selectExpr(
         "least(src_cluster_id, dst_cluster_id) AS cluster_a",

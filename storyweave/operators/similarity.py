@@ -38,7 +38,7 @@ MAX_TYPICAL_LENGTH = 128
 MAX_LENGTH = 1024
 
 # The terms of a side with at most this many entries are broadcast to thin out the other side.
-MAX_BROADCAST_TERMS = 500_000
+MAX_BROADCAST_TERMS = 2_000_000
 
 
 def similar_within(
@@ -51,13 +51,7 @@ def similar_within(
     that.
     """
     scoring.check_threshold(eps, metric)
-    shared = vectors.frame.where("size(terms) > n_private").selectExpr(
-        "id",
-        "copies",
-        "slice(terms, n_private + 1, size(terms)) AS terms",
-        "slice(units, n_private + 1, size(units)) AS units",
-    )
-    short, long = _split_by_length(replace(vectors, frame=shared))
+    short, long = _split_by_length(replace(vectors, frame=vectors.shared_parts()))
     parts = []
     if short:
         floor = max(eps, sure_above)
@@ -77,7 +71,7 @@ def similar_between(
 ) -> DataFrame:
     """As `similar_within`, with `src` from `left` and `dst` from `right`.
 
-    Both sides must be weighed by one vocabulary. Pass the smaller one as `left`.
+    Both sides must be weighed by one vocabulary.
     """
     scoring.check_threshold(eps, metric)
     (short_left, long_left), (short_right, long_right) = map(_split_by_length, (left, right))
@@ -126,10 +120,19 @@ def _postings(vectors: Vectors, floor: float, metric: str) -> DataFrame:
     return filed.selectExpr("* EXCEPT (n_filed, n_strong)", "place < n_strong AS strong")
 
 
+def _under_terms_of(smaller: Vectors, postings: DataFrame) -> DataFrame:
+    if smaller.n_entries > MAX_BROADCAST_TERMS:
+        return postings
+    terms = smaller.frame.selectExpr("explode(terms) AS term").distinct()
+    return postings.join(F.broadcast(terms), "term", "left_semi")
+
+
 def _meet_between(left: Vectors, right: Vectors, eps: float, metric: str) -> DataFrame:
     probes, index = _postings(left, eps, metric), _postings(right, eps, metric)
-    if left.n_entries <= MAX_BROADCAST_TERMS:
-        index = index.join(F.broadcast(probes.select("term")), "term", "left_semi")
+    if left.n_entries <= right.n_entries:
+        index = _under_terms_of(left, index)
+    else:
+        probes = _under_terms_of(right, probes)
     # A strong probe is offered to the strong and to the weak postings, a weak one to the strong.
     offered = probes.withColumn(
         "strong", F.expr("explode(if(strong, array(true, false), array(true)))")

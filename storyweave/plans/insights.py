@@ -10,7 +10,7 @@ from storyweave.functions.windows import MINUTE
 from storyweave.operators import centres, density, estimates, levels, reports
 from storyweave.operators.clustering import ONE_HOP, TRANSITIVE, cluster_graph, cluster_texts
 from storyweave.operators.density import Setting
-from storyweave.operators.graph import similarity_graph
+from storyweave.operators.graph import density_graph
 from storyweave.operators.posts import clean_posts, first_deliveries
 from storyweave.operators.similarity import DEFAULT_EPS
 from storyweave.plans.inputs import corpus_lines, indexed_corpus
@@ -21,7 +21,7 @@ from storyweave.sources.tables import read_table, use_all_cores
 def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clusters there are of each size, for both expansions."""
     corpus = indexed_corpus(spark, data_dir)
-    graph = similarity_graph(corpus)
+    graph = density_graph(corpus)
     one_hop, transitive = (
         reports.size_distribution(cluster_graph(corpus, graph, each)).selectExpr(
             f"'{each.expansion}' AS expansion", "*"
@@ -70,8 +70,8 @@ def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the choice of expansion and of score changes the clusters."""
     corpus = indexed_corpus(spark, data_dir)
-    # Overlap is never below cosine, so one join has the edges of both.
-    graph = similarity_graph(corpus)
+    # Overlap lies between the cosine and twice the cosine, so one join has the edges of both.
+    graph = density_graph(corpus, tightest=2 * DEFAULT_EPS)
     settings = [Setting(), Setting.above(DEFAULT_EPS, score="cosine")]
     layers = materialize(density.dbscan_layers(graph, settings), "layers")
     methods = {
@@ -89,19 +89,14 @@ def parameter_sweep(
     min_sizes: Sequence[int] = (3, 5, 10),
 ) -> DataFrame:
     """Transitive clusterings over a grid of thresholds and minimum sizes, to choose both."""
-    corpus = indexed_corpus(spark, data_dir)
-    return levels.parameter_sweep(
-        similarity_graph(corpus, min(thresholds)), corpus.n_docs, thresholds, min_sizes
-    )
+    return levels.parameter_sweep(indexed_corpus(spark, data_dir), thresholds, min_sizes)
 
 
 def density_hierarchy(
     spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.2, 0.3, 0.4, 0.6, 0.8)
 ) -> DataFrame:
     """The nested sub-stories that appear as the threshold tightens."""
-    return levels.density_hierarchy(
-        similarity_graph(indexed_corpus(spark, data_dir), thresholds[0]), thresholds
-    )
+    return levels.density_hierarchy(indexed_corpus(spark, data_dir), thresholds)
 
 
 def stable_density_clusters(
@@ -111,7 +106,7 @@ def stable_density_clusters(
 ) -> DataFrame:
     """Every line's most persistent cluster, with the threshold at which that cluster appears."""
     corpus = indexed_corpus(spark, data_dir)
-    clusters = levels.stable_clusters(similarity_graph(corpus, thresholds[0]), thresholds)
+    clusters = levels.stable_clusters(corpus, thresholds)
     return corpus.copies.per_document(clusters).select("doc_id", "cluster_id", "eps", "stability")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from storyweave.operators.clustering import ONE_HOP, Parameters, cluster_texts
 from storyweave.operators.corpus import index_corpus
+from storyweave.operators.density import with_cluster_columns
 from storyweave.operators.feed import feed_posts, parse_feed
 from storyweave.operators.lines import distinct_lines, each_copy
-from storyweave.operators.skew import lookup
 from storyweave.operators.weighting import Vocabulary, document_vectors, term_frequency
-from storyweave.sources.tables import publish_together, replacing, write_table
+from storyweave.sources.scratch import materialize
+from storyweave.sources.tables import publish_together, replacing, use_all_cores, write_table
 from storyweave.sources.text_files import read_lines
 from storyweave.streaming.collector import Collector
 
@@ -42,7 +43,7 @@ def vectorize_text_files(spark: SparkSession, pattern: str, output: str) -> Data
     They are replaced together. Returns, from what was stored, (term, df, idf, mean_tf, max_weight).
     """
     texts, n_lines = distinct_lines(read_lines(spark, pattern))
-    docs = each_copy(texts, n_lines).select("doc_id", "text")
+    docs = each_copy(use_all_cores(texts), n_lines).select("doc_id", "text")
     folder = f"{output}/weights"
     with replacing(spark, folder) as staged:
         tf = write_table(term_frequency(docs), f"{staged}/tf")
@@ -79,23 +80,15 @@ def cluster_lines(lines: DataFrame, output: str, parameters: Parameters = ONE_HO
     spark = lines.sparkSession
     texts, n_lines = distinct_lines(lines)
     log.info("Analysing %d lines", n_lines)
-    clustering = cluster_texts(index_corpus(texts, weight="copies"), parameters)
-    members = clustering.members().select("cluster_id", "size", "doc_id", "text", "copies")
-    report = each_copy(members, n_lines).drop("copies", "copy_no")
+    clustering = cluster_texts(index_corpus(use_all_cores(texts), weight="copies"), parameters)
+    seed_texts = texts.selectExpr("doc_id AS cluster_id", "text AS seed_text")
+    clusters = clustering.sizes().join(seed_texts, "cluster_id")
+    described = with_cluster_columns(clustering.documents(), clusters, "doc_id", n_lines)
+    described = materialize(described, "described")
+
+    members = each_copy(described.where("cluster_id IS NOT NULL"), n_lines)
+    report = members.select("cluster_id", "size", "doc_id", "text")
     publish_together({"clusters": report, "summary": _summary(spark, n_lines)}, f"{output}/report")
-
-    seeds = clustering.sizes().join(
-        texts.selectExpr("doc_id AS cluster_id", "text AS seed_text"), "cluster_id"
-    )
-    # Noise is looked up under its own id, which names no cluster, instead of under one null key.
-    keyed = clustering.documents().withColumn("cluster_id", F.expr("coalesce(cluster_id, doc_id)"))
-    skew = {
-        "spread_by": "doc_id",
-        "heaviest": n_lines,
-        "counted": clustering.assignments,
-        "load": "copies",
-    }
-    described = lookup(keyed, seeds, ["cluster_id"], "left", **skew)
     return described.selectExpr("text", "copies", "is_core", "seed_text", "size AS cluster_size")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from storyweave.operators import density
@@ -10,8 +12,8 @@ from storyweave.operators.components import connected_components
 from storyweave.operators.graph import ConvergenceError, link_graph
 from storyweave.operators.seeds import choose_seeds
 from tests import brute_force
-from tests.samples import SMALL_CORPUS, random_links, story_corpus
-from tests.support import as_if_large, documents, frame, rows
+from tests.samples import SMALL_CORPUS, WORDS, random_links, story_corpus
+from tests.support import as_if_large, assert_same_rows, documents, frame, rows
 
 CHAIN = [(1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
 SQUARE = [(1, 2), (1, 3), (2, 4), (3, 4)]
@@ -140,6 +142,30 @@ def test_a_third_of_the_corpus_is_one_text(spark, parameters, model):
     assert clustering.graph.n_edges < 1000
 
 
+@pytest.mark.parametrize(
+    "parameters, model", [(ONE_HOP, brute_force.one_hop), (TRANSITIVE, brute_force.dbscan)]
+)
+def test_a_campaign_of_variants_is_one_node(spark, parameters, model):
+    texts = story_corpus(200, seed=5)
+    # Two campaigns to made-up names: one with a text of its own, and one that shares too little.
+    texts |= {2000 + n: f"{list(texts.values())[20]} win prizes @x{WORDS[n]}" for n in range(90)}
+    texts |= {3000 + n: f"the @y{WORDS[n]} @z{WORDS[n]}" for n in range(40)}
+    # A name that occurs twice weighs less, which sets that text apart from the 89 others.
+    texts[2999] = texts[2001]
+    with as_if_large(spark, 1000):
+        clustering = cluster_texts(documents(spark, texts), parameters)
+    expected = model(brute_force.text_graph(texts))
+    assert clusters(clustering.documents(), "doc_id") == expected
+    assert dict(rows(clustering.sizes())) == Counter(expected.values())
+    assert clustering.graph.variants.count() == 89 and clustering.graph.n_edges < 2000
+    if parameters is ONE_HOP:
+        weights = brute_force.vectors(texts)
+        scores = [
+            (key, brute_force.score(weights[key], weights[seed])) for key, seed in expected.items()
+        ]
+        assert_same_rows(clustering.members().select("doc_id", "seed_score"), scores)
+
+
 @pytest.mark.parametrize(
     "wrong", [{"eps": 1}, {"eps": -0.1}, {"min_pts": 0}, {"metric": "x"}, {"expansion": "x"}]
 )

@@ -55,9 +55,7 @@ def test_stable_clusters_have_the_greatest_excess_of_mass(spark):
     bridged = ["north pole ice"] * 6 + ["south sea sun"] * 6 + ["ice sun apart"]
     texts = story_corpus(200) | dict(enumerate(bridged, start=2000))
     corpus = index_corpus(documents(spark, texts))
-    found = corpus.copies.per_document(
-        stable_clusters(similarity_graph(corpus), THRESHOLDS), "inner"
-    )
+    found = corpus.copies.per_document(stable_clusters(corpus, THRESHOLDS), "inner")
     expected = most_stable(brute_force.edges(brute_force.vectors(texts)))
     assert len({eps for _, _, eps, _ in expected}) > 1
     assert_same_rows(found.select("doc_id", "cluster_id", "eps", "stability"), expected)

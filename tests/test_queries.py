@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -10,6 +11,8 @@ import pytest
 from storyweave.cli import named_queries
 from tests.support import assert_same_rows, data_dir, duckdb_rows, plan_of
 
+SCALE = "sf0.01"
+
 
 def stated_queries():
     for name, query in named_queries().items():
@@ -18,10 +21,23 @@ def stated_queries():
             yield pytest.param(query, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries' plans and rows. They run side by side, as small jobs mostly wait."""
+
+    def run(query):
+        result = query(spark, data_dir(SCALE))
+        return plan_of(result), result.toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        queries = (item.callspec.params["query"] for item in selected)
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
-def test_query_returns_what_its_sql_states(spark, query, sql):
-    folder = data_dir("sf0.01")
-    result = query(spark, folder)
-    plan = plan_of(result)
+def test_query_returns_what_its_sql_states(results, query, sql):
+    plan, found = results[query].result()
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "BatchEvalPython" not in plan
-    assert_same_rows(result, duckdb_rows(sql, folder))
+    assert_same_rows(found, duckdb_rows(sql, data_dir(SCALE)))
