@@ -10,7 +10,10 @@ from storyweave.functions.vectors import double, ranked
 from storyweave.models.matrix import TermMatrix
 from storyweave.operators.corpus import Corpus
 from storyweave.operators.graph import ConvergenceError
-from storyweave.sources.scratch import measure
+from storyweave.sources.scratch import materialize, measure
+
+# A centre counts as nearer than a document's own only if its cosine is higher by more than this.
+CLEARLY_NEARER = 0.0005
 
 
 class Topics(NamedTuple):
@@ -21,64 +24,99 @@ class Topics(NamedTuple):
 
 
 def kmeans_topics(
-    corpus: Corpus, k: int = 8, tolerance: float = 0.03, n_exploring: int = 3, max_passes: int = 100
+    corpus: Corpus, k: int = 8, tolerance: float = 0.03, n_exploring: int = 4, max_passes: int = 100
 ) -> Topics:
     """Divide the corpus into `k` topics; `fit` is a document's cosine with its topic's centre.
 
-    A short text is a noticeable part of its own centre, which holds it wherever it starts. The
-    first `n_exploring` passes therefore judge a move by what it adds to the total fit (Hartigan's
-    rule); later ones take the nearest centre, until at most `tolerance` of the documents have a
-    nearer one.
+    After `n_exploring` passes that find a good start, documents move to their nearest centre until
+    at most `tolerance` of them have a nearer one than their own.
     """
     matrix = TermMatrix.compact(corpus.vectors, k)
-    indicator = f"transform(sequence(0, {k - 1}), each -> double(each = topic)) AS values"
-    assigned = corpus.vectors.frame.selectExpr("id", f"int(pmod(xxhash64(id), {k})) AS topic")
-    for n_done in range(max_passes):
-        sums, squares = measure(
-            matrix.transposed_times(assigned.selectExpr("id", indicator)),
-            "topic-sums",
-            **{f"topic_{t}": f"coalesce(sum(values[{t}] * values[{t}]), 0)" for t in range(k)},
-        )
-        lengths = f"array({', '.join(double(squares[f'topic_{t}'] ** 0.5) for t in range(k))})"
-        cosines = (
-            f"zip_with(values, {lengths}, (dot, length) -> coalesce(try_divide(dot, length), 0))"
-        )
-        merits = _gains(lengths) if n_done < n_exploring else "cosines"
-        scored, seen = measure(
-            matrix.times(sums)
-            .join(assigned, "id")
-            .selectExpr("*", f"{cosines} AS cosines")
-            .selectExpr("*", f"transform({merits}, merit -> {ranked('merit')}) AS merits")
-            .selectExpr(
-                "id",
-                "copies",
-                "topic",
-                "cosines[topic] AS fit",
-                "array_max(cosines) > cosines[topic] + 0.0005 AS is_misplaced",
-                "int(array_position(merits, array_max(merits))) - 1 AS next_topic",
-            ),
+    at_random = f"int(pmod(xxhash64(id), {k})) AS topic"
+    assigned = corpus.vectors.frame.selectExpr("id", "copies", at_random)
+    for _ in range(n_exploring):
+        assigned = _explore(matrix, assigned, k, corpus.vectors.count)
+    for _ in range(max_passes):
+        fitted, seen = measure(
+            _fit(matrix, assigned, k),
             "topics",
             misplaced="coalesce(sum(if(is_misplaced, copies, 0)) / sum(copies), 0)",
-            **{f"size_{t}": f"coalesce(sum(if(topic = {t}, copies, 0)), 0)" for t in range(k)},
+            **_per_topic("size", "if(topic = {t}, copies, 0)", k),
         )
-        if n_done >= n_exploring and seen["misplaced"] <= tolerance:
-            sizes = f"array({', '.join(str(seen[f'size_{t}']) for t in range(k))})"
-            centres = (
-                TermMatrix.full(corpus.vectors, k)
-                .transposed_times(scored.selectExpr("id", indicator))
-                .selectExpr("term", "posexplode(values) AS (topic, total)")
-                .where("total > 0")
-                .selectExpr("topic", "term", f"total / {sizes}[topic] AS weight")
-            )
-            return Topics(
-                corpus.copies.per_document(scored).select("doc_id", "topic", "fit"), centres
-            )
-        assigned = scored.selectExpr("id", "next_topic AS topic")
-    raise ConvergenceError(f"topics are still moving after {max_passes} passes")
-
-
-def _gains(lengths: str) -> str:
-    """For each topic, how much longer its summed vector is with this group in it than without."""
-    change = "if(t = topic, -1D, 1D) * copies"
-    moved = f"sqrt(greatest(0, length * length + 2 * {change} * values[t] + pow(copies, 2)))"
-    return f"transform({lengths}, (length, t) -> ({moved} - length) / ({change}))"
+        if seen["misplaced"] <= tolerance:
+            break
+        assigned = fitted.selectExpr("id", "copies", "nearest AS topic")
+    else:
+        raise ConvergenceError(f"topics are still moving after {max_passes} passes")
+    centres = (
+        TermMatrix.full(corpus.vectors, k)
+        .transposed_times(_indicators(fitted, k))
+        .selectExpr("term", "posexplode(values) AS (topic, total)")
+        .where("total > 0")
+        .selectExpr("topic", "term", f"total / {_array(seen, 'size', k)}[topic] AS weight")
+    )
+    return Topics(corpus.copies.per_document(fitted).select("doc_id", "topic", "fit"), centres)
+
+
+def _explore(matrix: TermMatrix, assigned: DataFrame, k: int, n_vectors: int) -> DataFrame:
+    """Move each vector to the topic whose other members it resembles more than most vectors do.
+
+    Plain k-means hardly moves short texts, as each is a noticeable part of its own centre. Leaving
+    it out frees it, and subtracting what all vectors have in common with a topic keeps the largest
+    one from drawing in the rest. Copies count once here.
+    """
+    total = " + ".join(f"values[{topic}]" for topic in range(k))
+    sums, seen = measure(
+        matrix.transposed_times(_indicators(assigned, k, "1 / copies")),
+        "topic-sums",
+        **_per_topic("mass", "values[{t}] * values[{t}]", k),
+        **_per_topic("usual", f"values[{{t}}] * ({total}) / {max(n_vectors, 1)}", k),
+    )
+    excess = f"dot - int(t = topic) - {_array(seen, 'usual', k)}[t]"
+    merits = (
+        f"transform(values, (dot, t) -> try_divide({excess}, sqrt({_array(seen, 'mass', k)}[t])))"
+    )
+    moved = matrix.times(sums).join(assigned, ["id", "copies"])
+    return materialize(moved.selectExpr("id", "copies", f"{_best(merits)} AS topic"), "topics")
+
+
+def _fit(matrix: TermMatrix, assigned: DataFrame, k: int) -> DataFrame:
+    """Add `fit`, the `nearest` topic, and whether that one is clearly nearer than the own."""
+    sums, seen = measure(
+        matrix.transposed_times(_indicators(assigned, k)),
+        "topic-sums",
+        **_per_topic("mass", "values[{t}] * values[{t}]", k),
+    )
+    cosines = (
+        f"zip_with(values, {_array(seen, 'mass', k)}, (dot, mass) -> try_divide(dot, sqrt(mass)))"
+    )
+    scored = (
+        matrix.times(sums).join(assigned, ["id", "copies"]).selectExpr("*", f"{cosines} AS cosines")
+    )
+    return scored.selectExpr(
+        *assigned.columns,
+        "cosines[topic] AS fit",
+        f"{_best('cosines')} AS nearest",
+        f"array_max(cosines) > cosines[topic] + {CLEARLY_NEARER} AS is_misplaced",
+    )
+
+
+def _indicators(assigned: DataFrame, k: int, weight: str = "1D") -> DataFrame:
+    values = ", ".join(f"if(topic = {topic}, {weight}, 0)" for topic in range(k))
+    return assigned.selectExpr("id", f"array({values}) AS values")
+
+
+def _best(scores: str) -> str:
+    """SQL for the index of the highest of `scores`, the last one on a tie."""
+    numbered = f"named_struct('score', {ranked('score')}, 'index', index)"
+    return f"array_max(transform({scores}, (score, index) -> {numbered})).index"
+
+
+def _per_topic(name: str, value: str, k: int) -> dict[str, str]:
+    """Aggregates that sum `value` for each topic `{t}`."""
+    return {f"{name}_{t}": f"coalesce(sum({value.format(t=t)}), 0)" for t in range(k)}
+
+
+def _array(seen: dict[str, float], name: str, k: int) -> str:
+    """The results of `_per_topic` as a SQL array."""
+    return f"array({', '.join(double(seen[f'{name}_{t}']) for t in range(k))})"

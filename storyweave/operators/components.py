@@ -47,12 +47,10 @@ def connected_components(links: DataFrame, n_links: int, max_passes: int = MAX_P
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    offers = links.selectExpr(
-        "layer", "stack(4, src, src, src, dst, dst, src, dst, dst) AS (id, other)"
-    )
-    return offers.groupBy("layer", "id").agg(
-        F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")
-    )
+    both_ends = "explode(array(src, dst))"
+    offers = links.selectExpr("layer", f"{both_ends} AS id", f"{both_ends} AS other")
+    leader = F.expr(f"min_by(other, xxhash64({seed}, other)) AS leader")
+    return offers.groupBy("layer", "id").agg(leader)
 
 
 def _contract(links: DataFrame, n_links: int, leaders: DataFrame) -> DataFrame:

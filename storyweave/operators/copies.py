@@ -7,6 +7,7 @@ are counted. A text that was posted a billion times thus costs one vector and on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -41,6 +42,10 @@ class Copies:
         A row stands for `weight` documents. `docs` is read again when results are handed back, so
         it must give the same rows each time.
         """
+        if taken := {"id", "content"}.intersection(docs.columns):
+            raise ValueError(
+                f"rename the columns {sorted(taken)}: groups of copies use these names"
+            )
         docs = docs.selectExpr("*", f"{content} AS content")
         groups, sizes = measure(
             docs.groupBy("content", *by).agg(
@@ -95,24 +100,16 @@ def document_pairs(edges: DataFrame, left: Copies, right: Copies | None = None)
     An edge between large groups is first cut into pairs of parts, which are dealt out evenly.
     """
     sides = {"src": left, "dst": right or left}
-    pairs = edges.selectExpr(
-        "src",
-        "dst",
-        "score",
-        *(
-            f"explode(sequence(0L, ({end}_copies - 1) DIV {PART_SIZE})) AS {end}_part"
-            for end in sides
-        ),
-    )
-    if max(side.most_copies for side in sides.values()) > PART_SIZE:
-        n_pairs = sides["src"].most_copies * sides["dst"].most_copies + left.n_docs
-        pairs = pairs.repartition(
-            task_count(edges.sparkSession, n_pairs), "src", "dst", "src_part", "dst_part"
-        )
+    parts = (f"explode(sequence(0L, ({end}_copies - 1) DIV {PART_SIZE}))" for end in sides)
+    keys = ["src", "dst", "src_part", "dst_part"]
+    pairs = edges.selectExpr("src", "dst", *parts, "score").toDF(*keys, "score")
+    largest = [side.most_copies for side in sides.values()]
+    if max(largest) > PART_SIZE:
+        n_pairs = math.prod(largest) + left.n_docs
+        pairs = pairs.repartition(task_count(edges.sparkSession, n_pairs), *keys)
     for end, side in sides.items():
-        pairs = pairs.join(
-            side.parts.toDF(end, f"{end}_part", f"{end}_doc"), [end, f"{end}_part"], "left"
-        )
+        on = [end, f"{end}_part"]
+        pairs = pairs.join(side.parts.toDF(*on, f"{end}_doc"), on, "left")
     src, dst = "coalesce(src_doc, src)", "coalesce(dst_doc, dst)"
     if right:
         return pairs.selectExpr(f"{src} AS src", f"{dst} AS dst", "score")

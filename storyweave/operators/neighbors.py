@@ -34,8 +34,7 @@ def nearest_neighbors(corpus: Corpus, graph: Graph, k: int) -> DataFrame:
 def search(corpus: Corpus, searches: DataFrame, k: int) -> DataFrame:
     """(search_id, rank, doc_id, score): the `k` best documents for `searches` (search_id, text).
 
-    Searches are weighed by the corpus's vocabulary and scored by overlap; any score above 0 is a
-    hit.
+    Searches are weighed by the corpus's vocabulary. Any overlap above 0 is a hit.
     """
     asked = index_corpus(searches.selectExpr("search_id AS doc_id", "text"), corpus.vocabulary)
     wanted = entries(asked.vectors.frame, "id").toDF("search", "term", "x").where("x > 0")

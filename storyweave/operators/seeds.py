@@ -29,7 +29,8 @@ SEED, UNDECIDED, CLAIMED = range(3)
 def choose_seeds(graph: Graph, candidates: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """The seeds among `candidates` (id, priority), visited by ascending priority, then id."""
     budget = rows_per_task(candidates.sparkSession)
-    forward = "struct(src_priority, src) < struct(dst_priority AS src_priority, dst AS src)"
+    # A link runs from its earlier end to its later one, whose priority is the link's `turn`.
+    forward = "src_priority < dst_priority OR src_priority = dst_priority AND src < dst"
     links = with_ends(graph.edges, graph.n_edges, candidates).selectExpr(
         f"if({forward}, src, dst) AS src",
         f"if({forward}, dst, src) AS dst",
@@ -46,13 +47,10 @@ def choose_seeds(graph: Graph, candidates: DataFrame, max_passes: int = MAX_PASS
             links, n_links = materialize_counted(links, "open-links")
         if n_links <= budget:
             last_range = _sweep(links.selectExpr("*", "false AS waits").repartition(1))
-            return candidates.join(
-                reduce(DataFrame.union, eliminated, last_range), "id", "left_anti"
-            )
-        ranges = _mark_waiting(links, n_links).repartitionByRange(
-            math.ceil(n_links / budget), "turn", "dst", "src"
-        )
-        claimed = _sweep(ranges)
+            all_claimed = reduce(DataFrame.union, eliminated, last_range)
+            return candidates.join(all_claimed, "id", "left_anti")
+        marked, n_ranges = _mark_waiting(links, n_links), math.ceil(n_links / budget)
+        claimed = _sweep(marked.repartitionByRange(n_ranges, "turn", "dst", "src"))
     raise ConvergenceError(f"seeds are still undecided after {max_passes} passes")
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.session import rows_per_task
-from storyweave.sources.scratch import materialize, materialize_counted
+from storyweave.sources.scratch import materialize, materialize_counted, measure
 
-# Only the heaviest keys are salted, which bounds the list of them that is broadcast. Any other key
-# holds less than 1 / MAX_HOT_KEYS of the rows and joins unsalted.
+# No longer list of hot keys is ever broadcast.
 MAX_HOT_KEYS = 100_000
 
 
@@ -39,9 +38,11 @@ class Lookup:
         budget = rows_per_task(rows.sparkSession)
         if heaviest > budget:
             keys = (rows if counted is None else counted).groupBy(*on)
-            self._hot = _hottest(
-                keys.agg(F.expr(f"ceil(sum({load}) / {budget}) AS _salts")), "_salts"
-            )
+            salts = keys.agg(F.expr(f"ceil(sum({load}) / {budget}) AS _salts"))
+            hot, seen = measure(salts.where("_salts > 1"), "hot-keys", total="sum(_salts)")
+            if seen["total"]:
+                # This bounds the list. A key that it leaves unsalted holds a tiny part of the rows.
+                self._hot = hot.where(f"_salts * {MAX_HOT_KEYS} >= {seen['total']}")
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
@@ -54,9 +55,8 @@ class Lookup:
         # A null key finds no partner, but its rows must be spread out like those of any other.
         hot = self._hot.toDF(*(f"_hot_{key}" for key in self._on), "_salts")
         same = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in self._on))
-        return side.join(F.broadcast(hot), same, "left").selectExpr(
-            *side.columns, f"{salt} AS _salt"
-        )
+        marked = side.join(F.broadcast(hot), same, "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
 
 def lookup(
@@ -66,13 +66,6 @@ def lookup(
     return Lookup(rows, on, **skew).join(table, how)
 
 
-def _hottest(keys: DataFrame, n_pieces: str) -> DataFrame | None:
-    """The stored list of the `keys` that must be cut into several pieces, if there are any."""
-    hot = keys.where(f"{n_pieces} > 1").orderBy(F.expr(n_pieces).desc()).limit(MAX_HOT_KEYS)
-    hot, n_hot = materialize_counted(hot, "hot-keys")
-    return hot if n_hot else None
-
-
 def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFrame:
     """Add `tile`, which splits the keys under which too many rows would be compared.
 
@@ -88,12 +81,15 @@ def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFram
         F.expr(f"greatest(ceil(count_if(is_left) / {side}), 1) AS _rows"),
         F.expr(f"greatest(ceil(count_if(is_right) / {side}), 1) AS _columns"),
     )
-    hot = _hottest(grids, "_rows * _columns")
-    if hot is None:
+    hot, n_hot = materialize_counted(grids.where("_rows * _columns > 1"), "hot-keys")
+    if not n_hot:
         return rows.selectExpr("*", "0L AS tile")
-    placed = rows.join(F.broadcast(hot), on, "left").fillna(1, ["_rows", "_columns"])
+    if n_hot <= MAX_HOT_KEYS:
+        placed = rows.join(F.broadcast(hot), on, "left")
+    else:
+        placed = lookup(rows, hot, on, "left", spread_by="id", heaviest=heaviest)
     # Steps from 0 up walk along a row's own grid row, steps below 0 along the rest of its column.
-    steps = placed.selectExpr(
+    steps = placed.fillna(1, ["_rows", "_columns"]).selectExpr(
         "*",
         "pmod(xxhash64(id), _rows) AS _row",
         "pmod(xxhash64(id), _columns) AS _column",
@@ -111,8 +107,7 @@ def tile_hot_keys(rows: DataFrame, on: Sequence[str], heaviest: int) -> DataFram
 def top_per_group(rows: DataFrame, group: str, order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each `group` by `order` (both SQL lists), numbered from 1 in `rank`.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends `k` rows per
-    task.
+    Spark applies the limit in every task before the shuffle, so a hot group sends few rows.
     """
     position = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS {rank}"
     return rows.selectExpr("*", position).where(f"{rank} <= {k}")

@@ -14,7 +14,7 @@ from storyweave.models.mixtures import topic_mixtures
 from storyweave.operators.corpus import index_corpus
 from storyweave.plans import topics
 from tests import brute_force
-from tests.samples import SMALL_CORPUS, WORDS
+from tests.samples import SMALL_CORPUS, WORDS, story_corpus
 from tests.support import data_dir, documents, duckdb_rows, frame, rows
 
 
@@ -47,11 +47,24 @@ def test_kmeans_settles_on_topics_that_beat_dealing_in_turn(spark, tmp_path, tex
     assert fit == pytest.approx(cosines[index, topic])
     assert np.mean(cosines.max(axis=1) <= fit + 0.001) >= 0.95
     assert fit.mean() >= 1.1 * cosines_with_centres(units, index % 8)[0][index, index % 8].mean()
+    assert np.bincount(topic).max() < len(topic) / 3
     stored = spark.read.parquet(f"{tmp_path}/centres").where("topic = 0").select("term", "weight")
     centre = zip(matrix[1], units[topic == 0].mean(axis=0))
     assert dict(rows(stored)) == pytest.approx({term: weight for term, weight in centre if weight})
 
 
+def test_a_text_in_a_third_of_the_lines_takes_one_topic_only(spark):
+    lines = story_corpus(200) | dict.fromkeys(range(2000, 2100), "the one and only text")
+    sizes = rows(
+        kmeans_topics(index_corpus(documents(spark, lines)))
+        .documents.dropna()
+        .groupBy("topic")
+        .count()
+    )
+    assert len(sizes) == 8
+    assert max(n for _, n in sizes) < 150
+
+
 def test_kmeans_with_fewer_lines_than_topics(spark):
     found = rows(kmeans_topics(index_corpus(documents(spark, SMALL_CORPUS))).documents)
     assert found[0][1:] == found[2][1:]

@@ -6,6 +6,7 @@ from itertools import accumulate, product
 import pytest
 from pyspark.sql import functions as F
 
+from storyweave.operators import skew
 from storyweave.operators.skew import lookup, running_totals, tile_hot_keys
 from tests.support import as_if_large, frame, rows, settings
 
@@ -30,7 +31,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, key):
     assert max(loads.values()) < 500
 
 
-def test_left_and_right_rows_meet_in_exactly_one_bounded_tile(spark):
+@pytest.mark.parametrize("limit", [100, 0], ids=["broadcast", "joined"])
+def test_left_and_right_rows_meet_in_exactly_one_bounded_tile(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", limit)
     given = [("hot", n, n % 3 == 0, n % 5 > 0) for n in range(300)] + [("cold", 1, True, True)]
     with as_if_large(spark, 25):
         table = frame(spark, "key string, id long, is_left boolean, is_right boolean", given)
