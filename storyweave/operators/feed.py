@@ -15,7 +15,7 @@ POST_FIELDS = (
 
 
 def _value(path: str, sql_type: str = "VARIANT") -> str:
-    return f"try_variant_get(message, '$.{path}', '{sql_type}')"
+    return f"try_variant_get(message, '$.value.{path}', '{sql_type}')"
 
 
 def _json_type(path: str) -> str:
@@ -31,17 +31,16 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """
     # The parser stops after the first value and ignores the rest. A payload is exactly one value
     # if it parses both as the only element of an array and as the value of a field.
-    message = """CASE
-        WHEN try_parse_json('{"value":' || payload || '}') IS NOT NULL
-         AND json_array_length('[' || payload || ']') = 1
-        THEN try_parse_json(payload) END"""
+    message = r"""CASE
+        WHEN payload RLIKE r'^\s*\{' AND json_array_length('[' || payload || ']') = 1
+        THEN try_parse_json('{"value":' || payload || '}') END"""
     fits_schema = " AND ".join(
         f"{_json_type(path)} IN ('{json_type}', 'VOID')"
         for _, path, json_type in (*POST_FIELDS, (None, "reposted", "OBJECT"))
     )
     kind = f"""CASE
         WHEN trim(coalesce(payload, '')) = '' THEN 'blank'
-        WHEN message IS NULL OR NOT startswith(schema_of_variant(message), 'OBJECT') THEN 'bad'
+        WHEN message IS NULL THEN 'bad'
         WHEN {_json_type("delete.post_id")} = 'BIGINT' THEN 'delete'
         WHEN {_json_type("post_id")} = 'VOID' AND {_json_type("text")} = 'VOID' THEN 'other'
         WHEN {_json_type("post_id")} = 'BIGINT' AND {fits_schema} THEN 'post'
@@ -53,9 +52,10 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         f"if(kind = 'post', {_value(path, sql_type)}, NULL) AS {column}"
         for column, path, sql_type in POST_FIELDS
     )
+    # Generators keep the optimizer from copying the parsing into every filter on the results.
     return (
-        feed.selectExpr("*", f"{message} AS message")
-        .selectExpr("*", f"{kind} AS kind")
+        feed.selectExpr("*", f"explode(array({message})) AS message")
+        .selectExpr("*", f"explode(array({kind})) AS kind")
         .selectExpr(*feed.columns, "kind", f"{post_id} AS post_id", *fields)
     )
 

@@ -26,7 +26,6 @@ class StreamJob(ABC):
     """
 
     tables: ClassVar[dict[str, Table]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -56,8 +55,8 @@ class StreamJob(ABC):
             self.apply(batch, step)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return triggered(writer.foreachBatch(self.process), self.folder, every).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
+        return triggered(writer, self.folder, every).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Process `stream` until it ends or is stopped, and return the result."""

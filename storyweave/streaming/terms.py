@@ -12,7 +12,7 @@ from storyweave.functions import text
 from storyweave.operators.posts import clean_posts
 from storyweave.operators.skew import top_per_group
 from storyweave.operators.weighting import idf
-from storyweave.sources.journal import Step, Table, upsert
+from storyweave.sources.journal import Step, Table, append, upsert
 from storyweave.sources.scratch import measure
 from storyweave.streaming.job import StreamJob
 
@@ -99,19 +99,20 @@ class FrequentTerms(StreamJob):
 
 
 class WindowCounts(StreamJob):
-    """Counts the distinct posts per window of `created_at` and term, in Spark's state store.
+    """Counts the distinct posts per window of `created_at` and term.
 
-    By default no row is too late, so the state keeps every window. With a `lateness` such as
-    "2 hours", older windows are closed and their state is dropped; their stored counts remain.
+    A post that is delivered again must not count again. By default no row is too late, so the posts
+    seen are remembered without end, in a stored table rather than in memory. With a `lateness` such
+    as "2 hours", older rows are ignored, and Spark's state store remembers the rest.
     """
 
     tables = {
+        "seen": Table("post_id bigint, created_at timestamp, terms array<string>", append),
         "counts": Table(
             "window_start timestamp, term string, n_posts bigint",
-            upsert("window_start", "term", n_posts="max(n_posts)"),
-        )
+            upsert("window_start", "term", n_posts="sum(n_posts)"),
+        ),
     }
-    output_mode = "update"
     window = slide = "10 minutes"
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
@@ -122,21 +123,28 @@ class WindowCounts(StreamJob):
     def terms(self) -> str:
         """SQL for the array of terms to count in `text`."""
 
+    def _mentions(self, posts: DataFrame) -> DataFrame:
+        window = F.window("created_at", self.window, self.slide)
+        return posts.select("post_id", window, F.expr("explode(terms) AS term"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        posts = clean_posts(stream)
-        if self.lateness:
-            posts = posts.withWatermark("created_at", self.lateness)
-        mentions = posts.select(
-            "post_id",
-            F.window("created_at", self.window, self.slide),
-            F.expr(f"explode({self.terms()}) AS term"),
-        )
-        return (
-            mentions.dropDuplicates().groupBy("window", "term").agg(F.expr("count(*) AS n_posts"))
-        )
+        posts = clean_posts(stream).selectExpr("post_id", "created_at", f"{self.terms()} AS terms")
+        if not self.lateness:
+            return posts
+        return self._mentions(posts.withWatermark("created_at", self.lateness)).dropDuplicates()
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        step.write("counts", batch.selectExpr("window.start AS window_start", "term", "n_posts"))
+        seen = self.journal.read("seen")
+        if self.lateness:
+            step.write("seen", seen.limit(0))
+            mentions = batch
+        else:
+            posts = step.write("seen", batch)
+            earlier = seen.join(posts.select("post_id").distinct(), "post_id")
+            mentions = self._mentions(posts).subtract(self._mentions(earlier))
+        step.write(
+            "counts", mentions.selectExpr("window.start AS window_start", "term", "1L AS n_posts")
+        )
 
 
 class PopularHashtags(WindowCounts):

@@ -75,8 +75,9 @@ def test_order_cuts_and_a_replay_do_not_matter(spark, tmp_path, job, statement):
 
 def test_a_lateness_closes_old_windows(spark, tmp_path):
     batches = [[post(number, second, "#tag")] for number, second in enumerate((0, 7200, 7201, 1))]
-    job = PopularHashtags(spark, f"{tmp_path}/job", lateness="10 minutes")
-    counts = job.run(Source(spark, tmp_path, "posts").land(*batches)).select(
+    batches[2] += batches[1]
+    job = partial(PopularHashtags, spark, f"{tmp_path}/job", lateness="10 minutes")
+    counts = run_with_a_replay(job, Source(spark, tmp_path, "posts").land(*batches)).select(
         "window_start", "n_posts"
     )
     assert dict(rows(counts)) == {at(-300): 1, at(0): 1, at(6900): 2, at(7200): 2}
