@@ -37,6 +37,11 @@ def terms(text: str) -> str:
     return f"array_distinct({tokens(text)})"
 
 
+def terms_and_total(text: str) -> str:
+    """The `terms` and the empty term. Every text has that one, so its frequency is N."""
+    return f"array_append({terms(text)}, '')"
+
+
 def token_bag(text: str) -> str:
     """The sorted tokens of `text` as one string. Texts with equal bags have equal vectors."""
     return f"array_join(sort_array({tokens(text)}), ' ')"

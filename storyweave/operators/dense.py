@@ -97,10 +97,8 @@ def cosine_graph(copies: Copies, eps: float) -> Graph:
     n_pivots = min(MAX_PIVOTS, max(to_fit, 2 * spark.sparkContext.defaultParallelism))
     sample = _directed(copies).orderBy(F.expr("xxhash64(id)")).limit(n_pivots).toArrow()
     pivots = {units.shape[1]: units for _, units in _by_length(sample)}
-    return _graph(
-        copies,
-        _compare_in_cells(copies, partial(_near_cells, pivots=pivots, eps=eps), n_pivots, eps),
-    )
+    place = partial(_near_cells, pivots=pivots, eps=eps)
+    return _graph(copies, _compare_in_cells(copies, place, n_pivots, eps))
 
 
 def approximate_cosine_graph(copies: Copies, eps: float) -> Graph:
@@ -112,9 +110,8 @@ def approximate_cosine_graph(copies: Copies, eps: float) -> Graph:
     n_bits = max(1, math.ceil(math.log2(max(copies.n_groups, 1) / BUCKET_SIZE)))
     same_bucket = (1 - math.acos(eps) / math.pi) ** n_bits
     n_tables = math.ceil(math.log(MISS_RATE) / math.log1p(-same_bucket))
-    found = _compare_in_cells(
-        copies, partial(_hashed_cells, n_bits=n_bits, n_tables=n_tables), n_tables, eps
-    )
+    place = partial(_hashed_cells, n_bits=n_bits, n_tables=n_tables)
+    found = _compare_in_cells(copies, place, n_tables, eps)
     return _graph(copies, found.groupBy(*ENDS).agg(F.expr("max(score) AS score")))
 
 
@@ -127,14 +124,15 @@ def _graph(copies: Copies, edges: DataFrame) -> Graph:
 
 
 def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: float) -> DataFrame:
+    """Send each vector to up to `n_visits` cells, and compare it with those at home there."""
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in steps(np.full(len(batch), n_visits), STEP_CELLS):
                 for rows, units in _by_length(batch[part]):
                     row, cell, at_home = place(units)
-                    yield rows.take(row).append_column("cell", cell).append_column(
-                        "is_left", at_home
-                    )
+                    placed = rows.take(row).append_column("cell", cell)
+                    yield placed.append_column("is_left", at_home)
 
     schema = "content array<double>, id long, copies long, cell long, is_left boolean"
     routed = _directed(copies).mapInArrow(route, schema).selectExpr(
@@ -143,13 +141,8 @@ def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: floa
     keys = ["length", "cell", "tile"]
     n_tasks = task_count(routed.sparkSession, 8 * n_visits * copies.n_groups)
     edges = "src long, dst long, src_copies long, dst_copies long, score double"
-    return map_groups(
-        tile_hot_keys(routed, keys[:2], copies.n_groups),
-        keys,
-        partial(_compare, eps=eps),
-        edges,
-        n_tasks,
-    )
+    tiled = tile_hot_keys(routed, keys[:2], copies.n_groups)
+    return map_groups(tiled, keys, partial(_compare, eps=eps), edges, n_tasks)
 
 
 def _units(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -171,9 +164,10 @@ def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) ->
     closeness = units @ centres.T
     home, cells = closeness.argmax(axis=1), np.arange(len(centres))
     apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + MARGIN)
-    near = closeness.max(axis=1, keepdims=True) - closeness <= math.sqrt(
-        1 - eps**2
-    ) * apart + MARGIN
+    # A vector's lead, divided by the distance of the pivots, is the sine of its angle to the
+    # border.
+    lead = closeness.max(axis=1, keepdims=True) - closeness
+    near = lead <= math.sqrt(1 - eps**2) * apart + MARGIN
     # Of two cells only one visits the other; the parity of their numbers balances which.
     visits = (home[:, None] < cells) == ((home[:, None] + cells) % 2 == 0)
     row, cell = np.nonzero(near & visits | (home[:, None] == cells))
@@ -183,9 +177,8 @@ def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) ->
 def _hashed_cells(units: np.ndarray, n_bits: int, n_tables: int) -> tuple:
     length = units.shape[1]
     planes = np.random.default_rng(length).standard_normal((length, n_tables * n_bits))
-    signatures = (units @ planes > 0).reshape(len(units), n_tables, n_bits) @ (
-        1 << np.arange(n_bits)
-    )
+    bits = (units @ planes > 0).reshape(len(units), n_tables, n_bits)
+    signatures = bits @ (1 << np.arange(n_bits))
     cells = (signatures * n_tables + np.arange(n_tables)).ravel()
     return np.repeat(np.arange(len(units)), n_tables), cells, np.ones(len(cells), bool)
 

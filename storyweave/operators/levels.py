@@ -113,19 +113,19 @@ def stable_clusters(
         _nested_layers(corpus, thresholds, min_pts).where("cluster_id IS NOT NULL"), "layers"
     )
     tree = materialize(_tree(layers), "tree")
-    judged: list[DataFrame] = []
+    rated: list[DataFrame] = []
     for layer in reversed(range(len(thresholds))):
         rows = tree.where(f"layer = {layer}").selectExpr(
             "cluster_id", "parent_id", "size", "bigint(NULL) AS stability", "bigint(NULL) AS below"
         )
-        if judged:
+        if rated:
             rows = rows.union(
-                judged[-1].selectExpr("parent_id", "NULL", "NULL", "stability", "below")
+                rated[-1].selectExpr("parent_id", "NULL", "NULL", "stability", "below")
             )
         # An only child is the same cluster living on; several children are its descendants.
         lives_on = "count(stability) = 1"
         below = f"if({lives_on}, max(below), sum(greatest(stability, below)))"
-        judged.append(
+        rated.append(
             rows.groupBy("cluster_id").agg(
                 F.expr(f"{layer} AS layer"),
                 F.expr(f"{double(thresholds[layer])} AS eps"),
@@ -134,6 +134,6 @@ def stable_clusters(
                 F.expr(f"coalesce({below}, 0) AS below"),
             )
         )
-    worthy = materialize(reduce(DataFrame.union, judged).where("stability >= below"), "stable")
+    worthy = materialize(reduce(DataFrame.union, rated).where("stability >= below"), "stable")
     offers = lookup(layers, worthy, ["layer", "cluster_id"], spread_by="id", heaviest=n_rows)
     return top_per_group(offers, "id", "layer", 1).select("id", "cluster_id", "eps", "stability")

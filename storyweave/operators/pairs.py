@@ -54,14 +54,14 @@ def learn_threshold(scored: DataFrame, default: float = DEFAULT_EPS) -> DataFram
     )
     # A pair is predicted true at its `step` and all lower ones. Decimals make the comparison exact.
     highest_passed = f"ceil(CAST({vectors.ranked('score')} AS decimal(12, 9)) * {steps}) - 1"
-    judged = scores.where("score IS NOT NULL").selectExpr(
+    verdicts = scores.where("score IS NOT NULL").selectExpr(
         "metric", f"bigint({highest_passed}) AS step", "fold", "same_topic"
     )
     grid = scored.sparkSession.range(1, steps, numPartitions=1).selectExpr(
         "explode(array('overlap', 'cosine'))", "id", "NULL", "NULL"
     )
     folds = ("train", "test")
-    histogram = judged.union(grid).groupBy("metric", "step").agg(
+    histogram = verdicts.union(grid).groupBy("metric", "step").agg(
         *(F.expr(f"count_if(fold = '{fold}') AS {fold}_pairs") for fold in folds),
         *(F.expr(f"count_if(fold = '{fold}' AND same_topic) AS {fold}_true") for fold in folds),
     )

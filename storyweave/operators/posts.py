@@ -84,13 +84,13 @@ def _match_inline(posts: DataFrame, tracked: list[tuple[str, str | None]]) -> Da
     for name, keyword in tracked:
         lists.setdefault(name, []).extend([keyword] if keyword else [])
     constant = F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>")
-    hits = """transform_values(_lists, (name, words) ->
-        if(size(words) = 0, 0L,
-           nullif(size(filter(words, word -> contains(_lowered, word))), 0)))"""
+    n_found = "size(filter(words, word -> contains(_lowered, word)))"
+    hits = f"transform_values(_lists, (name, words) -> if(size(words) > 0, {n_found}, NULL))"
     return (
         posts.withColumns({"_lists": constant, "_lowered": F.expr("lower(text)")})
         .selectExpr(*posts.columns, f"explode({hits}) AS (list_name, n_keywords)")
-        .where("n_keywords IS NOT NULL")
+        .where("n_keywords IS NULL OR n_keywords > 0")
+        .withColumn("n_keywords", F.expr("coalesce(n_keywords, 0L)"))
     )
 
 
@@ -108,14 +108,13 @@ def _match_by_join(posts: DataFrame, tracked: DataFrame) -> DataFrame:
         .groupBy("_row", "list_name")
         .agg(F.expr("count(*) AS n_keywords"))
     )
-    # A list without keywords is repeated in every bucket of posts, as it asks for them all.
-    n_buckets = posts.sparkSession.sparkContext.defaultParallelism
-    unrestricted = (
-        tracked.groupBy("list_name")
-        .agg(F.expr("count(keyword) AS n_keywords"))
-        .where("n_keywords = 0")
-        .selectExpr("*", f"explode(sequence(0L, {n_buckets - 1})) AS bucket")
-        .join(rows.selectExpr("_row", f"pmod(_row, {n_buckets}) AS bucket"), "bucket")
-        .drop("bucket")
-    )
-    return rows.join(matched.unionByName(unrestricted), "_row").drop("_row")
+    sizes = tracked.groupBy("list_name").agg(F.expr("count(keyword) AS n_keywords"))
+    empty = [
+        (row.list_name, None) for row in sizes.where("n_keywords = 0").take(MAX_INLINE_KEYWORDS + 1)
+    ]
+    if len(empty) > MAX_INLINE_KEYWORDS:
+        raise ValueError(
+            f"over {MAX_INLINE_KEYWORDS} lists have no keyword and would each get every post"
+        )
+    unrestricted = _match_inline(rows.drop("_row"), empty)
+    return rows.join(matched, "_row").drop("_row").union(unrestricted)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,15 +134,24 @@ def running_totals(
     else:
         rows = rows.selectExpr("*", f"{section} AS _section")
     keys = [*group, "_section"]
-    across = f"PARTITION BY {', '.join(group)} ORDER BY _section" if group else "ORDER BY _section"
     within = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     subtotals = rows.groupBy(*keys).agg(
         *(F.expr(f"sum({value}) AS _{name}") for name, value in totals.items())
     )
-    offsets = subtotals.selectExpr(
-        *keys, *(f"sum(_{name}) OVER ({across}) - _{name} AS _{name}" for name in totals)
-    )
-    return rows.join(offsets, keys).selectExpr(
+    return rows.join(_offsets(subtotals, group), keys).selectExpr(
         *(column for column in rows.columns if column != "_section"),
         *(f"_{name} + sum({value}) OVER ({within}) AS {name}" for name, value in totals.items()),
     )
+
+
+def _offsets(subtotals: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace each section's subtotals by the sums over the earlier sections of its group."""
+    keys, names = subtotals.columns[: len(group) + 1], subtotals.columns[len(group) + 1 :]
+    if group:
+        across = f"OVER (PARTITION BY {', '.join(group)} ORDER BY _section)"
+        return subtotals.selectExpr(*keys, *(f"sum({n}) {across} - {n} AS {n}" for n in names))
+    # Without groups there is only one row per section, which is few enough to add up here.
+    sections = subtotals.toArrow().sort_by("_section")
+    sums = {name: pc.subtract(pc.cumulative_sum(sections[name]), sections[name]) for name in names}
+    offsets = pa.table({"_section": sections["_section"]} | sums)
+    return subtotals.sparkSession.createDataFrame(offsets)

@@ -35,6 +35,12 @@ class Vocabulary:
     def fit(cls, docs: DataFrame) -> Vocabulary:
         return cls(document_frequency(docs), docs.count())
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> Vocabulary:
+        """From the frequencies (term, df) of `text.terms_and_total`."""
+        n_docs = counts.where("term = ''").selectExpr("coalesce(sum(df), 0)").first()[0]
+        return cls(counts.where("term != ''"), n_docs)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         terms = spark.read.schema("term string, df bigint").parquet(f"{path}/terms")

@@ -58,9 +58,8 @@ def vectorize_text_files(spark: SparkSession, pattern: str, output: str) -> Data
     )
     weights = vectors.selectExpr("explode(vector) AS (term, weight)")
     by_term = tf.unionByName(weights, allowMissingColumns=True).groupBy("term")
-    return terms.join(
-        by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight")), "term"
-    )
+    summary = by_term.agg(F.expr("avg(tf) AS mean_tf"), F.expr("max(weight) AS max_weight"))
+    return terms.join(summary, "term")
 
 
 def cluster_text_files(

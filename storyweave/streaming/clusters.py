@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,40 +40,37 @@ class GraphClusters(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         unseen = undirected(batch).join(self.journal.read("links"), ["src", "dst"], "left_anti")
         links = step.write("links", unseen)
-        n_links, known = links.count(), self.journal.read("nodes")
+        n_links = links.count()
+        n_nodes = 2 * (n_links + self.journal.changes("links").count())
+        nodes = materialize(self._touched_nodes(links, n_links, n_nodes), "touched")
+        names = nodes.groupBy("merged").agg(
+            F.expr("coalesce(min(if(degree > 1, id, NULL)), min(id)) AS component"),
+            F.expr("max(degree) > 1 AS is_clustered"),
+        )
+        named = lookup(nodes, names, ["merged"], spread_by="id", heaviest=n_nodes)
+        step.write("nodes", named.selectExpr("*", f"{step.number} AS step"))
+
+    def _touched_nodes(self, links: DataFrame, n_links: int, n_nodes: int) -> DataFrame:
+        """(id, degree, merged) for the components that new `links` touch; `merged` labels them."""
+        known = self.journal.read("nodes")
         ends = with_ends(links, n_links, known.select("id", "component"), "left").selectExpr(
             "src AS a",
             "dst AS b",
             "coalesce(src_component, src) AS src",
             "coalesce(dst_component, dst) AS dst",
         )
-        ends = materialize(ends, "contracted")
+        ends = materialize(ends, "ends")
         merges = connected_components(ends.selectExpr("0 AS layer", "src", "dst"), n_links)
-
         gained = ends.selectExpr(
             "stack(2, a, src, b, dst) AS (id, component)", "bigint(a != b) AS degree"
         )
-        skew = {
-            "spread_by": "id", "heaviest": 2 * (n_links + self.journal.changes("links").count())
-        }
-        touched = lookup(known, gained.select("component").distinct(), ["component"], **skew)
-        degrees = gained.union(touched.select(gained.columns)).groupBy("id", "component")
-        merged = lookup(
-            degrees.agg(F.expr("sum(degree) AS degree")),
-            merges.selectExpr("id AS component", "component AS merged"),
-            ["component"],
-            "left",
-            **skew,
-        )
-        nodes = materialize(
-            merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged"), "touched"
+        by_component = partial(lookup, on=["component"], spread_by="id", heaviest=n_nodes)
+        touched = by_component(known, gained.select("component").distinct()).select(gained.columns)
+        nodes = (
+            gained.union(touched).groupBy("id", "component").agg(F.expr("sum(degree) AS degree"))
         )
-        names = nodes.groupBy("merged").agg(
-            F.expr("coalesce(min(if(degree > 1, id, NULL)), min(id)) AS component"),
-            F.expr("max(degree) > 1 AS is_clustered"),
-        )
-        named = lookup(nodes, names, ["merged"], **skew)
-        step.write("nodes", named.selectExpr("*", f"{step.number} AS step"))
+        merged = by_component(nodes, merges.toDF("layer", "component", "merged"), how="left")
+        return merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged")
 
     def assignments(self) -> DataFrame:
         """(node_id, degree, cluster_id, role) for every node seen so far."""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from storyweave.operators.clustering import cluster_texts
 from storyweave.plans import text_files
 from storyweave.plans.inputs import corpus_lines, indexed_corpus
-from storyweave.sources.files import FileSystem
 from storyweave.sources.scratch import output_folder
 from storyweave.sources.streams import stream_table
 from storyweave.streaming.archive import CurrentPosts, FeedIngest, PostArchive
@@ -38,9 +37,8 @@ def read_post_stream(spark: SparkSession, data_dir: str, output: str | None = No
 
 def ingest_post_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the raw messages, store the typed posts and set broken messages aside."""
-    messages = FeedIngest(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "post_feed")
-    )
+    job = FeedIngest(spark, output_folder(spark, output))
+    messages = job.run(stream_table(spark, data_dir, "post_feed"))
     return messages.select(
         "feed_offset",
         "kind",
@@ -65,66 +63,58 @@ def stream_apply_deletions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The posts of the feed after all its edits and deletion notices."""
-    return CurrentPosts(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "post_feed")
-    )
+    job = CurrentPosts(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "post_feed"))
 
 
 def stream_post_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per post, although posts are delivered more than once."""
-    return PostArchive(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = PostArchive(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_batch_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Posts per two-second batch, the running total and whether the quota is passed."""
-    return BatchLedger(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = BatchLedger(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_batch_preview(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The first ten cleaned posts of every two-second batch."""
-    return BatchPreview(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = BatchPreview(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_document_frequency(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The df and idf of every term in the stream."""
-    return DocumentFrequencies(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = DocumentFrequencies(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def approx_frequent_terms(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The most common terms of the stream, tracked in bounded memory."""
-    return FrequentTerms(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = FrequentTerms(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_popular_hashtags(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The ten most used hashtags in sliding windows."""
-    return PopularHashtags(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = PopularHashtags(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_term_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The terms whose use jumps from one window to the next."""
-    return TermBursts(spark, output_folder(spark, output)).run(
-        stream_table(spark, data_dir, "posts")
-    )
+    job = TermBursts(spark, output_folder(spark, output))
+    return job.run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_assign_clusters(
@@ -132,18 +122,20 @@ def stream_assign_clusters(
 ) -> DataFrame:
     """Route each post to a cluster of the corpus, whose seeds are kept in `<output>/seeds`."""
     output = output_folder(spark, output)
-    if not FileSystem(spark, output).exists(f"{output}/seeds"):
-        FrozenIndex.of_seeds(cluster_texts(corpus_lines(spark, data_dir))).save(f"{output}/seeds")
-    router = ClusterRouter(spark, output, FrozenIndex.load(spark, f"{output}/seeds"))
-    return router.run(stream_table(spark, data_dir, "posts"))
+    seeds = FrozenIndex.load_or_build(
+        spark,
+        f"{output}/seeds",
+        lambda: FrozenIndex.of_seeds(cluster_texts(corpus_lines(spark, data_dir))),
+    )
+    return ClusterRouter(spark, output, seeds).run(stream_table(spark, data_dir, "posts"))
 
 
 def stream_first_mentions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Whether each fresh line resembles anything seen before."""
-    corpus = indexed_corpus(spark, data_dir)
-    job = FirstMentions(
-        spark, output_folder(spark, output), FrozenIndex(corpus.vocabulary, corpus.vectors)
+    """Whether each fresh line resembles anything before; the corpus is kept in `<output>/index`."""
+    output = output_folder(spark, output)
+    corpus = FrozenIndex.load_or_build(
+        spark, f"{output}/index", lambda: FrozenIndex.of_corpus(indexed_corpus(spark, data_dir))
     )
-    return job.run(stream_table(spark, data_dir, "fresh_lines"))
+    return FirstMentions(spark, output, corpus).run(stream_table(spark, data_dir, "fresh_lines"))

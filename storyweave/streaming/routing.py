@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.operators.clustering import Clustering
-from storyweave.operators.corpus import Vectors, index_corpus
+from storyweave.operators.corpus import Corpus, Vectors, index_corpus
 from storyweave.operators.graph import ENDS
 from storyweave.operators.posts import clean_posts
 from storyweave.operators.similarity import DEFAULT_EPS, similar_between, similar_within
 from storyweave.operators.skew import lookup, running_totals
 from storyweave.operators.weighting import Vocabulary
+from storyweave.sources.files import FileSystem
 from storyweave.sources.journal import Step, Table, append, upsert
 from storyweave.sources.scratch import materialize, measure
-from storyweave.sources.tables import replacing
+from storyweave.sources.tables import replacing, use_all_cores
 from storyweave.streaming.job import StreamJob
 
 
@@ -27,6 +29,10 @@ class FrozenIndex:
     vocabulary: Vocabulary
     vectors: Vectors
 
+    @classmethod
+    def of_corpus(cls, corpus: Corpus) -> FrozenIndex:
+        return cls(corpus.vocabulary, corpus.vectors)
+
     @classmethod
     def of_seeds(cls, clustering: Clustering) -> FrozenIndex:
         vectors, seeds = clustering.corpus.vectors, clustering.assignments.where("id = cluster_id")
@@ -38,6 +44,15 @@ class FrozenIndex:
         vectors = spark.read.schema(Vectors.SCHEMA).parquet(f"{path}/vectors")
         return cls(Vocabulary.load(spark, f"{path}/vocabulary"), Vectors.of_stored(vectors))
 
+    @classmethod
+    def load_or_build(
+        cls, spark: SparkSession, path: str, build: Callable[[], FrozenIndex]
+    ) -> FrozenIndex:
+        """The index at `path`, built only once: a stream must resume with the one it began with."""
+        if not FileSystem(spark, path).exists(path):
+            build().save(path)
+        return cls.load(spark, path)
+
     def save(self, path: str) -> None:
         with replacing(self.vectors.frame.sparkSession, path) as staged:
             self.vocabulary.save(f"{staged}/vocabulary")
@@ -65,14 +80,10 @@ class ClusterRouter(StreamJob):
         return clean_posts(stream).select("post_id", "received_at", "text")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        rows = materialize(
-            batch.selectExpr("*", "monotonically_increasing_id() AS doc_id"), "batch"
-        )
-        posts = index_corpus(rows, self.seeds.vocabulary)
-        matches = similar_between(posts.vectors, self.seeds.vectors, self.eps).groupBy(
-            F.expr("src AS id")
-        )
-        best = matches.agg(
+        numbered = batch.selectExpr("*", "monotonically_increasing_id() AS doc_id")
+        posts = index_corpus(use_all_cores(materialize(numbered, "batch")), self.seeds.vocabulary)
+        matches = similar_between(posts.vectors, self.seeds.vectors, self.eps)
+        best = matches.groupBy(F.expr("src AS id")).agg(
             F.expr("count(*) AS n_seeds"),
             F.expr("min(dst) AS cluster_id"),
             F.expr("min_by(score, dst) AS score"),
@@ -114,29 +125,31 @@ class FirstMentions(StreamJob):
         old_lines = self.journal.read("lines")
         unseen = batch.distinct().join(old_lines, "doc_id", "left_anti")
         new = index_corpus(materialize(unseen, "batch"), self.corpus.vocabulary)
-        new_lines = step.write("lines", new.copies.members())
+        new_lines = step.write("lines", new.copies.members()).selectExpr("*", "true AS is_new")
         step.write("vectors", new.vectors.frame)
-
-        matches = similar_between(new.vectors, self.corpus.vectors, self.eps).select(
-            "src", "dst_copies"
+        lines = new_lines.union(old_lines.selectExpr("*", "false"))
+        earlier = _count_earlier(lines, self._stream_edges(new.vectors))
+        corrections = earlier.selectExpr("doc_id", "0", "n_earlier", "false")
+        step.write("verdicts", self._corpus_verdicts(new).union(corrections))
+
+    def _corpus_verdicts(self, new: Corpus) -> DataFrame:
+        matches = similar_between(new.vectors, self.corpus.vectors, self.eps)
+        counts = new.vectors.frame.selectExpr("id", "0L AS n").union(
+            matches.select("src", "dst_copies")
         )
-        in_corpus = new.vectors.frame.selectExpr("id", "0L AS n").union(matches).groupBy("id")
-        opened = new.copies.per_document(in_corpus.agg(F.expr("sum(n) AS n"))).selectExpr(
+        lines = new.copies.per_document(counts.groupBy("id").agg(F.expr("sum(n) AS n")))
+        return lines.selectExpr(
             "doc_id", "coalesce(n, 0) AS n_corpus", "0L AS n_earlier", "n IS NOT NULL AS has_weight"
         )
 
-        edges = similar_within(new.vectors, self.eps)
-        if step.number:
-            old_vectors = Vectors.of_stored(self.journal.read("vectors"))
-            edges = edges.union(similar_between(new.vectors, old_vectors, self.eps))
-        loops = new.vectors.frame.where("copies > 1").select("id", "id", "copies", "copies")
-        lines = new_lines.selectExpr("*", "true AS is_new").union(
-            old_lines.selectExpr("*", "false")
-        )
-        earlier = _count_earlier(lines, edges.select(*ENDS).union(loops))
-        step.write(
-            "verdicts", opened.union(earlier.selectExpr("doc_id", "0", "n_earlier", "false"))
-        )
+    def _stream_edges(self, new: Vectors) -> DataFrame:
+        """The edges and loops within the stream that have a new end."""
+        edges = similar_within(new, self.eps)
+        if self.journal.n_steps:
+            old = Vectors.of_stored(self.journal.read("vectors"))
+            edges = edges.union(similar_between(new, old, self.eps))
+        loops = new.frame.where("copies > 1").select("id", "id", "copies", "copies")
+        return edges.select(*ENDS).union(loops)
 
     def result(self) -> DataFrame:
         """(doc_id, n_corpus, n_earlier, is_first)."""

@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 from storyweave.functions import text
 from storyweave.operators.posts import clean_posts
 from storyweave.operators.skew import top_per_group
-from storyweave.operators.weighting import idf
+from storyweave.operators.weighting import Vocabulary
 from storyweave.sources.journal import Step, Table, append, upsert
 from storyweave.sources.scratch import measure
 from storyweave.streaming.job import StreamJob
 
-# Every document is counted under the empty term as well, whose frequency is therefore N.
-_TERMS_AND_DOCUMENT = f"explode(array_append({text.terms('text')}, '')) AS term"
-
-
-def _n_docs(counts: DataFrame) -> int:
-    return counts.where("term = ''").selectExpr("coalesce(sum(df), 0)").first()[0]
+_EACH_TERM = f"explode({text.terms_and_total('text')}) AS term"
 
 
 class DocumentFrequencies(StreamJob):
@@ -36,7 +31,7 @@ class DocumentFrequencies(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return clean_posts(stream).selectExpr(
-            _TERMS_AND_DOCUMENT, "1L AS df", "received_at AS first_seen"
+            _EACH_TERM, "1L AS df", "received_at AS first_seen"
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -44,9 +39,8 @@ class DocumentFrequencies(StreamJob):
 
     def result(self) -> DataFrame:
         """(term, df, idf, first_seen)."""
-        rarity = idf(_n_docs(self.journal.changes("terms")))
-        terms = self.journal.read("terms").where("term != ''")
-        return terms.selectExpr("term", "df", f"{rarity} AS idf", "first_seen")
+        vocabulary = Vocabulary.from_counts(self.journal.read("terms"))
+        return vocabulary.with_idf().select("term", "df", "idf", "first_seen")
 
 
 class FrequentTerms(StreamJob):
@@ -65,7 +59,7 @@ class FrequentTerms(StreamJob):
         self.min_share, self.error = min_share, error
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_posts(stream).selectExpr(_TERMS_AND_DOCUMENT, "1L AS df")
+        return clean_posts(stream).selectExpr(_EACH_TERM, "1L AS df")
 
     def _decrements(self, n_docs: int) -> int:
         return math.floor(self.error * n_docs)
@@ -90,12 +84,13 @@ class FrequentTerms(StreamJob):
 
     def result(self) -> DataFrame:
         """(term, df, n_docs). The decrements are added back: `df` is exact for a steady term."""
-        counters = self.journal.read("counters")
-        n_docs = _n_docs(counters)
-        estimates = counters.selectExpr(
-            "term", f"df + {self._decrements(n_docs)} AS df", f"{n_docs}L AS n_docs"
+        counters = Vocabulary.from_counts(self.journal.read("counters"))
+        estimates = counters.terms.selectExpr(
+            "term",
+            f"df + {self._decrements(counters.n_docs)} AS df",
+            f"{counters.n_docs}L AS n_docs",
         )
-        return estimates.where(f"term != '' AND df >= {self.min_share} * n_docs")
+        return estimates.where(f"df >= {self.min_share} * n_docs")
 
 
 class WindowCounts(StreamJob):

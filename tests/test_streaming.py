@@ -7,8 +7,10 @@ import random
 from collections import Counter
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
+from storyweave.cli import main
 from storyweave.operators import posts as post_operators
 from storyweave.operators.clustering import cluster_texts
 from storyweave.operators.corpus import index_corpus
@@ -28,7 +30,16 @@ from storyweave.streaming.terms import (
 from tests import brute_force
 from tests.samples import WORDS, corpus_rows, post, post_stream, random_links, story_corpus
 from tests.streams import Source, run_and_fail_after, run_with_a_replay
-from tests.support import assert_same_rows, at, documents, duckdb_rows, frame, rows, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    documents,
+    duckdb_rows,
+    frame,
+    rows,
+    write_tables,
+)
 
 # A feed made up for the tests: edits, a deletion before and one after its post, and broken lines.
 MESSAGES = [
@@ -73,6 +84,18 @@ def test_order_cuts_and_a_replay_do_not_matter(spark, tmp_path, job, statement):
     assert_same_rows(run_with_a_replay(partial(job, spark, f"{tmp_path}/job"), stream), expected)
 
 
+def test_a_query_resumes_with_the_new_files_of_a_table_folder(spark, tmp_path):
+    posts, table = post_stream(40), tmp_path / "posts.parquet"
+    table.mkdir()
+    for number, part in enumerate(shuffled_batches(posts, 2)):
+        pq.write_table(arrow_table("posts", part), table / f"part-{number}.parquet")
+        main(
+            ["query", "stream_post_archive", "--data", str(tmp_path), "--output", f"{tmp_path}/out"]
+        )
+    expected = duckdb_rows(sql.STREAM_POST_ARCHIVE, write_tables(tmp_path / "whole", posts=posts))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/result"), expected)
+
+
 def test_a_lateness_closes_old_windows(spark, tmp_path):
     batches = [[post(number, second, "#tag")] for number, second in enumerate((0, 7200, 7201, 1))]
     batches[2] += batches[1]
