@@ -31,10 +31,9 @@ class CentroidClassifier:
         votes = materialize(
             labelled.groupBy("id", "category").agg(F.expr("count(*) AS n")), "votes"
         )
-        sums = entries(corpus.vectors.frame.join(votes, "id"), "category", "n").groupBy(
-            "category", "term"
-        )
-        centroids = materialize(sums.agg(F.expr("sum(n * unit) AS weight")), "centroids")
+        cells = entries(corpus.vectors.frame.join(votes, "id"), "category", "n")
+        sums = cells.groupBy("category", "term").agg(F.expr("sum(n * unit) AS weight"))
+        centroids = materialize(sums, "centroids")
         categories = (
             votes.unionByName(centroids, allowMissingColumns=True)
             .groupBy("category")
@@ -44,14 +43,9 @@ class CentroidClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CentroidClassifier:
-        return cls(
-            spark.read.schema("category string, term string, weight double").parquet(
-                f"{path}/centroids"
-            ),
-            spark.read.schema("category string, n_docs bigint, norm double").parquet(
-                f"{path}/categories"
-            ),
-        )
+        centroids = spark.read.schema("category string, term string, weight double")
+        categories = spark.read.schema("category string, n_docs bigint, norm double")
+        return cls(centroids.parquet(f"{path}/centroids"), categories.parquet(f"{path}/categories"))
 
     def save(self, path: str) -> None:
         publish_together({"centroids": self.centroids, "categories": self.categories}, path)

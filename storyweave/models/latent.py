@@ -41,9 +41,9 @@ def latent_vectors(
     """
     width = 2 * k
     matrix = TermMatrix.compact(corpus.vectors, width)
-    noise = (
-        f"transform(sequence(1, {width}), column -> xxhash64(id, column) / pow(2, 63)) AS values"
-    )
+    # Scaled by its copies, no group of them can drown out the others in the random start.
+    draw = "xxhash64(id, column) / pow(2, 63) / sqrt(copies)"
+    noise = f"transform(sequence(1, {width}), column -> {draw}) AS values"
     by_id, kept = corpus.vectors.frame.selectExpr("id", noise), 0.0
     for _ in range(max_passes):
         by_term = materialize(matrix.transposed_times(by_id), "latent-terms")
@@ -51,6 +51,7 @@ def latent_vectors(
         term_gram, document_gram = _grams(
             width, by_term.selectExpr("values", "1L AS copies"), projected
         )
+        # Find the mix of columns that is orthonormal over terms and uncorrelated over documents.
         lengths, axes = np.linalg.eigh(term_gram)
         real = lengths > RANK_TOLERANCE * lengths.max()
         orthonormal = axes * np.divide(1, np.sqrt(np.abs(lengths)), out=np.zeros(width), where=real)
@@ -93,11 +94,8 @@ def _grams(width: int, *tables: DataFrame) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in batches:
-            values, copies, source = (
-                _values(batch),
-                batch["copies"].to_numpy(),
-                batch["source"].to_numpy(),
-            )
+            values = _values(batch)
+            copies, source = batch["copies"].to_numpy(), batch["source"].to_numpy()
             for index in np.unique(source):
                 total[index] += (values.T * (copies * (source == index))) @ values
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})

@@ -52,20 +52,15 @@ class Collector(StreamJob):
         return f"{self.prefix}-*[0-9]"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_posts(filter_keywords(stream, self.keywords), self.lang).select(
-            "received_at", "post_id", "text"
-        )
+        posts = clean_posts(filter_keywords(stream, self.keywords), self.lang)
+        return posts.select("received_at", "post_id", "text")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         counted = Observation()
-        write_lines(
-            batch.observe(counted, F.expr("count(*) AS n")),
-            f"{step.folder}/lines/folder={step.number}",
-        )
-        step.write(
-            "ledger",
-            self.spark.sql(f"SELECT {step.number}L AS batch, {counted.get['n']}L AS n_posts"),
-        )
+        lines = batch.observe(counted, F.expr("count(*) AS n"))
+        write_lines(lines, f"{step.folder}/lines/folder={step.number}")
+        entry = self.spark.sql(f"SELECT {step.number}L AS batch, {counted.get['n']}L AS n_posts")
+        step.write("ledger", entry)
         step.write("previews", batch.selectExpr("*", f"{step.number}L AS batch"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -113,9 +108,8 @@ class QuotaCollector(Collector):
 
     @property
     def is_closed(self) -> bool:
-        return self.journal.files.exists(
-            f"{self.journal.step_folder(self.journal.n_steps - 1)}/closed"
-        )
+        last_step = self.journal.step_folder(self.journal.n_steps - 1)
+        return self.journal.files.exists(f"{last_step}/closed")
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         posts = batch.selectExpr("*", BATCH, "1L AS n_posts")

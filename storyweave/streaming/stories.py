@@ -25,8 +25,8 @@ class Fading:
     """A post's mass starts at 1 and halves every `half_life` seconds of `received_at`.
 
     Whatever has less mass than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest
-    terms of its centre, absorbs what overlaps it by more than `eps`, and is a story from `min_mass`
-    on.
+    terms of its centre, absorbs what overlaps it by more than `eps`, and is a story from
+    `min_mass`.
     """
 
     half_life: int = 1800
@@ -46,8 +46,7 @@ class LiveStories(StreamJob):
     In every micro-batch, the live clusters and the new posts are grouped around the heaviest among
     them, which keeps its id. All masses together stay below 1.5 half-lives' worth of posts, and
     each kept cluster or term has at least `floor`. So the state is bounded by the rate of the
-    stream, however long it runs. A post that is delivered again in a later micro-batch counts
-    again.
+    stream, however long it runs. A post delivered again in a later micro-batch counts again.
     """
 
     tables = {
@@ -75,18 +74,16 @@ class LiveStories(StreamJob):
         )
         arrivals = materialize(self._arrivals(batch, clusters, now), "arrivals")
 
+        is_alive = f"mass >= {double(self.fading.floor)}"
+        as_of = f"timestamp_micros({now}) AS as_of"
         # The empty term is in every post, so its mass stands for N.
-        is_alive, as_of = (
-            f"mass >= {double(self.fading.floor)}",
-            f"timestamp_micros({now}) AS as_of",
-        )
         mentions = arrivals.selectExpr("explode(array_append(centre.term, ''))", "mass")
         sums = terms.union(mentions).groupBy("term").agg(F.expr("sum(mass) AS mass"))
         terms = step.write("terms", sums.where(is_alive).selectExpr("*", as_of))
         frequencies = terms.selectExpr("term", f"bigint(ceil({ranked('mass')})) AS df")
-        vocabulary = Vocabulary(
-            frequencies, frequencies.selectExpr("coalesce(max(df), 0) + 1").first()[0]
-        )
+        n_docs = frequencies.selectExpr("coalesce(max(df), 0)").first()[0]
+        # One document more keeps a story that fills the whole stream from losing all its weight.
+        vocabulary = Vocabulary(frequencies, n_docs + 1)
 
         points = clusters.where(is_alive).unionByName(arrivals)
         step.write("clusters", self._absorb(points, vocabulary).selectExpr("*", as_of))

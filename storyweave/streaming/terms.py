@@ -12,7 +12,7 @@ from storyweave.functions import text
 from storyweave.operators.posts import clean_posts
 from storyweave.operators.skew import top_per_group
 from storyweave.operators.weighting import Vocabulary
-from storyweave.sources.journal import Step, Table, append, upsert
+from storyweave.sources.journal import Step, Table, upsert
 from storyweave.sources.scratch import measure
 from storyweave.streaming.job import StreamJob
 
@@ -102,7 +102,10 @@ class WindowCounts(StreamJob):
     """
 
     tables = {
-        "seen": Table("post_id bigint, created_at timestamp, terms array<string>", append),
+        "seen": Table(
+            "post_id bigint, created_at timestamp, terms array<string>",
+            lambda posts: posts.distinct(),
+        ),
         "counts": Table(
             "window_start timestamp, term string, n_posts bigint",
             upsert("window_start", "term", n_posts="sum(n_posts)"),
@@ -135,7 +138,7 @@ class WindowCounts(StreamJob):
             mentions = batch
         else:
             posts = step.write("seen", batch)
-            earlier = seen.join(posts.select("post_id").distinct(), "post_id")
+            earlier = seen.join(posts, "post_id", "left_semi")
             mentions = self._mentions(posts).subtract(self._mentions(earlier))
         step.write(
             "counts", mentions.selectExpr("window.start AS window_start", "term", "1L AS n_posts")
