@@ -29,6 +29,10 @@ class FileSystem:
         """The bytes of a file, given as the URI that `DataFrame.inputFiles` reports."""
         return self._hadoop.getFileStatus(self._path(unquote(uri))).getLen()
 
+    def uri(self, path: str) -> str:
+        """`path` with its scheme and host, for readers that do not know the default file system."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def matches_any(self, pattern: str) -> bool:
         return bool(self._hadoop.globStatus(self._path(pattern)))
 
