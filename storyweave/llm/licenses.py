@@ -26,7 +26,7 @@ from storyweave.sources.scratch import materialize, measure
 
 CUE = (
     r"(?i)licen[cs]|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons"
-    r"|cc\W*(?:by|0)|gpl|\bmpl\b|apache"
+    r"|cc\W*(?:by|0)|gpl|bsd|\bmpl\b|apache"
 )
 # A sentence ends at a blank line, or at a stop that no version number follows.
 SENTENCE_END = r"[.!?](?=\s)(?!\s+\d)|\n[ \t\r#*/]*\n"
@@ -37,12 +37,13 @@ MAX_BLOCK_CHARS = 2000
 IGNORED_WORDS = frozenset({"a", "the", "v", "version"})
 SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
 
-NOTICE = "this work is licensed under"
+# A name alone is too short to save anything, so its dictionary holds the usual ways to grant it.
+NOTICES = "It is licensed under {0}. Under the terms of {0}. License {0}. Governed by {0}."
 GRANTS = frozenset({"under", "licensed", "license", "terms", "governed"})
-NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "except", "only"})
+NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "except"})
 WORDS_OF_CONTEXT = 8
 
-COMPRESSION_LEVEL = 12
+COMPRESSION_LEVEL = 6
 N_WINNERS = 12
 # A clause may differ in one word in so many, unless the word is a number or a negation.
 WORDS_PER_DIFFERENCE = 8
@@ -138,7 +139,7 @@ def align(template: Template, words: list[str]) -> Alignment | None:
             differences += [f"+{word}" for word in near[max(near_from, first) : min(near_to, end)]]
     decisive = any(word[1].isdigit() or word[1:] in NEGATIONS for word in differences)
     before = words[: offset + first][-WORDS_OF_CONTEXT:]
-    granted = GRANTS.intersection(before) and not NEGATIONS.difference({"only"}) & {*before[-4:]}
+    granted = GRANTS.intersection(before) and not NEGATIONS.intersection(before[-4:])
     if len(differences) > allowed or decisive or (template.is_name and not granted):
         return None
     return Alignment(offset + first, offset + end, differences)
@@ -151,7 +152,7 @@ class TemplateMatcher:
         self._plain = zstandard.ZstdCompressor(COMPRESSION_LEVEL)
         self._primed = {}
         for template in templates:
-            text = f"{NOTICE} {template.wording}" if template.is_name else template.wording
+            text = NOTICES.format(template.wording) if template.is_name else template.wording
             content = f" {' '.join(plain_words(text))} ".encode().rjust(8)
             raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             self._primed[template] = zstandard.ZstdCompressor(COMPRESSION_LEVEL, raw)
