@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 
 from storyweave.functions.vectors import double, ranked
 from storyweave.models.matrix import TermMatrix
-from storyweave.operators.corpus import Corpus
+from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.graph import ConvergenceError
 from storyweave.sources.scratch import materialize, measure
 
 # A centre counts as nearer than a document's own only if its cosine is higher by more than this.
 CLEARLY_NEARER = 0.0005
 
+N_EXPLORING = 4
+
 
 class Topics(NamedTuple):
     """`documents` (doc_id, topic, fit) and the topics' `centres` (topic, term, weight)."""
@@ -24,7 +26,11 @@ class Topics(NamedTuple):
 
 
 def kmeans_topics(
-    corpus: Corpus, k: int = 8, tolerance: float = 0.03, n_exploring: int = 4, max_passes: int = 100
+    corpus: Corpus,
+    k: int = 8,
+    tolerance: float = 0.03,
+    n_exploring: int = N_EXPLORING,
+    max_passes: int = 100,
 ) -> Topics:
     """Divide the corpus into `k` topics; `fit` is a document's cosine with its topic's centre.
 
@@ -32,10 +38,7 @@ def kmeans_topics(
     at most `tolerance` of them have a nearer one than their own.
     """
     matrix = TermMatrix.compact(corpus.vectors, k)
-    at_random = f"int(pmod(xxhash64(id), {k})) AS topic"
-    assigned = corpus.vectors.frame.selectExpr("id", "copies", at_random)
-    for _ in range(n_exploring):
-        assigned = _explore(matrix, assigned, k, corpus.vectors.count)
+    assigned = rough_topics(matrix, corpus.vectors, k, n_exploring)
     for _ in range(max_passes):
         fitted, seen = measure(
             _fit(matrix, assigned, k),
@@ -58,6 +61,16 @@ def kmeans_topics(
     return Topics(corpus.copies.per_document(fitted).select("doc_id", "topic", "fit"), centres)
 
 
+def rough_topics(
+    matrix: TermMatrix, vectors: Vectors, k: int, n_passes: int = N_EXPLORING
+) -> DataFrame:
+    """(id, copies, topic): a first division of `vectors`, for a model to start from."""
+    assigned = vectors.frame.selectExpr("id", "copies", f"int(pmod(xxhash64(id), {k})) AS topic")
+    for _ in range(n_passes):
+        assigned = _explore(matrix, assigned, k, vectors.count)
+    return assigned
+
+
 def _explore(matrix: TermMatrix, assigned: DataFrame, k: int, n_vectors: int) -> DataFrame:
     """Move each vector to the topic whose other members it resembles more than most vectors do.
 

@@ -1,33 +1,42 @@
-"""Topics as distributions over terms and documents as mixtures of them, by Spark's online LDA."""
+"""Topics as distributions over terms, and documents as mixtures of them (LDA).
+
+The fit is collapsed variational Bayes (Asuncion and others, UAI 2009), run as joins. Its state is
+one table that shares out every term of every document among the topics. Each step sums that table
+by term and joins the sums back, so neither the documents nor the vocabulary are ever gathered.
+Every term takes part: common words, which say little about a subject, only count for less.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storyweave.operators.weighting import document_frequency, tokenize
-from storyweave.sources.scratch import materialize
-from storyweave.sources.tables import empty_table
-
-# The model is a dense matrix that every task holds, so its number of terms is a parameter.
-MAX_TERMS = 50_000
+from storyweave.functions import text
+from storyweave.functions.vectors import double
+from storyweave.models.kmeans import rough_topics
+from storyweave.models.matrix import TermMatrix
+from storyweave.operators.batches import map_groups
+from storyweave.operators.corpus import Corpus, index_corpus
+from storyweave.operators.skew import lookup
+from storyweave.session import task_count
+from storyweave.sources.scratch import materialize_counted, measure
 
-# Rarer terms say nothing about other documents, and more common ones nothing about a subject.
-MIN_DF = 3
-MAX_DF_SHARE = 0.025
+# The Dirichlet priors of a document's topics and of a topic's terms.
+TOPIC_PRIOR = 0.1
+TERM_PRIOR = 0.05
 
-# Each step of the training learns from about this many documents.
-DOCS_PER_STEP = 50_000
+# Within a step, a document's mixture and the shares of its terms update each other this often.
+INNER_STEPS = 8
 
-# Both priors are uniform. Sparser ones lock short texts into the topic that they start in.
-PRIOR = 1.0
+_CELLS = "id long, copies long, term string, mass double, counts array<double>"
 
 
 class Mixtures(NamedTuple):
@@ -37,47 +46,80 @@ class Mixtures(NamedTuple):
     topics: DataFrame
 
 
-def topic_mixtures(
-    docs: DataFrame, k: int = 8, n_steps: int = 30, max_terms: int = MAX_TERMS, seed: int = 0
-) -> Mixtures:
-    """Learn `k` topics from `docs`. A document without a modelled term mixes them evenly."""
-    spark, n_docs = docs.sparkSession, docs.count()
-    telling = document_frequency(docs).where(
-        f"df BETWEEN {MIN_DF} AND {max(MAX_DF_SHARE * n_docs, 10 * MIN_DF)}"
+def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 6) -> Mixtures:
+    """Learn `k` topics from all terms of all `docs`. One without tokens mixes them evenly."""
+    corpus = index_corpus(docs)
+    cells, n_cells = materialize_counted(_first_cells(corpus, k), "cells")
+    terms, totals = _term_counts(cells, k)
+    skew = {"heaviest": corpus.copies.n_groups, "counted": corpus.vocabulary.terms, "load": "df"}
+    for _ in range(n_steps):
+        joined = lookup(cells, terms, ["term"], spread_by="id", **skew)
+        n_tasks = task_count(docs.sparkSession, k * n_cells)
+        shared = map_groups(joined, ["id"], partial(_share_out, totals=totals), _CELLS, n_tasks)
+        cells, _ = materialize_counted(shared, "cells")
+        terms, totals = _term_counts(cells, k)
+
+    by_group = cells.groupBy("id").agg(_sums("1", k).alias("counts"), F.sum("mass").alias("mass"))
+    documents = corpus.copies.per_document(by_group).selectExpr(
+        "doc_id", "mass", f"posexplode(coalesce(counts, array_repeat(0D, {k}))) AS (topic, n)"
     )
-    terms = [row.term for row in telling.orderBy(F.desc("df"), "term").take(max_terms)]
-    if not terms:
-        even = docs.selectExpr(
-            "doc_id", f"posexplode(array_repeat(1D / {k}, {k})) AS (topic, share)"
-        )
-        return Mixtures(even, empty_table(spark, "topic int, term string, probability double"))
-    counter = CountVectorizerModel.from_vocabulary(terms, inputCol="tokens", outputCol="features")
-    counts = materialize(
-        counter.transform(tokenize(docs)).select("doc_id", "features"), "term-counts"
+    share = f"(n + {double(TOPIC_PRIOR)}) / (coalesce(mass, 0) + {double(k * TOPIC_PRIOR)})"
+    probability = f"(n + {double(TERM_PRIOR)}) / array({', '.join(map(double, totals))})[topic]"
+    topics = terms.selectExpr("term", "posexplode(term_counts) AS (topic, n)")
+    return Mixtures(
+        documents.selectExpr("doc_id", "topic", f"{share} AS share"),
+        topics.selectExpr("topic", "term", f"{probability} AS probability"),
     )
-    model = LDA(
-        k=k,
-        maxIter=n_steps,
-        seed=seed,
-        subsamplingRate=min(1.0, DOCS_PER_STEP / n_docs),
-        learningOffset=1.0,
-        docConcentration=[PRIOR],
-        topicConcentration=PRIOR,
-        optimizeDocConcentration=False,
-    ).fit(counts)
-    mixed = model.transform(counts).select(
-        "doc_id", vector_to_array("topicDistribution").alias("shares")
+
+
+def _first_cells(corpus: Corpus, k: int) -> DataFrame:
+    """Each term of each group of copies, with all its `mass` in the group's rough topic."""
+    counts = text.term_counts("split(content, ' ')")
+    tf = corpus.copies.groups.where("content != ''").selectExpr("id", "copies", f"inline({counts})")
+    rarity = f"ln(1 + {corpus.n_docs} / df) / {double(math.log(2 + corpus.n_docs))}"
+    cells = corpus.vocabulary.weigh(tf, "id").selectExpr(
+        "id", "copies", "term", f"n * {rarity} AS mass"
     )
-    shares = f"if(array_max(shares) > 0, shares, array_repeat(1D / {k}, {k}))"
-    weights = model.topicsMatrix().toArray()
-    topics = pa.table(
-        {
-            "topic": np.tile(np.arange(k, dtype=np.int32), len(terms)),
-            "term": np.repeat(terms, k),
-            "probability": (weights / weights.sum(axis=0)).ravel(),
-        }
+    start = rough_topics(TermMatrix.compact(corpus.vectors, k), corpus.vectors, k)
+    shares = (f"mass * coalesce(int(topic = {topic}), 1 / {k})" for topic in range(k))
+    return cells.join(start.select("id", "topic"), "id", "left").selectExpr(
+        *cells.columns, f"array({', '.join(shares)}) AS counts"
     )
-    return Mixtures(
-        mixed.selectExpr("doc_id", f"posexplode({shares}) AS (topic, share)"),
-        spark.createDataFrame(topics),
+
+
+def _sums(weight: str, k: int) -> Column:
+    return F.array(*(F.expr(f"sum({weight} * counts[{topic}])") for topic in range(k)))
+
+
+def _term_counts(cells: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
+    """The stored table (term, term_counts), and each topic's total, the prior included."""
+    totals = {
+        f"topic_{topic}": f"coalesce(sum(term_counts[{topic}] + {double(TERM_PRIOR)}), 1)"
+        for topic in range(k)
+    }
+    by_term = cells.groupBy("term").agg(_sums("copies", k).alias("term_counts"))
+    terms, seen = measure(by_term, "topic-terms", **totals)
+    return terms, np.array([seen[name] for name in totals])
+
+
+def _share_out(cells: pa.Table, doc: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """New counts for the cells of whole documents.
+
+    A document and its copies are left out of the counts that they are judged by. Otherwise its rare
+    words would hold it in the topic that it started in.
+    """
+    own, everyone = (
+        pc.list_flatten(cells[name]).to_numpy().reshape(len(cells), -1)
+        for name in ("counts", "term_counts")
     )
+    copies, mass = (cells[name].to_numpy()[:, None] for name in ("copies", "mass"))
+    likelihood = (np.maximum(everyone - copies * own, 0) + TERM_PRIOR) / totals
+    firsts = np.searchsorted(doc, np.arange(doc[-1] + 1))
+    mixture = np.ones((len(firsts), len(totals)))
+    for _ in range(INNER_STEPS):
+        own = likelihood * mixture[doc]
+        own *= mass / own.sum(axis=1, keepdims=True)
+        mixture = TOPIC_PRIOR + np.add.reduceat(own, firsts)
+    counts = pa.FixedSizeListArray.from_arrays(own.ravel(), len(totals))
+    kept = cells.select(["id", "copies", "term", "mass"])
+    yield from kept.append_column("counts", counts.cast(pa.list_(pa.float64()))).to_batches()

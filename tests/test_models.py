@@ -138,3 +138,13 @@ def test_topic_mixtures_recover_planted_topics(spark):
     assert np.allclose(shares[181:], 1 / 3)
     totals = model.topics.groupBy("topic").sum("probability")
     assert dict(rows(totals)) == pytest.approx({0: 1, 1: 1, 2: 1})
+
+
+def test_topic_mixtures_keep_the_rarest_and_the_most_common_term(spark):
+    texts = {key: f"the {WORDS[key % 2]} {WORDS[2 + key % 2]}" for key in range(40)}
+    model = topic_mixtures(documents(spark, texts | {50: "the once", 51: "the"}), k=2, n_steps=1)
+    terms = {term for _, term, probability in rows(model.topics) if probability > 0}
+    assert terms == {"the", "once", *WORDS[:4]}
+    assert rows(topic_mixtures(documents(spark, {1: None}), 2, 1).documents) == [
+        (1, 0, 0.5), (1, 1, 0.5)
+    ]
