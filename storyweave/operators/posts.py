@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +9,9 @@ from pyspark.sql import functions as F
 
 from storyweave.functions.text import without_control_chars
 from storyweave.operators.skew import top_per_group
-from storyweave.sources.scratch import materialize
 
 DEFAULT_LANGUAGE = "en"
 
-# Keyword tables with up to this many distinct rows become a constant of the query.
-MAX_INLINE_KEYWORDS = 2000
-
-# Larger keyword tables are joined to the texts on each keyword's first characters.
-KEYWORD_HEAD_LENGTH = 4
-
 
 def is_original(lang: str = DEFAULT_LANGUAGE) -> Column:
     """Whether a post's language is exactly `lang` and it does not repeat another post."""
@@ -51,70 +43,13 @@ def first_deliveries(posts: DataFrame) -> DataFrame:
     return top_per_group(posts, "post_id", "received_at", 1).drop("rank")
 
 
-def filter_keywords(posts: DataFrame, keywords: Iterable[str] = ()) -> DataFrame:
-    """Keep the posts that contain any of `keywords`, ignoring case; all if there is none."""
+def has_keyword(keywords: Iterable[str]) -> Column:
+    """Whether a post contains any of `keywords`, ignoring case; true if there is none."""
     wanted = [keyword for keyword in keywords if keyword]
     if not wanted:
-        return posts
-    return posts.where(
-        F.exists(F.lit(wanted), lambda word: F.lower("text").contains(F.lower(word)))
-    )
-
-
-def match_keyword_lists(
-    posts: DataFrame, keywords: DataFrame, max_inline: int = MAX_INLINE_KEYWORDS
-) -> DataFrame:
-    """One row per post and list of `keywords` (list_name, keyword) that asks for the post.
-
-    Adds `list_name` and `n_keywords`, the list's keywords that occur in the text as substrings,
-    ignoring case. A list without keywords asks for every post. A table of more than `max_inline`
-    keywords needs a join with an aggregation; on a stream, call this inside `foreachBatch` then.
-    """
-    tracked = keywords.selectExpr("list_name", "nullif(lower(keyword), '') AS keyword").distinct()
-    head = tracked.take(max_inline + 1)
-    if len(head) <= max_inline:
-        return _match_inline(posts, head)
-    if posts.isStreaming:
-        raise ValueError(f"match more than {max_inline} keywords per micro-batch, in foreachBatch")
-    return _match_by_join(posts, materialize(tracked, "keywords"))
-
-
-def _match_inline(posts: DataFrame, tracked: list[tuple[str, str | None]]) -> DataFrame:
-    lists: dict[str, list[str]] = {}
-    for name, keyword in tracked:
-        lists.setdefault(name, []).extend([keyword] if keyword else [])
-    constant = F.from_json(F.lit(json.dumps(lists)), "map<string, array<string>>")
-    n_found = "size(filter(words, word -> contains(_lowered, word)))"
-    hits = f"transform_values(_lists, (name, words) -> if(size(words) > 0, {n_found}, NULL))"
-    return (
-        posts.withColumns({"_lists": constant, "_lowered": F.expr("lower(text)")})
-        .selectExpr(*posts.columns, f"explode({hits}) AS (list_name, n_keywords)")
-        .where("n_keywords IS NULL OR n_keywords > 0")
-        .withColumn("n_keywords", F.expr("coalesce(n_keywords, 0L)"))
-    )
-
-
-def _match_by_join(posts: DataFrame, tracked: DataFrame) -> DataFrame:
-    rows = materialize(posts.selectExpr("*", "monotonically_increasing_id() AS _row"), "posts")
-    pieces = ", ".join(
-        f"regexp_extract_all(lowered, '(?s)(?=(.{{{length}}}))')"
-        for length in range(1, KEYWORD_HEAD_LENGTH + 1)
-    )
-    matched = (
-        rows.selectExpr("_row", "lower(text) AS lowered")
-        .selectExpr("*", f"explode(array_distinct(concat({pieces}))) AS head")
-        .join(tracked.selectExpr("*", f"left(keyword, {KEYWORD_HEAD_LENGTH}) AS head"), "head")
-        .where("contains(lowered, keyword)")
-        .groupBy("_row", "list_name")
-        .agg(F.expr("count(*) AS n_keywords"))
-    )
-    sizes = tracked.groupBy("list_name").agg(F.expr("count(keyword) AS n_keywords"))
-    empty = [
-        (row.list_name, None) for row in sizes.where("n_keywords = 0").take(MAX_INLINE_KEYWORDS + 1)
-    ]
-    if len(empty) > MAX_INLINE_KEYWORDS:
-        raise ValueError(
-            f"over {MAX_INLINE_KEYWORDS} lists have no keyword and would each get every post"
-        )
-    unrestricted = _match_inline(rows.drop("_row"), empty)
-    return rows.join(matched, "_row").drop("_row").union(unrestricted)
+        return F.lit(True)
+    return F.exists(F.lit(wanted), lambda word: F.lower("text").contains(F.lower(word)))
+
+
+def filter_keywords(posts: DataFrame, keywords: Iterable[str] = ()) -> DataFrame:
+    return posts.where(has_keyword(keywords))

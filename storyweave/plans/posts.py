@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storyweave.operators import posts
+from storyweave.operators.keywords import match_keyword_lists
 from storyweave.sources.tables import read_table, use_all_cores
 
 
@@ -14,7 +15,7 @@ def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "posts"),
         read_table(spark, data_dir, "track_keywords"),
     )
-    matches = posts.match_keyword_lists(
+    matches = match_keyword_lists(
         use_all_cores(stream).select("post_id", "received_at", "text"), keywords
     )
     return matches.select("list_name", "post_id", "received_at", "n_keywords")

@@ -8,8 +8,18 @@ from threading import Event
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storyweave.operators.posts import DEFAULT_LANGUAGE, clean_posts, filter_keywords
+from storyweave.operators.posts import (
+    DEFAULT_LANGUAGE,
+    clean_posts,
+    filter_keywords,
+    has_keyword,
+    is_original,
+    resolve_post_text,
+    strip_control_chars,
+)
+from storyweave.operators.skew import lookup
 from storyweave.sources.journal import Step, Table, upsert
+from storyweave.sources.scratch import measure
 from storyweave.sources.tables import empty_table
 from storyweave.sources.text_files import read_lines, write_lines
 from storyweave.streaming.job import StreamJob
@@ -97,7 +107,7 @@ class QuotaCollector(Collector):
 
     A batch is here a two-second interval of `received_at`, stored in `<prefix>-<epoch millis>`, so
     the result does not depend on how Spark cuts the stream. The batch that passes the quota is
-    stored whole: the collection is closed only when a post of a later batch shows up.
+    stored whole: the collection is closed when any row of a later batch shows up, wanted or not.
     """
 
     def __init__(
@@ -111,9 +121,15 @@ class QuotaCollector(Collector):
         last_step = self.journal.step_folder(self.journal.n_steps - 1)
         return self.journal.files.exists(f"{last_step}/closed")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        marked = stream.withColumn("survives", is_original(self.lang) & has_keyword(self.keywords))
+        return strip_control_chars(resolve_post_text(marked)).selectExpr(
+            "received_at", "post_id", "text", BATCH, "if(survives, 1L, 0L) AS n_posts"
+        )
+
     def apply(self, batch: DataFrame, step: Step) -> None:
-        posts = batch.selectExpr("*", BATCH, "1L AS n_posts")
-        arrived = self.journal.changes("ledger").union(posts.select("batch", "n_posts"))
+        posts = batch.where("n_posts > 0")
+        arrived = self.journal.changes("ledger").union(batch.select("batch", "n_posts"))
         totals = running_total(self.tables["ledger"].merge(arrived), self.quota)
         last, latest = totals.selectExpr("min(if(quota_passed, batch, NULL))", "max(batch)").first()
         if last is not None and last < latest:
@@ -147,7 +163,9 @@ class QuotaCollector(Collector):
     def result(self) -> DataFrame:
         """(batch_start, text, batch_posts, total) for every line read back from the folders."""
         millis = "bigint(regexp_extract(file, '[^-]-(-?[0-9]+)/[^/]*$'))"
-        lines = super().result().selectExpr("text", f"{millis} DIV {BATCH_SECONDS * 1000} AS batch")
-        return lines.join(self.ledger(), "batch").selectExpr(
+        lines = super().result().selectExpr("*", f"{millis} DIV {BATCH_SECONDS * 1000} AS batch")
+        ledger, seen = measure(self.ledger(), "ledger", most="coalesce(max(n_posts), 0)")
+        skew = {"heaviest": seen["most"], "counted": ledger, "load": "n_posts"}
+        return lookup(lines, ledger, ["batch"], spread_by="text, file", **skew).selectExpr(
             BATCH_START, "text", "n_posts AS batch_posts", "total"
         )

@@ -103,3 +103,11 @@ def test_a_second_run_collects_what_is_new_and_clusters_everything(spark, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/out/report/summary")) == [(8,)]
     report = spark.read.parquet(f"{tmp_path}/out/report/clusters").select("size", "text")
     assert_same_rows(report, [(3 if key < 4 else 2, SMALL_CORPUS[key]) for key in range(1, 6)])
+
+
+def test_any_later_row_closes_the_collection(spark, tmp_path, source):
+    collector = maker(QuotaCollector, spark, tmp_path)(keywords=["rare"])
+    wanted = [post(n, 0, "a rare word") for n in range(60)]
+    others = [post(100, 2, "something else"), post(101, 4, "rare", lang="fr")]
+    assert collector.run(source.land(wanted)).count() == 60 and not collector.is_closed
+    assert collector.run(source.land(others)).count() == 60 and collector.is_closed
