@@ -13,6 +13,31 @@ POST_FIELDS = (
     ("reposted_text", "reposted.text", "STRING"),
 )
 
+# The fields that decide what a message is, with those inside them.
+KNOWN_FIELDS = {
+    "": ("post_id", "text", "lang", "is_repost", "is_reposted", "reposted", "delete"),
+    ".reposted": ("text",),
+    ".delete": ("post_id",),
+}
+
+_WRAPPED = """'{"value":' || payload || '}'"""
+_IS_WELL_FORMED = f"""from_json({_WRAPPED}, 'absent int, error string', map(
+    'columnNameOfCorruptRecord', 'error',
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false')) <=> named_struct('absent', NULL, 'error', NULL)"""
+
+
+def _known_part(path: str = "") -> str:
+    """The JSON at `path` of a well-formed payload, without anything that is not a known field."""
+    # Through the wildcard, a string keeps its quotes.
+    found = f"get_json_object('[' || payload || ']', '$[*]{path}')"
+    fields = "".join(
+        f""", '"{name}":' || {_known_part(f"{path}.{name}")}"""
+        for name in KNOWN_FIELDS.get(path, ())
+    )
+    return f"""CASE left({found}, 1) WHEN '{{' THEN '{{' || concat_ws(','{fields}) || '}}'
+        WHEN '[' THEN '[]' ELSE coalesce({found}, 'null') END"""
+
 
 def _value(path: str, sql_type: str = "VARIANT") -> str:
     return f"try_variant_get(message, '$.value.{path}', '{sql_type}')"
@@ -28,12 +53,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
     The kinds are "blank" (a keep-alive line), "delete" (a deletion notice), "post", "other" (a
     service notice) and "bad": anything but one JSON object, or a post that breaks the schema.
+    Unknown fields never matter. A known one that is repeated has its first value that is not null.
     """
     # The parser stops after the first value and ignores the rest. A payload is exactly one value
     # if it parses both as the only element of an array and as the value of a field.
-    message = r"""CASE
-        WHEN payload RLIKE r'^\s*\{' AND json_array_length('[' || payload || ']') = 1
-        THEN try_parse_json('{"value":' || payload || '}') END"""
+    # The parser also rejects repeated names, so what it rejects is tried again without the rest.
+    message = rf"""CASE
+        WHEN payload RLIKE r'^\s*\{{' AND json_array_length('[' || payload || ']') = 1
+        THEN coalesce(
+            try_parse_json({_WRAPPED}),
+            if({_IS_WELL_FORMED}, try_parse_json('{{"value":' || {_known_part()} || '}}'), NULL))
+        END"""
     fits_schema = " AND ".join(
         f"{_json_type(path)} IN ('{json_type}', 'VOID')"
         for _, path, json_type in (*POST_FIELDS, (None, "reposted", "OBJECT"))

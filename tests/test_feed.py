@@ -11,8 +11,14 @@ KINDS = {
         '{"post_id":1}',
         ' {"text":null,"post_id":-9223372036854775808,"reposted":{},"extra":[1]} ',
         '{"post_id":2,"delete":{"post_id":"x"}}',
+        '{"post_id":1,"text":"a","user":{"x":1,"x":2}}',
+        '{"post_id":1,"reposted":{"z":1,"z":2,"text":"{}"},"user":{"text":1,"text":2}}',
+    ],
+    "delete": [
+        '{"delete":{"post_id":3}}',
+        '{"delete":{"post_id":3},"post_id":"x"}',
+        '{"delete":{"post_id":1},"z":1,"z":2}',
     ],
-    "delete": ['{"delete":{"post_id":3}}', '{"delete":{"post_id":3},"post_id":"x"}'],
     "other": ["{}", '{"limit":{"missed":7}}', '{"Post_id":1}', '{"delete":5,"lang":7}'],
     "bad": [
         "\t",
@@ -27,6 +33,9 @@ KINDS = {
         '{"post_id":1}]',
         '{"post_id":1}}',
         "{'post_id':1}",
+        '{"post_id":1,"z":NaN}',
+        '{"post_id":1,"z":"a\tb"}',
+        """{"post_id":1,"z":'a'}""",
         '{"post_id":1.0}',
         '{"post_id":1e3}',
         '{"post_id":"1"}',
@@ -63,3 +72,10 @@ def test_only_posts_have_fields(spark):
         (1, "delete", 8, None, None, None, None, None),
         (2, "bad", None, None, None, None, None, None),
     ]
+
+
+def test_repeated_unknown_fields_change_nothing(spark):
+    plain = [each for kind in KINDS.values() for each in kind if each and each.startswith('{"')]
+    plain.append(r'{"post_id":7,"text":"5","lang":"\"\u00e9\n","is_repost":false,"reposted":null}')
+    padded = ['{"pad":[{"a":1,"a":2}],"pad":0,' + each[1:] for each in plain]
+    assert rows(parsed(spark, padded).drop("payload")) == rows(parsed(spark, plain).drop("payload"))
