@@ -176,9 +176,10 @@ def document_vectors(docs: DataFrame, weights: DataFrame) -> DataFrame:
     return gathered.selectExpr(*docs.columns, "coalesce(vector, map()) AS vector")
 
 
-def vector_norms(weights: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(`key`, norm): the Euclidean length of every vector that has a term."""
-    return weights.groupBy(key).agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+def vector_norms(docs: DataFrame, weights: DataFrame) -> DataFrame:
+    """(doc_id, norm): the Euclidean length of every document's vector; 0 without tokens."""
+    entries = weights.select("doc_id", "weight").union(docs.selectExpr("doc_id", "0D"))
+    return entries.groupBy("doc_id").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
 
 
 def top_terms(weights: DataFrame, key: str, k: int, weight: str = "weight") -> DataFrame:

@@ -70,8 +70,9 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length of the vector of every line that has tokens."""
-    return weighting.vector_norms(tfidf_weights(spark, data_dir))
+    """The length of the vector of every line; 0 for a line without tokens."""
+    lines = read_table(spark, data_dir, "corpus_lines")
+    return weighting.vector_norms(lines, tfidf_weights(spark, data_dir))
 
 
 def document_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

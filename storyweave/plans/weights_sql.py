@@ -41,7 +41,9 @@ INVERSE_DOCUMENT_FREQUENCY = statement(WEIGHTS, "SELECT term, df, idf FROM idf")
 TFIDF_WEIGHTS = statement(WEIGHTS, "SELECT doc_id, term, tf, idf, weight FROM weights")
 
 VECTOR_NORMS = statement(
-    WEIGHTS, "SELECT doc_id, sqrt(sum(weight * weight)) AS norm FROM weights GROUP BY doc_id"
+    WEIGHTS,
+    """SELECT doc_id, coalesce(sqrt(sum(weight * weight)), 0) AS norm
+       FROM docs LEFT JOIN weights USING (doc_id) GROUP BY doc_id""",
 )
 
 DOCUMENT_VECTORS = statement(
