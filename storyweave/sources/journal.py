@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.sources.files import OwnedFolders
+from storyweave.sources.keyed import near_keys, write_sorted
 from storyweave.sources.tables import empty_table
 
 FOLD_EVERY = 8
@@ -28,11 +29,19 @@ Merge = Callable[[DataFrame], DataFrame]
 class Table(NamedTuple):
     """A table's schema, and how changes `merge`: in any grouping and order, with the same result.
 
-    Without `merge`, every step replaces the whole table.
+    Without `merge`, every step replaces the whole table. With a `key`, an integer column that
+    `merge` groups by, the table is stored in its order and can be read in part.
     """
 
     schema: str
     merge: Merge | None = None
+    key: str | None = None
+
+    def store(self, rows: DataFrame, path: str) -> None:
+        if self.key:
+            write_sorted(rows, self.key, path)
+        else:
+            rows.write.parquet(path)
 
 
 def append(changes: DataFrame) -> DataFrame:
@@ -89,6 +98,11 @@ class Journal:
         rows = self._scan(name, parts)
         return self.tables[name].merge(rows) if len(parts) > 1 else rows
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The part of a keyed table that holds `keys`, and maybe more; the rest is not read."""
+        table, rows = self.tables[name], self.changes(name)
+        return table.merge(near_keys(rows, keys, table.key)) if self.n_steps else rows
+
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Stage the next step, which must write every table, and commit it after the block."""
@@ -115,11 +129,11 @@ class Journal:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, step: Step, name: str, changes: DataFrame) -> DataFrame:
-        merge, path = self.tables[name].merge, f"{step.folder}/{name}"
-        (merge or append)(changes).select(self._scan(name, []).columns).write.parquet(path)
-        if merge and (span := _span(step.number)) > 1:
+        table, path = self.tables[name], f"{step.folder}/{name}"
+        table.store((table.merge or append)(changes).select(self._scan(name, []).columns), path)
+        if table.merge and (span := _span(step.number)) > 1:
             earlier = self._parts(name, first=step.number + 1 - span)
-            merge(self._scan(name, [path, *earlier])).write.parquet(f"{path}.folded")
+            table.store(table.merge(self._scan(name, [path, *earlier])), f"{path}.folded")
         return self._scan(name, [path])
 
 

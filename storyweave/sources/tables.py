@@ -66,25 +66,48 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def _swap_in(files: FileSystem, staged: str, path: str) -> None:
+def _retire(files: FileSystem, path: str) -> None:
     parent, name = posixpath.split(path)
     if files.exists(path):
         files.move(path, posixpath.join(parent, "_replaced", str(time.time_ns()), name))
-    if files.exists(staged):
-        files.move(staged, path)
+
+
+def _ready_path(path: str) -> str:
+    parent, name = posixpath.split(path)
+    return posixpath.join(parent, "_ready", name)
+
+
+def complete_swap(spark: SparkSession, path: str) -> None:
+    """Put in place the finished table for `path`, if a run ended before it could do so."""
+    files = FileSystem(spark, path)
+    if files.exists(_ready_path(path)):
+        _retire(files, path)
+        files.move(_ready_path(path), path)
+
+
+def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    files = FileSystem(spark, path)
+    if not files.exists(staged):
+        _retire(files, path)
+        return
+    files.move(staged, _ready_path(path))
+    complete_swap(spark, path)
 
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a staging path whose content takes the place of `path` once the block succeeds.
 
-    A failed run leaves the earlier output as it was. Nothing is deleted: the earlier output goes to
-    the hidden folder `_replaced` beside it, where the owner's retention rule applies.
+    A block that fails leaves the earlier output as it was. One that succeeds is committed by a
+    single rename; if the process dies in the two renames after that, the next run completes them
+    first. Nothing is deleted: the earlier output goes to the hidden folder `_replaced` beside it,
+    where the owner's retention rule applies.
     """
     path = path.rstrip("/")
+    complete_swap(spark, path)
     staged = posixpath.join(posixpath.dirname(path), "_staging", uuid.uuid4().hex)
     yield staged
-    _swap_in(FileSystem(spark, path), staged, path)
+    _swap_in(spark, staged, path)
 
 
 def publish(frame: DataFrame, path: str) -> DataFrame:
@@ -114,10 +137,11 @@ def publish_partitions(
 
     The partitions of the values in `also` are replaced even if `frame` has no rows for them.
     """
-    spark = frame.sparkSession
+    spark, files = frame.sparkSession, FileSystem(frame.sparkSession, path)
+    for partition in files.names(f"{path}/_ready"):
+        complete_swap(spark, f"{path}/{partition}")
     staged = f"{path}/_staging/{uuid.uuid4().hex}"
     frame.hint("rebalance", column).write.partitionBy(column).parquet(staged)
-    files = FileSystem(spark, path)
     for partition in {*files.names(staged), *(f"{column}={value}" for value in also)}:
-        _swap_in(files, f"{staged}/{partition}", f"{path}/{partition}")
+        _swap_in(spark, f"{staged}/{partition}", f"{path}/{partition}")
     return spark.read.schema(frame.schema).parquet(path)

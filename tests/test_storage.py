@@ -11,9 +11,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from storyweave.sources import journal
-from storyweave.sources.journal import Journal, Table, upsert
+from storyweave.sources.files import FileSystem
+from storyweave.sources.journal import Journal, Table, append, upsert
+from storyweave.sources.keyed import near_keys
 from storyweave.sources.scratch import materialize, scratch_path, scratch_scope
-from storyweave.sources.tables import publish
+from storyweave.sources.tables import publish, replacing
 from tests.support import frame, rows
 
 TABLES = {"sums": Table("key int, n bigint", upsert("key", n="sum(n)")), "last": Table("n bigint")}
@@ -70,3 +72,45 @@ def test_an_incomplete_step_changes_nothing(spark, tmp_path):
     reopened = Journal(spark, str(tmp_path), TABLES)
     assert reopened.n_steps == 1
     assert rows(reopened.read("sums")) == [(0, 4)]
+
+
+@pytest.mark.parametrize("n_renames, n_rows", [(0, 5), (1, 2), (2, 2)])
+def test_the_next_run_completes_a_swap_that_was_cut_short(
+    spark, tmp_path, monkeypatch, n_renames, n_rows
+):
+    path, allowed, move = f"{tmp_path}/table", iter(range(n_renames)), FileSystem.move
+    publish(spark.range(5), path)
+
+    def dying_move(*args):
+        if next(allowed, None) is None:
+            raise OSError("the process was lost")
+        move(*args)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(FileSystem, "move", dying_move)
+        publish(spark.range(2), path)
+    with pytest.raises(KeyboardInterrupt), replacing(spark, path):
+        raise KeyboardInterrupt
+    assert spark.read.parquet(path).count() == n_rows
+
+
+def test_rows_read_for_a_few_keys_do_not_grow_with_the_history(spark, tmp_path):
+    store = Journal(spark, str(tmp_path), {"ids": Table("id bigint", append, key="id")})
+    n_read = []
+    for n in range(30):
+        with store.step() as step:
+            step.write("ids", spark.range(5000 * n, 5000 * (n + 1), numPartitions=1))
+        if n % 7 == 1:
+            wanted = [(7,), (5000 * n + 7,)]
+            near = store.read_near("ids", frame(spark, "id bigint", wanted))
+            assert sorted(near.collect()) == wanted
+            scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+            n_read.append(scan.metrics().apply("numOutputRows").value())
+    assert set(n_read) == {2048}
+
+
+@pytest.mark.parametrize("n_keys", [0, 300, 6000])
+def test_a_filter_for_many_keys_loses_none(spark, n_keys):
+    table = spark.range(-9000, 9000).selectExpr("id * id * id * 9999999 AS id")
+    keys = table.orderBy(table.id % 97, "id").limit(n_keys)
+    assert set(rows(keys)) <= set(rows(near_keys(table, keys, "id")))
