@@ -64,7 +64,8 @@ def _deal(
         f"explode(sequence(0L, {n_others - 1})) AS other",
     )
     sides = f"{is_left} AS is_left", f"{is_right} AS is_right"
-    return dealt.selectExpr("id", carry, "terms", "units", f"int({tile}) AS tile", *sides)
+    carried = [column for column in (carry, "clique") if column in dealt.columns]
+    return dealt.selectExpr("id", *carried, "terms", "units", f"int({tile}) AS tile", *sides)
 
 
 def _grid(left: Vectors, right: Vectors, carry: str = "copies") -> tuple[DataFrame, int]:

@@ -109,5 +109,5 @@ def cluster_graph(corpus: Corpus, graph: Graph, parameters: Parameters) -> Clust
 def cluster_texts(docs: DataFrame | Corpus, parameters: Parameters = ONE_HOP) -> Clustering:
     """Weigh, join and cluster `docs` (doc_id, text). Their other columns are passed through."""
     corpus = docs if isinstance(docs, Corpus) else index_corpus(docs)
-    graph = density_graph(corpus, parameters.eps, parameters.metric)
+    graph = density_graph(corpus, parameters.eps, parameters.metric, min_pts=parameters.min_pts)
     return cluster_graph(corpus, graph, parameters)

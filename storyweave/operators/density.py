@@ -51,6 +51,9 @@ def _neighborhoods(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
     others = graph.arcs().selectExpr(
         "id", "copies", *(f"if({setting.counts}, other_copies, 0)" for setting in settings)
     )
+    if graph.cliques:
+        fellows = ("clique_size - copies" for _ in settings)
+        others = others.union(graph.cliques.members.selectExpr("id", "copies", *fellows))
     sizes = ", ".join(f"sum({name})" for name in names)
     return own.union(others).groupBy("id", "copies").agg(F.expr(f"array({sizes}) AS sizes"))
 
@@ -82,9 +85,11 @@ def one_hop_clusters(
     if graph.nodes.columns != ["id", "copies"]:
         cores = cores.join(graph.nodes.drop("copies"), "id")
     seeds = choose_seeds(graph, cores.selectExpr("id", f"{priority} AS priority"))
+    if graph.cliques:
+        arcs = arcs.union(graph.cliques.arcs_from(seeds))
 
     # Claims are settled only now: an earlier seed may have been found in a later pass.
-    reached = lookup(arcs, seeds, ["id"], spread_by="other", heaviest=graph.n_edges)
+    reached = lookup(arcs, seeds, ["id"], spread_by="other", heaviest=graph.n_links)
     claims = reached.selectExpr("other AS id", "struct(priority, id, score) AS claim")
     decided = (
         density.unionByName(claims, allowMissingColumns=True)
@@ -117,9 +122,12 @@ def dbscan_layers(graph: Graph, settings: Sequence[Setting]) -> DataFrame:
     nodes = _neighborhoods(graph, settings).selectExpr("*", f"{_bits(is_core)} AS cores")
     nodes = materialize(nodes, "density")
     links = _layered_links(graph, nodes, settings)
-    components = connected_components(
-        links.where("src_core AND dst_core"), graph.n_edges * len(settings)
-    )
+    ties = links.where("src_core AND dst_core").select("layer", "src", "dst")
+    if graph.cliques:
+        # All members of a clique are core, so a star connects them as well as all their pairs.
+        layers = f"explode(sequence(0, {len(settings) - 1}))"
+        ties = ties.union(graph.cliques.members.selectExpr(layers, "id", "clique"))
+    components = connected_components(ties, graph.n_links * len(settings))
 
     # A node's anchors are the core nodes whose cluster it may take: itself, or its core neighbours.
     own = nodes.selectExpr("*", "posexplode(sizes) AS (layer, size)").selectExpr(

@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from storyweave.operators.corpus import Corpus
+from storyweave.operators.cliques import Cliques, find_cliques
+from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.similarity import DEFAULT_EPS, similar_within
 from storyweave.operators.skew import lookup
-from storyweave.operators.variants import find_variants, fold_variants, unfold_variants
+from storyweave.operators.variants import MIN_FAMILY, find_variants, fold_variants, unfold_variants
 from storyweave.sources.scratch import materialize_counted, measure
 
 ENDS = ("src", "dst", "src_copies", "dst_copies")
@@ -28,13 +29,20 @@ class Graph:
 
     A node stands for `copies` documents that are all neighbours of each other, with a score of 1.
     An edge is stored once, in either direction, and joins all documents of its two nodes.
-    In a `density_graph`, a node may also stand for a family of `variants`.
+    In a `density_graph`, a node may also stand for a family of `variants`, and the edges within
+    `cliques` are not stored.
     """
 
     nodes: DataFrame
     edges: DataFrame
     n_edges: int
     variants: DataFrame | None = None
+    cliques: Cliques | None = None
+
+    @property
+    def n_links(self) -> int:
+        """The stored edges, and as many links as it takes to span the cliques."""
+        return self.n_edges + (self.cliques.n_members if self.cliques else 0)
 
     @property
     def scores(self) -> list[str]:
@@ -55,6 +63,13 @@ class Graph:
         """The arcs, and one from each node of several documents to a document's own copies."""
         return self.arcs().union(self._loops("id", "id", "copies", "copies - 1"))
 
+    def unstored_pairs(self) -> int:
+        """How many pairs of documents are neighbours only by being in one clique."""
+        if self.cliques is None:
+            return 0
+        ordered = "coalesce(sum(copies * (clique_size - copies)), 0)"
+        return self.cliques.members.selectExpr(ordered).first()[0] // 2
+
     def unfold(self, results: DataFrame) -> DataFrame:
         """Turn `results` per node (id, ...) into results per group of copies."""
         return results if self.variants is None else unfold_variants(results, self.variants)
@@ -67,8 +82,7 @@ def similarity_graph(
     corpus: Corpus, eps: float = DEFAULT_EPS, metric: str = "overlap", sure_above: float = 0.0
 ) -> Graph:
     """The graph of the groups of copies that score above `eps`, without those of length 0."""
-    edges = similar_within(corpus.vectors, eps, metric, sure_above).drop("bound")
-    return Graph(corpus.vectors.frame.select("id", "copies"), *materialize_counted(edges, "edges"))
+    return _stored(corpus.vectors, similar_within(corpus.vectors, eps, metric, sure_above))
 
 
 def density_graph(
@@ -77,15 +91,24 @@ def density_graph(
     metric: str = "overlap",
     sure_above: float = 0.0,
     tightest: float = 0.0,
+    min_pts: int = MIN_FAMILY,
 ) -> Graph:
-    """A `similarity_graph` for density clustering only, in which variants are folded too.
+    """A `similarity_graph` for density clustering only, in which campaigns cost no edges.
 
-    It serves for all thresholds from `eps` up to `tightest`.
+    It serves for all thresholds from `eps` up to `tightest`, and all core sizes up to `min_pts`.
     """
-    variants = find_variants(corpus.vectors, max(eps, tightest), metric)
+    vectors, highest = corpus.vectors, max(eps, tightest)
+    variants = find_variants(vectors, highest, metric)
     if variants is not None:
-        corpus = replace(corpus, vectors=fold_variants(corpus.vectors, variants))
-    return replace(similarity_graph(corpus, eps, metric, sure_above), variants=variants)
+        vectors = fold_variants(vectors, variants)
+    cliques = find_cliques(vectors, highest, metric, min_pts)
+    edges = similar_within(vectors, eps, metric, sure_above, cliques and cliques.members)
+    return replace(_stored(vectors, edges), variants=variants, cliques=cliques)
+
+
+def _stored(vectors: Vectors, edges: DataFrame) -> Graph:
+    nodes = vectors.frame.select("id", "copies")
+    return Graph(nodes, *materialize_counted(edges.drop("bound"), "edges"))
 
 
 def undirected(links: DataFrame) -> DataFrame:

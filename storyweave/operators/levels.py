@@ -20,15 +20,15 @@ from storyweave.operators.skew import lookup, top_per_group
 from storyweave.sources.scratch import materialize, materialize_counted
 
 
-def _graph(corpus: Corpus, thresholds: Sequence[float]) -> Graph:
-    return density_graph(corpus, min(thresholds), tightest=max(thresholds))
+def _graph(corpus: Corpus, thresholds: Sequence[float], min_pts: int) -> Graph:
+    return density_graph(corpus, min(thresholds), tightest=max(thresholds), min_pts=min_pts)
 
 
 def parameter_sweep(
     corpus: Corpus, thresholds: Sequence[float], min_sizes: Sequence[int]
 ) -> DataFrame:
     """(eps, min_pts, n_edges, n_core, n_clusters, n_noise, largest_size) for every combination."""
-    graph, grid = _graph(corpus, thresholds), list(product(thresholds, min_sizes))
+    graph, grid = _graph(corpus, thresholds, max(min_sizes)), list(product(thresholds, min_sizes))
     clusters = (
         dbscan_layers(graph, [Setting.above(eps, min_pts) for eps, min_pts in grid])
         .where("cluster_id IS NOT NULL")
@@ -38,8 +38,9 @@ def parameter_sweep(
     n_edges = {
         eps: f"coalesce(sum(if(score > {double(eps)}, {N_PAIRS}, 0)), 0)" for eps in thresholds
     }
+    in_cliques = graph.unstored_pairs()
     settings = ", ".join(
-        f"{layer}, {decimal(eps)}, {min_pts}, {n_edges[eps]}"
+        f"{layer}, {decimal(eps)}, {min_pts}, {n_edges[eps]} + {in_cliques}L"
         for layer, (eps, min_pts) in enumerate(grid)
     )
     edges = graph.edges_and_loops().selectExpr(
@@ -63,7 +64,7 @@ def _nested_layers(corpus: Corpus, thresholds: Sequence[float], min_pts: int) ->
     if list(thresholds) != sorted(set(thresholds)):
         raise ValueError("the thresholds must rise from level to level")
     settings = [Setting.above(eps, min_pts) for eps in thresholds]
-    return dbscan_layers(_graph(corpus, thresholds), settings)
+    return dbscan_layers(_graph(corpus, thresholds, min_pts), settings)
 
 
 def _tree(layers: DataFrame) -> DataFrame:

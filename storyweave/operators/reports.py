@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storyweave.functions.windows import window_start
 from storyweave.operators.clustering import Clustering
 from storyweave.operators.graph import with_ends
+from storyweave.sources.scratch import materialize_counted
 
 
 def size_distribution(clustering: Clustering) -> DataFrame:
@@ -24,7 +25,13 @@ def size_distribution(clustering: Clustering) -> DataFrame:
 def cluster_links(clustering: Clustering) -> DataFrame:
     """(cluster_a, cluster_b, n_edges, max_score, density) for the clusters that edges connect."""
     nodes = clustering.clustered_groups().select("id", "cluster_id", "size")
-    edges = with_ends(clustering.graph.edges, clustering.graph.n_edges, nodes)
+    edges, n_edges = clustering.graph.edges, clustering.graph.n_edges
+    if cliques := clustering.graph.cliques:
+        # Only a clique that is split between clusters needs the scores of its pairs.
+        homes = cliques.members.join(nodes, "id").select("clique", "cluster_id").distinct()
+        inner = cliques.edges(homes.groupBy("clique").count().where("count > 1"))
+        edges, n_edges = materialize_counted(edges.select(inner.columns).union(inner), "edges")
+    edges = with_ends(edges, n_edges, nodes)
     crossing = edges.where("src_cluster_id != dst_cluster_id").selectExpr(
         "least(src_cluster_id, dst_cluster_id) AS cluster_a",
         "greatest(src_cluster_id, dst_cluster_id) AS cluster_b",

@@ -59,10 +59,16 @@ def pairs_above(
     sums: list[np.ndarray],
     bound: np.ndarray,
 ) -> pa.RecordBatch:
-    """Those pairs of the rows `a` and `b` whose `sums` (xy, xx, yy) give a score above `eps`."""
+    """Those pairs of the rows `a` and `b` whose `sums` (xy, xx, yy) give a score above `eps`.
+
+    If the vectors have a column `clique`, pairs that agree on it are left out.
+    """
     xy, *shares = sums
     score = xy if metric == "cosine" else 2 * xy / np.sqrt((1 + shares[0]) * (1 + shares[1]))
     keep = score > eps
+    if "clique" in vectors.column_names:
+        clique = vectors["clique"].to_numpy()
+        keep &= clique[a] != clique[b]
     a, b, ids, copies = a[keep], b[keep], vectors["id"].to_numpy(), vectors["copies"].to_numpy()
     ends = {"src": ids[a], "dst": ids[b], "src_copies": copies[a], "dst_copies": copies[b]}
     scores = {"score": score, "cosine": xy, "bound": bound}

@@ -13,8 +13,10 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storyweave.operators.graph import ConvergenceError, Graph, with_ends
 from storyweave.operators.skew import lookup
@@ -23,11 +25,43 @@ from storyweave.sources.scratch import materialize, materialize_counted
 
 MAX_PASSES = 500
 
+# A task goes on with array steps while each of them settles this part of its open links.
+MIN_PROGRESS = 0.05
+
 SEED, UNDECIDED, CLAIMED = range(3)
 
 
 def choose_seeds(graph: Graph, candidates: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """The seeds among `candidates` (id, priority), visited by ascending priority, then id."""
+    if graph.cliques is None:
+        return _along_edges(graph, candidates, max_passes)
+    # A clique has one seed at most: its first member that no earlier seed outside it claims. That
+    # member stands for the clique, and is chosen again until the seeds bear the choice out.
+    members = candidates.join(graph.cliques.members.select("id", "clique"), "id")
+    outside = materialize(candidates.join(graph.cliques.members, "id", "left_anti"), "outside")
+    skew = {"heaviest": graph.n_edges, "spread_by": "id, other"}
+    inward = lookup(graph.arcs(), members.toDF("other", "turn", "clique"), ["other"], **skew)
+    inward = materialize(inward.select("id", "other", "turn"), "inward")
+    standing = _first_members(members)
+    for _ in range(max_passes):
+        seeds = materialize(_along_edges(graph, outside.union(standing), max_passes), "seeds")
+        claims = lookup(inward, seeds, ["id"], **skew).where(
+            "priority < turn OR priority = turn AND id < other"
+        )
+        free = members.join(claims.selectExpr("other AS id").distinct(), "id", "left_anti")
+        before, standing = standing, _first_members(free)
+        if standing.exceptAll(before).union(before.exceptAll(standing)).isEmpty():
+            return seeds
+    raise ConvergenceError(f"cliques are still undecided after {max_passes} passes")
+
+
+def _first_members(members: DataFrame) -> DataFrame:
+    firsts = members.groupBy("clique").agg(F.expr("min(struct(priority, id)) AS first"))
+    return materialize(firsts.select("first.id", "first.priority"), "standing")
+
+
+def _along_edges(graph: Graph, candidates: DataFrame, max_passes: int) -> DataFrame:
+    """The seeds if the stored edges were all there are."""
     budget = rows_per_task(candidates.sparkSession)
     # A link runs from its earlier end to its later one, whose priority is the link's `turn`.
     forward = "src_priority < dst_priority OR src_priority = dst_priority AND src < dst"
@@ -73,10 +107,23 @@ def _claimed_in_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     first node of a range can have links in the range before, and no neighbour of it is known to be
     claimed, so it is never taken for a seed.
     """
-    state: dict[int, int] = {}
-    for batch in batches:
-        for earlier, later, waits in zip(*(column.to_numpy(False).tolist() for column in batch)):
-            verdict = CLAIMED - state.get(earlier, UNDECIDED if waits else SEED)
-            state[later] = max(state.get(later, SEED), verdict)
-    claimed = [node for node, verdict in state.items() if verdict == CLAIMED]
-    yield pa.record_batch({"id": pa.array(claimed, pa.int64())})
+    if not (held := list(batches)):
+        return
+    src, dst, waits = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+    ids, ends = np.unique(np.append(src, dst), return_inverse=True)
+    earlier, later = np.split(ends, 2)
+    state = np.full(len(ids), SEED)
+    state[earlier[waits]], state[later] = UNDECIDED, SEED
+    while len(later):
+        is_open = np.zeros(len(ids), bool)
+        is_open[later] = True
+        ready = ~is_open[earlier]
+        np.maximum.at(state, later[ready], CLAIMED - state[earlier[ready]])
+        left = ~ready & (state[later] != CLAIMED)
+        earlier, later = earlier[left], later[left]
+        if left.mean() > 1 - MIN_PROGRESS:
+            break
+    # What remains are long chains, which can only be followed link by link.
+    for before, after in zip(earlier.tolist(), later.tolist()):
+        state[after] = max(state[after], CLAIMED - state[before])
+    yield pa.record_batch({"id": ids[state == CLAIMED]})

@@ -8,8 +8,8 @@ of two vectors that pass, one must be strong: its reach exceeds the threshold's
 words come last and leave little reach. They bring almost no pairs together, yet count fully in
 every score. This is the length-bounded prefix filter of Anastasiu and Karypis (ICDE 2014).
 
-Among long documents nearly every pair shares terms of high reach, and meeting on terms would move
-more rows than there are pairs. They are multiplied in `blocks` instead.
+A vector travels once per term, and among long documents nearly every pair shares terms of high
+reach. So each vector takes its own path: pairs with a long one are multiplied in `blocks` instead.
 """
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ from storyweave.operators import blocks, scoring
 from storyweave.operators.batches import map_groups
 from storyweave.operators.corpus import Vectors
 from storyweave.operators.scoring import PAIR_SCHEMA, score_postings
-from storyweave.operators.skew import tile_hot_keys
+from storyweave.operators.skew import lookup, tile_hot_keys
 from storyweave.session import task_count
+from storyweave.sources.scratch import materialize
 
 # Neighbours score strictly above this by default.
 DEFAULT_EPS = 0.2
 
-# A vector travels once per term, which suits short ones only. A corpus whose typical vector is
-# longer than the first limit, and any vector longer than the second, is multiplied in blocks.
+# A vector is long above the first limit. While few are, they are not worth the further jobs, and
+# the second limit applies.
 MAX_TYPICAL_LENGTH = 128
 MAX_LENGTH = 1024
 
@@ -42,23 +43,34 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 
 def similar_within(
-    vectors: Vectors, eps: float = DEFAULT_EPS, metric: str = "overlap", sure_above: float = 0.0
+    vectors: Vectors,
+    eps: float = DEFAULT_EPS,
+    metric: str = "overlap",
+    sure_above: float = 0.0,
+    cliques: DataFrame | None = None,
 ) -> DataFrame:
     """(src, dst, src_copies, dst_copies, score, cosine, bound), once per pair above `eps`.
 
     `bound` is the upper bound of the score under which the pair was looked at. A `sure_above`
     higher than `eps` makes the join cheaper by skipping the pairs whose bound is no higher than
-    that.
+    that. The pairs within one of the `cliques` (id, clique) are left out.
     """
     scoring.check_threshold(eps, metric)
-    short, long = _split_by_length(replace(vectors, frame=vectors.shared_parts()))
+    frame = vectors.shared_parts()
+    if cliques is not None:
+        marked = frame.join(cliques.select("id", "clique"), "id", "left")
+        frame = materialize(marked.withColumn("clique", F.coalesce("clique", "id")), "marked")
+    short, long = _split_by_length(replace(vectors, frame=frame))
     parts = []
     if short:
         floor = max(eps, sure_above)
-        postings = _postings(short, floor, metric).selectExpr(
-            "* EXCEPT (strong)", "strong AS is_left", "true AS is_right", "strong AS two_way"
-        )
-        parts.append(_meet_on_terms(postings, ["term"], [short], eps, metric, floor))
+        postings = _postings(short, floor, metric)
+        if cliques is None:
+            roles = "0 AS side", "strong AS is_left", "true AS is_right", "strong AS two_way"
+            postings = postings.selectExpr("* EXCEPT (strong)", *roles)
+        else:
+            postings = _with_cliques_apart(postings, short.count)
+        parts.append(_meet_on_terms(postings, ["term", "side"], [short], eps, metric, floor))
     if long:
         parts.append(blocks.pairs_within(long, eps, metric))
     if short and long:
@@ -85,34 +97,40 @@ def similar_between(
     return reduce(DataFrame.union, parts)
 
 
+def leading_terms(share: float) -> str:
+    """SQL for how many of a vector's tails hold more than `share` of its squared length."""
+    return f"""aggregate(
+        reverse(units),
+        named_struct('rest', 0D, 'n', 0),
+        (seen, unit) -> named_struct(
+            'rest', seen.rest + unit * unit,
+            'n', seen.n + int(seen.rest + unit * unit > {double(share)}))).n"""
+
+
+def filed_terms(vectors: Vectors, eps: float = DEFAULT_EPS, metric: str = "overlap") -> DataFrame:
+    """(term_key, id, strong). A pair above `eps` shares a key under which one of them is strong."""
+    return _postings(vectors, eps, metric).selectExpr("xxhash64(term) AS term_key", "id", "strong")
+
+
 def _split_by_length(vectors: Vectors) -> tuple[Vectors | None, Vectors | None]:
-    if vectors.typical_length > MAX_TYPICAL_LENGTH:
-        return None, vectors
-    if vectors.longest <= MAX_LENGTH:
+    many_are_long = vectors.typical_length > MAX_TYPICAL_LENGTH
+    limit = MAX_TYPICAL_LENGTH if many_are_long else MAX_LENGTH
+    if vectors.longest <= limit:
         return vectors, None
-    short = replace(vectors, frame=vectors.frame.where(f"size(terms) <= {MAX_LENGTH}"))
-    long = Vectors.store(vectors.frame.where(f"size(terms) > {MAX_LENGTH}"))
-    return short, long if long.count else None
+    short = Vectors.of_stored(vectors.frame.where(f"size(terms) <= {limit}"))
+    long = Vectors.of_stored(vectors.frame.where(f"size(terms) > {limit}"))
+    return short if short.count or not long.count else None, long if long.count else None
 
 
 def _terms_reaching(value: float, metric: str) -> str:
     """SQL for how many leading terms of a vector have a reach above `value`."""
-    share = double(scoring.share_for_reach(value, metric) - scoring.MARGIN)
-    return f"""aggregate(
-        reverse(units),
-        named_struct('rest', 0D, 'n', 0),
-        (seen, unit) -> named_struct(
-            'rest', seen.rest + unit * unit,
-            'n', seen.n + int(seen.rest + unit * unit > {share}))).n"""
+    return leading_terms(scoring.share_for_reach(value, metric) - scoring.MARGIN)
 
 
 def _postings(vectors: Vectors, floor: float, metric: str) -> DataFrame:
     """Each vector under every term that can be its rarest shared one in a pair above `floor`."""
-    prefixes = vectors.frame.selectExpr(
-        "id",
-        "copies",
-        "terms",
-        "units",
+    prefixes = vectors.frame.drop("norm", "n_private").selectExpr(
+        "*",
         f"{_terms_reaching(floor, metric)} AS n_filed",
         f"{_terms_reaching(math.sqrt(floor), metric)} AS n_strong",
     )
@@ -120,6 +138,25 @@ def _postings(vectors: Vectors, floor: float, metric: str) -> DataFrame:
     return filed.selectExpr("* EXCEPT (n_filed, n_strong)", "place < n_strong AS strong")
 
 
+def _with_cliques_apart(postings: DataFrame, n_vectors: int) -> DataFrame:
+    """Give `postings` roles in which the largest clique under each term does not meet itself.
+
+    On side 0, the strong ones of the others meet all. On side 1, its strong ones meet their weak.
+    """
+    counts = postings.where("clique != id").groupBy("term", "clique").count().groupBy("term")
+    largest = counts.agg(F.expr("max_by(clique, struct(count, clique)) AS largest"))
+    skew = {"spread_by": "id", "heaviest": n_vectors}
+    found = lookup(postings, materialize(largest, "largest-cliques"), ["term"], "left", **skew)
+    sides = "if(largest IS NOT NULL AND strong = (clique = largest), array(0, 1), array(0))"
+    placed = found.selectExpr("*", "clique <=> largest AS inside", f"explode({sides}) AS side")
+    return placed.selectExpr(
+        "* EXCEPT (strong, largest, inside)",
+        "strong AND inside = (side = 1) AS is_left",
+        "side = 0 OR NOT inside AS is_right",
+        "strong AND NOT inside AS two_way",
+    )
+
+
 def _under_terms_of(smaller: Vectors, postings: DataFrame) -> DataFrame:
     if smaller.n_entries > MAX_BROADCAST_TERMS:
         return postings

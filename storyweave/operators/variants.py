@@ -24,13 +24,18 @@ from storyweave.sources.scratch import materialize, materialize_counted
 MIN_FAMILY = 32
 
 
+def is_worth_searching(vectors: Vectors) -> bool:
+    """Whether the corpus is large enough for the pairs of a family to be a burden."""
+    return vectors.count > 8 * math.isqrt(rows_per_task(vectors.frame.sparkSession))
+
+
 def find_variants(vectors: Vectors, eps: float, metric: str) -> DataFrame | None:
     """(id, copies, node, node_copies, kin_score) for the vectors in large families, if any.
 
     `node` is the family's smallest id, and `kin_score`, which is above `eps`, the score of any two
-    of its vectors. A corpus too small for its pairs to be a burden is not searched.
+    of its vectors.
     """
-    if vectors.count <= 8 * math.isqrt(rows_per_task(vectors.frame.sparkSession)):
+    if not is_worth_searching(vectors):
         return None
     share = squared_norm("units")
     # The last bits of a unit depend on the order in which its vector's length was summed.

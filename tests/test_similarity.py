@@ -166,3 +166,12 @@ def test_given_pairs(spark):
             (2, 1, 2, brute_force.score(a, b), brute_force.score(a, b, "cosine")),
         ],
     )
+
+
+def test_short_vectors_never_meet_each_other_in_blocks(spark):
+    texts = story_corpus() | {1000 + n: " ".join(WORDS[n : n + 900]) for n in range(3)}
+    vectors = index_corpus(documents(spark, texts)).vectors
+    short, long = similarity._split_by_length(vectors)
+    assert vectors.typical_length > similarity.MAX_TYPICAL_LENGTH
+    assert (short.count, long.count) == (vectors.count - 3, 3)
+    assert_same_rows(joined(spark, texts), brute_force.edges(brute_force.vectors(texts)))
