@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from storyweave.operators.components import connected_components
 from storyweave.operators.graph import undirected, with_ends
 from storyweave.operators.skew import lookup
 from storyweave.sources.journal import Step, Table, append, upsert
-from storyweave.sources.scratch import materialize
+from storyweave.sources.scratch import materialize, measure
 from storyweave.streaming.job import StreamJob
 
 
@@ -19,67 +17,91 @@ class GraphClusters(StreamJob):
     """Transitive density clusters of a stream of links (src, dst); two neighbours make a node core.
 
     A node with one neighbour cannot connect others, so a cluster is a connected component that has
-    a core node. A micro-batch is contracted by the stored components, and only the components that
-    it touches are written again. A component is named by its smallest core id, if it has one.
+    a core node, and is named by the smallest of those. Nodes only carry their component's `label`.
+    When components merge, the largest keeps its label. A micro-batch therefore reads and writes the
+    ends of its own links and the nodes of the smaller components, and no node moves more often than
+    its component doubles.
     """
 
     tables = {
-        "links": Table("src bigint, dst bigint", append),
+        "links": Table("src bigint, dst bigint", append, key="src"),
         "nodes": Table(
-            "id bigint, degree bigint, component bigint, is_clustered boolean, step int",
-            upsert(
-                "id",
-                degree="max(degree)",
-                component="max_by(component, step)",
-                is_clustered="any(is_clustered)",
-                step="max(step)",
-            ),
+            "id bigint, degree bigint, label bigint, step int",
+            upsert("id", degree="max(degree)", label="max_by(label, step)", step="max(step)"),
+            key="id",
+        ),
+        # Rows under a label that was given up stay behind, but nothing asks for them again.
+        "members": Table("label bigint, id bigint", append, key="label"),
+        "components": Table(
+            "label bigint, size bigint, cluster_id bigint",
+            upsert("label", size="max(size)", cluster_id="min(cluster_id)"),
+            key="label",
         ),
     }
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        unseen = undirected(batch).join(self.journal.read("links"), ["src", "dst"], "left_anti")
-        links = step.write("links", unseen)
+        arrived = materialize(undirected(batch), "arrived")
+        known = self.journal.read_near("links", arrived)
+        links = step.write("links", arrived.join(known, ["src", "dst"], "left_anti"))
         n_links = links.count()
-        n_nodes = 2 * (n_links + self.journal.changes("links").count())
-        nodes = materialize(self._touched_nodes(links, n_links, n_nodes), "touched")
-        names = nodes.groupBy("merged").agg(
-            F.expr("coalesce(min(if(degree > 1, id, NULL)), min(id)) AS component"),
-            F.expr("max(degree) > 1 AS is_clustered"),
+        ends = materialize(self._ends(links), "ends")
+        parts = materialize(self._parts(ends, links, n_links), "parts")
+
+        merged = parts.groupBy("merged").agg(
+            F.expr("max_by(label, struct(size, label)) AS winner"),
+            F.expr("sum(size) AS size"),
+            F.expr("min(cluster_id) AS cluster_id"),
         )
-        named = lookup(nodes, names, ["merged"], spread_by="id", heaviest=n_nodes)
-        step.write("nodes", named.selectExpr("*", f"{step.number} AS step"))
+        step.write("components", merged.withColumnRenamed("winner", "label"))
+        winners = merged.select("merged", "winner")
+        moves, seen = measure(
+            lookup(parts, winners, ["merged"], spread_by="label", heaviest=2 * n_links),
+            "moves",
+            most="coalesce(max(if(label = winner, 0, size)), 0)",
+        )
+        losers = moves.where("label != winner")
+        others = self.journal.read_near("members", losers).selectExpr("*", "0L AS degree")
+        moved = lookup(others, losers, ["label"], spread_by="id", heaviest=seen["most"])
+        placed = lookup(ends, moves, ["label"], spread_by="id", heaviest=2 * n_links)
+        nodes = placed.unionByName(moved.selectExpr("*", "true AS joins"))
+        nodes = materialize(nodes.selectExpr("id", "degree", "winner AS label", "joins"), "nodes")
+        step.write("members", nodes.where("joins"))
+        step.write("nodes", nodes.selectExpr("*", f"{step.number} AS step"))
 
-    def _touched_nodes(self, links: DataFrame, n_links: int, n_nodes: int) -> DataFrame:
-        """(id, degree, merged) for the components that new `links` touch; `merged` labels them."""
-        known = self.journal.read("nodes")
-        ends = with_ends(links, n_links, known.select("id", "component"), "left").selectExpr(
-            "src AS a",
-            "dst AS b",
-            "coalesce(src_component, src) AS src",
-            "coalesce(dst_component, dst) AS dst",
+    def _ends(self, links: DataFrame) -> DataFrame:
+        """(id, degree, label, joins) for the ends of new `links`; `joins` marks the new nodes."""
+        gained = links.selectExpr("explode(array(src, dst)) AS id", "bigint(src != dst) AS n")
+        ends = gained.groupBy("id").agg(F.expr("sum(n) AS n"))
+        return ends.join(self.journal.read_near("nodes", gained), "id", "left").selectExpr(
+            "id",
+            "coalesce(degree, 0) + n AS degree",
+            "coalesce(label, id) AS label",
+            "label IS NULL AS joins",
         )
-        ends = materialize(ends, "ends")
-        merges = connected_components(ends.selectExpr("0 AS layer", "src", "dst"), n_links)
-        gained = ends.selectExpr(
-            "stack(2, a, src, b, dst) AS (id, component)", "bigint(a != b) AS degree"
+
+    def _parts(self, ends: DataFrame, links: DataFrame, n_links: int) -> DataFrame:
+        """(label, size, cluster_id, merged) for the components touched; `merged` groups them."""
+        contracted = with_ends(links, n_links, ends.select("id", "label"))
+        merges = connected_components(
+            contracted.selectExpr("0 AS layer", "src_label AS src", "dst_label AS dst"), n_links
         )
-        by_component = partial(lookup, on=["component"], spread_by="id", heaviest=n_nodes)
-        touched = by_component(known, gained.select("component").distinct()).select(gained.columns)
-        nodes = (
-            gained.union(touched).groupBy("id", "component").agg(F.expr("sum(degree) AS degree"))
+        stored = self.journal.read_near("components", ends).selectExpr("*", "false AS touched")
+        news = ends.selectExpr("label", "bigint(joins)", "if(degree > 1, id, NULL)", "true")
+        totals = {"size": "sum(size)", "cluster_id": "min(cluster_id)", "touched": "any(touched)"}
+        parts = upsert("label", **totals)(stored.union(news)).where("touched")
+        return parts.join(merges.toDF("layer", "label", "merged"), "label", "left").selectExpr(
+            "label", "size", "cluster_id", "coalesce(merged, label) AS merged"
         )
-        merged = by_component(nodes, merges.toDF("layer", "component", "merged"), how="left")
-        return merged.selectExpr("id", "degree", "coalesce(merged, component) AS merged")
 
     def assignments(self) -> DataFrame:
         """(node_id, degree, cluster_id, role) for every node seen so far."""
-        return self.journal.read("nodes").selectExpr(
-            "id AS node_id",
-            "degree",
-            "if(is_clustered, component, NULL) AS cluster_id",
-            "if(degree > 1, 'core', if(is_clustered, 'border', 'noise')) AS role",
+        components, seen = measure(
+            self.journal.read("components"), "components", largest="coalesce(max(size), 0)"
         )
+        skew = {"heaviest": seen["largest"], "counted": components, "load": "size"}
+        nodes = lookup(self.journal.read("nodes"), components, ["label"], spread_by="id", **skew)
+        role = "if(degree > 1, 'core', if(cluster_id IS NULL, 'noise', 'border')) AS role"
+        return nodes.selectExpr("id AS node_id", "degree", "cluster_id", role)
 
     def result(self) -> DataFrame:
         """(cluster_id, n_core, n_border, n_links)."""

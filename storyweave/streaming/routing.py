@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,39 @@ from storyweave.operators.clustering import Clustering
 from storyweave.operators.corpus import Corpus, Vectors, index_corpus
 from storyweave.operators.graph import ENDS
 from storyweave.operators.posts import clean_posts
-from storyweave.operators.similarity import DEFAULT_EPS, similar_between, similar_within
+from storyweave.operators.similarity import (
+    DEFAULT_EPS,
+    filed_terms,
+    similar_between,
+    similar_within,
+)
 from storyweave.operators.skew import lookup, running_totals
 from storyweave.operators.weighting import Vocabulary
+from storyweave.session import rows_per_task
 from storyweave.sources.files import FileSystem
 from storyweave.sources.journal import Step, Table, append, upsert
+from storyweave.sources.keyed import near_keys, write_sorted
 from storyweave.sources.scratch import materialize, measure
-from storyweave.sources.tables import replacing, use_all_cores
+from storyweave.sources.tables import complete_swap, replacing, use_all_cores
 from storyweave.streaming.job import StreamJob
 
+POSTINGS = "term_key bigint, id bigint, strong boolean"
+
+# From a table of wanted keys to the part of a stored table that holds them.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class FrozenIndex:
-    """The `vectors` that a stream is compared with, and the `vocabulary` that weighs both sides."""
+    """The `vectors` that a stream is compared with, and the `vocabulary` that weighs both sides.
+
+    A stored index also has `postings`, for thresholds from DEFAULT_EPS up. Through them, a
+    micro-batch reads of a large index only the vectors that it may be near.
+    """
 
     vocabulary: Vocabulary
     vectors: Vectors
+    postings: DataFrame | None = None
 
     @classmethod
     def of_corpus(cls, corpus: Corpus) -> FrozenIndex:
@@ -41,14 +59,18 @@ class FrozenIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FrozenIndex:
-        vectors = spark.read.schema(Vectors.SCHEMA).parquet(f"{path}/vectors")
-        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), Vectors.of_stored(vectors))
+        return cls(
+            Vocabulary.load(spark, f"{path}/vocabulary"),
+            Vectors.of_stored(spark.read.schema(Vectors.SCHEMA).parquet(f"{path}/vectors")),
+            spark.read.schema(POSTINGS).parquet(f"{path}/postings"),
+        )
 
     @classmethod
     def load_or_build(
         cls, spark: SparkSession, path: str, build: Callable[[], FrozenIndex]
     ) -> FrozenIndex:
         """The index at `path`, built only once: a stream must resume with the one it began with."""
+        complete_swap(spark, path)
         if not FileSystem(spark, path).exists(path):
             build().save(path)
         return cls.load(spark, path)
@@ -56,7 +78,29 @@ class FrozenIndex:
     def save(self, path: str) -> None:
         with replacing(self.vectors.frame.sparkSession, path) as staged:
             self.vocabulary.save(f"{staged}/vocabulary")
-            self.vectors.frame.write.parquet(f"{staged}/vectors")
+            for name, rows, key in (
+                ("vectors", self.vectors.frame, "id"),
+                ("postings", filed_terms(self.vectors), "term_key"),
+            ):
+                write_sorted(rows.repartitionByRange(key), key, f"{staged}/{name}")
+
+    def matches(self, probes: Vectors, eps: float) -> DataFrame:
+        """The pairs of one of `probes` and a vector of the index that score above `eps`."""
+        vectors = self.vectors
+        is_large = vectors.n_entries > rows_per_task(vectors.frame.sparkSession)
+        if is_large and self.postings is not None and eps >= DEFAULT_EPS:
+            by_term = partial(near_keys, self.postings, key="term_key")
+            vectors = _candidates(probes, eps, by_term, partial(near_keys, vectors.frame, key="id"))
+        return similar_between(probes, vectors, eps)
+
+
+def _candidates(probes: Vectors, eps: float, postings: Fetch, vectors: Fetch) -> Vectors:
+    """The stored vectors that may score above `eps` with one of `probes`."""
+    by_term = filed_terms(probes, eps).groupBy("term_key")
+    terms = materialize(by_term.agg(F.expr("any(strong) AS strong_probe")), "probed-terms")
+    met = postings(terms).join(terms, "term_key").where("strong OR strong_probe")
+    ids = materialize(met.select("id").distinct(), "candidates")
+    return Vectors.store(vectors(ids).join(ids, "id", "left_semi"))
 
 
 class ClusterRouter(StreamJob):
@@ -82,7 +126,7 @@ class ClusterRouter(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         numbered = batch.selectExpr("*", "monotonically_increasing_id() AS doc_id")
         posts = index_corpus(use_all_cores(materialize(numbered, "batch")), self.seeds.vocabulary)
-        matches = similar_between(posts.vectors, self.seeds.vectors, self.eps)
+        matches = self.seeds.matches(posts.vectors, self.eps)
         best = matches.groupBy(F.expr("src AS id")).agg(
             F.expr("count(*) AS n_seeds"),
             F.expr("min(dst) AS cluster_id"),
@@ -102,8 +146,9 @@ class FirstMentions(StreamJob):
     """
 
     tables = {
-        "lines": Table("doc_id bigint, stored_at timestamp, id bigint", append),
-        "vectors": Table(Vectors.SCHEMA, append),
+        "lines": Table("doc_id bigint, stored_at timestamp, id bigint", append, key="id"),
+        "vectors": Table(Vectors.SCHEMA, append, key="id"),
+        "postings": Table(POSTINGS, append, key="term_key"),
         "verdicts": Table(
             "doc_id bigint, n_corpus bigint, n_earlier bigint, has_weight boolean",
             upsert(
@@ -112,6 +157,7 @@ class FirstMentions(StreamJob):
                 n_earlier="sum(n_earlier)",
                 has_weight="any(has_weight)",
             ),
+            key="doc_id",
         ),
     }
 
@@ -122,18 +168,21 @@ class FirstMentions(StreamJob):
         self.corpus, self.eps = corpus, eps
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        old_lines = self.journal.read("lines")
-        unseen = batch.distinct().join(old_lines, "doc_id", "left_anti")
+        arrived = materialize(batch.distinct(), "arrived")
+        unseen = arrived.join(self.journal.read_near("verdicts", arrived), "doc_id", "left_anti")
         new = index_corpus(materialize(unseen, "batch"), self.corpus.vocabulary)
         new_lines = step.write("lines", new.copies.members()).selectExpr("*", "true AS is_new")
         step.write("vectors", new.vectors.frame)
-        lines = new_lines.union(old_lines.selectExpr("*", "false"))
-        earlier = _count_earlier(lines, self._stream_edges(new.vectors))
+        step.write("postings", filed_terms(new.vectors, self.eps))
+        edges = materialize(self._stream_edges(new.vectors), "edges")
+        ends = edges.selectExpr("explode(array(src, dst)) AS id")
+        old_lines = self.journal.read_near("lines", ends).selectExpr("*", "false")
+        earlier = _count_earlier(new_lines.union(old_lines), edges)
         corrections = earlier.selectExpr("doc_id", "0", "n_earlier", "false")
         step.write("verdicts", self._corpus_verdicts(new).union(corrections))
 
     def _corpus_verdicts(self, new: Corpus) -> DataFrame:
-        matches = similar_between(new.vectors, self.corpus.vectors, self.eps)
+        matches = self.corpus.matches(new.vectors, self.eps)
         counts = new.vectors.frame.selectExpr("id", "0L AS n").union(
             matches.select("src", "dst_copies")
         )
@@ -146,7 +195,8 @@ class FirstMentions(StreamJob):
         """The edges and loops within the stream that have a new end."""
         edges = similar_within(new, self.eps)
         if self.journal.n_steps:
-            old = Vectors.of_stored(self.journal.read("vectors"))
+            stored = (partial(self.journal.read_near, name) for name in ("postings", "vectors"))
+            old = _candidates(new, self.eps, *stored)
             edges = edges.union(similar_between(new, old, self.eps))
         loops = new.frame.where("copies > 1").select("id", "id", "copies", "copies")
         return edges.select(*ENDS).union(loops)

@@ -14,24 +14,26 @@ from storyweave.operators.density import one_hop_clusters
 from storyweave.operators.graph import Graph
 from storyweave.operators.posts import clean_posts, first_deliveries
 from storyweave.operators.similarity import DEFAULT_EPS, similar_within
-from storyweave.operators.weighting import Vocabulary, top_terms
+from storyweave.operators.weighting import Vocabulary
 from storyweave.sources.journal import Step, Table
 from storyweave.sources.scratch import materialize, materialize_counted
 from storyweave.streaming.job import StreamJob
 
+# A post's id is remembered for at least this long.
+REDELIVERY_WINDOW = "168 hours"
+
 
 @dataclass(frozen=True)
 class Fading:
     """A post's mass starts at 1 and halves every `half_life` seconds of `received_at`.
 
-    Whatever has less mass than `floor` is forgotten. A cluster keeps the `centre_terms` heaviest
-    terms of its centre, absorbs what overlaps it by more than `eps`, and is a story from
-    `min_mass`.
+    A cluster absorbs what overlaps it by more than `eps`, and is a story from `min_mass`. It is
+    forgotten when its mass falls below `floor`, and so is a term of its centre when the mass of the
+    posts with that term does.
     """
 
     half_life: int = 1800
     floor: float = 0.125
-    centre_terms: int = 24
     eps: float = DEFAULT_EPS
     min_mass: float = 1.5
 
@@ -40,20 +42,27 @@ class Fading:
         return f"pow(0.5D, ({now} - unix_micros({since})) / {double(self.half_life * 1e6)})"
 
 
+def _recent(seen: DataFrame) -> DataFrame:
+    latest = seen.select(F.max("received_at")).scalar()
+    return seen.where(F.col("received_at") >= latest - F.expr(f"INTERVAL {REDELIVERY_WINDOW}"))
+
+
 class LiveStories(StreamJob):
     """Lets stories appear, grow, merge and fade as posts arrive.
 
-    In every micro-batch, the live clusters and the new posts are grouped around the heaviest among
-    them, which keeps its id. All masses together stay below 1.5 half-lives' worth of posts, and
-    each kept cluster or term has at least `floor`. So the state is bounded by the rate of the
-    stream, however long it runs. A post delivered again in a later micro-batch counts again.
+    In every micro-batch, the live clusters and all new posts, however old, are grouped around the
+    heaviest among them, which keeps its id. Only then is anything forgotten. All masses together
+    stay below 1.5 half-lives' worth of posts, and each kept cluster or term has at least `floor`.
+    So the state is bounded by the rate of the stream, however long it runs. A post that is
+    delivered again counts once.
     """
 
     tables = {
+        "seen": Table("post_id bigint, received_at timestamp", _recent, key="post_id"),
         "terms": Table("term string, mass double, as_of timestamp"),
         "clusters": Table(
             "id bigint, mass double, n_posts bigint, first_seen timestamp, last_seen timestamp,"
-            " centre array<struct<term: string, tf: double>>, as_of timestamp"
+            " centre array<struct<term: string, tf: double, share: double>>, as_of timestamp"
         ),
     }
 
@@ -72,7 +81,10 @@ class LiveStories(StreamJob):
         clusters, terms = (
             each.withColumn("mass", faded).drop("as_of") for each in (clusters, terms)
         )
-        arrivals = materialize(self._arrivals(batch, clusters, now), "arrivals")
+        seen = self.journal.read_near("seen", batch)
+        posts = materialize(first_deliveries(batch).join(seen, "post_id", "left_anti"), "posts")
+        step.write("seen", posts)
+        arrivals = materialize(self._arrivals(posts, clusters, now), "arrivals")
 
         is_alive = f"mass >= {double(self.fading.floor)}"
         as_of = f"timestamp_micros({now}) AS as_of"
@@ -85,13 +97,12 @@ class LiveStories(StreamJob):
         # One document more keeps a story that fills the whole stream from losing all its weight.
         vocabulary = Vocabulary(frequencies, n_docs + 1)
 
-        points = clusters.where(is_alive).unionByName(arrivals)
+        points = clusters.unionByName(arrivals)
         step.write("clusters", self._absorb(points, vocabulary).selectExpr("*", as_of))
 
-    def _arrivals(self, batch: DataFrame, clusters: DataFrame, now: int) -> DataFrame:
-        """Each group of copies among the posts that have not faded yet, as a cluster of its own."""
-        weighted = batch.selectExpr("*", f"{self.fading.factor('received_at', now)} AS mass")
-        posts = first_deliveries(weighted.where(f"mass >= {double(self.fading.floor)}"))
+    def _arrivals(self, posts: DataFrame, clusters: DataFrame, now: int) -> DataFrame:
+        """Each group of copies among the new posts, as a cluster of its own."""
+        posts = posts.selectExpr("*", f"{self.fading.factor('received_at', now)} AS mass")
         unseen = posts.join(clusters.selectExpr("id AS post_id"), "post_id", "left_anti")
         groups = unseen.groupBy(F.expr(f"sort_array({text.tokens('text')}) AS words")).agg(
             F.expr("min(post_id) AS id"),
@@ -100,7 +111,8 @@ class LiveStories(StreamJob):
             F.expr("min(received_at) AS first_seen"),
             F.expr("max(received_at) AS last_seen"),
         )
-        centre = f"transform({text.term_counts('words')}, each -> struct(each.term, each.tf))"
+        entry = "struct(each.term, each.tf, 1D AS share)"
+        centre = f"transform({text.term_counts('words')}, each -> {entry})"
         return groups.selectExpr("* EXCEPT (words)", f"{centre} AS centre")
 
     def _absorb(self, points: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -114,19 +126,22 @@ class LiveStories(StreamJob):
         )
 
         cells = members.selectExpr("id", "mass", "inline(centre)")
-        sums = cells.groupBy("id", "term").agg(F.expr("sum(mass * tf) AS tf"))
-        heaviest = top_terms(vocabulary.weigh(sums, "id"), "id", self.fading.centre_terms)
-        centres = heaviest.groupBy("id").agg(
-            F.expr("sort_array(collect_list(struct(rank, term, tf))) AS sums")
+        sums = cells.groupBy("id", "term").agg(
+            F.expr("sum(mass * tf) AS tf"), F.expr("sum(mass * share) AS mass")
         )
+        is_alive = f"mass >= {double(self.fading.floor)}"
+        heaviest_first = f"sort_array(collect_list(struct(-{ranked('weight')}, term, tf, mass)))"
+        by_cluster = vocabulary.weigh(sums.where(is_alive), "id").groupBy("id")
+        centres = by_cluster.agg(F.expr(f"{heaviest_first} AS sums"))
         totals = members.groupBy("id").agg(
             F.expr("sum(mass) AS mass"),
             F.expr("sum(n_posts) AS n_posts"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
         )
-        centre = "transform(sums, each -> struct(each.term, each.tf / mass AS tf)) AS centre"
-        return totals.join(centres, "id").selectExpr("*", centre)
+        entry = "struct(each.term, each.tf / mass AS tf, each.mass / mass AS share)"
+        centre = f"transform(coalesce(sums, array()), each -> {entry}) AS centre"
+        return totals.where(is_alive).join(centres, "id", "left").selectExpr("*", centre)
 
     def result(self) -> DataFrame:
         """(cluster_id, mass, n_posts, first_seen, last_seen, top_terms) for the live stories."""

@@ -97,14 +97,16 @@ class WindowCounts(StreamJob):
     """Counts the distinct posts per window of `created_at` and term.
 
     A post that is delivered again must not count again. By default no row is too late, so the posts
-    seen are remembered without end, in a stored table rather than in memory. With a `lateness` such
-    as "2 hours", older rows are ignored, and Spark's state store remembers the rest.
+    seen are remembered without end, in a stored table of which a micro-batch reads only the
+    stretches with its own ids. With a `lateness` such as "2 hours", older rows are ignored, and
+    Spark's state store remembers the rest.
     """
 
     tables = {
         "seen": Table(
             "post_id bigint, created_at timestamp, terms array<string>",
             lambda posts: posts.distinct(),
+            key="post_id",
         ),
         "counts": Table(
             "window_start timestamp, term string, n_posts bigint",
@@ -132,13 +134,12 @@ class WindowCounts(StreamJob):
         return self._mentions(posts.withWatermark("created_at", self.lateness)).dropDuplicates()
 
     def apply(self, batch: DataFrame, step: Step) -> None:
-        seen = self.journal.read("seen")
         if self.lateness:
-            step.write("seen", seen.limit(0))
+            step.write("seen", self.journal.changes("seen").limit(0))
             mentions = batch
         else:
             posts = step.write("seen", batch)
-            earlier = seen.join(posts, "post_id", "left_semi")
+            earlier = self.journal.read_near("seen", posts).join(posts, "post_id", "left_semi")
             mentions = self._mentions(posts).subtract(self._mentions(earlier))
         step.write(
             "counts", mentions.selectExpr("window.start AS window_start", "term", "1L AS n_posts")

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from storyweave.cli import main
-from storyweave.operators import posts as post_operators
 from storyweave.operators.clustering import cluster_texts
 from storyweave.operators.corpus import index_corpus
+from storyweave.operators.keywords import match_keyword_lists
+from storyweave.plans.posts_sql import FILTER_KEYWORDS
 from storyweave.streaming import queries_sql as sql
 from storyweave.streaming.archive import CurrentPosts, FeedIngest, PostArchive
 from storyweave.streaming.clusters import GraphClusters
@@ -106,19 +107,21 @@ def test_a_lateness_closes_old_windows(spark, tmp_path):
     assert dict(rows(counts)) == {at(-300): 1, at(0): 1, at(6900): 2, at(7200): 2}
 
 
-def test_keyword_lists_work_alike_on_a_stream(spark, tmp_path):
-    posts, keywords = (
-        post_stream(30),
-        frame(spark, "track_keywords", [("news", "#NEWS"), ("all", None)]),
-    )
-    stream = post_operators.match_keyword_lists(
-        Source(spark, tmp_path, "posts").land(posts), keywords
-    )
-    triggered(stream.writeStream, str(tmp_path), None).start(
-        f"{tmp_path}/matches"
-    ).awaitTermination()
-    expected = post_operators.match_keyword_lists(frame(spark, "posts", posts), keywords)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/matches"), expected)
+@pytest.mark.parametrize("n_keywords", [10, 5000])
+def test_keyword_lists_work_alike_on_a_stream(spark, tmp_path, n_keywords):
+    posts = post_stream(20)
+    words = [*WORDS, *(f"{word} {ending}" for ending in "tabdk" for word in WORDS)][:n_keywords]
+    tracked = [("news", "#NEWS"), *((f"list {n % 7}", word) for n, word in enumerate(words))]
+    tracked += [(f"all {n}", None) for n in range(n_keywords // 2)]
+    tables = write_tables(tmp_path / "tables", posts=posts, track_keywords=tracked)
+    expected, source = duckdb_rows(FILTER_KEYWORDS, tables), Source(spark, tmp_path, "posts")
+    keywords = frame(spark, "track_keywords", tracked)
+
+    stream = match_keyword_lists(source.land(posts[:9], posts[9:]), keywords)
+    triggered(stream.writeStream, str(tmp_path), None).start(f"{tmp_path}/hits").awaitTermination()
+    from_table = match_keyword_lists(frame(spark, "posts", posts), keywords)
+    for found in (spark.read.parquet(f"{tmp_path}/hits"), from_table):
+        assert_same_rows(found.select(expected.column_names), expected)
 
 
 def test_the_feed_is_ingested_once_across_a_restart(spark, tmp_path):
@@ -160,7 +163,10 @@ def test_frequent_terms_stay_within_their_error_in_little_state(spark, tmp_path)
     assert make().journal.read("counters").count() < len(true) / 20
 
 
-def test_posts_are_routed_to_stored_seeds(spark, tmp_path):
+@pytest.mark.parametrize("through_postings", [False, True])
+def test_posts_are_routed_to_stored_seeds(spark, tmp_path, monkeypatch, through_postings):
+    if through_postings:
+        monkeypatch.setattr("storyweave.streaming.routing.rows_per_task", lambda spark: 0)
     texts, posts = story_corpus(), post_stream()
     FrozenIndex.of_seeds(cluster_texts(documents(spark, texts))).save(f"{tmp_path}/seeds")
     make = partial(
@@ -227,3 +233,34 @@ def test_stories_appear_merge_and_fade(spark, tmp_path):
     both = "storm coast ferry port closed"
     assert stories(batch(2, 100, both, both, both), []) == ([(100, 9.0, 15)], 61)
     assert stories(batch(3, 1000, "quiet night", "quiet night")) == ([(300, 2.0, 2)], 31)
+
+
+@pytest.mark.parametrize("n_batches", [1, 2])
+def test_old_posts_make_the_same_story_however_they_are_cut(spark, tmp_path, n_batches):
+    old = [post(n, 0, "storm coast wind") for n in range(100)]
+    later = [post(100, 5500, "quiet night"), post(7, 5400, "storm coast wind")]
+    batches = [old + later] if n_batches == 1 else [old, later]
+    stream = Source(spark, tmp_path, "posts").land(*batches)
+    live = LiveStories(spark, f"{tmp_path}/job").run(stream)
+    expected = [(0, 100 * 0.5 ** (5500 / 1800), 100)]
+    assert_same_rows(live.select("cluster_id", "mass", "n_posts"), expected)
+
+
+def test_a_centre_keeps_all_its_terms_until_they_fade(spark, tmp_path):
+    def centre_after(*posts):
+        job.run(source.land([*posts, post(-posts[0]["post_id"], 0, "chatter")]))
+        (terms,), *_ = rows(job.journal.read("clusters").where("id > 0").select("centre.term"))
+        return set(terms)
+
+    source = Source(spark, tmp_path, "posts")
+    job = LiveStories(spark, f"{tmp_path}/job", Fading(half_life=100))
+    assert centre_after(post(1, 0, " ".join(WORDS[:60]))) == set(WORDS[:60])
+    assert centre_after(post(2, 400, " ".join(WORDS[10:70]))) == set(WORDS[10:70])
+
+
+def test_a_link_to_a_large_component_rewrites_only_the_small_one(spark, tmp_path):
+    source, job = Source(spark, tmp_path, "graph_links"), GraphClusters(spark, f"{tmp_path}/job")
+    found = job.run(source.land([(1, 2), *((100, leaf) for leaf in range(101, 400))], [(2, 399)]))
+    assert rows(found) == [(2, 3, 299, 301)]
+    written = spark.read.parquet(f"{job.journal.step_folder(1)}/nodes")
+    assert rows(written.select("id").distinct()) == [(1,), (2,), (399,)]
