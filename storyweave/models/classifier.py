@@ -58,9 +58,8 @@ class CentroidClassifier:
         cells = entries(corpus.vectors.frame, "id").where("unit > 0")
         skew = {"spread_by": "id", "heaviest": corpus.vectors.count}
         dots = lookup(cells, self.centroids, ["term"], **skew).groupBy("id", "category")
-        cosines = lookup(
-            dots.agg(F.expr("sum(unit * weight) AS dot")), self.categories, ["category"], **skew
-        )
+        dots = materialize(dots.agg(F.expr("sum(unit * weight) AS dot")), "dots")
+        cosines = lookup(dots, self.categories, ["category"], **skew)
         best = cosines.groupBy("id").agg(
             F.expr(f"min(struct(-{ranked('dot / norm')}, category)).category AS category")
         )

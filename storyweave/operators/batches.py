@@ -28,6 +28,9 @@ def map_groups(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            if held and all(held[0][key][0] == batch[key][-1] for key in keys):
+                held.append(batch)
+                continue
             table = pa.Table.from_batches([*held, batch])
             changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
             group = np.append(0, np.cumsum(np.logical_or.reduce(changes)))

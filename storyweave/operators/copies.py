@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.operators.skew import lookup, top_per_group
-from storyweave.session import task_count
+from storyweave.session import rows_per_task, task_count
 from storyweave.sources.scratch import materialize, measure
 
 # Where pairs of documents must be listed, large groups are cut into parts of about this size.
@@ -107,9 +107,14 @@ def document_pairs(edges: DataFrame, left: Copies, right: Copies | None = None)
     if max(largest) > PART_SIZE:
         n_pairs = math.prod(largest) + left.n_docs
         pairs = pairs.repartition(task_count(edges.sparkSession, n_pairs), *keys)
+    n_docs = max(side.n_docs for side in sides.values())
+    if n_docs > rows_per_task(edges.sparkSession):
+        # The hubs have to be counted, which must not run the join again.
+        pairs = materialize(pairs, "pairs")
+    skew = {"spread_by": ", ".join(keys), "heaviest": n_docs, "counted": pairs}
     for end, side in sides.items():
         on = [end, f"{end}_part"]
-        pairs = pairs.join(side.parts.toDF(*on, f"{end}_doc"), on, "left")
+        pairs = lookup(pairs, side.parts.toDF(*on, f"{end}_doc"), on, "left", **skew)
     src, dst = "coalesce(src_doc, src)", "coalesce(dst_doc, dst)"
     if right:
         return pairs.selectExpr(f"{src} AS src", f"{dst} AS dst", "score")

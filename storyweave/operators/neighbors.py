@@ -89,4 +89,6 @@ def core_threshold_curve(corpus: Corpus, graph: Graph, min_pts: int = DEFAULT_MI
     documents = corpus.copies.per_document(materialize(scores, "core-scores"), "inner").selectExpr(
         "doc_id", "score AS core_score", f"-{ranked('score')} AS descending"
     )
-    return running_totals(documents, ["descending", "doc_id"], {"position": "1"}).drop("descending")
+    order = ["descending", "doc_id"]
+    numbered = running_totals(documents, order, {"position": "1"}, n_rows=corpus.n_docs)
+    return numbered.drop("descending")

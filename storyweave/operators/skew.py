@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyweave.session import rows_per_task
+from storyweave.session import rows_per_task, task_count
 from storyweave.sources.scratch import materialize, materialize_counted, measure
 
 # No longer list of hot keys is ever broadcast.
@@ -121,15 +121,18 @@ def running_totals(
     totals: dict[str, str],
     group: Sequence[str] = (),
     section: str | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Add, for each `name: value` of `totals`, the sum of `value` up to and including each row.
 
     `order` must be unique within a `group`. No task sees a whole group: rows are cut into ordered
     sections, each is summed on its own, and only one subtotal per section is accumulated. `section`
-    may give an expression that never falls as `order` rises; otherwise the rows are cut by range.
+    may give an expression that never falls as `order` rises; otherwise the rows are cut by range,
+    into as many sections as `n_rows` rows need if that bound is given.
     """
     if section is None:
-        ranges = rows.repartitionByRange(*group, *order)
+        count = [task_count(rows.sparkSession, n_rows)] if n_rows else []
+        ranges = rows.repartitionByRange(*count, *group, *order)
         rows = materialize(ranges.selectExpr("*", "spark_partition_id() AS _section"), "sections")
     else:
         rows = rows.selectExpr("*", f"{section} AS _section")
