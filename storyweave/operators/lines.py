@@ -6,12 +6,15 @@ unlike a position in a file, it does not depend on how the lines are spread over
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyweave.operators.skew import running_totals
 from storyweave.session import rows_per_task, task_count
-from storyweave.sources.scratch import measure
+from storyweave.sources.scratch import materialize
 
 
 def count_copies(lines: DataFrame) -> DataFrame:
@@ -20,11 +23,28 @@ def count_copies(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The stored table (text, copies, doc_id of the first copy), and the number of lines."""
-    ranked = running_totals(count_copies(lines), ["text"], {"last_id": "copies"})
-    numbered = ranked.selectExpr("text", "copies", "last_id - copies + 1 AS doc_id")
-    stored, seen = measure(numbered, "texts", n_lines="coalesce(sum(copies), 0)")
-    return stored, seen["n_lines"]
+    """The stored table (text, copies, doc_id of the first copy), and the number of lines.
+
+    Each sorted range of the texts is numbered as it streams to storage, and one total per range
+    then gives the ranges their offsets.
+    """
+    ranges = count_copies(lines).orderBy("text")
+    numbered = ranges.mapInArrow(_count_along, "text string, copies long, so_far long")
+    stored = materialize(numbered.selectExpr("*", "spark_partition_id() AS section"), "texts")
+    totals = stored.groupBy("section").agg(F.sum("copies")).toArrow().sort_by("section")
+    sections, sizes = (column.to_numpy() for column in totals.columns)
+    offsets = np.zeros(sections.max(initial=0) + 1, np.int64)
+    offsets[sections] = np.cumsum(sizes) - sizes
+    before = f"from_json('{offsets.tolist()}', 'array<bigint>')[section]"
+    texts = stored.selectExpr("text", "copies", f"{before} + so_far - copies + 1 AS doc_id")
+    return texts, int(sizes.sum())
+
+
+def _count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    so_far = [0]
+    for batch in batches:
+        so_far = so_far[-1] + np.cumsum(batch["copies"].to_numpy())
+        yield batch.append_column("so_far", so_far)
 
 
 def each_copy(texts: DataFrame, n_lines: int) -> DataFrame:
