@@ -104,7 +104,7 @@ def filter_language(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, that score `min_score` for one of `languages`: by default, any learnt."""
+    """The rows, unchanged, that score `min_score` for one of `languages`, by default any."""
     given = Carried(docs)
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return given.restore(_predict(given, model).where(wanted & (F.col("score") >= min_score)))

@@ -77,7 +77,7 @@ def scan_licenses(
         numbered.drop(given["text"]), "blocks", n_blocks="coalesce(sum(size(blocks)), 0)"
     )
     places = rows.selectExpr("row", "inline(blocks)")
-    match = partial(_match_blocks, templates=standard_templates() if templates is None else templates)
+    match = partial(_match_blocks, templates=templates or standard_templates())
     distinct = places.select("block").distinct()
     known = materialize(distinct.mapInArrow(match, f"block string, {MATCH}"), "notices")
     found = lookup(places, known, ["block"], spread_by="row", heaviest=seen["n_blocks"])

@@ -38,7 +38,8 @@ links AS (
     SELECT src, dst FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
     WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, dst FROM reached JOIN links ON src = other)
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT doc_id, dst FROM reached JOIN links ON src = other)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept,
        count(*) AS group_size
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n

@@ -62,7 +62,7 @@ class Sections:
 
 
 def totals_before(totals: DataFrame, part: str) -> DataFrame:
-    """From one row of totals for each `part`, the totals of all earlier parts, as `<name>_before`."""
+    """From one row of totals per `part`, the totals of all earlier parts, as `<name>_before`."""
     earlier = (
         f"sum({name}) OVER (ORDER BY {part}) - {name} AS {name}_before"
         for name in totals.columns

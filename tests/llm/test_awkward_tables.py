@@ -64,7 +64,7 @@ ROW_BY_ROW = {
 OPERATORS = {
     **ROW_BY_ROW,
     "mixture": lambda docs: mix_sources(docs, temperature=1),
-    **{name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "") for name, stage in STAGES},
+    **{name: lambda docs, run=run: run(docs.sparkSession, docs, "") for name, run in STAGES},
 }
 
 

@@ -15,7 +15,7 @@ import corpus_pipeline
 from storyweave.llm import queries, queries_sql
 from storyweave.llm.word_ids import tokenizer_file
 from tests.llm.samples import FULL_DOCS, edited, prose
-from tests.support import arrow_table, assert_same_rows, data_dir, duckdb_rows, rows
+from tests.support import arrow_table, assert_same_rows, data_dir, duckdb_rows
 
 SCALE = "sf0.01"
 
@@ -40,7 +40,8 @@ def test_query_returns_what_its_sql_states(spark, query, sql):
 
 
 def test_languages_are_right_and_calibrated_on_held_out_documents(spark, documents):
-    found = {row.doc_id: row for row in queries.document_languages(spark, data_dir(SCALE)).collect()}
+    predicted = queries.document_languages(spark, data_dir(SCALE))
+    found = {row.doc_id: row for row in predicted.collect()}
     held_out = [doc for doc in documents if zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 0]
     assert {doc["doc_id"] for doc in held_out} == {i for i, row in found.items() if row.held_out}
     accuracy = np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out])
@@ -54,7 +55,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
         for i in range(40)
     ]
     pq.write_table(arrow_table(FULL_DOCS, docs), tmp_path / "documents.parquet")
-    assert set(rows(queries.document_languages(spark, str(tmp_path)).select("lang_pred"))) == {("en",)}
+    predicted = queries.document_languages(spark, str(tmp_path))
+    assert {row.lang_pred for row in predicted.collect()} == {"en"}
 
 
 def test_token_records_hold_the_ids_of_the_library(spark, documents):
