@@ -16,21 +16,22 @@ from storyweave.functions import vectors as arithmetic
 from storyweave.operators.batches import STEP_CELLS, map_groups, steps
 from storyweave.operators.copies import Copies
 from storyweave.operators.graph import ENDS, Graph, with_ends
-from storyweave.operators.scoring import MARGIN, check_threshold
+from storyweave.operators.scoring import check_threshold
 from storyweave.operators.skew import tile_hot_keys
 from storyweave.session import rows_per_task, task_count
 from storyweave.sources.scratch import materialize, materialize_counted
 
-# The pivots of the exact join go to every task, so their number is bounded.
-MAX_PIVOTS = 4096
-
 # The approximate join aims at buckets of this size, and at missing no more than this share of the
 # pairs that lie right at the threshold.
 BUCKET_SIZE = 400
 MISS_RATE = 0.005
 
-# From unit vectors of one length to their placements: row, cell, and whether it is at home there.
-Placement = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Added to an angle, since arccos magnifies rounding errors near 1.
+ANGLE_MARGIN = 1e-6
+
+# From unit vectors of one length to their placements: the row, the cell, whether it is at home
+# there, and its angle to its own pivot.
+Placement = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
 def vector_norms(vectors: DataFrame) -> DataFrame:
@@ -84,17 +85,26 @@ def fold_vectors(vectors: DataFrame) -> Copies:
     return Copies.fold(vectors.selectExpr("vec_id AS doc_id", "vector"), content)
 
 
+def pivot_count(n_vectors: int, task_rows: int) -> int:
+    """Enough pivots for cells that fit a task, but no more than a cell has vectors.
+
+    Every task gets them all. For 100 TB of vectors of 32 values, that is 160 MB.
+    """
+    return min(n_vectors // (2 * math.isqrt(task_rows)), math.isqrt(n_vectors))
+
+
 def cosine_graph(copies: Copies, eps: float) -> Graph:
     """All pairs of equally long vectors whose cosine is strictly above `eps`.
 
-    Each vector lives in the cell of its nearest pivot and visits only the cells whose border is
-    within the threshold's angle (Das Sarma, He and Chaudhuri, VLDB 2014). The more the vectors
-    cluster, the fewer cells they visit; vectors without any structure visit about a third of them.
+    Each vector lives in the cell of its nearest pivot, at some radius from it. A pair is found in
+    the cell of the one with the smaller radius. So by the triangle inequality, a vector need visit
+    only the pivots within its own radius plus the threshold's angle. Radii shrink, and with them
+    the share of pairs compared, as vectors cluster and as pivots get more.
     """
     check_threshold(eps)
     spark = copies.groups.sparkSession
-    to_fit = copies.n_groups // (2 * math.isqrt(rows_per_task(spark)))
-    n_pivots = min(MAX_PIVOTS, max(to_fit, 2 * spark.sparkContext.defaultParallelism))
+    to_fit = pivot_count(copies.n_groups, rows_per_task(spark))
+    n_pivots = max(to_fit, 2 * spark.sparkContext.defaultParallelism)
     sample = _directed(copies).orderBy(F.expr("xxhash64(id)")).limit(n_pivots).toArrow()
     pivots = {units.shape[1]: units for _, units in _by_length(sample)}
     place = partial(_near_cells, pivots=pivots, eps=eps)
@@ -130,14 +140,15 @@ def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: floa
         for batch in batches:
             for part in steps(np.full(len(batch), n_visits), STEP_CELLS):
                 for rows, units in _by_length(batch[part]):
-                    row, cell, at_home = place(units)
+                    row, cell, at_home, radius = place(units)
                     placed = rows.take(row).append_column("cell", cell)
-                    yield placed.append_column("is_left", at_home)
+                    yield placed.append_column("is_left", at_home).append_column("radius", radius)
 
-    schema = "content array<double>, id long, copies long, cell long, is_left boolean"
-    routed = _directed(copies).mapInArrow(route, schema).selectExpr(
-        "*", "true AS is_right", "is_left AS two_way", "size(content) AS length"
+    placement = "cell long, is_left boolean, radius double"
+    routed = _directed(copies).mapInArrow(
+        route, f"content array<double>, id long, copies long, {placement}"
     )
+    routed = routed.selectExpr("*", "true AS is_right", "size(content) AS length")
     keys = ["length", "cell", "tile"]
     n_tasks = task_count(routed.sparkSession, 8 * n_visits * copies.n_groups)
     edges = "src long, dst long, src_copies long, dst_copies long, score double"
@@ -162,16 +173,10 @@ def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) ->
     # Vectors of a length too rare to have drawn a pivot share one cell.
     centres = pivots.get(units.shape[1], np.zeros((1, units.shape[1])))
     closeness = units @ centres.T
-    home, cells = closeness.argmax(axis=1), np.arange(len(centres))
-    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0) + MARGIN)
-    # A vector's lead, divided by the distance of the pivots, is the sine of its angle to the
-    # border.
-    lead = closeness.max(axis=1, keepdims=True) - closeness
-    near = lead <= math.sqrt(1 - eps**2) * apart + MARGIN
-    # Of two cells only one visits the other; the parity of their numbers balances which.
-    visits = (home[:, None] < cells) == ((home[:, None] + cells) % 2 == 0)
-    row, cell = np.nonzero(near & visits | (home[:, None] == cells))
-    return row, cell, home[row] == cell
+    home, radius = closeness.argmax(axis=1), np.arccos(closeness.max(axis=1).clip(-1, 1))
+    reach = radius + math.acos(eps) + ANGLE_MARGIN
+    row, cell = np.nonzero(closeness >= np.where(reach < math.pi, np.cos(reach), -2)[:, None])
+    return row, cell, home[row] == cell, radius[row]
 
 
 def _hashed_cells(units: np.ndarray, n_bits: int, n_tables: int) -> tuple:
@@ -180,20 +185,21 @@ def _hashed_cells(units: np.ndarray, n_bits: int, n_tables: int) -> tuple:
     bits = (units @ planes > 0).reshape(len(units), n_tables, n_bits)
     signatures = bits @ (1 << np.arange(n_bits))
     cells = (signatures * n_tables + np.arange(n_tables)).ravel()
-    return np.repeat(np.arange(len(units)), n_tables), cells, np.ones(len(cells), bool)
+    rows = np.repeat(np.arange(len(units)), n_tables)
+    return rows, cells, np.ones(len(cells), bool), np.zeros(len(cells))
 
 
 def _compare(rows: pa.Table, group: np.ndarray, eps: float) -> Iterator[pa.RecordBatch]:
     for start, size in zip(*np.unique(group, return_index=True, return_counts=True)[1:]):
-        cell = rows.slice(start, size)
-        units = _units(cell)
-        ids, copies, two_way = (cell[name].to_numpy() for name in ("id", "copies", "two_way"))
+        # In this order, each vector at home meets those after it.
+        cell = rows.slice(start, size).sort_by([("radius", "ascending"), ("id", "ascending")])
+        units, ids, copies = _units(cell), cell["id"].to_numpy(), cell["copies"].to_numpy()
         left, right = (np.flatnonzero(cell[side].to_numpy()) for side in ("is_left", "is_right"))
-        partners = units[right].T
+        partners = units[right]
         for part in steps(np.full(len(left), len(right)), 4 * STEP_CELLS):
-            cosines = units[left[part]] @ partners
+            first = np.searchsorted(right, left[part.start], "right")
+            cosines = units[left[part]] @ partners[first:].T
             i, j = np.nonzero(cosines > eps)
-            a, b = left[part][i], right[j]
-            keep = ~two_way[b] | (ids[a] < ids[b])
+            a, b = left[part][i], right[first + j]
             columns = ids[a], ids[b], copies[a], copies[b], cosines[i, j]
-            yield pa.record_batch([column[keep] for column in columns], names=[*ENDS, "score"])
+            yield pa.record_batch([column[a < b] for column in columns], names=[*ENDS, "score"])

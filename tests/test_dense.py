@@ -92,3 +92,13 @@ def test_the_approximate_join_finds_nearly_every_pair(spark, monkeypatch):
     found = found_pairs(spark, vectors, dense.approximate_cosine_graph, 0.9)
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.95 * len(true)
     assert all(cosine == pytest.approx(true[a, b]) for a, b, cosine in found)
+
+
+def test_the_share_of_cells_visited_keeps_falling_as_the_data_grows():
+    units = np.random.default_rng(0).normal(size=(32_000, 32))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    shares = []
+    for n_vectors in (10**5, 10**7, 10**8, 10**9):
+        pivots = units[50 : 50 + dense.pivot_count(n_vectors, 4_000_000)]
+        shares.append(len(dense._near_cells(units[:50], {32: pivots}, 0.9)[0]) / 50 / len(pivots))
+    assert shares == sorted(set(shares), reverse=True) and shares[-1] < 0.1
