@@ -51,6 +51,13 @@ class Vectors:
     def of_stored(cls, frame: DataFrame) -> Vectors:
         return cls(frame, *frame.selectExpr(*_VECTOR_SIZES.values()).first())
 
+    def split(self, limit: int) -> tuple[Vectors | None, Vectors | None]:
+        """The vectors of at most `limit` terms and the longer ones, each if there are any."""
+        is_long = F.size("terms") > limit
+        sizes = self.frame.groupBy(is_long).agg(*map(F.expr, _VECTOR_SIZES.values())).collect()
+        parts = {long: Vectors(self.frame.where(is_long == long), *rest) for long, *rest in sizes}
+        return parts.get(False), parts.get(True)
+
     def shared_parts(self) -> DataFrame:
         """(id, copies, terms, units) without the private terms."""
         return self.frame.where("size(terms) > n_private").selectExpr(

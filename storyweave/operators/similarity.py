@@ -33,8 +33,9 @@ from storyweave.sources.scratch import materialize
 # Neighbours score strictly above this by default.
 DEFAULT_EPS = 0.2
 
-# A vector is long above the first limit. While few are, they are not worth the further jobs, and
-# the second limit applies.
+# A vector is long above SHORT_LENGTH terms. While the typical one has at most MAX_TYPICAL_LENGTH,
+# the long ones are not worth further jobs unless they exceed MAX_LENGTH.
+SHORT_LENGTH = 64
 MAX_TYPICAL_LENGTH = 128
 MAX_LENGTH = 1024
 
@@ -113,13 +114,9 @@ def filed_terms(vectors: Vectors, eps: float = DEFAULT_EPS, metric: str = "overl
 
 
 def _split_by_length(vectors: Vectors) -> tuple[Vectors | None, Vectors | None]:
-    many_are_long = vectors.typical_length > MAX_TYPICAL_LENGTH
-    limit = MAX_TYPICAL_LENGTH if many_are_long else MAX_LENGTH
-    if vectors.longest <= limit:
-        return vectors, None
-    short = Vectors.of_stored(vectors.frame.where(f"size(terms) <= {limit}"))
-    long = Vectors.of_stored(vectors.frame.where(f"size(terms) > {limit}"))
-    return short if short.count or not long.count else None, long if long.count else None
+    limit = SHORT_LENGTH if vectors.typical_length > MAX_TYPICAL_LENGTH else MAX_LENGTH
+    short, long = vectors.split(limit) if vectors.longest > limit else (vectors, None)
+    return (short, long) if long else (vectors, None)
 
 
 def _terms_reaching(value: float, metric: str) -> str:

@@ -59,6 +59,7 @@ def test_hot_terms_in_tiles_and_groups_across_batches(spark):
 )
 def test_blocks_of_long_vectors_find_every_pair(spark, monkeypatch, limit, metric):
     monkeypatch.setattr(similarity, limit, 6)
+    monkeypatch.setattr(similarity, "SHORT_LENGTH", 0)
     texts = story_corpus(400, seed=2)
     expected = brute_force.edges(brute_force.vectors(texts), metric=metric)
     assert_same_rows(joined(spark, texts, metric=metric), expected)
