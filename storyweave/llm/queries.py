@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyweave.llm.columns import or_empty
 from storyweave.llm.exact_dedup import mark_copies, text_digest
 from storyweave.llm.language import fit_language_model, predict_language
 from storyweave.llm.licenses import scan_licenses
 from storyweave.llm.mixing import mix_sources
 from storyweave.llm.near_dedup import Nearness, mark_near_copies
-from storyweave.llm.sentence_pieces import decode_pieces, encode_pieces
+from storyweave.llm.sentence_pieces import encode_pieces
 from storyweave.llm.sharding import assign_shards
 from storyweave.llm.token_records import read_token_records, write_token_records
 from storyweave.llm.word_ids import tokenizer_file
@@ -78,13 +77,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text back."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = encode_pieces(read_documents(spark, data_dir), model)
-    return decode_pieces(encoded, model, output="decoded").select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (F.col("decoded") == or_empty("text")).alias("round_trip"),
+    docs = read_documents(spark, data_dir)
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True).selectExpr(
+        "doc_id", "piece_ids", "bigint(size(piece_ids)) AS n_pieces", "round_trip"
     )
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +30,16 @@ from storyweave.llm.columns import Carried
 from storyweave.llm.word_ids import WordEncoder, per_worker, text_steps
 
 SPACE_MARK = "▁"
+NOT_UTF8 = b"\xff"
 # A character without a piece scores this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
 MAX_REMEMBERED_PAIRS = 500_000
 
 
-def encode_pieces(docs: DataFrame, model_path: str, output: str = "piece_ids") -> DataFrame:
-    """Add `output`, the ids of each whole text under a unigram or BPE model.
+def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
+    """Add `piece_ids`, the ids of each whole text under a unigram or BPE model.
+
+    With `verify`, the ids are decoded again, and `round_trip` says whether that gave the text.
 
     Rows are encoded one by one, without a shuffle, so repeated ones stay. Null and empty texts give
     no ids. A character that has no piece becomes its bytes, or the unknown id in a model without
@@ -42,13 +47,20 @@ def encode_pieces(docs: DataFrame, model_path: str, output: str = "piece_ids") -
     supported.
     """
     model = per_worker(docs.sparkSession, model_path, PieceModel)
+    names = ["piece_ids", "round_trip"]
+
+    def of_step(texts: pa.Array) -> pa.Array:
+        ids = model().encode(texts)
+        decoded = model().decode(ids) if verify else pa.nulls(len(texts), pa.string())
+        return pa.StructArray.from_arrays([ids, pc.equal(decoded, texts)], names)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model().encode(texts[step]) for step in text_steps(texts)])
+    @F.arrow_udf("piece_ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (of_step(texts[step]) for texts in batches for step in text_steps(texts))
 
     given = Carried(docs)
-    return given.restore(given.rows.withColumn(output, encode(given.text)), output)
+    encoded = given.rows.withColumn("encoded", encode(given.text)).select("*", "encoded.*")
+    return given.restore(encoded, *names[: 1 + verify])
 
 
 def decode_pieces(
@@ -63,7 +75,7 @@ def decode_pieces(
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        return pa.array((model().decode(sequence.values) for sequence in sequences), pa.string())
+        return model().decode(sequences)
 
     given = Carried(rows)
     return given.restore(given.rows.withColumn(output, decode(given[ids])), output)
@@ -79,29 +91,38 @@ class PieceModel:
         self._ids = {model.id_to_piece(i).replace(SPACE_MARK, " "): i for i in ordinary}
         self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._longest = max(map(len, self._ids))
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._has_bytes = model.is_byte(self._byte_ids[0])
+
+        # For every beginning of a piece, the pieces of several characters that it ends with.
+        beginnings = {piece[:n] for piece in self._ids for n in range(len(piece) + 1)}
+        self._endings = {
+            text: tuple(text[n:] for n in range(len(text) - 1) if text[n:] in self._ids)
+            for text in beginnings
+        }
         self._step = self._likeliest_step if _is_unigram(model) else self._stable_step
         self._stable: dict[tuple[str, str], bool] = {}
         self._by_word = WordEncoder(self._cuts(), self.encode_sorted)
 
+        spellings = {i: piece.encode() for piece, i in self._ids.items()}
+        if self._has_bytes:
+            spellings |= {i: bytes([byte]) for byte, i in enumerate(self._byte_ids)}
+        self._spellings = np.array([spellings.get(i, NOT_UTF8) for i in range(len(model))], object)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         marked = (self._model.normalize(text) for text in texts.to_pylist())
         return self._by_word.encode([text.replace(SPACE_MARK, " ").encode() for text in marked])
 
-    def decode(self, ids: pa.Array | None) -> str | None:
-        if ids is None or ids.null_count:
-            return None
-        if not len(ids):
-            return ""
-        low, high = pc.min_max(ids).as_py().values()
-        valid = 0 <= low and high < len(self._model)
-        return self._model.decode(ids.to_numpy().tolist()) if valid else None
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        return pa.array((self._text_of(sequence.values) for sequence in sequences), pa.string())
 
     def encode_sorted(self, words: list[str]) -> Iterator[bytes]:
-        """The packed ids of each word. `path[n]` is (score, last piece) of its first n letters."""
-        path, previous = [(0.0, "")], ""
+        """The packed ids of each word.
+
+        `path[n]` is the node of its first n characters: their score, their last piece, and the
+        earliest place where a piece that is not complete yet can have begun.
+        """
+        path, previous = [(0.0, "", 0)], ""
         for word in words:
             shared = 0
             for own, other in zip(word, previous):
@@ -109,31 +130,44 @@ class PieceModel:
                     break
                 shared += 1
             del path[shared + 1 :]
+            start = path[shared][2]
             for end in range(shared + 1, len(word) + 1):
-                path.append(self._step(word, end, path))
+                while (pieces := self._endings.get(word[start:end])) is None:
+                    start += 1
+                score, piece = self._step(pieces, word[end - 1], path)
+                path.append((score, piece, start))
             yield self._trace_back(path)
             previous = word
 
-    def _likeliest_step(self, word: str, end: int, path: list) -> tuple[float, str]:
-        best = -math.inf, ""
-        for start in range(max(end - self._longest, 0), end):
-            piece = word[start:end]
-            missing = self._unknown_score if len(piece) == 1 else -math.inf
-            if (score := path[start][0] + self._scores.get(piece, missing)) > best[0]:
-                best = score, piece
-        return best
-
-    def _stable_step(self, word: str, end: int, path: list) -> tuple[float, str]:
-        for start in range(max(end - self._longest, 0), end - 1):
-            if (piece := word[start:end]) in self._ids:
-                pair = path[start][1], piece
-                if (stable := self._stable.get(pair)) is None:
-                    if len(self._stable) >= MAX_REMEMBERED_PAIRS:
-                        self._stable.clear()
-                    stable = self._stable[pair] = self._merged("".join(pair))[-1] == piece
-                if stable:
-                    return 0.0, piece
-        return 0.0, word[end - 1]
+    def _likeliest_step(self, pieces: tuple, last: str, path: list) -> tuple[float, str]:
+        offers = (
+            (path[-len(piece)][0] + self._scores.get(piece, self._unknown_score), piece)
+            for piece in (*pieces, last)
+        )
+        return max(offers, key=itemgetter(0))
+
+    def _stable_step(self, pieces: tuple, last: str, path: list) -> tuple[float, str]:
+        for piece in pieces:
+            pair = path[-len(piece)][1], piece
+            if (stable := self._stable.get(pair)) is None:
+                if len(self._stable) >= MAX_REMEMBERED_PAIRS:
+                    self._stable.clear()
+                stable = self._stable[pair] = self._merged("".join(pair))[-1] == piece
+            if stable:
+                return 0.0, piece
+        return 0.0, last
+
+    def _text_of(self, sequence: pa.Array | None) -> str | None:
+        if sequence is None or sequence.null_count:
+            return None
+        ids = sequence.to_numpy()
+        if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self._spellings):
+            return None
+        # The model has its own rules for the opening space, special ids and broken characters.
+        if len(ids) and (opening := self._model.decode([int(ids[0])])):
+            with suppress(UnicodeDecodeError):
+                return opening + b"".join(self._spellings[ids[1:]].tolist()).decode()
+        return self._model.decode(ids.tolist()) if len(ids) else ""
 
     def _merged(self, text: str) -> list[str]:
         """Merge the characters of a short text, best score first and then leftmost first."""

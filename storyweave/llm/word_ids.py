@@ -15,8 +15,8 @@ from storyweave.operators.batches import steps
 
 # A task works on about this much text at a time, or on one document if that is longer.
 STEP_BYTES = 2 << 20
-# A worker starts afresh when the words that it remembers take about this much memory.
-MEMO_BYTES = 192 << 20
+# The words that a worker remembers take about this much memory at most.
+MEMO_BYTES = 112 << 20
 MEMO_BYTES_PER_WORD = 110
 
 
@@ -75,9 +75,12 @@ class WordEncoder:
         return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
         memo = self._memo
+        # The words met last go first, as common words are met early.
+        target = MEMO_BYTES * 3 // 4 if self._memo_bytes > MEMO_BYTES else MEMO_BYTES
+        while self._memo_bytes > target:
+            word, ids = memo.popitem()
+            self._memo_bytes -= MEMO_BYTES_PER_WORD + len(word) + len(ids)
         unseen = sorted(word for word in words if word not in memo)
         for word, ids in zip(unseen, self._encode_words(unseen), strict=True):
             memo[word] = ids

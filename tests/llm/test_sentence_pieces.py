@@ -45,11 +45,18 @@ def test_a_unigram_model_gets_its_likeliest_path(serialized):
 
 
 def test_a_shared_prefix_is_searched_once(serialized):
-    model, ends = PieceModel(serialized), []
+    model, visited = PieceModel(serialized), []
     step = model._step
-    model._step = lambda word, end, path: ends.append(end) or step(word, end, path)
+    model._step = lambda pieces, last, path: visited.append(last) or step(pieces, last, path)
     list(model.encode_sorted([" inter", " internal", " internet"]))
-    assert ends == [1, 2, 3, 4, 5, 6, 7, 8, 9, 8, 9]
+    assert "".join(visited) == " inter" + "nal" + "et"
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.just(28_705), min_size=1))
+def test_any_ids_decode_as_in_the_library(models, ids):
+    library, own = models
+    assert own.decode(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
 def test_forgetting_words_changes_nothing(models, monkeypatch):
@@ -71,3 +78,9 @@ def test_invalid_ids_decode_to_null(spark):
     table = docs_of(spark, sequences, "doc_id bigint, piece_ids array<bigint>")
     found = decode_pieces(table, tokenizer_file(PIECE_MODEL)).drop("piece_ids")
     assert [text for _, text in rows(found)] == [None, None, None, None, "", "a"]
+
+
+def test_a_text_that_holds_the_space_mark_is_reported(spark):
+    docs = docs_of(spark, [(1, "a b"), (2, "a▁b"), (3, None)])
+    found = encode_pieces(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    assert rows(found.select("doc_id", "round_trip")) == [(1, True), (2, False), (3, True)]
