@@ -21,8 +21,8 @@ from storyweave.llm.queries import PIECE_MODEL, read_documents
 from storyweave.llm.sentence_pieces import encode_pieces
 from storyweave.llm.word_ids import tokenizer_file
 from storyweave.session import build_session
-from storyweave.sources.scratch import materialize, scratch_scope
-from storyweave.sources.tables import publish
+from storyweave.sources.scratch import scratch_path, scratch_scope
+from storyweave.sources.tables import publish, write_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each reading the Parquet table that the last one wrote."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
