@@ -100,7 +100,8 @@ def candidate_regions(sets: DataFrame, n_sets: int, forest: Forest) -> DataFrame
     )
     leaves = _leaves(branches, forest)
     placed = lookup(branches, leaves, ["label"], spread_by="tag", heaviest=n_branches)
-    return placed.select("region", "tag").distinct()
+    # A tag has one row per tree at most, and the caller's join on it reuses this shuffle.
+    return placed.select("region", "tag").repartition("tag").distinct()
 
 
 def _leaves(branches: DataFrame, forest: Forest) -> DataFrame:

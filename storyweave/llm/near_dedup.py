@@ -41,6 +41,8 @@ from storyweave.sources.scratch import materialize, materialize_counted, measure
 # memory and the comparisons of a block. A block has a quarter of a task's rows as room.
 ROOM_PER_SET = 500
 BLOCKS_PER_TASK = 4
+# With more blocks of outsiders than this, it pays to count a crowd's shingles and thin it out.
+MAX_OUTSIDER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ def _group(rows: DataFrame, nearness: Nearness) -> DataFrame:
     )
     regions = candidate_regions(nodes, seen["n"], nearness.forest)
     members = regions.join(nodes, "tag").select("region", "node", "set_key", "n_shingles", "first")
-    placed = _with_components(nodes, _Linker(rows, members, nearness).components())
-    placed = materialize(placed.select("set_key", "component", "first", "group_size"), "placed")
+    components = _Linker(rows, members, nearness).components()
+    placed = materialize(_with_components(nodes.drop("labels"), components), "placed")
 
     groups = placed.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("group_size").alias("group_size")
@@ -157,10 +159,11 @@ class _Linker:
         self._members, self._n_members = materialize_counted(
             members.selectExpr("*", f"n_shingles + {ROOM_PER_SET} AS room"), "members"
         )
-        wanted = Sieve(self._members.selectExpr("first AS row_key"), ["row_key"]).filter(rows)
-        sets = wanted.select(_sketch(nearness, full=True).alias("sketch"))
-        distinct = sets.select("sketch.set_key", "sketch.values").dropDuplicates(["set_key"])
-        self._sets = materialize(distinct, "sets")
+        wanted = self._members.selectExpr("first AS row_key")
+        sieved = Sieve(wanted, ["row_key"]).filter(rows.select("row_key", "text"))
+        texts = sieved.dropDuplicates(["row_key"]).join(wanted.distinct(), "row_key")
+        sets = texts.select(_sketch(nearness, full=True).alias("sketch"))
+        self._sets = materialize(sets.select("sketch.set_key", "sketch.values"), "sets")
 
     def components(self) -> DataFrame:
         """(id, component) for the nodes that are connected to a smaller one."""
@@ -185,35 +188,43 @@ class _Linker:
         return connected_components(links, n_links)
 
     def _crowds(self, members: DataFrame) -> DataFrame:
-        """The regions with several components, merged and named by the largest of those.
-
-        Members are left out if so many of their shingles are theirs alone that nothing can be near.
-        """
+        """The regions with several components, merged and named by the largest of those."""
         members = materialize(members.drop("first"), "cut-regions")
         parts = members.groupBy("region", "component").count().groupBy("region")
         largest = parts.agg(
             F.expr("max_by(component, struct(count, component)) AS main"), F.count("*").alias("n")
         )
-        merged = self._by_region(members, largest.where("n > 1")).selectExpr(
-            "main AS region", "node", "set_key", "n_shingles", "room", "component"
-        )
-        crowds = materialize(merged.distinct(), "crowds")
+        merged = self._by_region(members, materialize(largest.where("n > 1"), "open-regions"))
+        columns = "main AS region", "node", "set_key", "n_shingles", "room", "component"
+        return materialize(merged.selectExpr(*columns).distinct(), "crowds")
+
+    def _thinned(self, crowds: DataFrame) -> DataFrame:
+        """Leave out the members with so many shingles of their own that nothing can be near."""
         sets = self._sets.join(crowds.select("set_key", "node").distinct(), "set_key")
         holders = sets.selectExpr("node", "explode(values) AS shingle").groupBy("shingle")
         lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-        counted = crowds.join(lone.groupBy("node").agg(F.count("*").alias("n_lone")), "node", "left")
-        shared = "n_shingles - coalesce(n_lone, 0)"
-        return materialize(counted.where(f"100 * ({shared}) >= {self._percent} * n_shingles"), "open")
+        counted = crowds.join(lone.groupBy("node").count(), "node", "left")
+        may_link = f"100 * (n_shingles - coalesce(count, 0)) >= {self._percent} * n_shingles"
+        return materialize(counted.where(may_link), "crowds")
 
-    def _link_outsiders(self, crowds: DataFrame) -> tuple[DataFrame, int]:
-        """Let each block of a crowd's outsiders meet each block of all its members."""
+    def _grids(self, crowds: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         grids = crowds.groupBy("region").agg(
             self._blocks("component != region").alias("n_rows"),
             self._blocks("true").alias("n_columns"),
         )
-        grids, seen = measure(
-            grids.where("n_rows > 0"), "grids", n_tiles="coalesce(sum(n_rows * n_columns), 0)"
+        return measure(
+            grids.where("n_rows > 0"),
+            "grids",
+            n_tiles="coalesce(sum(n_rows * n_columns), 0)",
+            most_rows="coalesce(max(n_rows), 0)",
         )
+
+    def _link_outsiders(self, crowds: DataFrame) -> tuple[DataFrame, int]:
+        """Let each block of a crowd's outsiders meet each block of all its members."""
+        grids, seen = self._grids(crowds)
+        if seen["most_rows"] > MAX_OUTSIDER_BLOCKS:
+            crowds = self._thinned(crowds)
+            grids, seen = self._grids(crowds)
         along_row = """transform(sequence(0, n_columns - 1), column ->
             struct(pmod(xxhash64(node), n_rows) * n_columns + column AS tile, true AS probes))"""
         along_column = """transform(sequence(0, n_rows - 1), row ->

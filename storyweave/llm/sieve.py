@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyweave.sources.scratch import materialize, materialize_counted
+from storyweave.sources.scratch import materialize_counted
 
 KEYS_PER_SLOT = 2
 BITS_PER_KEY = 4
@@ -29,8 +29,8 @@ class Sieve:
         self._mask = " | ".join(
             f"shiftleft(1L, int((_hash >> {6 * bit}) & 63))" for bit in range(BITS_PER_KEY)
         )
-        slots = hashes.groupBy(F.expr(self._slot)).agg(F.expr(f"bit_or({self._mask}) AS _bits"))
-        self._slots = materialize(slots.hint("rebalance"), "sieve")
+        bits = F.expr(f"bit_or({self._mask}) AS _bits")
+        self._slots = hashes.groupBy(F.expr(self._slot)).agg(bits)
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         """`rows` with the column `flag`, which says whether each passes."""

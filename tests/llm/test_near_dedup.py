@@ -19,7 +19,8 @@ from tests.support import as_if_large, assert_same_rows, rows
 
 def plain_set(text: str | None, n_words: int) -> set[tuple]:
     found = re.findall(r"[^ \t-\r]+", ascii_lower(text))
-    return {tuple(found[i : i + n_words]) for i in range(max(len(found) - n_words + 1, bool(found)))}
+    starts = range(max(len(found) - n_words + 1, bool(found)))
+    return {tuple(found[i : i + n_words]) for i in starts}
 
 
 def plain_components(sets: list[set]) -> list[int]:
@@ -57,7 +58,9 @@ def test_groups_equal_brute_force(spark):
     assert_same_rows(found, plain_marks(TEXTS, 4))
 
 
-def test_crowds_that_need_many_blocks_equal_brute_force(spark):
+@pytest.mark.parametrize("thin_above", [0, 1000])
+def test_crowds_that_need_many_blocks_equal_brute_force(spark, monkeypatch, thin_above):
+    monkeypatch.setattr("storyweave.llm.near_dedup.MAX_OUTSIDER_BLOCKS", thin_above)
     base, passage = prose(120, 1), prose(100, 2)
     texts = [edited(base, 1 + i % 4, i) for i in range(90)]
     # These share too little with each other, but each has one near copy somewhere in the crowd.
@@ -103,7 +106,8 @@ def test_labels_agree_as_often_as_the_similarity_says():
 def test_hashed_shingles_overlap_as_the_plain_ones_do(texts, n_words):
     hashed = [set(members) for members in shingle_sets(pa.array(["", *texts])[1:], n_words)]
     plain = [plain_set(text, n_words) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @settings(deadline=None)
