@@ -1,5 +1,12 @@
 """Operators that turn a document collection into training data for language models.
 
-Documents have an integer `doc_id` and a `text`. Neither need be filled or unique: every row is a
-document, and a null text counts as the empty one. Nothing else in the library imports this package.
+Documents have an integer `doc_id` and a `text`. Unless an operator says otherwise:
+
+- Every row is a document, even if it is repeated or its doc_id is null.
+- A null text is the empty text, and a long one is used whole.
+- A table without rows gives a table without rows, with the usual columns.
+- Further columns may have any name. One that an operator adds replaces one of the same name.
+
+Operators may read their input several times, so it must give the same rows each time. Nothing else
+in the library imports this package.
 """

@@ -34,11 +34,11 @@ class Carried:
 
     def restore(self, rows: DataFrame, *added: str) -> DataFrame:
         """Those of the caller's columns that `rows` still has, and then the `added` ones."""
-        left = set(rows.columns)
+        left, replaced = set(rows.columns), {name.lower() for name in added}
         own = (
             F.col(neutral).alias(given)
             for neutral, given in self._names.items()
-            if neutral in left and given.lower() not in added
+            if neutral in left and given.lower() not in replaced
         )
         return rows.select(*own, *added)
 

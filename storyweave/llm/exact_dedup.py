@@ -5,7 +5,8 @@ those that still have company are normalised and hashed whole. The others are ne
 
 Texts are equal if they are identical after lower-casing A to Z; null equals the empty text. Of
 equal texts, the row with the largest doc_id stays, a null id being the smallest. If several rows
-have that id, exactly one of them stays. An empty table gives no rows.
+have that id, exactly one of them stays. Texts of any length are compared whole. An empty table
+gives no rows. Other columns are passed through, unless an added one has the same name.
 """
 
 from __future__ import annotations

@@ -60,7 +60,8 @@ def fit_language_model(
     """Learn from the rows of `labelled` that have a `lang` and a `text` with a letter.
 
     Document frequencies cover all those rows. The classifier sees at most `max_examples` distinct
-    ones, chosen by a hash of their content, so the model does not depend on their order.
+    ones, chosen by a hash of their content, so the model does not depend on their order. Without
+    such rows it knows no language; more than `MAX_LANGUAGES` are an error.
     """
     usable = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
@@ -92,7 +93,8 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, its calibrated probability, from each whole text alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text under a model that
-    had nothing to learn from. A tie goes to the language that sorts first. Repeated rows stay.
+    had nothing to learn from. A tie goes to the language that sorts first. Repeated rows stay, an
+    empty table gives no rows, and the two added columns replace any of the same name.
     """
     given = Carried(docs)
     return given.restore(_predict(given, model), "lang_pred", "score")

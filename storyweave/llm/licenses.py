@@ -59,7 +59,9 @@ def scan_licenses(
     A match has `start` and `end`, its block in code points from 0; the `license` and the template's
     `wording`; the `saving` in bytes that the template gave; and the words in which the block
     differs from it, as `-missing` and `+added`. Only sentences that match `cue` are looked at, in
-    the whole text. Null, empty and clean texts get empty arrays, and repeated rows stay.
+    the whole text. Null, empty and clean texts get empty arrays, repeated rows stay, and an empty
+    table gives no rows. Of templates that fit equally well, the one that saves more wins, and then
+    the one that sorts last. The two added columns replace any of the same name.
     """
     given = Carried(docs)
 

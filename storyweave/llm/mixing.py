@@ -71,7 +71,8 @@ def mix_sources(
     `annotate` adds `rate`, `n_copies`, `copy` (from 0) and `shuffle_key`, by which the rows are
     ordered within and across partitions. The draw is seeded by doc_id, source and text, any of
     which may be null; repeated rows therefore draw the same count, each for itself. An empty table,
-    or weights that name none of its sources, give no rows.
+    or weights that name none of its sources, give no rows. Texts of any length are copied whole,
+    and so are all other columns, unless an added one has the same name.
     """
     given = Carried(docs)
     laws, planned = measure(

@@ -9,7 +9,8 @@
 
 Every link is confirmed on full sets; `Forest.miss_chances` bounds the chance of missing one. A null
 or wordless text has an empty set and is linked with nothing. Every row is a document of its own,
-even if its doc_id is null or repeated. An empty table gives no rows.
+even if its doc_id is null or repeated. Texts of any length are shingled whole, other columns may
+have any name, and an empty table gives no rows.
 """
 
 from __future__ import annotations

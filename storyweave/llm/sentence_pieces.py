@@ -41,10 +41,11 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
 
     With `verify`, the ids are decoded again, and `round_trip` says whether that gave the text.
 
-    Rows are encoded one by one, without a shuffle, so repeated ones stay. Null and empty texts give
-    no ids. A character that has no piece becomes its bytes, or the unknown id in a model without
-    byte pieces. Control symbols such as `<s>` are ordinary text; user-defined ones are not
-    supported.
+    Rows are encoded one by one, without a shuffle: repeated ones stay, and no rows give none. Null
+    and empty texts give no ids. A character that has no piece becomes its bytes, or the unknown id
+    in a model without byte pieces. Ties go to the leftmost merge, or to the longer last piece.
+    Control symbols such as `<s>` are ordinary text; user-defined ones are not supported. The added
+    columns replace any of the same name.
     """
     model = per_worker(docs.sparkSession, model_path, PieceModel)
     names = ["piece_ids", "round_trip"]

@@ -26,7 +26,8 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
     end by doc_id, nulls first, and each belongs to the equal part in which its middle lies. So no
     shard is further from the mean than the largest document is long, and shards can be empty only
     if a document is longer than the mean. Rows with one id are ordered by a hash of their text.
-    Copies and repeated rows take a slot each. An empty table gives no rows.
+    Copies and repeated rows take a slot each. An empty table gives no rows. The three added
+    columns replace any of the same name.
 
     The text is shuffled once if the caller goes on to use it, and otherwise not at all.
     """
