@@ -3,7 +3,10 @@
     spark-submit corpus_pipeline.py <folder with documents.parquet> <output table>
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names; the last replaces `text` by
+`piece_ids` and `n_pieces`. Texts are used whole, and an empty table stays empty. Null and empty
+texts go in the first stage, and repeated rows in the second. A null lang is merely not learnt from,
+a null source is a source of its own, and a null doc_id loses against any copy that has an id.
 """
 
 from __future__ import annotations
