@@ -49,7 +49,6 @@ INDEX_SCHEMA = "doc_id long, part int, offset long, n_bytes long, n_tokens long,
 
 OTHER_SPACES = "\t\n\v\f\r"
 CLOSING_MARKS = ".,;:!?"
-WORDS_PER_CALL = 4096
 
 
 class CorruptRecordError(ValueError):
@@ -175,10 +174,13 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = [word.lstrip(" ") for word in words[first : first + WORDS_PER_CALL]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+        model = self._tokenizer.model
+        for word in words:
+            # A run of the letters a to z passes the normaliser and the splitter as it is.
+            bare = word.lstrip(" ")
+            is_plain = bare.isascii() and bare.isalpha()
+            ids = [token.id for token in model.tokenize(bare)] if is_plain else self._ids(bare)
+            yield array("i", ids).tobytes()
 
     def _goes_by_word(self) -> bool:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -195,6 +197,11 @@ def _checksum(data: bytes) -> bytes:
     return (((crc >> 15 | crc << 17) + CHECKSUM_MASK) % 2**32).to_bytes(CHECKSUM_BYTES, "little")
 
 
+def _open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    # Hadoop and Arrow have different names for the same object store.
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _file_name(part: int) -> str:
     return f"part-{part:07d}.rec"
 
@@ -205,7 +212,7 @@ def _write_file(
     """Write a partition's documents to its file, and yield their index entries."""
     if (first := next(batches, None)) is None:
         return
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = _open_folder(folder)
     part, draft, offset = TaskContext.get().partitionId(), f"{root}/.draft-{uuid.uuid4().hex}", 0
     with files.open_output_stream(draft, compression=None) as output:
         for batch in chain([first], batches):
@@ -228,7 +235,7 @@ def _write_file(
 def _read_entries(
     batches: Iterator[pa.RecordBatch], folder: str, packed: bool
 ) -> Iterator[pa.RecordBatch]:
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = _open_folder(folder)
     for batch in batches:
         for entries in (batch[step] for step in steps(batch["n_bytes"].to_numpy(), STEP_BYTES)):
             parts, offsets, sizes = (entries[c].to_numpy() for c in ("part", "offset", "n_bytes"))
