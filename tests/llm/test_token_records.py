@@ -3,6 +3,7 @@ from __future__ import annotations
 import struct
 import zlib
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from storyweave.llm import token_records
 from storyweave.llm.queries import WORD_TOKENIZER
 from storyweave.llm.token_records import (
     CorruptRecordError,
@@ -99,6 +101,19 @@ def test_damage_is_noticed_and_nothing_is_overwritten(spark, folder):
         read_token_records(spark, str(folder)).collect()
 
 
+def test_a_lost_task_leaves_no_file_and_its_retries_agree(encoders, tmp_path, monkeypatch):
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 3))
+    batches = [pa.record_batch({"doc_id": [i], "text": [prose(9, i)]}) for i in range(3)]
+
+    def attempt():
+        return token_records._write_file(iter(batches), str(tmp_path), lambda: encoders[1], 1)
+
+    next(attempt())
+    assert not list(tmp_path.glob("part-*"))
+    outcomes = [(list(attempt()), (tmp_path / "part-0000003.rec").read_bytes()) for _ in range(2)]
+    assert outcomes[0] == outcomes[1]
+
+
 def test_wide_ids_and_every_flipped_byte():
     record = frame_record(-7, np.array([5, 70_000]))
     doc_id, ids = parse_record(record)
