@@ -2,7 +2,7 @@
 
 A message is (conv_id, message_id, parent_id, role, text, score). Paths are followed by pointer
 doubling: each self-join doubles how far a message sees towards its root, so a tree of depth d takes
-log2(d) joins of narrow rows. The texts are joined once, to the chosen paths.
+log2(d) joins of narrow rows. The texts are shuffled once, to the paths of their conversation.
 
 A turn is written as `<|im_start|>role\\ntext<|im_end|>\\n`. In a text, every `<`, any backslashes
 and `|` gets one more backslash, so no text holds a marker and the change can be undone. Roles are
@@ -15,27 +15,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storyweave.llm.columns import or_empty
+from storyweave.llm.sieve import Sieve
 from storyweave.operators.skew import lookup, top_per_group
-from storyweave.sources.scratch import materialize, measure
+from storyweave.sources.scratch import materialize, materialize_counted, measure
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
-
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Messages from flat (conv_id, turn, role, text) rows: each replies to the one before it.
-
-    Every row becomes a message, repeated or not. Null turns come last, and rows with the same turn
-    are ordered by role and then text.
-    """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select(
-        "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    ).withColumn("message_id", F.row_number().over(order))
-    parent = "nullif(message_id - 1, 0) AS parent_id"
-    messages = numbered.selectExpr("conv_id", "message_id", parent, "role", "text", "0D AS score")
-    return materialize(messages, "messages")
+# The texts of a tree with more messages than this are cut down to the chosen paths before they are
+# brought together.
+MAX_GATHERED_MESSAGES = 10_000
+TIE_BREAKING_CHARS = 32
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -52,20 +43,24 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     if branches < 1:
         raise ValueError("branches must be at least 1")
-    role, text = or_empty("role"), or_empty("text")
-    rows = messages.select(
-        _node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("up"),
-        F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("total"),
-        F.xxhash64(role, text).alias("content"),
-        role.alias("role"),
-        text.alias("text"),
+    links = messages.select("conv_id", "message_id", "parent_id", "score", _content("message_id"))
+    return _format(links, _texts(messages, "message_id"), branches)
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """`format_conversations` for flat rows (conv_id, turn, role, text), each a reply to the last.
+
+    Every row becomes a message, repeated or not. Null turns come last. Rows with the same turn are
+    ordered by role, then by how their text begins, and then by its MD5.
+    """
+    text = or_empty("text")
+    tie = F.struct(or_empty("role"), F.left(text, F.lit(TIE_BREAKING_CHARS)), F.unhex(F.md5(text)))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "tie")
+    narrow = turns.select("conv_id", "turn", tie.alias("tie"), _content("turn"))
+    links = narrow.withColumn("message_id", F.row_number().over(order)).selectExpr(
+        "*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score"
     )
-    best = rows.groupBy("node").agg(F.expr("max(struct(total, up, content)) AS best"))
-    jumps = _climb(best.selectExpr("node", "best.*", "1L AS n_turns"))
-    steps = _walk_up(_best_leaves(jumps, branches), jumps[:-1])
-    located = steps.join(jumps[0].select("node", "content"), "node")
-    return _render(located.join(rows.drop("up", "total"), ["node", "content"]))
+    return _format(links, _texts(turns, "turn"), branches=1)
 
 
 def parse_turns(text: Column) -> Column:
@@ -102,8 +97,48 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def _node(message_id: str) -> Column:
-    return F.struct("conv_id", F.col(message_id).alias("message_id"))
+def _content(place: str) -> Column:
+    """Stands for a row's role and text within its conversation."""
+    return F.xxhash64(place, or_empty("role"), or_empty("text")).alias("content")
+
+
+def _texts(rows: DataFrame, place: str) -> DataFrame:
+    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
+    return rows.select("conv_id", _content(place), said.alias("said"))
+
+
+def _format(links: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
+    # Inside a struct, null ids equal themselves.
+    nodes = links.selectExpr(
+        "struct(conv_id, message_id) AS node",
+        "nanvl(coalesce(double(score), 0D), 0D) AS total",
+        "if(parent_id IS NULL, NULL, struct(conv_id, parent_id AS message_id)) AS up",
+        "content",
+    )
+    best = nodes.groupBy("node").agg(
+        F.expr("max(struct(total, up, content)) AS best"), F.expr("count(*) AS n_rows")
+    )
+    jumps = _climb(best.selectExpr("node", "best.*", "n_rows", "1L AS n_turns"))
+    steps = _walk_up(materialize(_best_leaves(jumps, branches), "leaves"), jumps[:-1])
+    steps = steps.join(jumps[0].select("node", "content"), "node").drop("node")
+
+    sizes = jumps[0].groupBy("node.conv_id").agg(F.sum("n_rows").alias("n_rows"))
+    large, n_large = materialize_counted(sizes.where(f"n_rows > {MAX_GATHERED_MESSAGES}"), "large")
+    if n_large:
+        steps = materialize(steps, "steps")
+        texts = _only_chosen(texts, steps, Sieve(large, ["conv_id"]))
+    both = steps.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
+    said = F.first("said").over(Window.partitionBy("conv_id", "content").orderBy("depth"))
+    return _render(both.withColumn("said", said).where("depth IS NOT NULL").select("*", "said.*"))
+
+
+def _only_chosen(texts: DataFrame, steps: DataFrame, large_trees: Sieve) -> DataFrame:
+    """`texts`, but of the large trees only those on a chosen path, once each."""
+    key = F.struct("conv_id", "content").alias("key")
+    marked = large_trees.mark(texts, "is_large")
+    distinct = marked.where("is_large").select(key, "said").dropDuplicates(["key"])
+    chosen = distinct.join(steps.select(key), "key", "left_semi").select("key.*", "said")
+    return marked.where("NOT is_large").select(texts.columns).union(chosen)
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
@@ -143,22 +178,24 @@ def _best_leaves(jumps: list[DataFrame], branches: int) -> DataFrame:
 
 def _walk_up(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """One row for each `node` on the path to each leaf, with its `depth` from 0."""
-    steps = leaves.selectExpr("*", "n_turns - 1 AS depth")
     path = [column for column in leaves.columns if column != "node"]
+    ends = leaves.selectExpr(*path, "node", "n_turns - 1 AS depth")
+    steps = ends.limit(0)
+    # Each stride, from the longest down, doubles the nodes known of the paths that are long enough.
     for power, table in reversed(list(enumerate(jumps))):
-        both = f"array(struct(node, depth), struct(up AS node, depth - {1 << power} AS depth))"
-        joined = steps.join(table.select("node", "up"), "node")
+        stride = 1 << power
+        walking = steps.union(ends.where(f"depth >> {power} = 1"))
+        joined = walking.join(table.select("node", "up").dropna(), "node", "left")
+        both = f"array(struct(node, depth), struct(up AS node, depth - {stride} AS depth))"
         steps = joined.selectExpr(*path, f"inline({both})").where("depth >= 0")
-    return steps
+    return steps.union(ends.where("depth = 0"))
 
 
 def _render(steps: DataFrame) -> DataFrame:
     path = ["conv_id", "branch", "leaf_id", "score", "n_turns"]
     in_order = Window.partitionBy("conv_id", "branch").orderBy("depth")
-    repeated = F.lag("depth").over(in_order).eqNullSafe(F.col("depth"))
-    turns = steps.withColumn("repeated", repeated).where("NOT repeated")
     turn = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
-    turns = turns.withColumn("body", _escape("text")).withColumn("turn", turn)
+    turns = steps.withColumn("body", _escape("text")).withColumn("turn", turn)
 
     span = []
     for prefix, length in (("", F.length), ("byte_", F.octet_length)):

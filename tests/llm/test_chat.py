@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from storyweave.llm.chat import format_conversations, masked_texts, parse_turns, thread_turns
+from storyweave.llm.chat import format_conversations, format_turns, masked_texts, parse_turns
 from tests.llm.samples import ODD_TEXTS, docs_of, prose
 from tests.support import as_if_large, plan_of, rows
 
@@ -23,7 +23,7 @@ def read_back(formatted):
 
 def test_the_template_and_the_mask_by_hand(spark):
     turns = docs_of(spark, [(1, 7, "assistant", "é <|x"), (1, 3, "user", "hi")], TURNS)
-    formatted = format_conversations(thread_turns(turns))
+    formatted = format_turns(turns)
     assert "Python" not in plan_of(formatted) and "Arrow" not in plan_of(formatted)
     (row,) = formatted.collect()
     assert row.text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\né <\\|x<|im_end|>\n"
@@ -37,7 +37,7 @@ def test_any_turns_make_the_round_trip(spark):
     turns = [(None, i, roles[i % 5], text) for i, text in enumerate(texts)]
     turns += [(None, 50, "user", "a"), *[(None, 50, "user", "b")] * 2, (None, None, "user", "end")]
     table = docs_of(spark, turns, TURNS).selectExpr("*", "'x' AS message_id", "1 AS score")
-    row = read_back(format_conversations(thread_turns(table)))[None, 1]
+    row = read_back(format_turns(table))[None, 1]
     assert list(map(tuple, row.turns)) == [(role or "", text or "") for *_, role, text in turns]
     assert row.masked == [text or "" for *_, role, text in turns if role == "assistant"]
     assert row.text.count("<|") == 2 * len(turns)
@@ -46,10 +46,11 @@ def test_any_turns_make_the_round_trip(spark):
         assert row.text[span.start :][: span.length] == by_bytes
 
 
-def test_ranked_paths_equal_brute_force(spark):
+def test_ranked_paths_of_large_trees_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("storyweave.llm.chat.MAX_GATHERED_MESSAGES", 40)
     draw, messages = random.Random(0), []
     for conv, reach in enumerate([1, 3, 100]):
-        for i in range(40):
+        for i in range(40 + conv):
             parent = max(i - draw.randint(1, reach), 0) if i else None
             messages.append((conv, i, parent, "user", f"{conv}.{i}", float(draw.randint(0, 2))))
     with as_if_large(spark, 12):
@@ -87,4 +88,4 @@ def test_broken_trees(spark):
 
 
 def test_no_turns(spark):
-    assert rows(format_conversations(thread_turns(docs_of(spark, [], TURNS)))) == []
+    assert rows(format_turns(docs_of(spark, [], TURNS))) == []
