@@ -59,14 +59,10 @@ def token_records(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards that are balanced by bytes, and so cannot grow by one."""
-    return assign_shards(read_documents(spark, data_dir), N_SHARDS).selectExpr(
-        "doc_id",
-        "size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'bytes' AS law",
-        "shard",
-        "slot",
-        "CAST(NULL AS int) AS grown_shard",
+    checksum = "crc32(coalesce(text, '')) AS text_crc32"
+    docs = read_documents(spark, data_dir).selectExpr("doc_id", "text", checksum)
+    return assign_shards(docs, N_SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
