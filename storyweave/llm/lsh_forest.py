@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyweave.llm.sections import partition_count
 from storyweave.llm.shingles import MULTIPLIER
 from storyweave.operators.skew import lookup
-from storyweave.session import task_count
 from storyweave.sources.scratch import materialize_counted
 
 LABEL_BITS = 63
@@ -93,7 +93,7 @@ def candidate_regions(sets: DataFrame, n_sets: int, forest: Forest) -> DataFrame
             yield batch.filter(close[:-1] | close[1:])
 
     entries = sets.selectExpr("explode(labels) AS label", "tag")
-    n_tasks = task_count(sets.sparkSession, n_sets * forest.trees)
+    n_tasks = partition_count(sets.sparkSession, n_sets * forest.trees, 0)
     in_order = entries.repartitionByRange(n_tasks, "label", "tag").sortWithinPartitions("label")
     branches, n_branches = materialize_counted(
         in_order.mapInArrow(with_close_neighbour, "label long, tag long"), "branches"
