@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storyweave.llm.columns import Carried
 from storyweave.llm.ftrl import Ftrl, SparseVector, fit_temperature, log_softmax
+from storyweave.llm.text_batches import limit_batches
 from storyweave.operators.skew import top_per_group
 from storyweave.sources.scratch import materialize
 
@@ -63,6 +64,7 @@ def fit_language_model(
     ones, chosen by a hash of their content, so the model does not depend on their order. Without
     such rows it knows no language; more than `MAX_LANGUAGES` are an error.
     """
+    limit_batches(labelled.sparkSession)
     usable = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     )
@@ -180,5 +182,6 @@ def _predict(given: Carried, model: LanguageModel) -> DataFrame:
         kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
         return pa.array([model.predict(text.as_py()) for text in texts], kind)
 
+    limit_batches(given.rows.sparkSession)
     prediction = predict(F.when(given["text"].rlike(LETTER), given["text"]))
     return given.rows.withColumn("prediction", prediction).select("*", "prediction.*")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storyweave.llm.columns import Carried
 from storyweave.llm.license_templates import Template, standard_templates
+from storyweave.llm.text_batches import limit_batches
 from storyweave.operators.skew import lookup
 from storyweave.sources.scratch import materialize, measure
 
@@ -63,6 +64,7 @@ def scan_licenses(
     table gives no rows. Of templates that fit equally well, the one that saves more wins, and then
     the one that sorts last. The two added columns replace any of the same name.
     """
+    limit_batches(docs.sparkSession)
     given = Carried(docs)
 
     @F.arrow_udf("array<struct<start: int, block: string>>")

@@ -31,7 +31,7 @@ from storyweave.llm.lsh_forest import Forest, candidate_regions
 from storyweave.llm.sections import partition_count
 from storyweave.llm.shingles import shingle_sets, spanning_links
 from storyweave.llm.sieve import Sieve
-from storyweave.llm.word_ids import text_steps
+from storyweave.llm.text_batches import limit_batches, text_steps
 from storyweave.operators.batches import map_groups
 from storyweave.operators.components import connected_components
 from storyweave.operators.skew import lookup
@@ -98,6 +98,7 @@ def _keyed(given: Carried) -> DataFrame:
 
 def _group(rows: DataFrame, nearness: Nearness) -> DataFrame:
     """For every row, its n_shingles, and the least row_key (`first`) and size of its group."""
+    limit_batches(rows.sparkSession)
     sketched = rows.select("row_key", _sketch(nearness, full=False).alias("sketch"))
     sketches = materialize(sketched.select("row_key", "sketch.*"), "sketches")
     filled = sketches.where("n_shingles > 0")

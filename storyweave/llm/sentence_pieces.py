@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from storyweave.llm.columns import Carried
-from storyweave.llm.word_ids import WordEncoder, per_worker, text_steps
+from storyweave.llm.text_batches import limit_batches, text_steps
+from storyweave.llm.word_ids import WordEncoder, per_worker
 
 SPACE_MARK = "▁"
 NOT_UTF8 = b"\xff"
@@ -47,6 +48,7 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
     Control symbols such as `<s>` are ordinary text; user-defined ones are not supported. The added
     columns replace any of the same name.
     """
+    limit_batches(docs.sparkSession)
     model = per_worker(docs.sparkSession, model_path, PieceModel)
     names = ["piece_ids", "round_trip"]
 
@@ -72,6 +74,7 @@ def decode_pieces(
     Decoding undoes encoding, but for what the model's normalisation changes. That includes the
     character U+2581, which the format takes for a space.
     """
+    limit_batches(rows.sparkSession)
     model = per_worker(rows.sparkSession, model_path, PieceModel)
 
     @F.arrow_udf("string")

@@ -33,7 +33,8 @@ from tokenizers import Tokenizer
 
 from storyweave.llm.columns import or_empty
 from storyweave.llm.sections import totals_before
-from storyweave.llm.word_ids import STEP_BYTES, WordEncoder, per_worker, text_steps
+from storyweave.llm.text_batches import STEP_BYTES, limit_batches, text_steps
+from storyweave.llm.word_ids import WordEncoder, per_worker
 from storyweave.operators.batches import steps
 from storyweave.sources.files import FileSystem
 from storyweave.sources.scratch import materialize
@@ -75,6 +76,7 @@ def write_token_records(
     if files.exists(path):
         raise FileExistsError(path)
     files.make_folder(f"{path}/records")
+    limit_batches(docs.sparkSession)
     write = partial(
         _write_file,
         folder=files.uri(f"{path}/records"),
