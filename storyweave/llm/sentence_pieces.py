@@ -34,7 +34,8 @@ SPACE_MARK = "▁"
 NOT_UTF8 = b"\xff"
 # A character without a piece scores this much below the least likely piece.
 UNKNOWN_PENALTY = 10.0
-MAX_REMEMBERED_PAIRS = 500_000
+MAX_REMEMBERED_PAIRS = 300_000
+MEMO_BYTES = 48 << 20
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
@@ -106,7 +107,7 @@ class PieceModel:
         }
         self._step = self._likeliest_step if _is_unigram(model) else self._stable_step
         self._stable: dict[tuple[str, str], bool] = {}
-        self._by_word = WordEncoder(self._cuts(), self.encode_sorted)
+        self._by_word = WordEncoder(self._cuts(), self.encode_sorted, MEMO_BYTES)
 
         spellings = {i: piece.encode() for piece, i in self._ids.items()}
         if self._has_bytes:

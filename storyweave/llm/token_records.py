@@ -50,6 +50,7 @@ INDEX_SCHEMA = "doc_id long, part int, offset long, n_bytes long, n_tokens long,
 
 OTHER_SPACES = "\t\n\v\f\r"
 CLOSING_MARKS = ".,;:!?"
+MEMO_BYTES = 112 << 20
 
 
 class CorruptRecordError(ValueError):
@@ -159,7 +160,8 @@ class TextEncoder:
         cuts = np.zeros((256, 256), bool)
         cuts[:, ord(" ")] = True
         cuts[np.ix_(list(ascii_letters.encode()), list(CLOSING_MARKS.encode()))] = True
-        self._by_word = WordEncoder(cuts, self._encode_words) if self._goes_by_word() else None
+        by_word = WordEncoder(cuts, self._encode_words, MEMO_BYTES)
+        self._by_word = by_word if self._goes_by_word() else None
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         if self._by_word is None:

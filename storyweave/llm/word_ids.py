@@ -10,8 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# The words that a worker remembers take about this much memory at most.
-MEMO_BYTES = 112 << 20
+# What Python needs to remember a word, beside its letters and ids.
 MEMO_BYTES_PER_WORD = 110
 
 
@@ -39,10 +38,13 @@ class WordEncoder:
 
     `cuts[a, b]` says that no token spans the bytes a and b, so that a word ends between them.
     `encode_words` turns distinct words in sorted order into their ids, packed as 32-bit integers.
+    The words that are remembered take about `max_bytes` at most.
     """
 
-    def __init__(self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._cuts, self._encode_words = cuts.ravel(), encode_words
+    def __init__(
+        self, cuts: np.ndarray, encode_words: Callable[[list[str]], Iterable[bytes]], max_bytes: int
+    ):
+        self._cuts, self._encode_words, self._max_bytes = cuts.ravel(), encode_words, max_bytes
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
 
@@ -66,11 +68,11 @@ class WordEncoder:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         memo = self._memo
-        # The words met last go first, as common words are met early.
-        target = MEMO_BYTES * 3 // 4 if self._memo_bytes > MEMO_BYTES else MEMO_BYTES
-        while self._memo_bytes > target:
-            word, ids = memo.popitem()
-            self._memo_bytes -= MEMO_BYTES_PER_WORD + len(word) + len(ids)
+        if self._memo_bytes > self._max_bytes:
+            # The words met last go first, as common words are met early.
+            while self._memo_bytes > self._max_bytes * 3 // 4:
+                word, ids = memo.popitem()
+                self._memo_bytes -= MEMO_BYTES_PER_WORD + len(word) + len(ids)
         unseen = sorted(word for word in words if word not in memo)
         for word, ids in zip(unseen, self._encode_words(unseen), strict=True):
             memo[word] = ids

@@ -59,10 +59,10 @@ def test_any_ids_decode_as_in_the_library(models, ids):
     assert own.decode(pa.array([ids])).to_pylist() == [library.decode(ids)]
 
 
-def test_forgetting_words_changes_nothing(models, monkeypatch):
-    monkeypatch.setattr("storyweave.llm.word_ids.MEMO_BYTES", 0)
+def test_forgetting_words_changes_nothing(serialized, models, monkeypatch):
+    monkeypatch.setattr("storyweave.llm.sentence_pieces.MEMO_BYTES", 0)
     monkeypatch.setattr("storyweave.llm.sentence_pieces.MAX_REMEMBERED_PAIRS", 1)
-    library, own = models
+    library, own = models[0], PieceModel(serialized)
     for text in (prose(50, 1), prose(80, 1)):
         assert own.encode(pa.array([text])).to_pylist() == [library.encode(text)]
 
