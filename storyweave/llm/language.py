@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,10 @@ MAX_LANGUAGES = 256
 CALIBRATE_ON_EVERY = 5
 MIN_SCORE = 0.5
 
+_MODEL = (
+    "languages array<string>, row_of_feature array<int>, weights array<float>, temperature double"
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -73,22 +78,13 @@ def fit_language_model(
         raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_examples)} languages")
     idf = _inverse_frequencies(usable)
     examples = _draw_examples(usable, max_examples // max(found, 1), idf)
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
-    is_aside = examples["rank"].to_numpy() % CALIBRATE_ON_EVERY == 0
-    fitted, aside = np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
-
-    shape = N_FEATURES, len(languages)
-    weights = learner.fit([vectors[i] for i in fitted], labels[fitted], shape).astype(np.float32)
-    logits = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in aside])
-    is_kept = weights.any(axis=1)
-    return LanguageModel(
-        languages=tuple(languages),
-        idf=idf,
-        row_of_feature=np.cumsum(is_kept, dtype=np.int32) * is_kept,
-        weights=np.insert(weights[is_kept], 0, 0, axis=0),
-        temperature=fit_temperature(logits, labels[aside]),
-    )
+    # The bounded sample is fitted in a task; only the sparse model comes back.
+    fitted = examples.repartition(1).mapInArrow(partial(_fit, learner=learner), _MODEL).toArrow()
+    if not len(fitted):
+        return LanguageModel((), idf, np.zeros(N_FEATURES, np.int32), np.zeros((1, 0)), 1.0)
+    languages, rows, weights, temperature = (column.to_numpy()[0] for column in fitted.columns)
+    weights = weights.reshape(-1, len(languages))
+    return LanguageModel(tuple(languages), idf, rows, weights, float(temperature))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -159,8 +155,8 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + df[N_FEATURES]) / (1 + df[:N_FEATURES]))).astype(np.float32)
 
 
-def _draw_examples(docs: DataFrame, per_language: int, idf: np.ndarray) -> pa.Table:
-    """(lang, rank, features, values) of each language's least hashes, the languages mixed."""
+def _draw_examples(docs: DataFrame, per_language: int, idf: np.ndarray) -> DataFrame:
+    """(lang, rank, turn, features, values) of each language's least hashes; `turn` mixes them."""
 
     @F.arrow_udf("features array<int>, values array<float>")
     def vectorize(texts: pa.Array) -> pa.Array:
@@ -173,7 +169,29 @@ def _draw_examples(docs: DataFrame, per_language: int, idf: np.ndarray) -> pa.Ta
     examples = drawn.dropDuplicates(["lang", "draw"]).select(
         "lang", "rank", F.xxhash64("draw").alias("turn"), vectorize("text").alias("vector")
     )
-    return examples.select("lang", "rank", "turn", "vector.*").toArrow().sort_by("turn")
+    return examples.select("lang", "rank", "turn", "vector.*")
+
+
+def _fit(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    examples = pa.Table.from_batches(held).sort_by("turn")
+    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
+    is_aside = examples["rank"].to_numpy() % CALIBRATE_ON_EVERY == 0
+    fitted, aside = np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
+
+    shape = N_FEATURES, len(languages)
+    weights = learner.fit([vectors[i] for i in fitted], labels[fitted], shape).astype(np.float32)
+    logits = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in aside])
+    is_kept = weights.any(axis=1)
+    model = {
+        "languages": languages.tolist(),
+        "row_of_feature": np.cumsum(is_kept, dtype=np.int32) * is_kept,
+        "weights": np.insert(weights[is_kept], 0, 0, axis=0).ravel(),
+        "temperature": fit_temperature(logits, labels[aside]),
+    }
+    yield pa.record_batch({name: [value] for name, value in model.items()})
 
 
 def _predict(given: Carried, model: LanguageModel) -> DataFrame:
