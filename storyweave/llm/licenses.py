@@ -3,6 +3,7 @@
 Sentences with a legal cue word are the candidate blocks. Spark gathers the distinct ones, since a
 notice recurs in many documents. Each is compressed with every template as a raw Zstandard
 dictionary; the templates that save most are then confirmed, or not, by a word-by-word comparison.
+If none of them is, the next ones get their turn, so a notice is never lost to a poor rank.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,10 +43,12 @@ SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderiva
 NOTICES = "It is licensed under {0}. Under the terms of {0}. License {0}. Governed by {0}."
 GRANTS = frozenset({"under", "licensed", "license", "terms", "governed"})
 NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "except"})
-WORDS_OF_CONTEXT = 8
+# How far before a name a word may stand and still grant it, or negate the grant.
+WORDS_OF_GRANT = 8
+WORDS_OF_NEGATION = 4
 
 COMPRESSION_LEVEL = 6
-N_WINNERS = 12
+WINNERS_PER_STEP = 12
 # A clause may differ in one word in so many, unless the word is a number or a negation.
 WORDS_PER_DIFFERENCE = 8
 
@@ -125,61 +128,76 @@ class Alignment(NamedTuple):
         return self.end - self.first - 2 * len(self.differences)
 
 
-def align(template: Template, words: list[str]) -> Alignment | None:
-    """Where `words` hold the template's wording closely enough to mean the same, if anywhere."""
-    wanted = plain_words(template.wording)
-    allowed = 0 if template.is_name else len(wanted) // WORDS_PER_DIFFERENCE
-    anchor = SequenceMatcher(None, wanted, words, autojunk=False).find_longest_match()
+def align_name(name: list[str], words: list[str]) -> Alignment | None:
+    """The first place where `words` hold `name` exactly, after a grant that is not negated."""
+    for first, word in enumerate(words):
+        if word == name[0] and words[first : first + len(name)] == name:
+            before = words[max(first - WORDS_OF_GRANT, 0) : first]
+            if GRANTS.intersection(before) and NEGATIONS.isdisjoint(before[-WORDS_OF_NEGATION:]):
+                return Alignment(first, first + len(name), [])
+    return None
+
+
+def align_clause(clause: list[str], words: list[str]) -> Alignment | None:
+    """Where `words` follow `clause` closely enough to mean the same, if anywhere."""
+    allowed = len(clause) // WORDS_PER_DIFFERENCE
+    if len(set(clause).difference(words)) > allowed:
+        return None
+    anchor = SequenceMatcher(None, clause, words, autojunk=False).find_longest_match()
     offset = max(anchor.b - anchor.a - allowed, 0)
-    near = words[offset : anchor.b - anchor.a + len(wanted) + allowed]
-    edits = SequenceMatcher(None, wanted, near, autojunk=False).get_opcodes()
+    near = words[offset : anchor.b - anchor.a + len(clause) + allowed]
+    edits = SequenceMatcher(None, clause, near, autojunk=False).get_opcodes()
     same = [edit for edit in edits if edit[0] == "equal"]
-    if not same:
-        return None
     first, end, differences = same[0][3], same[-1][4], []
     for kind, own_from, own_to, near_from, near_to in edits:
         if kind != "equal":
-            differences += [f"-{word}" for word in wanted[own_from:own_to]]
+            differences += [f"-{word}" for word in clause[own_from:own_to]]
             differences += [f"+{word}" for word in near[max(near_from, first) : min(near_to, end)]]
     decisive = any(word[1].isdigit() or word[1:] in NEGATIONS for word in differences)
-    before = words[: offset + first][-WORDS_OF_CONTEXT:]
-    granted = GRANTS.intersection(before) and not NEGATIONS.intersection(before[-4:])
-    if len(differences) > allowed or decisive or (template.is_name and not granted):
+    if len(differences) > allowed or decisive:
         return None
     return Alignment(offset + first, offset + end, differences)
 
 
 class TemplateMatcher:
-    """One compressor per template, primed with its wording."""
+    """One compressor per template, primed with its wording. A wordless one matches nothing."""
 
     def __init__(self, templates: Sequence[Template]):
         self._plain = zstandard.ZstdCompressor(COMPRESSION_LEVEL)
+        self._words = {t: words for t in templates if (words := plain_words(t.wording))}
         self._primed = {}
-        for template in templates:
+        for template in self._words:
             text = NOTICES.format(template.wording) if template.is_name else template.wording
             content = f" {' '.join(plain_words(text))} ".encode().rjust(8)
             raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
             self._primed[template] = zstandard.ZstdCompressor(COMPRESSION_LEVEL, raw)
 
     def ranking(self, words: list[str]) -> list[tuple[int, Template]]:
-        """The templates that make `words` compress better, with the bytes saved, best first."""
+        """All templates with the bytes that they save in compressing `words`, best first."""
         block = f" {' '.join(words)} ".encode()
         alone = len(self._plain.compress(block))
         savings = ((alone - len(zstd.compress(block)), t) for t, zstd in self._primed.items())
-        return sorted((pair for pair in savings if pair[0] > 0), reverse=True)
+        return sorted(savings, reverse=True)
+
+    def align(self, template: Template, words: list[str]) -> Alignment | None:
+        return (align_name if template.is_name else align_clause)(self._words[template], words)
 
     def matches(self, block: str) -> Iterator[tuple[Template, int, list[str]]]:
         """The best confirmed template, and then those for what it leaves of the block."""
         words = plain_words(block)
-        while True:
-            winners = self.ranking(words)[:N_WINNERS]
-            confirmed = [(found, n, t) for n, t in winners if (found := align(t, words))]
-            if not confirmed:
-                return
+        while confirmed := self._confirm_winners(words):
             found, saving, template = max(confirmed, key=lambda match: match[0].quality)
             yield template, saving, found.differences
             del words[found.first : found.end]
 
+    def _confirm_winners(self, words: list[str]) -> list[tuple[Alignment, int, Template]]:
+        """The confirmed templates of the first step down the ranking that has any."""
+        for winners in batched(self.ranking(words), WINNERS_PER_STEP):
+            confirmed = [(found, n, t) for n, t in winners if (found := self.align(t, words))]
+            if confirmed:
+                return confirmed
+        return []
+
 
 def _match_blocks(
     batches: Iterator[pa.RecordBatch], templates: Sequence[Template]

@@ -42,6 +42,7 @@ def test_every_template_is_found_in_any_surroundings(matcher, lead, n_words):
         ("Licensed under the Apache License, Version 1.1.", []),
         ("This is not licensed under the MIT License.", []),
         ("They say that the MIT License is short.", []),
+        ("The MIT License is short, so this code is released under the MIT License.", ["MIT"]),
         ("Some rights reserved. A driving license gives permission to drive.", []),
     ],
 )
@@ -49,6 +50,18 @@ def test_wording_decides(matcher, text, expected):
     assert licenses_in(matcher, text) == expected
 
 
+def test_a_notice_is_found_behind_mentions_that_compress_better(matcher):
+    aside = "Creative Commons Attribution-NonCommercial-ShareAlike was considered, but they put it"
+    for template in standard_templates():
+        if template.is_name:
+            assert licenses_in(matcher, f"{aside} under {template.wording}") == [template.license]
+
+
+def test_a_template_without_words_matches_nothing():
+    wordless = TemplateMatcher([Template("Blank", "..."), Template("Bare", "the", is_name=True)])
+    assert licenses_in(wordless, "Licensed under the MIT License...") == []
+
+
 def test_differences_are_listed_and_may_not_change_the_meaning(matcher):
     wrapped = textwrap.indent(textwrap.fill(CLAUSES["MIT"], 60), " * ")
     ((template, saving, differences),) = matcher.matches(wrapped.replace("person", "kind soul"))
