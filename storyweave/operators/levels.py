@@ -40,11 +40,11 @@ def parameter_sweep(
     }
     in_cliques = graph.unstored_pairs()
     settings = ", ".join(
-        f"{layer}, {decimal(eps)}, {min_pts}, {n_edges[eps]} + {in_cliques}L"
+        f"struct({layer}, {decimal(eps)}, {min_pts}, {n_edges[eps]} + {in_cliques}L)"
         for layer, (eps, min_pts) in enumerate(grid)
     )
     edges = graph.edges_and_loops().selectExpr(
-        f"stack({len(grid)}, {settings}) AS (layer, eps, min_pts, n_edges)"
+        f"inline(array({settings})) AS (layer, eps, min_pts, n_edges)"
     )
     return (
         clusters.unionByName(edges, allowMissingColumns=True)
