@@ -5,7 +5,9 @@ The wanted keys become a filter on ranges, by which Parquet skips files, row gro
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +16,9 @@ ROWS_PER_PAGE = 1024
 # At most so many keys, or equally wide ranges of them, are fetched to build a filter.
 MAX_FETCHED = 4096
 MAX_RANGES = 128
+BRANCHES = 4
+# Ranges that cover more than this share of their span cost more to test than they let a scan skip.
+MAX_COVERED = 1 / 8
 
 
 def write_sorted(rows: DataFrame, key: str, path: str) -> None:
@@ -33,13 +38,16 @@ def near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         return table.limit(0)
     widest_gaps = np.argsort(-np.diff(found.astype(float)))[: MAX_RANGES - 1]
     runs = np.split(found, np.sort(widest_gaps) + 1)
-    bounds = ((int(run[0]) << shift, (int(run[-1]) + 1 << shift) - 1) for run in runs)
-    return table.where(_any_of([f"{key} BETWEEN {low}L AND {high}L" for low, high in bounds]))
-
-
-def _any_of(conditions: Sequence[str]) -> str:
-    """A balanced tree of ORs, which stays shallow for the planner."""
-    if len(conditions) == 1:
-        return conditions[0]
-    half = len(conditions) // 2
-    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+    bounds = [(int(run[0]) << shift, (int(run[-1]) + 1 << shift) - 1) for run in runs]
+    first, last = bounds[0][0], bounds[-1][1]
+    is_sparse = sum(high - low for low, high in bounds) <= MAX_COVERED * (last - first)
+    return table.where(_in_ranges(key, bounds if is_sparse else [(first, last)]))
+
+
+def _in_ranges(key: str, bounds: Sequence[tuple[int, int]]) -> str:
+    """A search tree over the sorted `bounds`, so that a row is tested against only a few."""
+    spanned = f"{key} >= {bounds[0][0]}L AND {key} <= {bounds[-1][1]}L"
+    if len(bounds) == 1:
+        return spanned
+    branches = batched(bounds, math.ceil(len(bounds) / BRANCHES))
+    return f"{spanned} AND ({' OR '.join(_in_ranges(key, branch) for branch in branches)})"

@@ -114,3 +114,9 @@ def test_a_filter_for_many_keys_loses_none(spark, n_keys):
     table = spark.range(-9000, 9000).selectExpr("id * id * id * 9999999 AS id")
     keys = table.orderBy(table.id % 97, "id").limit(n_keys)
     assert set(rows(keys)) <= set(rows(near_keys(table, keys, "id")))
+
+
+@pytest.mark.parametrize("stride, n_passed", [(1000, 100), (50, 99_951)])
+def test_few_keys_are_picked_out_and_evenly_spread_ones_are_one_range(spark, stride, n_passed):
+    keys = spark.range(0, 100_000, stride)
+    assert near_keys(spark.range(-50, 200_000), keys, "id").count() == n_passed
