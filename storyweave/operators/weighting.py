@@ -51,6 +51,11 @@ class Vocabulary:
         size = self.terms.sparkSession.sql(f"SELECT {self.n_docs}L AS n_docs")
         publish_together({"terms": self.with_idf(), "size": size}, path)
 
+    def counts(self) -> DataFrame:
+        """What `from_counts` takes: the frequencies, with N as that of the empty term."""
+        total = self.terms.sparkSession.sql(f"SELECT '', {self.n_docs}L")
+        return self.terms.select("term", "df").union(total)
+
     def for_weighing(self) -> Vocabulary:
         """A stored copy that gives the same weights without the many terms of df 1."""
         return Vocabulary(materialize(self.terms.where("df > 1"), "vocabulary"), self.n_docs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from storyweave.operators.similarity import (
     similar_within,
 )
 from storyweave.operators.skew import lookup, running_totals
-from storyweave.operators.weighting import Vocabulary
+from storyweave.operators.weighting import Vocabulary, document_frequency
 from storyweave.session import rows_per_task
 from storyweave.sources.files import FileSystem
 from storyweave.sources.journal import Step, Table, append, upsert
@@ -30,6 +30,8 @@ from storyweave.sources.tables import complete_swap, replacing, use_all_cores
 from storyweave.streaming.job import StreamJob
 
 POSTINGS = "term_key bigint, id bigint, strong boolean"
+FREQUENCIES = "term_key bigint, term string, df bigint"
+TERM_KEY = "xxhash64(term) AS term_key"
 
 # From a table of wanted keys to the part of a stored table that holds them.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -39,13 +41,15 @@ Fetch = Callable[[DataFrame], DataFrame]
 class FrozenIndex:
     """The `vectors` that a stream is compared with, and the `vocabulary` that weighs both sides.
 
-    A stored index also has `postings`, for thresholds from DEFAULT_EPS up. Through them, a
-    micro-batch reads of a large index only the vectors that it may be near.
+    A stored index also has `postings`, for thresholds from DEFAULT_EPS up, and its `frequencies` by
+    key. Through them, a micro-batch takes from a large index only its own terms and the vectors
+    that it may be near.
     """
 
     vocabulary: Vocabulary
     vectors: Vectors
     postings: DataFrame | None = None
+    frequencies: DataFrame | None = None
 
     @classmethod
     def of_corpus(cls, corpus: Corpus) -> FrozenIndex:
@@ -59,10 +63,12 @@ class FrozenIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FrozenIndex:
+        frequencies = spark.read.schema(FREQUENCIES).parquet(f"{path}/frequencies")
         return cls(
-            Vocabulary.load(spark, f"{path}/vocabulary"),
+            Vocabulary.from_counts(frequencies.drop("term_key")),
             Vectors.of_stored(spark.read.schema(Vectors.SCHEMA).parquet(f"{path}/vectors")),
             spark.read.schema(POSTINGS).parquet(f"{path}/postings"),
+            frequencies,
         )
 
     @classmethod
@@ -77,13 +83,30 @@ class FrozenIndex:
 
     def save(self, path: str) -> None:
         with replacing(self.vectors.frame.sparkSession, path) as staged:
-            self.vocabulary.save(f"{staged}/vocabulary")
             for name, rows, key in (
+                ("frequencies", self.vocabulary.counts().selectExpr(TERM_KEY, "*"), "term_key"),
                 ("vectors", self.vectors.frame, "id"),
                 ("postings", filed_terms(self.vectors), "term_key"),
             ):
                 write_sorted(rows.repartitionByRange(key), key, f"{staged}/{name}")
 
+    @cached_property
+    def _has_many_terms(self) -> bool:
+        stored = self.frequencies
+        return stored is not None and stored.count() > rows_per_task(stored.sparkSession)
+
+    def vocabulary_for(self, docs: DataFrame) -> Vocabulary:
+        """As much of the vocabulary as weighs `docs`, so that a large one is never shuffled."""
+        if not self._has_many_terms:
+            return self.vocabulary
+        used = materialize(document_frequency(docs).selectExpr(TERM_KEY, "term"), "used-terms")
+        known = near_keys(self.frequencies, used, "term_key").join(used, "term", "left_semi")
+        return replace(self.vocabulary, terms=materialize(known.select("term", "df"), "vocabulary"))
+
+    def weigh(self, docs: DataFrame) -> Corpus:
+        """The stored `docs` (doc_id, text and any other columns) under the frozen weights."""
+        return index_corpus(docs, self.vocabulary_for(docs))
+
     def matches(self, probes: Vectors, eps: float) -> DataFrame:
         """The pairs of one of `probes` and a vector of the index that score above `eps`."""
         vectors = self.vectors
@@ -125,7 +148,7 @@ class ClusterRouter(StreamJob):
 
     def apply(self, batch: DataFrame, step: Step) -> None:
         numbered = batch.selectExpr("*", "monotonically_increasing_id() AS doc_id")
-        posts = index_corpus(use_all_cores(materialize(numbered, "batch")), self.seeds.vocabulary)
+        posts = self.seeds.weigh(use_all_cores(materialize(numbered, "batch")))
         matches = self.seeds.matches(posts.vectors, self.eps)
         best = matches.groupBy(F.expr("src AS id")).agg(
             F.expr("count(*) AS n_seeds"),
@@ -170,7 +193,7 @@ class FirstMentions(StreamJob):
     def apply(self, batch: DataFrame, step: Step) -> None:
         arrived = materialize(batch.distinct(), "arrived")
         unseen = arrived.join(self.journal.read_near("verdicts", arrived), "doc_id", "left_anti")
-        new = index_corpus(materialize(unseen, "batch"), self.corpus.vocabulary)
+        new = self.corpus.weigh(materialize(unseen, "batch"))
         new_lines = step.write("lines", new.copies.members()).selectExpr("*", "true AS is_new")
         step.write("vectors", new.vectors.frame)
         step.write("postings", filed_terms(new.vectors, self.eps))

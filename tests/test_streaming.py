@@ -33,6 +33,7 @@ from tests.samples import WORDS, corpus_rows, post, post_stream, random_links, s
 from tests.streams import Source, run_and_fail_after, run_with_a_replay
 from tests.support import (
     arrow_table,
+    as_if_large,
     assert_same_rows,
     at,
     documents,
@@ -179,6 +180,17 @@ def test_posts_are_routed_to_stored_seeds(spark, tmp_path, monkeypatch, through_
     assert_same_rows(found, duckdb_rows(sql.STREAM_ASSIGN_CLUSTERS, tables))
 
 
+def test_a_batch_takes_only_its_own_terms_from_a_large_vocabulary(spark, tmp_path):
+    texts = ["storm coast", "storm coast calm", "storm vote", "vote calm", ""]
+    corpus = index_corpus(documents(spark, dict(enumerate(texts))))
+    FrozenIndex.of_corpus(corpus).save(f"{tmp_path}/index")
+    with as_if_large(spark, 2):
+        index = FrozenIndex.load(spark, f"{tmp_path}/index")
+        taken = index.vocabulary_for(documents(spark, {1: "Storm unheard", 2: "calm", 3: None}))
+        assert (rows(taken.terms), taken.n_docs) == ([("calm", 2), ("storm", 3)], 5)
+        assert rows(index.vocabulary_for(documents(spark, {})).terms) == []
+
+
 def test_late_lines_correct_earlier_verdicts(spark, tmp_path):
     texts = story_corpus(40)
     repeated = {
