@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.llm.exact_dedup import mark_copies, text_digest
+from storyweave.llm.frames import frames_sha256
+from storyweave.llm.infilling import fill_in_middle, frame_documents, restored
 from storyweave.llm.language import fit_language_model, predict_language
+from storyweave.llm.lexical_search import search_documents
 from storyweave.llm.licenses import scan_licenses
 from storyweave.llm.mixing import mix_sources
 from storyweave.llm.near_dedup import Nearness, mark_near_copies
+from storyweave.llm.quality import calibrate_cutoffs, judge_quality
 from storyweave.llm.sentence_pieces import encode_pieces
 from storyweave.llm.sharding import assign_shards
+from storyweave.llm.text_counts import count_signals
 from storyweave.llm.token_records import read_token_records, write_token_records
 from storyweave.llm.word_ids import tokenizer_file
-from storyweave.sources.scratch import output_folder
+from storyweave.sources.scratch import materialize, output_folder
 from storyweave.sources.tables import use_all_cores
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +92,41 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(matches) AS n_matches",
         "to_json(matches) AS matches",
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search_documents(read_documents(spark, data_dir), items)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, under cutoffs that `labels` certify per language."""
+    docs = read_documents(spark, data_dir).select("doc_id", "lang", "text")
+    counted = materialize(count_signals(docs).drop("text"), "counts")
+    cutoffs = calibrate_cutoffs(counted, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judge_quality(counted, cutoffs).selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "array_join(failed_rules, ',') AS failed_rules",
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the example and of its undoing."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return fill_in_middle(materialize(frame_documents(docs), "framed")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        frames_sha256("output").alias("output_sha256"),
+        frames_sha256(restored("output", "form")).alias("restored_sha256"),
+    )

@@ -44,3 +44,69 @@ SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other)
        count(*) AS group_size
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY doc_id, term),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM counts),
+weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS bigint) AS w
+    FROM counts, corpus GROUP BY term, n_docs),
+asked AS (SELECT DISTINCT * FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id, CAST(sum(
+        w * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_docs // n_terms)))
+    ) AS bigint) AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term), corpus GROUP BY ALL)
+SELECT item_id,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS int) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+# The verdicts of the calibrated rules are left out.
+DOCUMENT_COUNTS = r"""
+WITH parts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM parts),
+runs AS (
+    SELECT doc_id, i, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS run
+    FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY i)),
+recurring AS (FROM runs WHERE run IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest([i, i + 1, i + 2]) AS place FROM recurring) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+       n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM parts LEFT JOIN repeats USING (doc_id)
+"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n, list_transform(
+        [1, 9, 17, 25], lambda i: CAST('0x' || substr(sha256('1:' || doc_id), i, 8) AS bigint)) AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(body, 1, low) AS opening, '<S>' || substr(body, high + 1) AS ending,
+           '<M>' || substr(body, low + 1, high - low) AS middle
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN opening || ending || middle
+                        WHEN 'spm' THEN ending || opening || middle ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""

@@ -9,14 +9,18 @@ import pytest
 
 from corpus_pipeline import STAGES
 from storyweave.llm.exact_dedup import mark_copies
+from storyweave.llm.infilling import fill_in_middle, frame_documents
 from storyweave.llm.language import fit_language_model, predict_language
+from storyweave.llm.lexical_search import search_documents
 from storyweave.llm.licenses import scan_licenses
 from storyweave.llm.mixing import mix_sources
 from storyweave.llm.near_dedup import mark_near_copies
+from storyweave.llm.quality import calibrate_cutoffs, judge_quality
 from storyweave.llm.queries import PIECE_MODEL, WORD_TOKENIZER
 from storyweave.llm.sentence_pieces import decode_pieces, encode_pieces
 from storyweave.llm.sharding import assign_shards
 from storyweave.llm.simhash import count_near, fingerprints
+from storyweave.llm.text_counts import count_signals
 from storyweave.llm.token_records import read_token_records, write_token_records
 from storyweave.llm.word_ids import tokenizer_file
 from storyweave.sources.scratch import materialize, scratch_path
@@ -26,8 +30,13 @@ from tests.llm.samples import FULL_DOCS, ODD_TEXTS, docs_of, prose
 CLASHING = (
     "_in0 _hash _slot blocks copy count digest draw fingerprint Kept key labels lang_pred length"
     " licenses n_near origin piece_ids position rank rate row row_key Score section shard size"
-    " survives values words a.b back`tick"
+    " survives values words a.b back`tick cutoffs Form framed lines n n_words output signals terms"
 ).split()
+# Those of them that some operator returns with values of its own.
+ADDED = set(
+    "copy fingerprint lang_pred licenses n n_near n_words output piece_ids rank rate shard"
+    " size".split()
+)
 
 DIRTY = [
     *((i, text, "en", "web") for i, text in enumerate(ODD_TEXTS)),
@@ -51,6 +60,12 @@ def through_pieces(docs):
     return decode_pieces(encode_pieces(docs, model), model)
 
 
+def through_quality(docs):
+    counted = materialize(count_signals(docs), "counts")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    return judge_quality(counted, calibrate_cutoffs(counted, labels))
+
+
 ROW_BY_ROW = {
     "languages": lambda docs: predict_language(docs, fit_language_model(docs)),
     "copies": mark_copies,
@@ -60,9 +75,12 @@ ROW_BY_ROW = {
     "near_copies": mark_near_copies,
     "pieces": through_pieces,
     "licenses": scan_licenses,
+    "quality": through_quality,
+    "infilling": lambda docs: fill_in_middle(frame_documents(docs)),
 }
 OPERATORS = {
     **ROW_BY_ROW,
+    "search": lambda docs: search_documents(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "mixture": lambda docs: mix_sources(docs, temperature=1),
     **{name: lambda docs, run=run: run(docs.sparkSession, docs, "") for name, run in STAGES},
 }
@@ -96,5 +114,6 @@ def test_dirty_and_empty_tables(tables, results, name):
     assert len(dirty) == len(DIRTY) if name in ROW_BY_ROW else len(dirty) > 0
     if name in dict(STAGES[:-1]):
         assert dirty.column_names == tables["dirty"].columns
-        for column in CLASHING:
-            assert all(value == [("made", "up")] for value in dirty[column].to_pylist())
+    added = set() if name in dict(STAGES[:-1]) else ADDED
+    for column in set(CLASHING).intersection(dirty.column_names) - added:
+        assert all(value == [("made", "up")] for value in dirty[column].to_pylist()), column

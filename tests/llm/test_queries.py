@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from itertools import accumulate
 
@@ -25,18 +26,31 @@ def documents():
     return pq.read_table(f"{data_dir(SCALE)}/documents.parquet").sort_by("doc_id").to_pylist()
 
 
-@pytest.mark.parametrize(
-    "query, sql",
-    [
-        (queries.exact_copies, queries_sql.EXACT_COPIES),
-        (queries.near_copies, queries_sql.NEAR_COPIES),
-        (queries.document_shards, queries_sql.DOCUMENT_SHARDS),
-    ],
-    ids=["exact_copies", "near_copies", "document_shards"],
-)
-def test_query_returns_what_its_sql_states(spark, query, sql):
-    expected = duckdb_rows(sql, data_dir(SCALE))
-    assert_same_rows(query(spark, data_dir(SCALE)).select(*expected.column_names), expected)
+STATED = {
+    queries.exact_copies: queries_sql.EXACT_COPIES,
+    queries.near_copies: queries_sql.NEAR_COPIES,
+    queries.document_shards: queries_sql.DOCUMENT_SHARDS,
+    queries.benchmark_matches: queries_sql.BENCHMARK_MATCHES,
+    queries.document_quality: queries_sql.DOCUMENT_COUNTS,
+    queries.infilling_examples: queries_sql.INFILLING_EXAMPLES,
+}
+
+
+@pytest.mark.parametrize("scale", [SCALE, "odd"])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_returns_what_its_sql_states(spark, query, scale):
+    if not os.path.isdir(folder := data_dir(scale)):
+        pytest.skip(f"{folder} is absent")
+    expected = duckdb_rows(STATED[query], folder)
+    assert_same_rows(query(spark, folder).select(*expected.column_names), expected)
+
+
+def test_quality_rules_catch_bad_documents_and_spare_good_ones(spark):
+    labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
+    judged = queries.document_quality(spark, data_dir("sf0.1")).where("NOT base_failed")
+    rejected = judged.join(labels, "doc_id").selectExpr("quality", "int(NOT kept) AS rejected")
+    shares = dict(rejected.groupBy("quality").avg("rejected").collect())
+    assert shares[0] > 0.95 and shares[1] < 0.02
 
 
 def test_languages_are_right_and_calibrated_on_held_out_documents(spark, documents):
