@@ -105,3 +105,28 @@ def unit_matrix(texts: dict[int, str | None]) -> tuple[np.ndarray, list[str]]:
     for row, vector in zip(matrix, weights.values()):
         row[[columns[term] for term in vector]] = list(vector.values())
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300), terms
+
+
+def modularity(links: list[tuple], community: dict[int, int]) -> float:
+    total, volumes = sum(weight for *_, weight in links), Counter()
+    for a, b, weight in links:
+        volumes[community[a]] += weight
+        volumes[community[b]] += weight
+    inner = sum(weight for a, b, weight in links if community[a] == community[b])
+    return inner / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
+
+
+def greedy_communities(links: list[tuple]) -> dict[int, int]:
+    """Keep merging the two communities whose union raises modularity most."""
+    ids = sorted(adjacency(links))
+    ties, owner = np.zeros((len(ids), len(ids))), np.arange(len(ids))
+    for a, b, weight in links:
+        ties[ids.index(a), ids.index(b)] = ties[ids.index(b), ids.index(a)] = weight
+    gains = ties - np.outer(ties.sum(axis=0), ties.sum(axis=0)) / ties.sum()
+    np.fill_diagonal(gains, -np.inf)
+    while gains.max() > 0:
+        kept, gone = sorted(np.unravel_index(gains.argmax(), gains.shape))
+        gains[kept] = gains[:, kept] = gains[kept] + gains[gone]
+        gains[gone] = gains[:, gone] = -np.inf
+        owner[owner == gone] = kept
+    return {node: ids[at] for node, at in zip(ids, owner)}
