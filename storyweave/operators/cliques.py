@@ -7,6 +7,9 @@ of its own and cannot be folded as a variant. But the pairs within the campaign
 Two vectors with one stem score at least what two copies of the one with the lighter stem would on
 the stem alone. Further shared terms can lower an overlap, but never below `4 u / (1 + u²)`, where
 `u` is the smallest unit among them. Both bounds can be checked vector by vector.
+
+A campaign that is reworded from text to text has no stem; `pivots` proves those. A vector that has
+several proofs joins the largest of their cliques.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from storyweave.functions.vectors import double, overlap, shared_entries
 from storyweave.operators.corpus import Vectors
+from storyweave.operators.pivots import near_pivots
 from storyweave.operators.scoring import MARGIN, share_for_reach
 from storyweave.operators.similarity import leading_terms, similar_within
 from storyweave.operators.skew import lookup
@@ -70,7 +74,10 @@ def find_cliques(vectors: Vectors, eps: float, metric: str, min_size: int) -> Cl
     if not is_worth_searching(vectors):
         return None
     enough = f"n >= {max(min_size, MIN_FAMILY)}"
-    stems = materialize(_stems(vectors, eps, metric), "stems")
+    stems = _stems(vectors, eps, metric)
+    if (reworded := near_pivots(vectors, eps, metric)) is not None:
+        stems = stems.union(reworded.selectExpr("id", "copies", _hashed("pivot")))
+    stems = materialize(stems, "stems")
     common, n_common = materialize_counted(
         stems.groupBy("stem").agg(F.expr("count(*) AS n")).where(enough), "common-stems"
     )
@@ -97,6 +104,9 @@ def _stems(vectors: Vectors, eps: float, metric: str) -> DataFrame:
     shape = """slice(terms, first, size(terms)), transform(
         slice(units, first, size(terms)), unit -> bigint(unit / units[first - 1] * 1e10 + 0.5))"""
     tails = vectors.shared_parts().selectExpr("*", f"explode({starts}) AS first")
-    return tails.selectExpr("id", "copies", f"struct({shape}) AS shape").selectExpr(
-        "id", "copies", "struct(xxhash64(0, shape) AS high, xxhash64(1, shape) AS low) AS stem"
-    )
+    shapes = tails.selectExpr("id", "copies", f"struct({shape}) AS shape")
+    return shapes.selectExpr("id", "copies", _hashed("shape"))
+
+
+def _hashed(proof: str) -> str:
+    return f"struct(xxhash64(0, {proof}) AS high, xxhash64(1, {proof}) AS low) AS stem"
