@@ -10,15 +10,17 @@ every 8th step also stores the merge of the last 8, every 64th that of the last
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyweave.operators.skew import lookup
+from storyweave.session import rows_per_task
 from storyweave.sources.files import OwnedFolders
-from storyweave.sources.keyed import near_keys, write_sorted
+from storyweave.sources.keyed import near_keys, stored_bytes, write_sorted
 from storyweave.sources.tables import empty_table
 
 FOLD_EVERY = 8
@@ -60,6 +62,16 @@ def upsert(*keys: str, **aggregates: str) -> Merge:
     return merge
 
 
+def signed(schema: str, key: str) -> Table:
+    """A keyed table whose rows can be retracted: one with `sign` -1 cancels an equal one."""
+
+    def merge(changes: DataFrame) -> DataFrame:
+        equal = changes.groupBy(changes.drop("sign").columns)
+        return equal.agg(F.expr("sum(sign) AS sign")).where("sign != 0")
+
+    return Table(f"{schema}, sign bigint", merge, key)
+
+
 def _span(step: int) -> int:
     """How many steps, up to and including `step`, its folder covers."""
     span = 1
@@ -103,6 +115,24 @@ class Journal:
         table, rows = self.tables[name], self.changes(name)
         return table.merge(near_keys(rows, keys, table.key)) if self.n_steps else rows
 
+    def read_keys(
+        self, name: str, keys: DataFrame, heaviest: int = 0, staged: Sequence[str] = ()
+    ) -> DataFrame:
+        """Exactly the rows of a keyed table that have one of `keys`, without any `sign`.
+
+        `heaviest` bounds the rows of one key, where they may be more than a task should hold.
+        """
+        table, paths = self.tables[name], [*self._parts(name), *staged]
+        rows, small = self._scan(name, paths), rows_per_task(self.spark)
+        if not paths:
+            return rows.drop("sign")
+        # A table of a few megabytes is scanned sooner than the keys are fetched.
+        if stored_bytes(rows, small) == small:
+            rows = near_keys(rows, keys, table.key)
+        skew = {"spread_by": ", ".join(rows.columns), "heaviest": heaviest}
+        wanted = lookup(rows, keys.select(table.key), [table.key], "left_semi", **skew)
+        return table.merge(wanted).select(rows.drop("sign").columns)
+
     @contextmanager
     def step(self) -> Iterator[Step]:
         """Stage the next step, which must write every table, and commit it after the block."""
@@ -148,3 +178,13 @@ class Step:
         """Store the step's `changes` to a table, merged among themselves, and return them."""
         self.written.add(name)
         return self._journal._write(self, name, changes)
+
+    def exchange(self, name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Retract the `old` rows of a signed table and add the `new`; equal ones cost nothing."""
+        columns = self._journal._scan(name, []).drop("sign").columns
+        retracted = old.selectExpr(*columns, "-1L AS sign")
+        return self.write(name, retracted.union(new.selectExpr(*columns, "1L")))
+
+    def read_keys(self, name: str, keys: DataFrame, heaviest: int = 0) -> DataFrame:
+        """As `Journal.read_keys`, but with the changes that this step has written to the table."""
+        return self._journal.read_keys(name, keys, heaviest, [f"{self.folder}/{name}"])

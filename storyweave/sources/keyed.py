@@ -1,53 +1,85 @@
-"""Parquet tables sorted by an integer key, from which a few keys can be read without a full scan.
+"""Parquet tables sorted by an integer key, from which some keys can be read without a full scan.
 
-The wanted keys become a filter on ranges, by which Parquet skips files, row groups and pages.
+The wanted keys become a filter by which Parquet skips files, row groups and pages, so each costs
+about one small page, however the keys are spread.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-ROWS_PER_PAGE = 1024
-# At most so many keys, or equally wide ranges of them, are fetched to build a filter.
+from storyweave.sources.files import FileSystem
+
+ROWS_PER_PAGE = 256
+# Keys are asked for one by one while the table has this many bytes for each. With more keys, most
+# pages would be read anyway.
+BYTES_PER_KEY = 4096
+MIN_KEYS = 128
+MAX_KEYS = 1 << 15
+# Spark hands Parquet a longer list only as the range that it spans, and compiles a larger filter
+# too slowly. So the lists are the leaves of a tree, and many keys are divided among several scans.
+KEYS_PER_LIST = 10
+LISTS_PER_SCAN = 64
+BRANCHES = 4
+
+# For more keys, at most so many equally wide ranges of them are fetched, and merged into fewer.
 MAX_FETCHED = 4096
 MAX_RANGES = 128
-BRANCHES = 4
 # Ranges that cover more than this share of their span cost more to test than they let a scan skip.
 MAX_COVERED = 1 / 8
 
 
 def write_sorted(rows: DataFrame, key: str, path: str) -> None:
     """Write `rows` to the new folder `path`, each file in the order of `key` and in small pages."""
-    writer = rows.sortWithinPartitions(key).write
+    # A reader would decode a dictionary of the keys anew for each one that it looks for.
+    writer = rows.sortWithinPartitions(key).write.option(f"parquet.enable.dictionary#{key}", False)
     writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(path)
 
 
+def stored_bytes(table: DataFrame, enough: int) -> int:
+    """The size of the files that `table` reads, or `enough` if they are larger."""
+    total = 0
+    for file in table.inputFiles():
+        total += FileSystem(table.sparkSession, file).size(file)
+        if total >= enough:
+            return enough
+    return total
+
+
 def near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose `key` is in that column of `keys`, and maybe some between those."""
+    most_listed = max(stored_bytes(table, MAX_KEYS * BYTES_PER_KEY) // BYTES_PER_KEY, MIN_KEYS)
+    most = max(most_listed, MAX_FETCHED)
     for shift in range(0, 64, 8):
         distinct = keys.selectExpr(f"{key} >> {shift}").dropna().distinct()
-        found = np.sort(distinct.limit(MAX_FETCHED + 1).toArrow().column(0).to_numpy())
-        if len(found) <= MAX_FETCHED:
+        found = np.sort(distinct.limit(most + 1).toArrow().column(0).to_numpy())
+        if len(found) <= most:
             break
     if not len(found):
         return table.limit(0)
+    if not shift and len(found) <= most_listed:
+        scans = batched(batched(found.tolist(), KEYS_PER_LIST), LISTS_PER_SCAN)
+        return reduce(DataFrame.union, (table.where(_search(key, each, True)) for each in scans))
     widest_gaps = np.argsort(-np.diff(found.astype(float)))[: MAX_RANGES - 1]
     runs = np.split(found, np.sort(widest_gaps) + 1)
     bounds = [(int(run[0]) << shift, (int(run[-1]) + 1 << shift) - 1) for run in runs]
     first, last = bounds[0][0], bounds[-1][1]
     is_sparse = sum(high - low for low, high in bounds) <= MAX_COVERED * (last - first)
-    return table.where(_in_ranges(key, bounds if is_sparse else [(first, last)]))
+    return table.where(_search(key, bounds if is_sparse else [(first, last)], False))
 
 
-def _in_ranges(key: str, bounds: Sequence[tuple[int, int]]) -> str:
-    """A search tree over the sorted `bounds`, so that a row is tested against only a few."""
-    spanned = f"{key} >= {bounds[0][0]}L AND {key} <= {bounds[-1][1]}L"
-    if len(bounds) == 1:
+def _search(key: str, leaves: Sequence[tuple[int, ...]], are_lists: bool) -> str:
+    """A search tree over sorted lists of keys or ranges, so that a row is tested against few."""
+    if len(leaves) == 1 and are_lists:
+        return f"{key} IN ({', '.join(f'{value}L' for value in leaves[0])})"
+    spanned = f"{key} >= {leaves[0][0]}L AND {key} <= {leaves[-1][-1]}L"
+    if len(leaves) == 1:
         return spanned
-    branches = batched(bounds, math.ceil(len(bounds) / BRANCHES))
-    return f"{spanned} AND ({' OR '.join(_in_ranges(key, branch) for branch in branches)})"
+    branches = batched(leaves, math.ceil(len(leaves) / BRANCHES))
+    return f"{spanned} AND ({' OR '.join(_search(key, each, are_lists) for each in branches)})"

@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 
 from storyweave.sources import journal
 from storyweave.sources.files import FileSystem
-from storyweave.sources.journal import Journal, Table, append, upsert
-from storyweave.sources.keyed import near_keys
+from storyweave.sources.journal import Journal, Table, append, signed, upsert
+from storyweave.sources.keyed import ROWS_PER_PAGE, near_keys, write_sorted
 from storyweave.sources.scratch import materialize, scratch_path, scratch_scope
 from storyweave.sources.tables import publish, replacing
 from tests.support import frame, rows
@@ -106,7 +106,7 @@ def test_rows_read_for_a_few_keys_do_not_grow_with_the_history(spark, tmp_path):
             assert sorted(near.collect()) == wanted
             scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
             n_read.append(scan.metrics().apply("numOutputRows").value())
-    assert set(n_read) == {2048}
+    assert set(n_read) == {2 * ROWS_PER_PAGE}
 
 
 @pytest.mark.parametrize("n_keys", [0, 300, 6000])
@@ -120,3 +120,26 @@ def test_a_filter_for_many_keys_loses_none(spark, n_keys):
 def test_few_keys_are_picked_out_and_evenly_spread_ones_are_one_range(spark, stride, n_passed):
     keys = spark.range(0, 100_000, stride)
     assert near_keys(spark.range(-50, 200_000), keys, "id").count() == n_passed
+
+
+def test_a_thousand_hashed_keys_read_a_page_each(spark, tmp_path):
+    postings = spark.range(4_000_000).selectExpr("xxhash64(id DIV 4) AS key", "id")
+    write_sorted(postings.repartitionByRange("key"), "key", f"{tmp_path}/index")
+    keys = spark.range(0, 1_000_000, 1000).selectExpr("xxhash64(id) AS key")
+    near = near_keys(spark.read.parquet(f"{tmp_path}/index"), keys, "key")
+    assert {row.id for row in near.collect()} == {4000 * n + i for n in range(1000) for i in range(4)}
+    scans = near._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(n).metrics().apply("numOutputRows") for n in range(scans.size()))
+    assert sum(metric.value() for metric in metrics) < 1.05 * 1000 * ROWS_PER_PAGE
+
+
+def test_retracted_rows_vanish_when_steps_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "FOLD_EVERY", 2)
+    store = Journal(spark, str(tmp_path), {"ids": signed("id bigint", key="id")})
+    with store.step() as step:
+        step.exchange("ids", spark.range(0), spark.range(10))
+    with store.step() as step:
+        assert step.exchange("ids", spark.range(9), spark.range(7, 9)).count() == 7
+        assert rows(step.read_keys("ids", spark.range(6, 8))) == [(7,)]
+        assert rows(store.read_keys("ids", spark.range(6, 8))) == [(6,), (7,)]
+    assert rows(store.changes("ids")) == [(7, 1), (8, 1), (9, 1)]
