@@ -19,11 +19,13 @@ from storyweave.plans import (
     insights,
     neighbors,
     posts,
+    stories,
     text_files,
     topics,
     updates,
     weights,
 )
+from storyweave.plans.inputs import corpus_lines
 from storyweave.session import build_session
 from storyweave.sources.scratch import scratch_scope
 from storyweave.sources.streams import FILES_PER_BATCH, read_stream
@@ -31,6 +33,7 @@ from storyweave.sources.tables import publish
 from storyweave.streaming import queries as streams
 from storyweave.streaming.archive import FeedIngest
 from storyweave.streaming.collector import Collector, QuotaCollector
+from storyweave.streaming.feed_clusters import FeedClusters
 from storyweave.streaming.ledger import DEFAULT_QUOTA
 
 log = logging.getLogger(__name__)
@@ -38,10 +41,10 @@ log = logging.getLogger(__name__)
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every function of (spark, data_dir) in the query modules, by its name."""
-    modules = (posts, weights, neighbors, clusters, dense, insights, updates, topics, streams)
+    plans = (posts, weights, neighbors, clusters, dense, insights, stories, updates, topics)
     return {
         name: function
-        for module in modules
+        for module in (*plans, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -97,6 +100,12 @@ def _ingest_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     FeedIngest(spark, args.output).run(_stream(spark, args, "post_feed"), args.every)
 
 
+def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep clusters of raw messages current under edits and deletions; see <output>/result."""
+    job = FeedClusters.weighed_by(corpus_lines(spark, args.data), args.output)
+    publish(job.run(_stream(spark, args, "post_feed"), args.every), f"{args.output}/result")
+
+
 def _collect_and_cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the posts among the raw messages that have arrived, then cluster all stored lines."""
     text_files.collect_then_cluster(
@@ -161,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     collect.add_argument("--no-quota", action="store_true", help="store the whole stream")
     job("ingest-feed", _ingest_feed, stream, live)
+    job("follow-feed", _follow_feed, stream, live, tables)
     job("collect-and-cluster", _collect_and_cluster, stream, clustering)
     job("query", _query, tables).add_argument(
         "name", choices=named_queries(), metavar="name", help="%(choices)s"

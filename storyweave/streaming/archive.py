@@ -85,7 +85,8 @@ class PostArchive(StreamJob):
         return self.journal.read("posts")
 
 
-def _deciding_message(messages: DataFrame) -> DataFrame:
+def deciding_message(messages: DataFrame) -> DataFrame:
+    """For each post, a deletion notice if there is one, and else its latest message."""
     return top_per_group(messages, "post_id", "is_deleted DESC, feed_offset DESC", 1).drop("rank")
 
 
@@ -98,7 +99,7 @@ class CurrentPosts(StreamJob):
     tables = {
         "posts": Table(
             "post_id bigint, feed_offset bigint, text string, lang string, is_deleted boolean",
-            _deciding_message,
+            deciding_message,
         )
     }
 

@@ -15,7 +15,7 @@ def _valid_id(path: str) -> str:
     return f"if({is_integer}, TRY_CAST(message ->> '$.{path}' AS BIGINT), NULL)"
 
 
-_MESSAGES = f"""
+MESSAGES = f"""
     kinds AS (
         SELECT *, CASE
             WHEN trim(coalesce(payload, ''), ' ') = '' THEN 'blank'
@@ -38,16 +38,16 @@ _MESSAGES = f"""
                post ->> '$.reposted.text' AS reposted_text
         FROM kinds)"""
 
-INGEST_POST_FEED = statement(_MESSAGES, "SELECT * FROM messages")
+INGEST_POST_FEED = statement(MESSAGES, "SELECT * FROM messages")
 
-_FEED_POSTS = "(SELECT *, {'text': reposted_text} AS reposted FROM messages WHERE kind = 'post')"
+FEED_POSTS = "(SELECT *, {'text': reposted_text} AS reposted FROM messages WHERE kind = 'post')"
 
 COLLECT_THEN_CLUSTER = statement(
-    _MESSAGES, sql.text_report(sql.cleaned(_FEED_POSTS)), "SELECT * EXCLUDE (is_core) FROM report"
+    MESSAGES, sql.text_report(sql.cleaned(FEED_POSTS)), "SELECT * EXCLUDE (is_core) FROM report"
 )
 
 STREAM_APPLY_DELETIONS = statement(
-    _MESSAGES,
+    MESSAGES,
     """SELECT post_id, feed_offset, text, lang FROM messages
        WHERE kind = 'post' AND post_id NOT IN (SELECT post_id FROM messages WHERE kind = 'delete')
        QUALIFY feed_offset = max(feed_offset) OVER (PARTITION BY post_id)""",

@@ -26,7 +26,7 @@ from storyweave.sources.files import FileSystem
 from storyweave.sources.journal import Step, Table, append, upsert
 from storyweave.sources.keyed import near_keys, write_sorted
 from storyweave.sources.scratch import materialize, measure
-from storyweave.sources.tables import complete_swap, replacing, use_all_cores
+from storyweave.sources.tables import complete_swap, empty_table, replacing, use_all_cores
 from storyweave.streaming.job import StreamJob
 
 POSTINGS = "term_key bigint, id bigint, strong boolean"
@@ -55,6 +55,12 @@ class FrozenIndex:
     def of_corpus(cls, corpus: Corpus) -> FrozenIndex:
         return cls(corpus.vocabulary, corpus.vectors)
 
+    @classmethod
+    def of_vocabulary(cls, vocabulary: Vocabulary) -> FrozenIndex:
+        """An index without vectors, for a stream that is only compared with itself."""
+        nothing = empty_table(vocabulary.terms.sparkSession, Vectors.SCHEMA)
+        return cls(vocabulary.for_weighing(), Vectors(nothing, 0, 0, 0.0, 0))
+
     @classmethod
     def of_seeds(cls, clustering: Clustering) -> FrozenIndex:
         vectors, seeds = clustering.corpus.vectors, clustering.assignments.where("id = cluster_id")
@@ -113,11 +119,12 @@ class FrozenIndex:
         is_large = vectors.n_entries > rows_per_task(vectors.frame.sparkSession)
         if is_large and self.postings is not None and eps >= DEFAULT_EPS:
             by_term = partial(near_keys, self.postings, key="term_key")
-            vectors = _candidates(probes, eps, by_term, partial(near_keys, vectors.frame, key="id"))
+            by_id = partial(near_keys, vectors.frame, key="id")
+            vectors = stored_candidates(probes, eps, by_term, by_id)
         return similar_between(probes, vectors, eps)
 
 
-def _candidates(probes: Vectors, eps: float, postings: Fetch, vectors: Fetch) -> Vectors:
+def stored_candidates(probes: Vectors, eps: float, postings: Fetch, vectors: Fetch) -> Vectors:
     """The stored vectors that may score above `eps` with one of `probes`."""
     by_term = filed_terms(probes, eps).groupBy("term_key")
     terms = materialize(by_term.agg(F.expr("any(strong) AS strong_probe")), "probed-terms")
@@ -219,7 +226,7 @@ class FirstMentions(StreamJob):
         edges = similar_within(new, self.eps)
         if self.journal.n_steps:
             stored = (partial(self.journal.read_near, name) for name in ("postings", "vectors"))
-            old = _candidates(new, self.eps, *stored)
+            old = stored_candidates(new, self.eps, *stored)
             edges = edges.union(similar_between(new, old, self.eps))
         loops = new.frame.where("copies > 1").select("id", "id", "copies", "copies")
         return edges.select(*ENDS).union(loops)
