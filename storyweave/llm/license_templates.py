@@ -1,16 +1,24 @@
-"""The wordings that the license scan knows: the names of public licenses and their key clauses."""
+"""The wordings that the license scan knows: public licenses, their headers, names and clauses.
+
+The folder `license_texts` holds long licenses as their stewards publish them, by SPDX identifier.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """`wording` identifies `license`. A mere name does so only in a sentence that grants it."""
+    """`wording` identifies `license`. A mere name does so only in a sentence that grants it.
+
+    A wording of several sentences, and of 40 words at least, needs a `title` to be reported by.
+    """
 
     license: str
     wording: str
     is_name: bool = False
+    title: str = ""
 
 
 # SPDX identifiers, with the names by which notices call those licenses.
@@ -51,6 +59,7 @@ GNU_HEADERS = {
     "AGPL-3.0": ("Affero General", "3"),
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
 }
@@ -89,6 +98,77 @@ CLAUSES = {
     ),
 }
 
+# The standard file headers in full.
+GNU_DISCLAIMER = (
+    "or (at your option) any later version. This program is distributed in the hope that it will be"
+    " useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or"
+    " FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} Public License for more details."
+)
+HEADERS = {
+    spdx: f"This program is free software: {GNU_HEADER.format(*gnu)}, {GNU_DISCLAIMER.format(*gnu)}"
+    for spdx, gnu in GNU_HEADERS.items()
+} | {
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file'
+        " except in compliance with the License. You may obtain a copy of the License at"
+        " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to"
+        ' in writing, software distributed under the License is distributed on an "AS IS" BASIS,'
+        " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License"
+        " for the specific language governing permissions and limitations under the License."
+    )
+}
+
+# The short licenses in full, without their copyright lines.
+BSD_CONDITIONS = (
+    f"{CLAUSES['BSD']}: 1. Redistributions of source code must retain the above copyright notice,"
+    " this list of conditions and the following disclaimer. 2. Redistributions in binary form must"
+    " reproduce the above copyright notice, this list of conditions and the following disclaimer in"
+    " the documentation and/or other materials provided with the distribution."
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR'
+    " IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY"
+    " AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER"
+    " OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR"
+    " CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
+    " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY"
+    " THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
+    " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE"
+    " POSSIBILITY OF SUCH DAMAGE."
+)
+SHORT_TEXTS = {
+    "BSD-2-Clause": f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
+    "BSD-3-Clause": (
+        f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its"
+        f" contributors {CLAUSES['BSD-3-Clause']}. {BSD_DISCLAIMER}"
+    ),
+    "ISC": (
+        f'{CLAUSES["ISC"]}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL'
+        " WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF"
+        " MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,"
+        " DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS"
+        " OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS"
+        " ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ),
+    "MIT": (
+        f"{CLAUSES['MIT']}, and to permit persons to whom the Software is furnished to do so,"
+        " subject to the following conditions: The above copyright notice and this permission"
+        " notice shall be included in all copies or substantial portions of the Software. THE"
+        ' SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING'
+        " BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE"
+        " AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY"
+        " CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,"
+        " ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN"
+        " THE SOFTWARE."
+    ),
+}
+
+
+def license_texts() -> dict[str, str]:
+    stored = sorted(files(__package__).joinpath("license_texts").iterdir(), key=str)
+    long_texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in stored}
+    return SHORT_TEXTS | long_texts
+
 
 def standard_templates() -> list[Template]:
     names = NAMES | {
@@ -98,7 +178,8 @@ def standard_templates() -> list[Template]:
     }
     return [
         *(Template(spdx, name, is_name=True) for spdx, known in names.items() for name in known),
-        *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in names),
         *(Template(spdx, GNU_HEADER.format(*title)) for spdx, title in GNU_HEADERS.items()),
         *(Template(spdx, clause) for spdx, clause in CLAUSES.items()),
+        *(Template(spdx, text, title="file header") for spdx, text in HEADERS.items()),
+        *(Template(spdx, text, title="license text") for spdx, text in license_texts().items()),
     ]

@@ -1,9 +1,12 @@
 """License scans by conditional compression.
 
-Sentences with a legal cue word are the candidate blocks. Spark gathers the distinct ones, since a
-notice recurs in many documents. Each is compressed with every template as a raw Zstandard
-dictionary; the templates that save most are then confirmed, or not, by a word-by-word comparison.
-If none of them is, the next ones get their turn, so a notice is never lost to a poor rank.
+Whole license texts and file headers are found first (see `license_passages`), and SPDX tags are
+read. What they cover is not looked at again, so a license that mentions others is only itself.
+
+Of the rest, the sentences with a legal cue word are candidates for short notices. Spark gathers the
+distinct ones, since a notice recurs in many documents. Each is compressed with every name and
+clause as a raw Zstandard dictionary, and those that save most are compared with it word by word. A
+name saves only a few bytes, so if none is confirmed, the next ones get their turn.
 """
 
 from __future__ import annotations
@@ -19,8 +22,18 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from storyweave.llm.columns import Carried
+from storyweave.llm.license_passages import (
+    COMPRESSION_LEVEL,
+    Match,
+    PassageMatcher,
+    encoded,
+    placed_words,
+    plain_words,
+    primed_with,
+)
 from storyweave.llm.license_templates import Template, standard_templates
 from storyweave.llm.text_batches import limit_batches
 from storyweave.operators.skew import lookup
@@ -35,9 +48,8 @@ SENTENCE_END = r"[.!?](?=\s)(?!\s+\d)|\n[ \t\r#*/]*\n"
 # A longer sentence is scanned in windows of this size, which overlap by half.
 MAX_BLOCK_CHARS = 2000
 
-# What two wordings may differ in, beside case, spacing and punctuation, and still be the same.
-IGNORED_WORDS = frozenset({"a", "the", "v", "version"})
-SPELLINGS = {"licence": "license", "licenced": "licensed", "noderivs": "noderivatives"}
+_SPDX_ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?: +(?:AND|OR|WITH) +{_SPDX_ID})*)"
 
 # A name alone is too short to save anything, so its dictionary holds the usual ways to grant it.
 NOTICES = "It is licensed under {0}. Under the terms of {0}. License {0}. Governed by {0}."
@@ -47,55 +59,81 @@ NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "except"})
 WORDS_OF_GRANT = 8
 WORDS_OF_NEGATION = 4
 
-COMPRESSION_LEVEL = 6
 WINNERS_PER_STEP = 12
 # A clause may differ in one word in so many, unless the word is a number or a negation.
 WORDS_PER_DIFFERENCE = 8
 
-MATCH = "license string, wording string, saving int, differences array<string>"
+_EVIDENCE = {
+    "license": pa.string(),
+    "wording": pa.string(),
+    "saving": pa.int32(),
+    "differences": pa.list_(pa.string()),
+}
+_NOTICE = pa.struct({"block": pa.string(), "at": pa.int32()} | _EVIDENCE)
+_PARTS = pa.struct(
+    {
+        "quoted": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()} | _EVIDENCE)),
+        "blocks": pa.list_(pa.struct({"start": pa.int32(), "block": pa.string()})),
+    }
+)
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] | None = None, cue: str = CUE
+    docs: DataFrame, templates: Sequence[Template] | None = None, cue: str | None = None
 ) -> DataFrame:
     """Every row without its text, with `licenses` (sorted, distinct) and their `matches`.
 
-    A match has `start` and `end`, its block in code points from 0; the `license` and the template's
-    `wording`; the `saving` in bytes that the template gave; and the words in which the block
-    differs from it, as `-missing` and `+added`. Only sentences that match `cue` are looked at, in
-    the whole text. Null, empty and clean texts get empty arrays, repeated rows stay, and an empty
-    table gives no rows. Of templates that fit equally well, the one that saves more wins, and then
-    the one that sorts last. The two added columns replace any of the same name.
+    A match has `start` and `end` in code points from 0; the `license` and the template's `wording`
+    or title; the `saving` in bytes that the template gave; and the words in which the text differs
+    from it, as `-missing` and `+added`. Texts of any length are searched around every match of
+    `cue`, which by default follows from the templates. Null, empty and clean texts get empty
+    arrays, repeated rows stay, and an empty table gives no rows. Of templates that fit equally
+    well, the one that saves more wins, and then the one that sorts last. The two added columns
+    replace any of the same name.
     """
     limit_batches(docs.sparkSession)
-    given = Carried(docs)
+    given, templates = Carried(docs), templates or standard_templates()
+    cue = cue or cue_for(templates)
 
-    @F.arrow_udf("array<struct<start: int, block: string>>")
-    def blocks_of(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"start": pa.int32(), "block": pa.string()}))
-        return pa.array([list(candidate_blocks(text.as_py(), cue)) for text in texts], kind)
+    @F.arrow_udf(from_arrow_type(_PARTS))
+    def parts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = PassageMatcher([each for each in templates if each.title], cue)
+        for texts in batches:
+            yield pa.array([split_text(text, matcher, cue) for text in texts.to_pylist()], _PARTS)
 
-    blocks = blocks_of(F.when(given.text.rlike(cue), given.text).otherwise(""))
+    parts = parts_of(F.when(given.text.rlike(cue), given.text).otherwise(""))
     # Once stored, the row numbers are fixed, and tell repeated rows apart.
-    numbered = given.rows.select(
-        "*", blocks.alias("blocks"), F.monotonically_increasing_id().alias("row")
-    )
+    numbered = given.rows.withColumns({"parts": parts, "row": F.monotonically_increasing_id()})
     rows, seen = measure(
-        numbered.drop(given["text"]), "blocks", n_blocks="coalesce(sum(size(blocks)), 0)"
+        numbered.drop(given["text"]), "blocks", n_blocks="coalesce(sum(size(parts.blocks)), 0)"
     )
-    places = rows.selectExpr("row", "inline(blocks)")
-    match = partial(_match_blocks, templates=templates or standard_templates())
+    places = rows.selectExpr("row", "inline(parts.blocks)")
+    match = partial(_match_blocks, templates=[each for each in templates if not each.title])
     distinct = places.select("block").distinct()
-    known = materialize(distinct.mapInArrow(match, f"block string, {MATCH}"), "notices")
+    known = materialize(distinct.mapInArrow(match, from_arrow_type(_NOTICE)), "notices")
     found = lookup(places, known, ["block"], spread_by="row", heaviest=seen["n_blocks"])
+    # Where the windows of a long sentence overlap, a notice is found twice at one place.
     fields = "start, start + length(block) AS end, license, wording, saving, differences"
-    per_row = found.groupBy("row").agg(F.expr(f"collect_list(struct({fields})) AS found"))
-    scanned = rows.join(per_row, "row", "left").selectExpr(
-        "*",
-        "coalesce(sort_array(array_distinct(found.license)), array()) AS licenses",
-        "coalesce(sort_array(found), array()) AS matches",
-    )
-    return given.restore(scanned, "licenses", "matches")
+    once = found.groupBy("row", F.expr("start + at")).agg(F.expr(f"min(struct({fields})) AS found"))
+    per_row = once.groupBy("row").agg(F.collect_list("found").alias("found"))
+    both = "sort_array(concat(parts.quoted, coalesce(found, array()))) AS matches"
+    scanned = rows.join(per_row, "row", "left").selectExpr("*", both)
+    listed = scanned.selectExpr("*", "sort_array(array_distinct(matches.license)) AS licenses")
+    return given.restore(listed, "licenses", "matches")
+
+
+def split_text(
+    text: str, matcher: PassageMatcher, cue: str = CUE
+) -> tuple[list[Match], list[tuple[int, str]]]:
+    """The licenses that `text` quotes or tags, and the candidate blocks outside those."""
+    if not text:
+        return [], []
+    quoted = [*matcher.matches(text), *tagged_licenses(text)]
+    gaps, first = [], 0
+    for start, end, *_ in [*sorted(quoted), (len(text), len(text))]:
+        gaps.append((first, text[first:start]))
+        first = max(first, end)
+    return quoted, [(at + n, block) for at, gap in gaps for n, block in candidate_blocks(gap, cue)]
 
 
 def candidate_blocks(text: str, cue: str = CUE) -> Iterator[tuple[int, str]]:
@@ -109,11 +147,19 @@ def candidate_blocks(text: str, cue: str = CUE) -> Iterator[tuple[int, str]]:
                 yield start + len(window) - len(window.lstrip()), window.strip()
 
 
-def plain_words(text: str) -> list[str]:
-    """The words and numbers of `text`, so that `GPLv3.0` and `GPL, version 3` give the same."""
-    words = re.findall(r"\d+(?:\.\d+)*|[^\W\d_]+", re.sub(r"v(?=\d)", " ", text.lower()))
-    spelled = (SPELLINGS.get(word, word).removesuffix(".0") for word in words)
-    return [word for word in spelled if word not in IGNORED_WORDS]
+def tagged_licenses(text: str) -> Iterator[Match]:
+    """The licenses in SPDX expressions, without their exceptions, `-only` and `-or-later`."""
+    for tag in re.finditer(SPDX_TAG, text):
+        expression = re.sub(r"(?i) +WITH +\S+|[()]", "", tag[1])
+        for name in dict.fromkeys(re.split(r"(?i) +(?:AND|OR) +", expression)):
+            plain = re.sub(r"(?:-only|-or-later|\+)?[.-]*$", "", name)
+            yield Match(*tag.span(), plain, tag[0], 0, [])
+
+
+def cue_for(templates: Sequence[Template]) -> str:
+    """A pattern that occurs in every template: the legal cue words, or else its longest word."""
+    uncued = (plain_words(each.wording) for each in templates if not re.search(CUE, each.wording))
+    return "|".join([CUE, *sorted({re.escape(max(words, key=len)) for words in uncued if words})])
 
 
 class Alignment(NamedTuple):
@@ -168,13 +214,11 @@ class TemplateMatcher:
         self._primed = {}
         for template in self._words:
             text = NOTICES.format(template.wording) if template.is_name else template.wording
-            content = f" {' '.join(plain_words(text))} ".encode().rjust(8)
-            raw = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            self._primed[template] = zstandard.ZstdCompressor(COMPRESSION_LEVEL, raw)
+            self._primed[template] = primed_with(plain_words(text))
 
     def ranking(self, words: list[str]) -> list[tuple[int, Template]]:
         """All templates with the bytes that they save in compressing `words`, best first."""
-        block = f" {' '.join(words)} ".encode()
+        block = encoded(words)
         alone = len(self._plain.compress(block))
         savings = ((alone - len(zstd.compress(block)), t) for t, zstd in self._primed.items())
         return sorted(savings, reverse=True)
@@ -182,13 +226,13 @@ class TemplateMatcher:
     def align(self, template: Template, words: list[str]) -> Alignment | None:
         return (align_name if template.is_name else align_clause)(self._words[template], words)
 
-    def matches(self, block: str) -> Iterator[tuple[Template, int, list[str]]]:
-        """The best confirmed template, and then those for what it leaves of the block."""
-        words = plain_words(block)
-        while confirmed := self._confirm_winners(words):
+    def matches(self, block: str) -> Iterator[tuple[Template, int, list[str], int]]:
+        """The best confirmed template with its place, and then those for the rest of the block."""
+        placed = placed_words(block)
+        while confirmed := self._confirm_winners([word for word, _, _ in placed]):
             found, saving, template = max(confirmed, key=lambda match: match[0].quality)
-            yield template, saving, found.differences
-            del words[found.first : found.end]
+            yield template, saving, found.differences, placed[found.first][1]
+            del placed[found.first : found.end]
 
     def _confirm_winners(self, words: list[str]) -> list[tuple[Alignment, int, Template]]:
         """The confirmed templates of the first step down the ranking that has any."""
@@ -203,12 +247,10 @@ def _match_blocks(
     batches: Iterator[pa.RecordBatch], templates: Sequence[Template]
 ) -> Iterator[pa.RecordBatch]:
     matcher = TemplateMatcher(templates)
-    texts = dict.fromkeys(["block", "license", "wording"], pa.string())
-    kind = pa.struct(texts | {"saving": pa.int32(), "differences": pa.list_(pa.string())})
     for batch in batches:
         found = [
-            (block, template.license, template.wording, saving, differences)
+            (block, at, template.license, template.wording, saving, differences)
             for block in batch["block"].to_pylist()
-            for template, saving, differences in matcher.matches(block)
+            for template, saving, differences, at in matcher.matches(block)
         ]
-        yield pa.RecordBatch.from_struct_array(pa.array(found, kind))
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _NOTICE))

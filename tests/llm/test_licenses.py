@@ -3,29 +3,65 @@
 from __future__ import annotations
 
 import textwrap
+from itertools import pairwise
 
 import pytest
 
-from storyweave.llm.license_templates import CLAUSES, Template, standard_templates
-from storyweave.llm.licenses import TemplateMatcher, candidate_blocks, scan_licenses
+from storyweave.llm.license_passages import PassageMatcher
+from storyweave.llm.license_templates import CLAUSES, Template, license_texts, standard_templates
+from storyweave.llm.licenses import CUE, TemplateMatcher, scan_licenses, split_text
 from tests.llm.samples import docs_of, prose
 from tests.support import as_if_large, rows
 
+NOTICES = [template for template in standard_templates() if not template.title]
+PASSAGES = [template for template in standard_templates() if template.title]
+QUOTES = PassageMatcher(PASSAGES, CUE)
+
 
 @pytest.fixture(scope="module")
 def matcher():
-    return TemplateMatcher(standard_templates())
+    return TemplateMatcher(NOTICES)
 
 
 def licenses_in(matcher, text):
-    found = (match for _, block in candidate_blocks(text) for match in matcher.matches(block))
-    return sorted({template.license for template, _, _ in found})
+    quoted, blocks = split_text(text, QUOTES)
+    noticed = (template for _, block in blocks for template, *_ in matcher.matches(block))
+    return sorted({found.license for found in (*quoted, *noticed)})
+
+
+@pytest.mark.parametrize("n_words", [0, 1007])
+def test_a_whole_text_or_header_is_only_itself(matcher, n_words):
+    for template in PASSAGES:
+        comment = textwrap.indent(textwrap.fill(template.wording, 60), " * ")
+        text = f"{prose(n_words, 1)}\n{comment}\n{prose(n_words, 2)}"
+        assert licenses_in(matcher, text) == [template.license]
+
+
+def test_licenses_in_a_row_are_told_apart_and_located():
+    names = ["BSD-3-Clause", "BSD-2-Clause", "MIT", "MIT", "LGPL-3.0", "GPL-3.0", "ISC"]
+    found = sorted(QUOTES.matches("\n\n".join(license_texts()[name] for name in names)))
+    assert [(match.license, match.differences) for match in found] == [(name, []) for name in names]
+    assert all(0 < after.start - before.end < 40 for before, after in pairwise(found))
+
+
+def test_an_altered_clause_of_a_long_license_shows_its_differences():
+    altered = license_texts()["Apache-2.0"].replace("royalty-free, irrevocable", "revocable", 1)
+    (match,) = QUOTES.matches(altered)
+    assert match.license == "Apache-2.0" and match.saving > 4000
+    assert match.differences == ["-royalty", "-free", "-irrevocable", "+revocable"]
+
+
+def test_the_ranking_by_size_reduction_decides(monkeypatch):
+    text, ranking = license_texts()["LGPL-2.1"], QUOTES.ranking
+    assert [(m.license, m.wording) for m in QUOTES.matches(text)] == [("LGPL-2.1", "license text")]
+    monkeypatch.setattr(QUOTES, "ranking", lambda savings: ranking(savings)[::-1])
+    assert [(m.license, m.wording) for m in QUOTES.matches(text)] != [("LGPL-2.1", "license text")]
 
 
 @pytest.mark.parametrize("lead", ["Licensed under", "You may use this under the terms of the"])
 @pytest.mark.parametrize("n_words", [0, 20, 700])
 def test_every_template_is_found_in_any_surroundings(matcher, lead, n_words):
-    for seed, template in enumerate(standard_templates()):
+    for seed, template in enumerate(NOTICES):
         notice = f"{lead} {template.wording}" if template.is_name else template.wording
         text = f"{prose(n_words, seed)} {notice} {prose(n_words, -seed)}"
         assert licenses_in(matcher, text) == [template.license], notice
@@ -36,6 +72,9 @@ def test_every_template_is_found_in_any_surroundings(matcher, lead, n_words):
     [
         ("RELEASED UNDER THE MIT LICENCE", ["MIT"]),
         ("License: GPLv3", ["GPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+        ("/* SPDX-License-Identifier: MIT-0 */", ["MIT-0"]),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH some-note) AND Zlib.", ["GPL-2.0", "Zlib"]),
         ("Under the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
         ("Licensed under the MIT License or the Apache License 2.0.", ["Apache-2.0", "MIT"]),
         ("(c) Nobody. All rights reserved. Under CC BY 4.0.", ["All-Rights-Reserved", "CC-BY-4.0"]),
@@ -52,7 +91,7 @@ def test_wording_decides(matcher, text, expected):
 
 def test_a_notice_is_found_behind_mentions_that_compress_better(matcher):
     aside = "Creative Commons Attribution-NonCommercial-ShareAlike was considered, but they put it"
-    for template in standard_templates():
+    for template in NOTICES:
         if template.is_name:
             assert licenses_in(matcher, f"{aside} under {template.wording}") == [template.license]
 
@@ -64,7 +103,7 @@ def test_a_template_without_words_matches_nothing():
 
 def test_differences_are_listed_and_may_not_change_the_meaning(matcher):
     wrapped = textwrap.indent(textwrap.fill(CLAUSES["MIT"], 60), " * ")
-    ((template, saving, differences),) = matcher.matches(wrapped.replace("person", "kind soul"))
+    ((template, saving, differences, _),) = matcher.matches(wrapped.replace("person", "kind soul"))
     assert (template.license, differences) == ("MIT", ["-person", "+kind", "+soul"])
     assert saving > 100
     assert licenses_in(matcher, wrapped.replace("is hereby", "is not hereby")) == []
@@ -86,5 +125,12 @@ def test_a_table_with_a_notice_that_overfills_a_task(spark):
 def test_own_templates(spark):
     docs = docs_of(spark, [(1, "Feel free to whistle this tune anywhere."), (2, "Do not whistle.")])
     own = [Template("Whistle", "free to whistle this tune")]
-    found = scan_licenses(docs, own, cue="whistle").select("doc_id", "licenses")
+    found = scan_licenses(docs, own).select("doc_id", "licenses")
     assert rows(found) == [(1, ["Whistle"]), (2, [])]
+
+
+def test_a_notice_in_overlapping_windows_counts_once_beside_a_whole_text(spark):
+    notice = f"{prose(250, 1)} licensed under the ISC License {prose(600, 2)}."
+    docs = docs_of(spark, [(1, f"{notice} {license_texts()['CC0-1.0']}")])
+    (row,) = scan_licenses(docs).collect()
+    assert [match.license for match in row.matches] == ["ISC", "CC0-1.0"]
