@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from storyweave.operators.batches import ranges
+
 # The numbers of the features that are not zero, and their values.
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 TEMPERATURES = np.geomspace(0.05, 20, 241)
 
 
+class SparseWeights:
+    """A matrix of `shape` (features, classes) with `values` at the ascending row-major `cells`."""
+
+    def __init__(self, cells: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.cells, self.values, self.shape = cells, values, shape
+        features, self.classes = np.divmod(cells, shape[1])
+        self._starts = np.searchsorted(features, np.arange(shape[0] + 1)).astype(np.int32)
+
+    def touched_by(self, vector: SparseVector) -> SparseVector:
+        """The positions of the weights of the vector's features, and its value for each."""
+        features, values = vector
+        firsts = self._starts[features]
+        counts = self._starts[1:][features] - firsts
+        return ranges(firsts, counts), np.repeat(values, counts)
+
+    def logits(self, vector: SparseVector) -> np.ndarray:
+        at, values = self.touched_by(vector)
+        return np.bincount(self.classes[at], values * self.values[at], self.shape[1])
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Per-weight learning rates `alpha / (beta + sqrt(squared gradients))`, and an elastic net."""
@@ -25,20 +48,32 @@ class Ftrl:
 
     def fit(
         self, vectors: Sequence[SparseVector], labels: Sequence[int], shape: tuple[int, int]
-    ) -> np.ndarray:
-        """Weights of `shape` (features, classes), from the examples in the order given."""
-        pulls, squares = np.zeros(shape), np.zeros(shape)
+    ) -> SparseWeights:
+        """Weights of `shape` (features, classes), from the examples in the order given.
+
+        A class has weights only for the features of its own examples. So the state is never larger
+        than the examples, however many classes there are.
+        """
+        own = defaultdict(list)
+        for (features, _), label in zip(vectors, labels, strict=True):
+            own[label].append(features)
+        seen = [np.flatnonzero(np.bincount(np.concatenate(own[c]))) * shape[1] + c for c in own]
+        cells = np.sort(np.concatenate(seen))
+        layout = SparseWeights(cells, np.zeros(len(cells)), shape)
+        pulls, squares = np.zeros((2, len(cells)))
         for _ in range(self.epochs):
-            for (features, values), label in zip(vectors, labels, strict=True):
-                pull, before = pulls[features], squares[features]
+            for vector, label in zip(vectors, labels):
+                at, values = layout.touched_by(vector)
+                pull, before, classes = pulls[at], squares[at], layout.classes[at]
                 weights = self._leader(pull, before)
-                errors = np.exp(log_softmax(values @ weights))
+                errors = np.exp(log_softmax(np.bincount(classes, values * weights, shape[1])))
                 errors[label] -= 1
-                gradient = np.outer(values, errors)
+                gradient = values * errors[classes]
                 after = before + gradient**2
                 stiffening = (np.sqrt(after) - np.sqrt(before)) / self.alpha
-                pulls[features], squares[features] = pull + gradient - stiffening * weights, after
-        return self._leader(pulls, squares)
+                pulls[at], squares[at] = pull + gradient - stiffening * weights, after
+        weights = self._leader(pulls, squares)
+        return SparseWeights(cells[weights != 0], weights[weights != 0], shape)
 
     def _leader(self, pulls: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the losses so far; exactly 0 where the pull is within `l1`."""

@@ -7,6 +7,7 @@ temperature to a part of it that is kept aside. Predicting takes one pass and no
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.llm.columns import Carried
-from storyweave.llm.ftrl import Ftrl, SparseVector, fit_temperature, log_softmax
+from storyweave.llm.ftrl import Ftrl, SparseVector, SparseWeights, fit_temperature, log_softmax
 from storyweave.llm.text_batches import limit_batches
 from storyweave.operators.skew import top_per_group
 from storyweave.sources.scratch import materialize
+from storyweave.sources.tables import publish
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -32,31 +34,44 @@ HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 CHARS_PER_STEP = 1 << 20
 
 MAX_EXAMPLES = 8_000
-MAX_LANGUAGES = 256
 CALIBRATE_ON_EVERY = 5
 MIN_SCORE = 0.5
 
-_MODEL = (
-    "languages array<string>, row_of_feature array<int>, weights array<float>, temperature double"
-)
+_FITTED = "languages array<string>, cells array<long>, values array<double>, temperature double"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row for each feature that the fit kept, and a row of zeros for the rest."""
+    """`weights` has only the pairs of a feature and a language that the fit kept."""
 
     languages: tuple[str, ...]
     idf: np.ndarray
-    row_of_feature: np.ndarray
-    weights: np.ndarray
+    weights: SparseWeights
     temperature: float
 
+    @classmethod
+    def of_row(cls, fitted: pa.Table, idf: np.ndarray) -> LanguageModel:
+        languages, cells, values, temperature = (column.to_numpy()[0] for column in fitted.columns)
+        weights = SparseWeights(cells, values, (N_FEATURES, len(languages)))
+        return cls(tuple(languages), idf, weights, float(temperature))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = spark.read.schema(f"{_FITTED}, idf array<float>").parquet(path).toArrow()
+        return cls.of_row(stored.drop_columns("idf"), stored["idf"].to_numpy()[0])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at `path`, from where `load` can apply it to unlabelled tables."""
+        row = _as_row(self.languages, self.weights, self.temperature) | {"idf": [self.idf]}
+        publish(spark.createDataFrame(pa.table(row)), path)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         if text is None or not self.languages:
             return UNDETERMINED, 0.0
-        features, values = tfidf_vector(text, self.idf)
-        logits = values @ self.weights[self.row_of_feature[features]]
-        chances = np.exp(log_softmax(logits.astype(float) / self.temperature))
+        logits = self.weights.logits(tfidf_vector(text, self.idf))
+        chances = np.exp(log_softmax(logits / self.temperature))
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -67,24 +82,22 @@ def fit_language_model(
 
     Document frequencies cover all those rows. The classifier sees at most `max_examples` distinct
     ones, chosen by a hash of their content, so the model does not depend on their order. Without
-    such rows it knows no language; more than `MAX_LANGUAGES` are an error.
+    such rows it knows no language. There may be as many languages as examples.
     """
     limit_batches(labelled.sparkSession)
     usable = labelled.select("lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").rlike(LETTER)
     )
-    found = labelled.select("lang").dropna().distinct().limit(MAX_LANGUAGES + 1).count()
-    if found > min(MAX_LANGUAGES, max_examples):
-        raise ValueError(f"there are more than {min(MAX_LANGUAGES, max_examples)} languages")
+    found = labelled.select("lang").dropna().distinct().count()
+    if found > max_examples:
+        raise ValueError(f"raise max_examples: it leaves no example for some of {found} languages")
     idf = _inverse_frequencies(usable)
     examples = _draw_examples(usable, max_examples // max(found, 1), idf)
     # The bounded sample is fitted in a task; only the sparse model comes back.
-    fitted = examples.repartition(1).mapInArrow(partial(_fit, learner=learner), _MODEL).toArrow()
+    fitted = examples.repartition(1).mapInArrow(partial(_fit, learner=learner), _FITTED).toArrow()
     if not len(fitted):
-        return LanguageModel((), idf, np.zeros(N_FEATURES, np.int32), np.zeros((1, 0)), 1.0)
-    languages, rows, weights, temperature = (column.to_numpy()[0] for column in fitted.columns)
-    weights = weights.reshape(-1, len(languages))
-    return LanguageModel(tuple(languages), idf, rows, weights, float(temperature))
+        return LanguageModel((), idf, SparseWeights(np.zeros(0, int), np.zeros(0), (0, 0)), 1.0)
+    return LanguageModel.of_row(fitted, idf)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -104,8 +117,17 @@ def filter_language(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, that score `min_score` for one of `languages`, by default any."""
+    """The rows, unchanged, that score `min_score` for one of `languages`, by default any.
+
+    A model that knows no language cannot reject any: it keeps every text that has a letter, and
+    logs a warning. To ask for a language that the model does not know is an error.
+    """
     given = Carried(docs)
+    if unknown := set(languages or ()).difference(model.languages):
+        raise ValueError(f"the model does not know the languages {sorted(unknown)}")
+    if not model.languages:
+        log.warning("No language was learnt, so every text with a letter is kept")
+        return given.restore(given.rows.where(given["text"].rlike(LETTER)))
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return given.restore(_predict(given, model).where(wanted & (F.col("score") >= min_score)))
 
@@ -182,16 +204,18 @@ def _fit(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.Record
     fitted, aside = np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
 
     shape = N_FEATURES, len(languages)
-    weights = learner.fit([vectors[i] for i in fitted], labels[fitted], shape).astype(np.float32)
-    logits = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in aside])
-    is_kept = weights.any(axis=1)
-    model = {
-        "languages": languages.tolist(),
-        "row_of_feature": np.cumsum(is_kept, dtype=np.int32) * is_kept,
-        "weights": np.insert(weights[is_kept], 0, 0, axis=0).ravel(),
-        "temperature": fit_temperature(logits, labels[aside]),
+    weights = learner.fit([vectors[i] for i in fitted], labels[fitted], shape)
+    logits = np.array([weights.logits(vectors[i]) for i in aside])
+    yield pa.record_batch(_as_row(languages, weights, fit_temperature(logits, labels[aside])))
+
+
+def _as_row(languages: Collection[str], weights: SparseWeights, temperature: float) -> dict:
+    return {
+        "languages": pa.array([list(languages)], pa.list_(pa.string())),
+        "cells": [weights.cells],
+        "values": [weights.values],
+        "temperature": [temperature],
     }
-    yield pa.record_batch({name: [value] for name, value in model.items()})
 
 
 def _predict(given: Carried, model: LanguageModel) -> DataFrame:

@@ -1,15 +1,18 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from storyweave.llm import language
 from storyweave.llm.ftrl import Ftrl, fit_temperature, log_softmax
 from storyweave.llm.language import filter_language, fit_language_model, predict_language
 from tests.llm.samples import docs_of, prose
-from tests.support import rows
+from tests.support import rows, settings
 
 SCHEMA = "doc_id bigint, text string, lang string"
 # Made-up languages, which differ in their alphabets.
@@ -21,6 +24,12 @@ LABELLED = [
 ]
 
 
+def dense(weights) -> np.ndarray:
+    matrix = np.zeros(weights.shape)
+    matrix.flat[weights.cells] = weights.values
+    return matrix
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(900, "no label", None), (901, None, "aa"), (902, "123", "zz")]
@@ -48,7 +57,8 @@ def test_frequencies_cover_all_rows_and_the_model_ignores_their_order(spark, mod
     small = fit_language_model(docs_of(spark, LABELLED, SCHEMA), max_examples=15)
     again = fit_language_model(docs_of(spark, LABELLED[::-1], SCHEMA).coalesce(1), max_examples=15)
     assert small.languages == model.languages == tuple(ALPHABETS)
-    assert np.array_equal(small.idf, model.idf) and np.array_equal(small.weights, again.weights)
+    assert np.array_equal(small.idf, model.idf)
+    assert np.array_equal(dense(small.weights), dense(again.weights))
     df = Counter(f for _, text, _ in LABELLED for f in language.ngram_counts(text)[0])
     for feature, n in df.most_common(50):
         assert model.idf[feature] == pytest.approx(1 + np.log((1 + len(LABELLED)) / (1 + n)))
@@ -73,14 +83,62 @@ def test_ngram_counts_do_not_depend_on_the_steps(monkeypatch):
 def test_the_first_ftrl_step_by_hand():
     example = np.array([1]), np.array([1.0])
     weights = Ftrl(alpha=1, beta=1, l1=0.1, l2=0.5, epochs=1).fit([example], [0], (2, 2))
-    assert weights == pytest.approx(np.array([[0, 0], [0.2, -0.2]]))
+    assert dense(weights) == pytest.approx(np.array([[0, 0], [0.2, 0]]))
+
+
+def test_the_fit_equals_plain_ftrl_weight_by_weight():
+    draw, rates = np.random.default_rng(0), Ftrl()
+    vectors = [(draw.choice(60, 5, replace=False), draw.random(5)) for _ in range(40)]
+    examples = list(zip(vectors, draw.integers(3, size=40)))
+    pulls = {(f, label): 0.0 for (features, _), label in examples for f in features}
+    squares = dict(pulls)
+
+    def weight(cell):
+        pull, stiffness = pulls.get(cell, 0), rates.beta + math.sqrt(squares.get(cell, 0))
+        shrunk = math.copysign(max(abs(pull) - rates.l1, 0), -pull)
+        return shrunk / (stiffness / rates.alpha + rates.l2)
+
+    def logits(vector):
+        return np.array([sum(x * weight((f, c)) for f, x in zip(*vector)) for c in range(3)])
+
+    for vector, label in examples * rates.epochs:
+        chances = np.exp(logits(vector)) / np.exp(logits(vector)).sum()
+        for (f, x), c in product(zip(*vector), range(3)):
+            if (f, c) in pulls:
+                gradient, before = x * (chances[c] - (c == label)), squares[f, c]
+                stiffening = (math.sqrt(before + gradient**2) - math.sqrt(before)) / rates.alpha
+                pulls[f, c] += gradient - stiffening * weight((f, c))
+                squares[f, c] += gradient**2
+    fitted = rates.fit(*zip(*examples), (60, 3))
+    assert all(fitted.logits(vector) == pytest.approx(logits(vector)) for vector in vectors)
+
+
+def test_hundreds_of_languages_need_little_room(spark):
+    def script(k):
+        return "".join(chr(0x4E00 + 5 * k + n) for n in range(5))
+
+    labelled = [(k, prose(20, k, script(k // 2)), f"l{k // 2}") for k in range(600)]
+    model = fit_language_model(docs_of(spark, labelled, SCHEMA))
+    assert all(model.predict(prose(20, -1, script(k)))[0] == f"l{k}" for k in range(300))
+    assert len(model.weights.cells) < 100_000
+
+
+def test_an_unlabelled_crawl_passes_or_is_filtered_by_a_stored_model(spark, model, tmp_path):
+    crawl = [(1, LABELLED[0][1], None), (2, "日本語の文章", None), (3, "123", None)]
+    docs = docs_of(spark, crawl, SCHEMA)
+    assert rows(corpus_pipeline.identify_language(spark, docs, "")) == crawl[:2]
+    model.save(spark, f"{tmp_path}/model")
+    with settings(spark, {corpus_pipeline.LANGUAGE_MODEL: f"{tmp_path}/model"}):
+        assert rows(corpus_pipeline.identify_language(spark, docs, "")) == crawl[:1]
+    with pytest.raises(ValueError, match="does not know"):
+        filter_language(docs, model, ["zz"])
 
 
 def test_the_l1_penalty_removes_noise_features():
     draw = np.random.default_rng(0)
     labels = draw.integers(3, size=600)
     vectors = [(np.array([label, draw.integers(3, 200)]), np.ones(2)) for label in labels]
-    weights = Ftrl(l1=1.5).fit(vectors, labels, (200, 3))
+    weights = dense(Ftrl(l1=1.5).fit(vectors, labels, (200, 3)))
     assert list(weights[:3].argmax(axis=1)) == [0, 1, 2] and not weights[3:].any()
 
 
