@@ -5,7 +5,8 @@
 3. The full sets of those nodes alone are made again. Each region is linked exactly in a task, or
    block by block if it is too large for one. A task returns a spanning forest, never all pairs.
 4. In a region that had to be cut, the nodes outside its largest component are then compared with
-   all its nodes, tile by tile. So every candidate pair is either compared or already connected.
+   its other nodes, tile by tile. If they are many, as on pages from one template, an exact prefix
+   filter first splits the region. So every candidate pair is compared, ruled out or connected.
 
 Every link is confirmed on full sets; `Forest.miss_chances` bounds the chance of missing one. A null
 or wordless text has an empty set and is linked with nothing. Every row is a document of its own,
@@ -42,7 +43,7 @@ from storyweave.sources.scratch import materialize, materialize_counted, measure
 # memory and the comparisons of a block. A block has a quarter of a task's rows as room.
 ROOM_PER_SET = 500
 BLOCKS_PER_TASK = 4
-# With more blocks of outsiders than this, it pays to count a crowd's shingles and thin it out.
+# With more blocks of outsiders than this, it pays to count a crowd's shingles and split it.
 MAX_OUTSIDER_BLOCKS = 8
 
 
@@ -200,40 +201,61 @@ class _Linker:
         columns = "main AS region", "node", "set_key", "n_shingles", "room", "component"
         return materialize(merged.selectExpr(*columns).distinct(), "crowds")
 
-    def _thinned(self, crowds: DataFrame) -> DataFrame:
-        """Leave out the members with so many shingles of their own that nothing can be near."""
-        sets = self._sets.join(crowds.select("set_key", "node").distinct(), "set_key")
-        holders = sets.selectExpr("node", "explode(values) AS shingle").groupBy("shingle")
-        lone = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-        counted = crowds.join(lone.groupBy("node").count(), "node", "left")
-        may_link = f"100 * (n_shingles - coalesce(count, 0)) >= {self._percent} * n_shingles"
-        return materialize(counted.where(may_link), "crowds")
+    def _by_rare_shingles(self, crowds: DataFrame) -> DataFrame:
+        """Split `crowds` into the groups that may be near, by the first shingle that they share.
+
+        With a crowd's shingles ordered from rare to common, two sets have at most the `rest` from
+        that shingle on in common. This prefix filter (Xiao and others, 2008) loses no link, and
+        boilerplate comes too late in the order to bring anything together.
+        """
+        keys, skew = ["region", "shingle"], {"spread_by": "node", "heaviest": self._n_members}
+        is_mixed = F.expr("min(component) < max(component) AS is_mixed")
+        held = crowds.join(self._sets, "set_key").selectExpr(
+            "region", "node", "component", "n_shingles", "explode(values) AS shingle"
+        )
+        counts = held.groupBy(keys).agg(F.count("*").alias("n"), is_mixed).where("n > 1")
+        counts = materialize(counts, "shared-shingles")
+        rest = "row_number() OVER (PARTITION BY region, node ORDER BY n DESC, shingle) AS rest"
+        ranked = lookup(held, counts, keys, counted=counts, load="n", **skew).selectExpr("*", rest)
+        filed = ranked.where(f"is_mixed AND 100 * bigint(rest) >= {self._percent} * n_shingles")
+        filed = materialize(filed.drop("is_mixed"), "prefixes")
+
+        smallest = filed.groupBy(keys).agg(F.min("n_shingles").alias("smallest"))
+        suffices = f"{100 + self._percent}L * rest >= {self._percent} * (n_shingles + smallest)"
+        able = materialize(lookup(filed, smallest, keys, **skew).where(suffices), "prefixes")
+        # Near copies share many rare shingles; groups with the same members become one.
+        groups = able.groupBy(keys).agg(F.expr("bit_xor(xxhash64(region, node)) AS part"), is_mixed)
+        parts = lookup(able, groups.where("is_mixed"), keys, **skew)
+        split = crowds.join(parts.select("region", "node", "part").distinct(), ["region", "node"])
+        return materialize(split.withColumn("region", F.col("part")), "crowds")
 
     def _grids(self, crowds: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         grids = crowds.groupBy("region").agg(
-            self._blocks("component != region").alias("n_rows"),
+            self._blocks("is_outsider").alias("n_rows"),
             self._blocks("true").alias("n_columns"),
+            F.sum("room").alias("total"),
         )
         return measure(
             grids.where("n_rows > 0"),
             "grids",
-            n_tiles="coalesce(sum(n_rows * n_columns), 0)",
+            room="coalesce(sum(2 * n_rows * total), 0)",
             most_rows="coalesce(max(n_rows), 0)",
         )
 
     def _link_outsiders(self, crowds: DataFrame) -> tuple[DataFrame, int]:
-        """Let each block of a crowd's outsiders meet each block of all its members."""
+        """Let each block of a crowd's outsiders meet each block of the members that may be near."""
+        crowds = crowds.selectExpr("*", "component != region AS is_outsider")
         grids, seen = self._grids(crowds)
         if seen["most_rows"] > MAX_OUTSIDER_BLOCKS:
-            crowds = self._thinned(crowds)
+            crowds = self._by_rare_shingles(crowds)
             grids, seen = self._grids(crowds)
         along_row = """transform(sequence(0, n_columns - 1), column ->
             struct(pmod(xxhash64(node), n_rows) * n_columns + column AS tile, true AS probes))"""
         along_column = """transform(sequence(0, n_rows - 1), row ->
             struct(row * n_columns + pmod(xxhash64(node), n_columns) AS tile, false AS probes))"""
-        tiles = f"concat({along_column}, if(component != region, {along_row}, array()))"
+        tiles = f"concat({along_column}, if(is_outsider, {along_row}, array()))"
         dealt = self._by_region(crowds, grids).selectExpr("*", f"inline({tiles})")
-        return self._link(dealt, 2 * self._block_room * seen["n_tiles"])
+        return self._link(dealt, seen["room"])
 
     def _blocks(self, chosen: str) -> Column:
         """How many blocks a region's `chosen` members need."""

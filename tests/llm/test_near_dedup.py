@@ -9,7 +9,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from storyweave.llm import near_dedup
 from storyweave.llm.lsh_forest import Forest, candidate_regions
 from storyweave.llm.near_dedup import Nearness, drop_near_copies, mark_near_copies
 from storyweave.llm.shingles import shingle_sets, spanning_links
@@ -73,6 +75,26 @@ def test_crowds_that_need_many_blocks_equal_brute_force(spark, monkeypatch, thin
         assert_same_rows(found, plain_marks(texts, 5))
 
 
+@pytest.mark.parametrize("n_pages", [600, 1200])
+def test_pages_from_one_template_meet_only_their_twins(spark, monkeypatch, n_pages):
+    template = prose(103, 0)
+    pages = [f"{template} {prose(12, 1 + i // 2)} {prose(13, 9000 + i)}" for i in range(n_pages)]
+    link, n_compared = near_dedup._Linker._link, []
+
+    def counting(linker, dealt, room):
+        tiles = dealt.groupBy("region", "tile").agg(F.expr("count_if(probes) * count(*) AS n"))
+        n_compared.append(tiles.agg(F.sum("n")).first()[0])
+        return link(linker, dealt, room)
+
+    monkeypatch.setattr(near_dedup._Linker, "_link", counting)
+    coarse = Nearness(4, forest=Forest(trees=12, min_depth=1, max_depth=1))
+    with as_if_large(spark, 60_000):
+        found = mark_near_copies(docs_of(spark, enumerate(pages)), coarse)
+        expected = [(i, i - i % 2) for i in range(n_pages)]
+        assert_same_rows(found.select("doc_id", "component_id"), expected)
+    assert len(n_compared) == 2 and 0 < n_compared[1] < 12 * n_pages
+
+
 def test_one_row_of_each_group_stays(spark):
     one, other = prose(200, 1), prose(200, 2)
     stay = [(3, one), (3, other), (None, "no id"), (8, None), (8, None), (9, " "), (10, "alone")]
