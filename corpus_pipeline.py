@@ -5,8 +5,10 @@
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
 last return the columns that they were given, whatever their names; the last replaces `text` by
 `piece_ids` and `n_pieces`. Texts are used whole, and an empty table stays empty. Null and empty
-texts go in the first stage, and repeated rows in the second. A null lang is merely not learnt from,
-a null source is a source of its own, and a null doc_id loses against any copy that has an id.
+texts go in the first stage, and repeated rows in the second. A null source is a source of its own,
+and a null doc_id loses against any copy that has an id. A null lang is not learnt from. If no row
+has one, the first stage warns and keeps every text with a letter; to filter such a crawl, give it a
+stored model with `--language-model`.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.llm.exact_dedup import drop_copies
-from storyweave.llm.language import filter_language, fit_language_model
+from storyweave.llm.language import LanguageModel, filter_language, fit_language_model
 from storyweave.llm.mixing import mix_sources
 from storyweave.llm.near_dedup import drop_near_copies
 from storyweave.llm.queries import PIECE_MODEL, read_documents
@@ -27,10 +29,15 @@ from storyweave.session import build_session
 from storyweave.sources.scratch import scratch_path, scratch_scope
 from storyweave.sources.tables import publish, write_table
 
+# The setting that names a model saved by `LanguageModel.save`.
+LANGUAGE_MODEL = "spark.storyweave.languageModel"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labels, and drop what is not likely to be in one of them."""
-    return filter_language(docs, fit_language_model(docs))
+    """Drop what is not likely to be in a language of the stored model, or else of the labels."""
+    stored = spark.conf.get(LANGUAGE_MODEL, None)
+    model = LanguageModel.load(spark, stored) if stored else fit_language_model(docs)
+    return filter_language(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +84,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into a tokenized mixture.")
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="path of the table to publish")
+    parser.add_argument("--language-model", default="", help="path of a saved language model")
     args = parser.parse_args()
-    spark = build_session("corpus-pipeline")
+    spark = build_session("corpus-pipeline", settings={LANGUAGE_MODEL: args.language_model})
     with scratch_scope(spark):
         publish(run(spark, args.data), args.output)
 
