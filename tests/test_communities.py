@@ -47,7 +47,7 @@ def chained_groups(n_groups: int, seed: int) -> list[tuple]:
 
 
 def divided_in_a_task(links: list[tuple], total: int | None = None) -> dict[int, int]:
-    arcs = sorted((*ends, round(score * 2**24)) for a, b, score in links for ends in ((a, b), (b, a)))
+    arcs = sorted((*ends, round(w * 2**24)) for a, b, w in links for ends in ((a, b), (b, a)))
     ids, others, weights = map(np.array, zip(*arcs))
     table = pa.table({"id": ids, "other": others, "weight": weights, "start": ids})
     (found,) = divide_components(table, (ids >= 1000).astype(int), total or weights.sum())

@@ -127,7 +127,8 @@ def test_a_thousand_hashed_keys_read_a_page_each(spark, tmp_path):
     write_sorted(postings.repartitionByRange("key"), "key", f"{tmp_path}/index")
     keys = spark.range(0, 1_000_000, 1000).selectExpr("xxhash64(id) AS key")
     near = near_keys(spark.read.parquet(f"{tmp_path}/index"), keys, "key")
-    assert {row.id for row in near.collect()} == {4000 * n + i for n in range(1000) for i in range(4)}
+    wanted = {4000 * n + i for n in range(1000) for i in range(4)}
+    assert {row.id for row in near.collect()} == wanted
     scans = near._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = (scans.apply(n).metrics().apply("numOutputRows") for n in range(scans.size()))
     assert sum(metric.value() for metric in metrics) < 1.05 * 1000 * ROWS_PER_PAGE

@@ -33,8 +33,8 @@ from tests.support import (
 
 
 def sequential_summaries(texts: dict[int, str]) -> list[tuple]:
-    weights, clusters = brute_force.vectors(texts), brute_force.dbscan(brute_force.text_graph(texts))
-    picks = []
+    clusters = brute_force.dbscan(brute_force.text_graph(texts))
+    weights, picks = brute_force.vectors(texts), []
     for cluster in set(clusters.values()):
         members = sorted(key for key in clusters if clusters[key] == cluster)
         held = defaultdict(list)
@@ -57,9 +57,10 @@ def sequential_summaries(texts: dict[int, str]) -> list[tuple]:
 def test_summaries_equal_a_sequential_greedy_with_ties_and_copies(spark, tmp_path):
     ring = {900 - n: f"y{WORDS[n]} y{WORDS[(n + 1) % 14]}" for n in range(14)}
     texts = story_corpus() | ring | {1000 + n: f"only copies here {n}" for n in range(40)}
+    folder = write_tables(tmp_path, corpus_lines=corpus_rows(texts))
+    expected = sequential_summaries(texts)
     with as_if_large(spark, 60):
-        found = stories.story_summaries(spark, write_tables(tmp_path, corpus_lines=corpus_rows(texts)))
-        assert_same_rows(found, expected := sequential_summaries(texts))
+        assert_same_rows(stories.story_summaries(spark, folder), expected)
     assert Counter(cluster for cluster, *_ in expected).items() >= {(887, 5), (1000, 1)}
 
 
@@ -167,8 +168,9 @@ def test_suggestions_by_hand(spark, tmp_path):
     posts = with_redeliveries([post(n, n, text) for n, text in enumerate(texts)])
     cells = [(2, 3 * 3), (1, 4 * 3), (1, 3 * 4), (3, 4 * 4)]
     score = 2 * sum(count * math.log(count * 7 / margins) for count, margins in cells)
-    found = stories.suggest_keywords(spark, write_tables(tmp_path, posts=posts, track_keywords=lists))
-    assert_same_rows(found, [("weather", 1, "rain", 2, 1, score), ("weather", 2, "wind", 2, 1, score)])
+    folder = write_tables(tmp_path, posts=posts, track_keywords=lists)
+    expected = [("weather", 1, "rain", 2, 1, score), ("weather", 2, "wind", 2, 1, score)]
+    assert_same_rows(stories.suggest_keywords(spark, folder), expected)
 
 
 def by_intersections(texts: dict[int, str], min_lines: int = 3, share: float = 0.5) -> list[tuple]:
@@ -179,14 +181,15 @@ def by_intersections(texts: dict[int, str], min_lines: int = 3, share: float = 0
             holders[term].add(key)
     qualifying = {}
     for keys in holders.values():
-        needed, common = max(min_lines, share * len(keys)), set()
+        df, needed, common = len(keys), max(min_lines, share * len(keys)), set()
         counts = Counter(term for key in keys for term in lines[key])
-        usable = frozenset(t for t in counts if counts[t] >= needed and len(holders[t]) <= len(keys))
+        usable = frozenset(t for t, n in counts.items() if needed <= n <= len(holders[t]) <= df)
         for line in {usable & lines[key] for key in keys}:
             common |= {line & other for other in common} | {line}
         for terms in common:
-            if len(terms) > 1 and len(found := keys.intersection(*map(holders.get, terms))) >= needed:
-                qualifying[terms] = len(terms), len(found), len(found) / len(keys), min(found)
+            found = keys.intersection(*map(holders.get, terms))
+            if len(terms) > 1 and len(found) >= needed:
+                qualifying[terms] = len(terms), len(found), len(found) / df, min(found)
     largest = (terms for terms in qualifying if not any(terms < other for other in qualifying))
     return [(" ".join(sorted(terms)), *qualifying[terms]) for terms in largest]
 
