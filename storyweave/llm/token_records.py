@@ -245,9 +245,11 @@ def _read_entries(
             parts, offsets, sizes = (entries[c].to_numpy() for c in ("part", "offset", "n_bytes"))
             doc_ids, sequences = [None] * len(entries), [None] * len(entries)
             for part in np.unique(parts):
+                rows = np.flatnonzero(parts == part)
+                rows = rows[np.argsort(offsets[rows])]
                 with files.open_input_file(f"{root}/{_file_name(part)}") as file:
-                    for row in np.flatnonzero(parts == part):
-                        doc_ids[row], ids = parse_record(file.read_at(sizes[row], offsets[row]))
+                    for row, record in zip(rows, _read_spans(file, offsets[rows], sizes[rows])):
+                        doc_ids[row], ids = parse_record(record)
                         sequences[row] = ids.astype("<i4")
             if packed:
                 column = pa.array([ids.tobytes() for ids in sequences], pa.binary())
@@ -256,3 +258,12 @@ def _read_entries(
             yield pa.record_batch(
                 {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": column}
             )
+
+
+def _read_spans(file: pa.NativeFile, offsets: np.ndarray, sizes: np.ndarray) -> Iterator[bytes]:
+    """The bytes at the ascending `offsets`. Adjacent spans take one request together."""
+    ends = offsets + sizes
+    for run in np.split(np.arange(len(ends)), np.flatnonzero(offsets[1:] != ends[:-1]) + 1):
+        first = offsets[run[0]]
+        data = file.read_at(ends[run[-1]] - first, first)
+        yield from (data[offsets[row] - first : ends[row] - first] for row in run)

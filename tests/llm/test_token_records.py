@@ -4,6 +4,7 @@ import struct
 import zlib
 from itertools import accumulate
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -121,3 +122,9 @@ def test_wide_ids_and_every_flipped_byte():
     for at in range(len(record)):
         with pytest.raises(CorruptRecordError):
             parse_record(record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :])
+
+
+def test_adjacent_records_are_read_in_one_request():
+    file = Mock(wraps=pa.BufferReader(b"0123456789"))
+    spans = token_records._read_spans(file, np.array([0, 2, 3, 7, 9]), np.array([2, 1, 3, 2, 1]))
+    assert list(spans) == [b"01", b"2", b"345", b"78", b"9"] and file.read_at.call_count == 2
