@@ -28,24 +28,35 @@ MAX_TERM_LENGTH = 12
 MAX_TERM_COUNT = 3
 
 
-def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def fingerprints(
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    max_count: int | None = MAX_TERM_COUNT,
+    max_length: int | None = MAX_TERM_LENGTH,
+) -> DataFrame:
     """The columns `keys` and a 64-bit `fingerprint`, for every row, repeated or not.
 
     Terms are the lower-cased words of the whole text. Each votes, with its weight, for the bits set
     in its hash and against the others; a tie gives 0. So a null text, or one without words, has the
     fingerprint 0. The weights do not depend on the corpus: fingerprints of any runs compare.
+
+    A term weighs its count up to `max_count`, times its length up to `max_length`. None lifts a
+    limit, so `max_count=None, max_length=1` gives plain counts. An empty table gives no rows, and
+    `fingerprint` replaces a key of that name.
     """
+    if any(limit is not None and limit < 1 for limit in (max_count, max_length)):
+        raise ValueError("max_count and max_length must be positive, or None")
     given = Carried(docs)
     words = F.sort_array(F.regexp_extract_all(F.lower(given.text), F.lit(WORD), 0))
     identity = [*(given[key] for key in keys), F.col("text_hash")]
-    voters = f"filter(words, (word, i) -> NOT word <=> get(words, i - {MAX_TERM_COUNT}))"
+    voters = f"filter(words, (word, i) -> NOT word <=> get(words, i - {max_count or 'NULL'}))"
     votes = (
         given.rows.select("*", F.xxhash64(given.text).alias("text_hash"), words.alias("words"))
         .select(*identity, F.expr(f"posexplode_outer({voters}) AS (position, term)"))
         .selectExpr(
             "*",
             "xxhash64(term) AS hash",
-            f"least(coalesce(length(term), 0), {MAX_TERM_LENGTH}) AS weight",
+            f"least(coalesce(length(term), 0), {max_length or 'NULL'}) AS weight",
         )
     )
     majorities = " | ".join(
@@ -69,6 +80,7 @@ def near_pairs(prints: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
     """(fingerprint, other, distance): all pairs of different fingerprints within `radius`, once.
 
     `prints` has doc_id and fingerprint, and says which documents each fingerprint stands for.
+    Null fingerprints and other columns are ignored, and an empty table gives no rows.
     """
     classes, seen = _classes(prints)
     found = _search(classes, seen["n_classes"], radius)
@@ -81,6 +93,8 @@ def count_near(prints: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
     """Add `n_near`, the other rows within `radius`, and `first_near_id`, the least id within it.
 
     A row's own id counts for the latter. Null fingerprints give nulls. No pairs are listed.
+    Repeated rows stay, an empty table gives no rows, and the added columns replace any of the same
+    name.
     """
     classes, seen = _classes(prints)
     found = _search(classes, seen["n_classes"], radius).selectExpr(

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 
 from storyweave.llm.mixing import mix_sources, source_rates
 from tests.llm.samples import docs_of
@@ -70,3 +72,25 @@ def test_weights_must_name_a_source_and_be_usable(spark):
     for weight in (-1, math.nan, math.inf):
         with pytest.raises(ValueError):
             mix_sources(docs, {"web": weight})
+
+
+def test_every_count_is_the_inverse_of_the_poisson_law_at_its_hash(spark):
+    def plain_count(doc_id: int, text: str, source: str | None, rate: float) -> int:
+        # Spark hashes the values in turn, each with the hash so far as its seed.
+        hashed = 42
+        strings = (value.encode() for value in (source, text) if value is not None)
+        for value in (struct.pack("<i", 7), struct.pack("<q", doc_id), *strings):
+            hashed = xxhash.xxh64_intdigest(value, hashed)
+        left, count = (hashed >> 11) / 2**53, 0
+        while (left := left - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
+            count += 1
+        return count
+
+    rates = {"web": 0.5, "books": 0, None: 3.5}
+    expected = [
+        (doc_id, copy)
+        for doc_id, text, source in CORPUS
+        for copy in range(plain_count(doc_id, text, source, rates[source]))
+    ]
+    mixed = mix_sources(docs_of(spark, CORPUS, SCHEMA), {"web": 3, None: 7}, seed=7)
+    assert_same_rows(mixed.select("doc_id", "copy"), expected)

@@ -21,12 +21,12 @@ def distance(left: int, right: int) -> int:
     return ((left ^ right) % 2**64).bit_count()
 
 
-def plain_fingerprint(text: str | None) -> int:
+def plain_fingerprint(text: str | None, most: float = 3, longest: int = 12) -> int:
     votes = [0] * 64
     for term, n in Counter(re.findall(r"[^ \t-\r]+", (text or "").lower())).items():
         bits = xxhash.xxh64_intdigest(term.encode(), seed=42)
         for bit in range(64):
-            votes[bit] += min(n, 3) * min(len(term), 12) * (1 if bits >> bit & 1 else -1)
+            votes[bit] += min(n, most) * min(len(term), longest) * (1 if bits >> bit & 1 else -1)
     return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
 
@@ -35,6 +35,8 @@ def test_fingerprints_equal_the_plain_vote(spark):
     found = fingerprints(docs_of(spark, docs))
     assert "Python" not in plan_of(found) and "Arrow" not in plan_of(found)
     assert_same_rows(found, [(doc_id, plain_fingerprint(text)) for doc_id, text in docs])
+    by_count = fingerprints(docs_of(spark, docs), max_count=None, max_length=1)
+    assert_same_rows(by_count, [(key, plain_fingerprint(text, 1e9, 1)) for key, text in docs])
 
 
 def test_the_distance_grows_with_the_edit(spark):
