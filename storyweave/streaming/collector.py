@@ -19,7 +19,7 @@ from storyweave.operators.posts import (
 )
 from storyweave.operators.skew import lookup
 from storyweave.sources.journal import Step, Table, upsert
-from storyweave.sources.scratch import measure
+from storyweave.sources.scratch import materialize, measure
 from storyweave.sources.tables import empty_table
 from storyweave.sources.text_files import read_lines, write_lines
 from storyweave.streaming.job import StreamJob
@@ -124,10 +124,15 @@ class QuotaCollector(Collector):
     def prepare(self, stream: DataFrame) -> DataFrame:
         marked = stream.withColumn("survives", is_original(self.lang) & has_keyword(self.keywords))
         return strip_control_chars(resolve_post_text(marked)).selectExpr(
-            "received_at", "post_id", "text", BATCH, "if(survives, 1L, 0L) AS n_posts"
+            "received_at",
+            "post_id",
+            "if(survives, text, NULL) AS text",
+            BATCH,
+            "if(survives, 1L, 0L) AS n_posts",
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        batch = materialize(batch, "batch")
         posts = batch.where("n_posts > 0")
         arrived = self.journal.changes("ledger").union(batch.select("batch", "n_posts"))
         totals = running_total(self.tables["ledger"].merge(arrived), self.quota)
