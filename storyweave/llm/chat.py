@@ -1,8 +1,7 @@
 """From reply trees to formatted conversations with loss masks, in native Spark SQL.
 
-A message is (conv_id, message_id, parent_id, role, text, score). Paths are followed by pointer
-doubling: each self-join doubles how far a message sees towards its root, so a tree of depth d takes
-log2(d) joins of narrow rows. The texts are shuffled once, to the paths of their conversation.
+A message is (conv_id, message_id, parent_id, role, text, score). `reply_trees` chooses the paths
+from the ids and scores alone. The texts are shuffled once, to the paths of their conversation.
 
 A turn is written as `<|im_start|>role\\ntext<|im_end|>\\n`. In a text, every `<`, any backslashes
 and `|` gets one more backslash, so no text holds a marker and the change can be undone. Roles are
@@ -14,19 +13,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyweave.llm.columns import or_empty
+from storyweave.llm.columns import Carried, or_empty
+from storyweave.llm.reply_trees import PATH, best_paths
 from storyweave.llm.sieve import Sieve
-from storyweave.operators.skew import lookup, top_per_group
-from storyweave.sources.scratch import materialize, materialize_counted, measure
+from storyweave.operators.skew import top_per_group
+from storyweave.sources.scratch import materialize, materialize_counted
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
-# The texts of a tree with more messages than this are cut down to the chosen paths before they are
+# The texts of a tree with more rows than this are cut down to the chosen paths before they are
 # brought together.
 MAX_GATHERED_MESSAGES = 10_000
-TIE_BREAKING_CHARS = 32
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -39,28 +38,38 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Null roles and texts are empty, null and NaN scores are 0, and a null conv_id is a conversation
     like any other. A message whose parent is null or missing is a root. Rows that share a
-    message_id count as one, the best scored. Messages on or below a cycle are on no path.
+    message_id count as one, the best scored. Messages on or below a cycle are on no path. Texts of
+    any length stay whole, other columns are ignored, and an empty table gives no rows.
     """
     if branches < 1:
         raise ValueError("branches must be at least 1")
-    links = messages.select("conv_id", "message_id", "parent_id", "score", _content("message_id"))
-    return _format(links, _texts(messages, "message_id"), branches)
+    score = F.expr("nanvl(coalesce(double(score), 0D), 0D)")
+    rows = _said(messages, "message_id", "parent_id", "score").withColumn("score", score)
+    paths = best_paths(rows, branches)
+    said = "struct(score, parent_id, role, text) AS said"
+    texts = rows.selectExpr("conv_id", "message_id", said)
+
+    sizes = rows.groupBy("conv_id").count()
+    large, n_large = materialize_counted(sizes.where(f"count > {MAX_GATHERED_MESSAGES}"), "large")
+    if n_large:
+        paths = materialize(paths, "stretches")
+        texts = _only_chosen(texts, paths, Sieve(large, ["conv_id"]))
+    steps = top_per_group(_on_paths(texts, paths), "conv_id, branch, height", "said DESC", 1)
+    return _render(steps.select("*", "said.role", "said.text"))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """`format_conversations` for flat rows (conv_id, turn, role, text), each a reply to the last.
 
-    Every row becomes a message, repeated or not. Null turns come last. Rows with the same turn are
-    ordered by role, then by how their text begins, and then by its MD5.
+    Every row becomes a turn, repeated or not. Null turns come last, and rows with the same turn are
+    ordered by role and then by their whole text. Null roles and texts are empty, other columns are
+    ignored, and an empty table gives no rows.
     """
-    text = or_empty("text")
-    tie = F.struct(or_empty("role"), F.left(text, F.lit(TIE_BREAKING_CHARS)), F.unhex(F.md5(text)))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "tie")
-    narrow = turns.select("conv_id", "turn", tie.alias("tie"), _content("turn"))
-    links = narrow.withColumn("message_id", F.row_number().over(order)).selectExpr(
-        "*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score"
-    )
-    return _format(links, _texts(turns, "turn"), branches=1)
+    rows = _said(turns, "turn").withColumnRenamed("turn", "message_id")
+    places = rows.select("conv_id", "message_id").repartition("conv_id").distinct()
+    before = "lag(message_id) OVER (PARTITION BY conv_id ORDER BY message_id NULLS LAST)"
+    links = places.selectExpr("*", f"{before} AS parent_id", "0D AS score")
+    return _render(_on_paths(rows, best_paths(links, branches=1)))
 
 
 def parse_turns(text: Column) -> Column:
@@ -97,112 +106,55 @@ def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def _content(place: str) -> Column:
-    """Stands for a row's role and text within its conversation."""
-    return F.xxhash64(place, or_empty("role"), or_empty("text")).alias("content")
-
-
-def _texts(rows: DataFrame, place: str) -> DataFrame:
-    said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    return rows.select("conv_id", _content(place), said.alias("said"))
+def _said(table: DataFrame, *names: str) -> DataFrame:
+    given = Carried(table)
+    plain = (given[name].alias(name) for name in ("conv_id", *names))
+    filled = (or_empty(given[name]).alias(name) for name in ("role", "text"))
+    return given.rows.select(*plain, *filled)
 
 
-def _format(links: DataFrame, texts: DataFrame, branches: int) -> DataFrame:
-    # Inside a struct, null ids equal themselves.
-    nodes = links.selectExpr(
-        "struct(conv_id, message_id) AS node",
-        "nanvl(coalesce(double(score), 0D), 0D) AS total",
-        "if(parent_id IS NULL, NULL, struct(conv_id, parent_id AS message_id)) AS up",
-        "content",
-    )
-    best = nodes.groupBy("node").agg(
-        F.expr("max(struct(total, up, content)) AS best"), F.expr("count(*) AS n_rows")
-    )
-    jumps = _climb(best.selectExpr("node", "best.*", "n_rows", "1L AS n_turns"))
-    steps = _walk_up(materialize(_best_leaves(jumps, branches), "leaves"), jumps[:-1])
-    steps = steps.join(jumps[0].select("node", "content"), "node").drop("node")
-
-    sizes = jumps[0].groupBy("node.conv_id").agg(F.sum("n_rows").alias("n_rows"))
-    large, n_large = materialize_counted(sizes.where(f"n_rows > {MAX_GATHERED_MESSAGES}"), "large")
-    if n_large:
-        steps = materialize(steps, "steps")
-        texts = _only_chosen(texts, steps, Sieve(large, ["conv_id"]))
-    both = steps.unionByName(texts, allowMissingColumns=True).repartition("conv_id")
-    said = F.first("said").over(Window.partitionBy("conv_id", "content").orderBy("depth"))
-    return _render(both.withColumn("said", said).where("depth IS NOT NULL").select("*", "said.*"))
-
-
-def _only_chosen(texts: DataFrame, steps: DataFrame, large_trees: Sieve) -> DataFrame:
+def _only_chosen(texts: DataFrame, paths: DataFrame, large_trees: Sieve) -> DataFrame:
     """`texts`, but of the large trees only those on a chosen path, once each."""
-    key = F.struct("conv_id", "content").alias("key")
+    key = F.struct("conv_id", "message_id").alias("key")
     marked = large_trees.mark(texts, "is_large")
-    distinct = marked.where("is_large").select(key, "said").dropDuplicates(["key"])
-    chosen = distinct.join(steps.select(key), "key", "left_semi").select("key.*", "said")
+    best = marked.where("is_large").groupBy(key).agg(F.max("said").alias("said"))
+    steps = paths.selectExpr("conv_id", "explode(ids) AS message_id")
+    chosen = best.join(steps.select(key), "key", "left_semi").select("key.*", "said")
     return marked.where("NOT is_large").select(texts.columns).union(chosen)
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
-    """Tables 0, 1, ... in which `up` is a message's 2^k-th ancestor, or null beyond its root.
+def _on_paths(texts: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each row of `texts` once for every path through its message, `height` above the leaf.
 
-    `n_turns` and `total` count the messages and add the scores on the way there.
+    This is a join by window, which leaves a conversation's rows together for `_render`.
     """
-    tables: list[DataFrame] = []
-    n_climbing = None
-    while True:
-        table, seen = measure(links, "jumps", climbing="count(up)")
-        tables.append(table)
-        # While any message has a root still ahead of it, some message arrives in every pass.
-        if seen["climbing"] in (0, n_climbing):
-            return tables
-        n_climbing = seen["climbing"]
-        above = table.selectExpr("node AS up", "struct(total, up, n_turns) AS above")
-        climbing = table.where("up IS NOT NULL")
-        joined = lookup(climbing, above, ["up"], "left", spread_by="node", heaviest=n_climbing)
-        doubled = joined.selectExpr(
-            "node",
-            "total + coalesce(above.total, 0) AS total",
-            "above.up AS up",
-            "n_turns + coalesce(above.n_turns, 0) AS n_turns",
-        )
-        links = table.where("up IS NULL").select(*doubled.columns).union(doubled).hint("rebalance")
-
-
-def _best_leaves(jumps: list[DataFrame], branches: int) -> DataFrame:
-    parents = jumps[0].selectExpr("up AS node").distinct()
-    leaves = jumps[-1].where("up IS NULL").join(parents, "node", "left_anti")
-    scored = leaves.selectExpr(
-        "node", "node.conv_id", "node.message_id AS leaf_id", "total / n_turns AS score", "n_turns"
+    both = texts.unionByName(paths, allowMissingColumns=True).repartition("conv_id")
+    steps = both.selectExpr("*", "posexplode_outer(ids) AS (place, id)").withColumn(
+        "message_id", F.coalesce("message_id", "id")
     )
-    return top_per_group(scored, "conv_id", "score DESC, n_turns DESC, leaf_id", branches, "branch")
-
-
-def _walk_up(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """One row for each `node` on the path to each leaf, with its `depth` from 0."""
-    path = [column for column in leaves.columns if column != "node"]
-    ends = leaves.selectExpr(*path, "node", "n_turns - 1 AS depth")
-    steps = ends.limit(0)
-    # Each stride, from the longest down, doubles the nodes known of the paths that are long enough.
-    for power, table in reversed(list(enumerate(jumps))):
-        stride = 1 << power
-        walking = steps.union(ends.where(f"depth >> {power} = 1"))
-        joined = walking.join(table.select("node", "up").dropna(), "node", "left")
-        both = f"array(struct(node, depth), struct(up AS node, depth - {stride} AS depth))"
-        steps = joined.selectExpr(*path, f"inline({both})").where("depth >= 0")
-    return steps.union(ends.where("depth = 0"))
+    step = "if(branch IS NULL, NULL, struct(branch, leaf_id, score, first + place AS height))"
+    through = f"collect_list({step}) OVER (PARTITION BY conv_id, message_id) AS through"
+    met = steps.selectExpr(*texts.columns, "branch", through).where("branch IS NULL")
+    return met.selectExpr(*texts.columns, "inline(through)")
 
 
 def _render(steps: DataFrame) -> DataFrame:
-    path = ["conv_id", "branch", "leaf_id", "score", "n_turns"]
-    in_order = Window.partitionBy("conv_id", "branch").orderBy("depth")
+    so_far = (
+        Window.partitionBy("conv_id", "branch")
+        .orderBy(F.desc("height"), "role", "text")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     turn = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
     turns = steps.withColumn("body", _escape("text")).withColumn("turn", turn)
 
     span = []
     for prefix, length in (("", F.length), ("byte_", F.octet_length)):
-        start = F.sum(length("turn")).over(in_order) - len(TURN_END) - length("body")
+        start = F.sum(length("turn")).over(so_far) - len(TURN_END) - length("body")
         span += [start.cast("int").alias(f"{prefix}start"), length("body").alias(f"{prefix}length")]
-    spanned = turns.withColumn("span", F.when(F.col("role") == TRAINED_ROLE, F.struct(*span)))
-    return spanned.groupBy(*path).agg(
-        F.expr("array_join(sort_array(collect_list(struct(depth, turn))).turn, '') AS text"),
-        F.expr("sort_array(collect_list(span)) AS loss_spans"),
+    trained = F.when(F.col("role") == TRAINED_ROLE, F.col("span"))
+    by_path = turns.withColumn("span", F.struct(*span)).groupBy(*PATH)
+    return by_path.agg(
+        F.expr("count(*) AS n_turns"),
+        F.expr("array_join(sort_array(collect_list(struct(span.start, turn))).turn, '') AS text"),
+        F.sort_array(F.collect_list(trained)).alias("loss_spans"),
     )

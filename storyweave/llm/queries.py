@@ -1,10 +1,11 @@
-"""Named queries: the training-data operators, applied to the whole table `documents`."""
+"""Named queries: the training-data operators, applied to whole tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyweave.llm.chat import format_turns, masked_texts, parse_turns
 from storyweave.llm.exact_dedup import mark_copies, text_digest
 from storyweave.llm.frames import frames_sha256
 from storyweave.llm.infilling import fill_in_middle, frame_documents, restored
@@ -94,6 +95,26 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and loss mask, read back from its formatted text."""
+    text = F.col("text")
+    read_back = format_turns(turns).select(
+        "conv_id",
+        parse_turns(text).alias("turns"),
+        F.array_join(masked_texts(text, F.col("loss_spans")), "").alias("masked"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({said}, 256) AS turns_sha256",
+        "bigint(length(masked)) AS loss_chars",
+        "sha2(masked, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, by BM25."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")

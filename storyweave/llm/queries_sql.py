@@ -110,3 +110,19 @@ SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
        sha256(body) AS restored_sha256
 FROM cut
 """
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations),
+ordered AS (SELECT *, row_number() OVER (ORDER BY turn, role, text) AS n FROM turns),
+gathered AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY n) AS said,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY n) AS masked,
+           sum(24 + length(role) + length(text) + len(regexp_extract_all(text, '<\\*\|'))) AS chars
+    FROM ordered GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(masked) AS loss_chars,
+       sha256(masked) AS loss_sha256, CAST(chars AS bigint) AS formatted_chars
+FROM gathered
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from storyweave.llm import reply_trees
 from storyweave.llm.chat import format_conversations, format_turns, masked_texts, parse_turns
 from tests.llm.samples import ODD_TEXTS, docs_of, prose
 from tests.support import as_if_large, plan_of, rows
@@ -46,7 +48,32 @@ def test_any_turns_make_the_round_trip(spark):
         assert row.text[span.start :][: span.length] == by_bytes
 
 
-def test_ranked_paths_of_large_trees_equal_brute_force(spark, monkeypatch):
+def test_tied_turns_are_ordered_by_their_whole_texts(spark):
+    texts = [f"{'the same beginning ' * 20}{ending}" for ending in "abcdefgh"]
+    turns = docs_of(spark, [(1, 0, "user", text) for text in reversed(texts)], TURNS)
+    assert [turn.text for turn in read_back(format_turns(turns))[1, 1].turns] == texts
+
+
+def test_a_deep_conversation_does_not_rewrite_the_others(spark, monkeypatch):
+    written, measure = [], reply_trees.measure
+
+    def counting(*arguments, **aggregates):
+        table, seen = measure(*arguments, **aggregates, n_rows="count(*)")
+        written.append(seen["n_rows"])
+        return table, seen
+
+    monkeypatch.setattr(reply_trees, "measure", counting)
+    turns = [(conv, turn, "user", "short") for conv in range(1, 501) for turn in range(2)]
+    turns += [(0, turn, "user", str(turn)) for turn in [*range(99), None]]
+    found = read_back(format_turns(docs_of(spark, turns, TURNS)))
+    assert [turn.text for turn in found[0, 1].turns] == [text for *_, text in turns[1000:]]
+    assert len(found) == 501
+    assert written == [1100, 599, 98, 96, 92, 84, 68, 36]
+
+
+@pytest.mark.parametrize("carrying_joins", [1, reply_trees.CARRYING_JOINS])
+def test_ranked_paths_of_large_trees_equal_brute_force(spark, monkeypatch, carrying_joins):
+    monkeypatch.setattr(reply_trees, "CARRYING_JOINS", carrying_joins)
     monkeypatch.setattr("storyweave.llm.chat.MAX_GATHERED_MESSAGES", 40)
     draw, messages = random.Random(0), []
     for conv, reach in enumerate([1, 3, 100]):
