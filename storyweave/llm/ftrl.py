@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,18 @@ SparseVector = tuple[np.ndarray, np.ndarray]
 TEMPERATURES = np.geomspace(0.05, 20, 241)
 
 
+class SparseRows(NamedTuple):
+    """Sparse vectors one after the other, each with so many entries as `lengths` says."""
+
+    lengths: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    @property
+    def offsets(self) -> np.ndarray:
+        return np.append(0, np.cumsum(self.lengths))
+
+
 class SparseWeights:
     """A matrix of `shape` (features, classes) with `values` at the ascending row-major `cells`."""
 
@@ -27,14 +40,25 @@ class SparseWeights:
     def touched_by(self, vector: SparseVector) -> SparseVector:
         """The positions of the weights of the vector's features, and its value for each."""
         features, values = vector
-        firsts = self._starts[features]
-        counts = self._starts[1:][features] - firsts
+        firsts, counts = self._spans(features)
         return ranges(firsts, counts), np.repeat(values, counts)
 
     def logits(self, vector: SparseVector) -> np.ndarray:
         at, values = self.touched_by(vector)
         return np.bincount(self.classes[at], values * self.values[at], self.shape[1])
 
+    def batch_logits(self, rows: SparseRows) -> np.ndarray:
+        """The `logits` of all `rows`, as a matrix."""
+        (firsts, counts), n_classes = self._spans(rows.features), self.shape[1]
+        at, size = ranges(firsts, counts), len(rows.lengths) * n_classes
+        cells = np.arange(0, size, n_classes).repeat(rows.lengths).repeat(counts) + self.classes[at]
+        products = rows.values.repeat(counts) * self.values[at]
+        return np.bincount(cells, products, size).reshape(-1, n_classes)
+
+    def _spans(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = self._starts[features]
+        return firsts, self._starts[1:][features] - firsts
+
 
 @dataclass(frozen=True)
 class Ftrl:

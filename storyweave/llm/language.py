@@ -8,18 +8,20 @@ temperature to a part of it that is kept aside. Predicting takes one pass and no
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.llm.columns import Carried
-from storyweave.llm.ftrl import Ftrl, SparseVector, SparseWeights, fit_temperature, log_softmax
+from storyweave.llm.ftrl import Ftrl, SparseRows, SparseWeights, fit_temperature, log_softmax
 from storyweave.llm.text_batches import limit_batches
+from storyweave.operators.batches import steps
 from storyweave.operators.skew import top_per_group
 from storyweave.sources.scratch import materialize
 from storyweave.sources.tables import publish
@@ -32,6 +34,10 @@ N_FEATURES = 1 << FEATURE_BITS
 # 2^32 over the golden ratio, the multiplier of Fibonacci hashing.
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 CHARS_PER_STEP = 1 << 20
+# Texts are hashed together in groups that fit the processor's cache. Each counts for some bytes
+# more, so that its number within the group fits beside a feature into 32 bits.
+GROUP_BYTES = 1 << 16
+BYTES_PER_TEXT = 8
 
 MAX_EXAMPLES = 8_000
 CALIBRATE_ON_EVERY = 5
@@ -67,12 +73,16 @@ class LanguageModel:
         row = _as_row(self.languages, self.weights, self.temperature) | {"idf": [self.idf]}
         publish(spark.createDataFrame(pa.table(row)), path)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if text is None or not self.languages:
-            return UNDETERMINED, 0.0
-        logits = self.weights.logits(tfidf_vector(text, self.idf))
-        chances = np.exp(log_softmax(logits / self.temperature))
-        return self.languages[chances.argmax()], float(chances.max())
+    def predict(self, texts: pa.Array) -> pa.StructArray:
+        """(lang_pred, score) for each of `texts`."""
+        names = np.array([*self.languages, UNDETERMINED], object)
+        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
+        for rows, group in _groups(texts, len(self.languages)) if self.languages else ():
+            logits = self.weights.batch_logits(tfidf_vectors(group, self.idf))
+            chances = np.exp(log_softmax(logits / self.temperature))
+            best[rows], scores[rows] = chances.argmax(axis=1), chances.max(axis=1)
+        columns = pa.array(names[best], pa.string()), scores
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
 def fit_language_model(
@@ -132,32 +142,48 @@ def filter_language(
     return given.restore(_predict(given, model).where(wanted & (F.col("score") >= min_score)))
 
 
-def ngram_counts(text: str) -> SparseVector:
-    """How often each hashed n-gram occurs in `text`, lower-cased and between spaces."""
-    padded = f" {text.lower()} "
-    if len(padded) <= CHARS_PER_STEP:
-        return np.unique(_ngrams_from(padded, 0), return_counts=True)
-    firsts = range(0, len(padded), CHARS_PER_STEP)
-    counts = sum(np.bincount(_ngrams_from(padded, at), minlength=N_FEATURES) for at in firsts)
-    return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
+def ngram_counts(texts: Sequence[str]) -> SparseRows:
+    """How often each hashed n-gram occurs in a group of `texts`, lower-cased and between spaces."""
+    padded = [f" {text.lower()} " for text in texts]
+    joined, edges = "".join(padded), np.cumsum([0, *map(len, padded)])
+    cells, counts = np.unique(_ngrams_from(joined, edges, 0), return_counts=True)
+    for first in range(CHARS_PER_STEP, len(joined), CHARS_PER_STEP):
+        more, how_often = np.unique(_ngrams_from(joined, edges, first), return_counts=True)
+        cells, merged = np.unique(np.append(cells, more), return_inverse=True)
+        counts = np.bincount(merged, np.append(counts, how_often))
+    lengths = np.diff(np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS))
+    return SparseRows(lengths, cells % N_FEATURES, counts)
 
 
-def tfidf_vector(text: str, idf: np.ndarray) -> SparseVector:
-    """(1 + log count) times inverse document frequency, scaled to length 1."""
-    features, counts = ngram_counts(text)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
-    return features, values / np.linalg.norm(values)
+def tfidf_vectors(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
+    """(1 + log count) times inverse document frequency, each text scaled to length 1."""
+    rows = ngram_counts(texts)
+    values = (1 + np.log(rows.values, dtype=np.float32)) * idf[rows.features]
+    norms = np.sqrt(np.add.reduceat(values * values, rows.offsets[:-1]))
+    return rows._replace(values=values / norms.repeat(rows.lengths))
 
 
-def _ngrams_from(text: str, first: int) -> np.ndarray:
-    """The features of the n-grams that start in one step of `text`."""
-    step = text[first : first + CHARS_PER_STEP + LONGEST_NGRAM - 1]
+def _groups(texts: pa.Array, n_results: int = 0) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The positions and values of the `texts` that are not null, in groups of bounded size."""
+    present = np.flatnonzero(texts.is_valid())
+    sizes = pc.binary_length(texts).drop_null().to_numpy() + BYTES_PER_TEXT + n_results
+    for part in steps(sizes, GROUP_BYTES):
+        yield present[part], texts.take(present[part]).to_pylist()
+
+
+def _ngrams_from(joined: str, edges: np.ndarray, first: int) -> np.ndarray:
+    """The text's number and the feature, as one, for the n-grams that start in one step."""
+    step = joined[first : first + CHARS_PER_STEP + LONGEST_NGRAM - 1]
     points = np.frombuffer(step.encode("utf-32-le"), "<u4")
+    numbers = np.arange(len(edges) - 1, dtype=np.uint32) << FEATURE_BITS
+    owners = numbers.repeat(np.diff(edges.clip(first, first + len(step))))
     hashes, found = np.ones(len(points) + 1, np.uint32) * HASH_MULTIPLIER, []
     for shorter in range(LONGEST_NGRAM):
         hashes = (hashes[:-1] ^ points[shorter:]) * HASH_MULTIPLIER
-        found.append(hashes[:CHARS_PER_STEP])
-    return (np.concatenate(found) >> (32 - FEATURE_BITS)).view(np.int32)
+        n = min(len(hashes), CHARS_PER_STEP)
+        cells = owners[:n] | hashes[:n] >> (32 - FEATURE_BITS)
+        found.append(cells[owners[:n] == owners[shorter : shorter + n]])
+    return np.concatenate(found).view(np.int32)
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -166,8 +192,8 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(N_FEATURES + 1, np.int64)
         for batch in batches:
             counts[N_FEATURES] += len(batch)
-            for text in batch.column(0):
-                counts[ngram_counts(text.as_py())[0]] += 1
+            for _, group in _groups(batch.column(0)):
+                np.add.at(counts, ngram_counts(group).features, 1)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "df": counts[counts > 0]})
 
     per_task = docs.select("text").mapInArrow(count, "feature long, df long")
@@ -182,8 +208,10 @@ def _draw_examples(docs: DataFrame, per_language: int, idf: np.ndarray) -> DataF
 
     @F.arrow_udf("features array<int>, values array<float>")
     def vectorize(texts: pa.Array) -> pa.Array:
-        vectors = [tfidf_vector(text.as_py(), idf) for text in texts]
-        return pa.StructArray.from_arrays(map(list, zip(*vectors)), ["features", "values"])
+        groups = (tfidf_vectors(group, idf) for _, group in _groups(texts))
+        rows = SparseRows(*map(np.concatenate, zip(*groups)))
+        lists = (pa.ListArray.from_arrays(rows.offsets, entries) for entries in rows[1:])
+        return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     hashed = docs.withColumn("draw", F.xxhash64("lang", "text"))
     ranked = top_per_group(hashed.select("lang", "draw").distinct(), "lang", "draw", per_language)
@@ -221,8 +249,7 @@ def _as_row(languages: Collection[str], weights: SparseWeights, temperature: flo
 def _predict(given: Carried, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
-        return pa.array([model.predict(text.as_py()) for text in texts], kind)
+        return model.predict(texts)
 
     limit_batches(given.rows.sparkSession)
     prediction = predict(F.when(given["text"].rlike(LETTER), given["text"]))

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -59,7 +60,7 @@ def test_frequencies_cover_all_rows_and_the_model_ignores_their_order(spark, mod
     assert small.languages == model.languages == tuple(ALPHABETS)
     assert np.array_equal(small.idf, model.idf)
     assert np.array_equal(dense(small.weights), dense(again.weights))
-    df = Counter(f for _, text, _ in LABELLED for f in language.ngram_counts(text)[0])
+    df = Counter(f for _, text, _ in LABELLED for f in language.ngram_counts([text]).features)
     for feature, n in df.most_common(50):
         assert model.idf[feature] == pytest.approx(1 + np.log((1 + len(LABELLED)) / (1 + n)))
 
@@ -69,15 +70,29 @@ def test_without_labels_everything_is_undetermined(spark):
     assert rows(predict_language(docs, fit_language_model(docs)))[0][-2:] == ("und", 0.0)
 
 
-def test_ngram_counts_do_not_depend_on_the_steps(monkeypatch):
-    text = "Abra cadabra é😀"
-    padded = f" {text.lower()} "
-    grams = Counter(padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
-    features, counts = language.ngram_counts(text)
-    assert sorted(counts) == sorted(grams.values())
-    for size in (1, 2, 4, 16):
+def test_ngram_counts_depend_neither_on_the_steps_nor_on_the_group(monkeypatch):
+    texts = ["Abra cadabra é😀", "", "İ", "abra"]
+    alone = [language.ngram_counts([text]) for text in texts]
+    for text, counted in zip(texts, alone):
+        padded = f" {text.lower()} "
+        grams = Counter(padded[i : i + n] for n in (1, 2, 3) for i in range(len(padded) - n + 1))
+        assert sorted(counted.values) == sorted(grams.values())
+    for size in (1, 2, 4, 16, 1000):
         monkeypatch.setattr(language, "CHARS_PER_STEP", size)
-        assert all(map(np.array_equal, language.ngram_counts(text), (features, counts)))
+        together = language.ngram_counts(texts)
+        assert all(map(np.array_equal, together, map(np.concatenate, zip(*alone))))
+
+
+def test_a_batch_is_predicted_as_its_texts_are_by_dense_products(model):
+    texts = [prose(i % 40, i, "aeiñkbп") for i in range(600)] + [""] * 20_000
+    found, weights = model.predict(pa.array([None, *texts])).to_pylist(), dense(model.weights)
+    assert found[0] == {"lang_pred": "und", "score": 0} and found[-1] == found[601]
+    for text, row in zip(texts[:601], found[1:]):
+        _, features, counts = language.ngram_counts([text])
+        vector = (1 + np.log(counts)) * model.idf[features]
+        odds = np.exp(vector @ weights[features] / np.linalg.norm(vector) / model.temperature)
+        assert row["lang_pred"] == model.languages[odds.argmax()]
+        assert row["score"] == pytest.approx(odds.max() / odds.sum(), rel=1e-5)
 
 
 def test_the_first_ftrl_step_by_hand():
@@ -119,7 +134,8 @@ def test_hundreds_of_languages_need_little_room(spark):
 
     labelled = [(k, prose(20, k, script(k // 2)), f"l{k // 2}") for k in range(600)]
     model = fit_language_model(docs_of(spark, labelled, SCHEMA))
-    assert all(model.predict(prose(20, -1, script(k)))[0] == f"l{k}" for k in range(300))
+    found = model.predict(pa.array([prose(20, -1, script(k)) for k in range(300)]))
+    assert found.field("lang_pred").to_pylist() == [f"l{k}" for k in range(300)]
     assert len(model.weights.cells) < 100_000
 
 
