@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storyweave.llm.columns import or_empty
-from storyweave.llm.sections import totals_before
+from storyweave.llm.sections import Sections, partition_count, totals_before
 from storyweave.llm.text_batches import STEP_BYTES, limit_batches, text_steps
 from storyweave.llm.word_ids import WordEncoder, per_worker
 from storyweave.operators.batches import steps
@@ -64,7 +64,7 @@ def write_token_records(
 
     Returns the index: doc_id, part (the file), offset and n_bytes (the record in it), n_tokens, and
     start (the ids in all earlier records). `tokenizer_path` is a file of the `tokenizers` library.
-    Without `n_files`, Spark sizes the files as it does any shuffle partitions.
+    The files are cut by doc_id alone, by default into about as many as a shuffle has partitions.
 
     Every row gives one record, repeated or not; that of a null or empty text holds only `end_id`.
     Null ids come first, and rows with one id are ordered by a hash of their text. An empty table
@@ -85,9 +85,7 @@ def write_token_records(
         end_id=end_id,
     )
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    ranges = rows.repartitionByRange(*([n_files] if n_files else []), *order)
-    written = ranges.sortWithinPartitions(*order).mapInArrow(
+    written = _in_files(rows, n_files).mapInArrow(
         write, INDEX_SCHEMA.removesuffix(", start long")
     )
     entries = materialize(written, "records")
@@ -210,6 +208,15 @@ def _file_name(part: int) -> str:
     return f"part-{part:07d}.rec"
 
 
+def _in_files(rows: DataFrame, n_files: int | None) -> DataFrame:
+    """`rows` in one sorted partition per file. Finding the cuts reads no text."""
+    keyed, n_rows = rows.withColumn("key", F.struct("doc_id")), rows.count()
+    wanted = n_files or partition_count(rows.sparkSession, n_rows, n_bytes=0)
+    sections = Sections(keyed.select("key"), n_rows, wanted)
+    dealt = sections.partition(sections.number(keyed).drop("key"))
+    return dealt.sortWithinPartitions("doc_id", F.xxhash64("text")).select(rows.columns)
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Callable[[], TextEncoder], end_id: int
 ) -> Iterator[pa.RecordBatch]:
