@@ -27,15 +27,20 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(ascii_lower(or_empty(text)), 256)
 
 
-def mark_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """Every row without its text, with `keep_id` (the id that stays), `group_size` and `kept`."""
+def mark_copies(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, with_digests: bool = False
+) -> DataFrame:
+    """Every row without its text, with `keep_id` (the id that stays), `group_size` and `kept`.
+
+    `with_digests` hashes the texts that have no copy as well, and adds every row's `digest`.
+    """
     given = Carried(docs)
-    narrow = _refine(given, prefix_chars).drop(given["text"])
+    narrow = _refine(given, prefix_chars, with_digests).drop(given["text"])
     tie = F.xxhash64(F.struct("*").cast("string"))
     # Once stored, the row numbers are fixed, and tell repeated rows apart.
     rank = F.struct(given["doc_id"].alias("doc_id"), tie, F.monotonically_increasing_id())
     rows = materialize(narrow.withColumn("rank", rank), "digests")
-    survivors = rows.where("digest IS NOT NULL")
+    survivors = rows.where("survives")
     by_text = survivors.groupBy("digest")
     groups, seen = measure(
         by_text.agg(F.max("rank").alias("top"), F.count("*").alias("group_size")),
@@ -43,10 +48,11 @@ def mark_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
         largest="coalesce(max(group_size), 0)",
     )
     grouped = lookup(survivors, groups, ["digest"], spread_by="rank", heaviest=seen["largest"])
-    alone = rows.where("digest IS NULL").selectExpr("*", "rank AS top", "1L AS group_size")
+    alone = rows.where("NOT survives").selectExpr("*", "rank AS top", "1L AS group_size")
     marks = "top.doc_id AS keep_id", "rank = top AS kept"
     marked = grouped.unionByName(alone).selectExpr("*", *marks)
-    return given.restore(marked, "keep_id", "group_size", "kept")
+    digests = ["digest"] if with_digests else []
+    return given.restore(marked, "keep_id", "group_size", "kept", *digests)
 
 
 def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -57,7 +63,7 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     return given.restore(rows.where("NOT survives")).union(given.restore(stayers))
 
 
-def _refine(given: Carried, prefix_chars: int) -> DataFrame:
+def _refine(given: Carried, prefix_chars: int, hash_all: bool = False) -> DataFrame:
     """Add `survives`, false for rows that are sure to have no copy, and the others' `digest`."""
     beginning = ascii_lower(F.substring(given.text, 1, prefix_chars))
     rows = given.rows.select(
@@ -67,5 +73,5 @@ def _refine(given: Carried, prefix_chars: int) -> DataFrame:
     for level in (["length"], ["length", "prefix"]):
         shared = Sieve(survivors.groupBy(*level).count().where("count > 1"), level)
         survivors = shared.filter(survivors)
-    digest = F.when(F.col("survives"), text_digest(given.text))
+    digest = F.when(F.col("survives") | hash_all, text_digest(given.text))
     return shared.mark(rows, "survives").withColumn("digest", digest)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyweave.llm.chat import format_turns, masked_texts, parse_turns
-from storyweave.llm.exact_dedup import mark_copies, text_digest
+from storyweave.llm.exact_dedup import mark_copies
 from storyweave.llm.frames import frames_sha256
 from storyweave.llm.infilling import fill_in_middle, frame_documents, restored
 from storyweave.llm.language import fit_language_model, predict_language
@@ -48,9 +48,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and a digest of its text."""
-    docs = read_documents(spark, data_dir)
-    marked = mark_copies(docs.select("doc_id", "text", text_digest("text").alias("text_sha256")))
-    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    marked = mark_copies(docs, with_digests=True)
+    return marked.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
 def token_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
