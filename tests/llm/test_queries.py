@@ -21,9 +21,21 @@ from tests.support import arrow_table, assert_same_rows, data_dir, duckdb_rows
 SCALE = "sf0.01"
 
 
+@pytest.fixture(scope="module", params=[SCALE, "odd"])
+def folder(request):
+    if not os.path.isdir(path := data_dir(request.param)):
+        pytest.skip(f"{path} is absent")
+    return path
+
+
 @pytest.fixture(scope="module")
 def documents():
-    return pq.read_table(f"{data_dir(SCALE)}/documents.parquet").sort_by("doc_id").to_pylist()
+    return documents_in(data_dir(SCALE))
+
+
+def documents_in(folder: str) -> list[dict]:
+    docs = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
+    return [doc | {"text": doc["text"] or ""} for doc in docs]
 
 
 STATED = {
@@ -36,15 +48,17 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("scale", [SCALE, "odd"])
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, query, scale):
-    if not os.path.isdir(folder := data_dir(scale)):
-        pytest.skip(f"{folder} is absent")
+def test_query_returns_what_its_sql_states(spark, query, folder):
     expected = duckdb_rows(STATED[query], folder)
     assert_same_rows(query(spark, folder).select(*expected.column_names), expected)
 
 
+def test_conversations_read_back_as_their_sql_states(spark, folder):
+    found = queries.conversation_digests(spark.read.parquet(f"{folder}/conversations.parquet"))
+    assert_same_rows(found, duckdb_rows(queries_sql.CONVERSATION_DIGESTS, folder))
+
+
 def test_quality_rules_catch_bad_documents_and_spare_good_ones(spark):
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet")
     judged = queries.document_quality(spark, data_dir("sf0.1")).where("NOT base_failed")
@@ -73,7 +87,8 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     assert {row.lang_pred for row in predicted.collect()} == {"en"}
 
 
-def test_token_records_hold_the_ids_of_the_library(spark, documents):
+def test_token_records_hold_the_ids_of_the_library(spark, folder):
+    documents = documents_in(folder)
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
     encoded = tokenizer.encode_batch([doc["text"] for doc in documents], add_special_tokens=False)
     ids = [np.array([*each.ids, 1], "<u4") for each in encoded]
@@ -81,17 +96,19 @@ def test_token_records_hold_the_ids_of_the_library(spark, documents):
         (doc["doc_id"], start, len(own), zlib.crc32(own))
         for doc, start, own in zip(documents, accumulate(map(len, ids), initial=0), ids)
     ]
-    assert_same_rows(queries.token_records(spark, data_dir(SCALE)), expected)
+    assert_same_rows(queries.token_records(spark, folder), expected)
 
 
-def test_pieces_are_those_of_the_library(spark, documents):
+def test_pieces_are_those_of_the_library(spark, folder):
+    documents = documents_in(folder)
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
     ids = library.encode([doc["text"] for doc in documents])
     expected = [(doc["doc_id"], own, len(own), True) for doc, own in zip(documents, ids)]
-    assert_same_rows(queries.document_pieces(spark, data_dir(SCALE)), expected)
+    assert_same_rows(queries.document_pieces(spark, folder), expected)
 
 
-def test_licenses_are_found_where_they_are_named(spark, documents):
+def test_licenses_are_found_where_they_are_named(spark, folder):
+    documents = documents_in(folder)
     phrases = {
         "All-Rights-Reserved": "all rights reserved",
         "Apache-2.0": "under the apache license, version 2.0",
@@ -104,7 +121,7 @@ def test_licenses_are_found_where_they_are_named(spark, documents):
         for doc in documents
     ]
     assert any(names for _, names in expected)
-    found = queries.document_licenses(spark, data_dir(SCALE))
+    found = queries.document_licenses(spark, folder)
     assert_same_rows(found.select("doc_id", "licenses"), expected)
 
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from storyweave.llm.edit_likeness import compare_edits, pair_with_next
 from storyweave.llm.simhash import count_near, fingerprints, near_pairs, table_masks
 from tests.llm.samples import ODD_TEXTS, docs_of, edited, prose
 from tests.support import as_if_large, assert_same_rows, plan_of
@@ -47,6 +48,21 @@ def test_the_distance_grows_with_the_edit(spark):
     assert apart == sorted(apart) and apart[0] <= 5 and apart[2] >= 20
 
 
+@pytest.mark.parametrize("n_texts", [0, 1, 40])
+def test_edits_and_next_documents_are_compared_by_their_plain_fingerprints(spark, n_texts):
+    texts = [*ODD_TEXTS, "twice", "twice", *(prose(30, i) for i in range(40))][:n_texts]
+    expected = []
+    for key, text in enumerate(texts):
+        own, changed = plain_fingerprint(text), plain_fingerprint(f"{text or ''} appendix")
+        near = (1 - distance(own, x) / 64 for x in (changed, plain_fingerprint(texts[key - 1])))
+        expected.append((key, len(text or ""), f"{own % 2**64:016x}", *near))
+    docs = docs_of(spark, list(enumerate(texts))).selectExpr("*", "0 AS section", "0 AS key")
+    with as_if_large(spark, 8):
+        found = compare_edits(pair_with_next(docs).selectExpr("*", "text || ' appendix' AS edited"))
+        columns = "doc_id", "n_chars", "fingerprint", "near_edited", "near_next"
+        assert_same_rows(found.select(*columns), expected)
+
+
 @pytest.mark.parametrize("radius, rows_per_task", [(0, 10**6), (3, 10**6), (3, 16), (6, 10**6)])
 def test_the_search_equals_brute_force(spark, radius, rows_per_task):
     draw = random.Random(radius)
