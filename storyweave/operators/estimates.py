@@ -16,11 +16,13 @@ from storyweave.functions.vectors import double
 from storyweave.functions.windows import numbered_window_start, window_number
 from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.graph import Graph, similarity_graph
-from storyweave.operators.similarity import DEFAULT_EPS, similar_within
-from storyweave.sources.scratch import materialize
+from storyweave.operators.similarity import DEFAULT_EPS, similar_within, terms_reaching
+from storyweave.sources.scratch import materialize, materialize_counted, measure
 
 # A first sample is sized to hold this many edges if every document has two neighbours.
 SAMPLE_EDGES = 1000
+# Edges that share an end are drawn together, so this many count as one independent draw.
+EDGES_PER_DRAW = 2
 
 # An estimate is accepted if this many standard errors stay within the allowed error.
 CONFIDENCE = 4
@@ -29,6 +31,8 @@ CONFIDENCE = 4
 SKETCH_BITS = 14
 WINDOWS_PER_SECTION = 256
 
+ENDS = ("src", "dst")
+
 
 def _inclusion(copies: str, rate: float) -> str:
     """The chance that a group is sampled. Large groups, which stand for many edges, always are."""
@@ -39,37 +43,61 @@ def _first_rate(vectors: Vectors) -> float:
     return math.sqrt(SAMPLE_EDGES / max(vectors.count, 1))
 
 
+def _is_drawn(key: str, copies: str, rate: float) -> str:
+    return f"pmod(xxhash64({key}, 'sample'), 1000000007) / 1000000007 < {_inclusion(copies, rate)}"
+
+
+def _stands_for(rate: float) -> str:
+    """How many pairs of documents an edge between two sampled groups stands for."""
+    return " * ".join(f"{end}_copies / {_inclusion(f'{end}_copies', rate)}" for end in ENDS)
+
+
 def _sampled_edges(vectors: Vectors, rate: float, eps: float) -> DataFrame:
     """The edges within a sample, each with `n`, the pairs of documents that it stands for."""
-    draw = "pmod(xxhash64(id, 'sample'), 1000000007) / 1000000007"
-    sample = (
-        Vectors.store(vectors.frame.where(f"{draw} < {_inclusion('copies', rate)}"))
-        if rate < 1
-        else vectors
-    )
-    weights = (f"{end}_copies / {_inclusion(f'{end}_copies', rate)}" for end in ("src", "dst"))
-    return similar_within(sample, eps).selectExpr("*", f"{' * '.join(weights)} AS n")
+    if rate < 1:
+        vectors = Vectors.store(vectors.frame.where(_is_drawn("id", "copies", rate)))
+    return similar_within(vectors, eps).selectExpr("*", f"{_stands_for(rate)} AS n")
 
 
 def approximate_graph(
-    corpus: Corpus, eps: float = DEFAULT_EPS, miss_rate: float = 0.04, always_above: float = 0.5
+    corpus: Corpus, eps: float = DEFAULT_EPS, max_missed: float = 0.1, always_above: float = 0.5
 ) -> Graph:
-    """The neighbour graph without about `miss_rate` of its edges, none above `always_above`.
+    """The neighbour graph less at most `max_missed` of its edges, none above `always_above`.
+
+    Half the postings of the exact join, and most of its comparisons, lie under the commoner terms
+    of each text. They only serve lopsided pairs, where the shared terms are nearly all of one text
+    and little of the other. Here a vector is filed only while its reach exceeds `always_above`.
 
-    Most of the exact join's work goes into pairs whose upper bound barely passes the threshold, and
-    few of those are edges. An exact join of a small sample shows how far the bound can be raised.
+    A small sample of the vectors keeps all its postings, so the same pass shows how many edges the
+    others miss. Unless that is safely below `max_missed`, the join is repeated with more postings.
+    The limit is thus a statistical one.
     """
-    rate = _first_rate(corpus.vectors)
-    if rate >= 1:
+    vectors, rate = corpus.vectors, _first_rate(corpus.vectors)
+    if rate >= 1 or eps >= always_above:
         return similarity_graph(corpus, eps)
-    sample = _sampled_edges(corpus.vectors, rate, eps)
-    # Bounds are cut to two decimals, which limits the quantile's state to a hundred values.
-    bound, n_sampled = sample.selectExpr(
-        f"percentile(floor(bound * 100) / 100, {miss_rate}, ceil(n * {double(100 * rate**2)}))",
-        "count(*)",
-    ).first()
-    is_telling = n_sampled >= SAMPLE_EDGES / 4
-    return similarity_graph(corpus, eps, sure_above=min(bound, always_above) if is_telling else eps)
+    all_or_few = f"{terms_reaching(eps)}, {terms_reaching(always_above)}"
+    n_filed = f"if({_is_drawn('id', 'copies', rate)}, {all_or_few})"
+    in_sample = " AND ".join(_is_drawn(end, f"{end}_copies", rate) for end in ENDS)
+    weight = f"if({in_sample}, {_stands_for(rate)}, NULL)"
+    edges, seen = measure(
+        similar_within(vectors, eps, n_filed=n_filed),
+        "edges",
+        n_edges="count(*)",
+        n_draws=f"greatest(count({weight}) / {EDGES_PER_DRAW}, 1)",
+        missed=f"coalesce(sum({weight} * int(bound <= {double(always_above)})) / sum({weight}), 0)",
+    )
+    n_edges = seen["n_edges"]
+    tolerated = max_missed - CONFIDENCE * math.sqrt(max_missed / seen["n_draws"])
+    if seen["missed"] >= tolerated:
+        reach = eps
+        if tolerated > 0:
+            # Bounds are cut to two decimals, which limits the quantile's state to a hundred values.
+            times = f"ceil({weight} * {double(100 * rate**2)})"
+            quantile = f"percentile(floor(bound * 100) / 100, {double(tolerated)}, {times})"
+            reach = max(edges.where(in_sample).selectExpr(quantile).first()[0], eps)
+        deeper = similar_within(vectors, eps, n_filed=terms_reaching(reach))
+        edges, n_edges = materialize_counted(deeper, "edges")
+    return Graph(vectors.frame.select("id", "copies"), edges.drop("bound"), n_edges)
 
 
 def estimate_edge_counts(

@@ -117,4 +117,4 @@ def score_postings(
         is_rarest = np.bincount(pair[entry < here[a[pair]]], minlength=len(a)) == 0
         sums = [np.bincount(pair, values, len(a))[is_rarest] for values in (x * y, x * x, y * y)]
         a, b = a[is_rarest], b[is_rarest]
-        yield pairs_above(eps, metric, postings, a, b, sums, reaches[a] * reaches[b])
+        yield pairs_above(eps, metric, postings, a, b, sums, np.minimum(reaches[a], reaches[b]))

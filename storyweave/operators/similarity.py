@@ -49,12 +49,14 @@ def similar_within(
     metric: str = "overlap",
     sure_above: float = 0.0,
     cliques: DataFrame | None = None,
+    n_filed: str | None = None,
 ) -> DataFrame:
     """(src, dst, src_copies, dst_copies, score, cosine, bound), once per pair above `eps`.
 
-    `bound` is the upper bound of the score under which the pair was looked at. A `sure_above`
-    higher than `eps` makes the join cheaper by skipping the pairs whose bound is no higher than
-    that. The pairs within one of the `cliques` (id, clique) are left out.
+    `bound` is the lesser reach of the two at their rarest shared term, which no score exceeds. The
+    pairs within one of the `cliques` (id, clique) are left out. Two arguments make the join cheaper
+    and inexact: `sure_above` skips the pairs whose reaches multiply to no more than that, and
+    `n_filed` is SQL for how many of its rarest terms a vector is filed under.
     """
     scoring.check_threshold(eps, metric)
     frame = vectors.shared_parts()
@@ -65,7 +67,7 @@ def similar_within(
     parts = []
     if short:
         floor = max(eps, sure_above)
-        postings = _postings(short, floor, metric)
+        postings = _postings(short, floor, metric, n_filed)
         if cliques is None:
             roles = "0 AS side", "strong AS is_left", "true AS is_right", "strong AS two_way"
             postings = postings.selectExpr("* EXCEPT (strong)", *roles)
@@ -108,6 +110,11 @@ def leading_terms(share: float) -> str:
             'n', seen.n + int(seen.rest + unit * unit > {double(share)}))).n"""
 
 
+def terms_reaching(value: float, metric: str = "overlap") -> str:
+    """SQL for how many leading terms of a vector have a reach above `value`."""
+    return leading_terms(scoring.share_for_reach(value, metric) - scoring.MARGIN)
+
+
 def filed_terms(vectors: Vectors, eps: float = DEFAULT_EPS, metric: str = "overlap") -> DataFrame:
     """(term_key, id, strong). A pair above `eps` shares a key under which one of them is strong."""
     return _postings(vectors, eps, metric).selectExpr("xxhash64(term) AS term_key", "id", "strong")
@@ -119,17 +126,12 @@ def _split_by_length(vectors: Vectors) -> tuple[Vectors | None, Vectors | None]:
     return (short, long) if long else (vectors, None)
 
 
-def _terms_reaching(value: float, metric: str) -> str:
-    """SQL for how many leading terms of a vector have a reach above `value`."""
-    return leading_terms(scoring.share_for_reach(value, metric) - scoring.MARGIN)
-
-
-def _postings(vectors: Vectors, floor: float, metric: str) -> DataFrame:
+def _postings(vectors: Vectors, floor: float, metric: str, n_filed: str | None = None) -> DataFrame:
     """Each vector under every term that can be its rarest shared one in a pair above `floor`."""
     prefixes = vectors.frame.drop("norm", "n_private").selectExpr(
         "*",
-        f"{_terms_reaching(floor, metric)} AS n_filed",
-        f"{_terms_reaching(math.sqrt(floor), metric)} AS n_strong",
+        f"{n_filed or terms_reaching(floor, metric)} AS n_filed",
+        f"{terms_reaching(math.sqrt(floor), metric)} AS n_strong",
     )
     filed = prefixes.selectExpr("*", "posexplode(slice(terms, 1, n_filed)) AS (place, term)")
     return filed.selectExpr("* EXCEPT (n_filed, n_strong)", "place < n_strong AS strong")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, islice, product
+from string import ascii_lowercase
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from storyweave.operators import estimates
+from storyweave.operators.copies import document_pairs
 from storyweave.operators.corpus import index_corpus
 from storyweave.plans import clusters, neighbors, neighbors_sql
 from tests import brute_force
@@ -28,6 +32,35 @@ def test_the_approximate_join_misses_few_and_only_weak_edges(spark, true_edges):
     assert all(pair in scores for pair, score in true_edges.items() if score > 0.5)
 
 
+def approximate_edges(spark, monkeypatch, texts) -> tuple[set, int]:
+    """The pairs that the approximate join finds, and how many passes it takes."""
+    join = Mock(wraps=estimates.similar_within)
+    monkeypatch.setattr(estimates, "similar_within", join)
+    monkeypatch.setattr(estimates, "SAMPLE_EDGES", 400)
+    corpus = index_corpus(documents(spark, texts))
+    found = document_pairs(estimates.approximate_graph(corpus).edges_and_loops(), corpus.copies)
+    return {(src, dst) for src, dst, _ in rows(found)}, join.call_count
+
+
+def test_one_pass_under_the_rarer_terms_serves_ordinary_posts(spark, monkeypatch, true_edges):
+    lines = pq.read_table(f"{data_dir('sf0.01')}/corpus_lines.parquet", columns=["doc_id", "text"])
+    found, n_passes = approximate_edges(spark, monkeypatch, dict(rows(lines)))
+    assert n_passes == 1 and found < true_edges.keys() and len(found) > 0.95 * len(true_edges)
+
+
+def test_lopsided_pairs_are_noticed_and_found_in_a_second_pass(spark, monkeypatch):
+    # Posts of one word, and posts in which that word weighs little.
+    words = ("".join(letters) for letters in product(ascii_lowercase, repeat=3))
+    texts = []
+    for subject in islice(words, 40):
+        texts += [" ".join([subject] * n) for n in range(1, 5)]
+        texts += [" ".join([*islice(words, 4), subject]) for _ in range(12)]
+    texts = dict(enumerate(texts))
+    expected = {(src, dst) for src, dst, _ in brute_force.edges(brute_force.vectors(texts))}
+    found, n_passes = approximate_edges(spark, monkeypatch, texts)
+    assert n_passes == 2 and found == expected
+
+
 def test_approximate_clusters_lie_between_two_exact_ones(spark, true_edges):
     result = rows(clusters.approx_dbscan_clusters(spark, data_dir("sf0.01")))
     found = {key: cluster for key, cluster, _ in result if cluster is not None}
