@@ -84,7 +84,8 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
 
 def _link_slots(slots: DataFrame, vectors: Vectors, echo: Echo) -> DataFrame:
     """(slot, other, n_others, score), both ways, for similar slots at most one period apart."""
-    # Every slot is also a guest in the next period, where it has an odd id.
+    # Every slot is also a guest in the next period, where it has an odd id. The private terms of a
+    # repeated text are shared among its slots.
     visits = slots.join(vectors.frame, "id").selectExpr("*", "explode(array(0, 1)) AS is_guest")
     timed = visits.selectExpr(
         "2 * slot + is_guest AS id",
@@ -92,7 +93,7 @@ def _link_slots(slots: DataFrame, vectors: Vectors, echo: Echo) -> DataFrame:
         "norm",
         "transform(terms, term -> concat(period + is_guest, ':', term)) AS terms",
         "units",
-        "0 AS n_private",
+        "if(copies = 1, n_private, 0) AS n_private",
     )
     edges = similar_within(Vectors.store(timed), echo.eps, echo.metric).where("src & dst & 1 = 0")
     ends = "src >> 1, dst >> 1, dst_copies, dst >> 1, src >> 1, src_copies"
