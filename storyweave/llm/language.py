@@ -225,11 +225,16 @@ def _draw_examples(docs: DataFrame, per_language: int, idf: np.ndarray) -> DataF
 def _fit(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
     if not (held := list(batches)):
         return
-    examples = pa.Table.from_batches(held).sort_by("turn")
+    examples = pa.Table.from_batches(held)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    vectors = list(zip(examples["features"].to_numpy(), examples["values"].to_numpy()))
-    is_aside = examples["rank"].to_numpy() % CALIBRATE_ON_EVERY == 0
-    fitted, aside = np.flatnonzero(~is_aside), np.flatnonzero(is_aside)
+    # The vectors stay where they arrived: a worker would keep the memory of any copy.
+    vectors = [
+        (features.values.to_numpy(), values.values.to_numpy())
+        for features, values in zip(examples["features"], examples["values"])
+    ]
+    order = np.argsort(examples["turn"].to_numpy())
+    is_aside = examples["rank"].to_numpy()[order] % CALIBRATE_ON_EVERY == 0
+    fitted, aside = order[~is_aside], order[is_aside]
 
     shape = N_FEATURES, len(languages)
     weights = learner.fit([vectors[i] for i in fitted], labels[fitted], shape)
