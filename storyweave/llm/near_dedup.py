@@ -32,7 +32,7 @@ from storyweave.llm.lsh_forest import Forest, candidate_regions
 from storyweave.llm.sections import partition_count
 from storyweave.llm.shingles import shingle_sets, spanning_links
 from storyweave.llm.sieve import Sieve
-from storyweave.llm.text_batches import limit_batches, text_steps
+from storyweave.llm.text_batches import SMALL_STEP_BYTES, limit_batches, text_steps
 from storyweave.operators.batches import map_groups
 from storyweave.operators.components import connected_components
 from storyweave.operators.skew import lookup
@@ -143,7 +143,8 @@ def _sketch(nearness: Nearness, full: bool) -> Column:
 
     @F.arrow_udf("set_key binary, n_shingles long, values array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_step(texts[step]) for step in text_steps(texts)])
+        parts = text_steps(texts, SMALL_STEP_BYTES)
+        return pa.concat_arrays([of_step(texts[step]) for step in parts])
 
     return sketch("text")
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from storyweave.llm.columns import Carried
-from storyweave.llm.text_batches import limit_batches, text_steps
+from storyweave.llm.text_batches import SMALL_STEP_BYTES, limit_batches, text_steps
 from storyweave.llm.word_ids import WordEncoder, per_worker
 
 SPACE_MARK = "▁"
@@ -60,7 +60,8 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
 
     @F.arrow_udf("piece_ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (of_step(texts[step]) for texts in batches for step in text_steps(texts))
+        for texts in batches:
+            yield from (of_step(texts[step]) for step in text_steps(texts, SMALL_STEP_BYTES))
 
     given = Carried(docs)
     encoded = given.rows.withColumn("encoded", encode(given.text)).select("*", "encoded.*")

@@ -14,6 +14,8 @@ BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 # A task works on about this much text at a time, or on one document if that is longer.
 STEP_BYTES = 2 << 20
+# For work that needs dozens of bytes for each one of text, as a worker does not give those back.
+SMALL_STEP_BYTES = 1 << 20
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -26,6 +28,6 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
-def text_steps(texts: pa.Array) -> Iterator[slice]:
+def text_steps(texts: pa.Array, n_bytes: int = STEP_BYTES) -> Iterator[slice]:
     """Cut a batch into consecutive parts of bounded size."""
-    return steps(pc.binary_length(texts).fill_null(0).to_numpy(), STEP_BYTES)
+    return steps(pc.binary_length(texts).fill_null(0).to_numpy(), n_bytes)
