@@ -53,23 +53,32 @@ def count_signals(docs: DataFrame) -> DataFrame:
         r"regexp_count(text, r'[^\p{L}\x20\x09-\x0D\p{M}]')",
     )
     named = ", ".join(f"bigint({count}) AS {name}" for name, count in zip(COUNTS, counts))
+    hashed = parts.selectExpr("*", f"{_sorted_hashes('words')} AS hashes")
+    windows = hashed.selectExpr("*", f"{_suspect_windows('words', 'hashes')} AS windows")
     # A generator keeps the optimizer from copying the counting into every filter on the results.
-    counted = parts.selectExpr("*", f"{_sorted_windows('words')} AS windows").selectExpr(
-        *given.rows.columns, f"inline(array(struct({named})))"
-    )
+    counted = windows.selectExpr(*given.rows.columns, f"inline(array(struct({named})))")
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return given.restore(counted.selectExpr("*", f"{fails} AS base_failed"), *COUNTS, "base_failed")
 
 
-def _sorted_windows(words: str) -> str:
-    """An array of (hash, run, at) for every run of words, in which equal runs are adjacent.
+def _run(words: str) -> str:
+    return ", ".join(f"{words}[at + {shift}]" for shift in range(WINDOW_WORDS))
 
-    The hash only makes the sort cheap; the runs themselves are compared too.
-    """
-    n_runs = f"greatest(size({words}) - {WINDOW_WORDS - 1}, 0)"
-    later = ", ".join(f"{words}[at + {shift}]" for shift in range(1, WINDOW_WORDS))
-    runs = f"transform(slice({words}, 1, {n_runs}), (word, at) -> concat_ws(' ', word, {later}))"
-    return f"sort_array(transform({runs}, (run, at) -> struct(hash(run) AS hash, run, at)))"
+
+def _sorted_hashes(words: str) -> str:
+    """Each run's hash above its position in one number, which is cheap to sort."""
+    firsts = f"slice({words}, 1, greatest(size({words}) - {WINDOW_WORDS - 1}, 0))"
+    number = f"shiftleft(bigint(hash({_run(words)})), 32) | at"
+    return f"sort_array(transform({firsts}, (word, at) -> {number}))"
+
+
+def _suspect_windows(words: str, hashes: str) -> str:
+    """The sorted (run, at) of the runs that share their hash. Only those are spelt and compared."""
+    beside = (f"(own ^ get({hashes}, i {step})) >> 32 = 0" for step in ("- 1", "+ 1"))
+    suspects = f"filter({hashes}, (own, i) -> {' OR '.join(beside)})"
+    places = f"transform({suspects}, own -> int(own & {2**32 - 1}))"
+    window = f"struct(concat_ws(' ', {_run(words)}) AS run, at)"
+    return f"sort_array(transform({places}, at -> {window}))"
 
 
 def _words_in_repeats(windows: str) -> str:

@@ -55,6 +55,8 @@ def test_counts_are_those_of_plain_python(spark):
         *(f"{prose(25, 1)} {prose(n, 2)} {prose(25, 1)}" for n in (49, 50)),
         *(prose(n, 3) for n in (49, 50)),
         f"{prose(60_000, 4)} {prose(20_000, 4)}",
+        # So many runs include different ones with the same hash.
+        prose(300_000, 5),
     ]
     counted = count_signals(docs_of(spark, enumerate(texts)))
     assert "Python" not in plan_of(counted)
