@@ -8,6 +8,7 @@ document and the seed, so no source is ever gathered, and a retried task draws t
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storyweave.llm.columns import Carried
 from storyweave.llm.sections import partition_count
+from storyweave.llm.sieve import Sieve
 from storyweave.operators.skew import lookup
 from storyweave.session import rows_per_task
 from storyweave.sources.scratch import measure
@@ -70,9 +72,10 @@ def mix_sources(
 
     `annotate` adds `rate`, `n_copies`, `copy` (from 0) and `shuffle_key`, by which the rows are
     ordered within and across partitions. The draw is seeded by doc_id, source and text, any of
-    which may be null; repeated rows therefore draw the same count, each for itself. An empty table,
-    or weights that name none of its sources, give no rows. Texts of any length are copied whole,
-    and so are all other columns, unless an added one has the same name.
+    which may be null. Repeated rows therefore draw the same count, each for itself, but all their
+    copies get places of their own. An empty table, or weights that name none of its sources, give
+    no rows. Texts of any length are copied whole, and so are all other columns, unless an added one
+    has the same name.
     """
     given = Carried(docs)
     laws, planned = measure(
@@ -86,27 +89,55 @@ def mix_sources(
     )
     n_partitions = partition_count(docs.sparkSession, planned["n_rows"], planned["n_bytes"])
     draw = F.xxhash64(F.lit(seed), given["doc_id"], given["source"], given.text)
-    rows = given.rows.select("*", _joinable(given["source"]), draw.alias("draw"))
+    lot = F.xxhash64(F.lit(seed), _whole_row(given.rows))
+    folded, most_repeats = _fold_repeats(given)
+    rows = folded.select("*", _joinable(given["source"]), draw.alias("draw"), lot.alias("lot"))
     if planned["entries"] <= rows_per_task(docs.sparkSession):
         rows = rows.join(F.broadcast(laws), "origin")
     else:
-        rows = lookup(rows, laws, ["origin"], spread_by="draw", heaviest=planned["largest"])
+        rows = lookup(rows, laws, ["origin"], spread_by="lot", heaviest=planned["largest"])
 
     inverse = f"fewest + size(filter(cdf, below -> below <= {_uniform('draw')})) AS n_copies"
-    counted = rows.selectExpr(*given.rows.columns, "draw", "rate", inverse).where("n_copies > 0")
-    runs = counted.selectExpr("*", f"explode(sequence(0, n_copies - 1, {COPIES_PER_RUN})) AS run")
-    if planned["most_copies"] > COPIES_PER_RUN:
-        further = runs.where("run > 0").repartition(n_partitions, "draw", "run")
+    counted = rows.selectExpr(*folded.columns, "lot", "rate", inverse).where("n_copies > 0")
+    last = "n_repeats * n_copies - 1"
+    runs = counted.selectExpr("*", f"explode(sequence(0, {last}, {COPIES_PER_RUN})) AS run")
+    if most_repeats * planned["most_copies"] > COPIES_PER_RUN:
+        further = runs.where("run > 0").repartition(n_partitions, "lot", "run")
         runs = runs.where("run = 0").union(further)
-    last = f"least(run + {COPIES_PER_RUN}, n_copies) - 1"
-    copies = runs.selectExpr("*", f"explode(sequence(run, {last})) AS copy")
-    keyed = copies.selectExpr("*", f"{_uniform('xxhash64(draw, copy)')} AS shuffle_key")
+    numbers = f"explode(sequence(run, least(run + {COPIES_PER_RUN - 1}, {last}))) AS number"
+    keyed = runs.selectExpr("*", numbers).selectExpr(
+        "*", "number % n_copies AS copy", f"{_uniform('xxhash64(lot, number)')} AS shuffle_key"
+    )
     # The keys are uniform, so equal ranges of them balance without a sampling pass.
     dealt = keyed.repartitionById(n_partitions, (F.col("shuffle_key") * n_partitions).cast("int"))
     added = ("rate", "n_copies", "copy", "shuffle_key") if annotate else ()
     return given.restore(dealt.sortWithinPartitions("shuffle_key"), *added)
 
 
+def _fold_repeats(given: Carried) -> tuple[DataFrame, int]:
+    """The distinct rows with their `n_repeats`, and an upper bound of that number.
+
+    Repeats are looked for by doc_id alone, so only the texts of rows that share one are shuffled.
+    """
+    rows, names = given.rows.withColumn("id", given["doc_id"]), given.rows.columns
+    ids, seen = measure(
+        rows.groupBy("id").count().where("count > 1"), "repeated-ids", most="max(count)"
+    )
+    if not seen["most"]:
+        return rows.selectExpr(*names, "1L AS n_repeats"), 1
+    marked = Sieve(ids, ["id"]).mark(rows, "may_repeat")
+    single = marked.where("NOT may_repeat").selectExpr(*names, "1L AS n_repeats")
+    equal = marked.where("may_repeat").groupBy(_whole_row(given.rows).alias("whole"))
+    folded = equal.agg(F.first(F.struct(*names)).alias("row"), F.count("*").alias("n_repeats"))
+    return single.union(folded.select("row.*", "n_repeats")), seen["most"]
+
+
+def _whole_row(rows: DataFrame) -> Column:
+    """All columns as one. Maps and variants can be hashed and compared only as JSON."""
+    needs_json = re.compile("map<|variant").search
+    return F.struct(*(F.to_json(name) if needs_json(kind) else name for name, kind in rows.dtypes))
+
+
 def _weight_of_source(weights: Weights) -> Column:
     named = [(name, float(weight)) for name, weight in weights.items() if name is not None]
     weight = F.when(F.col("source").isNull(), float(weights.get(None, 0)))

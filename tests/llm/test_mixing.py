@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import struct
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -15,6 +16,18 @@ SCHEMA = "doc_id bigint, text string, source string"
 CORPUS = [(i, "nine long", ("web", "web", "web", "books", None)[i % 5]) for i in range(10_000)]
 
 
+def plain_count(doc_id: int, text: str, source: str | None, rate: float, seed: int = 0) -> int:
+    # Spark hashes the values in turn, each with the hash so far as its seed.
+    hashed = 42
+    strings = (value.encode() for value in (source, text) if value is not None)
+    for value in (struct.pack("<i", seed), struct.pack("<q", doc_id), *strings):
+        hashed = xxhash.xxh64_intdigest(value, hashed)
+    left, count = (hashed >> 11) / 2**53, 0
+    while (left := left - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
+        count += 1
+    return count
+
+
 def test_rates_turn_sizes_into_target_shares(spark):
     docs = docs_of(spark, CORPUS, SCHEMA)
     assert_same_rows(
@@ -66,6 +79,29 @@ def test_repeated_rows_each_get_their_copies(spark):
     assert len(found) == 2 * found[0].n_copies
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+@pytest.mark.parametrize("n_links", [1, 3000])
+def test_a_third_of_the_rows_with_one_id_is_shuffled_like_the_rest(spark, doc_id, n_links):
+    crowd = [(doc_id, "nine long", "web", n % n_links) for n in range(3000)]
+    others = [(i, "nine long", "web", 0) for i in range(6000)]
+    docs = docs_of(spark, crowd + others, f"{SCHEMA}, link int").selectExpr(
+        "* EXCEPT (link)", "map('link', link) AS tags", "parse_json('[1]') AS n_repeats"
+    )
+    with as_if_large(spark, 4000):
+        mixed = mix_sources(docs, epochs=4).selectExpr(
+            "doc_id", "tags.link", "copy", "n_copies", "spark_partition_id() AS task"
+        )
+        found = mixed.collect()
+    (n_copies,) = {row.n_copies for row in found if row.doc_id == doc_id}
+    copies = Counter((row.link, row.copy) for row in found if row.doc_id == doc_id)
+    assert copies == Counter((link, copy) for *_, link in crowd for copy in range(n_copies))
+
+    loads = Counter(row.task for row in found)
+    assert len(loads) > 2 and max(loads.values()) < 1.2 * len(found) / len(loads)
+    adjacent = sum(one.doc_id == other.doc_id == doc_id for one, other in pairwise(found))
+    assert adjacent == pytest.approx(copies.total() ** 2 / len(found), rel=0.15)
+
+
 def test_weights_must_name_a_source_and_be_usable(spark):
     docs = docs_of(spark, CORPUS[:10], SCHEMA)
     assert mix_sources(docs, {"absent": 1}).isEmpty()
@@ -75,22 +111,11 @@ def test_weights_must_name_a_source_and_be_usable(spark):
 
 
 def test_every_count_is_the_inverse_of_the_poisson_law_at_its_hash(spark):
-    def plain_count(doc_id: int, text: str, source: str | None, rate: float) -> int:
-        # Spark hashes the values in turn, each with the hash so far as its seed.
-        hashed = 42
-        strings = (value.encode() for value in (source, text) if value is not None)
-        for value in (struct.pack("<i", 7), struct.pack("<q", doc_id), *strings):
-            hashed = xxhash.xxh64_intdigest(value, hashed)
-        left, count = (hashed >> 11) / 2**53, 0
-        while (left := left - math.exp(-rate) * rate**count / math.factorial(count)) >= 0:
-            count += 1
-        return count
-
     rates = {"web": 0.5, "books": 0, None: 3.5}
     expected = [
         (doc_id, copy)
         for doc_id, text, source in CORPUS
-        for copy in range(plain_count(doc_id, text, source, rates[source]))
+        for copy in range(plain_count(doc_id, text, source, rates[source], seed=7))
     ]
     mixed = mix_sources(docs_of(spark, CORPUS, SCHEMA), {"web": 3, None: 7}, seed=7)
     assert_same_rows(mixed.select("doc_id", "copy"), expected)
