@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyweave.operators.clustering import EXPANSIONS, ONE_HOP, Parameters
+from storyweave.operators.clustering import EXPANSIONS, ONE_HOP, TRANSITIVE, Parameters
 from storyweave.operators.posts import DEFAULT_LANGUAGE
 from storyweave.operators.scoring import METRICS
 from storyweave.plans import (
@@ -35,6 +35,7 @@ from storyweave.streaming.archive import FeedIngest
 from storyweave.streaming.collector import Collector, QuotaCollector
 from storyweave.streaming.feed_clusters import FeedClusters
 from storyweave.streaming.ledger import DEFAULT_QUOTA
+from storyweave.streaming.story_events import StoryEvents
 
 log = logging.getLogger(__name__)
 
@@ -102,8 +103,12 @@ def _ingest_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep clusters of raw messages current under edits and deletions; see <output>/result."""
-    job = FeedClusters.weighed_by(corpus_lines(spark, args.data), args.output)
+    job = (StoryEvents if args.events else FeedClusters).weighed_by(
+        corpus_lines(spark, args.data), args.output, eps=args.eps, min_pts=args.min_pts
+    )
     publish(job.run(_stream(spark, args, "post_feed"), args.every), f"{args.output}/result")
+    if args.events:
+        publish(job.events(), f"{args.output}/events")
 
 
 def _collect_and_cluster(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,7 +131,7 @@ def _utc_hour(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    files, tables, stream, live, clustering = (
+    files, tables, stream, live, density = (
         argparse.ArgumentParser(add_help=False) for _ in range(5)
     )
     files.add_argument("--input", required=True, help="glob of text files and folders")
@@ -135,12 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     live.add_argument("--every", help='keep running, with a micro-batch every e.g. "2 seconds"')
-    clustering.add_argument(
+    density.add_argument(
         "--eps", type=float, default=ONE_HOP.eps, help="neighbours score above this"
     )
-    clustering.add_argument(
+    density.add_argument(
         "--min-pts", type=int, default=ONE_HOP.min_pts, help="smallest core neighbourhood"
     )
+    clustering = argparse.ArgumentParser(add_help=False, parents=[density])
     clustering.add_argument("--metric", default=ONE_HOP.metric, choices=METRICS)
     clustering.add_argument("--expansion", default=ONE_HOP.expansion, choices=EXPANSIONS)
 
@@ -170,7 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     collect.add_argument("--no-quota", action="store_true", help="store the whole stream")
     job("ingest-feed", _ingest_feed, stream, live)
-    job("follow-feed", _follow_feed, stream, live, tables)
+    follow = job("follow-feed", _follow_feed, stream, live, tables, density)
+    follow.set_defaults(metric=TRANSITIVE.metric, expansion=TRANSITIVE.expansion)
+    follow.add_argument(
+        "--events", action="store_true", help="also log births, merges and splits: <output>/events"
+    )
     job("collect-and-cluster", _collect_and_cluster, stream, clustering)
     job("query", _query, tables).add_argument(
         "name", choices=named_queries(), metavar="name", help="%(choices)s"

@@ -14,6 +14,7 @@ if that proof fails, or the component loses the node that labels or names it, is
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,26 @@ SEARCH_HOPS = 2
 _ROW = ("id", "label", "name")
 
 
+class Regrouping(NamedTuple):
+    """The components that a step touched, as they were `before` (by label) and are `after`.
+
+    Those after it are known by `merged` and consist of `units`: the free ones among the changed
+    `nodes`, and what is left of each earlier component.
+    """
+
+    before: DataFrame
+    after: DataFrame
+    units: DataFrame
+    nodes: DataFrame
+
+    def shared_nodes(self) -> DataFrame:
+        """(label, merged, n_shared) for the earlier and later components with common nodes."""
+        rests = self.units.where("is_rest").selectExpr("unit AS label", "merged", "size")
+        freed = self.nodes.where("is_free AND label IS NOT NULL").selectExpr("id AS unit", "label")
+        parts = rests.union(self.units.join(freed, "unit").select(rests.columns))
+        return parts.groupBy("label", "merged").agg(F.expr("sum(size) AS n_shared"))
+
+
 class LiveComponents:
     """The components among some of the nodes of the journal's table `arcs` (id, other).
 
@@ -54,7 +75,7 @@ class LiveComponents:
         nodes = self._journal.read("labels").select("id", "label")
         return lookup(nodes, components, ["label"], spread_by="id", **skew).select("id", "name")
 
-    def update(self, step: Step, changes: DataFrame) -> None:
+    def update(self, step: Step, changes: DataFrame) -> Regrouping:
         """Add, rename or remove the nodes in `changes` (id, new_name); a null name removes one.
 
         The step must have written `arcs` already.
@@ -82,6 +103,7 @@ class LiveComponents:
         winners = after.selectExpr("merged", "label AS winner")
         placed = lookup(units, winners, ["merged"], spread_by="unit", heaviest=n_units)
         self._relabel(step, nodes, placed)
+        return Regrouping(before, after, units, nodes)
 
     def _freed(self, changed: DataFrame) -> DataFrame:
         """The stored rows of the nodes that can no longer be trusted to belong to their label."""

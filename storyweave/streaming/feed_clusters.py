@@ -42,7 +42,7 @@ from storyweave.operators.weighting import Vocabulary
 from storyweave.sources.journal import Step, Table, signed
 from storyweave.sources.scratch import materialize, materialize_counted, measure
 from storyweave.streaming.archive import deciding_message
-from storyweave.streaming.connectivity import SMALL_COMPONENT, LiveComponents
+from storyweave.streaming.connectivity import SMALL_COMPONENT, LiveComponents, Regrouping
 from storyweave.streaming.job import StreamJob
 from storyweave.streaming.routing import POSTINGS, FrozenIndex, stored_candidates
 
@@ -54,7 +54,7 @@ class FeedClusters(StreamJob):
 
     A post counts in its version of the highest offset, if that is an original in `lang` and no
     deletion notice ever names it. The order in which messages are read does not matter, and broken
-    ones are passed over. `weights` gives the vocabulary; a job must resume with the same settings.
+    ones are passed over. `weights` gives the vocabulary. To resume with other settings is an error.
     """
 
     tables = {
@@ -89,6 +89,7 @@ class FeedClusters(StreamJob):
         check_threshold(eps)
         check_min_pts(min_pts)
         super().__init__(spark, folder)
+        self.pin(eps=eps, min_pts=min_pts, lang=lang)
         self.weights, self.eps, self.lang = weights, eps, lang
         self._is_core = f"n_neighbors >= {min_pts}"
         self._components = LiveComponents(self.journal, small_component)
@@ -116,10 +117,14 @@ class FeedClusters(StreamJob):
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
+        self.regroup(batch, step)
+
+    def regroup(self, batch: DataFrame, step: Step) -> Regrouping:
+        """Write the changes of a micro-batch, and return what they did to the clusters."""
         moves, born = self._place_posts(step, self._news(batch))
         changed = self._count_copies(step, moves)
         new_arcs = self._link(step, born, changed.where("copies = 0")).where("sign > 0")
-        self._components.update(step, self._count_neighbors(step, changed, new_arcs))
+        return self._components.update(step, self._count_neighbors(step, changed, new_arcs))
 
     def _news(self, batch: DataFrame) -> DataFrame:
         """The messages that overrule what is stored about their post, with its `old_node`."""

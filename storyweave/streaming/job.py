@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storyweave.sources.journal import Journal, Step, Table
 from storyweave.sources.scratch import scratch_scope
+from storyweave.sources.tables import publish
 
 
 def triggered(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
@@ -31,6 +34,20 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
         self.journal = Journal(spark, folder, self.tables)
 
+    def pin(self, **settings: float | str) -> None:
+        """Record the `settings` that the state depends on, or refuse state built with others."""
+        path, wanted = f"{self.folder}/settings", {"job": type(self).__name__} | settings
+        stored = {}
+        if self.journal.files.exists(path):
+            stored = json.loads(self.spark.read.schema("json string").parquet(path).first().json)
+        if stored == wanted:
+            return
+        if stored and self.journal.n_steps:
+            others = (f"{name}={was!r}" for name, was in stored.items() if was != wanted.get(name))
+            raise ValueError(f"the state in {self.folder} was built with {', '.join(others)}")
+        row = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(wanted)).alias("json"))
+        publish(row, path)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs inside the streaming plan."""
         return stream
