@@ -16,10 +16,12 @@ SCHEMA = "doc_id bigint, text string, source string"
 CORPUS = [(i, "nine long", ("web", "web", "web", "books", None)[i % 5]) for i in range(10_000)]
 
 
-def plain_count(doc_id: int, text: str, source: str | None, rate: float, seed: int = 0) -> int:
+def plain_count(
+    doc_id: int, text: str | None, source: str | None, rate: float, seed: int = 0
+) -> int:
     # Spark hashes the values in turn, each with the hash so far as its seed.
     hashed = 42
-    strings = (value.encode() for value in (source, text) if value is not None)
+    strings = (value.encode() for value in (source, text or "") if value is not None)
     for value in (struct.pack("<i", seed), struct.pack("<q", doc_id), *strings):
         hashed = xxhash.xxh64_intdigest(value, hashed)
     left, count = (hashed >> 11) / 2**53, 0
