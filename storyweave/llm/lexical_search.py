@@ -2,8 +2,8 @@
 
 The items are taken in blocks of bounded size, and every block meets all documents:
 
-1. One pass over the texts stores their lengths and the counts of the block's terms. Spark sums the
-   corpus statistics from that table.
+1. One pass over the texts stores their lengths and the counts of the terms of many blocks. Spark
+   sums the corpus statistics from that table, and each of those blocks reads only that.
 2. Each task arranges its documents in trees and searches them against the tree of the items (see
    `dual_tree`). It sends on at most k hits per item, so no document is ever shuffled.
 3. That happens in two waves. The k-th scores of a small first wave are scores to beat for all tasks
@@ -12,9 +12,11 @@ The items are taken in blocks of bounded size, and every block meets all documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,8 @@ TERM_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(25
 
 # A block of items has this fraction of `rowsPerTask` as terms, and at most one item more.
 BLOCKS_PER_TASK = 64
+# So many blocks share one pass over the texts.
+BLOCKS_PER_PASS = 16
 # The documents of one tree, times the terms of the block.
 TREE_CELLS = 1 << 23
 FIRST_WAVE_ONE_IN = 16
@@ -67,6 +71,14 @@ class Bm25:
         return f"{self.k1_tenths} * ({100 - self.b_percent} + {relative})"
 
 
+class _Counted(NamedTuple):
+    """Stored `docs` (doc_id, length, terms, counts, damping); terms are places in `vocabulary`."""
+
+    docs: DataFrame
+    vocabulary: pa.Array
+    weights: np.ndarray
+
+
 def search_documents(
     docs: DataFrame, items: DataFrame, k: int = 10, bm25: Bm25 = Bm25()
 ) -> DataFrame:
@@ -84,7 +96,10 @@ def search_documents(
     given = Carried(docs)
     texts = given.rows.select(given["doc_id"].cast("long").alias("doc_id"), given.text)
     nothing = empty_table(docs.sparkSession, "item_id: long, rank: int, doc_id: long, score: long")
-    found = (_search_block(texts, block, k, bm25) for block in _item_blocks(items))
+    found = []
+    for blocks in batched(_item_blocks(items), BLOCKS_PER_PASS):
+        counted = _count(texts, blocks, bm25)
+        found += [_search_block(counted, block, k) for block in blocks]
     return reduce(DataFrame.union, found, nothing)
 
 
@@ -108,24 +123,31 @@ def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:
     return filter(len, (each.toArrow() for each in fetched))
 
 
-def _search_block(texts: DataFrame, block: pa.Table, k: int, bm25: Bm25) -> DataFrame:
-    lists = block["terms"].combine_chunks()
-    encoded = lists.flatten().dictionary_encode()
+def _count(texts: DataFrame, blocks: Sequence[pa.Table], bm25: Bm25) -> _Counted:
+    vocabulary = pc.unique(pc.list_flatten(pa.concat_tables(blocks)["terms"]))
     counts, corpus = measure(
         texts.mapInArrow(
-            partial(_count_terms, vocabulary=encoded.dictionary),
+            partial(_count_terms, vocabulary=vocabulary),
             "doc_id long, length long, terms array<int>, counts array<int>",
         ),
         "term-counts",
         n_docs="count_if(length > 0)",
         n_terms="greatest(sum(length), 1)",
     )
-    weights = _term_weights(counts, corpus["n_docs"], len(encoded.dictionary))
-    terms = encoded.indices.to_numpy()
+    docs = counts.where("size(terms) > 0").withColumn("damping", F.expr(bm25.damping(**corpus)))
+    return _Counted(docs, vocabulary, _term_weights(counts, corpus["n_docs"], len(vocabulary)))
+
+
+def _search_block(counted: _Counted, block: pa.Table, k: int) -> DataFrame:
+    lists = block["terms"].combine_chunks()
+    asked, terms = np.unique(pc.index_in(lists.flatten(), counted.vocabulary), return_inverse=True)
+    docs, weights = counted.docs, counted.weights[asked]
+    numbers = np.full(len(counted.vocabulary), -1, np.int32)
+    numbers[asked] = np.arange(len(asked))
     vectors = Level(pc.list_parent_indices(lists).to_numpy(), terms, weights[terms], len(block))
-    search = partial(_search_task, items=Tree(vectors, np.ones(len(weights))), weights=weights, k=k)
+    items = Tree(vectors, np.ones(len(weights)))
+    search = partial(_search_task, items=items, numbers=numbers, weights=weights, k=k)
 
-    docs = counts.where("size(terms) > 0").withColumn("damping", F.expr(bm25.damping(**corpus)))
     is_early = F.pmod(F.xxhash64("doc_id", "length"), FIRST_WAVE_ONE_IN) == 0
     floors = np.zeros(len(block), np.int64)
     early = docs.where(is_early).mapInArrow(partial(search, floors=floors.copy()), _HITS)
@@ -136,7 +158,7 @@ def _search_block(texts: DataFrame, block: pa.Table, k: int, bm25: Bm25) -> Data
 
     names = pa.table({"item": np.arange(len(block)), "item_id": block["item_id"]})
     hits = _best(early.drop("rank").union(late), k)
-    named = hits.join(F.broadcast(texts.sparkSession.createDataFrame(names)), "item")
+    named = hits.join(F.broadcast(docs.sparkSession.createDataFrame(names)), "item")
     return materialize(named.select("item_id", "rank", "doc_id", "score"), "hits")
 
 
@@ -178,18 +200,33 @@ def _spaced(texts: pa.Array) -> pa.Array:
 
 
 def _search_task(
-    batches: Iterator[pa.RecordBatch], items: Tree, weights: np.ndarray, k: int, floors: np.ndarray
+    batches: Iterator[pa.RecordBatch],
+    items: Tree,
+    numbers: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    floors: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
+    """`numbers` gives each counted term's number in the tree of the `items`, or -1."""
     search = TopSearch(items, len(weights), k, floors)
     per_tree = max(TREE_CELLS // len(weights), 1)
     for batch in batches:
         for first in range(0, len(batch), per_tree):
-            docs = batch[first : first + per_tree]
-            owners = pc.list_parent_indices(docs["terms"]).to_numpy()
-            counts = docs["counts"].flatten().to_numpy().astype(np.int64)
-            impacts = 10**9 * counts // (1000 * counts + docs["damping"].to_numpy()[owners])
-            vectors = Level(owners, docs["terms"].flatten().to_numpy(), impacts, len(docs))
-            no_id = docs["doc_id"].is_null().to_numpy(zero_copy_only=False)
-            ids = np.ma.array(docs["doc_id"].fill_null(0).to_numpy(), mask=no_id)
-            search.visit(Tree(vectors, weights), ids)
+            vectors, ids = _impacts(batch[first : first + per_tree], numbers)
+            if vectors.size:
+                search.visit(Tree(vectors, weights), ids)
     yield pa.record_batch([pa.array(each) for each in search.hits()], ["item", "doc_id", "score"])
+
+
+def _impacts(docs: pa.RecordBatch, numbers: np.ndarray) -> tuple[Level, np.ma.MaskedArray]:
+    """The vectors and ids of those `docs` that have a numbered term."""
+    terms = numbers[docs["terms"].flatten().to_numpy()]
+    is_asked = terms >= 0
+    owners = pc.list_parent_indices(docs["terms"]).to_numpy()[is_asked]
+    counts = docs["counts"].flatten().to_numpy()[is_asked].astype(np.int64)
+    impacts = 10**9 * counts // (1000 * counts + docs["damping"].to_numpy()[owners])
+    is_first = np.diff(owners, prepend=-1) > 0
+    ids = docs["doc_id"].take(owners[is_first])
+    vectors = Level(np.cumsum(is_first) - 1, terms[is_asked], impacts, len(ids))
+    no_id = ids.is_null().to_numpy(zero_copy_only=False)
+    return vectors, np.ma.array(ids.fill_null(0).to_numpy(), mask=no_id)

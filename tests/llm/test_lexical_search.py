@@ -6,11 +6,13 @@ import math
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from storyweave.llm import lexical_search
 from storyweave.llm.dual_tree import Level, TopSearch, Tree
 from storyweave.llm.lexical_search import Bm25, search_documents
 from tests.llm.samples import ODD_TEXTS, ascii_lower, docs_of, words
@@ -112,6 +114,19 @@ def test_several_blocks_of_items_and_other_parameters(spark):
         assert_same_rows(found, every_pair(docs, items, 2, k1=12, b=75))
 
 
+def test_blocks_share_a_pass_over_the_texts(spark, monkeypatch):
+    # Each item fills a block. One finds nothing, and most documents concern only one block.
+    asked = ["red green", "green blue", "never said", "blue black", "white red"]
+    docs = [*enumerate(["red", "green green", "blue sky", "black", "white red", "grey", None] * 3)]
+    count = Mock(wraps=lexical_search._count)
+    monkeypatch.setattr(lexical_search, "_count", count)
+    monkeypatch.setattr(lexical_search, "BLOCKS_PER_PASS", 4)
+    with as_if_large(spark, 2 * lexical_search.BLOCKS_PER_TASK):
+        found = search_documents(docs_of(spark, docs), frame(spark, ITEMS, enumerate(asked)), 4)
+        assert_same_rows(found, every_pair(docs, [*enumerate(asked)], 4))
+    assert [len(call.args[1]) for call in count.call_args_list] == [4, 1]
+
+
 def test_no_items_find_nothing(spark):
     found = search_documents(docs_of(spark, [(1, "some text")]), frame(spark, ITEMS, []))
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()
