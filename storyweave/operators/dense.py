@@ -26,6 +26,9 @@ from storyweave.sources.scratch import materialize, materialize_counted
 BUCKET_SIZE = 400
 MISS_RATE = 0.005
 
+# Every task gets all pivots. They have at most this many values for each of `rowsPerTask`: 256 MB.
+PIVOT_VALUES_PER_ROW = 8
+
 # Added to an angle, since arccos magnifies rounding errors near 1.
 ANGLE_MARGIN = 1e-6
 
@@ -88,7 +91,7 @@ def fold_vectors(vectors: DataFrame) -> Copies:
 def pivot_count(n_vectors: int, task_rows: int) -> int:
     """Enough pivots for cells that fit a task, but no more than a cell has vectors.
 
-    Every task gets them all. For 100 TB of vectors of 32 values, that is 160 MB.
+    For 100 TB of vectors of 32 values, that is 160 MB.
     """
     return min(n_vectors // (2 * math.isqrt(task_rows)), math.isqrt(n_vectors))
 
@@ -102,13 +105,10 @@ def cosine_graph(copies: Copies, eps: float) -> Graph:
     the share of pairs compared, as vectors cluster and as pivots get more.
     """
     check_threshold(eps)
-    spark = copies.groups.sparkSession
-    to_fit = pivot_count(copies.n_groups, rows_per_task(spark))
-    n_pivots = max(to_fit, 2 * spark.sparkContext.defaultParallelism)
-    sample = _directed(copies).orderBy(F.expr("xxhash64(id)")).limit(n_pivots).toArrow()
+    sample = _draw_pivots(copies)
     pivots = {units.shape[1]: units for _, units in _by_length(sample)}
     place = partial(_near_cells, pivots=pivots, eps=eps)
-    return _graph(copies, _compare_in_cells(copies, place, n_pivots, eps))
+    return _graph(copies, _compare_in_cells(copies, place, max(len(sample), 1), eps))
 
 
 def approximate_cosine_graph(copies: Copies, eps: float) -> Graph:
@@ -129,6 +129,22 @@ def _directed(copies: Copies) -> DataFrame:
     return copies.groups.where("size(content) > 0")
 
 
+def _draw_pivots(copies: Copies) -> pa.Table:
+    """Vectors drawn by hash, fewer than wanted if they are so long that they would not fit a task.
+
+    Any pivots give the same pairs; cells that grow too large are tiled.
+    """
+    spark, vectors = copies.groups.sparkSession, _directed(copies)
+    to_fit = pivot_count(copies.n_groups, rows_per_task(spark))
+    wanted = max(to_fit, 2 * spark.sparkContext.defaultParallelism)
+    room = PIVOT_VALUES_PER_ROW * rows_per_task(spark)
+    # At least half of the vectors are no longer than twice the mean.
+    usual = vectors.selectExpr("least(max(size(content)), ceil(2 * avg(size(content))))").first()[0]
+    n_pivots = max(min(wanted, room // (usual or 1)), 1)
+    short = vectors.where(f"size(content) <= {room // n_pivots}")
+    return short.orderBy(F.expr("xxhash64(id)")).limit(n_pivots).toArrow()
+
+
 def _graph(copies: Copies, edges: DataFrame) -> Graph:
     return Graph(_directed(copies).select("id", "copies"), *materialize_counted(edges, "edges"))
 

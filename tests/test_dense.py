@@ -85,6 +85,18 @@ def test_the_exact_join_finds_every_pair(spark, eps, rows_per_task):
         )
 
 
+@pytest.mark.parametrize("length, n_pivots", [(300, 2), (900, 0)])
+def test_long_vectors_get_only_the_pivots_that_fit_a_task(spark, length, n_pivots):
+    rng = np.random.default_rng(0)
+    near = np.repeat(rng.normal(size=(10, length)), 4, axis=0) + rng.normal(0, 0.3, (40, length))
+    vectors = dict(enumerate(near.tolist()))
+    with as_if_large(spark, 800 // dense.PIVOT_VALUES_PER_ROW):
+        copies = dense.fold_vectors(frame(spark, "dense_vectors", vectors.items()))
+        assert len(dense._draw_pivots(copies)) == n_pivots
+        found = found_pairs(spark, vectors, dense.cosine_graph, 0.9)
+    assert_same_rows(found, true_pairs(vectors, 0.9))
+
+
 def test_the_approximate_join_finds_nearly_every_pair(spark, monkeypatch):
     monkeypatch.setattr(dense, "BUCKET_SIZE", 10)
     vectors = sample_vectors(80)
