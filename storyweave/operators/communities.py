@@ -51,17 +51,23 @@ def node_strengths(graph: Graph) -> DataFrame:
     return by_node.agg(F.expr("sum(score * other_copies) AS strength"))
 
 
-def find_communities(graph: Graph) -> DataFrame:
+def find_communities(graph: Graph, resolution: float = 1.0) -> DataFrame:
     """(id, strength, community_id, size) for the nodes of a `similarity_graph` that have edges.
 
     Every community is connected by its own edges, is named by its smallest id, and has `size`
     documents. Copies always stay together.
+
+    Two groups merge if the weight between them exceeds `resolution` times what chance would put
+    there. Chance puts ever less as a corpus grows, until one stray link is enough. To divide a
+    corpus as finely as one of a tenth its weight, take ten times the resolution.
     """
+    if not 0 < resolution < math.inf:
+        raise ValueError(f"the resolution must be positive and finite, not {resolution}")
     nodes, seen = measure(
         node_strengths(graph), "strengths", n="count(*)", total="sum(strength * copies)"
     )
     scale = 2.0 ** min(SCORE_BITS, TOTAL_BITS - round(math.log2(seen["total"] or 1)))
-    found = _divide(_first_level(graph, scale), depth=0)
+    found = _divide(_first_level(graph, scale, resolution), depth=0)
     placed = materialize(nodes.join(found, "id"), "communities")
     names = placed.groupBy("community").agg(
         F.expr("min(id) AS community_id"), F.expr("sum(copies) AS size")
@@ -75,6 +81,7 @@ class Level:
     """Stored `arcs` (component, id, other, weight, start): each edge both ways, and loops.
 
     A loop weighs twice the edges inside its node, and `start` is the community that `id` begins in.
+    `total` is the weight of all arcs of the whole graph, divided by the resolution.
     """
 
     arcs: DataFrame
@@ -89,7 +96,7 @@ class Level:
         return with_ends(links, self.n_arcs, nodes)
 
 
-def _first_level(graph: Graph, scale: float) -> Level:
+def _first_level(graph: Graph, scale: float, resolution: float) -> Level:
     links = graph.edges.selectExpr("0 AS layer", "src", "dst")
     components = connected_components(links, graph.n_edges).drop("layer")
     skew = {"spread_by": "other", "heaviest": graph.n_edges}
@@ -101,7 +108,7 @@ def _first_level(graph: Graph, scale: float) -> Level:
         "id AS start",
     )
     arcs, seen = measure(arcs, "arcs", n_arcs="count(*)", total="greatest(sum(weight), 1)")
-    return Level(arcs, **seen)
+    return Level(arcs, seen["n_arcs"], math.ceil(seen["total"] / resolution))
 
 
 def _divide(level: Level, depth: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from storyweave.operators import communities
-from storyweave.operators.graph import Graph
+from storyweave.operators.graph import Graph, link_graph
 from storyweave.operators.modularity import divide_components
 from storyweave.plans import neighbors_sql, stories
 from tests import brute_force
@@ -92,6 +93,21 @@ def test_a_corpus_without_edges(spark, tmp_path):
     assert rows(stories.story_communities(spark, folder)) == [(n, 0.0, None, None) for n in (1, 2)]
 
 
+def test_a_higher_resolution_parts_the_stories_that_a_large_corpus_merges(spark):
+    firsts = range(0, 300, 5)
+    links = [pair for first in firsts for pair in combinations(range(first, first + 5), 2)]
+    graph = link_graph(frame(spark, "graph_links", links + [(n, (n + 6) % 300) for n in firsts]))
+    graph = replace(graph, edges=graph.edges.selectExpr("*", "1D AS score"))
+    coarse, fine = (
+        dict(rows(communities.find_communities(graph, resolution).select("id", "community_id")))
+        for resolution in (1, 4)
+    )
+    assert len(set(coarse.values())) < 0.6 * len(firsts)
+    assert fine == {n: n - n % 5 for n in range(300)}
+    with pytest.raises(ValueError, match="resolution"):
+        communities.find_communities(graph, 0)
+
+
 def test_a_giant_component_is_never_put_into_one_task(spark, monkeypatch):
     links, room, sizes = chained_groups(12, seed=3), 300, []
     assert 2 * len(links) > 2.5 * room
