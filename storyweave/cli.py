@@ -35,6 +35,7 @@ from storyweave.streaming.archive import FeedIngest
 from storyweave.streaming.collector import Collector, QuotaCollector
 from storyweave.streaming.feed_clusters import FeedClusters
 from storyweave.streaming.ledger import DEFAULT_QUOTA
+from storyweave.streaming.recent_clusters import RecentClusters
 from storyweave.streaming.story_events import StoryEvents
 
 log = logging.getLogger(__name__)
@@ -103,9 +104,11 @@ def _ingest_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep clusters of raw messages current under edits and deletions; see <output>/result."""
-    job = (StoryEvents if args.events else FeedClusters).weighed_by(
-        corpus_lines(spark, args.data), args.output, eps=args.eps, min_pts=args.min_pts
-    )
+    kind = StoryEvents if args.events else FeedClusters
+    settings = {"eps": args.eps, "min_pts": args.min_pts}
+    if args.window_seconds is not None:
+        kind, settings["window_seconds"] = RecentClusters, args.window_seconds
+    job = kind.weighed_by(corpus_lines(spark, args.data), args.output, **settings)
     publish(job.run(_stream(spark, args, "post_feed"), args.every), f"{args.output}/result")
     if args.events:
         publish(job.events(), f"{args.output}/events")
@@ -181,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument(
         "--events", action="store_true", help="also log births, merges and splits: <output>/events"
     )
+    follow.add_argument("--window-seconds", type=int, help="let posts expire at this age")
     job("collect-and-cluster", _collect_and_cluster, stream, clustering)
     job("query", _query, tables).add_argument(
         "name", choices=named_queries(), metavar="name", help="%(choices)s"

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,8 @@ class FeedClusters(StreamJob):
     ones are passed over. `weights` gives the vocabulary. To resume with other settings is an error.
     """
 
+    # SQL for further columns of the messages, which a subclass wants to see in `news`.
+    carried: ClassVar[tuple[str, ...]] = ()
     tables = {
         "posts": Table(
             "post_id bigint, feed_offset bigint, is_deleted boolean, survives boolean, node bigint",
@@ -114,6 +117,7 @@ class FeedClusters(StreamJob):
             "kind = 'delete' AS is_deleted",
             "survives",
             "if(survives, text, NULL) AS text",
+            *self.carried,
         )
 
     def apply(self, batch: DataFrame, step: Step) -> None:
@@ -121,12 +125,12 @@ class FeedClusters(StreamJob):
 
     def regroup(self, batch: DataFrame, step: Step) -> Regrouping:
         """Write the changes of a micro-batch, and return what they did to the clusters."""
-        moves, born = self._place_posts(step, self._news(batch))
+        moves, born = self._place_posts(step, self.news(batch, step))
         changed = self._count_copies(step, moves)
         new_arcs = self._link(step, born, changed.where("copies = 0")).where("sign > 0")
         return self._components.update(step, self._count_neighbors(step, changed, new_arcs))
 
-    def _news(self, batch: DataFrame) -> DataFrame:
+    def news(self, batch: DataFrame, step: Step) -> DataFrame:
         """The messages that overrule what is stored about their post, with its `old_node`."""
         arrived = materialize(deciding_message(batch), "arrived")
         stored = self.journal.read_keys("posts", arrived).selectExpr("post_id", "struct(*) AS old")
