@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyweave.operators import echoes, suggestions, summaries, term_sets
+from storyweave.operators import echoes, rings, suggestions, summaries, term_sets
 from storyweave.operators.clustering import TRANSITIVE, cluster_texts
 from storyweave.operators.communities import find_communities
 from storyweave.operators.corpus import Corpus, index_corpus
@@ -37,13 +37,14 @@ def story_summaries(
     return lines.select("cluster_id", "rank", "doc_id", "text", "gain", "coverage")
 
 
-def story_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def story_communities(spark: SparkSession, data_dir: str, resolution: float = 1.0) -> DataFrame:
     """Every line's community, in which stories that a few stray links chain together come apart.
 
-    `strength` sums the scores of a line's edges. A line without edges is in no community.
+    `strength` sums the scores of a line's edges. A line without edges is in no community. A higher
+    `resolution` gives smaller communities.
     """
     corpus = indexed_corpus(spark, data_dir)
-    lines = corpus.copies.per_document(find_communities(similarity_graph(corpus)))
+    lines = corpus.copies.per_document(find_communities(similarity_graph(corpus), resolution))
     return lines.fillna(0.0, "strength").select("doc_id", "strength", "community_id", "size")
 
 
@@ -58,6 +59,19 @@ def coordinated_authors(spark: SparkSession, data_dir: str, echo: Echo = Echo())
     return echoes.coordinated_authors(_indexed_posts(spark, data_dir), echo)
 
 
+def coordinated_rings(
+    spark: SparkSession,
+    data_dir: str,
+    echo: Echo = Echo(),
+    min_partners: int = rings.DEFAULT_MIN_PARTNERS,
+) -> DataFrame:
+    """Every coordinated account and its ring: a group in which each acts with two of the others.
+
+    `core_number` is the most partners that one could ask of a ring and still find it in one.
+    """
+    return rings.find_rings(coordinated_authors(spark, data_dir, echo), min_partners)
+
+
 def suggest_keywords(
     spark: SparkSession, data_dir: str, k: int = suggestions.DEFAULT_SUGGESTIONS
 ) -> DataFrame:

@@ -70,6 +70,34 @@ COORDINATED_AUTHORS = statement(
        WHERE a.author < b.author""",
 )
 
+COORDINATED_RINGS = statement(
+    f"partners AS MATERIALIZED ({COORDINATED_AUTHORS})",
+    """ties AS MATERIALIZED (
+        SELECT unnest([user_a, user_b]) AS user_id, unnest([user_b, user_a]) AS other
+        FROM partners)""",
+    "degrees AS (SELECT user_id, count(*) AS n_partners FROM ties GROUP BY user_id)",
+    # Each step removes the accounts with the fewest partners left, and notes the most that was.
+    """peeled(k, user_id, other) AS (
+        SELECT 0::BIGINT, * FROM ties
+        UNION ALL
+        SELECT greatest(k, min(n_own) OVER ()) AS fewest, user_id,
+               if(least(n_own, n_other) > fewest, other, NULL)
+        FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n_own,
+                     count(*) OVER (PARTITION BY other) AS n_other
+              FROM peeled WHERE other IS NOT NULL))""",
+    "depths AS MATERIALIZED (SELECT user_id, max(k) AS core_number FROM peeled GROUP BY user_id)",
+    "members AS MATERIALIZED (SELECT user_id FROM depths WHERE core_number >= 2)",
+    """reached(origin, user_id) AS (
+        SELECT user_id, user_id FROM members
+        UNION
+        SELECT origin, other FROM reached JOIN ties USING (user_id)
+        WHERE other > origin AND other IN (FROM members))""",
+    """rings AS (
+        SELECT user_id, min(origin) AS ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size
+        FROM reached GROUP BY user_id)""",
+    "FROM degrees JOIN depths USING (user_id) LEFT JOIN rings USING (user_id)",
+)
+
 SUGGEST_KEYWORDS = statement(
     """lists AS (
         SELECT list_name, list(lower(keyword)) AS words FROM track_keywords
