@@ -70,7 +70,7 @@ def _peel_small_components(arcs: DataFrame, n_arcs: int) -> tuple[DataFrame, Dat
 
 
 def _tighten(bounds: DataFrame, arcs: DataFrame, n_arcs: int) -> tuple[DataFrame, int]:
-    """The bounds of the nodes of `arcs` after some rounds, and the highest that the last lowered."""
+    """The bounds of the nodes of `arcs` after some rounds, and the highest that fell last."""
     by_end = Lookup(arcs, ["dst"], spread_by="src", heaviest=n_arcs)
     for _ in range(ROUNDS_PER_LEVEL):
         offers = by_end.join(bounds.toDF("dst", "core")).groupBy("src", "core").count()

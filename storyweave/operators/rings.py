@@ -1,7 +1,8 @@
 """Rings of accounts that act together, from the pairs that do.
 
 A prolific account echoes many others by chance, and so ties them into one large component. They do
-not echo each other, though. In a ring, every account has several partners who are in it too.
+not echo each other, though. In a ring, every account has several partners who are in it too. An
+account that belongs to several such groups makes them one ring.
 """
 
 from __future__ import annotations
