@@ -81,3 +81,15 @@ def post_stream(n_posts: int = 120, seed: int = 0) -> list[dict]:
         if rng.random() < 0.1:
             posts.append(row | {"received_at": at(number * 17.3 + 900), "text": rng.choice(texts)})
     return sorted(posts, key=lambda row: row["received_at"])
+
+
+def with_own_words(n_docs: int, mark: str) -> dict[int, str]:
+    """Pairs of texts that share a repeated word, and each have twenty that no other text has."""
+    own = (" ".join(f"{mark}{WORDS[n]}{word}" for word in WORDS[:20]) for n in range(n_docs))
+    return {n: f"{WORDS[n // 2]} " * 4 + words for n, words in enumerate(own)}
+
+
+def from_few_words(n_docs: int = 1500) -> dict[int, str]:
+    """Texts of twenty words each, drawn from sixty."""
+    rng = random.Random(0)
+    return {n: " ".join(rng.sample(WORDS[:60], 20)) for n in range(n_docs)}

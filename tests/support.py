@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storyweave.operators import similarity
 from storyweave.session import ROWS_PER_TASK
 from storyweave.sources.tables import SCHEMAS
 
@@ -78,6 +81,39 @@ def as_if_large(spark: SparkSession, rows_per_task: int):
     )
 
 
+def spy(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str) -> Mock:
+    """Record the calls that `module` makes to a function."""
+    monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    return getattr(module, name)
+
+
+def posting_counts(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """A list that gets the number of postings of each similarity join from now on."""
+    counts, tile = [], similarity.tile_hot_keys
+
+    def counted(postings: DataFrame, *arguments) -> DataFrame:
+        counts.append(postings.count())
+        return tile(postings, *arguments)
+
+    monkeypatch.setattr(similarity, "tile_hot_keys", counted)
+    return counts
+
+
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The size of the shuffle files that `job` leaves in a local session."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/*.data")}
+
+    before, total = files(), 0
+    job()
+    for file in files() - before:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
