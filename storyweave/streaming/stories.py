@@ -13,7 +13,7 @@ from storyweave.operators.corpus import Vectors, gather_vectors
 from storyweave.operators.density import one_hop_clusters
 from storyweave.operators.graph import Graph
 from storyweave.operators.posts import clean_posts, first_deliveries
-from storyweave.operators.similarity import DEFAULT_EPS, similar_within
+from storyweave.operators.similarity import DEFAULT_EPS, similar_within, without_lone_terms
 from storyweave.operators.weighting import Vocabulary
 from storyweave.sources.journal import Step, Table
 from storyweave.sources.scratch import materialize, materialize_counted
@@ -117,7 +117,8 @@ class LiveStories(StreamJob):
 
     def _absorb(self, points: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         cells = vocabulary.weigh(points.selectExpr("id", "1L AS copies", "inline(centre)"), "id")
-        edges = similar_within(Vectors.store(gather_vectors(cells)), self.fading.eps)
+        vectors = without_lone_terms(Vectors.store(gather_vectors(cells)), self.fading.eps)
+        edges = similar_within(vectors, self.fading.eps)
         nodes = points.selectExpr("id", "1L AS copies", f"{ranked('mass')} AS mass")
         graph = Graph(nodes, *materialize_counted(edges, "edges"))
         homes = one_hop_clusters(graph, min_pts=1, priority="-mass").select("id", "cluster_id")
