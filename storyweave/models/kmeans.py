@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from storyweave.functions.vectors import double, ranked
-from storyweave.models.matrix import TermMatrix
+from storyweave.functions.vectors import RANKING_DECIMALS, double
+from storyweave.models.blocked import Block, BlockedMatrix, PerBlock
 from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.graph import ConvergenceError
-from storyweave.sources.scratch import materialize, measure
 
 # A centre counts as nearer than a document's own only if its cosine is higher by more than this.
 CLEARLY_NEARER = 0.0005
@@ -25,6 +26,14 @@ class Topics(NamedTuple):
     centres: DataFrame
 
 
+class _Products(NamedTuple):
+    """Each vector's `topic` and `dots` with the topics' sums, and a part of their `gram`."""
+
+    topic: np.ndarray
+    dots: np.ndarray
+    gram: np.ndarray
+
+
 def kmeans_topics(
     corpus: Corpus,
     k: int = 8,
@@ -37,99 +46,88 @@ def kmeans_topics(
     After `n_exploring` passes that find a good start, documents move to their nearest centre until
     at most `tolerance` of them have a nearer one than their own.
     """
-    matrix = TermMatrix.compact(corpus.vectors, k)
-    assigned = rough_topics(matrix, corpus.vectors, k, n_exploring)
+    matrix = rough_topics(corpus.vectors, k, n_exploring)
+    subtotals = partial(_topic_sums, k=k, count_copies=True)
     for _ in range(max_passes):
-        fitted, seen = measure(
-            _fit(matrix, assigned, k),
-            "topics",
-            misplaced="coalesce(sum(if(is_misplaced, copies, 0)) / sum(copies), 0)",
-            **_per_topic("size", "if(topic = {t}, copies, 0)", k),
-        )
-        if seen["misplaced"] <= tolerance:
+        gram = _compare(matrix, subtotals, k)
+        n_misplaced, *sizes = matrix.total(partial(_census, gram=gram), 1 + k)
+        if n_misplaced / max(sum(sizes), 1) <= tolerance:
             break
-        assigned = fitted.selectExpr("id", "copies", "nearest AS topic")
+        matrix.update(partial(_nearest, gram=gram))
     else:
         raise ConvergenceError(f"topics are still moving after {max_passes} passes")
+    fitted = matrix.by_id(lambda block: np.column_stack([block.state.topic, _fit(block, gram)]))
+    fitted = fitted.selectExpr("id", "int(values[0]) AS topic", "values[1] AS fit")
+    matrix.update(lambda block: block.state.topic)
+    size = f"array({', '.join(map(double, sizes))})[topic]"
     centres = (
-        TermMatrix.full(corpus.vectors, k)
-        .transposed_times(_indicators(fitted, k))
+        matrix.by_term(subtotals)
         .selectExpr("term", "posexplode(values) AS (topic, total)")
         .where("total > 0")
-        .selectExpr("topic", "term", f"total / {_array(seen, 'size', k)}[topic] AS weight")
+        .selectExpr("topic", "term", f"total / {size} AS weight")
     )
     return Topics(corpus.copies.per_document(fitted).select("doc_id", "topic", "fit"), centres)
 
 
-def rough_topics(
-    matrix: TermMatrix, vectors: Vectors, k: int, n_passes: int = N_EXPLORING
-) -> DataFrame:
-    """(id, copies, topic): a first division of `vectors`, for a model to start from."""
-    assigned = vectors.frame.selectExpr("id", "copies", f"int(pmod(xxhash64(id), {k})) AS topic")
+def rough_topics(vectors: Vectors, k: int, n_passes: int = N_EXPLORING) -> BlockedMatrix:
+    """A first division of `vectors`, for a model to start from. The state is each one's topic."""
+    start = vectors.frame.selectExpr("*", f"array(pmod(xxhash64(id), {k})) AS start")
+    matrix = BlockedMatrix(start, vectors.n_entries)
+    matrix.update(lambda block: block.state[:, 0])
     for _ in range(n_passes):
-        assigned = _explore(matrix, assigned, k, vectors.count)
-    return assigned
+        gram = _compare(matrix, partial(_topic_sums, k=k, count_copies=False), k)
+        matrix.update(partial(_explore, gram=gram, n_vectors=vectors.count))
+    return matrix
+
+
+def _topic_sums(block: Block, k: int, count_copies: bool) -> np.ndarray:
+    is_member = block.state[:, None] == np.arange(k)
+    return block.transposed_times(is_member * (block.copies[:, None] if count_copies else 1))
+
+
+def _compare(matrix: BlockedMatrix, subtotals: PerBlock, k: int) -> np.ndarray:
+    """Turn the topics into `_Products`, and return the dot products among the topics' sums."""
+
+    def products(block: Block, sums: np.ndarray) -> _Products:
+        owned = sums[block.is_owned]
+        return _Products(block.state, block.times(sums), owned.T @ owned)
 
+    return matrix.run_pass(subtotals, products, lambda block: block.state.gram, (k, k))
 
-def _explore(matrix: TermMatrix, assigned: DataFrame, k: int, n_vectors: int) -> DataFrame:
+
+def _explore(block: Block, gram: np.ndarray, n_vectors: int) -> np.ndarray:
     """Move each vector to the topic whose other members it resembles more than most vectors do.
 
     Plain k-means hardly moves short texts, as each is a noticeable part of its own centre. Leaving
     it out frees it, and subtracting what all vectors have in common with a topic keeps the largest
     one from drawing in the rest. Copies count once here.
     """
-    total = " + ".join(f"values[{topic}]" for topic in range(k))
-    sums, seen = measure(
-        matrix.transposed_times(_indicators(assigned, k, "1 / copies")),
-        "topic-sums",
-        **_per_topic("mass", "values[{t}] * values[{t}]", k),
-        **_per_topic("usual", f"values[{{t}}] * ({total}) / {max(n_vectors, 1)}", k),
-    )
-    excess = f"dot - int(t = topic) - {_array(seen, 'usual', k)}[t]"
-    merits = (
-        f"transform(values, (dot, t) -> try_divide({excess}, sqrt({_array(seen, 'mass', k)}[t])))"
-    )
-    moved = matrix.times(sums).join(assigned, ["id", "copies"])
-    return materialize(moved.selectExpr("id", "copies", f"{_best(merits)} AS topic"), "topics")
+    is_member = block.state.topic[:, None] == np.arange(len(gram))
+    excess = block.state.dots - is_member - gram.sum(axis=1) / n_vectors
+    return _best(_per_length(excess, gram))
 
 
-def _fit(matrix: TermMatrix, assigned: DataFrame, k: int) -> DataFrame:
-    """Add `fit`, the `nearest` topic, and whether that one is clearly nearer than the own."""
-    sums, seen = measure(
-        matrix.transposed_times(_indicators(assigned, k)),
-        "topic-sums",
-        **_per_topic("mass", "values[{t}] * values[{t}]", k),
-    )
-    cosines = (
-        f"zip_with(values, {_array(seen, 'mass', k)}, (dot, mass) -> try_divide(dot, sqrt(mass)))"
-    )
-    scored = (
-        matrix.times(sums).join(assigned, ["id", "copies"]).selectExpr("*", f"{cosines} AS cosines")
-    )
-    return scored.selectExpr(
-        *assigned.columns,
-        "cosines[topic] AS fit",
-        f"{_best('cosines')} AS nearest",
-        f"array_max(cosines) > cosines[topic] + {CLEARLY_NEARER} AS is_misplaced",
-    )
+def _nearest(block: Block, gram: np.ndarray) -> np.ndarray:
+    return _best(_per_length(block.state.dots, gram))
 
 
-def _indicators(assigned: DataFrame, k: int, weight: str = "1D") -> DataFrame:
-    values = ", ".join(f"if(topic = {topic}, {weight}, 0)" for topic in range(k))
-    return assigned.selectExpr("id", f"array({values}) AS values")
+def _fit(block: Block, gram: np.ndarray) -> np.ndarray:
+    return _per_length(block.state.dots, gram)[np.arange(len(block.ids)), block.state.topic]
 
 
-def _best(scores: str) -> str:
-    """SQL for the index of the highest of `scores`, the last one on a tie."""
-    numbered = f"named_struct('score', {ranked('score')}, 'index', index)"
-    return f"array_max(transform({scores}, (score, index) -> {numbered})).index"
+def _census(block: Block, gram: np.ndarray) -> np.ndarray:
+    """The documents that have a clearly nearer centre than their own, and those in each topic."""
+    highest = _per_length(block.state.dots, gram).max(axis=1)
+    n_misplaced = block.copies[highest > _fit(block, gram) + CLEARLY_NEARER].sum()
+    return np.append(n_misplaced, np.bincount(block.state.topic, block.copies, len(gram)))
 
 
-def _per_topic(name: str, value: str, k: int) -> dict[str, str]:
-    """Aggregates that sum `value` for each topic `{t}`."""
-    return {f"{name}_{t}": f"coalesce(sum({value.format(t=t)}), 0)" for t in range(k)}
+def _per_length(dots: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Divide `dots` by the lengths of the topics' sums. An empty topic ranks last."""
+    lengths = np.sqrt(gram.diagonal())
+    return np.divide(dots, lengths, out=np.full(dots.shape, -np.inf), where=lengths > 0)
 
 
-def _array(seen: dict[str, float], name: str, k: int) -> str:
-    """The results of `_per_topic` as a SQL array."""
-    return f"array({', '.join(double(seen[f'{name}_{t}']) for t in range(k))})"
+def _best(scores: np.ndarray) -> np.ndarray:
+    """The index of the highest of each row's `scores`, the last one on a tie."""
+    return scores.shape[1] - 1 - scores.round(RANKING_DECIMALS)[:, ::-1].argmax(axis=1)

@@ -1,33 +1,25 @@
 """Topics as distributions over terms, and documents as mixtures of them (LDA).
 
-The fit is collapsed variational Bayes (Asuncion and others, UAI 2009), run as joins. Its state is
-one table that shares out every term of every document among the topics. Each step sums that table
-by term and joins the sums back, so neither the documents nor the vocabulary are ever gathered.
+The fit is collapsed variational Bayes (Asuncion and others, UAI 2009). Its state shares out every
+term of every document among the topics. Each step sums those shares by term and hands the sums back
+(see `blocked`), so neither the documents nor the vocabulary are ever gathered.
 Every term takes part: common words, which say little about a subject, only count for less.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyweave.functions import text
 from storyweave.functions.vectors import double
+from storyweave.models.blocked import Block, BlockedMatrix, summed
 from storyweave.models.kmeans import rough_topics
-from storyweave.models.matrix import TermMatrix
-from storyweave.operators.batches import map_groups
-from storyweave.operators.corpus import Corpus, index_corpus
-from storyweave.operators.skew import lookup
-from storyweave.session import task_count
-from storyweave.sources.scratch import materialize_counted, measure
+from storyweave.operators.corpus import Corpus, index_corpus, weigh_groups
 
 # The Dirichlet priors of a document's topics and of a topic's terms.
 TOPIC_PRIOR = 0.1
@@ -36,8 +28,6 @@ TERM_PRIOR = 0.05
 # Within a step, a document's mixture and the shares of its terms update each other this often.
 INNER_STEPS = 8
 
-_CELLS = "id long, copies long, term string, mass double, counts array<double>"
-
 
 class Mixtures(NamedTuple):
     """`documents` (doc_id, topic, share) and `topics` (topic, term, probability)."""
@@ -49,70 +39,61 @@ class Mixtures(NamedTuple):
 def topic_mixtures(docs: DataFrame, k: int = 8, n_steps: int = 6) -> Mixtures:
     """Learn `k` topics from all terms of all `docs`. One without tokens mixes them evenly."""
     corpus = index_corpus(docs)
-    cells, n_cells = materialize_counted(_first_cells(corpus, k), "cells")
-    terms, totals = _term_counts(cells, k)
-    skew = {"heaviest": corpus.copies.n_groups, "counted": corpus.vocabulary.terms, "load": "df"}
+    matrix = BlockedMatrix(_first_mixtures(corpus, k), corpus.vectors.n_entries)
+    matrix.update(lambda block: block.unit[:, None] * block.state[block.row])
+    totals = matrix.total(_topic_totals, k)
     for _ in range(n_steps):
-        joined = lookup(cells, terms, ["term"], spread_by="id", **skew)
-        n_tasks = task_count(docs.sparkSession, k * n_cells)
-        shared = map_groups(joined, ["id"], partial(_share_out, totals=totals), _CELLS, n_tasks)
-        cells, _ = materialize_counted(shared, "cells")
-        terms, totals = _term_counts(cells, k)
+        totals = matrix.run_pass(_term_counts, partial(_share_out, totals=totals), _topic_totals, k)
 
-    by_group = cells.groupBy("id").agg(_sums("1", k).alias("counts"), F.sum("mass").alias("mass"))
+    by_group = matrix.by_id(lambda block: summed(block.row, block.state.T, len(block.ids)))
     documents = corpus.copies.per_document(by_group).selectExpr(
-        "doc_id", "mass", f"posexplode(coalesce(counts, array_repeat(0D, {k}))) AS (topic, n)"
+        "doc_id",
+        "aggregate(values, 0D, (total, n) -> total + n) AS mass",
+        f"posexplode(coalesce(values, array_repeat(0D, {k}))) AS (topic, n)",
     )
     share = f"(n + {double(TOPIC_PRIOR)}) / (coalesce(mass, 0) + {double(k * TOPIC_PRIOR)})"
     probability = f"(n + {double(TERM_PRIOR)}) / array({', '.join(map(double, totals))})[topic]"
-    topics = terms.selectExpr("term", "posexplode(term_counts) AS (topic, n)")
+    topics = matrix.by_term(_term_counts).selectExpr("term", "posexplode(values) AS (topic, n)")
     return Mixtures(
         documents.selectExpr("doc_id", "topic", f"{share} AS share"),
         topics.selectExpr("topic", "term", f"{probability} AS probability"),
     )
 
 
-def _first_cells(corpus: Corpus, k: int) -> DataFrame:
-    """Each term of each group of copies, with all its `mass` in the group's rough topic."""
-    counts = text.term_counts("split(content, ' ')")
-    tf = corpus.copies.groups.where("content != ''").selectExpr("id", "copies", f"inline({counts})")
+def _first_mixtures(corpus: Corpus, k: int) -> DataFrame:
+    """Each group of copies with the mass of its terms, all of which starts in its rough topic."""
     rarity = f"ln(1 + {corpus.n_docs} / df) / {double(math.log(2 + corpus.n_docs))}"
-    cells = corpus.vocabulary.weigh(tf, "id").selectExpr(
-        "id", "copies", "term", f"n * {rarity} AS mass"
-    )
-    start = rough_topics(TermMatrix.compact(corpus.vectors, k), corpus.vectors, k)
-    shares = (f"mass * coalesce(int(topic = {topic}), 1 / {k})" for topic in range(k))
-    return cells.join(start.select("id", "topic"), "id", "left").selectExpr(
-        *cells.columns, f"array({', '.join(shares)}) AS counts"
+    cells = F.expr(f"sort_array(collect_list(struct(term, n * {rarity} AS mass))) AS cells")
+    groups = weigh_groups(corpus.copies, corpus.vocabulary).groupBy("id", "copies").agg(cells)
+    rough = rough_topics(corpus.vectors, k)
+    start = rough.by_id(lambda block: block.state[:, None] == np.arange(k))
+    rough.release()
+    return groups.join(start, "id", "left").selectExpr(
+        "id",
+        "copies",
+        "cells.term AS terms",
+        "cells.mass AS units",
+        f"coalesce(values, array_repeat(1 / {k}, {k})) AS start",
     )
 
 
-def _sums(weight: str, k: int) -> Column:
-    return F.array(*(F.expr(f"sum({weight} * counts[{topic}])") for topic in range(k)))
+def _term_counts(block: Block) -> np.ndarray:
+    return summed(block.column, block.state.T * block.copies[block.row], len(block.terms))
 
 
-def _term_counts(cells: DataFrame, k: int) -> tuple[DataFrame, np.ndarray]:
-    """The stored table (term, term_counts), and each topic's total, the prior included."""
-    totals = {
-        f"topic_{topic}": f"coalesce(sum(term_counts[{topic}] + {double(TERM_PRIOR)}), 1)"
-        for topic in range(k)
-    }
-    by_term = cells.groupBy("term").agg(_sums("copies", k).alias("term_counts"))
-    terms, seen = measure(by_term, "topic-terms", **totals)
-    return terms, np.array([seen[name] for name in totals])
+def _topic_totals(block: Block) -> np.ndarray:
+    """A block's part of each topic's total, the prior included."""
+    return block.copies[block.row] @ block.state + TERM_PRIOR * block.is_owned.sum()
 
 
-def _share_out(cells: pa.Table, doc: np.ndarray, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _share_out(block: Block, term_counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """New counts for the cells of whole documents.
 
     A document and its copies are left out of the counts that they are judged by. Otherwise its rare
     words would hold it in the topic that it started in.
     """
-    own, everyone = (
-        pc.list_flatten(cells[name]).to_numpy().reshape(len(cells), -1)
-        for name in ("counts", "term_counts")
-    )
-    copies, mass = (cells[name].to_numpy()[:, None] for name in ("copies", "mass"))
+    own, everyone, doc = block.state, term_counts[block.column], block.row
+    copies, mass = block.copies[doc, None], block.unit[:, None]
     likelihood = (np.maximum(everyone - copies * own, 0) + TERM_PRIOR) / totals
     firsts = np.searchsorted(doc, np.arange(doc[-1] + 1))
     mixture = np.ones((len(firsts), len(totals)))
@@ -120,6 +101,4 @@ def _share_out(cells: pa.Table, doc: np.ndarray, totals: np.ndarray) -> Iterator
         own = likelihood * mixture[doc]
         own *= mass / own.sum(axis=1, keepdims=True)
         mixture = TOPIC_PRIOR + np.add.reduceat(own, firsts)
-    counts = pa.FixedSizeListArray.from_arrays(own.ravel(), len(totals))
-    kept = cells.select(["id", "copies", "term", "mass"])
-    yield from kept.append_column("counts", counts.cast(pa.list_(pa.float64()))).to_batches()
+    return own
