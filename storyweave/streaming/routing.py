@@ -18,6 +18,7 @@ from storyweave.operators.similarity import (
     filed_terms,
     similar_between,
     similar_within,
+    without_lone_terms,
 )
 from storyweave.operators.skew import lookup, running_totals
 from storyweave.operators.weighting import Vocabulary, document_frequency
@@ -223,7 +224,7 @@ class FirstMentions(StreamJob):
 
     def _stream_edges(self, new: Vectors) -> DataFrame:
         """The edges and loops within the stream that have a new end."""
-        edges = similar_within(new, self.eps)
+        edges = similar_within(without_lone_terms(new, self.eps), self.eps)
         if self.journal.n_steps:
             stored = (partial(self.journal.read_near, name) for name in ("postings", "vectors"))
             old = stored_candidates(new, self.eps, *stored)
