@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storyweave.functions import vectors as arithmetic
 from storyweave.operators.batches import STEP_CELLS, map_groups, steps
+from storyweave.operators.blocks import per_tile
 from storyweave.operators.copies import Copies
 from storyweave.operators.graph import ENDS, Graph, with_ends
 from storyweave.operators.scoring import check_threshold
@@ -29,6 +30,13 @@ MISS_RATE = 0.005
 # Every task gets all pivots. They have at most this many values for each of `rowsPerTask`: 256 MB.
 PIVOT_VALUES_PER_ROW = 8
 
+# A block of the exact join has this many values for each of `rowsPerTask`: 64 MB.
+BLOCK_VALUES_PER_ROW = 2
+# Among very many pivots, a vector visits the cells of about this share.
+VISITED_SHARE = 1 / 8
+
+EDGE_SCHEMA = "src long, dst long, src_copies long, dst_copies long, score double"
+
 # Added to an angle, since arccos magnifies rounding errors near 1.
 ANGLE_MARGIN = 1e-6
 
@@ -103,10 +111,20 @@ def cosine_graph(copies: Copies, eps: float) -> Graph:
     the cell of the one with the smaller radius. So by the triangle inequality, a vector need visit
     only the pivots within its own radius plus the threshold's angle. Radii shrink, and with them
     the share of pairs compared, as vectors cluster and as pivots get more.
+
+    A vector still visits many cells. So vectors are hashed into large blocks, and the visits take
+    place inside the task that holds two of them. Only where there would be more blocks than visits
+    is a vector shuffled to each cell instead.
     """
     check_threshold(eps)
     sample = _draw_pivots(copies)
     pivots = {units.shape[1]: units for _, units in _by_length(sample)}
+    vectors, spark = _directed(copies), copies.groups.sparkSession
+    n_values = vectors.selectExpr("coalesce(sum(size(content)), 0)").first()[0]
+    to_fit = math.ceil(n_values / BLOCK_VALUES_PER_ROW / rows_per_task(spark))
+    if to_fit <= math.ceil(VISITED_SHARE * len(sample)):
+        n_blocks = max(to_fit, math.isqrt(4 * task_count(spark, n_values)))
+        return _graph(copies, _compare_in_blocks(vectors, pivots, n_blocks, eps))
     place = partial(_near_cells, pivots=pivots, eps=eps)
     return _graph(copies, _compare_in_cells(copies, place, max(len(sample), 1), eps))
 
@@ -149,6 +167,23 @@ def _graph(copies: Copies, edges: DataFrame) -> Graph:
     return Graph(_directed(copies).select("id", "copies"), *materialize_counted(edges, "edges"))
 
 
+def _compare_in_blocks(
+    vectors: DataFrame, pivots: dict[int, np.ndarray], n_blocks: int, eps: float
+) -> DataFrame:
+    """Bring every two blocks together once, and each block with itself."""
+    dealt = vectors.selectExpr(
+        "*",
+        f"pmod(xxhash64(id), {n_blocks}) AS block",
+        f"explode(sequence(0L, {n_blocks - 1})) AS other",
+    )
+    tile = "greatest(block, other) * (greatest(block, other) + 1) DIV 2 + least(block, other)"
+    tiles = dealt.selectExpr(
+        *vectors.columns, "sign(block - other) AS side", f"int({tile}) AS tile"
+    )
+    compare = partial(_compare_blocks, pivots=pivots, eps=eps)
+    return per_tile(tiles, n_blocks * (n_blocks + 1) // 2, compare, EDGE_SCHEMA)
+
+
 def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: float) -> DataFrame:
     """Send each vector to up to `n_visits` cells, and compare it with those at home there."""
 
@@ -167,9 +202,8 @@ def _compare_in_cells(copies: Copies, place: Placement, n_visits: int, eps: floa
     routed = routed.selectExpr("*", "true AS is_right", "size(content) AS length")
     keys = ["length", "cell", "tile"]
     n_tasks = task_count(routed.sparkSession, 8 * n_visits * copies.n_groups)
-    edges = "src long, dst long, src_copies long, dst_copies long, score double"
     tiled = tile_hot_keys(routed, keys[:2], copies.n_groups)
-    return map_groups(tiled, keys, partial(_compare, eps=eps), edges, n_tasks)
+    return map_groups(tiled, keys, partial(_compare, eps=eps), EDGE_SCHEMA, n_tasks)
 
 
 def _units(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -185,13 +219,22 @@ def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
         yield chosen, _units(chosen)
 
 
-def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) -> tuple:
+def _centres(pivots: dict[int, np.ndarray], length: int) -> np.ndarray:
     # Vectors of a length too rare to have drawn a pivot share one cell.
-    centres = pivots.get(units.shape[1], np.zeros((1, units.shape[1])))
-    closeness = units @ centres.T
+    return pivots.get(length, np.zeros((1, length)))
+
+
+def _homes(closeness: np.ndarray, eps: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's cell, its radius, and the least cosine of a pivot whose cell it visits."""
     home, radius = closeness.argmax(axis=1), np.arccos(closeness.max(axis=1).clip(-1, 1))
     reach = radius + math.acos(eps) + ANGLE_MARGIN
-    row, cell = np.nonzero(closeness >= np.where(reach < math.pi, np.cos(reach), -2)[:, None])
+    return home, radius, np.where(reach < math.pi, np.cos(reach), -2)
+
+
+def _near_cells(units: np.ndarray, pivots: dict[int, np.ndarray], eps: float) -> tuple:
+    closeness = units @ _centres(pivots, units.shape[1]).T
+    home, radius, least = _homes(closeness, eps)
+    row, cell = np.nonzero(closeness >= least[:, None])
     return row, cell, home[row] == cell, radius[row]
 
 
@@ -219,3 +262,51 @@ def _compare(rows: pa.Table, group: np.ndarray, eps: float) -> Iterator[pa.Recor
             a, b = left[part][i], right[first + j]
             columns = ids[a], ids[b], copies[a], copies[b], cosines[i, j]
             yield pa.record_batch([column[a < b] for column in columns], names=[*ENDS, "score"])
+
+
+def _compare_blocks(
+    tile: pa.Table, pivots: dict[int, np.ndarray], eps: float
+) -> Iterator[pa.RecordBatch]:
+    """The edges between the sides -1 and 1 of `tile`, or within its only side 0."""
+    for rows, units in _by_length(tile):
+        centres = _centres(pivots, units.shape[1])
+        parts = steps(np.full(len(units), len(centres)), 4 * STEP_CELLS)
+        placed = zip(*(_homes(units[part] @ centres.T, eps) for part in parts))
+        home, radius, least = map(np.concatenate, placed)
+        order = np.lexsort((rows["id"].to_numpy(), radius))
+        units, home, least = units[order], home[order], least[order]
+        ids, copies, side = (rows[name].to_numpy()[order] for name in ("id", "copies", "side"))
+        rough = units.astype(np.float32)
+        for left, right in _visits(units, centres, home, least, side):
+            for a, b in _close_pairs(rough, left, right, eps):
+                cosines = np.vecdot(units[a], units[b])
+                columns = ids[a], ids[b], copies[a], copies[b], cosines
+                edges = [column[cosines > eps] for column in columns]
+                yield pa.record_batch(edges, names=[*ENDS, "score"])
+
+
+def _visits(
+    units: np.ndarray, centres: np.ndarray, home: np.ndarray, least: np.ndarray, side: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell and side: the rows at home there, and their visitors from the opposite side."""
+    cells, sides = np.unique(home), [(side == each, side == -each) for each in np.unique(side)]
+    for part in steps(np.full(len(cells), len(units)), 16 * STEP_CELLS):
+        for cell, visits in zip(cells[part], centres[cells[part]] @ units.T >= least):
+            for own, opposite in sides:
+                yield np.flatnonzero(own & (home == cell)), np.flatnonzero(opposite & visits)
+
+
+def _close_pairs(
+    rough: np.ndarray, left: np.ndarray, right: np.ndarray, eps: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The `left` rows with the later `right` ones that single precision cannot put below `eps`."""
+    length, residents = rough.shape[1], rough[left]
+    lowest = eps - (length + 4) * np.finfo(rough.dtype).eps
+    for part in steps(np.full(len(right), len(left) + length), 2 * STEP_CELLS):
+        guests = right[part]
+        cosines = residents[: np.searchsorted(left, guests[-1])] @ rough.take(guests, axis=0).T
+        i, j = np.divmod(np.flatnonzero(cosines > lowest), len(guests))
+        is_later = left[i] < guests[j]
+        a, b = left[i[is_later]], guests[j[is_later]]
+        for some in steps(np.full(len(a), length), 4 * STEP_CELLS):
+            yield a[some], b[some]

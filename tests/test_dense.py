@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from storyweave.operators import dense
 from storyweave.operators.copies import document_pairs
-from tests.support import as_if_large, assert_same_rows, frame, rows
+from tests.support import as_if_large, assert_same_rows, frame, rows, shuffled_bytes
 
 ODD_VECTORS = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
@@ -114,3 +114,14 @@ def test_the_share_of_cells_visited_keeps_falling_as_the_data_grows():
         pivots = units[50 : 50 + dense.pivot_count(n_vectors, 4_000_000)]
         shares.append(len(dense._near_cells(units[:50], {32: pivots}, 0.9)[0]) / 50 / len(pivots))
     assert shares == sorted(set(shares), reverse=True) and shares[-1] < 0.1
+
+
+def test_a_vector_is_not_shuffled_to_each_cell_that_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(dense, "pivot_count", lambda *sizes: 200)
+    rng, found = np.random.default_rng(0), []
+    near = np.repeat(rng.normal(size=(500, 32)), 2, axis=0) + rng.normal(0, 0.3, (1000, 32))
+    vectors = dict(enumerate(near.tolist()))
+    copies = dense.fold_vectors(frame(spark, "dense_vectors", vectors.items()))
+    n_bytes = shuffled_bytes(spark, lambda: found.append(dense.cosine_graph(copies, 0.9)))
+    assert_same_rows(document_pairs(found[0].edges, copies), true_pairs(vectors, 0.9))
+    assert n_bytes < 3 * near.nbytes
