@@ -2,7 +2,7 @@
 
 Time is cut into periods as long as the greatest delay, so a post can only echo posts of its own
 period and the two beside it. The copies of a text in one period are a slot. Slots meet in the
-similarity join under terms that carry the period, which makes time a part of the join key.
+similarity join under terms that carry a span of periods, which makes time a part of the join key.
 
 Pairs of posts are never listed. One author's posts in a slot are a run, and its first and last
 instant tell exactly whether a post echoes any of them. Nor does every post look for runs: each
@@ -13,7 +13,7 @@ pair. A text that a million accounts posted once thus costs no pairs at all.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,9 @@ from storyweave.operators.skew import lookup
 from storyweave.session import task_count
 from storyweave.sources.scratch import materialize, materialize_counted, measure
 
+# Longer spans repeat fewer slots at their borders, but score more pairs that are too far apart.
+PERIODS_PER_SPAN = 6
+
 
 @dataclass(frozen=True)
 class Echo:
@@ -84,19 +87,25 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
 
 def _link_slots(slots: DataFrame, vectors: Vectors, echo: Echo) -> DataFrame:
     """(slot, other, n_others, score), both ways, for similar slots at most one period apart."""
-    # Every slot is also a guest in the next period, where it has an odd id. The private terms of a
-    # repeated text are shared among its slots.
-    visits = slots.join(vectors.frame, "id").selectExpr("*", "explode(array(0, 1)) AS is_guest")
+    # The private terms of a repeated text are shared among its slots.
+    private = vectors.frame.withColumn("n_private", F.expr("if(copies = 1, n_private, 0)"))
+    shared = replace(vectors, frame=private).shared_parts()
+    # An id ends in the slot's place in its span, from 1. Those in the last place are also guests in
+    # the next span, at place 0.
+    n, base = PERIODS_PER_SPAN, PERIODS_PER_SPAN + 1
+    places = f"if(pmod(period + 1, {n}) = 0, array(0, {n}), array(pmod(period, {n}) + 1))"
+    visits = slots.join(shared, "id").selectExpr("*", f"explode({places}) AS place")
     timed = visits.selectExpr(
-        "2 * slot + is_guest AS id",
+        f"{base} * slot + place AS id",
         "n_authors AS copies",
-        "norm",
-        "transform(terms, term -> concat(period + is_guest, ':', term)) AS terms",
+        f"transform(terms, term -> concat((period + 1 - place) DIV {n}, ':', term)) AS terms",
         "units",
-        "if(copies = 1, n_private, 0) AS n_private",
+        "0 AS n_private",
     )
-    edges = similar_within(Vectors.store(timed), echo.eps, echo.metric).where("src & dst & 1 = 0")
-    ends = "src >> 1, dst >> 1, dst_copies, dst >> 1, src >> 1, src_copies"
+    is_near = f"abs(src % {base} - dst % {base}) <= 1 AND src % {base} + dst % {base} > 0"
+    edges = similar_within(Vectors.store(timed), echo.eps, echo.metric).where(is_near)
+    src, dst = f"src DIV {base}", f"dst DIV {base}"
+    ends = f"{src}, {dst}, dst_copies, {dst}, {src}, src_copies"
     links = edges.selectExpr(f"stack(2, {ends}) AS (slot, other, n_others)", "score")
     loops = slots.where("n_authors > 1").join(vectors.frame, "id", "left_semi")
     return materialize(links.union(loops.selectExpr("slot", "slot", "n_authors", "1D")), "links")
