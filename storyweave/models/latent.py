@@ -6,19 +6,15 @@ few thousand numbers, are brought together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from storyweave.models.matrix import TermMatrix
+from storyweave.models.blocked import Block, BlockedMatrix
 from storyweave.operators.corpus import Corpus
 from storyweave.operators.graph import ConvergenceError
-from storyweave.sources.scratch import materialize
 
 # Directions whose squared length is below this part of the largest are rounding noise.
 RANK_TOLERANCE = 1e-11
@@ -31,6 +27,17 @@ class LatentSpace(NamedTuple):
     directions: DataFrame
 
 
+class _Projection(NamedTuple):
+    """The `weights` that sum the vectors into directions, and the vectors `projected` on those.
+
+    `grams` is a block's part of the products among the directions, and among the projections.
+    """
+
+    weights: np.ndarray
+    projected: np.ndarray
+    grams: np.ndarray
+
+
 def latent_vectors(
     corpus: Corpus, k: int = 16, tolerance: float = 0.04, max_passes: int = 30
 ) -> LatentSpace:
@@ -40,16 +47,14 @@ def latent_vectors(
     Components are ordered by what they keep, and are 0 beyond the rank of the corpus.
     """
     width = 2 * k
-    matrix = TermMatrix.compact(corpus.vectors, width)
     # Scaled by its copies, no group of them can drown out the others in the random start.
     draw = "xxhash64(id, column) / pow(2, 63) / sqrt(copies)"
-    noise = f"transform(sequence(1, {width}), column -> {draw}) AS values"
-    by_id, kept = corpus.vectors.frame.selectExpr("id", noise), 0.0
+    noise = f"transform(sequence(1, {width}), column -> {draw}) AS start"
+    matrix = BlockedMatrix(corpus.vectors.frame.selectExpr("*", noise), corpus.vectors.n_entries)
+    kept = 0.0
     for _ in range(max_passes):
-        by_term = materialize(matrix.transposed_times(by_id), "latent-terms")
-        projected = materialize(matrix.times(by_term), "latent-documents")
-        term_gram, document_gram = _grams(
-            width, by_term.selectExpr("values", "1L AS copies"), projected
+        term_gram, document_gram = matrix.run_pass(
+            _directions, _project, lambda block: block.state.grams, (2, width, width)
         )
         # Find the mix of columns that is orthonormal over terms and uncorrelated over documents.
         lengths, axes = np.linalg.eigh(term_gram)
@@ -59,53 +64,28 @@ def latent_vectors(
         basis, previous, kept = orthonormal @ rotation[:, ::-1], kept, energies[-k:].sum()
         if kept - previous <= tolerance * kept:
             break
-        by_id = _rotate(projected, basis)
+        matrix.update(partial(_rotated, basis=basis))
     else:
         raise ConvergenceError(f"the subspace is still moving after {max_passes} passes")
-    loadings = _rotate(TermMatrix.full(corpus.vectors, width).transposed_times(by_id), basis[:, :k])
+    documents = corpus.copies.per_document(matrix.by_id(partial(_rotated, basis=basis[:, :k])))
+    matrix.update(lambda block: block.state.weights @ basis[:, :k])
+    loadings = matrix.by_term(_directions)
     directions = loadings.selectExpr("term", "posexplode(values) AS (place, loading)")
-    documents = corpus.copies.per_document(_rotate(projected, basis[:, :k]))
     return LatentSpace(
         documents.selectExpr("doc_id", f"coalesce(values, array_repeat(0D, {k})) AS vector"),
         directions.selectExpr("term", "place + 1 AS component", "loading"),
     )
 
 
-def _values(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+def _directions(block: Block) -> np.ndarray:
+    return block.transposed_times(block.copies[:, None] * block.state)
 
 
-def _rotate(table: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """Multiply every row's `values` with a small `matrix`."""
+def _project(block: Block, directions: np.ndarray) -> _Projection:
+    owned, projected = directions[block.is_owned], block.times(directions)
+    grams = owned.T @ owned, (projected.T * block.copies) @ projected
+    return _Projection(block.state, projected, np.array(grams))
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets = np.arange(len(batch) + 1) * matrix.shape[1]
-            rotated = pa.ListArray.from_arrays(offsets, (_values(batch) @ matrix).ravel())
-            yield batch.set_column(batch.schema.get_field_index("values"), "values", rotated)
 
-    return table.mapInArrow(multiply, table.schema)
-
-
-def _grams(width: int, *tables: DataFrame) -> np.ndarray:
-    """For each table, the sum of `copies` times the outer product of `values` with itself."""
-    shape = (len(tables), width, width)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            values = _values(batch)
-            copies, source = batch["copies"].to_numpy(), batch["source"].to_numpy()
-            for index in np.unique(source):
-                total[index] += (values.T * (copies * (source == index))) @ values
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    parts = (
-        table.selectExpr(f"{index} AS source", "copies", "values")
-        for index, table in enumerate(tables)
-    )
-    cells = reduce(DataFrame.union, parts).mapInArrow(partial_sums, "cell long, value double")
-    sums = cells.groupBy("cell").agg(F.expr("sum(value) AS value")).toArrow()
-    grams = np.zeros(shape)
-    grams.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return grams
+def _rotated(block: Block, basis: np.ndarray) -> np.ndarray:
+    return block.state.projected @ basis
