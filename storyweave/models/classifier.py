@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storyweave.functions.vectors import ranked
 from storyweave.operators.corpus import Corpus, entries
 from storyweave.operators.skew import lookup
+from storyweave.session import task_count
 from storyweave.sources.scratch import materialize
 from storyweave.sources.tables import publish_together
 
@@ -57,7 +58,12 @@ class CentroidClassifier:
         """
         cells = entries(corpus.vectors.frame, "id").where("unit > 0")
         skew = {"spread_by": "id", "heaviest": corpus.vectors.count}
-        dots = lookup(cells, self.centroids, ["term"], **skew).groupBy("id", "category")
+        listed = F.expr("collect_list(struct(category, weight)) AS weights")
+        met = lookup(cells, self.centroids.groupBy("term").agg(listed), ["term"], **skew)
+        # Summed where it is joined, a common term would keep a sum for each holder and category.
+        n_rows = corpus.vectors.n_entries + corpus.vectors.count * self.categories.count()
+        dealt = met.drop("term").repartition(task_count(cells.sparkSession, n_rows), "id")
+        dots = dealt.selectExpr("id", "unit", "inline(weights)").groupBy("id", "category")
         dots = materialize(dots.agg(F.expr("sum(unit * weight) AS dot")), "dots")
         cosines = lookup(dots, self.categories, ["category"], **skew)
         best = cosines.groupBy("id").agg(
