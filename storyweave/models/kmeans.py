@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from storyweave.functions.vectors import RANKING_DECIMALS, double
-from storyweave.models.blocked import Block, BlockedMatrix, PerBlock
+from storyweave.models.blocked import Block, BlockedMatrix, Sparse, to_dense, to_sparse
 from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.graph import ConvergenceError
 
@@ -26,12 +26,21 @@ class Topics(NamedTuple):
     centres: DataFrame
 
 
+class _Moves(NamedTuple):
+    """Each vector's `topic`, and the `former` one in whose `sums` it still counts, if any."""
+
+    topic: np.ndarray
+    former: np.ndarray | None = None
+    sums: Sparse | None = None
+
+
 class _Products(NamedTuple):
-    """Each vector's `topic` and `dots` with the topics' sums, and a part of their `gram`."""
+    """Each vector's `topic` and `dots` with the topics' `sums`, and a part of their `gram`."""
 
     topic: np.ndarray
     dots: np.ndarray
     gram: np.ndarray
+    sums: Sparse
 
 
 def kmeans_topics(
@@ -44,12 +53,13 @@ def kmeans_topics(
     """Divide the corpus into `k` topics; `fit` is a document's cosine with its topic's centre.
 
     After `n_exploring` passes that find a good start, documents move to their nearest centre until
-    at most `tolerance` of them have a nearer one than their own.
+    at most `tolerance` of them have a nearer one than their own. Few move in such a pass, so the
+    blocks keep the topics' sums and exchange only what the moves change in them.
     """
     matrix = rough_topics(corpus.vectors, k, n_exploring)
-    subtotals = partial(_topic_sums, k=k, count_copies=True)
+    matrix.update(lambda block: _Moves(block.state))
     for _ in range(max_passes):
-        gram = _compare(matrix, subtotals, k)
+        gram = _compare(matrix, k, count_copies=True)
         n_misplaced, *sizes = matrix.total(partial(_census, gram=gram), 1 + k)
         if n_misplaced / max(sum(sizes), 1) <= tolerance:
             break
@@ -58,10 +68,10 @@ def kmeans_topics(
         raise ConvergenceError(f"topics are still moving after {max_passes} passes")
     fitted = matrix.by_id(lambda block: np.column_stack([block.state.topic, _fit(block, gram)]))
     fitted = fitted.selectExpr("id", "int(values[0]) AS topic", "values[1] AS fit")
-    matrix.update(lambda block: block.state.topic)
+    matrix.update(lambda block: _Moves(block.state.topic))
     size = f"array({', '.join(map(double, sizes))})[topic]"
     centres = (
-        matrix.by_term(subtotals)
+        matrix.by_term(partial(_changes, k=k, count_copies=True))
         .selectExpr("term", "posexplode(values) AS (topic, total)")
         .where("total > 0")
         .selectExpr("topic", "term", f"total / {size} AS weight")
@@ -75,24 +85,37 @@ def rough_topics(vectors: Vectors, k: int, n_passes: int = N_EXPLORING) -> Block
     matrix = BlockedMatrix(start, vectors.n_entries)
     matrix.update(lambda block: block.state[:, 0])
     for _ in range(n_passes):
-        gram = _compare(matrix, partial(_topic_sums, k=k, count_copies=False), k)
+        matrix.update(lambda block: _Moves(block.state))
+        gram = _compare(matrix, k, count_copies=False)
         matrix.update(partial(_explore, gram=gram, n_vectors=vectors.count))
     return matrix
 
 
-def _topic_sums(block: Block, k: int, count_copies: bool) -> np.ndarray:
-    is_member = block.state[:, None] == np.arange(k)
-    return block.transposed_times(is_member * (block.copies[:, None] if count_copies else 1))
+def _changes(block: Block, k: int, count_copies: bool) -> np.ndarray:
+    """What the block's `_Moves` add to the topics' sums."""
+    topic, former, _ = block.state
+    signs = (topic[:, None] == np.arange(k)).astype(int)
+    if former is not None:
+        signs -= former[:, None] == np.arange(k)
+    return block.transposed_times(signs * (block.copies[:, None] if count_copies else 1))
 
 
-def _compare(matrix: BlockedMatrix, subtotals: PerBlock, k: int) -> np.ndarray:
-    """Turn the topics into `_Products`, and return the dot products among the topics' sums."""
+def _compare(matrix: BlockedMatrix, k: int, count_copies: bool) -> np.ndarray:
+    """Turn the `_Moves` into `_Products`, and return the dot products among the topics' sums."""
 
-    def products(block: Block, sums: np.ndarray) -> _Products:
+    def products(block: Block, changes: np.ndarray) -> _Products:
+        topic, _, kept = block.state
+        sums = changes if kept is None else to_dense(kept) + changes
         owned = sums[block.is_owned]
-        return _Products(block.state, block.times(sums), owned.T @ owned)
+        return _Products(topic, block.times(sums), owned.T @ owned, to_sparse(sums))
+
+    def summary(block: Block) -> np.ndarray:
+        return np.vstack([block.state.gram, np.bincount(block.state.topic, minlength=k)])
 
-    return matrix.run_pass(subtotals, products, lambda block: block.state.gram, (k, k))
+    changes = partial(_changes, k=k, count_copies=count_copies)
+    total = matrix.run_pass(changes, products, summary, (k + 1, k))
+    # The sums of a topic that all have left are nothing but rounding errors.
+    return total[:k] * np.outer(total[k] > 0, total[k] > 0)
 
 
 def _explore(block: Block, gram: np.ndarray, n_vectors: int) -> np.ndarray:
@@ -107,8 +130,8 @@ def _explore(block: Block, gram: np.ndarray, n_vectors: int) -> np.ndarray:
     return _best(_per_length(excess, gram))
 
 
-def _nearest(block: Block, gram: np.ndarray) -> np.ndarray:
-    return _best(_per_length(block.state.dots, gram))
+def _nearest(block: Block, gram: np.ndarray) -> _Moves:
+    return _Moves(_best(_per_length(block.state.dots, gram)), block.state.topic, block.state.sums)
 
 
 def _fit(block: Block, gram: np.ndarray) -> np.ndarray:
