@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyweave.functions.windows import MINUTE, window_number
+from storyweave.operators.codes import CODE_COLUMNS
 from storyweave.operators.copies import PART_SIZE
 from storyweave.operators.corpus import Corpus, Vectors
 from storyweave.operators.graph import with_ends
@@ -70,7 +71,7 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
 
     slots = posts.groupBy("id", "period").agg(F.expr("count(DISTINCT user_id) AS n_authors"))
     slots = materialize(slots.selectExpr("*", "monotonically_increasing_id() AS slot"), "slots")
-    links = _link_slots(slots, corpus.vectors, echo)
+    links = _link_slots(slots, corpus.vectors_to_join, echo)
     crowds = slots.join(links.groupBy("slot").agg(F.expr("sum(n_others) AS crowd")), "slot")
     linked = materialize(lookup(posts, crowds, ["id", "period"], **skew), "linked")
 
@@ -87,28 +88,43 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
 
 def _link_slots(slots: DataFrame, vectors: Vectors, echo: Echo) -> DataFrame:
     """(slot, other, n_others, score), both ways, for similar slots at most one period apart."""
+    base = PERIODS_PER_SPAN + 1
+    is_near = f"abs(src % {base} - dst % {base}) <= 1 AND src % {base} + dst % {base} > 0"
+    edges = similar_within(_timed(slots, vectors), echo.eps, echo.metric).where(is_near)
+    src, dst = f"src DIV {base}", f"dst DIV {base}"
+    ends = f"{src}, {dst}, dst_copies, {dst}, {src}, src_copies"
+    links = edges.selectExpr(f"stack(2, {ends}) AS (slot, other, n_others)", "score")
+    loops = slots.where("n_authors > 1").join(vectors.frame, "id", "left_semi")
+    return materialize(links.union(loops.selectExpr("slot", "slot", "n_authors", "1D")), "links")
+
+
+def _timed(slots: DataFrame, vectors: Vectors) -> Vectors:
+    """The vectors of `slots`, with their span in every term."""
     # The private terms of a repeated text are shared among its slots.
     private = vectors.frame.withColumn("n_private", F.expr("if(copies = 1, n_private, 0)"))
-    shared = replace(vectors, frame=private).shared_parts()
+    if vectors.codebook:
+        n_terms = "size(terms) - n_private AS n_terms"
+        shared = private.selectExpr("id", *CODE_COLUMNS, n_terms).where("n_terms > 0")
+    else:
+        shared = replace(vectors, frame=private).shared_parts().drop("copies")
     # An id ends in the slot's place in its span, from 1. Those in the last place are also guests in
     # the next span, at place 0.
-    n, base = PERIODS_PER_SPAN, PERIODS_PER_SPAN + 1
+    n = PERIODS_PER_SPAN
     places = f"if(pmod(period + 1, {n}) = 0, array(0, {n}), array(pmod(period, {n}) + 1))"
-    visits = slots.join(shared, "id").selectExpr("*", f"explode({places}) AS place")
-    timed = visits.selectExpr(
-        f"{base} * slot + place AS id",
+    visits = slots.join(shared, "id").selectExpr("*", f"explode({places}) AS place").selectExpr(
+        f"{n + 1} * slot + place AS id",
         "n_authors AS copies",
-        f"transform(terms, term -> concat((period + 1 - place) DIV {n}, ':', term)) AS terms",
-        "units",
-        "0 AS n_private",
+        f"(period + 1 - place) DIV {n} AS span",
+        *shared.drop("id").columns,
     )
-    is_near = f"abs(src % {base} - dst % {base}) <= 1 AND src % {base} + dst % {base} > 0"
-    edges = similar_within(Vectors.store(timed), echo.eps, echo.metric).where(is_near)
-    src, dst = f"src DIV {base}", f"dst DIV {base}"
-    ends = f"{src}, {dst}, dst_copies, {dst}, {src}, src_copies"
-    links = edges.selectExpr(f"stack(2, {ends}) AS (slot, other, n_others)", "score")
-    loops = slots.where("n_authors > 1").join(vectors.frame, "id", "left_semi")
-    return materialize(links.union(loops.selectExpr("slot", "slot", "n_authors", "1D")), "links")
+    if vectors.codebook:
+        # Codes need no span, as they are only compared among slots that have met within one.
+        visits = vectors.codebook.spelled_out(materialize(visits, "visits"))
+    terms = F.expr("transform(terms, term -> concat(span, ':', term))")
+    timed = visits.withColumns({"terms": terms, "n_private": F.lit(0)}).drop("span")
+    if vectors.codebook:
+        return replace(Vectors.of_stored(timed), codebook=vectors.codebook)
+    return Vectors.store(timed)
 
 
 def _echoes(posts: DataFrame, n_posts: int, links: DataFrame, echo: Echo) -> DataFrame:
@@ -159,8 +175,11 @@ def _with_busiest_posts(
 ) -> DataFrame:
     candidates, n_pairs = materialize_counted(candidates, "author-pairs")
     pairs = with_ends(candidates, n_pairs, authors.withColumnRenamed("user_id", "id")).selectExpr(
-        "*", "src_busiest.slot AS slot", "dst_busiest.slot AS other"
+        "*",
+        "least(src_busiest.slot, dst_busiest.slot) AS slot",
+        "greatest(src_busiest.slot, dst_busiest.slot) AS other",
     )
+    links = links.where("slot <= other")
     scored = lookup(pairs, links, ["slot", "other"], "left", spread_by="src, dst", heaviest=n_pairs)
     mutual = f"(score IS NOT NULL AND {echo.is_timely('src_busiest.at', 'dst_busiest.at')})"
     counted = scored.withColumns(
