@@ -38,6 +38,17 @@ def clean_posts(posts: DataFrame, lang: str = DEFAULT_LANGUAGE) -> DataFrame:
     return cleaned.drop("lang", "is_repost", "is_reposted", "reposted_id", "reposted")
 
 
+def without_unused_texts(posts: DataFrame, lang: str = DEFAULT_LANGUAGE) -> DataFrame:
+    """Blank the texts that `clean_posts` would not take, so that no shuffle has to carry them."""
+    is_embedded = F.col("is_reposted") & F.col("reposted.text").isNotNull()
+    return posts.withColumns(
+        {
+            "text": F.when(is_original(lang) & ~is_embedded.eqNullSafe(True), F.col("text")),
+            "reposted": F.when(is_original(lang) & is_embedded, F.col("reposted")),
+        }
+    )
+
+
 def first_deliveries(posts: DataFrame) -> DataFrame:
     """One row per `post_id`: the one that was received first."""
     return top_per_group(posts, "post_id", "received_at", 1).drop("rank")

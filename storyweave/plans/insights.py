@@ -11,7 +11,7 @@ from storyweave.operators import centres, density, estimates, levels, reports
 from storyweave.operators.clustering import ONE_HOP, TRANSITIVE, cluster_graph, cluster_texts
 from storyweave.operators.density import Setting
 from storyweave.operators.graph import density_graph
-from storyweave.operators.posts import clean_posts, first_deliveries
+from storyweave.operators.posts import clean_posts, first_deliveries, without_unused_texts
 from storyweave.operators.similarity import DEFAULT_EPS
 from storyweave.plans.inputs import corpus_lines, indexed_corpus
 from storyweave.sources.scratch import materialize
@@ -112,7 +112,8 @@ def stable_density_clusters(
 
 def topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each story among the raw posts spread, in posts, authors and reposts."""
-    posts = materialize(first_deliveries(read_table(spark, data_dir, "posts")), "posts")
+    deliveries = without_unused_texts(read_table(spark, data_dir, "posts"))
+    posts = materialize(first_deliveries(deliveries).drop("received_at"), "posts")
     originals = clean_posts(posts).withColumnRenamed("post_id", "doc_id")
     return reports.story_reach(
         cluster_texts(originals, TRANSITIVE).documents(), posts.where("is_repost")

@@ -11,7 +11,12 @@ from storyweave.operators.corpus import Corpus, index_corpus
 from storyweave.operators.echoes import Echo
 from storyweave.operators.graph import similarity_graph
 from storyweave.operators.lineage import trace_origins
-from storyweave.operators.posts import clean_posts, filter_original_posts, first_deliveries
+from storyweave.operators.posts import (
+    clean_posts,
+    filter_original_posts,
+    first_deliveries,
+    without_unused_texts,
+)
 from storyweave.plans.inputs import corpus_lines, indexed_corpus
 from storyweave.sources.scratch import materialize
 from storyweave.sources.tables import read_table, use_all_cores
@@ -19,7 +24,8 @@ from storyweave.sources.tables import read_table, use_all_cores
 
 def _indexed_posts(spark: SparkSession, data_dir: str) -> Corpus:
     """The first delivery of every post, if it is an English original, cleaned and weighed."""
-    originals = clean_posts(first_deliveries(read_table(spark, data_dir, "posts")))
+    deliveries = without_unused_texts(read_table(spark, data_dir, "posts"))
+    originals = clean_posts(first_deliveries(deliveries))
     docs = originals.selectExpr("post_id AS doc_id", "user_id", "created_at", "text")
     return index_corpus(use_all_cores(materialize(docs, "originals")))
 
