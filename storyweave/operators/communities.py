@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,12 +88,19 @@ class Level:
     n_arcs: int
     total: int
 
+    @cached_property
+    def most_arcs(self) -> int:
+        """A bound of the arcs at one node. It spares each join of the level a search for hubs."""
+        if self.n_arcs <= rows_per_task(self.arcs.sparkSession):
+            return self.n_arcs
+        return self.arcs.groupBy("id").count().agg(F.max("count")).first()[0]
+
     def lookup(self, rows: DataFrame, table: DataFrame, on: str, spread_by: str) -> DataFrame:
         return lookup(rows, table, [on], spread_by=spread_by, heaviest=self.n_arcs)
 
     def with_ends(self, nodes: DataFrame) -> DataFrame:
         links = self.arcs.withColumnsRenamed({"id": "src", "other": "dst"})
-        return with_ends(links, self.n_arcs, nodes)
+        return with_ends(links, self.most_arcs, nodes)
 
 
 def _first_level(graph: Graph, scale: float, resolution: float) -> Level:
@@ -170,16 +177,18 @@ def _move(
 ) -> DataFrame:
     """`nodes` (id, community, strength) after some rounds of moves out of chosen communities."""
     links = level.arcs.where("id != other").select("id", "other", "weight")
-    by_other = Lookup(links, ["other"], spread_by="id", heaviest=level.n_arcs)
+    by_other = Lookup(links, ["other"], spread_by="id", heaviest=level.most_arcs)
+    n_nodes = nodes.count() if level.n_arcs > rows_per_task(nodes.sparkSession) else level.n_arcs
     for turn in range(n_rounds):
         communities = nodes.groupBy("community").agg(
             F.expr("sum(strength) AS volume"), F.expr("count(*) AS size")
         )
-        placed = materialize(level.lookup(nodes, communities, "community", "id"), "placed")
+        sized = lookup(nodes, communities, ["community"], spread_by="id", heaviest=n_nodes)
+        placed = materialize(sized, "placed")
         targets = placed.selectExpr("id AS other", "community AS target", "volume AS target_volume")
         by_target = by_other.join(targets).groupBy("id", "target", "target_volume")
         ties = by_target.agg(F.expr("sum(weight) AS ties"))
-        skew = {"spread_by": "target", "heaviest": level.n_arcs, "counted": links}
+        skew = {"spread_by": "target", "heaviest": level.most_arcs, "counted": links}
         options = lookup(ties, placed.where(may_leave), ["id"], **skew)
         wishes, n_wishes = materialize_counted(
             _best_moves(options, level.total, f"{seed}, {turn}"), "moves"
