related_hashtags: do not shuffle again what is already summed

Symptom: related_hashtags wrote and read 515 MB of shuffle for 11 MB of lines.
Evidence: Final scoring took 250 MB, as it sent all 9.8 M terms of the candidate pairs although the search for them had summed most. That search took 137 MB and dealt its entries twice; recounting and joining the holders of each term took 75 MB.
Fix: Candidates keep their sums and look up only the tiers they have not met on. Entries are dealt once, under one key, and the pools' df serves as the count of holders. Nothing new is broadcast.
Effect: at 1 GB of input CPU 1141 -> 698 s, shuffle 6.29 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.00 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 172 MB; at 6 GB of input CPU 4982 -> 2461 s, shuffle 42.91 -> 20.07 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 7.01 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1130 -> 679 s, shuffle 6.29 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.00 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 172 MB.

@@ -25,7 +25,7 @@ def related_hashtags(docs: DataFrame, eps: float = DEFAULT_EPS) -> DataFrame:
     )
     tagged, n_tagged = materialize_counted(tagged, "tagged")
     pools = pooled_weights(tagged.selectExpr("explode(tags) AS id", "tokens"), "id")
-    pairs = materialize(similar_profiles(pools, None, eps), "tag-pairs")
+    pairs = materialize(similar_profiles(pools, None, eps, holders="df"), "tag-pairs")
 
     # Distinct sets of tags are searched under `src`, the tag with the smaller pool.
     tag_sets = tagged.where("size(tags) > 1").groupBy("tags").agg(F.expr("count(*) AS n"))
