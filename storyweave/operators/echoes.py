@@ -22,7 +22,7 @@ from storyweave.functions.windows import MINUTE, window_number
 from storyweave.operators.codes import CODE_COLUMNS
 from storyweave.operators.copies import PART_SIZE
 from storyweave.operators.corpus import Corpus, Vectors
-from storyweave.operators.graph import with_ends
+from storyweave.operators.graph import ENDS, with_ends
 from storyweave.operators.scoring import check_threshold
 from storyweave.operators.similarity import DEFAULT_EPS, similar_within
 from storyweave.operators.skew import lookup
@@ -65,14 +65,17 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
     posts = corpus.copies.members().selectExpr(
         "doc_id", "user_id", "id", "unix_micros(created_at) AS at", f"{period} AS period"
     )
-    posts, skew = materialize(posts, "posts"), {"spread_by": "doc_id", "heaviest": corpus.n_docs}
-    totals = posts.groupBy("user_id").agg(F.expr("count(*) AS n_posts"))
-    posts = lookup(posts, totals.where(f"n_posts >= {echo.min_posts}"), ["user_id"], **skew)
+    skew = {"spread_by": "doc_id", "heaviest": corpus.n_docs}
+    totals = corpus.copies.docs.groupBy("user_id").agg(F.expr("count(*) AS n_posts"))
+    active = totals.where(f"n_posts >= {echo.min_posts}")
+    posts = lookup(posts, active, ["user_id"], counted=totals, load="n_posts", **skew)
+    posts = materialize(posts, "posts")
 
     slots = posts.groupBy("id", "period").agg(F.expr("count(DISTINCT user_id) AS n_authors"))
     slots = materialize(slots.selectExpr("*", "monotonically_increasing_id() AS slot"), "slots")
     links = _link_slots(slots, corpus.vectors_to_join, echo)
-    crowds = slots.join(links.groupBy("slot").agg(F.expr("sum(n_others) AS crowd")), "slot")
+    arcs = _both_ways(links)
+    crowds = slots.join(arcs.groupBy("slot").agg(F.expr("sum(n_others) AS crowd")), "slot")
     linked = materialize(lookup(posts, crowds, ["id", "period"], **skew), "linked")
 
     authors = linked.groupBy("user_id", "n_posts").agg(
@@ -82,24 +85,31 @@ def coordinated_authors(corpus: Corpus, echo: Echo = Echo()) -> DataFrame:
     marked = lookup(linked, authors.select("user_id", "busiest"), ["user_id"], **skew).selectExpr(
         "doc_id", "user_id", "at", "slot", "n_authors", "doc_id = busiest.doc_id AS is_busiest"
     )
-    echoes = _echoes(materialize(marked, "marked"), corpus.n_docs, links, echo)
+    echoes = _echoes(materialize(marked, "marked"), corpus.n_docs, arcs, echo)
     return _with_busiest_posts(_candidates(echoes, echo), authors, links, echo)
 
 
 def _link_slots(slots: DataFrame, vectors: Vectors, echo: Echo) -> DataFrame:
-    """(slot, other, n_others, score), both ways, for similar slots at most one period apart."""
+    """(src, dst, their authors as copies, score), once for similar slots up to a period apart."""
     base = PERIODS_PER_SPAN + 1
     is_near = f"abs(src % {base} - dst % {base}) <= 1 AND src % {base} + dst % {base} > 0"
-    edges = similar_within(_timed(slots, vectors), echo.eps, echo.metric).where(is_near)
-    src, dst = f"src DIV {base}", f"dst DIV {base}"
-    ends = f"{src}, {dst}, dst_copies, {dst}, {src}, src_copies"
-    links = edges.selectExpr(f"stack(2, {ends}) AS (slot, other, n_others)", "score")
-    loops = slots.where("n_authors > 1").join(vectors.frame, "id", "left_semi")
-    return materialize(links.union(loops.selectExpr("slot", "slot", "n_authors", "1D")), "links")
+    timed, visits = _timed(slots, vectors)
+    edges = similar_within(timed, echo.eps, echo.metric).where(is_near).select(*ENDS, "score")
+    shared = visits.where(f"copies > 1 AND id % {base} > 0")
+    links = edges.union(shared.selectExpr("id", "id", "copies", "copies", "1D"))
+    ends = {end: F.expr(f"{end} DIV {base}") for end in ("src", "dst")}
+    return materialize(links.withColumns(ends), "links")
 
 
-def _timed(slots: DataFrame, vectors: Vectors) -> Vectors:
-    """The vectors of `slots`, with their span in every term."""
+def _both_ways(links: DataFrame) -> DataFrame:
+    """(slot, other, n_others, score) from each end of `links`; a loop has only one."""
+    ends = "src, dst, dst_copies, nullif(dst, src), src, src_copies"
+    arcs = links.selectExpr(f"stack(2, {ends}) AS (slot, other, n_others)", "score")
+    return arcs.where("slot IS NOT NULL")
+
+
+def _timed(slots: DataFrame, vectors: Vectors) -> tuple[Vectors, DataFrame]:
+    """The vectors of `slots`, with their span in every term, and their stored rows (id, copies)."""
     # The private terms of a repeated text are shared among its slots.
     private = vectors.frame.withColumn("n_private", F.expr("if(copies = 1, n_private, 0)"))
     if vectors.codebook:
@@ -117,17 +127,23 @@ def _timed(slots: DataFrame, vectors: Vectors) -> Vectors:
         f"(period + 1 - place) DIV {n} AS span",
         *shared.drop("id").columns,
     )
-    if vectors.codebook:
-        # Codes need no span, as they are only compared among slots that have met within one.
-        visits = vectors.codebook.spelled_out(materialize(visits, "visits"))
+    if not vectors.codebook:
+        stored = Vectors.store(_with_span_in_terms(visits))
+        return stored, stored.frame
+    visits = materialize(visits, "visits")
+    # The sizes depend only on how many terms there are, which is known without decoding them.
+    sizes = Vectors.of_stored(visits.selectExpr("sequence(1, n_terms) AS terms"))
+    # Codes need no span, as they are only compared among slots that have met within one.
+    timed = _with_span_in_terms(vectors.codebook.spelled_out(visits))
+    return replace(sizes, frame=timed, codebook=vectors.codebook), visits
+
+
+def _with_span_in_terms(visits: DataFrame) -> DataFrame:
     terms = F.expr("transform(terms, term -> concat(span, ':', term))")
-    timed = visits.withColumns({"terms": terms, "n_private": F.lit(0)}).drop("span")
-    if vectors.codebook:
-        return replace(Vectors.of_stored(timed), codebook=vectors.codebook)
-    return Vectors.store(timed)
+    return visits.withColumns({"terms": terms, "n_private": F.lit(0)}).drop("span")
 
 
-def _echoes(posts: DataFrame, n_posts: int, links: DataFrame, echo: Echo) -> DataFrame:
+def _echoes(posts: DataFrame, n_posts: int, arcs: DataFrame, echo: Echo) -> DataFrame:
     """A row for each post but the busiest ones, and each run of a `partner` that it echoes.
 
     The runs of a crowded slot are cut into parts, and the posts that ask for one part are salted.
@@ -138,7 +154,7 @@ def _echoes(posts: DataFrame, n_posts: int, links: DataFrame, echo: Echo) -> Dat
         F.expr("max(at) AS last_at"),
         F.expr("max(at) FILTER (WHERE is_busiest) AS busiest_at"),
     )
-    parts = links.selectExpr("*", f"explode(sequence(0L, (n_others - 1) DIV {PART_SIZE})) AS part")
+    parts = arcs.selectExpr("*", f"explode(sequence(0L, (n_others - 1) DIV {PART_SIZE})) AS part")
     asking = posts.where("NOT is_busiest").select("doc_id", "user_id", "at", "slot")
     load = f"least(n_others, {PART_SIZE})"
     probes, seen = measure(
@@ -179,7 +195,7 @@ def _with_busiest_posts(
         "least(src_busiest.slot, dst_busiest.slot) AS slot",
         "greatest(src_busiest.slot, dst_busiest.slot) AS other",
     )
-    links = links.where("slot <= other")
+    links = links.selectExpr("least(src, dst) AS slot", "greatest(src, dst) AS other", "score")
     scored = lookup(pairs, links, ["slot", "other"], "left", spread_by="src, dst", heaviest=n_pairs)
     mutual = f"(score IS NOT NULL AND {echo.is_timely('src_busiest.at', 'dst_busiest.at')})"
     counted = scored.withColumns(
