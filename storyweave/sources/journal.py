@@ -115,23 +115,32 @@ class Journal:
         table, rows = self.tables[name], self.changes(name)
         return table.merge(near_keys(rows, keys, table.key)) if self.n_steps else rows
 
+    def changes_near(self, name: str, keys: DataFrame, staged: Sequence[str] = ()) -> DataFrame:
+        """The `changes` of a keyed table that have one of `keys`, and maybe more."""
+        rows, small = self._scan(name, [*self._parts(name), *staged]), rows_per_task(self.spark)
+        # A table of a few megabytes is scanned sooner than the keys are fetched.
+        if stored_bytes(rows, small) < small:
+            return rows
+        return near_keys(rows, keys, self.tables[name].key)
+
     def read_keys(
-        self, name: str, keys: DataFrame, heaviest: int = 0, staged: Sequence[str] = ()
+        self,
+        name: str,
+        keys: DataFrame,
+        heaviest: int = 0,
+        staged: Sequence[str] = (),
+        carried: Sequence[str] = (),
     ) -> DataFrame:
         """Exactly the rows of a keyed table that have one of `keys`, without any `sign`.
 
-        `heaviest` bounds the rows of one key, where they may be more than a task should hold.
+        `heaviest` bounds the rows of one key, where they may be more than a task should hold. The
+        rows also get the columns `carried` of `keys`, which must then have each key only once.
         """
-        table, paths = self.tables[name], [*self._parts(name), *staged]
-        rows, small = self._scan(name, paths), rows_per_task(self.spark)
-        if not paths:
-            return rows.drop("sign")
-        # A table of a few megabytes is scanned sooner than the keys are fetched.
-        if stored_bytes(rows, small) == small:
-            rows = near_keys(rows, keys, table.key)
+        table, rows = self.tables[name], self.changes_near(name, keys, staged)
         skew = {"spread_by": ", ".join(rows.columns), "heaviest": heaviest}
-        wanted = lookup(rows, keys.select(table.key), [table.key], "left_semi", **skew)
-        return table.merge(wanted).select(rows.drop("sign").columns)
+        how = "inner" if carried else "left_semi"
+        wanted = lookup(rows, keys.select(table.key, *carried), [table.key], how, **skew)
+        return table.merge(wanted).select(*rows.drop("sign").columns, *carried)
 
     @contextmanager
     def step(self) -> Iterator[Step]:

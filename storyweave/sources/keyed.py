@@ -55,12 +55,7 @@ def stored_bytes(table: DataFrame, enough: int) -> int:
 def near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose `key` is in that column of `keys`, and maybe some between those."""
     most_listed = max(stored_bytes(table, MAX_KEYS * BYTES_PER_KEY) // BYTES_PER_KEY, MIN_KEYS)
-    most = max(most_listed, MAX_FETCHED)
-    for shift in range(0, 64, 8):
-        distinct = keys.selectExpr(f"{key} >> {shift}").dropna().distinct()
-        found = np.sort(distinct.limit(most + 1).toArrow().column(0).to_numpy())
-        if len(found) <= most:
-            break
+    found, shift = _fetch_keys(keys, key, max(most_listed, MAX_FETCHED))
     if not len(found):
         return table.limit(0)
     if not shift and len(found) <= most_listed:
@@ -74,6 +69,19 @@ def near_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return table.where(_search(key, bounds if is_sparse else [(first, last)], False))
 
 
+def _fetch_keys(keys: DataFrame, key: str, most: int) -> tuple[np.ndarray, int]:
+    """The sorted keys, shifted by as few bytes as leave `most` or fewer, and that shift in bits."""
+    shift, is_complete = 0, False
+    while not is_complete:
+        distinct = keys.selectExpr(f"{key} >> {shift}").dropna().distinct()
+        found = np.sort(distinct.limit(2 * most).toArrow().column(0).to_numpy())
+        is_complete = len(found) < 2 * most
+        # A shift that leaves too many of these keys leaves too many of all, and needs no scan.
+        while len(found) > most:
+            found, shift = np.unique(found >> 8), shift + 8
+    return found, shift
+
+
 def _search(key: str, leaves: Sequence[tuple[int, ...]], are_lists: bool) -> str:
     """A search tree over sorted lists of keys or ranges, so that a row is tested against few."""
     if len(leaves) == 1 and are_lists:

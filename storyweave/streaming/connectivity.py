@@ -163,8 +163,11 @@ class LiveComponents:
         arcs, n_arcs = materialize_counted(step.read_keys("arcs", present), "arcs")
         beside = self._journal.read_keys("labels", arcs.selectExpr("other AS id"))
         bound = beside.join(free, "id", "left_anti").selectExpr("id AS other", "label AS dst")
-        ends = bound.union(present.select("id", "id"))
+        loose = present.selectExpr("id AS other", "id AS dst", "true AS mutual")
+        ends = loose.union(bound.selectExpr("*", "false"))
         links = lookup(arcs, ends, ["other"], spread_by="id", heaviest=n_arcs)
+        # Two free nodes find each other, and one of their two links is enough.
+        links = links.where("NOT mutual OR other < id")
         return materialize_counted(links.selectExpr("0 AS layer", "id AS src", "dst"), "links")
 
     def _relabel(self, step: Step, nodes: DataFrame, units: DataFrame) -> None:
@@ -184,8 +187,7 @@ class LiveComponents:
         moves = lookup(keyed, units.select("unit", "winner"), ["unit"], "left", **skew)
         moves = materialize(moves, "moves")
         new = moves.selectExpr("id", "winner AS label", "new_name AS name").dropna()
-        for table in ("labels", "members"):
-            step.exchange(table, moves.where("label IS NOT NULL"), new)
+        step.write("members", step.exchange("labels", moves.where("label IS NOT NULL"), new))
 
     def _members(self, components: DataFrame, largest: int) -> DataFrame:
         return self._journal.read_keys("members", components, heaviest=largest).select(*_ROW)

@@ -16,7 +16,6 @@ cancel when the journal folds its steps, so the state shrinks again as posts are
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,8 +126,12 @@ class FeedClusters(StreamJob):
         """Write the changes of a micro-batch, and return what they did to the clusters."""
         moves, born = self._place_posts(step, self.news(batch, step))
         changed = self._count_copies(step, moves)
-        new_arcs = self._link(step, born, changed.where("copies = 0")).where("sign > 0")
-        return self._components.update(step, self._count_neighbors(step, changed, new_arcs))
+        old_arcs = self.journal.read_keys("arcs", changed, carried=("growth", "copies"))
+        old_arcs = materialize(old_arcs, "arcs")
+        dead, dead_arcs = changed.where("copies = 0"), old_arcs.where("copies = 0")
+        new_arcs = self._link(step, born, dead, dead_arcs).where("sign > 0")
+        names = self._count_neighbors(step, changed, old_arcs, new_arcs)
+        return self._components.update(step, names)
 
     def news(self, batch: DataFrame, step: Step) -> DataFrame:
         """The messages that overrule what is stored about their post, with its `old_node`."""
@@ -173,11 +176,11 @@ class FeedClusters(StreamJob):
         renamed = found.withColumn("first_post", F.coalesce("first_post", "next"))
         return materialize(renamed.drop("next"), "changed")
 
-    def _link(self, step: Step, born: Vectors, dead: DataFrame) -> DataFrame:
+    def _link(self, step: Step, born: Vectors, dead: DataFrame, dead_arcs: DataFrame) -> DataFrame:
         """Index the `born` nodes and retract the `dead` ones. Returns the signed arcs."""
         buried = materialize(self.journal.read_keys("vectors", dead), "buried")
-        for table in ("vectors", "contents"):
-            step.exchange(table, buried.selectExpr("*", CONTENT_KEY), born.frame)
+        vectors = step.exchange("vectors", buried, born.frame)
+        step.write("contents", vectors.selectExpr(CONTENT_KEY, "content", "id", "sign"))
         gone, born = (replace(born, frame=_bare(each)) for each in (buried, born.frame))
         step.exchange("postings", filed_terms(gone, self.eps), filed_terms(born, self.eps))
 
@@ -187,40 +190,48 @@ class FeedClusters(StreamJob):
             def living(ids: DataFrame) -> DataFrame:
                 return _bare(self.journal.read_keys("vectors", ids).join(dead, "id", "left_anti"))
 
-            postings = partial(self.journal.read_keys, "postings")
+            def postings(terms: DataFrame) -> DataFrame:
+                # They need no merge: a retracted one only names a node whose vector is gone.
+                return self.journal.changes_near("postings", terms).where("sign > 0")
+
             old = stored_candidates(born, self.eps, postings, living)
             edges = edges.union(similar_between(born, old, self.eps))
-        retracted = self.journal.read_keys("arcs", dead).toDF("src", "dst")
+        retracted = dead_arcs.selectExpr("id AS src", "other AS dst")
         both_ways = "stack(2, src, dst, dst, src) AS (id, other)"
         return step.exchange(
             "arcs", retracted.selectExpr(both_ways).distinct(), edges.selectExpr(both_ways)
         )
 
-    def _count_neighbors(self, step: Step, changed: DataFrame, new_arcs: DataFrame) -> DataFrame:
+    def _count_neighbors(
+        self, step: Step, changed: DataFrame, old_arcs: DataFrame, new_arcs: DataFrame
+    ) -> DataFrame:
         """Update the nodes. Returns (id, new_name): the first post of those that are now core."""
-        old_arcs = self.journal.read_keys("arcs", changed).selectExpr("*", "false AS is_new")
-        arcs, n_arcs = materialize_counted(
-            old_arcs.union(new_arcs.selectExpr("id", "other", "true")), "arcs"
+        beside = old_arcs.select("other").union(new_arcs.select("other"))
+        stored = self.journal.read_keys("nodes", changed.select("id").union(beside))
+        touched = stored.selectExpr("id", "struct(*) AS old").join(changed, "id", "full")
+        nodes = touched.selectExpr(
+            "id",
+            "old",
+            "if(growth IS NULL, old.copies, copies) AS copies",
+            "if(growth IS NULL, old.first_post, first_post) AS first_post",
+            "coalesce(old.n_neighbors, 0) + coalesce(growth, 0) AS n_neighbors",
         )
-        touched = changed.select("id").union(arcs.select("other"))
-        before = materialize(self.journal.read_keys("nodes", touched), "nodes")
-        unchanged = before.join(changed, "id", "left_anti").withColumn("growth", F.lit(0))
-        nodes = changed.union(unchanged.select(changed.columns))
+        nodes, n_nodes = materialize_counted(nodes, "nodes")
         # Along an old arc a neighbour passes on its growth, and along a new one all its copies.
-        passed = lookup(arcs, nodes, ["id"], spread_by="other", heaviest=n_arcs)
-        parts = (
-            before.select("id", "n_neighbors")
-            .union(changed.select("id", "growth"))
-            .union(passed.selectExpr("other", "if(is_new, copies, growth)"))
+        met = lookup(new_arcs, nodes, ["id"], spread_by="other", heaviest=n_nodes)
+        passed = old_arcs.select("other", "growth").union(met.select("other", "copies"))
+        gains = passed.groupBy(F.expr("other AS id")).agg(F.expr("sum(growth) AS gain"))
+        after = nodes.join(gains, "id", "left").selectExpr(
+            "id", "copies", "first_post", "n_neighbors + coalesce(gain, 0) AS n_neighbors"
         )
-        sizes = parts.groupBy("id").agg(F.expr("sum(n_neighbors) AS n_neighbors"))
-        after = materialize(nodes.join(sizes, "id"), "nodes")
+        after = materialize(after, "nodes")
 
         # A node that is not core has fewer than `min_pts` neighbours to list.
         sparse = step.read_keys("arcs", after.where(f"NOT {self._is_core}")).groupBy("id")
         listed = sparse.agg(F.expr("sort_array(collect_list(other)) AS others"))
         anchored = after.where("copies > 0").join(listed, "id", "left")
         anchors = f"if({self._is_core}, array(id), others) AS anchors"
+        before = nodes.where("old IS NOT NULL").select("old.*")
         step.exchange("nodes", before, anchored.selectExpr("*", anchors))
         return after.selectExpr("id", f"if({self._is_core}, first_post, NULL) AS new_name")
 
